@@ -1,0 +1,27 @@
+"""Applying a Python helper to a column, for formats that Spark has no function for."""
+
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+
+def map_values(rows: DataFrame, column: str, helper: Callable[[Any], Any], result: str, result_type: str) -> DataFrame:
+    """Replace ``column`` by ``result``, the helper's answer to each value; nulls stay null.
+
+    Values travel in Arrow batches. Unlike a UDF, which the optimizer copies into every filter on
+    its result, this runs the helper exactly once per row.
+    """
+    data_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = [None if value is None else helper(value) for value in batch.column(column).to_pylist()]
+            yield batch.append_column("_answer", pa.array(answers, arrow_type)).drop_columns([column])
+
+    kept = StructType([field for field in rows.schema if field.name != column])
+    return rows.mapInArrow(convert, kept.add("_answer", data_type)).withColumnRenamed("_answer", result)

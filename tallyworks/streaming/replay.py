@@ -1,0 +1,45 @@
+"""Feeding a table to a streaming job in order of arrival, as for a backfill."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tallyworks.sources.filesystem import Folder
+
+DELIVERIES = 3
+
+_DELIVERED = "_DELIVERED"
+
+Follower = Callable[[DataFrame], DataStreamWriter]
+
+
+def arriving_files(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear in or below ``landing``, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(landing))
+
+
+def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that has arrived since the last run with this checkpoint, then stop."""
+    writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_deliveries: int = DELIVERIES) -> None:
+    """Deliver ``rows`` in ranges of the whole number ``arrival``, letting the stream catch up after each.
+
+    Batches therefore come in order of arrival, however many files a delivery has. Run again on the
+    same rows and ``folder``, it resumes: finished deliveries are not repeated.
+    """
+    spark = rows.sparkSession
+    landing = Folder(spark, f"{folder}/landing")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return
+    starts = sorted({first + (last + 1 - first) * number // n_deliveries for number in range(n_deliveries + 1)})
+    for number, (start, end) in enumerate(zip(starts, starts[1:])):
+        if not landing.exists(f"{number}/{_DELIVERED}"):
+            rows.where(arrival.between(start, end - 1)).write.parquet(f"{landing.path}/{number}", "overwrite")
+            landing.mark(f"{number}/{_DELIVERED}")
+        catch_up(follow(arriving_files(spark, landing.path, rows.schema)), f"{folder}/checkpoint")
