@@ -28,6 +28,13 @@ def parse_date(text: Column) -> Column:
     return parse_strictly(text, ISO_DATE, "date")
 
 
+def parse_json(text: Column) -> Column:
+    """The variant that JSON text stands for, or null unless the whole text is valid."""
+    # Spark's parsers ignore whatever follows the first value; reaching a sentinel proves that nothing does.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == "end", F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def words(text: Column) -> Column:
     """The lower-cased runs of three or more letters, numbers or underscores, in any script."""
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), lambda word: F.lower(word))

@@ -25,13 +25,15 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     def address(receiver: Column) -> Column:
         return F.format_string('"%s"<%s>', or_empty(receiver["display_name"]), or_empty(receiver["box"]))
 
-    copied = F.replace(joined(F.col("copy_to"), ";"), F.lit("&nbsp;&lt;"), F.lit("<"))
+    def unescaped(entry: Column) -> Column:
+        return F.replace(F.replace(entry, F.lit("&nbsp;&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))
+
     return messages.select(
         "msg_id",
         "received_at",
         F.concat_ws("", F.trim("sender_name"), F.trim("sender_box")).alias("sender"),
         joined(F.transform(F.array_compact("receivers"), address), ";").alias("receiver"),
-        F.replace(copied, F.lit("&gt;"), F.lit(">")).alias("copy_to"),
+        joined(F.transform("copy_to", unescaped), ";").alias("copy_to"),
         "title",
         "body",
         F.translate(joined(F.col("attachments"), ";"), "\N{NO-BREAK SPACE}", " ").alias("attach_filenames"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import or_empty, shorten
+from tallyworks.functions.text import or_empty, parse_json, shorten
 from tallyworks.operators.extraction import Selection, extract, extract_title
 from tallyworks.parallel import spread
 from tallyworks.registry import job
@@ -25,11 +25,13 @@ BOOK_LABEL_LENGTH = 3
 MAX_INTRO_LENGTH = 256
 
 PLAYER_START, PLAYER_END = "__playinfo__=", "</script><script>"
-PLAYER_SCHEMA = """data struct<
-    accept_description: array<string>,
-    accept_quality: array<string>,
-    dash: struct<video: array<struct<baseUrl: string>>, audio: array<struct<baseUrl: string>>>
->"""
+# Where the player's settings keep each list or value, and its type.
+PLAYER_FIELDS = {
+    "names": ("$.data.accept_description", "array<string>"),
+    "codes": ("$.data.accept_quality", "array<int>"),
+    "videos": ("$.data.dash.video", "array<struct<baseUrl: string>>"),
+    "audio_url": ("$.data.dash.audio[0].baseUrl", "string"),
+}
 
 
 def _pages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -107,17 +109,14 @@ def video_stream_info(spark: SparkSession, data_dir: str, n_qualities: int = 4)
     """The video and audio addresses of the best qualities, from the player settings embedded in each page."""
     pages = with_text(landed_files(spark, data_dir, "videos"))
     embedded = F.regexp_extract("text", rf"(?s)\A(?>.*?{PLAYER_START})(.*?){PLAYER_END}", 1)
-    # Read as a list of one, so that anything left over after the object makes the JSON invalid.
-    settings = F.from_json(
-        F.concat(F.lit("["), embedded, F.lit("]")), f"array<struct<{PLAYER_SCHEMA}>>", {"allowSingleQuotes": "false"}
-    )
-    players = pages.select("file_id", F.explode(settings).alias("player")).select("file_id", "player.data.*")
-    levels = players.select("*", F.posexplode(F.slice("accept_description", 1, n_qualities)).alias("level_no", "quality_name"))
-    return levels.where("level_no < size(accept_quality) AND level_no < size(dash.video)").selectExpr(
+    fields = [F.try_variant_get("settings", *field).alias(name) for name, field in PLAYER_FIELDS.items()]
+    players = pages.withColumn("settings", parse_json(embedded)).select("file_id", *fields)
+    levels = players.select("*", F.posexplode(F.slice("names", 1, n_qualities)).alias("level_no", "quality_name"))
+    return levels.where("level_no < size(codes) AND level_no < size(videos)").selectExpr(
         "file_id",
         "level_no",
         "quality_name",
-        "try_cast(accept_quality[level_no] AS int) AS quality_code",
-        "dash.video[level_no].baseUrl AS video_url",
-        "get(dash.audio, 0).baseUrl AS audio_url",
+        "codes[level_no] AS quality_code",
+        "videos[level_no].baseUrl AS video_url",
+        "audio_url",
     )
