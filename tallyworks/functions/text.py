@@ -31,8 +31,9 @@ def parse_date(text: Column) -> Column:
 def parse_json(text: Column) -> Column:
     """The variant that JSON text stands for, or null unless the whole text is valid."""
     # Spark's parsers ignore whatever follows the first value; reaching a sentinel proves that nothing does.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == "end", F.try_variant_get(pair, "$[0]", "variant"))
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    complete = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == "end")
+    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
 
 
 def words(text: Column) -> Column:

@@ -69,7 +69,7 @@ def beta_grid(beliefs: DataFrame, keys: Sequence[str], n_points: int) -> DataFra
     takes the mass between itself and the point before instead.
     """
     curve = beta_cdf_curve(F.col("alpha"), F.col("beta"), n_points)
-    points = beliefs.select(*keys, "alpha", "beta", F.posexplode(curve).alias("point_no", "cum_p"))
+    points = beliefs.select("*", F.posexplode(curve).alias("point_no", "cum_p"))
     points = points.withColumn("x", F.col("point_no") / (n_points - 1))
     log_density = times_log(F.col("alpha") - 1, F.col("x")) + times_log(F.col("beta") - 1, 1 - F.col("x"))
     log_mass = F.ln(F.col("cum_p") - F.lag("cum_p").over(Window.partitionBy(*keys).orderBy("point_no")))

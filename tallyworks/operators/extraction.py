@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.html import ATTRIBUTES, COMMENT, NAME_END, SPACE, parse_html
-from tallyworks.operators.per_value import map_values
+from tallyworks.operators.per_row import map_values
 
 _OUTER_SPACE = " \t\n\f\r\N{NO-BREAK SPACE}"
 

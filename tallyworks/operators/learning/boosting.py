@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import double_array, double_sql
+from tallyworks.operators.per_row import with_computed
 from tallyworks.workspace import checkpoint
 
 SIDES = ("lt", "gt")
@@ -45,67 +46,97 @@ def ensemble_score(stumps: Sequence[Stump]) -> Column:
     return F.expr(" + ".join(["0D", *votes]))
 
 
-def boost_stumps(rows: DataFrame, features: Sequence[str], label: str, max_rounds: int, n_steps: int = 10) -> list[Stump]:
+def all_stumps(rows: DataFrame, features: Sequence[str], label: str, n_steps: int = 10) -> list[tuple]:
+    """Feature, step, side, threshold and plain error rate of every stump that `boost_stumps` tries."""
+    thresholds = _thresholds(rows, features, n_steps)
+    if thresholds is None:
+        return []
+    weights, _ = _weigh(_count_cells(rows, features, label, thresholds), [np.zeros((len(features), n_steps + 3))])
+    return [
+        (features[feature], cut - 1, SIDES[side], thresholds[feature, cut], error)
+        for (feature, cut, side), error in np.ndenumerate(_stump_errors(weights[:, 0].sum(axis=1)))
+    ]
+
+
+def boost_stumps(
+    rows: DataFrame, features: Sequence[str], label: str, max_rounds: int, n_steps: int = 10
+) -> list[Stump]:
     """Add stumps until ``max_rounds`` or until no training row is wrong; ``label`` is -1 or 1.
 
-    Thresholds cut each feature's range into ``n_steps``, with one more below it. Rows between the
-    same thresholds get the same votes for ever, so the data is counted once into such cells, whose
-    number does not grow with it. A cell's weight follows from the ensemble so far; nothing is
-    written between passes and the lineage stays flat.
+    Thresholds cut each feature's range into ``n_steps``, with one more below it. Rows in the same
+    bins between thresholds get the same votes for ever, so the data is counted once into such
+    cells, whose number does not grow with it. A cell's weight follows from the ensemble so far, so
+    nothing is written between passes. A stump reweights by one feature's bin alone; weights summed
+    by pairs of features therefore also hold the next stump's, and each pass yields two.
     """
-    extent = rows.agg(F.array(*map(F.min, features)), F.array(*map(F.max, features)), F.count("*")).first()
-    if not extent[2]:
+    thresholds = _thresholds(rows, features, n_steps)
+    if thresholds is None:
         return []
-    low, high = np.array(extent[0], float)[:, None], np.array(extent[1], float)[:, None]
-    thresholds = low + np.arange(-1, n_steps + 1) * ((high - low) / n_steps)
-    cells = _count_cells(rows, features, label, thresholds)
+    cells = checkpoint(_count_cells(rows, features, label, thresholds))
 
-    # scores[f, b] is what the stumps on feature f add for a value that exceeds b of its thresholds.
-    scores = np.zeros((len(features), thresholds.shape[1] + 1))
+    # scores[i][f, b] is what the first i stumps add on feature f for a value above b of its thresholds.
+    scores = [np.zeros((len(features), n_steps + 3))]
     stumps: list[Stump] = []
-    weights, _ = _weigh(cells, scores)
-    while len(stumps) < max_rounds:
-        errors = _stump_errors(weights)
-        best = np.unravel_index(np.argmax(errors <= errors.min() + _TIE), errors.shape)
-        feature, cut, side = best
-        error = float(errors[best])
-        alpha = math.log((1 - error) / max(error, _LEAST_ERROR)) / 2
-        stump = Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error)
-        scores[feature] += np.where(np.arange(scores.shape[1]) > cut, stump.vote_above, -stump.vote_above)
-
-        weights, n_wrong = _weigh(cells, scores)
-        stumps.append(replace(stump, training_error=n_wrong / extent[2]))
-        if not n_wrong:
-            break
-    return stumps
+    unchecked: list[Stump] = []
+    while True:
+        weights, error_rates = _weigh(cells, scores[-max(len(unchecked), 1) :])
+        for stump, error_rate in zip(unchecked, error_rates):
+            stumps.append(replace(stump, training_error=error_rate))
+            if not error_rate:
+                return stumps
+        if len(stumps) == max_rounds:
+            return stumps
+
+        unchecked, feature, votes = [], 0, np.zeros(n_steps + 3)
+        for _ in range(min(2, max_rounds - len(stumps))):
+            errors = _stump_errors(np.einsum("cb,cbgd->cgd", np.exp([votes, -votes]), weights[:, feature]))
+            feature, cut, side = np.unravel_index(np.argmax(errors <= errors.min() + _TIE), errors.shape)
+            error = float(errors[feature, cut, side])
+            alpha = math.log((1 - error) / max(error, _LEAST_ERROR)) / 2
+            unchecked.append(Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error))
+            votes = np.where(np.arange(len(votes)) > cut, 1, -1) * unchecked[-1].vote_above
+            scores.append(scores[-1] + np.outer(np.arange(len(features)) == feature, votes))
+
+
+def _thresholds(rows: DataFrame, features: Sequence[str], n_steps: int) -> np.ndarray | None:
+    lows, highs = rows.agg(F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
+    if None in lows:
+        return None
+    low, high = np.array(lows, float)[:, None], np.array(highs, float)[:, None]
+    return low + np.arange(-1, n_steps + 1) * ((high - low) / n_steps)
 
 
 def _count_cells(rows: DataFrame, features: Sequence[str], label: str, thresholds: np.ndarray) -> DataFrame:
     """Row counts by label and ``slots``: for each feature, the row's place in the flattened score table."""
     slots = [
-        F.expr(" + ".join(f"int(`{name}` > {double_sql(cut)})" for cut in cuts) + f" + {at * (len(cuts) + 1)} AS slot_{at}")
+        " + ".join([str(at * (len(cuts) + 1)), *(f"int(`{name}` > {double_sql(cut)})" for cut in cuts)])
         for at, (name, cuts) in enumerate(zip(features, thresholds))
     ]
-    counted = rows.groupBy(F.col(label).alias("label"), *slots).count()
-    return checkpoint(counted.select("label", "count", F.array(*counted.columns[1:-1]).alias("slots")))
+    return rows.groupBy(F.col(label).alias("label"), F.expr(f"array({', '.join(slots)}) AS slots")).count()
 
 
-def _weigh(cells: DataFrame, scores: np.ndarray) -> tuple[np.ndarray, int]:
-    """The boosting weight by class, feature and bin, and the number of rows that ``scores`` get wrong."""
-    margin = " + ".join(f"scores[slots[{at}]]" for at in range(len(scores)))
-    judged = cells.withColumn("scores", double_array(scores.ravel())).selectExpr(
-        "label", "count", f"label * ({margin}) AS margin", "explode(slots) AS slot"
-    )
-    sums = judged.groupBy("label", "slot").agg(F.expr("sum(count * exp(-margin))"), F.expr("sum(if(margin > 0, 0, count))"))
-    weights, n_wrong = np.zeros((2, scores.size)), 0
-    for label, slot, weight, wrong in sums.collect():
-        weights[int(label > 0), slot] = weight
-        n_wrong += wrong
-    return weights.reshape(2, *scores.shape), n_wrong // len(scores)
+def _weigh(cells: DataFrame, scores: Sequence[np.ndarray]) -> tuple[np.ndarray, list[float]]:
+    """The weights under the last score table by class and two (feature, bin), and every table's error rate."""
+    n_features, n_bins = scores[0].shape
+    margins = [
+        f"label * ({' + '.join(f'scores[{number * scores[0].size} + slots[{at}]]' for at in range(n_features))})"
+        for number in range(len(scores))
+    ]
+    measures = {"weight": F.expr(f"count * exp(-{margins[-1]})"), "n_rows": F.col("count")}
+    measures |= {f"wrong_{number}": F.expr(f"if({margin} > 0, 0, count)") for number, margin in enumerate(margins)}
+    pairs = [f"slots[{a}], slots[{b}]" for a in range(n_features) for b in range(a + 1)]
+    judged = with_computed(cells.withColumn("scores", double_array(np.ravel(scores))), **measures)
+    paired = judged.selectExpr("int(label > 0) AS class", f"stack({len(pairs)}, {', '.join(pairs)})", *measures)
+    sums = paired.groupBy(*paired.columns[:3]).sum(*measures).toArrow()
+    label, first, second, weight, n_rows, *wrong = (column.to_numpy() for column in sums.columns)
+
+    weights = np.zeros((2, scores[0].size, scores[0].size))
+    weights[label, first, second] = weights[label, second, first] = weight
+    return weights.reshape(2, n_features, n_bins, n_features, n_bins), [float(n.sum() / n_rows.sum()) for n in wrong]
 
 
 def _stump_errors(weights: np.ndarray) -> np.ndarray:
-    """The weighted error of every stump, by feature, threshold and side."""
+    """From weights by class, feature and bin, the weighted error of every stump by feature, threshold and side."""
     negative_below, positive_below = np.cumsum(weights, axis=2)[..., :-1]
     negative_above, positive_above = np.cumsum(weights[..., ::-1], axis=2)[..., -2::-1]
     errors = np.stack([positive_below + negative_above, negative_below + positive_above], axis=-1)

@@ -1,19 +1,28 @@
-"""Applying a Python helper to a column, for formats that Spark has no function for."""
+"""Costly work per row, done exactly once.
+
+To push a filter down, the optimizer copies into it the whole expression of every column that it
+names. For parsing that multiplies the work; both operators here are a border that filters stop at.
+"""
 
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with these new columns, which later filters use without computing them again."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def map_values(rows: DataFrame, column: str, helper: Callable[[Any], Any], result: str, result_type: str) -> DataFrame:
-    """Replace ``column`` by ``result``, the helper's answer to each value; nulls stay null.
+    """Replace ``column`` by ``result``, a Python helper's answer to each value; nulls stay null.
 
-    Values travel in Arrow batches. Unlike a UDF, which the optimizer copies into every filter on
-    its result, this runs the helper exactly once per row.
+    This is for formats that Spark has no function for. Values travel in Arrow batches.
     """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import DECIMAL, parse_date, parse_strictly
 from tallyworks.operators.keyed import first_per_key, newer_than_stored
+from tallyworks.operators.per_row import with_computed
 from tallyworks.operators.series import compound, fill_gaps, rebased
 from tallyworks.plans.funds.watchlists import history_starts_after
 from tallyworks.registry import job
@@ -32,15 +33,10 @@ NET_VALUE_SCHEMA = "code string, nav_date date, net_value double, fetched_on dat
 
 def valid_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes whose scraped date and number are real, typed as ``nav_date`` and ``quote``."""
-    typed = quotes.select(
-        "code",
-        "fetched_on",
-        "quote_no",
-        parse_date(F.col("rpt_date")).alias("nav_date"),
-        parse_strictly(F.col("quote_text"), DECIMAL, "double").alias("quote"),
-        F.expr("value_type <=> 'revenue' AS is_income"),
-    )
-    return typed.where("nav_date IS NOT NULL AND quote IS NOT NULL")
+    day, amount = parse_date(F.col("rpt_date")), parse_strictly(F.col("quote_text"), DECIMAL, "double")
+    valid = with_computed(quotes, nav_date=day, quote=amount).where("nav_date IS NOT NULL AND quote IS NOT NULL")
+    is_income = F.expr("value_type <=> 'revenue' AS is_income")
+    return valid.select("code", "fetched_on", "quote_no", "nav_date", "quote", is_income)
 
 
 def _with_net_value(daily_quotes: DataFrame, opening: Column) -> DataFrame:

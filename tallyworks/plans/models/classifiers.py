@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import error_rate
-from tallyworks.operators.learning.boosting import boost_stumps, ensemble_score
+from tallyworks.operators.learning.boosting import all_stumps, boost_stumps, ensemble_score
 from tallyworks.operators.learning.features import fit_scales
-from tallyworks.operators.learning.logistic import gradient_ascent
+from tallyworks.operators.learning.logistic import gradient_ascent, predicted_probability
 from tallyworks.operators.learning.neighbours import exact_neighbours, majority_label
 from tallyworks.operators.learning.roc import roc_curve
 from tallyworks.operators.overall import small_table, with_overall
@@ -47,6 +47,13 @@ def knn_holdout_classify(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     return with_overall(judged, error_rate=error_rate("predicted", "category"))
 
 
+@job
+def decision_stump_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of every single-threshold rule that boosting chooses from; shows which features separate alone."""
+    stumps = all_stumps(_two_class_samples(spark, data_dir, *FEATURES), FEATURES, "outcome")
+    return small_table(spark, stumps, "feature string, step_no int, side string, threshold double, error double")
+
+
 @job
 def adaboost_train(spark: SparkSession, data_dir: str, max_rounds: int = 40) -> DataFrame:
     """A boosted ensemble of decision stumps, one row per stump, with the training error as it grows."""
@@ -77,3 +84,19 @@ def logistic_regression(spark: SparkSession, data_dir: str, n_cycles: int = 500,
     samples = _two_class_samples(spark, data_dir, *BOUNDARY_FEATURES)
     weights = gradient_ascent(samples, BOUNDARY_FEATURES, F.col("outcome") == 1, n_cycles, rate)
     return small_table(spark, zip(["const", *BOUNDARY_FEATURES], weights or []), "term string, weight double")
+
+
+@job
+def logistic_decision_boundary(spark: SparkSession, data_dir: str, n_cycles: int = 500, rate: float = 0.001) -> DataFrame:
+    """Every sample against the fitted boundary: its probability, its side, and the boundary's x2 at its x1."""
+    samples = _two_class_samples(spark, data_dir, *BOUNDARY_FEATURES)
+    weights = gradient_ascent(samples, BOUNDARY_FEATURES, F.col("outcome") == 1, n_cycles, rate) or [0.0] * 3
+    probability = predicted_probability(BOUNDARY_FEATURES, weights)
+    judged = samples.select(
+        "sample_id",
+        "outcome",
+        probability.alias("probability"),
+        F.when(probability > 0.5, 1).otherwise(-1).alias("predicted"),
+        F.try_divide(-(F.col("x1") * weights[1] + weights[0]), F.lit(weights[2])).alias("boundary_x2"),
+    )
+    return with_overall(judged, error_rate=error_rate("predicted", "outcome"))

@@ -1,14 +1,3 @@
-WITH used AS (
-    SELECT sample_id, x0, y_curve FROM samples WHERE isfinite(x0) AND isfinite(y_curve)
-), weighed AS (
-    SELECT q, x0 - q AS d, y_curve AS y, exp(-pow(x0 - q, 2) / (2 * 0.03 * 0.03)) AS w
-    FROM used, (SELECT DISTINCT x0 AS q FROM used)
-), means AS (
-    SELECT q AS x0, sum(w * d) / sum(w) AS mean_d, sum(w * y) / sum(w) AS mean_y,
-           sum(w * d * d) / sum(w) - mean_d * mean_d AS variance, sum(w * d * y) / sum(w) - mean_d * mean_y AS covariance
-    FROM weighed
-    GROUP BY q
-)
-SELECT sample_id, if(variance >= 1e-12, mean_y - covariance / variance * mean_d, NULL) AS prediction,
-       sum(pow(y_curve - prediction, 2)) OVER () AS rss
-FROM used JOIN means USING (x0)
+WITH bandwidths AS (SELECT 0.03::DOUBLE AS bandwidth),
+-- include smoothed_curves
+SELECT sample_id, prediction, sum(pow(y_curve - prediction, 2)) OVER () AS rss FROM smoothed

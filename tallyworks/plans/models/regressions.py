@@ -1,6 +1,7 @@
 """Linear fits: plain, local, penalised and greedy."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallyworks.functions.numbers import squared_error
 from tallyworks.operators.learning.linear import Moments, least_squares, measure_moments, ridge, stagewise_path
 from tallyworks.operators.learning.local_regression import smooth
 from tallyworks.operators.overall import small_table, with_overall
+from tallyworks.parallel import run_together
 from tallyworks.plans.models.samples import FEATURES, read_samples
 from tallyworks.registry import job
 
@@ -36,6 +38,18 @@ def locally_weighted_regression(spark: SparkSession, data_dir: str, bandwidth: f
     return with_overall(smoothed.drop("x0"), rss=F.sum(squared_error("prediction", "y_curve"))).drop("y_curve")
 
 
+@job
+def smoothing_bandwidth_errors(spark: SparkSession, data_dir: str, bandwidths: Sequence[float] = (0.01, 1, 10)) -> DataFrame:
+    """The residual sum of squares of the smoothed curve per bandwidth, from hugging the noise to a straight line."""
+    samples = read_samples(spark, data_dir, "x0", "y_curve")
+
+    def measure(bandwidth: float) -> tuple[float, int, float | None]:
+        error = squared_error("prediction", "y_curve")
+        return bandwidth, *smooth(samples, "x0", "y_curve", bandwidth).agg(F.count(error), F.sum(error)).first()
+
+    return small_table(spark, run_together(spark, measure, bandwidths), "bandwidth double, n_rows long, rss double")
+
+
 @job
 def ridge_path(spark: SparkSession, data_dir: str, n_steps: int = 30) -> DataFrame:
     """How the ridge weights shrink as the penalty grows by a factor of e at each step."""

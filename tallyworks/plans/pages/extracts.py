@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import or_empty, parse_json, shorten
 from tallyworks.operators.extraction import Selection, extract, extract_title
+from tallyworks.operators.per_row import with_computed
 from tallyworks.parallel import spread
 from tallyworks.registry import job
 from tallyworks.sources.files import landed_files, with_text
@@ -110,7 +111,7 @@ def video_stream_info(spark: SparkSession, data_dir: str, n_qualities: int = 4)
     pages = with_text(landed_files(spark, data_dir, "videos"))
     embedded = F.regexp_extract("text", rf"(?s)\A(?>.*?{PLAYER_START})(.*?){PLAYER_END}", 1)
     fields = [F.try_variant_get("settings", *field).alias(name) for name, field in PLAYER_FIELDS.items()]
-    players = pages.withColumn("settings", parse_json(embedded)).select("file_id", *fields)
+    players = with_computed(pages, settings=parse_json(embedded)).select("file_id", *fields)
     levels = players.select("*", F.posexplode(F.slice("names", 1, n_qualities)).alias("level_no", "quality_name"))
     return levels.where("level_no < size(codes) AND level_no < size(videos)").selectExpr(
         "file_id",

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.probability import log_choose, log_choose_entropy, sequence_log_probability
+from tallyworks.functions.probability import log_choose, log_choose_entropy, odds, sequence_log_probability
 from tallyworks.operators.bayes import Likelihood, beta_beliefs, beta_grid, dirichlet_beliefs, update_beliefs
+from tallyworks.operators.distribution import Distribution, credible_interval
+from tallyworks.operators.lookup import lookup_join
 from tallyworks.parallel import spread_by
 from tallyworks.plans.ratings.scale import RATINGS, counts_by_occupation, is_like, rating_counts, read_ratings
 from tallyworks.registry import job
 from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpoint
 
+_POSTERIOR_UNITS = 10**12
+
 
 @job
 def bayes_update(
@@ -32,6 +36,18 @@ def bayes_update(
     return update_beliefs(by_user, RATINGS, prior, likelihood).withColumnRenamed("hypothesis", "occupation")
 
 
+@job
+def likeliest_occupations(spark: SparkSession, data_dir: str, percent: float = 50) -> DataFrame:
+    """For each user the fewest occupations that together are ``percent`` likely, best first, with their odds."""
+    posteriors = bayes_update(spark, data_dir).where("posterior > 0")
+    # Rounding makes occupations tie that differ only by the order in which their terms were added.
+    weights = posteriors.selectExpr("user_id", "occupation AS x", f"bigint(rint(posterior * {_POSTERIOR_UNITS})) AS w")
+    shortlist = Distribution(weights, ["user_id"], compact=True).most_likely(percent)
+    return shortlist.withColumn("odds", odds(F.col("p"))).selectExpr(
+        "user_id", "int(rank) AS choice_no", "x AS occupation", "p AS posterior", "odds"
+    )
+
+
 @job
 def beta_posterior(spark: SparkSession, data_dir: str, n_points: int = 101) -> DataFrame:
     """Each item's chance of being liked, as the density and cumulative curve of its Beta posterior."""
@@ -40,6 +56,19 @@ def beta_posterior(spark: SparkSession, data_dir: str, n_points: int = 101) -> D
     return grid.select("item_id", "point_no", "alpha", "beta", "p", "cum_p")
 
 
+@job
+def user_like_intervals(spark: SparkSession, data_dir: str, percent: float = 90, n_points: int = 101) -> DataFrame:
+    """How readily each user likes: posterior mean and central credible interval under Jeffreys' prior.
+
+    The interval's ends are points of an even grid from 0 to 1. Users with the same counts share one curve.
+    """
+    beliefs = checkpoint(beta_beliefs(read_ratings(spark, data_dir), ["user_id"], is_like(), prior=(0.5, 0.5)))
+    shape = ["alpha", "beta"]
+    curves = Distribution.from_cumulative(beta_grid(beliefs.select(*shape).distinct(), shape, n_points), shape, compact=True)
+    low, high = credible_interval(percent)
+    return lookup_join(beliefs, curves.summary(low=low, high=high), shape).select(*beliefs.columns, "low", "high")
+
+
 @job
 def dirichlet_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each user's next rating is to be 1, 2, 3, 4 or 5, from a flat Dirichlet prior."""

@@ -48,16 +48,28 @@ def cdf_lookup(spark: SparkSession, data_dir: str, recent_from: date = RECENT_FR
     return history.share_up_to(bars.where(is_recent), "change_rate").withColumnRenamed("total", "n_history")
 
 
-@job
-def max_likelihood_region(spark: SparkSession, data_dir: str, percent: float = 90) -> DataFrame:
-    """Each stock's usual days: the fewest whole-percent cells of return and amplitude that hold ``percent`` of them."""
+def _return_and_amplitude(spark: SparkSession, data_dir: str) -> Distribution:
+    """Their joint distribution per stock, in cells of whole percent."""
     cell = F.struct(
         round_down(F.col("change_rate")).alias("change_floor"), round_down(F.col("amplitude")).alias("amplitude_floor")
     )
-    region = _per_stock(daily_bars(spark, data_dir, "change_rate", "amplitude"), cell).most_likely(percent)
+    return _per_stock(daily_bars(spark, data_dir, "change_rate", "amplitude").repartition("code"), cell)
+
+
+@job
+def max_likelihood_region(spark: SparkSession, data_dir: str, percent: float = 90) -> DataFrame:
+    """Each stock's usual days: the fewest whole-percent cells of return and amplitude that hold ``percent`` of them."""
+    region = _return_and_amplitude(spark, data_dir).most_likely(percent)
     return region.selectExpr("code", "int(rank) AS cell_no", "x.*", "p", "cum_p")
 
 
+@job
+def volatile_day_returns(spark: SparkSession, data_dir: str, min_amplitude: int = 2) -> DataFrame:
+    """Each stock's distribution of whole-percent returns, given that the day swung by ``min_amplitude`` or more."""
+    volatile = _return_and_amplitude(spark, data_dir).given(F.col("x.amplitude_floor") >= min_amplitude)
+    return volatile.mapped(F.col("x.change_floor")).cumulative().selectExpr("code", "x AS change_floor", "p", "cum_p")
+
+
 @job
 def pmf_sum_difference(spark: SparkSession, data_dir: str, recent_from: date = RECENT_FROM) -> DataFrame:
     """Per stock, the exact distribution of a recent plus or minus an earlier return, also as a price factor."""

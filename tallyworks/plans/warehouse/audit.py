@@ -14,6 +14,7 @@ from tallyworks.functions.clock import day_text, wall_clock
 from tallyworks.operators.keyed import first_per_key, last_per_key
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.operators.ordered import running_count, scan
+from tallyworks.operators.per_row import with_computed
 from tallyworks.plans.warehouse.catalog import column_definitions
 from tallyworks.registry import job
 from tallyworks.sources.tables import read_table
@@ -98,8 +99,7 @@ def table_change_audit(
 def function_changes(log: DataFrame, schemas: Sequence[str], since: datetime) -> DataFrame:
     """The logged statements from ``since`` on that define a function of one of the schemas."""
     recent = log.where(F.col("logged_at") >= wall_clock(since))
-    # Exploding the one match, or none, filters without a second run of the pattern.
-    named = recent.withColumn("name", F.explode(F.regexp_extract_all("statement_text", F.lit(_DEFINES_FUNCTION))))
+    named = with_computed(recent, name=F.regexp_extract("statement_text", _DEFINES_FUNCTION, 1)).where("name != ''")
     parts = F.split("name", r"\.")
     is_qualified = F.size(parts) == 2
     changes = named.select(

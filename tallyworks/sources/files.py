@@ -16,7 +16,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.per_value import map_values
+from tallyworks.operators.per_row import map_values
 from tallyworks.sources.filesystem import Folder
 from tallyworks.sources.tables import read_table
 

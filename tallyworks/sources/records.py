@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import matches, parse_strictly
+from tallyworks.operators.per_row import with_computed
 from tallyworks.sources.files import explode_lines, with_lines
 
 _NUMBER = r"[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
@@ -54,8 +55,9 @@ def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
     lines = explode_lines(with_lines(files, layout.encoding))
     lines = lines.where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
     cut = lines.withColumn("_parts", F.split("line", re.escape(layout.delimiter)))
-    parsed = cut.withColumns({field.name: field.parse(F.get("_parts", at)) for at, field in enumerate(layout.fields)})
-    valid = [f"size(_parts) <=> {len(layout.fields)}", *(f"`{name}` IS NOT NULL" for name in layout.names)]
+    values = {field.name: field.parse(F.get("_parts", at)) for at, field in enumerate(layout.fields)}
+    parsed = with_computed(cut, _n_fields=F.size("_parts"), **values)
+    valid = [f"_n_fields <=> {len(layout.fields)}", *(f"`{name}` IS NOT NULL" for name in layout.names)]
     judged = parsed.withColumn("is_good", F.expr(" AND ".join(valid)))
     fields = [F.expr(f"if(is_good, `{name}`, NULL) AS `{name}`") for name in layout.names]
     return judged.select(*lines.columns, "is_good", *fields)

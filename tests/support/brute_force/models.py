@@ -78,6 +78,17 @@ def logistic_regression(tables):
     return zip(("const", "x1", "x2"), weights.tolist())
 
 
+def logistic_decision_boundary(tables):
+    ids, matrix = sample_matrix(tables, "x1", "x2", "outcome")
+    weights, rows = dict(logistic_regression(tables)), []
+    for sample_id, (x1, x2, outcome) in zip(ids.tolist(), matrix.tolist()):
+        partial = weights["const"] + weights["x1"] * x1
+        p = 1 / (1 + math.exp(-partial - weights["x2"] * x2))
+        rows.append((sample_id, int(outcome), p, 1 if p > 0.5 else -1, -partial / weights["x2"]))
+    n_wrong = sum(row[1] != row[3] for row in rows)
+    return [(*row, n_wrong / len(rows)) for row in rows]
+
+
 def kmeans_custom_distance(tables):
     _, points = sample_matrix(tables, "x1", "x2")
     if len(points) < 4:

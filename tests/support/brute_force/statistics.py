@@ -80,6 +80,22 @@ def beta_posterior(tables):
         yield from ((item, *point) for point in curve(1 + likes, 1 + len(rows) - likes))
 
 
+def user_like_intervals(tables):
+    @cache
+    def interval(likes, dislikes):
+        # With x = sin(t)^2 the density becomes smooth, so the midpoint rule can integrate it.
+        edges = np.arcsin(np.sqrt(np.arange(101) / 100))
+        t = edges[:-1, None] + np.diff(edges)[:, None] * (np.arange(400) + 0.5) / 400
+        log_density = 2 * likes * np.log(np.sin(t)) + 2 * dislikes * np.log(np.cos(t))
+        mass = np.cumsum(np.exp(log_density - log_density.max()).sum(axis=1) * np.diff(edges))
+        return [(int(np.searchsorted(mass, share * mass[-1])) + 1) / 100 for share in (0.05, 0.95)]
+
+    for user, rows in grouped(_used_ratings(tables), "user_id").items():
+        likes = sum(row["rating"] >= 4 for row in rows)
+        dislikes = len(rows) - likes
+        yield user, likes + 0.5, dislikes + 0.5, (likes + 0.5) / (len(rows) + 1), *interval(likes, dislikes)
+
+
 def gaussian_scores(tables):
     for code, bars in grouped(first_bars(tables, "change_rate"), "code").items():
         rates = [bar["change_rate"] for bar in bars]

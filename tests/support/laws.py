@@ -11,6 +11,8 @@ from statistics import fmean, pvariance
 import numpy as np
 import pytest
 
+from tallyworks.plain_sql import plain_sql
+from tallyworks.plans.warehouse.migration import column_type_migration
 from tests.support.brute_force.files import sources
 from tests.support.brute_force.models import embedding_matrix, sample_matrix
 from tests.support.brute_force.statistics import finite, first_bars, grouped, message_words
@@ -132,6 +134,25 @@ def source_full_conversion(rows, tables):
         assert not re.search(r'exec sql|<oci\.h>|#include "\./', after)
 
 
+def migration_ddl_script(rows, tables):
+    found = {row["obj_id"]: row for row in rows}
+    types = grouped(tables.query(plain_sql(column_type_migration)).to_pylist(), "obj_id")
+    for entry in tables.rows("warehouse_objects"):
+        kind, name = entry["obj_kind"], f"{entry['schema_name']}.{entry['obj_name']}"
+        row = found.pop(entry["obj_id"], {"statement": "", "phase_no": None})
+        assert row["phase_no"] in (None, ["sequence", "table", "view", "function"].index(kind) + 1)
+        if kind == "sequence":
+            bound = "NO MAXVALUE" if entry["max_value"] is None else f"MAXVALUE {min(entry['max_value'], 10**18 - 1)}"
+            assert row["statement"].endswith(f"CREATE SEQUENCE {name} {bound};")
+        elif kind == "table":
+            listed = [column["new_type"] for column in types[entry["obj_id"]] if column["new_type"]]
+            assert all(new_type in row["statement"].partition(f"CREATE TABLE {name} (")[2] for new_type in listed)
+            assert not re.search(r"ENABLE|NUMBER\(\*", row["statement"])
+        else:
+            assert (entry["body"] or "") in row["statement"] and bool(entry["body"]) == bool(row["statement"])
+    assert not found
+
+
 LAWS = {
     law.__name__: law
     for law in (
@@ -143,5 +164,6 @@ LAWS = {
         stock_close_forest,
         mail_word_vectors,
         source_full_conversion,
+        migration_ddl_script,
     )
 }
