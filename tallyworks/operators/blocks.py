@@ -25,9 +25,9 @@ def cogroup_in_blocks(
 
     Keys are counted first, and a side with more rows than its limit is dealt into blocks. Without
     ``max_right`` each call gets all right rows of its key, whose number the caller must have
-    bounded. ``compute`` is never called with an empty side.
+    bounded. As in a join null keys meet nothing, and ``compute`` never gets an empty side.
     """
-    left, right = run_together(left.sparkSession, checkpoint, [left, right])
+    left, right = run_together(left.sparkSession, checkpoint, [left.dropna(subset=key), right.dropna(subset=key)])
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     blocks = sides.groupBy(key).agg(
         F.ceil(F.count_if("_is_left") / max_left).alias("_left_blocks"),

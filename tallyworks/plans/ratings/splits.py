@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import or_empty
 from tallyworks.operators.ordered import running_count, scan
 from tallyworks.operators.splits import among_first, contiguous_fold
+from tallyworks.parallel import run_together
 from tallyworks.registry import job
 from tallyworks.sources.tables import read_table
-from tallyworks.workspace import fresh_folder, stage
+from tallyworks.workspace import checkpoint, fresh_folder, stage
 
 _WRITTEN_FIELDS = ("user_id", "item_id", "rating", "rated_at")
 
@@ -26,26 +27,26 @@ class HoldOut:
 
 
 def write_sets(ratings: DataFrame, in_test: Mapping[str, Column], target: str) -> None:
-    """Write ``<target>/split=<name>/set=<base|test>`` as tab-separated text, replacing earlier sets.
+    """Write ``<target>/<split>/base`` and ``test`` as tab-separated text, replacing earlier sets.
 
-    Read in name order, a set's files are sorted by user and item. One range shuffle serves all the
-    sets, since rows are only copied to their splits afterwards.
+    Read in name order, a set's files are sorted by user and item. The ratings are sorted and
+    rendered once; a checkpoint keeps that order, so every set is just a filter on it.
     """
-    order = ["user_id", "item_id", "line_no"]
     line = F.concat_ws("\t", *(or_empty(F.col(name).cast("string")) for name in _WRITTEN_FIELDS))
-    places = [
-        F.struct(F.lit(name).alias("split"), F.when(tested, "test").otherwise("base").alias("set"))
-        for name, tested in in_test.items()
-    ]
-    copies = ratings.repartitionByRange(*order).select(*order, line.alias("line"), F.inline(F.array(*places)))
-    lines = copies.sortWithinPartitions("split", "set", *order).select("split", "set", "line")
-    lines.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("split", "set").text(str(target))
+    ordered = ratings.orderBy("user_id", "item_id", "line_no")
+    lines = checkpoint(ordered.select(line.alias("_line"), *(tested.alias(name) for name, tested in in_test.items())))
+    sets = {f"{name}/test": F.col(name) for name in in_test} | {f"{name}/base": ~F.col(name) for name in in_test}
+
+    def write(folder: str) -> None:
+        lines.where(sets[folder]).select("_line").write.mode("overwrite").text(f"{target}/{folder}")
+
+    run_together(ratings.sparkSession, write, sets)
 
 
 def split_in_folds(ratings: DataFrame, n_folds: int, target: str) -> DataFrame:
     """Add ``test_fold``, the one of ``n_folds`` contiguous blocks that a row lies in, and write each fold's sets."""
     folded = ratings.withColumn("test_fold", contiguous_fold(ratings, "line_no", n_folds))
-    write_sets(folded, {str(fold): F.col("test_fold") == fold for fold in range(1, n_folds + 1)}, target)
+    write_sets(folded, {f"fold{fold}": F.col("test_fold") == fold for fold in range(1, n_folds + 1)}, target)
     return folded
 
 

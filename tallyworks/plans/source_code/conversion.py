@@ -60,6 +60,13 @@ def _declared_name(declarator: Column) -> Column:
     return F.regexp_extract(declarator, _DECLARED_NAME, 1)
 
 
+def _rewrite_texts(sources: DataFrame) -> DataFrame:
+    """The changes that need no structure; those to SQL statements are for .pc files only."""
+    general = rewrite(sources, "text", _TEXT_RULES).withColumn("embedded", F.when(_has_extension("pc"), F.col("text")))
+    rewritten = rewrite(general, "embedded", [*STATEMENT_RULES, *INCLUDE_RULES])
+    return rewritten.select("file_id", "file_path", F.coalesce("embedded", "text").alias("text"))
+
+
 def _tidy_statements(pieces: DataFrame) -> DataFrame:
     """Drop line comments inside SQL, and move the parameter types of old-style headings into the brackets."""
     start, names, types = (F.regexp_extract("code", rf"\A{c.OLD_STYLE_HEADING}", group) for group in (1, 2, 3))
@@ -182,23 +189,20 @@ def convert_sources(sources: DataFrame, sql_headers: Sequence[str] = (), defined
     as such too. ``defined_macros`` are set outside the tree, so conditionals on them must stay.
     """
     spark = sources.sparkSession
-    prepared = checkpoint(rewrite(sources, "text", _TEXT_RULES))
+    prepared = checkpoint(_rewrite_texts(sources))
     macros = prepared.select(F.explode(F.regexp_extract_all("text", F.lit(r"#\s*define\s+([A-Za-z_]\w*)"))).alias("macro"))
     macros = macros.union(small_table(spark, zip(defined_macros), "macro string"))
     holds_sql = F.col("file_path").isin(*sql_headers) | F.col("text").rlike(r"EXEC\s+SQL")
     flagged = prepared.withColumn("is_sql_header", _has_extension("h") & holds_sql)
 
-    pieces = c.with_structure(c.resolve_conditionals(c.cut_into_pieces(flagged.drop("n_changes")), macros))
+    pieces = c.with_structure(c.resolve_conditionals(c.cut_into_pieces(flagged), macros))
     pieces = _convert_includes(_tidy_statements(pieces), flagged.where("is_sql_header").selectExpr("file_path AS header"))
     heading = F.when(F.col("depth") == 0, F.col("code")).otherwise("")
     parts = {"function": F.regexp_extract(heading, _HEADING, 2), "parameters": F.regexp_extract(heading, _HEADING, 3)}
     pieces = checkpoint(pieces.withColumns(parts))
 
     declared = _declare_in_place(_declare_parameters(_with_host_variables(pieces)))
-    files = c.join_pieces(_add_prototypes(declared, pieces), *_COUNTERS)
-    embedded = files.withColumn("embedded", F.when(_has_extension("pc"), F.col("text")))
-    rewritten = rewrite(embedded, "embedded", [*STATEMENT_RULES, *INCLUDE_RULES])
-    return rewritten.select("file_id", "file_path", F.coalesce("embedded", "text").alias("text"), *_COUNTERS)
+    return c.join_pieces(_add_prototypes(declared, pieces), *_COUNTERS)
 
 
 @job
