@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import double_array, double_sql
-from tallyworks.operators.per_row import with_computed
 from tallyworks.workspace import checkpoint
 
 SIDES = ("lt", "gt")
@@ -51,7 +51,7 @@ def all_stumps(rows: DataFrame, features: Sequence[str], label: str, n_steps: in
     thresholds = _thresholds(rows, features, n_steps)
     if thresholds is None:
         return []
-    weights, _ = _weigh(_count_cells(rows, features, label, thresholds), [np.zeros((len(features), n_steps + 3))])
+    weights = _weigh(_count_cells(rows, features, label, thresholds), np.zeros((len(features), n_steps + 3)))
     return [
         (features[feature], cut - 1, SIDES[side], thresholds[feature, cut], error)
         for (feature, cut, side), error in np.ndenumerate(_stump_errors(weights[:, 0].sum(axis=1)))
@@ -70,69 +70,76 @@ def boost_stumps(
     by pairs of features therefore also hold the next stump's, and each pass yields two.
     """
     thresholds = _thresholds(rows, features, n_steps)
-    if thresholds is None:
+    if thresholds is None or not max_rounds:
         return []
     cells = checkpoint(_count_cells(rows, features, label, thresholds))
 
     # scores[i][f, b] is what the first i stumps add on feature f for a value above b of its thresholds.
     scores = [np.zeros((len(features), n_steps + 3))]
     stumps: list[Stump] = []
-    unchecked: list[Stump] = []
-    while True:
-        weights, error_rates = _weigh(cells, scores[-max(len(unchecked), 1) :])
-        for stump, error_rate in zip(unchecked, error_rates):
-            stumps.append(replace(stump, training_error=error_rate))
-            if not error_rate:
-                return stumps
-        if len(stumps) == max_rounds:
-            return stumps
-
-        unchecked, feature, votes = [], 0, np.zeros(n_steps + 3)
+    while len(stumps) < max_rounds:
+        weights, feature, votes = _weigh(cells, scores[-1]), 0, np.zeros(n_steps + 3)
+        # A single wrong row weighs at least 1.
+        if weights[:, 0, :, 0].sum() < 1:
+            break
         for _ in range(min(2, max_rounds - len(stumps))):
             errors = _stump_errors(np.einsum("cb,cbgd->cgd", np.exp([votes, -votes]), weights[:, feature]))
             feature, cut, side = np.unravel_index(np.argmax(errors <= errors.min() + _TIE), errors.shape)
             error = float(errors[feature, cut, side])
             alpha = math.log((1 - error) / max(error, _LEAST_ERROR)) / 2
-            unchecked.append(Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error))
-            votes = np.where(np.arange(len(votes)) > cut, 1, -1) * unchecked[-1].vote_above
+            stumps.append(Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error))
+            votes = np.where(np.arange(len(votes)) > cut, 1, -1) * stumps[-1].vote_above
             scores.append(scores[-1] + np.outer(np.arange(len(features)) == feature, votes))
 
+    rates = _error_rates(cells, np.array(scores[1:]))
+    needed = rates.index(0) + 1 if 0 in rates else len(rates)
+    return [replace(stump, training_error=rate) for stump, rate in zip(stumps, rates[:needed])]
+
 
 def _thresholds(rows: DataFrame, features: Sequence[str], n_steps: int) -> np.ndarray | None:
-    lows, highs = rows.agg(F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
-    if None in lows:
+    extents = rows.selectExpr(*(f"array(min(`{name}`), max(`{name}`))" for name in features)).first()
+    if None in extents[0]:
         return None
-    low, high = np.array(lows, float)[:, None], np.array(highs, float)[:, None]
+    low, high = np.hsplit(np.array(extents, float), 2)
     return low + np.arange(-1, n_steps + 1) * ((high - low) / n_steps)
 
 
 def _count_cells(rows: DataFrame, features: Sequence[str], label: str, thresholds: np.ndarray) -> DataFrame:
-    """Row counts by label and ``slots``: for each feature, the row's place in the flattened score table."""
+    """Row counts by label and bins, with the cell's places in the flattened tables of scores and of weights."""
+    n_bins = thresholds.shape[1] + 1
+    n_slots = len(features) * n_bins
     slots = [
-        " + ".join([str(at * (len(cuts) + 1)), *(f"int(`{name}` > {double_sql(cut)})" for cut in cuts)])
+        " + ".join([str(at * n_bins), *(f"int(`{name}` > {double_sql(cut)})" for cut in cuts)]) + f" AS slot_{at}"
         for at, (name, cuts) in enumerate(zip(features, thresholds))
     ]
-    return rows.groupBy(F.col(label).alias("label"), F.expr(f"array({', '.join(slots)}) AS slots")).count()
-
-
-def _weigh(cells: DataFrame, scores: Sequence[np.ndarray]) -> tuple[np.ndarray, list[float]]:
-    """The weights under the last score table by class and two (feature, bin), and every table's error rate."""
-    n_features, n_bins = scores[0].shape
-    margins = [
-        f"label * ({' + '.join(f'scores[{number * scores[0].size} + slots[{at}]]' for at in range(n_features))})"
-        for number in range(len(scores))
+    pairs = [
+        f"(int(label > 0) * {n_slots} + slot_{first}) * {n_slots} + slot_{second}"
+        for first, second in combinations_with_replacement(range(len(features)), 2)
     ]
-    measures = {"weight": F.expr(f"count * exp(-{margins[-1]})"), "n_rows": F.col("count")}
-    measures |= {f"wrong_{number}": F.expr(f"if({margin} > 0, 0, count)") for number, margin in enumerate(margins)}
-    pairs = [f"slots[{a}], slots[{b}]" for a in range(n_features) for b in range(a + 1)]
-    judged = with_computed(cells.withColumn("scores", double_array(np.ravel(scores))), **measures)
-    paired = judged.selectExpr("int(label > 0) AS class", f"stack({len(pairs)}, {', '.join(pairs)})", *measures)
-    sums = paired.groupBy(*paired.columns[:3]).sum(*measures).toArrow()
-    label, first, second, weight, n_rows, *wrong = (column.to_numpy() for column in sums.columns)
-
-    weights = np.zeros((2, scores[0].size, scores[0].size))
-    weights[label, first, second] = weights[label, second, first] = weight
-    return weights.reshape(2, n_features, n_bins, n_features, n_bins), [float(n.sum() / n_rows.sum()) for n in wrong]
+    binned = rows.selectExpr(f"`{label}` AS label", *slots)
+    places = f"array({', '.join(binned.columns[1:])}) AS slots", f"array({', '.join(pairs)}) AS pairs"
+    return binned.groupBy(*binned.columns).count().selectExpr("label", "count", *places)
+
+
+def _weigh(cells: DataFrame, scores: np.ndarray) -> np.ndarray:
+    """The boosting weights under a score table, by class, a feature and its bin, another feature and its bin."""
+    margin = " + ".join(f"scores[slots[{at}]]" for at in range(len(scores)))
+    scored = cells.withColumn("scores", double_array(scores.ravel()))
+    weighed = scored.selectExpr("explode(pairs) AS pair", f"count * exp(-label * ({margin})) AS weight")
+    pairs, sums = weighed.groupBy("pair").sum("weight").toArrow().columns
+
+    weights = np.zeros((2, scores.size, scores.size))
+    weights.flat[pairs.to_numpy()] = sums.to_numpy()
+    return np.maximum(weights, weights.transpose(0, 2, 1)).reshape(2, *scores.shape, *scores.shape)
+
+
+def _error_rates(cells: DataFrame, scores: np.ndarray) -> list[float]:
+    """The share of rows that each of several score tables gets wrong; a score of 0 is wrong."""
+    margin = " + ".join(f"scores[stage * {scores[0].size} + slots[{at}]]" for at in range(scores.shape[1]))
+    stages = cells.selectExpr("*", f"explode(sequence(0, {len(scores) - 1})) AS stage")
+    wrong = F.expr(f"sum(if(label * ({margin}) > 0, 0, count)) / sum(count)")
+    rates = stages.withColumn("scores", double_array(scores.ravel())).groupBy("stage").agg(wrong).collect()
+    return [rate for _, rate in sorted(rates)]
 
 
 def _stump_errors(weights: np.ndarray) -> np.ndarray:
