@@ -50,7 +50,7 @@ def standard_normal_cdf(z: Column) -> Column:
     series = sum(math.exp(-node) / (square + node) for node in nodes)
     pole = F.when(x < math.pi / _ERFC_STEP, 1 / (F.exp(x * (2 * math.pi / _ERFC_STEP)) + 1)).otherwise(0.0)
     tail = x * F.exp(-square) * series * (_ERFC_STEP / math.pi) + pole
-    return F.when(z <= 0, tail).when(z <= math.inf, 1 - tail)
+    return F.abs((z > 0).cast("double") - tail)
 
 
 def normal_quantile(p: float, mean: Column, deviation: Column) -> Column:

@@ -10,6 +10,7 @@ from tallyworks.functions.probability import times_log
 from tallyworks.operators.distribution import Distribution
 from tallyworks.operators.grids import discretize
 from tallyworks.operators.lookup import lookup_join
+from tallyworks.parallel import spread_by
 
 # A table (hypothesis, x, likelihood) in which absent pairs are 0, or an expression of (x, hypothesis).
 Likelihood = DataFrame | Callable[[Column, Column], Column]
@@ -31,7 +32,7 @@ def update_beliefs(observed: Distribution, outcomes: Sequence, prior: DataFrame,
     model = model.select("hypothesis", "x", "log_prior", F.ln("likelihood").alias("log_term"))
 
     # Gathering a key's few counts first means that the far larger join result need not be shuffled.
-    terms = lookup_join(observed.table.where("w > 0").repartition(*observed.keys), model, ["x"])
+    terms = lookup_join(spread_by(observed.table.where("w > 0"), *observed.keys), model, ["x"])
     scored = terms.groupBy(*observed.keys, "hypothesis").agg(
         F.max("log_prior").alias("log_prior"),
         F.expr("if(count(log_term) = count(*), sum(w * log_term), NULL) AS log_likelihood"),
@@ -82,6 +83,7 @@ def dirichlet_beliefs(observed: Distribution, outcomes: Sequence, concentration:
     ``alpha`` and ``beta`` describe the outcome's marginal Beta distribution; ``predictive`` is the
     probability that the next observation is this outcome.
     """
-    beliefs = observed.completed(outcomes).table.select(*observed.keys, "x", (F.col("w") + concentration).alias("alpha"))
+    counts = observed.completed(outcomes).table
+    beliefs = counts.select(*observed.keys, "x", (F.col("w") + concentration).alias("alpha"))
     total = F.sum("alpha").over(Window.partitionBy(*observed.keys))
     return beliefs.withColumns({"beta": total - F.col("alpha"), "predictive": F.col("alpha") / total})

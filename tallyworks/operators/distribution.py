@@ -132,7 +132,8 @@ class Distribution:
         first = self.normalized().table.withColumnsRenamed({"x": "first", "w": "_first_w"})
         second = other.normalized().table.withColumnsRenamed({"x": "second", "w": "_second_w"})
         pairs = first.join(second, list(self.keys))
-        return replace(self, table=pairs.select(*self.keys, F.expr("(first, second) AS x"), F.expr("_first_w * _second_w AS w")))
+        table = pairs.select(*self.keys, F.expr("(first, second) AS x"), F.expr("_first_w * _second_w AS w"))
+        return replace(self, table=table)
 
     def mixed_by(self, shares: DataFrame, keys: Sequence[str], share: Column) -> Distribution:
         """One mixture per value of ``keys``; each row of ``shares`` adds the component that it names."""

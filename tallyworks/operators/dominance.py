@@ -1,5 +1,6 @@
 """How often a draw from one histogram falls below, on or above a draw from another."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.distribution import Distribution
 from tallyworks.operators.ordered import group_sum, running_count, scan
+from tallyworks.parallel import spread_by
 from tallyworks.workspace import checkpoint
 
-TILE_ROWS = 4_096
+TILE_ROWS = 8_192
+
+_CASES = ("less", "equal", "greater")
 
 
 def compare_members(counts: Distribution, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -19,55 +23,66 @@ def compare_members(counts: Distribution, tile_rows: int = TILE_ROWS) -> DataFra
 
     ``counts`` is keyed by (group, member). Values are never paired up: a member's running totals
     answer for all its values at once. The answer is a sum over pieces of the two histograms, so a
-    group is cut into tiles of ``tile_rows`` histogram rows, and each task meets two tiles only,
+    group is cut into tiles of ``tile_rows`` histogram rows, and a task holds two tiles at a time,
     however many members the group or values a member has.
     """
     group, member = counts.keys
-    numbered = scan(counts.table, [group], [member, "x"], place=running_count(), places=group_sum(F.lit(1)))
+    table = counts.table.selectExpr(f"`{group}` AS team", f"`{member}` AS member", "double(x) AS x", "double(w) AS w")
+    numbered = scan(table, ["team"], ["member", "x"], place=running_count(), places=group_sum(F.lit(1)))
     tiles = checkpoint(
-        numbered.groupBy(group, F.expr(f"(place - 1) div {tile_rows} AS tile")).agg(
+        numbered.groupBy("team", F.expr(f"(place - 1) div {tile_rows} AS tile")).agg(
             F.expr(f"(max(places) - 1) div {tile_rows} AS last_tile"),
-            F.expr(f"sort_array(collect_list((`{member}` AS member, double(x) AS x, double(w) AS w))) AS entries"),
+            F.min("member").alias("opened_by"),
+            F.expr("collect_list((member, x, w)) AS entries"),
         )
     )
-    earlier = tiles.select(group, "tile", F.expr("explode(sequence(tile, last_tile)) AS partner"), "entries")
-    later = tiles.select(group, F.expr("explode(sequence(0, tile))"), "tile", "entries")
-    meetings = earlier.join(later.toDF(group, "tile", "partner", "partner_entries"), [group, "tile", "partner"])
+    # Later members start in the last tile that a member opens; its own earlier tiles need not meet.
+    own_tiles = tiles.groupBy("team", "opened_by").agg(F.min("tile"), F.max("tile"), F.max("last_tile"))
+    meetings = (
+        own_tiles.toDF("team", "opened_by", "first_own", "last_own", "last_tile")
+        .withColumn("tile", F.expr("explode(sequence(first_own, last_own))"))
+        .selectExpr("team", "tile", "explode(sequence(last_own, last_tile)) AS partner")
+    )
+    contents = tiles.select("team", "tile", "entries")
+    filled = spread_by(meetings, "team", "tile").join(contents, ["team", "tile"])
+    filled = filled.join(contents.toDF("team", "partner", "partner_entries"), ["team", "partner"])
 
-    member_type = counts.table.schema[member].dataType.simpleString()
-    group_type = counts.table.schema[group].dataType.simpleString()
-    schema = f"team {group_type}, first {member_type}, second {member_type}, less double, equal double, greater double"
-    weights = meetings.select(group, "entries", "partner_entries").mapInArrow(_compare_tiles, schema)
+    pair = ("team", "member AS first", "member AS second")
+    schema = table.selectExpr(*pair, *(f"w AS {case}" for case in _CASES)).schema
+    weights = filled.select("team", "entries", "partner_entries").mapInArrow(_compare_tiles, schema)
     return weights.groupBy(F.col("team").alias(group), "first", "second").agg(
-        *(F.expr(f"sum({case}) / sum(less + equal + greater) AS p_{case}") for case in ("less", "equal", "greater"))
+        *(F.expr(f"sum({case}) / sum(less + equal + greater) AS p_{case}") for case in _CASES)
     )
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for group, tile, partner in zip(*batch.columns):
-            firsts, starts, x, w = _unpack(tile.values)
-            seconds, partner_starts, partner_x, partner_w = _unpack(partner.values)
-            names = seconds.to_pylist()
-            for first, start, end in zip(firsts, starts, [*starts[1:], len(x)]):
-                skipped = sum(name <= first.as_py() for name in names)
-                if skipped == len(names):
-                    continue
-                offset = partner_starts[skipped]
-                steps = np.concatenate([[0.0], np.cumsum(w[start:end])])
-                below = steps[np.searchsorted(x[start:end], partner_x[offset:], side="left")]
-                up_to = steps[np.searchsorted(x[start:end], partner_x[offset:], side="right")]
-                cases = np.stack([below, up_to - below, steps[-1] - up_to]) * partner_w[offset:]
-                less, equal, greater = np.add.reduceat(cases, partner_starts[skipped:] - offset, axis=1)
-                yield pa.record_batch(
-                    [pa.repeat(group, len(less)), pa.repeat(first, len(less)), seconds[skipped:], less, equal, greater],
-                    names=["team", "first", "second", "less", "equal", "greater"],
-                )
+        found = [part for team, *tiles in zip(*batch.columns) for part in _compare(team, *tiles)]
+        if found:
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+
+def _compare(team: pa.Scalar, tile: pa.ListScalar, partner: pa.ListScalar) -> Iterator[pa.RecordBatch]:
+    """Each member of one tile against all later members of the other."""
+    firsts, starts, x, w = _unpack(tile.values)
+    seconds, partner_starts, partner_x, partner_w = _unpack(partner.values)
+    names = seconds.to_pylist()
+    for first, start, end in zip(firsts, starts, [*starts[1:], len(x)]):
+        skipped = bisect_right(names, first.as_py())
+        if skipped == len(names):
+            return
+        offset = partner_starts[skipped]
+        steps = np.concatenate([[0.0], np.cumsum(w[start:end])])
+        below, up_to = (steps[np.searchsorted(x[start:end], partner_x[offset:], side)] for side in ("left", "right"))
+        cases = np.stack([below, up_to - below, steps[-1] - up_to]) * partner_w[offset:]
+        totals = np.add.reduceat(cases, partner_starts[skipped:] - offset, axis=1)
+        pairs = [pa.repeat(team, totals.shape[1]), pa.repeat(first, totals.shape[1]), seconds[skipped:]]
+        yield pa.record_batch([*pairs, *totals], names=["team", "first", "second", *_CASES])
 
 
 def _unpack(entries: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's members, where each one's rows start, and the values and weights of all rows."""
-    members, x, w = entries.flatten()
+    """A tile's members in order, where each one's rows start, and the sorted values with their weights."""
+    members, x, w = entries.sort().flatten()
     coded = members.dictionary_encode()
     starts = np.flatnonzero(np.diff(coded.indices.to_numpy(), prepend=-1))
     return coded.dictionary, starts, x.to_numpy(), w.to_numpy()

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrow import from_matrix
 from tallyworks.functions.numbers import evenly_spaced
 from tallyworks.operators.lookup import lookup_join
-from tallyworks.parallel import spread
 from tallyworks.workspace import checkpoint
 
+PACK_SAMPLES = 10_000
+
 
 def grid_points(models: DataFrame, low: Column, high: Column, n_points: Column | int) -> DataFrame:
     """Each row repeated for ``point_no`` 0 to ``n_points`` - 1, with ``x`` running from ``low`` to ``high``."""
@@ -33,19 +37,37 @@ def kernel_density(samples: DataFrame, keys: Sequence[str], value: str, n_points
     """A Gaussian kernel density estimate per key, as ``p`` on a grid over the range of its values.
 
     The ``bandwidth`` follows Scott's rule. Keys with a single distinct value have none and give no
-    rows. Kernels are summed where the samples lie, so only partial sums per grid point are shuffled.
+    rows. A key's samples are dealt into packs of bounded size, and each pack is summed over the
+    whole grid at once, so no row per sample and grid point is ever made.
     """
-    samples = checkpoint(samples.select(*keys, F.col(value).alias("_sample")))
+    samples = checkpoint(samples.select(*keys, F.col(value).cast("double").alias("_sample")))
     ranges = samples.groupBy(*keys).agg(
         F.min("_sample").alias("_low"),
         F.max("_sample").alias("_high"),
         F.expr("stddev_samp(_sample) * pow(count(*), -0.2D) AS bandwidth"),
+        F.expr(f"ceil(count(*) / {PACK_SAMPLES}) AS _packs"),
     )
-    placed = lookup_join(spread(samples), ranges.where("_low < _high AND bandwidth > 0"), keys)
-    points = grid_points(placed, F.col("_low"), F.col("_high"), n_points)
-    summed = points.groupBy(*keys, "point_no").agg(
-        F.max("x").alias("x"),
-        F.max("bandwidth").alias("bandwidth"),
-        F.expr("sum(exp(-pow((x - _sample) / bandwidth, 2) / 2)) AS p"),
+    numbered = samples.withColumn("_place", F.monotonically_increasing_id())
+    placed = lookup_join(numbered, ranges.where("_low < _high AND bandwidth > 0"), keys)
+    grid = ["_low", "_high", "bandwidth"]
+    packs = placed.groupBy(*keys, *grid, F.expr("pmod(xxhash64(_place), _packs)"))
+
+    @F.arrow_udf("array<double>")
+    def kernel_sums(values: pa.Array, lows: pa.Array, highs: pa.Array, widths: pa.Array) -> pa.Array:
+        grids = np.linspace(lows.to_numpy(), highs.to_numpy(), n_points, axis=1)
+        sums = [
+            np.exp(-np.square((points[:, None] - pack.values.to_numpy()) / width) / 2).sum(axis=1)
+            for pack, points, width in zip(values, grids, widths.to_numpy())
+        ]
+        return from_matrix(np.array(sums))
+
+    parts = packs.agg(F.collect_list("_sample").alias("_pack"))
+    parts = parts.select(*keys, *grid, F.posexplode(kernel_sums("_pack", *grid)).alias("point_no", "_weight"))
+    summed = parts.groupBy(*keys, *grid, "point_no").agg(F.sum("_weight").alias("_weight"))
+    return summed.select(
+        *keys,
+        "point_no",
+        evenly_spaced(F.col("_low"), F.col("_high"), F.col("point_no"), n_points).alias("x"),
+        "bandwidth",
+        (F.col("_weight") / F.sum("_weight").over(Window.partitionBy(*keys))).alias("p"),
     )
-    return summed.withColumn("p", F.col("p") / F.sum("p").over(Window.partitionBy(*keys)))

@@ -108,10 +108,10 @@ def _count_cells(rows: DataFrame, features: Sequence[str], label: str, threshold
     """Row counts by label and bins, with the cell's places in the flattened tables of scores and of weights."""
     n_bins = thresholds.shape[1] + 1
     n_slots = len(features) * n_bins
-    slots = [
-        " + ".join([str(at * n_bins), *(f"int(`{name}` > {double_sql(cut)})" for cut in cuts)]) + f" AS slot_{at}"
-        for at, (name, cuts) in enumerate(zip(features, thresholds))
-    ]
+    slots = []
+    for at, (name, cuts) in enumerate(zip(features, thresholds)):
+        cases = (f"WHEN `{name}` <= {double_sql(cut)} THEN {slot}" for slot, cut in enumerate(cuts, at * n_bins))
+        slots.append(f"CASE {' '.join(cases)} ELSE {(at + 1) * n_bins - 1} END AS slot_{at}")
     pairs = [
         f"(int(label > 0) * {n_slots} + slot_{first}) * {n_slots} + slot_{second}"
         for first, second in combinations_with_replacement(range(len(features)), 2)

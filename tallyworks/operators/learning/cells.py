@@ -10,6 +10,7 @@ import numpy as np
 
 MAX_BRANCHES = 256
 _REFINEMENTS = 5
+_BATCH_POINTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,12 @@ class Region:
     """Part i of a region holds the points that are nearest to its pivot i."""
 
     pivots: np.ndarray
-    parts: list[Region | Cell]
+    parts: list[Space]
+
+
+Space = Region | Cell
+# For each cell, the points that visit it, by their index.
+Visits = list[tuple[Cell, np.ndarray]]
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,38 +44,44 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarra
     return squares, (points.shape[1] + 8) * np.finfo(points.dtype).eps * (lengths + other_lengths.max())
 
 
-def divide_space(sample: np.ndarray, n_cells: int) -> Region | Cell:
+def divide_space(sample: np.ndarray, n_cells: int) -> Space:
     """About ``n_cells`` cells that hold similar shares of the sample, which must come in random order."""
     numbers = itertools.count()
 
-    def divide(points: np.ndarray, wanted: int) -> Region | Cell:
-        pivots = points[: min(wanted, MAX_BRANCHES)]
-        for refinement in range(_REFINEMENTS + 1):
-            nearest = squared_distances(points, pivots)[0].argmin(axis=1)
-            used = np.unique(nearest)
-            groups = [points[nearest == part] for part in used]
-            pivots = np.array([group.mean(axis=0) for group in groups]) if refinement < _REFINEMENTS else pivots[used]
+    def divide(points: np.ndarray, wanted: int) -> Space:
+        pivots, groups = _gather(points, points[: min(wanted, MAX_BRANCHES)]) if wanted > 1 else (None, [points])
         if len(groups) == 1:
             return Cell(next(numbers), points)
-        return Region(pivots, [divide(group, max(wanted * len(group) // len(points), 1)) for group in groups])
+        if wanted <= MAX_BRANCHES:
+            return Region(pivots, [Cell(next(numbers), group) for group in groups])
+        return Region(pivots, [divide(group, round(wanted * len(group) / len(points))) for group in groups])
 
     return divide(sample, n_cells)
 
 
-def nearest_cells(space: Region | Cell, points: np.ndarray, n_cells: int) -> list[tuple[Cell, np.ndarray]]:
-    """For each cell the points, by index, that have it among their ``n_cells`` nearest.
+def _gather(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Pivots moved to the middle of their points a few times, and the points of each; none is left without."""
+    for refinement in range(_REFINEMENTS + 1):
+        batches = np.split(points, range(_BATCH_POINTS, len(points), _BATCH_POINTS))
+        nearest = np.concatenate([squared_distances(batch, pivots)[0].argmin(axis=1) for batch in batches])
+        used = np.unique(nearest)
+        groups = [points[nearest == part] for part in used]
+        pivots = np.array([group.mean(axis=0) for group in groups]) if refinement < _REFINEMENTS else pivots[used]
+    return pivots, groups
+
 
-    With 1 this is the cell that a point lies in.
-    """
+def nearest_cells(space: Space, points: np.ndarray, n_cells: int) -> Visits:
+    """Each point visits its ``n_cells`` nearest cells; with 1, just the cell that it lies in."""
 
-    def descend(part: Region | Cell, rows: np.ndarray, away: np.ndarray) -> Iterator[tuple[Cell, np.ndarray, np.ndarray]]:
+    def descend(part: Space, rows: np.ndarray, away: np.ndarray) -> Iterator[tuple[Cell, np.ndarray, np.ndarray]]:
         if isinstance(part, Cell):
             yield part, rows, away
             return
         squares = squared_distances(points[rows], part.pivots)[0]
-        chosen = np.argsort(squares, axis=1, kind="stable")[:, :n_cells]
-        for branch in np.unique(chosen):
-            going = (chosen == branch).any(axis=1)
+        ways = min(n_cells, len(part.parts))
+        chosen = (squares <= np.partition(squares, ways - 1, axis=1)[:, [ways - 1]]).T.copy()
+        for branch in np.flatnonzero(chosen.any(axis=1)):
+            going = np.flatnonzero(chosen[branch])
             yield from descend(part.parts[branch], rows[going], squares[going, branch])
 
     cells, rows, away = zip(*descend(space, np.arange(len(points)), np.zeros(len(points))))
@@ -78,10 +90,10 @@ def nearest_cells(space: Region | Cell, points: np.ndarray, n_cells: int) -> lis
     return [(cell, part[keep]) for cell, part, keep in zip(cells, rows, kept)]
 
 
-def reachable_cells(space: Region | Cell, points: np.ndarray, radius: np.ndarray) -> list[tuple[Cell, np.ndarray]]:
-    """For each cell the points, by index, for which it may hold something within their ``radius``."""
+def reachable_cells(space: Space, points: np.ndarray, radius: np.ndarray) -> Visits:
+    """Each point visits every cell that may hold something within its ``radius``."""
 
-    def descend(part: Region | Cell, rows: np.ndarray) -> Iterator[tuple[Cell, np.ndarray]]:
+    def descend(part: Space, rows: np.ndarray) -> Iterator[tuple[Cell, np.ndarray]]:
         if isinstance(part, Cell):
             yield part, rows
             return

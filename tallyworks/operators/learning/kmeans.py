@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import double_array
+from tallyworks.operators.splits import draw_sample
 from tallyworks.parallel import run_together
 
 # The distance between a point and a centre, each given as one column per feature.
@@ -133,7 +134,8 @@ def kmeans(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> C
 
 def _seed_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ starts on a fixed number of points; a good start saves full passes."""
-    drawn = rows.select(*features).orderBy(F.xxhash64(F.lit(seed), *features)).take(_SEED_POINTS)
+    drawn = draw_sample(rows.select(*features), features, rows.count(), _SEED_POINTS, seed).collect()
+    drawn = drawn or rows.select(*features).take(1)
     points = np.unique(np.array(drawn, float).reshape(-1, len(features)), axis=0)
     if len(points) <= k:
         return points

@@ -1,6 +1,5 @@
 """Naive Bayes over the presence of words, with a vocabulary that may be too large for one machine."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,11 +37,7 @@ class WordModel:
         """
         ids = [name for name in documents.columns if name != "words"]
         words = self.counts.join(documents.select(*ids, F.explode_outer("words").alias("word")), "left")
-        scores = [
-            (F.sum(F.when(F.col("word").isNull(), 0.0).otherwise(self._log_p(label))) + math.log(self.prior(label) or 1))
-            .alias(f"{label}_score")
-            for label in self.class_sizes
-        ]
+        scores = [self._score(label).alias(f"{label}_score") for label in self.class_sizes]
         ranking = [
             F.struct(F.col(f"{label}_score").alias("score"), F.lit(-place).alias("place"), F.lit(label).alias("label"))
             for place, label in enumerate(self.class_sizes)
@@ -50,6 +45,10 @@ class WordModel:
         judged = words.groupBy(*ids).agg(*scores).withColumn("predicted", F.greatest(*ranking)["label"])
         return judged if all(self.class_sizes.values()) else judged.limit(0)
 
+    def _score(self, label: str) -> Column:
+        evidence = F.sum(F.when(F.col("word").isNull(), 0.0).otherwise(self._log_p(label)))
+        return evidence + F.ln(F.lit(self.prior(label)))
+
     def _log_p(self, label: str) -> Column:
         sightings = F.coalesce(f"n_{label}", F.lit(0)) + _WORD_PRIOR
         return F.ln(sightings / ((self.counts.totals[label] or 0) + _CLASS_PRIOR))

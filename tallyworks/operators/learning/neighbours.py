@@ -1,8 +1,8 @@
 """Nearest neighbours as a join on cells of space.
 
 Cells are drawn from a sample of bounded size. Each point goes to the one cell that it lies in and
-each query to the few cells that matter to it; tasks search cell by cell, and a ranking merges what
-they found. Neither side is broadcast, and a crowded cell is searched in blocks.
+each query to the cells that matter to it; tasks search cell by cell, and a ranking merges what they
+found. Neither side is broadcast, and a crowded cell is searched in blocks.
 
 Tables here have the columns ``id`` (a unique bigint) and ``vector``.
 """
@@ -18,26 +18,32 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrow import to_matrix
 from tallyworks.operators.blocks import cogroup_in_blocks
 from tallyworks.operators.learning.cells import (
-    Cell,
-    Region,
+    Space,
+    Visits,
     divide_space,
     nearest_cells,
     rank_in_row,
     reachable_cells,
     squared_distances,
 )
+from tallyworks.operators.splits import draw_sample
 from tallyworks.workspace import checkpoint
 
 # Turns a matrix of stored vectors into the coordinates between which distances are measured.
 Decoder = Callable[[np.ndarray], np.ndarray]
 
 CELL_POINTS = 1_024
+
 _SAMPLE_PER_CELL = 16
 _MAX_SAMPLE_VALUES = 16_000_000
 _BLOCK_POINTS = 8_192
 _BLOCK_QUERIES = 16_384
 _MATRIX_ENTRIES = 1_000_000
 
+# The approximate search is tuned on this many points, for each of which this many true neighbours are found.
+_TRIALS = 256
+_TRIAL_NEIGHBOURS = 64
+
 
 def as_doubles(stored: np.ndarray) -> np.ndarray:
     """The decoder for vectors that are stored as plain coordinates."""
@@ -51,14 +57,17 @@ def exact_neighbours(
 
     The result has ``id``, ``neighbour_no``, ``neighbour_id``, ``sq_distance`` and the further
     columns of ``points``. The sample points in a query's own cell give a radius that surely holds
-    ``k`` points, and the query visits every cell which that radius reaches.
+    ``k`` points, and the query visits every cell which that radius reaches: a handful in few
+    dimensions, but ever more of them as distances even out in many.
     """
-    # Of many equal vectors only the first k can ever be chosen.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = checkpoint(points.withColumn("_copy", copy_no).where(F.col("_copy") <= k).drop("_copy"))
-    space, sample = _draw_cells(points, math.ceil(points.count() / cell_points), max(_SAMPLE_PER_CELL, 4 * k), decode)
-
-    def visits(coordinates: np.ndarray) -> list[tuple[Cell, np.ndarray]]:
+    points = _without_surplus_copies(points, k)
+    n_points, max_sample = _measure(points, decode)
+    per_cell = max(_SAMPLE_PER_CELL, 4 * k)
+    n_cells = min(math.ceil(n_points / cell_points), max_sample // per_cell)
+    sample = _sample(points, n_points, n_cells * per_cell, decode)
+    space = divide_space(sample, n_cells)
+
+    def cells_in_reach(coordinates: np.ndarray) -> Visits:
         radius = np.full(len(coordinates), np.sqrt(np.finfo(float).max))
         for cell, rows in nearest_cells(space, coordinates, 1):
             known = cell.members if len(cell.members) >= k else sample[:_BLOCK_POINTS]
@@ -67,22 +76,30 @@ def exact_neighbours(
                 radius[rows] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1] + 2 * rounding)
         return reachable_cells(space, coordinates, radius)
 
-    return _search(_route(queries.select("id", "vector"), visits, decode), points, space, k, decode)
+    return _search(_route(queries.select("id", "vector"), cells_in_reach, decode), points, space, k, decode)
 
 
-def probed_neighbours(points: DataFrame, k: int, n_probes: int = 12) -> DataFrame:
-    """``k`` near other points for every point, looking only into the ``n_probes`` nearest cells.
+def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality: float = 0.97) -> DataFrame:
+    """``k`` near other points for every point, looking only into its nearest few of about sqrt(n) cells.
 
-    With about the square root of n cells, the work grows as n to the power 1.5 rather than 2. The
-    distances reported are exact, and the columns are those of `exact_neighbours`.
+    How many cells that takes depends on the data, so it is measured: enough that on a fixed number
+    of trial points the share ``quality`` of the neighbours found lies within ``tolerance`` times the
+    distance of the true ones. Reported distances are exact; columns are as in `exact_neighbours`.
     """
     points = checkpoint(points)
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = checkpoint(points.withColumn("_copy", copy_no).where(F.col("_copy") <= k + 1).drop("_copy"))
-    space, _ = _draw_cells(candidates, math.isqrt(candidates.count()), _SAMPLE_PER_CELL, as_doubles)
-
-    # No cell is empty, so k + 1 of them hold enough points even if one is the query itself.
-    visits = _route(points, lambda coordinates: nearest_cells(space, coordinates, max(n_probes, k + 1)), as_doubles)
+    candidates = _without_surplus_copies(points, k + 1)
+    n_points, max_sample = _measure(candidates, as_doubles)
+    n_cells = min(math.isqrt(n_points), max_sample // _SAMPLE_PER_CELL)
+    sample = _sample(candidates, n_points, n_cells * _SAMPLE_PER_CELL + _TRIALS, as_doubles)
+    space = divide_space(sample[: n_cells * _SAMPLE_PER_CELL], n_cells)
+
+    # No cell is empty, so k + 1 of them hold enough points even though one is the query itself.
+    n_probes = k + 1
+    if n_probes < n_cells:
+        share_found = _trial_search(candidates, space, sample[-_TRIALS:], k, tolerance)
+        while n_probes < n_cells and share_found(n_probes) < quality:
+            n_probes += math.ceil(n_probes / 2)
+    visits = _route(points, lambda coordinates: nearest_cells(space, coordinates, n_probes), as_doubles)
     return _search(visits, candidates, space, k, as_doubles, skip_own=True)
 
 
@@ -91,39 +108,88 @@ def majority_label(neighbours: DataFrame) -> DataFrame:
 
     Among equally frequent labels that of the nearest neighbour wins.
     """
-    listed = F.expr("sort_array(collect_list((neighbour_no, label, sq_distance))) AS found")
-    votes = "transform(found, it -> (-size(filter(found, other -> other.label = it.label)) AS votes, it.neighbour_no, it.label AS label))"
-    return neighbours.groupBy("id").agg(listed).selectExpr(
-        "id", f"array_min({votes}).label AS predicted", "found.sq_distance AS sq_distances"
+    in_order = F.sort_array(F.collect_list(F.struct("neighbour_no", "label", "sq_distance")))
+    listed = neighbours.groupBy("id").agg(in_order.alias("near"))
+    votes = F.expr("transform(near, one -> size(filter(near, other -> other.label = one.label)))")
+    return listed.withColumn("votes", votes).selectExpr(
+        "id", "near[array_position(votes, array_max(votes)) - 1].label AS predicted", "near.sq_distance AS sq_distances"
     )
 
 
-def _draw_cells(points: DataFrame, n_cells: int, per_cell: int, decode: Decoder) -> tuple[Region | Cell, np.ndarray]:
-    """Cells for ``points``, and the sample that they were drawn from."""
-    first = points.select("vector").first()
-    if first is None:
-        return Cell(0, np.empty((0, 0))), np.empty((0, 0))
-    width = decode(np.array([first[0]])).shape[1]
-    n_cells = max(min(n_cells, _MAX_SAMPLE_VALUES // (width * per_cell)), 1)
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(n_cells * per_cell).select("vector").toArrow()
-    sample = decode(to_matrix(drawn["vector"]))
-    return divide_space(sample, n_cells), sample
+def _first_per(rows: DataFrame, key: str, order: list[str], n_rows: int, number: str) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so a key with very many rows does no harm."""
+    ranked = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col(number) <= n_rows)
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of many equal vectors only the first ``k`` can ever be among anyone's ``k`` nearest."""
+    return checkpoint(_first_per(points, "vector", ["id"], k, "_copy").drop("_copy"))
+
+
+def _measure(points: DataFrame, decode: Decoder) -> tuple[int, int]:
+    """The number of points, and the most that a sample of them may hold."""
+    n_points, stored_size = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    return n_points, _MAX_SAMPLE_VALUES // decode(np.zeros((1, stored_size))).size
+
+
+def _sample(points: DataFrame, n_points: int, size: int, decode: Decoder) -> np.ndarray:
+    drawn = draw_sample(points, ["id"], n_points, size).select("vector").toArrow()
+    return decode(to_matrix(drawn["vector"])) if drawn.num_rows else np.empty((0, 0))
+
+
+def _trial_search(
+    points: DataFrame, space: Space, trials: np.ndarray, k: int, tolerance: float
+) -> Callable[[int], float]:
+    """From one pass over ``points``: for any number of probes, the share of good neighbours found for ``trials``."""
+    depth = max(_TRIAL_NEIGHBOURS, k + 1)
+
+    def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.empty((0, trials.shape[1]))
+        for batch in batches:
+            pool = np.vstack([kept, to_matrix(batch["vector"])])
+            kept = pool[np.unique(_nearest_in_block(trials, pool, np.arange(len(pool)), depth)[1])]
+        if len(kept):
+            trial, found, squares = _nearest_in_block(trials, kept, np.arange(len(kept)), depth)
+            rows, cells = _as_pairs(nearest_cells(space, kept, 1))
+            yield pa.record_batch({"trial": trial, "square": squares, "cell": cells[np.argsort(rows)][found]})
+
+    nearest = points.select("vector").mapInArrow(nearest_in_task, "trial long, square double, cell long")
+    truth = _first_per(nearest, "trial", ["square", "cell"], depth, "place").toArrow()
+    truth = truth.sort_by([("trial", "ascending"), ("place", "ascending")])
+    squares, cells = (truth[name].to_numpy().reshape(len(trials), -1) for name in ("square", "cell"))
+
+    def share_found(n_probes: int) -> float:
+        probed = np.zeros(cells.shape, bool)
+        for cell, rows in nearest_cells(space, trials, n_probes):
+            probed[rows] |= cells[rows] == cell.number
+        found = np.sort(np.where(probed, squares, np.inf), axis=1)
+        return float(np.mean((found <= tolerance**2 * squares)[:, 1 : k + 1]))
+
+    return share_found
+
+
+def _as_pairs(visits: Visits) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cell number of every visit."""
+    cells, rows = zip(*visits)
+    return np.concatenate(rows), np.repeat([cell.number for cell in cells], [len(part) for part in rows])
 
 
-def _route(rows: DataFrame, visits: Callable[[np.ndarray], list[tuple[Cell, np.ndarray]]], decode: Decoder) -> DataFrame:
+def _route(rows: DataFrame, choose_cells: Callable[[np.ndarray], Visits], decode: Decoder) -> DataFrame:
     """A copy of each row for every ``cell`` that it visits."""
 
     def copy_to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, visitors = zip(*visits(decode(to_matrix(batch["vector"]))))
-            numbers = np.repeat([cell.number for cell in cells], [len(part) for part in visitors])
-            yield batch.take(np.concatenate(visitors)).append_column("cell", pa.array(numbers, pa.int64()))
+            visitors, cells = _as_pairs(choose_cells(decode(to_matrix(batch["vector"]))))
+            for start in range(0, len(cells), _BLOCK_QUERIES):
+                part = slice(start, start + _BLOCK_QUERIES)
+                yield batch.take(visitors[part]).append_column("cell", pa.array(cells[part]))
 
     return rows.mapInArrow(copy_to_cells, rows.withColumn("cell", F.lit(None).cast("long")).schema)
 
 
 def _search(
-    visits: DataFrame, points: DataFrame, space: Region | Cell, k: int, decode: Decoder, skip_own: bool = False
+    visits: DataFrame, points: DataFrame, space: Space, k: int, decode: Decoder, skip_own: bool = False
 ) -> DataFrame:
     carried = [name for name in points.columns if name not in ("id", "vector")]
 
@@ -138,10 +204,8 @@ def _search(
     housed = _route(points, lambda coordinates: nearest_cells(space, coordinates, 1), decode)
     schema = points.selectExpr("id", "id AS neighbour_id", "double(NULL) AS sq_distance", *carried).schema
     found = cogroup_in_blocks(visits, housed, "cell", search_cell, schema, _BLOCK_QUERIES, _BLOCK_POINTS)
-    if skip_own:
-        found = found.where("id != neighbour_id")
-    neighbour_no = F.row_number().over(Window.partitionBy("id").orderBy("sq_distance", "neighbour_id"))
-    return found.withColumn("neighbour_no", neighbour_no).where(F.col("neighbour_no") <= k)
+    others = found.where("id != neighbour_id") if skip_own else found
+    return _first_per(others, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")
 
 
 def _nearest_in_block(

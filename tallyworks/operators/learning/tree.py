@@ -53,8 +53,8 @@ class Tree:
         schema = placed.selectExpr("row", "node_path AS leaf", "x AS coefficients").schema.toNullable()
         placed = placed.withColumnRenamed("node_path", "block")
         arrived = cogroup_in_blocks(placed, self.nodes, "block", _descend_block, schema, _FORECAST_BLOCK_ROWS)
-        terms = ["coefficients[0]", *(f"coefficients[{at}] * row.`{name}`" for at, name in enumerate(self.regressors, 1))]
-        return arrived.selectExpr("row.*", "leaf", f"{' + '.join(terms)} AS prediction")
+        slopes = "".join(f" + coefficients[{at}] * row.`{name}`" for at, name in enumerate(self.regressors, 1))
+        return arrived.selectExpr("row.*", "leaf", f"coefficients[0]{slopes} AS prediction")
 
     def pruned(self, held_out: DataFrame, target: str) -> DataFrame:
         """The nodes left of a mean-leaf tree after pruning it bottom-up against held-out rows.
@@ -122,11 +122,14 @@ def _prune_family(family: pa.Table) -> pa.Table:
         if any(child["prediction"] is None for child in children):
             continue
         merged = sum(child["prediction"] for child in children) / 2
-        gain = sum(
-            (merged - child["prediction"]) * (2 * child["held_out_sum"] - child["n_held_out"] * (merged + child["prediction"]))
-            for child in children
-        )
+        gain = sum(_gain_from_predicting(merged, child) for child in children)
         if not parent["n_held_out"] or gain > _MIN_PRUNING_GAIN:
             parent.update(feature_no=None, threshold=None, prediction=merged)
             del nodes[path + "L"], nodes[path + "R"]
     return pa.Table.from_pylist(list(nodes.values()), family.schema)
+
+
+def _gain_from_predicting(value: float, leaf: dict) -> float:
+    """By how much the squared error of a leaf's held-out rows falls if it predicts ``value`` instead."""
+    own = leaf["prediction"]
+    return (value - own) * (2 * leaf["held_out_sum"] - leaf["n_held_out"] * (value + own))

@@ -26,7 +26,7 @@ from tallyworks.parallel import spread_by
 from tallyworks.workspace import checkpoint, stage
 
 MIN_BLOCK_POINTS = 1_024
-MAX_BLOCK_POINTS = 250_000
+TASK_POINTS = 250_000
 
 # Splits whose errors differ by no more than this are tied: the earlier feature wins, then the lower threshold.
 _TIE = 1e-9
@@ -42,24 +42,25 @@ def grow_tree(
     target: str,
     leaf: LeafModel = LeafModel(),
     limits: Limits = Limits(),
-    block_points: int | None = None,
+    task_points: int = TASK_POINTS,
 ) -> Tree:
     """The tree that always takes the split of least error; greater values go left (L), the rest right (R).
 
-    ``block_points`` is the most points that a task is given; by default a third of them, within
-    fixed bounds. If not even the root has a fit, the tree has no nodes.
+    ``task_points`` is the most points that a task is given. If not even the root has a fit, the
+    tree has no nodes.
     """
     growth = _Growth(list(features), leaf, limits)
     points = checkpoint(_merge_rows(rows, features, leaf.regressors, target))
     width = len(leaf.regressors) + 1
     n_points, *origin = points.selectExpr("count(*)", *(f"coalesce(avg(z[{at}]), 0)" for at in range(width))).first()
-    block_points = block_points or min(max(n_points // 3, MIN_BLOCK_POINTS), MAX_BLOCK_POINTS)
+    block_points = min(max(n_points // 3, MIN_BLOCK_POINTS), task_points)
 
     points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_points)})
     is_small = F.col("n_points") <= block_points
     crown, small = [], [points.where(is_small)]
     while n_points > block_points:
-        level = Lookup(growth.split_shared(points), ["node_path"], largest=F.max(F.array_max("sides.n_points")))
+        splits = growth.split_shared(points, one_task_per_feature=n_points <= task_points)
+        level = Lookup(splits, ["node_path"], largest=F.max(F.array_max("sides.n_points")))
         crown.append(level)
         n_points = level.totals["largest"] or 0
         moved = _descend(points, level)
@@ -69,7 +70,8 @@ def grow_tree(
         points = moved.where(~is_small)
 
     blocks = spread_by(reduce(DataFrame.unionByName, small).drop("origin", "n_points"), "node_path")
-    nodes = blocks.groupBy("node_path").applyInArrow(lambda block: growth.grow_block(block), from_arrow_schema(NODE_SCHEMA))
+    schema = from_arrow_schema(NODE_SCHEMA)
+    nodes = blocks.groupBy("node_path").applyInArrow(lambda block: growth.grow_block(block), schema)
     nodes = reduce(DataFrame.union, (level.table.drop("sides") for level in crown), nodes)
     return Tree(checkpoint(nodes), list(features), leaf.regressors, crown)
 
@@ -89,7 +91,8 @@ def _merge_rows(rows: DataFrame, features: Sequence[str], regressors: Sequence[s
 
 def _descend(points: DataFrame, level: Lookup) -> DataFrame:
     """Move the points of the nodes that were split to their children."""
-    sided = level.join(points).where("feature_no IS NOT NULL").withColumn("side", F.expr("int(x[feature_no] <= threshold)"))
+    moving = level.join(points).where("feature_no IS NOT NULL")
+    sided = moving.withColumn("side", F.expr("int(x[feature_no] <= threshold)"))
     moves = {
         "node_path": F.expr("node_path || if(side = 0, 'L', 'R')"),
         "origin": F.expr("sides[side].origin"),
@@ -104,7 +107,7 @@ class _Growth:
     leaf: LeafModel
     limits: Limits
 
-    def split_shared(self, points: DataFrame) -> DataFrame:
+    def split_shared(self, points: DataFrame, one_task_per_feature: bool) -> DataFrame:
         """A row for each node of ``points``, with its best split if it has one worth making."""
         columns = [f"(z[{at}] - origin[{at}])" for at in range(len(self.leaf.regressors) + 1)]
         terms = ["1D", "n", *(f"n * {a}" for a in columns), *(f"n * {a} * {b}" for a in columns for b in columns)]
@@ -118,9 +121,10 @@ class _Growth:
             *(F.expr(f"sum({term}) AS {name}") for term, name in zip(terms, names)),
         )
         summed = scan(
-            values,
+            spread_by(values, "node_path", "feature_no") if one_task_per_feature else values,
             ["node_path", "feature_no"],
             ["threshold"],
+            small_groups=one_task_per_feature,
             highest=group_max("high"),
             negated_lowest=group_max(-F.col("low")),
             **{f"rest_{name}": running_sum(name) for name in names},
@@ -213,7 +217,8 @@ def _terms(z: np.ndarray, n: np.ndarray, scatter: np.ndarray) -> tuple[np.ndarra
     origin = z[0] + n @ (z - z[0]) / n.sum()
     centred = z - origin
     linear = n[:, None] * centred
-    terms = np.column_stack([np.ones(len(z)), n, linear, (linear[:, :, None] * centred[:, None, :]).reshape(len(z), -1)])
+    products = (linear[:, :, None] * centred[:, None, :]).reshape(len(z), -1)
+    terms = np.column_stack([np.ones(len(z)), n, linear, products])
     terms[:, -1] += scatter
     return terms, origin
 

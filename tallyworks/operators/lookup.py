@@ -82,7 +82,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
         counts.where(F.col("_rows") > piece_rows).select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
     )
     dealt = rows.withColumn("_salt", F.monotonically_increasing_id()).join(hot, keys, "left")
-    dealt = dealt.withColumn("_salt", F.expr("_salt % coalesce(_pieces, 1)")).drop("_pieces")
+    dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(_salt), coalesce(_pieces, 1))")).drop("_pieces")
     copied = table.join(hot, keys, "left")
     copied = copied.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")).drop("_pieces")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

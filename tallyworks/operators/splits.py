@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Each counting pass narrows the range of a wanted id to one of at most 2 ** this many buckets.
 _BITS_PER_PASS = 10
+_LOTS = 2**52
 
 
 def ids_at(rows: DataFrame, id_column: str, positions: Sequence[int]) -> list[int]:
@@ -60,4 +61,17 @@ def among_first(rows: DataFrame, id_column: str, n_rows: int) -> Column:
 
 def random_share(keys: Sequence[str], share: float, seed: int) -> Column:
     """True for a random share of the keys; the choice depends on nothing but the key and the seed."""
-    return F.pmod(F.xxhash64(F.lit(seed), *keys), 2**32) < share * 2**32
+    return _lot(keys, seed) < share * _LOTS
+
+
+def draw_sample(rows: DataFrame, keys: Sequence[str], n_rows: int, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` of the ``n_rows`` rows in a repeatable random order, to seed or to partition a computation.
+
+    All but a few times that many are thinned out before the sort, so its cost does not grow with the data.
+    """
+    thinned = rows.where(random_share(keys, (2 * size + 100) / max(n_rows, 1), seed))
+    return thinned.orderBy(_lot(keys, seed), *keys).limit(size)
+
+
+def _lot(keys: Sequence[str], seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *keys), _LOTS)

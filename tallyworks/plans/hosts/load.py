@@ -28,7 +28,7 @@ def _cpu_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def host_trailing_window(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
-    """Every host's gauges over the last ``seconds`` of data, with each cluster's time range and CPU peak for the axes."""
+    """Every host's gauges over the last ``seconds`` of data, with each cluster's time range and CPU peak."""
     metrics = read_table(spark, data_dir, "host_metrics").select("hostname", "ctime", "cluster_name", *GAUGES)
     now = metrics.agg(F.max("ctime")).first()[0]
     # As a literal the border reaches the scan, which then skips all older row groups.

@@ -9,7 +9,7 @@ from tallyworks.operators.learning.naive_bayes import train_word_model
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import running_count, scan
 from tallyworks.operators.overall import with_overall
-from tallyworks.parallel import spread_by
+from tallyworks.parallel import spread
 from tallyworks.registry import job
 from tallyworks.sources.files import folder_files, with_text
 from tallyworks.sources.tables import read_table
@@ -21,16 +21,17 @@ HOLD_OUT_EVERY = 5
 
 
 def _read_messages(spark: SparkSession, data_dir: str, corpus: str | None) -> DataFrame:
-    """Each message once, from the mailbox or from a ``corpus`` of files ``<label>/<name>``."""
+    """The mailbox, where a message may come more than once, or else a ``corpus`` of files ``<label>/<name>``."""
     if corpus:
         return with_text(folder_files(spark, corpus)).selectExpr("file_id AS msg_id", "folder", "text AS body")
-    messages = read_table(spark, data_dir, "mail_messages").select("msg_id", "folder", "body")
-    return spread_by(messages.dropDuplicates(["msg_id", "folder"]), "msg_id")
+    return read_table(spark, data_dir, "mail_messages").select("msg_id", "folder", "body")
 
 
 def _labelled_words(messages: DataFrame) -> DataFrame:
-    labelled = messages.where(F.col("folder").isin(*CLASSES))
-    return checkpoint(labelled.select("msg_id", "folder", F.array_distinct(words(F.col("body"))).alias("words")))
+    """Each labelled message once, with its distinct ``words``; only those are shuffled, not the bodies."""
+    labelled = spread(messages.where(F.col("folder").isin(*CLASSES)))
+    documents = labelled.select("msg_id", "folder", F.array_distinct(words(F.col("body"))).alias("words"))
+    return checkpoint(documents.dropDuplicates(["msg_id"]))
 
 
 @job
@@ -52,7 +53,8 @@ def spam_filter_holdout(spark: SparkSession, data_dir: str, corpus: str | None =
 @job
 def mail_word_vectors(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
     """Each message as a sparse bag-of-words vector over the vocabulary of the whole mailbox."""
-    used = _read_messages(spark, data_dir, corpus).select("msg_id", F.explode(words(F.col("body"))).alias("word"))
+    documents = spread(_read_messages(spark, data_dir, corpus)).select("msg_id", words(F.col("body")).alias("words"))
+    used = documents.dropDuplicates(["msg_id"]).select("msg_id", F.explode("words").alias("word"))
     counts = checkpoint(used.groupBy("msg_id", "word").agg(F.count("*").alias("n_times")))
     numbered = scan(counts.select("word").distinct(), [], ["word"], number=running_count())
     vocabulary = Lookup(numbered.selectExpr("word", "number - 1 AS word_index"), ["word"])

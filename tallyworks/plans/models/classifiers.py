@@ -87,7 +87,9 @@ def logistic_regression(spark: SparkSession, data_dir: str, n_cycles: int = 500,
 
 
 @job
-def logistic_decision_boundary(spark: SparkSession, data_dir: str, n_cycles: int = 500, rate: float = 0.001) -> DataFrame:
+def logistic_decision_boundary(
+    spark: SparkSession, data_dir: str, n_cycles: int = 500, rate: float = 0.001
+) -> DataFrame:
     """Every sample against the fitted boundary: its probability, its side, and the boundary's x2 at its x1."""
     samples = _two_class_samples(spark, data_dir, *BOUNDARY_FEATURES)
     weights = gradient_ascent(samples, BOUNDARY_FEATURES, F.col("outcome") == 1, n_cycles, rate) or [0.0] * 3

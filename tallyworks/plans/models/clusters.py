@@ -36,8 +36,8 @@ def bisecting_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, se
     points = _points(spark, data_dir)
     steps = bisecting_kmeans(points, PLANE, k, seed)
     trials = F.lit(steps[0].trial_sse).cast("array<double>")
-    halved = points.withColumn("half_no", steps[0].clustering.assignment).withColumn("trial_sse", F.get(trials, "half_no"))
-    return steps[-1].clustering.label(halved).drop(*PLANE)
+    halved = points.withColumn("half_no", steps[0].clustering.assignment)
+    return steps[-1].clustering.label(halved.withColumn("trial_sse", F.get(trials, "half_no"))).drop(*PLANE)
 
 
 @job
@@ -56,4 +56,5 @@ def kmeans_custom_distance(
         start = first if len(first) == k else []
     clusters = refine(points, PLANE, start, distance, max_rounds).clusters
     rows = [(number, *cluster.centre, cluster.n_rows, cluster.sse) for number, cluster in enumerate(clusters)]
-    return small_table(spark, rows, "cluster_no int, centre_x1 double, centre_x2 double, n_rows long, cluster_sse double")
+    schema = "cluster_no int, centre_x1 double, centre_x2 double, n_rows long, cluster_sse double"
+    return small_table(spark, rows, schema)

@@ -39,7 +39,9 @@ def locally_weighted_regression(spark: SparkSession, data_dir: str, bandwidth: f
 
 
 @job
-def smoothing_bandwidth_errors(spark: SparkSession, data_dir: str, bandwidths: Sequence[float] = (0.01, 1, 10)) -> DataFrame:
+def smoothing_bandwidth_errors(
+    spark: SparkSession, data_dir: str, bandwidths: Sequence[float] = (0.01, 1, 10)
+) -> DataFrame:
     """The residual sum of squares of the smoothed curve per bandwidth, from hugging the noise to a straight line."""
     samples = read_samples(spark, data_dir, "x0", "y_curve")
 

@@ -34,22 +34,30 @@ def pruned_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def model_tree(
-    spark: SparkSession, data_dir: str, leaf: LeafModel = CURVE_LEAVES["line"], min_gain: float = 1.0, min_rows: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    leaf: LeafModel = CURVE_LEAVES["line"],
+    min_gain: float = 1.0,
+    min_rows: int = 10,
 ) -> DataFrame:
     """y_curve as a piecewise linear function of x0; ``leaf`` takes another leaf model or error measure."""
-    tree = grow_tree(read_samples(spark, data_dir, "x0", "y_curve"), ["x0"], "y_curve", leaf, Limits(min_gain, min_rows))
+    samples = read_samples(spark, data_dir, "x0", "y_curve")
+    tree = grow_tree(samples, ["x0"], "y_curve", leaf, Limits(min_gain, min_rows))
     return tree.describe().selectExpr(
         "node_path", "threshold", "n_rows", "coefficients[0] AS intercept", "coalesce(get(coefficients, 1), 0) AS slope"
     )
 
 
 @job
-def tree_forecast_comparison(spark: SparkSession, data_dir: str, min_gain: float = 1.0, min_rows: int = 20) -> DataFrame:
+def tree_forecast_comparison(
+    spark: SparkSession, data_dir: str, min_gain: float = 1.0, min_rows: int = 20
+) -> DataFrame:
     """Forecast held-out samples by a mean-leaf and a line-leaf tree, and compare how well each correlates."""
     samples = read_samples(spark, data_dir, "x0", "y_curve")
 
     def evaluate(name: str) -> DataFrame:
-        tree = grow_tree(samples.where(~is_held_out()), ["x0"], "y_curve", CURVE_LEAVES[name], Limits(min_gain, min_rows))
+        training = samples.where(~is_held_out())
+        tree = grow_tree(training, ["x0"], "y_curve", CURVE_LEAVES[name], Limits(min_gain, min_rows))
         forecast = tree.forecast(samples.where(is_held_out()))
         forecast = forecast.select("sample_id", F.lit(name).alias("leaf_model"), "y_curve", "prediction")
         return with_overall(forecast, correlation=correlation(F.col("prediction"), F.col("y_curve")))

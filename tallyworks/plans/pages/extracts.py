@@ -38,7 +38,8 @@ PLAYER_FIELDS = {
 def _pages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """A folder's pages as ``text``, with ``stem``, the file name before its first dot."""
     files = landed_files(spark, data_dir, folder)
-    return with_text(spread(files.select("file_id", F.substring_index("file_name", ".", 1).alias("stem"), "file_bytes")))
+    stem = F.substring_index("file_name", ".", 1).alias("stem")
+    return with_text(spread(files.select("file_id", stem, "file_bytes")))
 
 
 def _numbered(pages: DataFrame, items: Column | str, number: str) -> DataFrame:

@@ -15,7 +15,8 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with their viewer's attributes, counted before the join so that a busy user is five rows."""
     by_user = read_ratings(spark, data_dir).groupBy("user_id", F.col("rating").alias("label"))
     counts = by_user.agg(F.count("*").alias("n"), F.min("line_no").alias("first_seen"))
-    return counts.join(read_table(spark, data_dir, "viewers").withColumn("decade", F.expr("floor(age / 10)")), "user_id")
+    viewers = read_table(spark, data_dir, "viewers").withColumn("decade", F.expr("floor(age / 10)"))
+    return counts.join(viewers, "user_id")
 
 
 @job

@@ -64,7 +64,8 @@ def user_like_intervals(spark: SparkSession, data_dir: str, percent: float = 90,
     """
     beliefs = checkpoint(beta_beliefs(read_ratings(spark, data_dir), ["user_id"], is_like(), prior=(0.5, 0.5)))
     shape = ["alpha", "beta"]
-    curves = Distribution.from_cumulative(beta_grid(beliefs.select(*shape).distinct(), shape, n_points), shape, compact=True)
+    grid = beta_grid(beliefs.select(*shape).distinct(), shape, n_points)
+    curves = Distribution.from_cumulative(grid, shape, compact=True)
     low, high = credible_interval(percent)
     return lookup_join(beliefs, curves.summary(low=low, high=high), shape).select(*beliefs.columns, "low", "high")
 

@@ -59,4 +59,5 @@ def histogram_subtract(spark: SparkSession, data_dir: str, late_from: date = dat
     dated = read_ratings(spark, data_dir).where("rated_at IS NOT NULL")
     is_early = F.col("rated_at") < int(datetime.combine(late_from, time(), UTC).timestamp())
     difference = histogram_difference(dated, ["item_id"], "rating", is_early, compact=True)
-    return difference.withColumnsRenamed({"n_subtracted": "n_early", "n_other": "n_late", "is_subset": "early_is_subset"})
+    names = {"n_subtracted": "n_early", "n_other": "n_late", "is_subset": "early_is_subset"}
+    return difference.withColumnsRenamed(names)

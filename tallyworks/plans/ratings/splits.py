@@ -82,5 +82,6 @@ def ratings_per_user_split(
         "a": HoldOut(first_rank, last_rank, max_test_rows),
         "b": HoldOut(last_rank + 1, 2 * last_rank - first_rank + 1, max_test_rows),
     }
-    split = split_per_user(read_table(spark, data_dir, "ratings"), hold_outs, target or fresh_folder(spark, "hold-outs"))
+    ratings = read_table(spark, data_dir, "ratings")
+    split = split_per_user(ratings, hold_outs, target or fresh_folder(spark, "hold-outs"))
     return split.select("line_no", "user_id", "item_id", "user_rank", "in_test_a", "in_test_b")

@@ -65,7 +65,8 @@ def open_day(known: DataFrame, table: DatedTable, day: date) -> None:
         "latest.set_tables",
     )
     present = table.read().where(F.col("dt") == day)
-    table.replace_partitions(pending.join(present.select("job_id").distinct(), "job_id", "left_anti").unionByName(present))
+    added = pending.join(present.select("job_id").distinct(), "job_id", "left_anti")
+    table.replace_partitions(present.unionByName(added))
 
 
 @job
@@ -137,8 +138,8 @@ def run_pass(table: DatedTable, catalog: DataFrame, day: date | None = None) ->
     statuses = table.read() if day is None else table.read().where(F.col("dt") == day)
     rows = statuses.withColumn("condition_id", _condition_id())
     conditions = rows.where("condition_id IS NOT NULL")
-    needs = conditions.selectExpr("condition_id", "dt", "stack(2, false, parent_ids, true, set_tables) AS (is_table, names)")
-    needs = needs.select("condition_id", "dt", "is_table", F.explode(F.array_compact("names")).alias("name"))
+    lists = conditions.selectExpr("*", "stack(2, false, parent_ids, true, set_tables) AS (is_table, names)")
+    needs = lists.select("condition_id", "dt", "is_table", F.explode(F.array_compact("names")).alias("name"))
 
     # A parent must be absent from these facts, and a table present.
     facts = _unfinished(statuses).selectExpr("dt", "false AS is_table", "parent AS name")
@@ -155,7 +156,9 @@ def run_pass(table: DatedTable, catalog: DataFrame, day: date | None = None) ->
 
 
 @job
-def job_status_update(spark: SparkSession, data_dir: str, day: date | None = None, store: str | None = None) -> DataFrame:
+def job_status_update(
+    spark: SparkSession, data_dir: str, day: date | None = None, store: str | None = None
+) -> DataFrame:
     """One scheduler pass over the stored statuses, which start as a copy of the input; lists each row's change."""
     table = status_table(spark, store or fresh_folder(spark, "job-status"))
     if not table.exists():

@@ -44,6 +44,8 @@ _TEXT_RULES = (
 _HEADING = r"(?s)\A([\w\s*]*?(\w++)\s*+)\((.*)\)\s*\{\z"
 _DECLARATION = r"\A(?!(?:return|goto|else|do|case|typedef|EXEC)\b)\w++[\s*]++\w[\w\s*]*+[,;=\[]"
 _DECLARED_NAME = r"(?:\A|,)[\w\s*]*?(\w++)\s*+(?=[,;=\[]|\z)"
+_CALLED_NAME = r"(?<!\w)(\w++)\s*+\("
+_DEFINED_MACRO = r"#\s*define\s+([A-Za-z_]\w*)"
 _STRUCT_OPENING = r"\A(?:typedef\s+)?struct\b[\w\s]*\{\z"
 _COUNTERS = ("n_conditionals", "n_includes", "n_declared", "n_prototypes")
 
@@ -72,7 +74,8 @@ def _tidy_statements(pieces: DataFrame) -> DataFrame:
     start, names, types = (F.regexp_extract("code", rf"\A{c.OLD_STYLE_HEADING}", group) for group in (1, 2, 3))
 
     def typed(name: Column) -> Column:
-        return _stripped(F.get(F.filter(F.split(types, ";"), lambda entry: _declared_name(entry) == _stripped(name)), 0))
+        declarations = F.filter(F.split(types, ";"), lambda entry: _declared_name(entry) == _stripped(name))
+        return _stripped(F.get(declarations, 0))
 
     parameters = F.transform(F.split(names, ","), typed)
     is_old = (F.col("depth") == 0) & matches(F.col("code"), c.OLD_STYLE_HEADING) & F.forall(parameters, F.isnotnull)
@@ -128,15 +131,17 @@ def _declare_parameters(pieces: DataFrame) -> DataFrame:
     def as_pointer(parameter: Column) -> Column:
         return F.regexp_replace(parameter, r"(\w+)\s*\[[^\]]*\]\z", "*$1")
 
-    renamed = F.transform(parameters, lambda it: F.when(is_host(it), F.concat(as_pointer(it), F.lit("_in"))).otherwise(it))
-    copies = F.transform(
-        F.filter(parameters, is_host), lambda it: F.format_string("    %s = %s_in;\n", as_pointer(it), _declared_name(it))
-    )
+    def renamed(parameter: Column) -> Column:
+        return F.when(is_host(parameter), F.concat(as_pointer(parameter), F.lit("_in"))).otherwise(parameter)
+
+    def local_copy(parameter: Column) -> Column:
+        return F.format_string("    %s = %s_in;\n", as_pointer(parameter), _declared_name(parameter))
+
     heading = F.format_string(
         f"%s(%s)\n{{\n    {BEGIN_DECLARE}\n%s    {END_DECLARE}",
         F.regexp_extract("code", _HEADING, 1),
-        F.array_join(renamed, ", "),
-        F.array_join(copies, ""),
+        F.array_join(F.transform(parameters, renamed), ", "),
+        F.array_join(F.transform(F.filter(parameters, is_host), local_copy), ""),
     )
     applies = (F.col("function") != "") & F.col("hosts").isNotNull()
     return pieces.withColumn("text", F.when(applies, heading).otherwise(F.col("text")))
@@ -168,13 +173,12 @@ def _declare_in_place(pieces: DataFrame) -> DataFrame:
 def _add_prototypes(pieces: DataFrame, original: DataFrame) -> DataFrame:
     """Before each function, declare those of its file's later functions that it is the first to mention."""
     compiled = original.where(~_has_extension("h"))
-    mentions = compiled.select(
-        "file_id", "piece_no", "scope", F.explode(F.regexp_extract_all("code", F.lit(r"(?<!\w)(\w++)\s*+\("))).alias("function")
-    )
-    first_users = mentions.groupBy("file_id", "function").agg(F.min_by("scope", "piece_no").alias("user"))
-    late = compiled.where("function != ''").join(first_users, ["file_id", "function"]).where("user BETWEEN 0 AND piece_no - 1")
+    mentions = compiled.withColumn("function", F.explode(F.regexp_extract_all("code", F.lit(_CALLED_NAME))))
+    first_users = mentions.groupBy("file_id", "function").agg(F.min_by("scope", "piece_no").alias("caller"))
+    headings = compiled.where("function != ''").join(first_users, ["file_id", "function"])
+    late = headings.where("caller BETWEEN 0 AND piece_no - 1")
     prototype = F.concat(F.lit("/*ESQL*/"), F.regexp_replace("code", r"\s*\{\z", ";\n"))
-    prototypes = late.groupBy("file_id", F.col("user").alias("piece_no")).agg(
+    prototypes = late.groupBy("file_id", F.col("caller").alias("piece_no")).agg(
         F.array_join(F.sort_array(F.collect_set(prototype)), "").alias("prototypes"),
         F.size(F.collect_set(prototype)).alias("n_prototypes"),
     )
@@ -182,7 +186,9 @@ def _add_prototypes(pieces: DataFrame, original: DataFrame) -> DataFrame:
     return placed.withColumn("text", F.concat(or_empty(F.col("prototypes")), "text"))
 
 
-def convert_sources(sources: DataFrame, sql_headers: Sequence[str] = (), defined_macros: Sequence[str] = ()) -> DataFrame:
+def convert_sources(
+    sources: DataFrame, sql_headers: Sequence[str] = (), defined_macros: Sequence[str] = ()
+) -> DataFrame:
     """Each decoded source's converted ``text``, with counts of what was done to it.
 
     ``sql_headers`` are paths of headers whose types SQL uses; headers that hold SQL themselves count
@@ -190,13 +196,14 @@ def convert_sources(sources: DataFrame, sql_headers: Sequence[str] = (), defined
     """
     spark = sources.sparkSession
     prepared = checkpoint(_rewrite_texts(sources))
-    macros = prepared.select(F.explode(F.regexp_extract_all("text", F.lit(r"#\s*define\s+([A-Za-z_]\w*)"))).alias("macro"))
+    macros = prepared.select(F.explode(F.regexp_extract_all("text", F.lit(_DEFINED_MACRO))).alias("macro"))
     macros = macros.union(small_table(spark, zip(defined_macros), "macro string"))
     holds_sql = F.col("file_path").isin(*sql_headers) | F.col("text").rlike(r"EXEC\s+SQL")
     flagged = prepared.withColumn("is_sql_header", _has_extension("h") & holds_sql)
 
     pieces = c.with_structure(c.resolve_conditionals(c.cut_into_pieces(flagged), macros))
-    pieces = _convert_includes(_tidy_statements(pieces), flagged.where("is_sql_header").selectExpr("file_path AS header"))
+    headers = flagged.where("is_sql_header").selectExpr("file_path AS header")
+    pieces = _convert_includes(_tidy_statements(pieces), headers)
     heading = F.when(F.col("depth") == 0, F.col("code")).otherwise("")
     parts = {"function": F.regexp_extract(heading, _HEADING, 2), "parameters": F.regexp_extract(heading, _HEADING, 3)}
     pieces = checkpoint(pieces.withColumns(parts))

@@ -91,7 +91,7 @@ def with_structure(pieces: DataFrame) -> DataFrame:
 
     Outside all braces the scope is -1, except for an opening piece, which is in its own scope.
     """
-    nesting = F.expr("CASE WHEN code LIKE '#%' THEN 0 WHEN code LIKE '%{' THEN 1 WHEN code LIKE '%}' THEN -1 ELSE 0 END")
+    nesting = F.expr("if(code LIKE '#%', 0, int(code LIKE '%{') - int(code LIKE '%}'))")
     deep = pieces.withColumn("depth", F.sum(nesting).over(so_far()) - nesting)
     opens = (F.col("depth") == 0) & (nesting == 1)
     opener = F.max(F.when(opens, F.col("piece_no"))).over(so_far())

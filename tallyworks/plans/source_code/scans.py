@@ -76,12 +76,13 @@ def source_strip_comments(spark: SparkSession, data_dir: str, source_dir: str |
     """Every source without its comments and blank lines, and how many characters that saves."""
     sources = readable(read_sources(spark, data_dir, source_dir, ["pc", "c", "h"]))
     cleaned = sources.withColumn("clean_text", F.regexp_replace(without_comments(F.col("text")), r"\n\s*\n", "\n"))
-    return cleaned.selectExpr("file_id", "file_path", "clean_text", "length(text) - length(clean_text) AS chars_removed")
+    return cleaned.withColumn("chars_removed", F.length("text") - F.length("clean_text")).drop("text")
 
 
 @job
 def source_host_variables(spark: SparkSession, data_dir: str, source_dir: str | None = None) -> DataFrame:
     """The program variables that each file's embedded SQL refers to, and how often; these need declaring."""
     sources = readable(read_sources(spark, data_dir, source_dir, ["pc"]))
-    references = sources.select("file_id", F.explode(host_variables(without_comments(F.col("text")))).alias("variable_name"))
+    names = host_variables(without_comments(F.col("text")))
+    references = sources.select("file_id", F.explode(names).alias("variable_name"))
     return references.groupBy("file_id", "variable_name").agg(F.count("*").cast("int").alias("n_refs"))

@@ -29,7 +29,9 @@ def stock_close_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's dates and closing prices as two lists in date order, ready to draw."""
     curve = F.expr("sort_array(collect_list((tran_date, close_price))) AS curve")
     curves = daily_bars(spark, data_dir, "close_price").groupBy("code").agg(curve)
-    return curves.selectExpr("code", "size(curve) AS n_days", "curve.tran_date AS tran_dates", "curve.close_price AS closes")
+    return curves.selectExpr(
+        "code", "size(curve) AS n_days", "curve.tran_date AS tran_dates", "curve.close_price AS closes"
+    )
 
 
 @job

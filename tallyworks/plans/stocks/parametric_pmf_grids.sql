@@ -10,7 +10,8 @@ WITH
     SELECT code, 'uniform' AS family, i, low + (high - low) * i / 100 AS x, 1.0::DOUBLE AS weight
     FROM fits, range(101) AS grid(i)
     UNION ALL
-    SELECT code, 'gaussian', i, m + s * (i - 100) / 25, exp(-pow((i - 100) / 25, 2) / 2) FROM fits, range(201) AS grid(i)
+    SELECT code, 'gaussian', i, m + s * (i - 100) / 25, exp(-pow((i - 100) / 25, 2) / 2)
+    FROM fits, range(201) AS grid(i)
     UNION ALL
     SELECT code, 'exponential', i, high * i / 199, exp(-high * i / 199 / m) FROM fits, range(200) AS grid(i)
     UNION ALL

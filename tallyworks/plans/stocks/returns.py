@@ -24,7 +24,7 @@ def _per_stock(bars: DataFrame, value: Column) -> Distribution:
 
 @job
 def return_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's daily return in figures: mean, variance, mode, median, 90 percent interval, odds of gain and loss."""
+    """Each stock's daily return in figures: mean, variance, mode, median, central interval, gain and loss rates."""
     low, high = distribution.credible_interval(90)
     return _per_stock(daily_bars(spark, data_dir, "change_rate").repartition("code"), F.col("change_rate")).summary(
         n_days=F.sum("w"),

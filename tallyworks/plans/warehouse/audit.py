@@ -35,7 +35,8 @@ def _change_path(kind: str, name: str) -> Column:
 
 def _write_artefacts(records: DataFrame, folder: str) -> None:
     balanced = records.hint("rebalance", "schema_name", "obj_kind")
-    balanced.write.option("partitionOverwriteMode", "static").partitionBy("schema_name", "obj_kind").json(folder, "overwrite")
+    writer = balanced.write.option("partitionOverwriteMode", "static").partitionBy("schema_name", "obj_kind")
+    writer.json(folder, "overwrite")
 
 
 def _latest_per_artefact(changes: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def table_changes(log: DataFrame, catalog: DataFrame, schemas: Sequence[str], si
     partitions = catalog.where("parent_id IS NOT NULL").select("schema_name", "obj_name").distinct()
     kept = lookup_join(changes, partitions, ["schema_name", "obj_name"], "left_anti")
     numbered = scan(kept, [], [F.desc("logged_at"), "log_no"], change_no=running_count())
-    return numbered.select("log_no", "change_no", *changes.columns[1:], _change_path("table", "obj_name").alias("artefact_path"))
+    path = _change_path("table", "obj_name").alias("artefact_path")
+    return numbered.select("log_no", "change_no", *changes.columns[1:], path)
 
 
 @job

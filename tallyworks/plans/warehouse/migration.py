@@ -74,7 +74,8 @@ def sequence_bounds_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = read_table(spark, data_dir, "warehouse_objects").where("obj_kind = 'sequence'")
     new_max = migrated_bound(F.col("max_value"))
     was_capped = ~new_max.eqNullSafe(F.col("max_value"))
-    return sequences.select("obj_id", "schema_name", "obj_name", new_max.alias("new_max"), was_capped.alias("was_capped"))
+    bounded = sequences.withColumns({"new_max": new_max, "was_capped": was_capped})
+    return bounded.select("obj_id", "schema_name", "obj_name", "new_max", "was_capped")
 
 
 def migrate_through_csv(spark: SparkSession, sources: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
@@ -114,7 +115,8 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         ]
         return tables[name].select(F.lit(name).alias("table_name"), F.inline(F.array(*entries)))
 
-    values = reduce(DataFrame.union, map(cells, tables)).groupBy("table_name", "column_name", "is_text", "value").count()
+    every_cell = reduce(DataFrame.union, map(cells, tables))
+    values = every_cell.groupBy(*every_cell.columns).count()
     return values.groupBy("table_name", "column_name").agg(
         F.sum("count").alias("n_rows"),
         F.expr("sum(if(value IS NULL, count, 0)) AS n_nulls"),

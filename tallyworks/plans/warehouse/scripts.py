@@ -30,13 +30,17 @@ PROCEDURE_RULES = (
     ),
 )
 
+_SEQUENCE_STATEMENT = "DROP SEQUENCE IF EXISTS %1$s;\nCREATE SEQUENCE %1$s %2$s;"
+_TABLE_STATEMENT = "DROP TABLE IF EXISTS %1$s CASCADE;\nCREATE TABLE %1$s (\n%2$s\n);"
+_VIEW_STATEMENT = "CREATE OR REPLACE VIEW %s AS %s;"
+
 
 def _qualified_name() -> Column:
     return F.concat_ws(".", "schema_name", "obj_name")
 
 
 def _recreate_table(columns: Column) -> Column:
-    return F.format_string("DROP TABLE IF EXISTS %1$s CASCADE;\nCREATE TABLE %1$s (\n%2$s\n);", _qualified_name(), columns)
+    return F.format_string(_TABLE_STATEMENT, _qualified_name(), columns)
 
 
 def _write_script(statements: DataFrame, order: list[str], folder: str) -> None:
@@ -54,11 +58,12 @@ def migration_statements(catalog: DataFrame) -> DataFrame:
     kind, body, name = F.col("obj_kind"), F.col("body"), _qualified_name()
     objects = rewrite(catalog, "body", PROCEDURE_RULES)
     objects = objects.withColumn("columns", column_definitions(F.transform("column_list", migrated)))
-    bound = F.coalesce(F.concat(F.lit("MAXVALUE "), migrated_bound(F.col("max_value")).cast("string")), F.lit("NO MAXVALUE"))
+    max_value = migrated_bound(F.col("max_value")).cast("string")
+    bound = F.coalesce(F.concat(F.lit("MAXVALUE "), max_value), F.lit("NO MAXVALUE"))
     statement = (
-        F.when(kind == "sequence", F.format_string("DROP SEQUENCE IF EXISTS %1$s;\nCREATE SEQUENCE %1$s %2$s;", name, bound))
+        F.when(kind == "sequence", F.format_string(_SEQUENCE_STATEMENT, name, bound))
         .when((kind == "table") & (F.col("columns") != ""), _recreate_table(F.col("columns")))
-        .when((kind == "view") & (body != ""), F.format_string("CREATE OR REPLACE VIEW %s AS %s;", name, body))
+        .when((kind == "view") & (body != ""), F.format_string(_VIEW_STATEMENT, name, body))
         .when((kind == "function") & (body != ""), body)
     )
     phase_no = F.array_position(F.lit(list(CREATION_ORDER)), kind).cast("int").alias("phase_no")
@@ -75,10 +80,13 @@ def migration_ddl_script(spark: SparkSession, data_dir: str, target: str | None
 
 
 @job
-def transfer_ddl_script(spark: SparkSession, data_dir: str, schema: str = "ods", target: str | None = None) -> DataFrame:
+def transfer_ddl_script(
+    spark: SparkSession, data_dir: str, schema: str = "ods", target: str | None = None
+) -> DataFrame:
     """Write the script that prepares a transfer: each base table, then its loader, then its companions."""
     catalog = read_table(spark, data_dir, "warehouse_objects")
-    bases = first_per_key(plan_transfer(catalog, schema), ["obj_name"], "obj_id").withColumnRenamed("obj_name", "base_name")
+    planned = plan_transfer(catalog, schema).withColumnRenamed("obj_name", "base_name")
+    bases = first_per_key(planned, ["base_name"], "obj_id")
     family = F.concat(F.array("base_name", F.concat(F.lit(LOADER_PREFIX), "base_name")), "companions")
     members = bases.select("subsystem", "base_name", F.posexplode(family).alias("member_no", "obj_name"))
     members = members.withColumn("obj_kind", F.expr("if(member_no = 1, 'function', 'table')"))
@@ -87,5 +95,6 @@ def transfer_ddl_script(spark: SparkSession, data_dir: str, schema: str = "ods",
     statement = F.when(F.col("obj_kind") == "table", _recreate_table(text)).otherwise(text)
     defined = lookup_join(members, current_definitions(catalog, [schema]), ["obj_kind", "obj_name"])
     statements = checkpoint(defined.select(*members.columns, statement.alias("statement")))
-    _write_script(statements, ["subsystem", "base_name", "member_no"], f"{target or fresh_folder(spark, 'transfer')}/ddl")
+    folder = f"{target or fresh_folder(spark, 'transfer')}/ddl"
+    _write_script(statements, ["subsystem", "base_name", "member_no"], folder)
     return statements

@@ -41,8 +41,10 @@ def plan_transfer(catalog: DataFrame, schema: str) -> DataFrame:
     stem = F.regexp_extract("obj_name", rf"(?s)\A([^_]*_.*){BASE_SUFFIX}\z", 1)
     bases = objects.where(is_table).select("obj_id", "obj_name", "num_rows", stem.alias("stem")).where("stem != ''")
     found = F.coalesce("suffixes", F.array())
-    companions = F.transform(F.array_intersect(F.lit(list(COMPANION_SUFFIXES)), found), lambda end: F.concat("stem", end))
-    mode = F.when(F.col("num_rows") == 0, "skip").when(F.array_contains(found, MIXED_SUFFIX), "filtered").otherwise("full")
+    endings = F.array_intersect(F.lit(list(COMPANION_SUFFIXES)), found)
+    companions = F.transform(endings, lambda ending: F.concat("stem", ending))
+    is_mixed = F.array_contains(found, MIXED_SUFFIX)
+    mode = F.when(F.col("num_rows") == 0, "skip").when(is_mixed, "filtered").otherwise("full")
     return lookup_join(bases, families, ["stem"], "left").select(
         "obj_id",
         "obj_name",
@@ -59,7 +61,9 @@ def subsystem_transfer_plan(spark: SparkSession, data_dir: str, schema: str = "o
     return plan_transfer(read_table(spark, data_dir, "warehouse_objects"), schema)
 
 
-def copy_tables(spark: SparkSession, sources: Mapping[str, DataFrame], row_filters: Mapping[str, str], target: str) -> DataFrame:
+def copy_tables(
+    spark: SparkSession, sources: Mapping[str, DataFrame], row_filters: Mapping[str, str], target: str
+) -> DataFrame:
     """Replace ``<target>/<name>`` by each source that has rows, filtered if it has a row filter; count the result."""
 
     def copy(name: str) -> tuple[str, str, int, int]:

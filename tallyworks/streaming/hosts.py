@@ -119,7 +119,8 @@ def _replay_metrics(
 @job
 def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the samples into a snapshot of every host's current state; silent hosts keep their last sample."""
-    return _replay_metrics(spark, data_dir, ["cluster_name", "is_master", *GAUGES], follow_latest, snapshot_table, store)
+    columns = ["cluster_name", "is_master", *GAUGES]
+    return _replay_metrics(spark, data_dir, columns, follow_latest, snapshot_table, store)
 
 
 @job
@@ -133,4 +134,5 @@ def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = N
     """Stream the samples into each cluster's CPU load every five seconds: master, other hosts and their mean."""
     ticks = _replay_metrics(spark, data_dir, ["cluster_name", "is_master", "cpu_user"], follow_ticks, tick_table, store)
     segments = F.filter("hosts", lambda host: ~host["is_master"])
-    return ticks.withColumns({"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}).drop("hosts")
+    lists = {"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}
+    return ticks.withColumns(lists).drop("hosts")

@@ -265,7 +265,8 @@ class _Maker(random.Random):
             yield {"vec_id": vec_id, "embedding": self.mostly(self.mostly(vector, [5.0] * 64), *broken)}
 
     def pages(self):
-        starts = ["", "<!DOCTYPE html>\n<HTML><head>", "<!-- <title>no</title> -->", "<script>'<title>no</title>'</script>"]
+        decoy = "<title>no</title>"
+        starts = ["", "<!DOCTYPE html>\n<HTML><head>", f"<!-- {decoy} -->", f"<script>'{decoy}'</script>"]
         titles = ["<title> a &amp;amp; b\n</title>", "<TITLE lang=en><b>é</b></TITLE>", "<title></title>", ""]
         for page_id in self.ids(30):
             page = self.choice(starts) + self.choice(titles) + "<body><svg><title>drawing</title></svg>"
@@ -289,7 +290,8 @@ class _Maker(random.Random):
             yield f"rating_text/{number}.tsv", self._delimited("\t", "1", "9" * 18, "5", "1710037800")
             name = self.one_of("A.b_2.csv", "A.csv_2", "A")
             yield f"prices/{number}/{name}", self._delimited(",", "2015-12-31", "1.5", "-2", "3", "4", "500", "6.25")
-            yield f"matrix/{number}.txt", self._delimited(self.one_of(" \t", "\t"), *["1.5", "-2E+3", "+7"][number % 3 :])
+            numbers = ["1.5", "-2E+3", "+7"][number % 3 :]
+            yield f"matrix/{number}.txt", self._delimited(self.one_of(" \t", "\t"), *numbers)
             # The second byte of this character is that of the delimiter.
             unit = ("12", "U1", "億", "1", "", "007")
             yield f"org_units/{number}.dat", self._delimited("|", *unit, encoding="gb18030")
@@ -320,7 +322,8 @@ class _Maker(random.Random):
     def _source(self):
         text = self.jumble(
             *["/*", "*/", "/*/", "/* 注 */", "// c", "\n", "\r\n", " \n\t\n", ";", ";", " ", "{", "}", "x = '';"],
-            *["#if 0\n", "#if A\n", "#ifdef B\n", "#else\n", "#endif\n", "#include <sqlca.h>", "#include  <oci.h> \n\n"],
+            *["#if 0\n", "#if A\n", "#ifdef B\n", "#else\n", "#endif\n"],
+            *["#include <sqlca.h>", "#include  <oci.h> \n\n"],
             *["EXEC SQL ", "EXEC SQL ", "exec  sql ", "EXEC SQL DELETE ", "EXEC SQL delete from ", "fromage"],
             *["EXEC SQL INCLUDE SQLCA", " from dual", "FROMDUAL", "into:a", " :b", "(: c,:d:e)", " t@link)", "é@x;"],
             most=80,

@@ -87,7 +87,8 @@ def digit_knn_classify(tables):
         for file in tables.files(folder):
             well_shaped = re.fullmatch(rb"([01]{32}\r?\n){31}[01]{32}(\r?\n)?", file["file_bytes"])
             if well_shaped and re.match("[0-9]_", file["file_name"]):
-                yield file["file_id"], int(file["file_name"][0]), np.frombuffer(b"".join(file["file_bytes"].split()), "u1")
+                pixels = np.frombuffer(b"".join(file["file_bytes"].split()), "u1")
+                yield file["file_id"], int(file["file_name"][0]), pixels
 
     training, rows = list(images("digits_train")), []
     for file_id, digit, pixels in images("digits_test") if training else []:

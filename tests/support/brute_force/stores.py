@@ -35,7 +35,7 @@ def watchlist_flatten(tables):
     sizes = Counter(group for *_, group, _ in entries if group is not None)
     for file_id, number, kind, section, group, entry in entries:
         held = int(entry["share"]) if re.fullmatch("[-+]?[0-9]+", entry.get("share", "")) else None
-        details = (entry["code"], entry.get("desc"), held, entry.get("url"), entry.get("value_type"), entry.get("agent"))
+        details = (entry["code"], entry.get("desc"), held, *map(entry.get, ("url", "value_type", "agent")))
         yield file_id, number, kind, section, group, *details, kind == "fund" and (held or 0) >= 30, sizes.get(group)
 
 
@@ -69,7 +69,8 @@ def fund_nav_sync(tables):
     quotes = [
         quote
         for quote in tables.rows("fund_quotes")
-        if quote["code"] in watched and real_date(quote["rpt_date"]) and re.fullmatch(DECIMAL, quote["quote_text"] or "")
+        if quote["code"] in watched
+        if real_date(quote["rpt_date"]) and re.fullmatch(DECIMAL, quote["quote_text"] or "")
     ]
     for quote in sorted(quotes, key=lambda quote: (quote["fetched_on"], quote["rpt_date"], quote["quote_no"])):
         code, run, day, amount = quote["code"], quote["fetched_on"], real_date(quote["rpt_date"]), quote["quote_text"]

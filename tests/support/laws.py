@@ -6,6 +6,7 @@ Each check is named after its job and takes the job's rows, as dicts, and the in
 import math
 import re
 from collections import Counter
+from operator import itemgetter
 from statistics import fmean, pvariance
 
 import numpy as np
@@ -104,8 +105,8 @@ def sampled_sum_distribution(rows, tables):
 
 def stock_close_forest(rows, tables):
     bars = first_bars(tables, "open_price", "high_price", "low_price", "volume", "close_price")
-    shown = ("code", "tran_date", "close_price")
-    assert sorted([row[name] for name in shown] for row in rows) == sorted([bar[name] for name in shown] for bar in bars)
+    shown = itemgetter("code", "tran_date", "close_price")
+    assert sorted(map(shown, rows)) == sorted(map(shown, bars))
     assert all(finite(row["prediction"]) if row["is_test"] else row["prediction"] is None for row in rows)
     tested = [row for row in rows if row["is_test"]]
     mse = fmean((row["prediction"] - row["close_price"]) ** 2 for row in tested) if tested else None

@@ -63,7 +63,8 @@ def test_a_distribution_without_weight_cannot_be_normalised(die):
 
 def test_share_up_to_is_a_step_function(spark, counts):
     probes = spark.createDataFrame([("a", 0), ("a", 2), ("a", 2), ("a", 4), ("b", 9), ("c", 1)], "key string, at int")
-    expected = [("a", 0, 5, 0.0), ("a", 2, 5, 0.6), ("a", 2, 5, 0.6), ("a", 4, 5, 0.8), ("b", 9, 4, 1.0), ("c", 1, 0, None)]
+    expected = [("a", 0, 5, 0.0), ("a", 2, 5, 0.6), ("a", 2, 5, 0.6), ("a", 4, 5, 0.8)]
+    expected += [("b", 9, 4, 1.0), ("c", 1, 0, None)]
     assert_same_rows(counts.share_up_to(probes, "at"), expected)
 
 
@@ -76,7 +77,8 @@ def test_two_dice(die):
 
 def test_samples_depend_on_the_seed_but_not_on_partitioning(die):
     scattered = Distribution(die.table.repartition(5), ["key"], compact=True)
-    first, again, other = (sampled_sums(*case).table.collect() for case in [(die, 3, 500, 1), (scattered, 3, 500, 1), (die, 3, 500, 2)])
+    cases = [(die, 1), (scattered, 1), (die, 2)]
+    first, again, other = (sampled_sums(source, 3, 500, seed).table.collect() for source, seed in cases)
     assert sorted(first) == sorted(again) != sorted(other)
 
 
@@ -95,7 +97,8 @@ def test_two_bowls_of_cookies(spark):
     prior = spark.createDataFrame([("one", 0.5), ("two", 0.5)], "hypothesis string, p double")
     mixes = [("one", "vanilla", 0.75), ("one", "chocolate", 0.25), ("two", "vanilla", 0.5), ("two", "chocolate", 0.5)]
     likelihood = spark.createDataFrame(mixes, "hypothesis string, x string, likelihood double")
-    drawn = Distribution(spark.createDataFrame([(1, "vanilla", 1), (2, "mint", 1)], "key int, x string, w long"), ["key"])
+    draws = spark.createDataFrame([(1, "vanilla", 1), (2, "mint", 1)], "key int, x string, w long")
+    drawn = Distribution(draws, ["key"])
     beliefs = update_beliefs(drawn, ["vanilla", "chocolate", "mint"], prior, likelihood).drop("log_likelihood")
     evidence = math.log(0.5 * 0.75 + 0.5 * 0.5)
     expected = [(1, "one", 0.6, evidence), (1, "two", 0.4, evidence), (2, "one", None, None), (2, "two", None, None)]

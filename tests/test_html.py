@@ -43,7 +43,8 @@ def test_no_nesting_loses_text(parts):
 
 
 def test_nested_matches_come_once_and_in_document_order(spark):
-    pages = spark.createDataFrame([(1, "<div><div><a href=u> b </a></div><a>c</a></div>"), (2, None)], "id int, html string")
+    markup = "<div><div><a href=u> b </a></div><a>c</a></div>"
+    pages = spark.createDataFrame([(1, markup), (2, None)], "id int, html string")
     found = dict(extract(pages, "html", links=Selection(".//div//a", {"text": ".", "href": "@href"})).collect())
     assert [(link.text, link.href) for link in found[1]] == [(["b"], ["u"]), (["c"], [])]
     assert found[2] is None

@@ -115,11 +115,10 @@ def test_exact_neighbours_across_nested_cells_with_many_ties(spark, random, monk
     monkeypatch.setattr(cells, "MAX_BRANCHES", 4)
     points = np.vstack([random.integers(0, 30 // size, (600, size)), np.zeros((300, size))]).astype(float)
     queries = random.integers(-2, 32 // size, (80, size)).astype(float)
-    expected = [
-        (query_id, number, point_id, square)
-        for query_id, query in enumerate(queries)
-        for number, (square, point_id) in enumerate(sorted(zip(((points - query) ** 2).sum(1).tolist(), range(900)))[:3], 1)
-    ]
+    expected = []
+    for query_id, query in enumerate(queries):
+        nearest = sorted(zip(((points - query) ** 2).sum(axis=1).tolist(), range(900)))[:3]
+        expected += [(query_id, number, point_id, square) for number, (square, point_id) in enumerate(nearest, 1)]
     found = exact_neighbours(
         table(spark, id=range(80), vector=queries), table(spark, id=range(900), vector=points), 3, cell_points=20
     )
@@ -133,13 +132,19 @@ def test_probed_neighbours_do_not_depend_on_partitioning(spark, random):
     assert_same_rows(probed_neighbours(points.repartition(7), 3), found)
 
 
+def test_probing_widens_when_true_neighbours_are_easy_to_miss(spark, random):
+    vectors = np.repeat(random.normal(size=(1_000, 64)), 4, axis=0) + random.normal(size=(4_000, 64)) * 0.7
+    found = probed_neighbours(table(spark, id=range(4_000), vector=vectors), 3)
+    assert found.where("id div 4 = neighbour_id div 4").count() >= 0.9 * 12_000
+
+
 @pytest.mark.parametrize(("leaf", "fit"), [(LeafModel(), models.mean_leaf), (LeafModel(["a"]), models.line_leaf)])
 def test_trees_split_across_tasks_equal_those_grown_in_one_piece(spark, random, as_if_large, leaf, fit):
     x = np.column_stack([random.random(150).round(2), random.integers(4, size=150)])
     y = (6 * np.abs(x[:, 0] - 0.5) + x[:, 1] + random.random(150)).round(1)
     # The copy ties with the first feature on every split, and must lose.
     rows = table(spark, id=range(150), a=x[:, 0], b=x[:, 1], copy=x[:, 0], y=y)
-    tree = grow_tree(rows, ["a", "b", "copy"], "y", leaf, Limits(0.5, 5), block_points=50)
+    tree = grow_tree(rows, ["a", "b", "copy"], "y", leaf, Limits(0.5, 5), task_points=50)
     expected = models.grow(x, y, fit, 5, 0.5)
 
     assert len(tree.crown) > 1
@@ -154,7 +159,7 @@ def test_pruning_reaches_from_the_blocks_into_the_crown(spark, random, n_held_ou
     x, y = random.random((60 + n_held_out, 1)), random.random(60 + n_held_out)
     y = np.where(x[:, 0] > 0.5, 9.0, y + 8 * x[:, 0])
     rows = table(spark, id=range(len(y)), a=x[:, 0], y=y)
-    tree = grow_tree(rows.where("id < 60"), ["a"], "y", limits=Limits(-math.inf, 1), block_points=20)
+    tree = grow_tree(rows.where("id < 60"), ["a"], "y", limits=Limits(-math.inf, 1), task_points=20)
     expected = models.prune(models.grow(x[:60], y[:60], models.mean_leaf, 1, -math.inf), x[60:], y[60:])
     assert_same_rows(tree.pruned(rows.where("id >= 60"), "y").drop("feature"), expected)
 

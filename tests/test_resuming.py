@@ -53,7 +53,8 @@ def stop_after_write(monkeypatch, n_writes):
 )
 def test_download_by_download_equals_all_at_once(spark, tables, tmp_path, job, source, options):
     rows = write_awkward_tables(tables).rows(source)
-    downloads = [[row for row in rows if row["fetched_on"] == day] for day in sorted({row["fetched_on"] for row in rows})]
+    days = sorted({row["fetched_on"] for row in rows})
+    downloads = [[row for row in rows if row["fetched_on"] == day] for day in days]
     for batch in [*downloads[:2], rows, rows]:
         stored = job(spark, tables.write(source, batch).path, store=str(tmp_path / "store"), **options)
     assert_right(job, stored.toArrow(), tables)

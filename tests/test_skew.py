@@ -79,8 +79,8 @@ def test_blocks_are_bounded_and_meet_every_pair_once(spark):
 
     left = spark.range(1_000).selectExpr("if(id < 990, 0, id % 3) AS key")
     right = spark.range(500).selectExpr("if(id < 495, 0L, 1L) AS key")
-    calls = cogroup_in_blocks(left, right, "key", sizes, StructType.fromDDL("key long, n_left long, n_right long"), 200, 100)
-    calls = calls.collect()
+    schema = StructType.fromDDL("key long, n_left long, n_right long")
+    calls = cogroup_in_blocks(left, right, "key", sizes, schema, 200, 100).collect()
     assert sum(call.n_left * call.n_right for call in calls) == left.join(right, "key").count()
     assert max(call.n_left for call in calls) < 300 and max(call.n_right for call in calls) < 150
 
@@ -101,5 +101,6 @@ def test_dependency_levels(spark, max_task_edges):
     small = [("small", 0, 0), ("small", 1, None), ("small", 2, 1), ("small", 2, 1)]
     edges = spark.createDataFrame(chain + diamond + cycle + small, "graph string, node int, parent int")
     expected = [("big", node, node + 1) for node in range(200)] + [("big", 300, 5), ("big", 301, 152)]
-    expected += [("big", node, None) for node in range(400, 404)] + [("small", 0, None), ("small", 1, 1), ("small", 2, 2)]
+    expected += [("big", node, None) for node in range(400, 404)]
+    expected += [("small", 0, None), ("small", 1, 1), ("small", 2, 2)]
     assert_same_rows(dependency_levels(edges, max_task_edges), expected)

@@ -39,7 +39,8 @@ CASES = {
         f"{BEGIN} typedef struct {{ int a; }} row; {END} int plain; {BEGIN} struct pair {{ int b; }}; {END}",
     ),
     "prototypes.c": (
-        "int known(void); int a() { b(1); known(); /* c() */ } char *b(int n) { b(n); } int known() { } int c() { a(); }",
+        "int known(void); int a() { b(1); known(); /* c() */ } char *b(int n) { b(n); } "
+        "int known() { } int c() { a(); }",
         "int known(void); /*ESQL*/char *b(int n); int a() { b(1); known(); /* c() */ } char *b(int n) { b(n); } "
         "int known() { } int c() { a(); }",
     ),

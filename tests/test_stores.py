@@ -59,7 +59,8 @@ def test_keyed_table_reads_few_folders_however_long_it_lives(spark, tmp_path):
 
 def test_files_keep_their_paths_and_cannot_leave_the_target(spark, tmp_path):
     unsafe = ["../outside.c", "/root.c", "a/../../b.c", "a//b.c", ""]
-    files = spark.createDataFrame([(path, "注") for path in ["a b/100%.c", "top.c", *unsafe]], "file_path string, text string")
+    rows = [(path, "注") for path in ["a b/100%.c", "top.c", *unsafe]]
+    files = spark.createDataFrame(rows, "file_path string, text string")
     target = tmp_path / "new tree"
     assert_same_rows(write_files(files, str(target), "gbk"), zip(unsafe))
     written = folder_files(spark, str(target)).select("file_path", "file_name", "file_bytes")

@@ -121,7 +121,8 @@ def test_the_migration_script_orders_kinds_and_turns_procedures_into_functions(s
 
 
 def test_csv_carries_every_value_unchanged(spark, tmp_path):
-    texts = ['"', '""', "\\", '\\"', "a,b", " x ", "\r", "a\r\nb", "\n", "#c", "007", "null", "\t", "\0", "a\0", "𝒜", None]
+    texts = ['"', '""', "\\", '\\"', "a,b", " x ", "\r", "a\r\nb", "\n"]
+    texts += ["#c", "007", "null", "\t", "\0", "a\0", "𝒜", None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     sources = {
         "wide": spark.createDataFrame([(text, moment, text) for text in texts], "a string, at timestamp_ntz, b string"),
@@ -173,5 +174,6 @@ def test_the_command_line_passes_typed_options(spark, tables, tmp_path, monkeypa
     monkeypatch.setattr("tallyworks.cli.open_session", lambda: spark)
     quotes = [{"quote_no": day, "code": "F", "rpt_date": f"2020-01-0{day}", "quote_text": str(day)} for day in (1, 5)]
     tables.write("fund_quotes", quotes)
-    main(["fund_rebased_series", tables.path, "--today", "2020-01-06", "--horizons", "1", "--output", f"{tmp_path}/out"])
+    options = ["--today", "2020-01-06", "--horizons", "1", "--output", f"{tmp_path}/out"]
+    main(["fund_rebased_series", tables.path, *options])
     assert_same_rows(pq.read_table(tmp_path / "out").select(["net_value", "rebased"]), [(4.0, 1.0), (5.0, 1.25)])
