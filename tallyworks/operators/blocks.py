@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.lookup import Lookup
-from tallyworks.parallel import run_together, spread_by
+from tallyworks.operators.lookup import MIN_PIECE_ROWS, Lookup
+from tallyworks.parallel import run_together, shuffle_partitions, spread_by
 from tallyworks.workspace import checkpoint
 
 
@@ -27,17 +27,22 @@ def cogroup_in_blocks(
     ``max_right`` each call gets all right rows of its key, whose number the caller must have
     bounded. As in a join null keys meet nothing, and ``compute`` never gets an empty side.
     """
-    left, right = run_together(left.sparkSession, checkpoint, [left.dropna(subset=key), right.dropna(subset=key)])
-    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
-    blocks = sides.groupBy(key).agg(
-        F.ceil(F.count_if("_is_left") / max_left).alias("_left_blocks"),
-        (F.ceil(F.count_if(~F.col("_is_left")) / max_right) if max_right else F.lit(1)).alias("_right_blocks"),
-    )
-    crowded = Lookup(blocks.where("greatest(_left_blocks, _right_blocks) > 1"), [key])
+    spark = left.sparkSession
+    left, right = run_together(spark, checkpoint, [left.dropna(subset=key), right.dropna(subset=key)])
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+    sizes = Lookup(counts, [key], all_left=F.sum("_left"), most_left=F.max("_left"), most_right=F.max("_right"))
+    all_left, most_left, most_right = (total or 0 for total in sizes.totals.values())
+
+    # A key within the limit may still be too large a share of the work.
+    max_left = min(max_left, max(all_left // shuffle_partitions(spark), MIN_PIECE_ROWS))
+    max_right = max_right or max(most_right, 1)
     keys = [key]
-    if crowded.n_rows:
-        left, right = _deal(left, crowded, "left", "right"), _deal(right, crowded, "right", "left")
-        keys += ["_left_block", "_right_block"]
+    if most_left > max_left or most_right > max_right:
+        n_blocks = {"_left_block": f"ceil(_left / {max_left})", "_right_block": f"ceil(_right / {max_right})"}
+        left = _deal(left, sizes, n_blocks, own="_left_block", other="_right_block")
+        right = _deal(right, sizes, n_blocks, own="_right_block", other="_left_block")
+        keys += n_blocks
 
     def compute_pair(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         if not (left_rows.num_rows and right_rows.num_rows):
@@ -48,11 +53,11 @@ def cogroup_in_blocks(
     return left_groups.cogroup(right_groups).applyInArrow(compute_pair, schema)
 
 
-def _deal(rows: DataFrame, crowded: Lookup, own: str, other: str) -> DataFrame:
+def _deal(rows: DataFrame, sizes: Lookup, n_blocks: dict[str, str], own: str, other: str) -> DataFrame:
     """Give each checkpointed row one block of its own side, and a copy for every block of the other."""
-    placed = crowded.join(rows.withColumn("_place", F.monotonically_increasing_id()), "left")
-    return placed.where(f"_{other}_blocks IS DISTINCT FROM 0").select(
+    placed = sizes.join(rows.withColumn("_place", F.monotonically_increasing_id()))
+    return placed.where("_left > 0 AND _right > 0").select(
         *rows.columns,
-        F.expr(f"pmod(xxhash64(_place), coalesce(_{own}_blocks, 1L)) AS _{own}_block"),
-        F.expr(f"explode(sequence(0L, coalesce(_{other}_blocks, 1L) - 1)) AS _{other}_block"),
+        F.expr(f"pmod(xxhash64(_place), {n_blocks[own]}) AS {own}"),
+        F.expr(f"explode(sequence(0, {n_blocks[other]} - 1)) AS {other}"),
     )

@@ -77,12 +77,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     if (largest or 0) <= piece_rows:
         return rows.join(table.hint("merge"), keys, how)
 
-    # At most max_pieces keys can exceed that share of the rows, whatever the size of the data.
-    hot = F.broadcast(
-        counts.where(F.col("_rows") > piece_rows).select(*keys, F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
-    )
-    dealt = rows.withColumn("_salt", F.monotonically_increasing_id()).join(hot, keys, "left")
-    dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(_salt), coalesce(_pieces, 1))")).drop("_pieces")
-    copied = table.join(hot, keys, "left")
-    copied = copied.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")).drop("_pieces")
+    # At most max_pieces keys can exceed that share of the rows, whatever the size of the data. As a
+    # struct a null key finds its entry too: it matches nothing later, but still has to be spread.
+    key = F.struct(*keys).alias("_key")
+    hot = counts.where(F.col("_rows") > piece_rows).select(key, F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.select("*", key).join(F.broadcast(hot), "_key", "left").fillna(1, "_pieces")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_pieces")
+
+    dealt = salted(rows.withColumn("_salt", F.monotonically_increasing_id()), "pmod(xxhash64(_salt), _pieces)")
+    copied = salted(table, "explode(sequence(0, _pieces - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -92,14 +92,15 @@ class LoadResult:
 def write_load(parsed: DataFrame, target: str) -> LoadResult:
     """Store parsed lines in one pass, replacing an earlier load.
 
-    ``<target>/state=loaded`` is the typed table. ``<target>/state=rejected`` keeps each bad line's
-    text with its file and line number.
+    ``<target>/lines/state=loaded`` is the typed table. ``<target>/lines/state=rejected`` keeps each
+    bad line's text with its file and line number.
     """
     marked = parsed.withColumns(
         {"line": F.expr("if(is_good, NULL, line)"), "state": F.expr("if(is_good, 'loaded', 'rejected')")}
     ).drop("is_good")
-    marked.write.option("partitionOverwriteMode", "static").parquet(str(target), "overwrite", "state")
-    stored = parsed.sparkSession.read.schema(marked.schema).parquet(str(target))
+    folder = f"{target}/lines"
+    marked.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partitionBy="state")
+    stored = parsed.sparkSession.read.schema(marked.schema).parquet(folder)
     return LoadResult(
         rows=stored.where("state = 'loaded'").drop("state", "line"),
         rejected=stored.where("state = 'rejected'").select("file_id", "line_no", "line"),

@@ -1,17 +1,23 @@
 """Feeding a table to a streaming job in order of arrival, as for a backfill."""
 
-from collections.abc import Callable
+import math
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyworks.parallel import shuffle_partitions
 from tallyworks.sources.filesystem import Folder
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 50_000
 
 _DELIVERED = "_DELIVERED"
+_STARTING = threading.Lock()
 
 Follower = Callable[[DataFrame], DataStreamWriter]
 
@@ -21,9 +27,9 @@ def arriving_files(spark: SparkSession, landing: str, schema: StructType | str)
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(landing))
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since the last run with this checkpoint, then stop."""
-    writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start processing all that has arrived since the last run with this checkpoint; the query then ends."""
+    return writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
 
 
 def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_deliveries: int = DELIVERIES) -> None:
@@ -34,12 +40,31 @@ def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_de
     """
     spark = rows.sparkSession
     landing = Folder(spark, f"{folder}/landing")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    first, last, n_rows = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+    if not n_rows:
         return
     starts = sorted({first + (last + 1 - first) * number // n_deliveries for number in range(n_deliveries + 1)})
     for number, (start, end) in enumerate(zip(starts, starts[1:])):
         if not landing.exists(f"{number}/{_DELIVERED}"):
             rows.where(arrival.between(start, end - 1)).write.parquet(f"{landing.path}/{number}", "overwrite")
             landing.mark(f"{number}/{_DELIVERED}")
-        catch_up(follow(arriving_files(spark, landing.path, rows.schema)), f"{folder}/checkpoint")
+        writer = follow(arriving_files(spark, landing.path, rows.schema))
+        with _state_partitions(spark, math.ceil(n_rows / ROWS_PER_STATE_PARTITION)):
+            query = catch_up(writer, f"{folder}/checkpoint")
+        query.awaitTermination()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, enough: int) -> Iterator[None]:
+    """Queries started in here get no more shuffle partitions than are enough.
+
+    A query copies the number from the session when it starts. Its partitions are never merged, and
+    each one commits files for every batch, however little it holds.
+    """
+    with _STARTING:
+        configured = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(configured, enough))
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", configured)

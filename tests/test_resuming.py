@@ -86,7 +86,7 @@ def test_windows_with_a_bounded_delay_still_count_late_samples_once(spark, tmp_p
         samples = [{"hostname": "a", "ctime": datetime(2024, 3, 10, 2, minute), "cpu_user": 1.0} for minute in minutes]
         spark.createDataFrame(samples, SCHEMAS["host_metrics"]).write.parquet(f"{tmp_path}/landing/{number}")
         stream = arriving_files(spark, tmp_path / "landing", SCHEMAS["host_metrics"])
-        catch_up(hosts.follow_windows(stream, table, max_delay="1 hour"), tmp_path / "checkpoint")
+        catch_up(hosts.follow_windows(stream, table, max_delay="1 hour"), tmp_path / "checkpoint").awaitTermination()
     assert table.read().agg(F.sum("n_samples")).first()[0] == 15
 
 

@@ -60,9 +60,11 @@ def test_salted_lookup_equals_a_plain_join(spark, crowded, as_if_large, how):
     assert_same_rows(salted.groupBy(*plain.columns).count(), plain.groupBy(*plain.columns).count())
 
 
-def test_salted_lookup_scatters_even_exact_copies(spark, crowded, as_if_large, configure):
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_salted_lookup_scatters_even_exact_copies_and_nulls(spark, crowded, as_if_large, configure, key):
     configure({"spark.sql.shuffle.partitions": "32"})
-    assert largest_share(lookup_join(crowded.select("key"), spark.range(50).toDF("key"), ["key"])) < 0.25
+    joined = lookup_join(crowded.selectExpr(f"{key} AS key"), spark.range(50).toDF("key"), ["key"], "left")
+    assert largest_share(joined) < 0.25
 
 
 def test_lookup_broadcasts_by_measured_size(spark, configure, capsys):
