@@ -1,26 +1,37 @@
 """Frequent item sets and the association rules between them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import combinations, groupby, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookup import Lookup, lookup_join
+from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.overall import small_table, sum_of_batches
 from tallyworks.parallel import shuffle_partitions
 from tallyworks.workspace import checkpoint
 
+MAX_LEVEL_WISE_SETS = 100_000
+
+_CANDIDATES_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class Baskets:
     """Baskets cut down to their frequent items: ``table`` has the array ``items``, most frequent first.
 
-    ``n_baskets`` also counts the baskets that have no frequent item and therefore no row.
+    ``frequent_items`` has each such ``item`` with its ``count``. ``n_baskets`` also counts the
+    baskets that have no frequent item and therefore no row.
     """
 
     table: DataFrame
+    frequent_items: Lookup
     n_baskets: int
     min_count: int
 
@@ -41,10 +52,10 @@ def gather_baskets(
         n_baskets = pairs.select("basket").distinct().count()
 
     threshold = min_count(n_baskets)
-    frequent = pairs.groupBy("item").count().where(F.col("count") >= threshold)
+    frequent = Lookup(pairs.groupBy("item").count().where(F.col("count") >= threshold), ["item"])
     items = F.expr("sort_array(collect_list((-count AS rarity, item))).item AS items")
-    table = lookup_join(pairs, frequent, ["item"]).groupBy("basket").agg(items).drop("basket")
-    return Baskets(table, n_baskets, threshold)
+    table = frequent.join(pairs).groupBy("basket").agg(items).drop("basket")
+    return Baskets(checkpoint(table), frequent, n_baskets, threshold)
 
 
 def _first_of_identical(pairs: DataFrame) -> DataFrame:
@@ -54,16 +65,57 @@ def _first_of_identical(pairs: DataFrame) -> DataFrame:
     return prints.groupBy(*prints.columns[1:]).agg(F.min("basket").alias("basket")).select("basket")
 
 
-def frequent_sets(baskets: Baskets) -> DataFrame:
-    """Every item set, ``item_ids`` ascending, that at least the minimum count of baskets contain.
+def apriori(baskets: Baskets, max_sets: int = MAX_LEVEL_WISE_SETS) -> DataFrame:
+    """Every frequent item set as ``item_ids``, ascending, with its ``n_baskets``; for high thresholds.
 
-    Parallel FP-growth finds the same sets as a level-wise search, in two passes whatever their size.
+    Each pass counts the sets one item larger whose subsets are all frequent. Only counts are
+    shuffled, and a task holds one batch of baskets at a time. Candidates go to every task, so
+    beyond ``max_sets`` of them the search is left to `fp_growth`, which finds the same sets.
     """
-    table = checkpoint(baskets.table)
+    items = baskets.frequent_items
+    if items.n_rows > max_sets:
+        return fp_growth(baskets)
+    found = level = {(item,): count for item, count in items.table.collect()}
+    while candidates := list(islice(_one_item_larger(level), max_sets - len(found) + 1)):
+        if len(found) + len(candidates) > max_sets:
+            return fp_growth(baskets)
+        counted = zip(candidates, _count_containing(baskets.table, candidates))
+        level = {candidate: count for candidate, count in counted if count >= baskets.min_count}
+        found = found | level
+    schema = f"item_ids {dict(baskets.table.dtypes)['items']}, n_baskets long"
+    return small_table(baskets.table.sparkSession, found.items(), schema)
+
+
+def _one_item_larger(level: Collection[tuple]) -> Iterator[tuple]:
+    for _, siblings in groupby(sorted(level), key=lambda items: items[:-1]):
+        for first, second in combinations(siblings, 2):
+            candidate = (*first, second[-1])
+            if all(subset in level for subset in combinations(candidate, len(first))):
+                yield candidate
+
+
+def _count_containing(table: DataFrame, candidates: list[tuple]) -> list[int]:
+    """For each candidate the baskets that contain it: the bits that its items' basket bitmaps share."""
+    items, members = np.unique(candidates, return_inverse=True)
+
+    def count_batch(batch: pa.RecordBatch) -> np.ndarray:
+        entries = batch[0].flatten()
+        item_no = pc.index_in(entries, pa.array(items, entries.type)).fill_null(len(items))
+        present = np.zeros((len(items) + 1, batch.num_rows), bool)
+        present[item_no.to_numpy(), np.repeat(np.arange(batch.num_rows), batch[0].value_lengths())] = True
+        bitmaps = np.packbits(present, axis=1)
+        parts = np.array_split(members, len(members) // _CANDIDATES_AT_ONCE + 1)
+        return np.concatenate([np.bitwise_count(np.bitwise_and.reduce(bitmaps[part.T])).sum(axis=1) for part in parts])
+
+    return sum_of_batches(table, count_batch, (len(candidates),)).astype(int).tolist()
+
+
+def fp_growth(baskets: Baskets) -> DataFrame:
+    """The same as `apriori`, in two passes and without candidates; for low thresholds."""
     # MLlib wants a share and rounds it up to a count; half a basket less is safe from rounding.
-    share = max(baskets.min_count - 0.5, 0) / max(table.count(), baskets.min_count, 1)
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(table.sparkSession)).fit(table)
-    return model.freqItemsets.selectExpr("sort_array(items) AS item_ids", "freq AS n_baskets")
+    share = max(baskets.min_count - 0.5, 0) / max(baskets.table.count(), baskets.min_count, 1)
+    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.table.sparkSession))
+    return miner.fit(baskets.table).freqItemsets.selectExpr("sort_array(items) AS item_ids", "freq AS n_baskets")
 
 
 def rules_between(sets: DataFrame, min_confidence: float) -> DataFrame:

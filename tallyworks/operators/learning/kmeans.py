@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import double_array
+from tallyworks.operators.learning.features import fit_scales
 from tallyworks.operators.splits import draw_sample
 from tallyworks.parallel import run_together
 
@@ -132,9 +133,16 @@ def kmeans(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> C
         start = used if outlier is None else [*used, outlier]
 
 
+def random_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> list[list[float]]:
+    """Another start for `refine`: ``k`` points drawn uniformly from the box around the rows, which must exist."""
+    lows, highs = zip(*((scale.low, scale.high) for scale in fit_scales(rows, features)))
+    return np.random.default_rng(seed).uniform(lows, highs, (k, len(features))).tolist()
+
+
 def _seed_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ starts on a fixed number of points; a good start saves full passes."""
     drawn = draw_sample(rows.select(*features), features, rows.count(), _SEED_POINTS, seed).collect()
+    # Copies of a point are drawn together or not at all, so a table of few points may yield none.
     drawn = drawn or rows.select(*features).take(1)
     points = np.unique(np.array(drawn, float).reshape(-1, len(features)), axis=0)
     if len(points) <= k:

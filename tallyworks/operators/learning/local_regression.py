@@ -7,17 +7,17 @@ polynomials in v whose coefficients are plain sums per cell: the fast Gauss tran
 and Strain (1991). Both the order and the reach are chosen so that nothing above rounding is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrow import from_matrix
+from tallyworks.functions.arrow import from_matrix, to_matrix
 from tallyworks.functions.numbers import round_down
 from tallyworks.operators.lookup import lookup_join
-from tallyworks.parallel import spread
+from tallyworks.operators.overall import sum_of_batches
 
 _ORDER = 24
 # Rows more cells away than this weigh less than 1e-36 of the query's own row.
@@ -32,19 +32,49 @@ def smooth(rows: DataFrame, x: str, y: str, bandwidth: float) -> DataFrame:
     It is null where the weighted variance of ``x`` is too small to determine a line.
     """
     cell = round_down(F.col(x) / bandwidth)
-    placed = spread(rows).withColumns({"_cell": cell, "_v": (F.col(x) - (cell + 0.5) * bandwidth) / bandwidth})
+    placed = rows.withColumns({"_cell": cell, "_v": (F.col(x) - (cell + 0.5) * bandwidth) / bandwidth})
     joined = lookup_join(placed, _cell_moments(rows, x, y, bandwidth), ["_cell"])
 
-    # Horner's rule for the five weighted sums: of 1, s and s^2, then of y and sy.
-    offsets = {"_w": 0, "_s": 1, "_ss": 2, "_y": _POWERS, "_sy": _POWERS + 1}
-    sums = {
-        name: F.expr(f"aggregate(sequence({_ORDER}, 0), 0D, (rest, k) -> _moments[{offset} + k] + rest * _v / (k + 1))")
-        for name, offset in offsets.items()
-    }
-    variance = F.expr("_ss / _w - pow(_s / _w, 2)")
-    height = F.expr("_y / _w") + F.expr("(_sy / _w - _s / _w * _y / _w) * (_v - _s / _w)") / variance
-    prediction = F.when(variance * bandwidth**2 >= _MIN_VARIANCE, height)
-    return joined.withColumns(sums).select(*rows.columns, prediction.alias("prediction"))
+    @F.arrow_udf("double")
+    def fitted_height(places: pa.Array, cell_moments: pa.Array) -> pa.Array:
+        v, moments = places.to_numpy(), to_matrix(cell_moments)
+        series = np.vander(v, _ORDER + 1, True) / np.cumprod([1.0, *range(1, _ORDER + 1)])
+        # The weighted sums of 1, s and s^2, then of y and sy, differ only in where their series starts.
+        starts = (0, 1, 2, _POWERS, _POWERS + 1)
+        weight, *sums = (np.einsum("ij,ij->i", series, moments[:, at : at + _ORDER + 1]) for at in starts)
+        mean_s, mean_ss, mean_y, mean_sy = sums / weight
+        variance = mean_ss - mean_s**2
+        is_flat = variance * bandwidth**2 < _MIN_VARIANCE
+        slope = (mean_sy - mean_s * mean_y) / np.where(is_flat, 1, variance)
+        return pa.array(mean_y + slope * (v - mean_s), mask=is_flat)
+
+    return joined.select(*rows.columns, fitted_height("_v", "_moments").alias("prediction"))
+
+
+def predict_at(
+    rows: DataFrame, features: Sequence[str], y: str, points: Sequence[Sequence[float]], bandwidth: float
+) -> list[float | None]:
+    """The same fit over any number of features, at a list of given points, in one pass over ``rows``.
+
+    A point's answer is None where the rows near it do not determine a plane.
+    """
+    size = len(features) + 1
+
+    def weighted_products(batch: pa.RecordBatch) -> np.ndarray:
+        table = np.column_stack([np.ones(batch.num_rows), *(column.to_numpy() for column in batch.columns)])
+        products = []
+        for point in points:
+            # Around the point itself, the prediction is just the intercept.
+            centred = table - [0, *point, 0]
+            weights = np.exp(-np.square(centred[:, 1:-1] / bandwidth).sum(axis=1) / 2)
+            products.append((centred[:, :-1].T * weights) @ centred)
+        return np.array(products)
+
+    systems = sum_of_batches(rows.select(*features, y), weighted_products, (len(points), size, size + 1))
+    return [
+        float(np.linalg.solve(gram, with_y)[0]) if np.linalg.matrix_rank(gram) == size else None
+        for gram, with_y in zip(systems[..., :-1], systems[..., -1])
+    ]
 
 
 def _cell_moments(rows: DataFrame, x: str, y: str, bandwidth: float) -> DataFrame:

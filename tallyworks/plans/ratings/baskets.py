@@ -6,7 +6,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.learning.itemsets import Baskets, frequent_sets, gather_baskets, pattern_bases, rules_between
+from tallyworks.operators.learning.itemsets import (
+    Baskets,
+    apriori,
+    fp_growth,
+    gather_baskets,
+    pattern_bases,
+    rules_between,
+)
 from tallyworks.plans.ratings.scale import is_like, read_ratings
 from tallyworks.registry import job
 from tallyworks.sources.tables import read_table
@@ -34,7 +41,7 @@ def _liked_baskets(spark: SparkSession, data_dir: str, min_support: float, min_c
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.5) -> DataFrame:
     """All sets of items that at least the share ``min_support`` of users have rated, whatever the rating."""
     baskets = _rated_baskets(spark, data_dir, min_support)
-    return frequent_sets(baskets).select(
+    return apriori(baskets).select(
         "item_ids",
         F.size("item_ids").alias("n_items"),
         "n_baskets",
@@ -48,7 +55,7 @@ def association_rules(
 ) -> DataFrame:
     """Rules of the form 'who rated these items also rated those', with their support and confidence."""
     baskets = _rated_baskets(spark, data_dir, min_support)
-    return rules_between(frequent_sets(baskets), min_confidence).select(
+    return rules_between(apriori(baskets), min_confidence).select(
         "antecedent", "consequent", (F.col("n_baskets") / baskets.n_baskets).alias("support"), "confidence"
     )
 
@@ -58,7 +65,7 @@ def frequent_patterns_by_count(
     spark: SparkSession, data_dir: str, min_support: float = 0.05, min_count: int = 3
 ) -> DataFrame:
     """All sets of items liked together in enough distinct baskets; users with the same likes count once."""
-    return frequent_sets(_liked_baskets(spark, data_dir, min_support, min_count))
+    return fp_growth(_liked_baskets(spark, data_dir, min_support, min_count))
 
 
 @job

@@ -6,8 +6,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits build and compile many similar plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
@@ -18,5 +25,4 @@ def open_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, with few enough shuffle partitions to keep small jobs quick."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": "8"}
-    return open_session(local | (settings or {}))
+    return open_session({"spark.master": f"local[{cores}]"} | LOCAL_SETTINGS | (settings or {}))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyworks.operators.learning import cells
 from tallyworks.operators.learning.boosting import boost_stumps
 from tallyworks.operators.learning.id3 import feature_gains, grow_id3
-from tallyworks.operators.learning.itemsets import frequent_sets, gather_baskets, rules_between
-from tallyworks.operators.learning.kmeans import bisecting_kmeans, kmeans, refine
+from tallyworks.operators.learning.itemsets import apriori, fp_growth, gather_baskets, rules_between
+from tallyworks.operators.learning.kmeans import bisecting_kmeans, kmeans, random_centres, refine
 from tallyworks.operators.learning.leaves import LeafModel, Limits
 from tallyworks.operators.learning.linear import least_squares, measure_moments
-from tallyworks.operators.learning.local_regression import smooth
+from tallyworks.operators.learning.local_regression import predict_at, smooth
 from tallyworks.operators.learning.logistic import gradient_ascent
 from tallyworks.operators.learning.neighbours import exact_neighbours, probed_neighbours
 from tallyworks.operators.learning.tree_growth import grow_tree
@@ -33,16 +33,26 @@ def table(spark, **columns):
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-def test_item_sets_and_rules_of_four_baskets(spark):
+@pytest.mark.parametrize("mine", [apriori, fp_growth])
+def test_item_sets_and_rules_of_four_baskets(spark, mine):
     baskets = [[1, 3, 4], [2, 3, 5], [1, 2, 3, 5], [2, 5]]
     rows = table(spark, basket=range(4), items=baskets).select("basket", F.explode("items").alias("item"))
-    sets = frequent_sets(gather_baskets(rows, "basket", "item", lambda n_baskets: n_baskets // 2))
+    sets = mine(gather_baskets(rows, "basket", "item", lambda n_baskets: n_baskets // 2))
     counts = {"1": 2, "2": 3, "3": 3, "5": 3, "13": 2, "23": 2, "25": 3, "35": 2, "235": 2}
     assert_same_rows(sets, [([int(item) for item in items], count) for items, count in counts.items()])
     assert rules_between(sets, 0.5).count() == 14
     assert rules_between(sets, 1).count() == 5
 
 
+def test_both_miners_agree_on_text_items_and_when_candidates_overflow(spark, random):
+    rows = table(spark, basket=random.integers(60, size=500), item=random.choice(list("abcdefghé"), 500).tolist())
+    baskets = gather_baskets(rows, "basket", "item", lambda _n_baskets: 6)
+    expected = fp_growth(baskets).collect()
+    assert max(len(row.item_ids) for row in expected) > 4
+    assert_same_rows(apriori(baskets), expected)
+    assert_same_rows(apriori(baskets, max_sets=50), expected)
+
+
 def test_boosting_five_points_stops_after_three_stumps(spark):
     rows = table(spark, a=[1.0, 2.0, 1.3, 1.0, 2.0], b=[2.1, 1.1, 1.0, 1.0, 1.0], label=[1, 1, -1, -1, 1])
     stumps = boost_stumps(rows, ["a", "b"], "label", max_rounds=9)
@@ -78,6 +88,13 @@ def test_refinement_stops_at_its_limit_and_keeps_empty_centres(spark):
     assert found == [(0, 1, 0), (6, 2, 32), (99, 0, 0)]
 
 
+def test_a_random_start_lies_within_the_data(spark):
+    rows = table(spark, a=[0.0, 1.0, 9.0, 10.0], b=[5.0] * 4)
+    start = random_centres(rows, ["a", "b"], 2)
+    assert all(0 <= a <= 10 and b == 5 for a, b in start)
+    assert sorted(cluster.centre for cluster in refine(rows, ["a", "b"], start).clusters) == [(0.5, 5), (9.5, 5)]
+
+
 def test_bisecting_halves_the_most_rewarding_cluster_rather_than_the_largest(spark):
     rows = table(spark, a=[0.0, 0.1] * 20 + [100.0, 110.0, 111.0])
     final = bisecting_kmeans(rows, ["a"], 4)[-1].clustering
@@ -110,6 +127,15 @@ def test_smoothing_equals_weighting_every_pair(spark, random):
     assert_same_rows(smoothed.select("id", "prediction"), enumerate([*map(float, expected), None]))
 
 
+def test_local_planes_at_given_points(spark, random):
+    x, point = random.random((300, 2)), [0.3, 0.6]
+    y = np.sin(4 * x[:, 0]) * x[:, 1]
+    roots = np.exp(-(((x - point) / 0.2) ** 2).sum(axis=1) / 4)
+    plane = np.linalg.lstsq(np.column_stack([np.ones(300), x]) * roots[:, None], y * roots)[0]
+    found = predict_at(table(spark, a=x[:, 0], b=x[:, 1], y=y), ["a", "b"], "y", [point, [50, 50]], 0.2)
+    assert found == [pytest.approx(plane @ [1, *point]), None]
+
+
 @pytest.mark.parametrize("size", [2, 12])
 def test_exact_neighbours_across_nested_cells_with_many_ties(spark, random, monkeypatch, size):
     monkeypatch.setattr(cells, "MAX_BRANCHES", 4)
