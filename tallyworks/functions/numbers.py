@@ -11,7 +11,7 @@ _ALWAYS_WHOLE = float(2**52)
 
 def is_finite(*names: str) -> Column:
     """True where every named column holds a real number: not null, NaN or infinite."""
-    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in names))
+    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in names))
 
 
 def is_finite_vector(name: str, size: int) -> Column:

@@ -13,9 +13,25 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import matches, or_empty
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.operators.overall import small_table
-from tallyworks.operators.rewriting import Rule, rewrite
-from tallyworks.plans.source_code import pieces as c
-from tallyworks.plans.source_code.rewrite import EMPTY_CHARACTER, INCLUDE_RULES, STATEMENT_RULES, UPPER_CASE_EXEC
+from tallyworks.operators.rewriting import Rule, Within, rewrite
+from tallyworks.plans.source_code.pieces import (
+    BLOCK_COMMENT,
+    LINE_COMMENT,
+    LITERAL,
+    OLD_STYLE_HEADING,
+    cut_into_pieces,
+    join_pieces,
+    resolve_conditionals,
+    so_far,
+    with_structure,
+)
+from tallyworks.plans.source_code.rewrite import (
+    EMPTY_CHARACTER,
+    INCLUDE_RULES,
+    SQL_STATEMENT,
+    STATEMENT_RULES,
+    UPPER_CASE_EXEC,
+)
 from tallyworks.plans.source_code.scans import host_variables
 from tallyworks.plans.source_code.tree import read_sources, readable, write_sources
 from tallyworks.registry import job
@@ -41,12 +57,20 @@ _TEXT_RULES = (
     ),
 )
 
+_EMBEDDED_RULES = (
+    *STATEMENT_RULES,
+    *INCLUDE_RULES,
+    Within(SQL_STATEMENT, [Rule(rf"({LITERAL})|(?<=[\s=(,])(:)\s+(?=\w)", "$1$2")]),
+    Rule(r"(?m)^[ \t]*#define[ \t]+((?:[^\n]*\\\n)++[^\n]*)", "EXEC SQL DEFINE $1;"),
+)
+
 _HEADING = r"(?s)\A([\w\s*]*?(\w++)\s*+)\((.*)\)\s*\{\z"
 _DECLARATION = r"\A(?!(?:return|goto|else|do|case|typedef|EXEC)\b)\w++[\s*]++\w[\w\s*]*+[,;=\[]"
 _DECLARED_NAME = r"(?:\A|,)[\w\s*]*?(\w++)\s*+(?=[,;=\[]|\z)"
 _CALLED_NAME = r"(?<!\w)(\w++)\s*+\("
 _DEFINED_MACRO = r"#\s*define\s+([A-Za-z_]\w*)"
 _STRUCT_OPENING = r"\A(?:typedef\s+)?struct\b[\w\s]*\{\z"
+_ADJOINING_SECTIONS = rf"{END_DECLARE}\s*{BEGIN_DECLARE}\s*"
 _COUNTERS = ("n_conditionals", "n_includes", "n_declared", "n_prototypes")
 
 
@@ -65,22 +89,22 @@ def _declared_name(declarator: Column) -> Column:
 def _rewrite_texts(sources: DataFrame) -> DataFrame:
     """The changes that need no structure; those to SQL statements are for .pc files only."""
     general = rewrite(sources, "text", _TEXT_RULES).withColumn("embedded", F.when(_has_extension("pc"), F.col("text")))
-    rewritten = rewrite(general, "embedded", [*STATEMENT_RULES, *INCLUDE_RULES])
+    rewritten = rewrite(general, "embedded", _EMBEDDED_RULES)
     return rewritten.select("file_id", "file_path", F.coalesce("embedded", "text").alias("text"))
 
 
 def _tidy_statements(pieces: DataFrame) -> DataFrame:
     """Drop line comments inside SQL, and move the parameter types of old-style headings into the brackets."""
-    start, names, types = (F.regexp_extract("code", rf"\A{c.OLD_STYLE_HEADING}", group) for group in (1, 2, 3))
+    start, names, types = (F.regexp_extract("code", rf"\A{OLD_STYLE_HEADING}", group) for group in (1, 2, 3))
 
     def typed(name: Column) -> Column:
         declarations = F.filter(F.split(types, ";"), lambda entry: _declared_name(entry) == _stripped(name))
         return _stripped(F.get(declarations, 0))
 
     parameters = F.transform(F.split(names, ","), typed)
-    is_old = (F.col("depth") == 0) & matches(F.col("code"), c.OLD_STYLE_HEADING) & F.forall(parameters, F.isnotnull)
+    is_old = (F.col("depth") == 0) & matches(F.col("code"), OLD_STYLE_HEADING) & F.forall(parameters, F.isnotnull)
     modern = F.when(is_old, F.format_string("%s(%s)\n{", start, F.array_join(parameters, ", ")))
-    uncommented = F.regexp_replace("text", f"({c.BLOCK_COMMENT}|{c.LITERAL})|{c.LINE_COMMENT}", "$1")
+    uncommented = F.regexp_replace("text", f"({BLOCK_COMMENT}|{LITERAL})|{LINE_COMMENT}", "$1")
     in_sql = F.when(F.col("code").rlike(r"\AEXEC\s+SQL"), uncommented)
     updates = {"text": F.coalesce("modern", in_sql, "text"), "code": F.coalesce("modern", "code")}
     return pieces.withColumn("modern", modern).withColumns(updates).drop("modern")
@@ -151,7 +175,7 @@ def _declare_in_place(pieces: DataFrame) -> DataFrame:
     """Put a declare section around host variables, and around struct types where SQL can see them."""
     code = F.col("code")
     border = F.regexp_extract("code", r"\AEXEC\s+SQL\s+(BEGIN|END)\s+DECLARE", 1)
-    is_free = ~F.last(F.nullif(border, F.lit("")), ignorenulls=True).over(c.so_far()).eqNullSafe("BEGIN")
+    is_free = ~F.last(F.nullif(border, F.lit("")), ignorenulls=True).over(so_far()).eqNullSafe("BEGIN")
     is_variable = is_free & (F.col("function") == "") & F.col("hosts").isNotNull()
 
     at_top = is_free & (F.col("depth") == 0) & (_has_extension("pc") | F.col("is_sql_header"))
@@ -201,7 +225,7 @@ def convert_sources(
     holds_sql = F.col("file_path").isin(*sql_headers) | F.col("text").rlike(r"EXEC\s+SQL")
     flagged = prepared.withColumn("is_sql_header", _has_extension("h") & holds_sql)
 
-    pieces = c.with_structure(c.resolve_conditionals(c.cut_into_pieces(flagged), macros))
+    pieces = with_structure(resolve_conditionals(cut_into_pieces(flagged), macros))
     headers = flagged.where("is_sql_header").selectExpr("file_path AS header")
     pieces = _convert_includes(_tidy_statements(pieces), headers)
     heading = F.when(F.col("depth") == 0, F.col("code")).otherwise("")
@@ -209,7 +233,8 @@ def convert_sources(
     pieces = checkpoint(pieces.withColumns(parts))
 
     declared = _declare_in_place(_declare_parameters(_with_host_variables(pieces)))
-    return c.join_pieces(_add_prototypes(declared, pieces), *_COUNTERS)
+    files = join_pieces(_add_prototypes(declared, pieces), *_COUNTERS)
+    return files.withColumn("text", F.regexp_replace("text", _ADJOINING_SECTIONS, ""))
 
 
 @job

@@ -82,6 +82,8 @@ def resolve_conditionals(pieces: DataFrame, macros: DataFrame) -> DataFrame:
     )
     live = decided.withColumn("dead", F.sum(dead_branches).over(so_far()) - dead_branches).where("dead = 0")
     erased = {name: F.expr(f"if(holds IS NULL, {name}, '')") for name in ("text", "code")}
+    without_own_line = F.regexp_replace("lead", r"\n[ \t]*+\z", "")
+    erased["lead"] = F.when(F.col("holds").isNull(), F.col("lead")).otherwise(without_own_line)
     resolved = F.expr("int(keyword = 'if' AND holds IS NOT NULL) AS n_conditionals")
     return live.withColumns(erased).select(*pieces.columns, resolved)
 

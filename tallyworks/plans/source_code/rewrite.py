@@ -10,12 +10,11 @@ from tallyworks.workspace import checkpoint, fresh_folder
 EMPTY_CHARACTER = Rule(r"=\s*''", "= 0 /*ESQL*/")
 UPPER_CASE_EXEC = Rule(r"exec\s+sql", "EXEC SQL")
 
+SQL_STATEMENT = r"EXEC\s+SQL[^;]++;"
+
 # What the target database's precompiler spells differently.
 STATEMENT_RULES = (
-    Within(
-        r"EXEC\s+SQL[^;]++;",
-        [Rule(r"(?<!\s)\s*+(?:from\s*dual|FROM\s*DUAL)", " "), Rule("(into|INTO):", "$1 :")],
-    ),
+    Within(SQL_STATEMENT, [Rule(r"(?<!\s)\s*+(?:from\s*dual|FROM\s*DUAL)", " "), Rule("(into|INTO):", "$1 :")]),
     Rule(r"EXEC\s+SQL\s+(?:delete|DELETE)\s+(?!(?:from|FROM)(?!\w))(?=\w)", "EXEC SQL DELETE FROM "),
 )
 INCLUDE_RULES = (

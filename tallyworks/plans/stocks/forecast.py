@@ -13,34 +13,34 @@ from tallyworks.plans.stocks.bars import daily_bars
 from tallyworks.registry import job
 from tallyworks.workspace import checkpoint
 
-PREDICTORS = ("open_price", "high_price", "low_price", "volume")
+PRICES = ("open_price", "high_price", "low_price")
+PREDICTORS = (*PRICES, "volume")
+
+_KEYS = ("code", "tran_date")
 
 
 def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int) -> DataFrame:
     """``bars`` with ``is_test`` and, for the test bars, a ``prediction`` from a forest grown on the others.
 
     One forest serves all stocks. Trees can only output levels that they have seen, so the forest
-    learns the close as an offset from the middle of the day's range; its splits then go into the
-    shape of the day rather than into telling cheap stocks from dear ones.
+    learns the close as an offset from the median of the other three prices, which one bad price
+    cannot upset. Its splits then go into the shape of the day rather than into telling cheap stocks
+    from dear ones.
     """
-    middle = (F.col("high_price") + F.col("low_price")) / 2
-    prepared = bars.withColumns(
-        {
-            "is_test": random_share(["code", "tran_date"], test_share, seed),
-            "open_offset": F.col("open_price") - middle,
-            "close_offset": F.col("close_price") - middle,
-        }
-    )
+    levelled = bars.withColumn("level", F.sort_array(F.array(*PRICES))[1])
+    offsets = {f"{price}_offset": F.col(price) - F.col("level") for price in PRICES}
+    target = {"label": F.col("close_price") - F.col("level"), "is_test": random_share(_KEYS, test_share, seed)}
     # Bagging depends on where each row lies, so that is fixed to make reruns agree.
-    prepared = checkpoint(spread_by(prepared, "tran_date", "code").sortWithinPartitions("code", "tran_date"))
-    assembled = VectorAssembler(inputCols=[*PREDICTORS, "open_offset"], outputCol="features").transform(prepared)
+    prepared = levelled.withColumns(offsets | target).withColumn("place", F.xxhash64(*_KEYS))
+    prepared = checkpoint(spread_by(prepared, "place").sortWithinPartitions("place", *_KEYS))
+    assembled = VectorAssembler(inputCols=[*offsets, "volume"], outputCol="features").transform(prepared)
     training, tested = assembled.where("NOT is_test"), assembled.where("is_test")
 
     if training.isEmpty():
-        predicted = tested.withColumn("prediction", middle)
+        predicted = tested.withColumn("prediction", F.col("level"))
     else:
-        forest = RandomForestRegressor(labelCol="close_offset", numTrees=n_trees, seed=seed).fit(training)
-        predicted = forest.transform(tested).withColumn("prediction", middle + F.col("prediction"))
+        forest = RandomForestRegressor(numTrees=n_trees, seed=seed).fit(training)
+        predicted = forest.transform(tested).withColumn("prediction", F.col("level") + F.col("prediction"))
     kept = [*bars.columns, "is_test"]
     return predicted.select(*kept, "prediction").unionByName(training.select(*kept), allowMissingColumns=True)
 

@@ -1,6 +1,7 @@
 """Live views of host metrics. Late samples always count, and a sample polled twice counts once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,15 @@ def follow_windows(samples: DataFrame, table: KeyedTable, max_delay: str | None
     return upsert_into(windows.withColumns(borders), table)
 
 
+def safe_delay(samples: DataFrame) -> str | None:
+    """A ``max_delay`` under which none of these samples is too late when they come in order of arrival."""
+    sampled = to_unix_seconds(F.col("ctime"))
+    delay = to_unix_seconds(F.col("stored_at")) - sampled
+    earliest, spread = samples.agg(F.min(sampled), F.max(delay) - F.min(delay)).first()
+    # A watermark starts at 1970 and would pass over anything older.
+    return f"{spread + 1} seconds" if earliest and earliest > 0 else None
+
+
 def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each cluster's master load and the mean load of its other hosts for every tick.
 
@@ -126,7 +136,8 @@ def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = N
 @job
 def stream_host_sliding_window(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the samples into each host's CPU load over five-minute windows that start every minute."""
-    return _replay_metrics(spark, data_dir, ["cpu_user"], follow_windows, window_table, store)
+    follow = partial(follow_windows, max_delay=safe_delay(read_table(spark, data_dir, "host_metrics")))
+    return _replay_metrics(spark, data_dir, ["cpu_user"], follow, window_table, store)
 
 
 @job

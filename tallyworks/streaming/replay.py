@@ -49,22 +49,26 @@ def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_de
             rows.where(arrival.between(start, end - 1)).write.parquet(f"{landing.path}/{number}", "overwrite")
             landing.mark(f"{number}/{_DELIVERED}")
         writer = follow(arriving_files(spark, landing.path, rows.schema))
-        with _state_partitions(spark, math.ceil(n_rows / ROWS_PER_STATE_PARTITION)):
+        with _sized_for(spark, n_rows):
             query = catch_up(writer, f"{folder}/checkpoint")
         query.awaitTermination()
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, enough: int) -> Iterator[None]:
-    """Queries started in here get no more shuffle partitions than are enough.
+def _sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Settings for the queries started in here, which copy them from the session.
 
-    A query copies the number from the session when it starts. Its partitions are never merged, and
-    each one commits files for every batch, however little it holds.
+    A stream's partitions are never merged, and each commits files for every batch, however little
+    it holds. So a replay gets no more partitions than its rows need, and no batches without rows.
     """
     with _STARTING:
-        configured = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", min(configured, enough))
+        enough = min(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+        settings = {"spark.sql.shuffle.partitions": enough, "spark.sql.streaming.noDataMicroBatches.enabled": False}
+        originals = {name: spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", configured)
+            for name, value in originals.items():
+                spark.conf.set(name, value)

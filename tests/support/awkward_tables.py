@@ -95,7 +95,7 @@ class _Maker(random.Random):
                 "y_curve": round(8 * abs(x0 - 0.4) + self.random(), 1),
             }
             labels = {
-                "outcome": self.mostly(1 if x1 + self.gauss(0, 1) > 0 else -1, None, 0),
+                "outcome": self.mostly(1 if x1 + self.gauss(0, 1) > 0 else -1, None, 0, -(2**31)),
                 "category": self.mostly(self.randint(1, 3), None),
             }
             row = {name: self.mostly(value, *UNUSABLE, share=0.02) for name, value in row.items()} | labels

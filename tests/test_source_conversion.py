@@ -24,8 +24,8 @@ CASES = {
     "locals.pc": (
         "int f(long id, char name[], int other) { int a, b = 1; char c[2] = {0}; int unused;\n"
         "EXEC SQL SELECT '}:unused' INTO :b, :c FROM DUAL // why\nWHERE x = :id AND y = :name; return b; }",
-        f"int f(long id_in, char *name_in, int other) {{ {BEGIN} long id = id_in; char *name = name_in; {END} "
-        f"{BEGIN} int a, b = 1; {END} {BEGIN} char c[2] = {{0}}; {END} int unused; "
+        f"int f(long id_in, char *name_in, int other) {{ {BEGIN} long id = id_in; char *name = name_in; "
+        f"int a, b = 1; char c[2] = {{0}}; {END} int unused; "
         "EXEC SQL SELECT '}:unused' INTO :b, :c WHERE x = :id AND y = :name; return b; }",
     ),
     "scopes.pc": (
@@ -34,6 +34,10 @@ CASES = {
         f"int g() {{ {BEGIN} int n; {END} EXEC SQL fetch c into :n, :total; }}",
     ),
     "declared.pc": (f"int f() {{ {BEGIN} int n; {END} EXEC SQL FETCH c INTO :n; }}", UNCHANGED),
+    "spelling.pc": (
+        "#define SHORT 1\n#define LONG a, \\\n b\nEXEC SQL CALL f(: a, ' : b');",
+        "#define SHORT 1 EXEC SQL DEFINE LONG a, \\ b; EXEC SQL CALL f(:a, ' : b');",
+    ),
     "types.pc": (
         "typedef struct { int a; } row; int plain; struct pair { int b; };",
         f"{BEGIN} typedef struct {{ int a; }} row; {END} int plain; {BEGIN} struct pair {{ int b; }}; {END}",
