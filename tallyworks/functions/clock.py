@@ -20,7 +20,16 @@ def from_unix_seconds(seconds: Column) -> Column:
 
 def to_unix_seconds(moment: Column) -> Column:
     """The whole Unix seconds of a UTC clock time."""
-    return F.floor((moment - wall_clock(_EPOCH)).cast("decimal(18, 6)")).cast("long")
+    return F.floor(_exact_seconds(moment)).cast("long")
+
+
+def to_unix_micros(moment: Column) -> Column:
+    """The microseconds from 1970 to a UTC clock time."""
+    return (_exact_seconds(moment) * 1_000_000).cast("long")
+
+
+def _exact_seconds(moment: Column) -> Column:
+    return (moment - wall_clock(_EPOCH)).cast("decimal(18, 6)")
 
 
 def day_text(moment: Column) -> Column:

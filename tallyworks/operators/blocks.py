@@ -49,7 +49,7 @@ def cogroup_in_blocks(
             return pa.table({})
         return compute(left_rows.drop_columns(keys[1:]), right_rows.drop_columns(keys[1:]))
 
-    left_groups, right_groups = (spread_by(side, *keys).groupBy(*keys) for side in (left, right))
+    left_groups, right_groups = (spread_by(side, *keys, n_rows=all_left).groupBy(*keys) for side in (left, right))
     return left_groups.cogroup(right_groups).applyInArrow(compute_pair, schema)
 
 

@@ -51,10 +51,10 @@ def all_stumps(rows: DataFrame, features: Sequence[str], label: str, n_steps: in
     thresholds = _thresholds(rows, features, n_steps)
     if thresholds is None:
         return []
-    weights = _weigh(_count_cells(rows, features, label, thresholds), np.zeros((len(features), n_steps + 3)))
+    paired = _weigh(_count_cells(rows, features, label, thresholds), np.zeros((len(features), n_steps + 3)))
     return [
         (features[feature], cut - 1, SIDES[side], thresholds[feature, cut], error)
-        for (feature, cut, side), error in np.ndenumerate(_stump_errors(weights[:, 0].sum(axis=1)))
+        for (feature, cut, side), error in np.ndenumerate(_stump_errors(_per_feature(paired)))
     ]
 
 
@@ -78,24 +78,39 @@ def boost_stumps(
     scores = [np.zeros((len(features), n_steps + 3))]
     stumps: list[Stump] = []
     while len(stumps) < max_rounds:
-        weights, feature, votes = _weigh(cells, scores[-1]), 0, np.zeros(n_steps + 3)
-        # A single wrong row weighs at least 1.
-        if weights[:, 0, :, 0].sum() < 1:
+        paired = _weigh(cells, scores[-1])
+        weights = _per_feature(paired)
+        # A single wrong row would weigh 1 or more.
+        if weights[:, 0].sum() < 1:
             break
         for _ in range(min(2, max_rounds - len(stumps))):
-            errors = _stump_errors(np.einsum("cb,cbgd->cgd", np.exp([votes, -votes]), weights[:, feature]))
-            feature, cut, side = np.unravel_index(np.argmax(errors <= errors.min() + _TIE), errors.shape)
-            error = float(errors[feature, cut, side])
-            alpha = math.log((1 - error) / max(error, _LEAST_ERROR)) / 2
-            stumps.append(Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error))
-            votes = np.where(np.arange(len(votes)) > cut, 1, -1) * stumps[-1].vote_above
-            scores.append(scores[-1] + np.outer(np.arange(len(features)) == feature, votes))
+            stump, feature, votes = _best_stump(weights, features, thresholds)
+            stumps.append(stump)
+            scores.append(scores[-1].copy())
+            scores[-1][feature] += votes
+            weights = _per_feature(paired, feature, votes)
 
     rates = _error_rates(cells, np.array(scores[1:]))
     needed = rates.index(0) + 1 if 0 in rates else len(rates)
     return [replace(stump, training_error=rate) for stump, rate in zip(stumps, rates[:needed])]
 
 
+def _per_feature(paired: np.ndarray, feature: int = 0, votes: np.ndarray | float = 0.0) -> np.ndarray:
+    """Weights by class, feature and bin, once one more stump has cast ``votes`` on the bins of ``feature``."""
+    factors = np.exp([votes, -votes]).reshape(2, -1, 1, 1)
+    return (paired[:, feature] * factors).sum(axis=1)
+
+
+def _best_stump(weights: np.ndarray, features: Sequence[str], thresholds: np.ndarray) -> tuple[Stump, int, np.ndarray]:
+    """The first stump of least weighted error, its feature's index, and its vote for each bin."""
+    errors = _stump_errors(weights)
+    feature, cut, side = np.unravel_index(np.argmax(errors <= errors.min() + _TIE), errors.shape)
+    error = float(errors[feature, cut, side])
+    alpha = math.log((1 - error) / max(error, _LEAST_ERROR)) / 2
+    stump = Stump(features[feature], float(thresholds[feature, cut]), SIDES[side], alpha, error)
+    return stump, feature, np.where(np.arange(weights.shape[2]) > cut, stump.vote_above, -stump.vote_above)
+
+
 def _thresholds(rows: DataFrame, features: Sequence[str], n_steps: int) -> np.ndarray | None:
     extents = rows.selectExpr(*(f"array(min(`{name}`), max(`{name}`))" for name in features)).first()
     if None in extents[0]:

@@ -114,7 +114,9 @@ def fp_growth(baskets: Baskets) -> DataFrame:
     """The same as `apriori`, in two passes and without candidates; for low thresholds."""
     # MLlib wants a share and rounds it up to a count; half a basket less is safe from rounding.
     share = max(baskets.min_count - 0.5, 0) / max(baskets.table.count(), baskets.min_count, 1)
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.table.sparkSession))
+    # The search is shared out by item.
+    n_partitions = min(shuffle_partitions(baskets.table.sparkSession), max(baskets.frequent_items.n_rows, 1))
+    miner = FPGrowth(minSupport=share, numPartitions=n_partitions)
     return miner.fit(baskets.table).freqItemsets.selectExpr("sort_array(items) AS item_ids", "freq AS n_baskets")
 
 

@@ -52,24 +52,24 @@ def grow_tree(
     growth = _Growth(list(features), leaf, limits)
     points = checkpoint(_merge_rows(rows, features, leaf.regressors, target))
     width = len(leaf.regressors) + 1
-    n_points, *origin = points.selectExpr("count(*)", *(f"coalesce(avg(z[{at}]), 0)" for at in range(width))).first()
-    block_points = min(max(n_points // 3, MIN_BLOCK_POINTS), task_points)
+    n_total, *origin = points.selectExpr("count(*)", *(f"coalesce(avg(z[{at}]), 0)" for at in range(width))).first()
+    block_points = min(max(n_total // 3, MIN_BLOCK_POINTS), task_points)
 
-    points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_points)})
+    points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_total)})
     is_small = F.col("n_points") <= block_points
-    crown, small = [], [points.where(is_small)]
-    while n_points > block_points:
-        splits = growth.split_shared(points, one_task_per_feature=n_points <= task_points)
+    crown, small, largest = [], [points.where(is_small)], n_total
+    while largest > block_points:
+        splits = growth.split_shared(points, one_task_per_feature=largest <= task_points)
         level = Lookup(splits, ["node_path"], largest=F.max(F.array_max("sides.n_points")))
         crown.append(level)
-        n_points = level.totals["largest"] or 0
+        largest = level.totals["largest"] or 0
         moved = _descend(points, level)
-        if n_points > block_points:
+        if largest > block_points:
             moved = stage(moved)
         small.append(moved.where(is_small))
         points = moved.where(~is_small)
 
-    blocks = spread_by(reduce(DataFrame.unionByName, small).drop("origin", "n_points"), "node_path")
+    blocks = spread_by(reduce(DataFrame.unionByName, small).drop("origin", "n_points"), "node_path", n_rows=n_total)
     schema = from_arrow_schema(NODE_SCHEMA)
     nodes = blocks.groupBy("node_path").applyInArrow(lambda block: growth.grow_block(block), schema)
     nodes = reduce(DataFrame.union, (level.table.drop("sides") for level in crown), nodes)
@@ -121,7 +121,7 @@ class _Growth:
             *(F.expr(f"sum({term}) AS {name}") for term, name in zip(terms, names)),
         )
         summed = scan(
-            spread_by(values, "node_path", "feature_no") if one_task_per_feature else values,
+            values,
             ["node_path", "feature_no"],
             ["threshold"],
             small_groups=one_task_per_feature,

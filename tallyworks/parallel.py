@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_PARTITION_ROWS = 20_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,13 +20,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     """Shuffle on ``keys`` ahead of costly work per group.
 
     Adaptive execution merges partitions by their size in bytes, which says little about such work;
-    naming the number of partitions keeps them apart.
+    naming the number of partitions keeps them apart. Knowing ``n_rows`` avoids nearly empty ones.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    if n_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_partitions = min(n_partitions, max(cores, n_rows // _PARTITION_ROWS))
+    return rows.repartition(n_partitions, *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,6 @@ def host_trailing_window(spark: SparkSession, data_dir: str, seconds: int = 300)
     """Every host's gauges over the last ``seconds`` of data, with each cluster's time range and CPU peak."""
     metrics = read_table(spark, data_dir, "host_metrics").select("hostname", "ctime", "cluster_name", *GAUGES)
     now = metrics.agg(F.max("ctime")).first()[0]
-    # As a literal the border reaches the scan, which then skips all older row groups.
     recent = metrics.where(F.col("ctime") > wall_clock(now - timedelta(seconds=seconds))) if now else metrics
     axes = recent.groupBy("cluster_name").agg(
         F.min("ctime").alias("first_time"),

@@ -15,8 +15,9 @@ from tallyworks.workspace import fresh_folder
 FIRST_SYNC_POINT = datetime(2024, 1, 1)
 PURGED_MONTHS_BACK = (2, 3)
 
+# The day is stored too, since Spark skips Parquet row groups by a date but not by a timestamp_ntz.
 ARCHIVE_SCHEMA = """msg_id long, received_at timestamp_ntz, sender string, receiver string, copy_to string,
-    title string, body string, attach_filenames string"""
+    title string, body string, attach_filenames string, received_on date"""
 
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
@@ -52,9 +53,12 @@ def archive_mail(messages: DataFrame, store: str, first_sync_point: datetime = F
 
     sync_point = sync_points.read().agg(F.max("synced_to")).first()[0] or first_sync_point
     is_new = F.col("received_at") > wall_clock(sync_point)
-    archive.insert_absent(flatten_messages(messages.where(is_new)).dropDuplicates(["msg_id"]), ["msg_id"], among=is_new)
-    sync_points.append(archive.read().where(is_new).agg(F.max("received_at").alias("synced_to")).dropna())
-    return archive.read()
+    new = flatten_messages(messages.where(is_new)).dropDuplicates(["msg_id"])
+    is_recent = F.col("received_on") >= sync_point.date()
+    archive.insert_absent(new.withColumn("received_on", F.col("received_at").cast("date")), ["msg_id"], among=is_recent)
+    latest = archive.read().where(is_recent & is_new).agg(F.max("received_at").alias("synced_to"))
+    sync_points.append(latest.dropna())
+    return archive.read().drop("received_on")
 
 
 @job

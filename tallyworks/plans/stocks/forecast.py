@@ -30,9 +30,9 @@ def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int)
     levelled = bars.withColumn("level", F.sort_array(F.array(*PRICES))[1])
     offsets = {f"{price}_offset": F.col(price) - F.col("level") for price in PRICES}
     target = {"label": F.col("close_price") - F.col("level"), "is_test": random_share(_KEYS, test_share, seed)}
+    prepared = checkpoint(levelled.withColumns(offsets | target).withColumn("place", F.xxhash64(*_KEYS)))
     # Bagging depends on where each row lies, so that is fixed to make reruns agree.
-    prepared = levelled.withColumns(offsets | target).withColumn("place", F.xxhash64(*_KEYS))
-    prepared = checkpoint(spread_by(prepared, "place").sortWithinPartitions("place", *_KEYS))
+    prepared = checkpoint(spread_by(prepared, "place", n_rows=prepared.count()).sortWithinPartitions("place", *_KEYS))
     assembled = VectorAssembler(inputCols=[*offsets, "volume"], outputCol="features").transform(prepared)
     training, tested = assembled.where("NOT is_test"), assembled.where("is_test")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks.functions.clock import from_unix_seconds, to_unix_seconds
+from tallyworks.functions.clock import from_unix_seconds, to_unix_micros, to_unix_seconds
 from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.keyed import last_per_key
 from tallyworks.plans.hosts.load import GAUGES
@@ -25,7 +25,8 @@ SNAPSHOT_SCHEMA = """hostname string, ctime timestamp_ntz, cluster_name string,
     mem_used long, mem_actual_used long, mem_actual_free long, cpu_sys double, cpu_user double, cpu_idle double"""
 WINDOW_SCHEMA = """hostname string, window_start timestamp_ntz, window_end timestamp_ntz, n_samples long,
     avg_cpu_user double, max_cpu_user double"""
-TICK_SCHEMA = """cluster_name string, tick timestamp_ntz, master_cpu double, segment_avg_cpu double,
+# A stored tick is in Unix seconds: Spark skips Parquet row groups by a number, but not by a timestamp_ntz.
+TICK_SCHEMA = """cluster_name string, tick long, master_cpu double, segment_avg_cpu double,
     hosts array<struct<hostname: string, ctime: timestamp_ntz, is_master: boolean, cpu_user: double>>"""
 
 
@@ -88,7 +89,7 @@ def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     members = ["hostname", "ctime", "is_master", "cpu_user"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        first, last = batch.agg(F.min("tick").cast("string"), F.max("tick").cast("string")).first()
+        first, last = batch.agg(F.min("tick"), F.max("tick")).first()
         if first is None:
             return
         nearby = table.read().where(F.col("tick").between(first, last))
@@ -106,7 +107,7 @@ def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
         table.upsert(ticks)
 
     seconds = to_unix_seconds(F.col("ctime"))
-    tick = from_unix_seconds(seconds - F.pmod(seconds, TICK_SECONDS))
+    tick = seconds - F.pmod(seconds, TICK_SECONDS)
     ticked = samples.where(is_finite("cpu_user")).select("cluster_name", tick.alias("tick"), *members)
     return ticked.writeStream.foreachBatch(merge)
 
@@ -122,7 +123,7 @@ def _replay_metrics(
     store = store or fresh_folder(spark, "host-stream")
     table = open_table(spark, f"{store}/table")
     metrics = read_table(spark, data_dir, "host_metrics").select("hostname", "ctime", "stored_at", *columns)
-    replay(metrics, to_unix_seconds(F.col("stored_at")), lambda samples: follow(samples, table), store)
+    replay(metrics, to_unix_micros(F.col("stored_at")), lambda samples: follow(samples, table), store)
     return table.read()
 
 
@@ -134,9 +135,16 @@ def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = N
 
 
 @job
-def stream_host_sliding_window(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stream the samples into each host's CPU load over five-minute windows that start every minute."""
-    follow = partial(follow_windows, max_delay=safe_delay(read_table(spark, data_dir, "host_metrics")))
+def stream_host_sliding_window(
+    spark: SparkSession, data_dir: str, store: str | None = None, max_delay: str | None = None
+) -> DataFrame:
+    """Stream the samples into each host's CPU load over five-minute windows that start every minute.
+
+    Without a ``store`` no further samples can follow, so a ``max_delay`` that loses none is measured.
+    """
+    if not store and not max_delay:
+        max_delay = safe_delay(read_table(spark, data_dir, "host_metrics"))
+    follow = partial(follow_windows, max_delay=max_delay)
     return _replay_metrics(spark, data_dir, ["cpu_user"], follow, window_table, store)
 
 
@@ -146,4 +154,4 @@ def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = N
     ticks = _replay_metrics(spark, data_dir, ["cluster_name", "is_master", "cpu_user"], follow_ticks, tick_table, store)
     segments = F.filter("hosts", lambda host: ~host["is_master"])
     lists = {"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}
-    return ticks.withColumns(lists).drop("hosts")
+    return ticks.withColumn("tick", from_unix_seconds(F.col("tick"))).withColumns(lists).drop("hosts")

@@ -1,6 +1,5 @@
 """Feeding a table to a streaming job in order of arrival, as for a backfill."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,7 +15,7 @@ from tallyworks.sources.filesystem import Folder
 DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 50_000
 
-_DELIVERED = "_DELIVERED"
+_DELIVERED_TO = "_DELIVERED_TO_"
 _STARTING = threading.Lock()
 
 Follower = Callable[[DataFrame], DataStreamWriter]
@@ -33,26 +32,38 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_deliveries: int = DELIVERIES) -> None:
-    """Deliver ``rows`` in ranges of the whole number ``arrival``, letting the stream catch up after each.
+    """Deliver ``rows`` in equally full ranges of the whole number ``arrival``; the stream catches up after each.
 
-    Batches therefore come in order of arrival, however many files a delivery has. Run again on the
-    same rows and ``folder``, it resumes: finished deliveries are not repeated.
+    Batches therefore come in order of arrival, however many files a delivery has. Each finished
+    delivery is marked with the end of its range, so a later run on the same ``folder`` carries on
+    from there, whether the last one was stopped or the table has grown since.
     """
     spark = rows.sparkSession
     landing = Folder(spark, f"{folder}/landing")
-    first, last, n_rows = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
-    if not n_rows:
-        return
-    starts = sorted({first + (last + 1 - first) * number // n_deliveries for number in range(n_deliveries + 1)})
-    for number, (start, end) in enumerate(zip(starts, starts[1:])):
-        if not landing.exists(f"{number}/{_DELIVERED}"):
-            rows.where(arrival.between(start, end - 1)).write.parquet(f"{landing.path}/{number}", "overwrite")
-            landing.mark(f"{number}/{_DELIVERED}")
+    delivered = sorted(int(marker.partition(_DELIVERED_TO)[2]) for marker in landing.find(f"*/{_DELIVERED_TO}*"))
+
+    def undelivered() -> DataFrame:
+        return rows.where(arrival > delivered[-1]) if delivered else rows
+
+    shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
+    measures = F.percentile_approx(arrival, shares, accuracy=100), F.max(arrival), F.count("*")
+    cuts, last, n_rows = undelivered().agg(*measures).first()
+
+    def consume() -> None:
         writer = follow(arriving_files(spark, landing.path, rows.schema))
         with _sized_for(spark, n_rows):
             query = catch_up(writer, f"{folder}/checkpoint")
         query.awaitTermination()
 
+    if delivered:
+        consume()
+    for end in sorted({last, *(cut for cut in cuts[:-1] if cut < last)}) if n_rows else []:
+        if not delivered or end > delivered[-1]:
+            undelivered().where(arrival <= end).write.parquet(f"{landing.path}/{len(delivered)}", "overwrite")
+            landing.mark(f"{len(delivered)}/{_DELIVERED_TO}{end}")
+            delivered.append(end)
+            consume()
+
 
 @contextmanager
 def _sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
@@ -62,7 +73,7 @@ def _sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
     it holds. So a replay gets no more partitions than its rows need, and no batches without rows.
     """
     with _STARTING:
-        enough = min(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+        enough = min(shuffle_partitions(spark), n_rows // ROWS_PER_STATE_PARTITION + 1)
         settings = {"spark.sql.shuffle.partitions": enough, "spark.sql.streaming.noDataMicroBatches.enabled": False}
         originals = {name: spark.conf.get(name) for name in settings}
         try:

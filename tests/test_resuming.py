@@ -80,6 +80,14 @@ def test_a_stop_between_storing_and_noting_progress(spark, tables, tmp_path, mon
         assert_right(job, job(spark, tables.path, store=str(tmp_path)).toArrow(), tables)
 
 
+def test_a_replay_carries_on_when_the_table_has_grown(spark, tables, tmp_path):
+    ratings = write_awkward_tables(tables).rows("ratings")
+    for part in ([row for row in ratings if row["line_no"] < 1_000], ratings):
+        beliefs = stream_rating_posterior(spark, tables.write("ratings", part).path, str(tmp_path))
+    assert_right(stream_rating_posterior, beliefs.toArrow(), tables)
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 6
+
+
 def test_windows_with_a_bounded_delay_still_count_late_samples_once(spark, tmp_path):
     table = hosts.window_table(spark, tmp_path / "table")
     for number, minutes in enumerate([[10, 30], [10, 11]]):
