@@ -17,6 +17,11 @@ ATTRIBUTES = rf"""(?:[^>=]++|={SPACE}*+(?:"[^"]*+"?|'[^']*+'?|[^ \t\n\f\r>]*+))*
 _MARKUP = re.compile(rf"{COMMENT}|<(/?)([a-z][^ \t\n\f\r/>]*+)({ATTRIBUTES})(>?)", re.I | re.S | re.A)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.A)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[0-9]+;?|#x[0-9a-f]+;?|([a-z0-9]++(?:;|(?!=))))", re.I | re.A)
+# Eight digits are already beyond Unicode; thousands of them would make int() give up.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# Browsers stop nesting here too, which keeps a page of unclosed tags from taking quadratic time.
+_MAX_DEPTH = 512
 
 # Element categories of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,7 +65,7 @@ def parse_html(markup: str) -> Element:
             _end_tag(open_elements, name.lower())
         elif (name := name.lower()) in _RAW_TEXT or name in _ESCAPABLE_TEXT:
             content = re.compile(rf".*?(?=</{name}{NAME_END}|\Z)", re.I | re.S).match(markup, position)
-            SubElement(open_elements[-1], name).text = content[0] if name in _RAW_TEXT else html.unescape(content[0])
+            SubElement(open_elements[-1], name).text = content[0] if name in _RAW_TEXT else decode_entities(content[0])
             position = content.end()
         else:
             _start_tag(open_elements, name, attributes)
@@ -68,11 +73,16 @@ def parse_html(markup: str) -> Element:
     return open_elements[0]
 
 
+def decode_entities(text: str) -> str:
+    """Text with its character references replaced, once."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _add_text(parent: Element, text: str) -> None:
     if text and len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + html.unescape(text)
+        parent[-1].tail = (parent[-1].tail or "") + decode_entities(text)
     elif text:
-        parent.text = (parent.text or "") + html.unescape(text)
+        parent.text = (parent.text or "") + decode_entities(text)
 
 
 def _start_tag(open_elements: list[Element], name: str, attributes: str) -> None:
@@ -93,13 +103,13 @@ def _start_tag(open_elements: list[Element], name: str, attributes: str) -> None
     element = Element(name) if name == "template" else SubElement(open_elements[-1], name)
     for key, *spellings in _ATTRIBUTE.findall(attributes):
         element.attrib.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(spellings)))
-    if name not in _VOID:
+    if name not in _VOID and len(open_elements) < _MAX_DEPTH:
         open_elements.append(element)
 
 
 def _attribute_entity(entity: re.Match) -> str:
     """Only whole names count in an attribute, so that a query string like ``&copy=1`` survives."""
-    return html.entities.html5.get(entity[1], entity[0]) if entity[1] else html.unescape(entity[0])
+    return html.entities.html5.get(entity[1], entity[0]) if entity[1] else decode_entities(entity[0])
 
 
 def _end_tag(open_elements: list[Element], name: str) -> None:

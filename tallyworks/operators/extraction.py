@@ -1,6 +1,5 @@
 """Pulling elements out of a column of HTML pages."""
 
-import html
 from collections.abc import Mapping
 from dataclasses import dataclass
 from xml.etree.ElementTree import Element
@@ -8,7 +7,7 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.html import ATTRIBUTES, COMMENT, NAME_END, SPACE, parse_html
+from tallyworks.functions.html import ATTRIBUTES, COMMENT, NAME_END, SPACE, decode_entities, parse_html
 from tallyworks.operators.per_row import map_values
 
 _OUTER_SPACE = " \t\n\f\r\N{NO-BREAK SPACE}"
@@ -79,4 +78,4 @@ def extract_title(pages: DataFrame, column: str) -> DataFrame:
     """
     # The match starts with the tag's closing bracket, which tells an empty title from none.
     found = pages.withColumn(column, F.regexp_extract(column, _TITLE, 2))
-    return map_values(found, column, lambda match: html.unescape(match[1:]) if match else None, "title", "string")
+    return map_values(found, column, lambda match: decode_entities(match[1:]) if match else None, "title", "string")

@@ -28,6 +28,8 @@ from tallyworks.workspace import checkpoint, stage
 MIN_BLOCK_POINTS = 1_024
 TASK_POINTS = 250_000
 
+_SHARED_DEPTHS = 2
+
 # Splits whose errors differ by no more than this are tied: the earlier feature wins, then the lower threshold.
 _TIE = 1e-9
 
@@ -53,23 +55,26 @@ def grow_tree(
     points = checkpoint(_merge_rows(rows, features, leaf.regressors, target))
     width = len(leaf.regressors) + 1
     n_total, *origin = points.selectExpr("count(*)", *(f"coalesce(avg(z[{at}]), 0)" for at in range(width))).first()
-    block_points = min(max(n_total // 3, MIN_BLOCK_POINTS), task_points)
+
+    def block_points(depth: int) -> int:
+        # Near the root, nodes that would fit one task are shared all the same, so that several blocks result.
+        fair_share = max(n_total // 3, MIN_BLOCK_POINTS)
+        return min(fair_share, task_points) if depth < _SHARED_DEPTHS else task_points
 
     points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_total)})
-    is_small = F.col("n_points") <= block_points
-    crown, small, largest = [], [points.where(is_small)], n_total
-    while largest > block_points:
+    crown, small, largest = [], [], n_total
+    while largest > block_points(len(crown)):
+        if crown:
+            is_small = F.col("n_points") <= block_points(len(crown))
+            points = stage(points)
+            small.append(points.where(is_small))
+            points = points.where(~is_small)
         splits = growth.split_shared(points, one_task_per_feature=largest <= task_points)
-        level = Lookup(splits, ["node_path"], largest=F.max(F.array_max("sides.n_points")))
-        crown.append(level)
-        largest = level.totals["largest"] or 0
-        moved = _descend(points, level)
-        if largest > block_points:
-            moved = stage(moved)
-        small.append(moved.where(is_small))
-        points = moved.where(~is_small)
-
-    blocks = spread_by(reduce(DataFrame.unionByName, small).drop("origin", "n_points"), "node_path", n_rows=n_total)
+        crown.append(Lookup(splits, ["node_path"], largest=F.max(F.array_max("sides.n_points"))))
+        points, largest = _descend(points, crown[-1]), crown[-1].totals["largest"] or 0
+
+    points = reduce(DataFrame.unionByName, small, points)
+    blocks = spread_by(points.drop("origin", "n_points"), "node_path", n_rows=n_total)
     schema = from_arrow_schema(NODE_SCHEMA)
     nodes = blocks.groupBy("node_path").applyInArrow(lambda block: growth.grow_block(block), schema)
     nodes = reduce(DataFrame.union, (level.table.drop("sides") for level in crown), nodes)

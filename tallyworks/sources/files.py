@@ -22,8 +22,8 @@ from tallyworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# A path with an empty, '.' or '..' segment or a NUL could leave the target folder or name no file.
-_UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
+# A path with an empty, '.', '..' or overlong segment or a NUL could leave the target folder or name no file.
+_UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|[^/]{256}|\x00"
 
 
 def landed_files(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:

@@ -73,7 +73,8 @@ def beta_posterior(tables):
         chances = np.exp(log_chances - log_chances.max(axis=1, keepdims=True))
         cum_p = [0.0, *(chances[:, a:].sum(axis=1) / chances.sum(axis=1)).tolist(), 1.0]
         weights = [point ** (a - 1) * (100 - point) ** (b - 1) for point in range(101)]
-        return [(point, a, b, weights[point] / sum(weights), cum_p[point]) for point in range(101)]
+        total = sum(weights)
+        return [(point, a, b, weights[point] / total, cum_p[point]) for point in range(101)]
 
     for item, rows in grouped(_used_ratings(tables), "item_id").items():
         likes = sum(row["rating"] >= 4 for row in rows)

@@ -31,6 +31,11 @@ def test_structure(markup, path, expected):
     assert ["".join(element.itertext()) for element in parse_html(markup).iterfind(path)] == expected
 
 
+def test_absurd_pages_neither_fail_nor_stall():
+    assert "".join(parse_html(f"&#{'9' * 5_000};&#{'0' * 5_000}65;").itertext()) == "\N{REPLACEMENT CHARACTER}A"
+    assert "".join(parse_html("<div>x" * 20_000).itertext()) == "x" * 20_000
+
+
 def test_attributes():
     link = parse_html("""<A CLASS = "a>b" class=c id=m hidden href='?x=1&amp;y&copy=2&#65;'>""")[0]
     assert link.attrib == {"class": "a>b", "id": "m", "hidden": "", "href": "?x=1&y&copy=2A"}
