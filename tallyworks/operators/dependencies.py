@@ -19,9 +19,9 @@ _ENDLESS = 2**40
 def dependency_levels(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Each node's ``level``: 1 without parents, else one more than its highest parent's.
 
-    ``edges`` has the distinct rows (graph, node, parent); a null parent only declares its node, and
+    ``edges`` has the rows (graph, node, parent); a null parent only declares its node, and
     every parent must be declared. The level is null on and behind a cycle. Graphs are counted
-    first: those within ``max_task_edges`` are walked inside a task, larger ones are contracted by
+    first: those within ``max_task_edges`` are walked inside a task, larger ones are shortened by
     joins that no single task has to hold.
     """
     edges = checkpoint(edges.select("graph", "node", "parent"))
@@ -29,7 +29,7 @@ def dependency_levels(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
     small = large.join(edges, "left_anti") if large.n_rows else edges
     schema = edges.select("graph", "node", F.lit(None).cast("long").alias("level")).schema
     levels = spread_by(small, "graph").groupBy("graph").applyInArrow(_walk, schema)
-    return levels.union(_contract(large.join(edges, "left_semi"))) if large.n_rows else levels
+    return levels.union(_jump_pointers(large.join(edges, "left_semi"))) if large.n_rows else levels
 
 
 def _walk(edges: pa.Table) -> pa.Table:
@@ -56,7 +56,7 @@ def _walk(edges: pa.Table) -> pa.Table:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _jump_pointers(edges: DataFrame) -> DataFrame:
     """Levels by pointer jumping.
 
     A row says that its node's level is at least its parent's plus ``steps``, or at least ``steps``

@@ -7,22 +7,26 @@ below is a transformation of the table of pieces, and so runs over the whole tre
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import matches, or_empty
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.operators.overall import small_table
 from tallyworks.operators.rewriting import Rule, Within, rewrite
+from tallyworks.plans.source_code.declarations import PLAIN_C_MACRO, add_declare_sections, merge_adjoining_sections
 from tallyworks.plans.source_code.pieces import (
     BLOCK_COMMENT,
     LINE_COMMENT,
     LITERAL,
     OLD_STYLE_HEADING,
     cut_into_pieces,
+    declared_name,
+    has_extension,
     join_pieces,
     resolve_conditionals,
-    so_far,
+    stripped,
+    with_headings,
     with_structure,
 )
 from tallyworks.plans.source_code.rewrite import (
@@ -37,58 +41,31 @@ from tallyworks.plans.source_code.tree import read_sources, readable, write_sour
 from tallyworks.registry import job
 from tallyworks.workspace import checkpoint, fresh_folder
 
-BEGIN_DECLARE = "EXEC SQL BEGIN DECLARE SECTION;"
-END_DECLARE = "EXEC SQL END DECLARE SECTION;"
-# Plain C files define this, so that a shared header can hide its SQL from them.
-PLAIN_C_MACRO = "__INCLUDE_IN_C__"
-
 # Headers that the target platform lacks, and headers that it needs spelt out for these uses.
 OBSOLETE_HEADERS = r"oci\.h|oraca\.h|sys/ldr\.h|sys/access\.h"
 NEEDED_HEADERS = {"sys/stat.h": r"struct\s+stat\b", "string.h": r"\bstrerror\s*\("}
 
-_TEXT_RULES = (
-    EMPTY_CHARACTER,
-    UPPER_CASE_EXEC,
-    Rule(rf"(?:#include\s+<(?:{OBSOLETE_HEADERS})>|EXEC\s+SQL\s+INCLUDE\s+oraca\s*;)[ \t]*\n?", ""),
-    Rule(r'(#include\s+")\./', "$1"),
-    *(
-        Rule(rf"(?s)\A(?=.*?{use})(?!.*?#include\s+<{header}>)(.*?#include\s+<[^\n]*\n)", f"$1#include <{header}>\n")
-        for header, use in NEEDED_HEADERS.items()
-    ),
-)
+_DROP_OBSOLETE = Rule(rf"(?:#include\s+<(?:{OBSOLETE_HEADERS})>|EXEC\s+SQL\s+INCLUDE\s+oraca\s*;)[ \t]*\n?", "")
+_DROP_OWN_FOLDER = Rule(r'(#include\s+")\./', "$1")
+# Where a file has the use but not the header, that goes after its first system header.
+_ADD_NEEDED = [
+    Rule(rf"(?s)\A(?=.*?{use})(?!.*?#include\s+<{header}>)(.*?#include\s+<[^\n]*\n)", f"$1#include <{header}>\n")
+    for header, use in NEEDED_HEADERS.items()
+]
+_ATTACH_COLONS = Within(SQL_STATEMENT, [Rule(rf"({LITERAL})|(?<=[\s=(,])(:)\s+(?=\w)", "$1$2")])
+_DEFINE_LONG_MACROS = Rule(r"(?m)^[ \t]*#define[ \t]+((?:[^\n]*\\\n)++[^\n]*)", "EXEC SQL DEFINE $1;")
 
-_EMBEDDED_RULES = (
-    *STATEMENT_RULES,
-    *INCLUDE_RULES,
-    Within(SQL_STATEMENT, [Rule(rf"({LITERAL})|(?<=[\s=(,])(:)\s+(?=\w)", "$1$2")]),
-    Rule(r"(?m)^[ \t]*#define[ \t]+((?:[^\n]*\\\n)++[^\n]*)", "EXEC SQL DEFINE $1;"),
-)
+_TEXT_RULES = (EMPTY_CHARACTER, UPPER_CASE_EXEC, _DROP_OBSOLETE, _DROP_OWN_FOLDER, *_ADD_NEEDED)
+_EMBEDDED_RULES = (*STATEMENT_RULES, *INCLUDE_RULES, _ATTACH_COLONS, _DEFINE_LONG_MACROS)
 
-_HEADING = r"(?s)\A([\w\s*]*?(\w++)\s*+)\((.*)\)\s*\{\z"
-_DECLARATION = r"\A(?!(?:return|goto|else|do|case|typedef|EXEC)\b)\w++[\s*]++\w[\w\s*]*+[,;=\[]"
-_DECLARED_NAME = r"(?:\A|,)[\w\s*]*?(\w++)\s*+(?=[,;=\[]|\z)"
 _CALLED_NAME = r"(?<!\w)(\w++)\s*+\("
 _DEFINED_MACRO = r"#\s*define\s+([A-Za-z_]\w*)"
-_STRUCT_OPENING = r"\A(?:typedef\s+)?struct\b[\w\s]*\{\z"
-_ADJOINING_SECTIONS = rf"{END_DECLARE}\s*{BEGIN_DECLARE}\s*"
 _COUNTERS = ("n_conditionals", "n_includes", "n_declared", "n_prototypes")
 
 
-def _has_extension(extension: str) -> Column:
-    return F.col("file_path").endswith(f".{extension}")
-
-
-def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\n"))
-
-
-def _declared_name(declarator: Column) -> Column:
-    return F.regexp_extract(declarator, _DECLARED_NAME, 1)
-
-
 def _rewrite_texts(sources: DataFrame) -> DataFrame:
     """The changes that need no structure; those to SQL statements are for .pc files only."""
-    general = rewrite(sources, "text", _TEXT_RULES).withColumn("embedded", F.when(_has_extension("pc"), F.col("text")))
+    general = rewrite(sources, "text", _TEXT_RULES).withColumn("embedded", F.when(has_extension("pc"), F.col("text")))
     rewritten = rewrite(general, "embedded", _EMBEDDED_RULES)
     return rewritten.select("file_id", "file_path", F.coalesce("embedded", "text").alias("text"))
 
@@ -98,8 +75,8 @@ def _tidy_statements(pieces: DataFrame) -> DataFrame:
     start, names, types = (F.regexp_extract("code", rf"\A{OLD_STYLE_HEADING}", group) for group in (1, 2, 3))
 
     def typed(name: Column) -> Column:
-        declarations = F.filter(F.split(types, ";"), lambda entry: _declared_name(entry) == _stripped(name))
-        return _stripped(F.get(declarations, 0))
+        declarations = F.filter(F.split(types, ";"), lambda entry: declared_name(entry) == stripped(name))
+        return stripped(F.get(declarations, 0))
 
     parameters = F.transform(F.split(names, ","), typed)
     is_old = (F.col("depth") == 0) & matches(F.col("code"), OLD_STYLE_HEADING) & F.forall(parameters, F.isnotnull)
@@ -123,80 +100,16 @@ def _convert_includes(pieces: DataFrame, sql_headers: DataFrame) -> DataFrame:
     through_sql = F.format_string('EXEC SQL INCLUDE "%s";', "included")
     text = (
         F.when(F.col("n_includes").isNull(), F.col("text"))
-        .when(_has_extension("pc"), through_sql)
-        .when(_has_extension("c"), F.format_string(f"#define {PLAIN_C_MACRO} TRUE\n%s", "text"))
+        .when(has_extension("pc"), through_sql)
+        .when(has_extension("c"), F.format_string(f"#define {PLAIN_C_MACRO} TRUE\n%s", "text"))
         .otherwise(F.format_string(f"#ifndef {PLAIN_C_MACRO}\n%s\n#else\n%s\n#endif", through_sql, "text"))
     )
     return found.withColumn("text", text).drop("included", "header")
 
 
-def _with_host_variables(pieces: DataFrame) -> DataFrame:
-    """Add ``hosts``: the variables that a heading or declaration introduces and that SQL in its scope uses."""
-    code = F.col("code")
-    declarators = F.when(F.col("function") != "", F.col("parameters")).when(code.rlike(_DECLARATION), code)
-    in_pc = pieces.where(_has_extension("pc"))
-    names = F.explode(F.regexp_extract_all(declarators, F.lit(_DECLARED_NAME))).alias("name")
-    declared = in_pc.select("file_id", "scope", "piece_no", names)
-
-    # A use can mean a variable of its own function or one of the whole file.
-    used = in_pc.select("file_id", "scope", F.explode(host_variables(code)).alias("name"))
-    used = used.withColumn("scope", F.expr("explode(array(scope, -1))")).distinct()
-    hosts = declared.join(used, ["file_id", "scope", "name"]).groupBy("file_id", "piece_no")
-    return pieces.join(hosts.agg(F.collect_set("name").alias("hosts")), ["file_id", "piece_no"], "left")
-
-
-def _declare_parameters(pieces: DataFrame) -> DataFrame:
-    """Parameters cannot stand in a declare section, so those that SQL uses are renamed and copied to locals."""
-    parameters = F.transform(F.split("parameters", ","), _stripped)
-
-    def is_host(parameter: Column) -> Column:
-        return F.array_contains("hosts", _declared_name(parameter))
-
-    def as_pointer(parameter: Column) -> Column:
-        return F.regexp_replace(parameter, r"(\w+)\s*\[[^\]]*\]\z", "*$1")
-
-    def renamed(parameter: Column) -> Column:
-        return F.when(is_host(parameter), F.concat(as_pointer(parameter), F.lit("_in"))).otherwise(parameter)
-
-    def local_copy(parameter: Column) -> Column:
-        return F.format_string("    %s = %s_in;\n", as_pointer(parameter), _declared_name(parameter))
-
-    heading = F.format_string(
-        f"%s(%s)\n{{\n    {BEGIN_DECLARE}\n%s    {END_DECLARE}",
-        F.regexp_extract("code", _HEADING, 1),
-        F.array_join(F.transform(parameters, renamed), ", "),
-        F.array_join(F.transform(F.filter(parameters, is_host), local_copy), ""),
-    )
-    applies = (F.col("function") != "") & F.col("hosts").isNotNull()
-    return pieces.withColumn("text", F.when(applies, heading).otherwise(F.col("text")))
-
-
-def _declare_in_place(pieces: DataFrame) -> DataFrame:
-    """Put a declare section around host variables, and around struct types where SQL can see them."""
-    code = F.col("code")
-    border = F.regexp_extract("code", r"\AEXEC\s+SQL\s+(BEGIN|END)\s+DECLARE", 1)
-    is_free = ~F.last(F.nullif(border, F.lit("")), ignorenulls=True).over(so_far()).eqNullSafe("BEGIN")
-    is_variable = is_free & (F.col("function") == "") & F.col("hosts").isNotNull()
-
-    at_top = is_free & (F.col("depth") == 0) & (_has_extension("pc") | F.col("is_sql_header"))
-    opens_struct = code.rlike(_STRUCT_OPENING)
-    before = Window.partitionBy("file_id").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    ends_struct = F.last(F.when(F.col("depth") == 0, opens_struct), ignorenulls=True).over(before)
-
-    def marker(statement: str) -> Column:
-        return F.when(_has_extension("pc"), statement).otherwise(f"#ifndef {PLAIN_C_MACRO}\n{statement}\n#endif")
-
-    new_line = F.concat(F.lit("\n"), F.regexp_extract("lead", r"\n([ \t]*+)\z", 1))
-    opening = F.when(is_variable | (at_top & opens_struct), F.concat(marker(BEGIN_DECLARE), new_line))
-    closing = F.when(is_variable | (at_top & ends_struct), F.concat(new_line, marker(END_DECLARE)))
-    return pieces.withColumns(
-        {"text": F.concat_ws("", opening, "text", closing), "n_declared": F.when(is_free, F.array_size("hosts"))}
-    )
-
-
 def _add_prototypes(pieces: DataFrame, original: DataFrame) -> DataFrame:
     """Before each function, declare those of its file's later functions that it is the first to mention."""
-    compiled = original.where(~_has_extension("h"))
+    compiled = original.where(~has_extension("h"))
     mentions = compiled.withColumn("function", F.explode(F.regexp_extract_all("code", F.lit(_CALLED_NAME))))
     first_users = mentions.groupBy("file_id", "function").agg(F.min_by("scope", "piece_no").alias("caller"))
     headings = compiled.where("function != ''").join(first_users, ["file_id", "function"])
@@ -223,18 +136,15 @@ def convert_sources(
     macros = prepared.select(F.explode(F.regexp_extract_all("text", F.lit(_DEFINED_MACRO))).alias("macro"))
     macros = macros.union(small_table(spark, zip(defined_macros), "macro string"))
     holds_sql = F.col("file_path").isin(*sql_headers) | F.col("text").rlike(r"EXEC\s+SQL")
-    flagged = prepared.withColumn("is_sql_header", _has_extension("h") & holds_sql)
+    flagged = prepared.withColumn("is_sql_header", has_extension("h") & holds_sql)
 
     pieces = with_structure(resolve_conditionals(cut_into_pieces(flagged), macros))
     headers = flagged.where("is_sql_header").selectExpr("file_path AS header")
     pieces = _convert_includes(_tidy_statements(pieces), headers)
-    heading = F.when(F.col("depth") == 0, F.col("code")).otherwise("")
-    parts = {"function": F.regexp_extract(heading, _HEADING, 2), "parameters": F.regexp_extract(heading, _HEADING, 3)}
-    pieces = checkpoint(pieces.withColumns(parts))
+    pieces = checkpoint(with_headings(pieces))
 
-    declared = _declare_in_place(_declare_parameters(_with_host_variables(pieces)))
-    files = join_pieces(_add_prototypes(declared, pieces), *_COUNTERS)
-    return files.withColumn("text", F.regexp_replace("text", _ADJOINING_SECTIONS, ""))
+    files = join_pieces(_add_prototypes(add_declare_sections(pieces), pieces), *_COUNTERS)
+    return files.withColumn("text", merge_adjoining_sections(F.col("text")))
 
 
 @job

@@ -14,6 +14,10 @@ from tallyworks.operators.lookup import lookup_join
 LINE_COMMENT = r"//[^\n]*+"
 BLOCK_COMMENT = r"/\*(?s:.*?)(?:\*/|\z)"
 LITERAL = r""""(?:[^"\\\n]|\\(?s:.))*+"|'(?:[^'\\\n]|\\(?s:.))*+'"""
+# The last word before a comma, a semicolon, an initial value or array bounds.
+DECLARED_NAME = r"(?:\A|,)[\w\s*]*?(\w++)\s*+(?=[,;=\[]|\z)"
+# A function heading; the groups are all before the bracket, the name alone, and the parameters.
+HEADING = r"(?s)\A([\w\s*]*?(\w++)\s*+)\((.*)\)\s*\{\z"
 # A function heading whose parameter types follow the bracket.
 OLD_STYLE_HEADING = r"([\w\s*]++)\((\s*+\w++(?:\s*+,\s*+\w++)*+\s*+)\)((?:\s*+\w[\w\s*\[\]]++;)++)\s*+\{"
 
@@ -24,6 +28,21 @@ _STATEMENT = rf"""(?:[^;{{}}=/"'\n]++|{_COMMENT}|{LITERAL}|{_INITIALISER}|\n(?![
 _PIECE = rf"(?!\z)((?:\s++|{_COMMENT})*+)({_DIRECTIVE}|{OLD_STYLE_HEADING}|{_STATEMENT})"
 
 
+def has_extension(extension: str) -> Column:
+    """Whether a piece's file is of this kind."""
+    return F.col("file_path").endswith(f".{extension}")
+
+
+def stripped(text: Column) -> Column:
+    """The text without white space around it."""
+    return F.btrim(text, F.lit(" \t\n"))
+
+
+def declared_name(declarator: Column) -> Column:
+    """The name that a parameter or a single declaration introduces."""
+    return F.regexp_extract(declarator, DECLARED_NAME, 1)
+
+
 def so_far(*within: str) -> WindowSpec:
     """A file's pieces, or those equal in ``within``, up to and including the current one."""
     return Window.partitionBy("file_id", *within).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -98,3 +117,10 @@ def with_structure(pieces: DataFrame) -> DataFrame:
     opens = (F.col("depth") == 0) & (nesting == 1)
     opener = F.max(F.when(opens, F.col("piece_no"))).over(so_far())
     return deep.withColumn("scope", F.when(opens | (F.col("depth") > 0), opener).otherwise(-1))
+
+
+def with_headings(pieces: DataFrame) -> DataFrame:
+    """Add the ``function`` name and ``parameters`` of each piece that opens a function; empty for the others."""
+    outermost = F.when(F.col("depth") == 0, F.col("code")).otherwise("")
+    name, parameters = (F.regexp_extract(outermost, HEADING, group) for group in (2, 3))
+    return pieces.withColumns({"function": name, "parameters": parameters})

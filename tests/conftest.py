@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")

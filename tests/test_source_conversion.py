@@ -2,9 +2,9 @@
 
 import pytest
 
-from tallyworks.plans.source_code.conversion import BEGIN_DECLARE as BEGIN
-from tallyworks.plans.source_code.conversion import END_DECLARE as END
 from tallyworks.plans.source_code.conversion import convert_sources
+from tallyworks.plans.source_code.declarations import BEGIN_DECLARE as BEGIN
+from tallyworks.plans.source_code.declarations import END_DECLARE as END
 from tallyworks.plans.source_code.pieces import cut_into_pieces, join_pieces
 from tallyworks.plans.source_code.tree import read_sources, readable
 from tests.support.awkward_tables import write_awkward_tables
