@@ -9,20 +9,14 @@ from tallyworks.operators.learning.kmeans import Distance, bisecting_kmeans, cit
 from tallyworks.operators.overall import small_table
 from tallyworks.plans.models.samples import read_samples
 from tallyworks.registry import job
-from tallyworks.workspace import checkpoint
 
 PLANE = ("x1", "x2")
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checkpointed, since every pass of the algorithm reads them again."""
-    return checkpoint(read_samples(spark, data_dir, *PLANE))
-
-
 @job
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
     """Each sample's k-means cluster, its centre and its distance from it, once no sample moves any more."""
-    points = _points(spark, data_dir)
+    points = read_samples(spark, data_dir, *PLANE)
     return kmeans(points, PLANE, k, seed).label(points).drop(*PLANE)
 
 
@@ -33,7 +27,7 @@ def bisecting_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, se
     ``half_no`` is a sample's side in the first halving, and ``trial_sse`` the total error that
     halving that side again would leave; the side with the lower one is halved next.
     """
-    points = _points(spark, data_dir)
+    points = read_samples(spark, data_dir, *PLANE)
     steps = bisecting_kmeans(points, PLANE, k, seed)
     trials = F.lit(steps[0].trial_sse).cast("array<double>")
     halved = points.withColumn("half_no", steps[0].clustering.assignment)
@@ -50,7 +44,7 @@ def kmeans_custom_distance(
     max_rounds: int = 20,
 ) -> DataFrame:
     """K-means under the caller's distance and from the caller's centres, by default the first ``k`` samples."""
-    points = _points(spark, data_dir)
+    points = read_samples(spark, data_dir, *PLANE)
     if start is None:
         first = points.orderBy("sample_id").select(*PLANE).take(k)
         start = first if len(first) == k else []

@@ -27,7 +27,8 @@ def digit_knn_classify(spark: SparkSession, data_dir: str, k: int = 3, target: s
 
     Distance is the number of differing pixels. Files that are no valid image are listed in ``<target>/skipped``.
     """
-    files = checkpoint(parse_bitmaps(spread(landed_files(spark, data_dir, "digits_train", "digits_test"))))
+    landed = landed_files(spark, data_dir, "digits_train", "digits_test", with_failed=True)
+    files = checkpoint(parse_bitmaps(spread(landed)))
     report_skipped(files.where("problem IS NOT NULL"), target or fresh_folder(spark, "digits"))
 
     def images(folder: str) -> DataFrame:

@@ -36,7 +36,6 @@ from tallyworks.plans.source_code.rewrite import (
     STATEMENT_RULES,
     UPPER_CASE_EXEC,
 )
-from tallyworks.plans.source_code.scans import host_variables
 from tallyworks.plans.source_code.tree import read_sources, readable, write_sources
 from tallyworks.registry import job
 from tallyworks.workspace import checkpoint, fresh_folder

@@ -6,29 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import IDENTIFIER_DIGITS
 from tallyworks.operators.lookup import Lookup, lookup_join
 from tallyworks.registry import job
 from tallyworks.sources.files import landed_files
-from tallyworks.sources.records import Field, Layout, parse_delimited
+from tallyworks.sources.records import Layout, parse_delimited
 from tallyworks.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
 
 LEGACY_ENCODING = "gb18030"
-UNIT_LAYOUT = Layout(
-    [
-        Field("inner_no", "long", IDENTIFIER_DIGITS),
-        Field("org_id"),
-        Field("org_name"),
-        Field("ref_no"),
-        Field("parent_name"),
-        Field("parent_ref_no"),
-    ],
-    delimiter="|",
-    encoding=LEGACY_ENCODING,
-)
-MASTER_LAYOUT = Layout([Field("ref_no"), Field("parent_ref_no")], delimiter="|", encoding=LEGACY_ENCODING)
+DELIMITER = "|"
+UNIT_SCHEMA = "inner_no long, org_id string, org_name string, ref_no string, parent_name string, parent_ref_no string"
+MASTER_SCHEMA = "ref_no string, parent_ref_no string"
 
 
 @dataclass(frozen=True)
@@ -61,10 +50,16 @@ def load_with_reject_limit(files: DataFrame, layout: Layout, reject_limit: int,
 
 @job
 def external_table_load(
-    spark: SparkSession, data_dir: str, layout: Layout = UNIT_LAYOUT, reject_limit: int = 10, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = UNIT_SCHEMA,
+    delimiter: str = DELIMITER,
+    encoding: str = LEGACY_ENCODING,
+    reject_limit: int = 10,
+    target: str | None = None,
 ) -> DataFrame:
     """Load the unit files, tolerating bad lines only up to a limit per file; tells what became of every line."""
-    files = landed_files(spark, data_dir, "org_units")
+    files, layout = landed_files(spark, data_dir, "org_units"), Layout.from_schema(schema, delimiter, encoding)
     return load_with_reject_limit(files, layout, reject_limit, target or fresh_folder(spark, "units")).lines
 
 
@@ -75,12 +70,13 @@ def org_reconciliation(spark: SparkSession, data_dir: str, target: str | None =
     They are also written to ``target`` as lines 'org_id,org_name', ordered by inner number.
     """
 
-    def good_lines(folder: str, layout: Layout) -> DataFrame:
+    def good_lines(folder: str, schema: str) -> DataFrame:
         files = landed_files(spark, data_dir, folder).select("file_id", "file_bytes")
-        return parse_delimited(files, layout).where("is_good").drop("line", "is_good")
+        parsed = parse_delimited(files, Layout.from_schema(schema, DELIMITER, LEGACY_ENCODING))
+        return parsed.where("is_good").drop("line", "is_good")
 
-    master = good_lines("org_master", MASTER_LAYOUT).select(*MASTER_LAYOUT.names).distinct()
-    unmatched = lookup_join(good_lines("org_units", UNIT_LAYOUT), master, MASTER_LAYOUT.names, "left_anti")
+    master = good_lines("org_master", MASTER_SCHEMA).drop("file_id", "line_no").distinct()
+    unmatched = lookup_join(good_lines("org_units", UNIT_SCHEMA), master, master.columns, "left_anti")
     issues = checkpoint(unmatched.select("file_id", "line_no", "inner_no", "org_id", "org_name"))
     listing = issues.orderBy("inner_no", "file_id", "line_no").select(F.concat_ws(",", "org_id", "org_name"))
     listing.write.mode("overwrite").text(f"{target or fresh_folder(spark, 'reconciliation')}/issues")

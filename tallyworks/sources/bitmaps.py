@@ -17,7 +17,11 @@ def parse_bitmaps(files: DataFrame) -> DataFrame:
     that is no such image it is null, and ``problem`` says why.
     """
     well_shaped = matches(F.col("text"), rf"(?:[01]{{{SIDE}}}\n){{{SIDE - 1}}}[01]{{{SIDE}}}\n?")
-    problem = F.when(~F.col("file_name").rlike(r"\A[0-9]_"), "bad name").when(~well_shaped, "bad shape")
+    problem = (
+        F.when(F.col("text").isNull(), "not fetched")
+        .when(~F.col("file_name").rlike(r"\A[0-9]_"), "bad name")
+        .when(~well_shaped, "bad shape")
+    )
     judged = with_text(files).withColumn("problem", problem)
     packed = f"transform(slice(split(text, '\\n'), 1, {SIDE}), line -> bigint(conv(line, 2, 10)))"
     parsed = {

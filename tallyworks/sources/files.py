@@ -26,10 +26,10 @@ log = logging.getLogger(__name__)
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|[^/]{256}|\x00"
 
 
-def landed_files(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    """The files of these folders in the landing table, without the fetches that failed."""
-    files = read_table(spark, data_dir, "raw_files").drop("modified_at")
-    return files.where(F.col("folder").isin(*folders)).where("file_bytes IS NOT NULL")
+def landed_files(spark: SparkSession, data_dir: str, *folders: str, with_failed: bool = False) -> DataFrame:
+    """The files of these folders in the landing table; ``with_failed`` keeps the fetches that brought no bytes."""
+    files = read_table(spark, data_dir, "raw_files").drop("modified_at").where(F.col("folder").isin(*folders))
+    return files if with_failed else files.where("file_bytes IS NOT NULL")
 
 
 def folder_files(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.functions.text import matches, parse_strictly
+from tallyworks.functions.text import DECIMAL, IDENTIFIER_DIGITS, ISO_DATE, matches, parse_strictly
 from tallyworks.operators.per_row import with_computed
 from tallyworks.sources.files import explode_lines, with_lines
 
+_USUAL_SPELLINGS = {"bigint": IDENTIFIER_DIGITS, "int": "-?[0-9]+", "double": DECIMAL, "date": ISO_DATE}
 _NUMBER = r"[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _BLANK_SEPARATED = r"[^ \t]+"
 
@@ -41,6 +43,15 @@ class Layout:
     encoding: str = "utf-8"
     header_lines: int = 0
 
+    @classmethod
+    def from_schema(cls, schema: str, delimiter: str, encoding: str = "utf-8") -> "Layout":
+        """The layout for columns such as 'id long, name string', each in the usual spelling of its type.
+
+        A long is taken for an id, and so has digits only.
+        """
+        types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+        return cls([Field(name, kind, _USUAL_SPELLINGS.get(kind)) for name, kind in types.items()], delimiter, encoding)
+
     @property
     def names(self) -> list[str]:
         """The field names in order."""

@@ -20,7 +20,6 @@ from tallyworks.plans.warehouse.organisations import external_table_load, org_re
 from tallyworks.plans.warehouse.scripts import migration_ddl_script
 from tallyworks.plans.warehouse.transfer import table_filtered_copy
 from tallyworks.sources.files import landed_files
-from tallyworks.sources.records import Field, Layout
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows
 
@@ -72,8 +71,7 @@ def test_prices_are_loaded_for_the_callers_period(spark, tables):
 
 def test_a_file_over_the_reject_limit_is_withheld_and_reported(spark, tables, tmp_path):
     tables.write_files({"org_units/fine": "1;é\nx;b".encode("latin-1"), "org_units/broken": "2;c\nx\ny"})
-    layout = Layout([Field("number", "int", "[0-9]+"), Field("name")], ";", "latin-1")
-    external_table_load(spark, tables.path, layout, reject_limit=1, target=str(tmp_path))
+    external_table_load(spark, tables.path, "number int, name string", ";", "latin-1", 1, str(tmp_path))
     assert_same_rows(pq.read_table(tmp_path / "table"), [(1, 1, 1, "é")])
     assert records(tmp_path / "failed_files") == [{"file_id": 2, "n_bad_lines": 2, "file_path": "org_units/broken"}]
 
@@ -155,10 +153,11 @@ def test_a_source_folder_is_audited_and_rewritten_in_its_encoding(spark, tmp_pat
 
 def test_invalid_bitmaps_are_reported(spark, tables, tmp_path):
     image = ("0" * 32 + "\n") * 32
-    tables.write_files({"digits_train/1_a": image, "digits_train/x_a": image, "digits_test/2_a": image[1:]})
+    training = {"digits_train/1_a": image, "digits_train/x_a": image}
+    tables.write_files(training | {"digits_test/2_a": image[1:], "digits_test/3_a": None})
     assert digit_knn_classify(spark, tables.path, target=str(tmp_path)).count() == 0
-    problems = {record["file_path"]: record["problem"] for record in records(tmp_path / "skipped")}
-    assert problems == {"digits_train/x_a": "bad name", "digits_test/2_a": "bad shape"}
+    problems = {record["file_path"][-3:]: record["problem"] for record in records(tmp_path / "skipped")}
+    assert problems == {"x_a": "bad name", "2_a": "bad shape", "3_a": "not fetched"}
 
 
 def test_the_spam_filter_reads_a_corpus_of_files(spark, tmp_path):
