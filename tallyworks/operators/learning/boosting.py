@@ -15,6 +15,8 @@ from tallyworks.workspace import checkpoint
 SIDES = ("lt", "gt")
 _TIE = 1e-9
 _LEAST_ERROR = 1e-16
+# With more features than this, summing by all their pairs costs more than the pass that it saves.
+_MAX_PAIRED_FEATURES = 8
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,9 @@ def boost_stumps(
 
     Thresholds cut each feature's range into ``n_steps``, with one more below it. Rows in the same
     bins between thresholds get the same votes for ever, so the data is counted once into such
-    cells, whose number does not grow with it. A cell's weight follows from the ensemble so far, so
+    cells, whose number has a fixed bound. A cell's weight follows from the ensemble so far, so
     nothing is written between passes. A stump reweights by one feature's bin alone; weights summed
-    by pairs of features therefore also hold the next stump's, and each pass yields two.
+    by pairs of features therefore also hold the next stump's, so a pass can yield two.
     """
     thresholds = _thresholds(rows, features, n_steps)
     if thresholds is None or not max_rounds:
@@ -77,13 +79,14 @@ def boost_stumps(
     # scores[i][f, b] is what the first i stumps add on feature f for a value above b of its thresholds.
     scores = [np.zeros((len(features), n_steps + 3))]
     stumps: list[Stump] = []
+    stumps_per_pass = 2 if len(features) <= _MAX_PAIRED_FEATURES else 1
     while len(stumps) < max_rounds:
         paired = _weigh(cells, scores[-1])
         weights = _per_feature(paired)
         # A single wrong row would weigh 1 or more.
         if weights[:, 0].sum() < 1:
             break
-        for _ in range(min(2, max_rounds - len(stumps))):
+        for _ in range(min(stumps_per_pass, max_rounds - len(stumps))):
             stump, feature, votes = _best_stump(weights, features, thresholds)
             stumps.append(stump)
             scores.append(scores[-1].copy())
@@ -130,6 +133,7 @@ def _count_cells(rows: DataFrame, features: Sequence[str], label: str, threshold
     pairs = [
         f"(int(label > 0) * {n_slots} + slot_{first}) * {n_slots} + slot_{second}"
         for first, second in combinations_with_replacement(range(len(features)), 2)
+        if first == 0 or len(features) <= _MAX_PAIRED_FEATURES
     ]
     binned = rows.selectExpr(f"`{label}` AS label", *slots)
     places = f"array({', '.join(binned.columns[1:])}) AS slots", f"array({', '.join(pairs)}) AS pairs"

@@ -31,8 +31,10 @@ def sum_of_batches(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]
         total = sum((term(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
         yield pa.record_batch({"slot": np.arange(total.size, dtype=np.int64), "part": total})
 
-    summed = rows.mapInArrow(partial_sums, "slot long, part double").groupBy("slot").sum("part").toArrow()
-    return summed.sort_by("slot").column(1).to_numpy().reshape(shape)
+    slots, sums = rows.mapInArrow(partial_sums, "slot long, part double").groupBy("slot").sum("part").toArrow().columns
+    result = np.zeros(shape)
+    result.flat[slots.to_numpy()] = sums.to_numpy()
+    return result
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

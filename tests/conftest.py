@@ -13,6 +13,7 @@ pytest.register_assert_rewrite("tests.support.laws", "tests.support.expectations
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -146,7 +146,7 @@ class _Maker(random.Random):
                 "fetched_on": date(2024, 5, self.randint(1, 3)),
                 "report_kind": kind,
                 "code": self.one_of("007", "7", "", None),
-                "stat_date": self.one_of(date(2024, 3, 31), date(2023, 12, 31), None),
+                "stat_date": self.one_of(date(2024, 3, 31), date(1, 1, 1), None),
                 "short_name": self.one_of("O'Mill", "青山", None),
                 "industry": self.one_of("tea", None),
                 kind: self.mostly(figures | {"holder": self.one_of("A Trust", "B Fund", None)}, None),

@@ -53,9 +53,11 @@ def test_both_miners_agree_on_text_items_and_when_candidates_overflow(spark, ran
     assert_same_rows(apriori(baskets, max_sets=50), expected)
 
 
-def test_boosting_five_points_stops_after_three_stumps(spark):
+@pytest.mark.parametrize("n_copies", [0, 9])
+def test_boosting_five_points_stops_after_three_stumps(spark, n_copies):
     rows = table(spark, a=[1.0, 2.0, 1.3, 1.0, 2.0], b=[2.1, 1.1, 1.0, 1.0, 1.0], label=[1, 1, -1, -1, 1])
-    stumps = boost_stumps(rows, ["a", "b"], "label", max_rounds=9)
+    copies = {f"copy_{number}": F.col("a") for number in range(n_copies)}
+    stumps = boost_stumps(rows.withColumns(copies), ["a", "b", *copies], "label", max_rounds=9)
     assert [(stump.feature, stump.side) for stump in stumps] == [("a", "lt"), ("b", "lt"), ("a", "lt")]
     assert [stump.threshold for stump in stumps] == pytest.approx([1.3, 1.0, 0.9])
     assert [stump.alpha for stump in stumps] == pytest.approx([0.693147, 0.972955, 0.895880])
