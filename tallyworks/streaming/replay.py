@@ -75,11 +75,14 @@ def _sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
     with _STARTING:
         enough = min(shuffle_partitions(spark), n_rows // ROWS_PER_STATE_PARTITION + 1)
         settings = {"spark.sql.shuffle.partitions": enough, "spark.sql.streaming.noDataMicroBatches.enabled": False}
-        originals = {name: spark.conf.get(name) for name in settings}
+        originals = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in originals.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -67,6 +67,14 @@ def test_salted_lookup_scatters_even_exact_copies_and_nulls(spark, crowded, as_i
     assert largest_share(joined) < 0.25
 
 
+def test_salts_stay_the_same_when_shuffle_output_is_lost(spark, crowded, as_if_large):
+    joined = lookup_join(crowded, spark.range(50).toDF("key"), ["key"]).select("id", F.spark_partition_id())
+    before = sorted(joined.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(joined.collect()) == before
+
+
 def test_lookup_broadcasts_by_measured_size(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
     rows = spark.range(100_000)
