@@ -56,6 +56,8 @@ def _how_to_read(annotation: object) -> dict | None:
     origin, members = typing.get_origin(annotation), typing.get_args(annotation)
     if origin is UnionType and members[1:] == (NoneType,):
         return _how_to_read(members[0])
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if origin is Sequence and members[0] in _PARSERS:
         return {"type": _PARSERS[members[0]], "nargs": "*"}
     if origin in (Sequence, Mapping):

@@ -3,6 +3,7 @@
 import math
 from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,9 +54,20 @@ def standard_normal_cdf(z: Column) -> Column:
     return F.abs((z > 0).cast("double") - tail)
 
 
-def normal_quantile(p: float, mean: Column, deviation: Column) -> Column:
-    """The value that a normal variable stays at or below with probability ``p``."""
-    return mean + deviation * NormalDist().inv_cdf(p)
+def normal_quantile(p: float | Column, mean: Column, deviation: Column) -> Column:
+    """The value that a normal variable stays at or below with probability ``p``; null unless 0 < p < 1.
+
+    Only a column of probabilities needs Python.
+    """
+
+    def standard(share: float | None) -> float | None:
+        return NormalDist().inv_cdf(share) if share is not None and 0 < share < 1 else None
+
+    @F.arrow_udf("double")
+    def standard_batch(shares: pa.Array) -> pa.Array:
+        return pa.array(map(standard, shares.to_pylist()), pa.float64())
+
+    return mean + deviation * (standard_batch(p) if isinstance(p, Column) else standard(p))
 
 
 def exponential_log_density(x: Column, rate: Column) -> Column:

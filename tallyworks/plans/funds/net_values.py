@@ -64,7 +64,7 @@ def trailing_series(quotes: DataFrame, today: date, horizons: Sequence[int]) ->
 
 
 def net_value_store(spark: SparkSession, path: str, storage: str = "table") -> AppendTable:
-    """The stored net values: one Parquet 'table', or 'csv' files in a folder per fund."""
+    """The stored net values: one Parquet 'table', or 'csv' files per fund."""
     if storage == "table":
         return AppendTable(spark, path, NET_VALUE_SCHEMA)
     if storage == "csv":
@@ -75,14 +75,14 @@ def net_value_store(spark: SparkSession, path: str, storage: str = "table") -> A
 def sync_net_values(quotes: DataFrame, watched: DataFrame, table: AppendTable) -> None:
     """Append the watched funds' values that are newer than the table, as if each download ran in turn.
 
-    Income compounds from the last stored value. A fund's new values land in one file, so after a
-    stop its last stored day is still a safe place to resume from.
+    Income compounds from the last stored value. All new values are stored in one step, so a stopped
+    run is simply repeated.
     """
     downloads = first_per_key(valid_quotes(quotes), ["code", "fetched_on", "nav_date"], "quote_no")
     downloads = downloads.join(watched, "code", "left_semi")
     start = history_starts_after("fund", F.col("fetched_on"))
     new = newer_than_stored(downloads, table.read(), "code", "nav_date", "fetched_on", start)
-    table.append(_with_net_value(new, F.coalesce("last_stored.net_value", F.lit(1.0))), together=["code"])
+    table.append(_with_net_value(new, F.coalesce("last_stored.net_value", F.lit(1.0))))
 
 
 @job

@@ -81,13 +81,18 @@ def job_status_init(spark: SparkSession, data_dir: str, day: date | None = None,
 
 
 @job
-def runnable_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the pending jobs that no unfinished parent holds back; unknown parents hold nothing back."""
+def runnable_jobs(spark: SparkSession, data_dir: str, same_day_only: bool = True) -> DataFrame:
+    """For every day, the pending jobs that no unfinished parent holds back; unknown parents hold nothing back.
+
+    Without ``same_day_only`` a parent that is unfinished on any day holds its children back on all days.
+    """
     statuses = read_table(spark, data_dir, "job_status")
-    waits = lookup_join(_waits(statuses), _unfinished(statuses), ["dt", "parent"], "left")
+    keys = ["dt", "parent"] if same_day_only else ["parent"]
+    blockers = _unfinished(statuses).select(*keys).distinct().withColumn("blocks", F.lit(True))
+    waits = lookup_join(_waits(statuses), blockers, keys, "left")
     jobs = waits.groupBy("dt", "job_id").agg(
         F.count("parent").cast("int").alias("n_parents"),
-        (F.bool_or("is_pending") & (F.count("has_failed") == 0)).alias("is_runnable"),
+        (F.bool_or("is_pending") & (F.count("blocks") == 0)).alias("is_runnable"),
     )
     return jobs.where("is_runnable").drop("is_runnable")
 

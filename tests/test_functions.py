@@ -38,6 +38,12 @@ def test_normal_cdf_keeps_relative_precision_in_the_tails(spark):
     assert actual == pytest.approx(expected, rel=1e-12, abs=0)
 
 
+def test_normal_quantiles_of_a_column(spark):
+    quantile = probability.normal_quantile(F.col("p"), F.lit(10.0), F.lit(2.0))
+    found = evaluate(spark, "p double", [0.5, 0.975, 1.0, None], quantile)
+    assert found == [10, pytest.approx(13.919928), None, None]
+
+
 def test_log_choose_is_precise_for_huge_n(spark):
     pairs = [(0, 0), (5, 5), (5, 2), (63, 31), (64, 1), (2000, 900), (10**12, 1), (10**15, 3)]
     actual = evaluate(spark, "n long, k long", pairs, probability.log_choose(F.col("n"), F.col("k")))

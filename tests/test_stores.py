@@ -39,8 +39,12 @@ def test_a_write_that_stopped_before_its_commit_is_invisible(spark, tmp_path, mo
         raise InterruptedError
 
     schema = "day date, value int"
-    for table in (DatedTable(spark, tmp_path / "a", schema, "day"), KeyedTable(spark, tmp_path / "b", schema, ["day"])):
-        write = table.upsert if isinstance(table, KeyedTable) else table.replace_partitions
+    for write in (
+        AppendTable(spark, tmp_path / "appended", schema).append,
+        DatedTable(spark, tmp_path / "dated", schema, "day").replace_partitions,
+        KeyedTable(spark, tmp_path / "keyed", schema, ["day"]).upsert,
+    ):
+        table = write.__self__
         write(spark.createDataFrame([(MONDAY, 1)], schema))
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(table.folder, "mark", stop)
@@ -54,7 +58,9 @@ def test_keyed_table_reads_few_folders_however_long_it_lives(spark, tmp_path):
     for value in range(5):
         table.upsert(spark.createDataFrame([(value % 3, value)], table.schema))
     assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 2)])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    used = {path.split("/")[-2] for path in table.read().inputFiles()}
+    unused = {path.split("/")[-1] for path in table.superseded()}
+    assert len(used) <= 2 and used ^ unused == {path.name for path in tmp_path.iterdir()}
 
 
 def test_files_keep_their_paths_and_cannot_leave_the_target(spark, tmp_path):
