@@ -55,14 +55,15 @@ def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_de
             query = catch_up(writer, f"{folder}/checkpoint")
         query.awaitTermination()
 
-    if delivered:
-        consume()
+    # Files of an unmarked delivery must be overwritten before the stream looks again, or they count twice.
     for end in sorted({last, *(cut for cut in cuts[:-1] if cut < last)}) if n_rows else []:
         if not delivered or end > delivered[-1]:
             undelivered().where(arrival <= end).write.parquet(f"{landing.path}/{len(delivered)}", "overwrite")
             landing.mark(f"{len(delivered)}/{_DELIVERED_TO}{end}")
             delivered.append(end)
             consume()
+    if delivered and not n_rows:
+        consume()
 
 
 @contextmanager

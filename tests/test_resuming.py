@@ -11,6 +11,7 @@ from tallyworks.plans.mail.archive import mail_archive_sync, mail_retention_purg
 from tallyworks.plans.scheduling.status import job_status_init, job_status_update, status_table
 from tallyworks.plans.stocks.companies import company_basics_load, financial_statements_load, top_holders_load
 from tallyworks.plans.stocks.loads import stock_daily_sync
+from tallyworks.sources.filesystem import Folder
 from tallyworks.sources.stores import AppendTable, KeyedTable
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming import hosts
@@ -80,6 +81,19 @@ def test_a_stop_between_storing_and_noting_progress(spark, tables, tmp_path, mon
         assert_right(job, job(spark, tables.path, store=str(tmp_path)).toArrow(), tables)
 
 
+def test_a_delivery_that_was_written_but_not_marked_counts_once(spark, tables, tmp_path, monkeypatch):
+    def mark_until_second_delivery(folder, relative):
+        if relative.startswith("1/"):
+            raise InterruptedError
+        mark(folder, relative)
+
+    mark = Folder.mark
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "mark", mark_until_second_delivery)
+        stream_rating_posterior(spark, write_awkward_tables(tables).path, str(tmp_path))
+    assert_right(stream_rating_posterior, stream_rating_posterior(spark, tables.path, str(tmp_path)).toArrow(), tables)
+
+
 def test_a_replay_carries_on_when_the_table_has_grown(spark, tables, tmp_path):
     ratings = write_awkward_tables(tables).rows("ratings")
     for part in ([row for row in ratings if row["line_no"] < 1_000], ratings):
