@@ -1,7 +1,8 @@
 """Choosing one row per key, and deciding which arriving rows are new."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequen
     return rows.groupBy(*keys).agg(*picked)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with exact copies merged within each Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no such step of its own, and would send every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def newer_than_stored(
     arrivals: DataFrame, stored: DataFrame, key: str, day: str, run: str, history_after: Column
 ) -> DataFrame:

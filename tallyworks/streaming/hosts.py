@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.clock import from_unix_seconds, to_unix_micros, to_unix_seconds
 from tallyworks.functions.numbers import is_finite
-from tallyworks.operators.keyed import last_per_key
+from tallyworks.operators.keyed import last_per_key, thin_copies
 from tallyworks.plans.hosts.load import GAUGES
 from tallyworks.registry import job
 from tallyworks.sources.stores import KeyedTable
@@ -59,7 +59,7 @@ def follow_windows(samples: DataFrame, table: KeyedTable, max_delay: str | None
     load = F.when(is_finite("cpu_user"), F.col("cpu_user"))
     # Watermarks need an instant; reading the clock time as UTC keeps the session's zone out of it.
     instant = F.timestamp_seconds(to_unix_seconds(F.col("ctime")))
-    timed = samples.select("hostname", "ctime", instant.alias("instant"), load.alias("load"))
+    timed = thin_copies(samples.select("hostname", "ctime", load.alias("load"))).withColumn("instant", instant)
     if max_delay:
         timed = timed.withWatermark("instant", max_delay)
     windows = (

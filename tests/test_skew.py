@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.operators.blocks import cogroup_in_blocks
 from tallyworks.operators.dependencies import dependency_levels
+from tallyworks.operators.keyed import thin_copies
 from tallyworks.operators.lookup import Lookup, lookup_join
 from tallyworks.operators.ordered import group_max, group_sum, running_count, running_min, running_sum, scan
 from tallyworks.operators.splits import ids_at
@@ -83,6 +84,12 @@ def test_lookup_broadcasts_by_measured_size(spark, configure, capsys):
     assert "Broadcast" not in physical_plan(wide.join(rows), capsys)
 
 
+def test_copies_are_thinned_before_any_shuffle(crowded):
+    thinned = thin_copies(crowded.select("key"))
+    assert thinned.count() <= 500
+    assert_same_rows(thinned.distinct(), crowded.select("key").distinct())
+
+
 def test_blocks_are_bounded_and_meet_every_pair_once(spark):
     def sizes(left, right):
         return pa.table({"key": left["key"][:1], "n_left": [left.num_rows], "n_right": [right.num_rows]})
