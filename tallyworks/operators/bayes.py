@@ -16,6 +16,12 @@ from tallyworks.parallel import spread_by
 Likelihood = DataFrame | Callable[[Column, Column], Column]
 
 
+def uniform_prior(rows: DataFrame) -> DataFrame:
+    """The same ``p`` for each distinct ``hypothesis`` of ``rows``."""
+    hypotheses = rows.select("hypothesis").distinct()
+    return hypotheses.withColumn("p", F.lit(1 / max(hypotheses.count(), 1)))
+
+
 def update_beliefs(observed: Distribution, outcomes: Sequence, prior: DataFrame, likelihood: Likelihood) -> DataFrame:
     """Each key's posterior over the hypotheses after all its independent observations.
 

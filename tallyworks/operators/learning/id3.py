@@ -47,7 +47,8 @@ def grow_id3(cases: DataFrame, features: Sequence[str]) -> DataFrame:
         # A feature used above is constant in the child, so it gains nothing and is not chosen again.
         condition = F.concat_ws("=", F.get(names, "best"), F.get("values", "best"))
         descended = level.join(cells).where("best IS NOT NULL")
-        cells = descended.withColumn("node_path", F.array_append("node_path", condition)).select(*cells.columns)
+        descended = descended.withColumn("node_path", F.array_append("node_path", condition))
+        cells = checkpoint(descended.select(*cells.columns))
 
     # Every node reports to itself and to each ancestor, which sums up all subtrees in one aggregate.
     reports = nodes.selectExpr("*", "explode(sequence(0, size(node_path))) AS distance")
@@ -80,18 +81,20 @@ def _judge_nodes(cells: DataFrame, n_features: int) -> DataFrame:
         F.expr("sum(n) * log2(sum(n)) - sum(n * log2(n)) AS bits"),
         F.expr("min_by(label, (-n, first_seen)) AS majority"),
     )
-    by_feature = by_value.groupBy("node_path", "feature_no").agg(
-        F.count("*").alias("n_values"),
-        F.sum("size").alias("n_rows"),
-        F.expr("sum(bits) / sum(size) AS entropy"),
-        F.max("majority").alias("majority"),
-    )
-    nodes = by_feature.groupBy("node_path").agg(
-        F.max("n_rows").alias("n_rows"),
+    splits = [
+        f"""named_struct(
+            'feature_no', {number},
+            'n_values', count_if(feature_no = {number}),
+            'entropy', sum(if(feature_no = {number}, bits, 0)) / max(size)
+        )"""
+        for number in range(n_features)
+    ]
+    nodes = by_value.groupBy("node_path").agg(
+        F.max("size").alias("n_rows"),
         F.expr("max_by(majority, feature_no) AS majority"),
-        F.expr("max_by(entropy, feature_no) AS base_entropy"),
-        F.min("entropy").alias("least"),
-        F.expr(f"slice(sort_array(collect_list((feature_no, n_values, entropy))), 1, {n_features}) AS splits"),
+        F.expr("max_by(bits / size, feature_no) AS base_entropy"),
+        F.expr(f"array({', '.join(splits)}) AS splits"),
     )
+    nodes = nodes.withColumn("least", F.array_min("splits.entropy"))
     first_of_best = f"get(filter(splits, split -> split.entropy <= least + {_TIE}), 0).feature_no"
     return nodes.withColumn("best", F.expr(f"if(base_entropy - least > {_TIE}, {first_of_best}, NULL)"))

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.probability import log_choose, log_choose_entropy, odds, sequence_log_probability
-from tallyworks.operators.bayes import Likelihood, beta_beliefs, beta_grid, dirichlet_beliefs, update_beliefs
+from tallyworks.operators.bayes import (
+    Likelihood,
+    beta_beliefs,
+    beta_grid,
+    dirichlet_beliefs,
+    uniform_prior,
+    update_beliefs,
+)
 from tallyworks.operators.distribution import Distribution, credible_interval
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.parallel import spread_by
@@ -30,9 +37,7 @@ def bayes_update(
         shares = counts_by_occupation(by_user, read_table(spark, data_dir, "viewers")).normalized().table
         shares = checkpoint(shares.selectExpr("occupation AS hypothesis", "x", "w AS likelihood"))
         likelihood = shares if likelihood is None else likelihood
-        if prior is None:
-            occupations = shares.select("hypothesis").distinct()
-            prior = occupations.withColumn("p", F.lit(1 / max(occupations.count(), 1)))
+        prior = uniform_prior(shares) if prior is None else prior
     return update_beliefs(by_user, RATINGS, prior, likelihood).withColumnRenamed("hypothesis", "occupation")
 
 

@@ -33,7 +33,7 @@ def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int)
     prepared = checkpoint(levelled.withColumns(offsets | target).withColumn("place", F.xxhash64(*_KEYS)))
     # Bagging depends on where each row lies, so that is fixed to make reruns agree.
     prepared = checkpoint(spread_by(prepared, "place", n_rows=prepared.count()).sortWithinPartitions("place", *_KEYS))
-    assembled = VectorAssembler(inputCols=[*offsets, "volume"], outputCol="features").transform(prepared)
+    assembled = VectorAssembler(inputCols=[*PREDICTORS, *offsets], outputCol="features").transform(prepared)
     training, tested = assembled.where("NOT is_test"), assembled.where("is_test")
 
     if training.isEmpty():
