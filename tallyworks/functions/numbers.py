@@ -30,9 +30,10 @@ def double_sql(value: float) -> str:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A non-empty constant array, at a planning cost that does not depend on its length."""
+    """A constant array, at a planning cost that does not depend on its length."""
     listed = ",".join(repr(float(value)) for value in values)
-    return F.expr(f"CAST(split('{listed}', ',') AS array<double>)")
+    texts = f"split('{listed}', ',')" if listed else "array()"
+    return F.expr(f"CAST({texts} AS array<double>)")
 
 
 def evenly_spaced(low: Column, high: Column, point_no: Column, n_points: Column | int) -> Column:

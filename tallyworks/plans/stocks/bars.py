@@ -1,9 +1,11 @@
 """Daily bars, and the curves drawn from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import is_finite
+from tallyworks.functions.numbers import double_array, is_finite
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.operators.ordered import running_sum, scan
 from tallyworks.operators.series import interpolate
@@ -51,11 +53,12 @@ def interpolate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Twelve values a year, so the list is short at any volume of data.
     months = curve.agg(F.collect_set(F.unix_date(F.trunc("tran_date", "month")))).first()[0]
-    questions = [
-        *(f"('forward', {day}, {day}D)" for day in months),
-        *(f"('reverse', {percent}, total * {percent / 100}D)" for percent in VOLUME_PERCENTAGES),
-    ]
     totals = curve.groupBy("code").agg(F.max("traded").alias("total"))
-    probes = totals.selectExpr("code", f"inline(array({', '.join(questions)})) AS (direction, probe, x)")
+
+    def ask(direction: str, probes: Sequence[int], x: str) -> DataFrame:
+        asked = totals.withColumn("probe", F.explode(double_array(probes)))
+        return asked.selectExpr("code", f"'{direction}' AS direction", "int(probe) AS probe", f"{x} AS x")
+
+    probes = ask("forward", months, "probe").union(ask("reverse", VOLUME_PERCENTAGES, "total * (probe / 100)"))
     answers = interpolate(knots, probes, ["code", "direction"], small_groups=True)
     return answers.selectExpr("code", "direction", "probe", "y AS answer")
