@@ -59,7 +59,7 @@ class Clustering:
         """``rows`` with ``cluster_no``, ``centre_<feature>``, ``sq_distance`` and ``cluster_sse``."""
 
         def of_cluster(values: Sequence[float]) -> Column:
-            return double_array(values)[F.col("cluster_no")]
+            return F.get(double_array(values), "cluster_no")
 
         centre = {
             f"centre_{name}": of_cluster([cluster.centre[at] for cluster in self.clusters])
