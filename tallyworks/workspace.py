@@ -8,11 +8,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; also makes sure that checkpoints go there."""
@@ -43,7 +46,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a written Parquet table.
+    """Cut lineage through a written Parquet table, which lasts until `release` or the end of the application.
 
     Unlike a checkpoint this also resets the optimizer's size estimate, which a loop of self-joins
     would otherwise square in every pass, and later readers can skip columns.
@@ -51,4 +54,21 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    system, path = _locate(spark, folder)
+    system.deleteOnExit(path)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _STAGED_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `stage` returned and that nothing will read again; others are left alone."""
+    for table in tables:
+        if folder := _STAGED_FOLDERS.pop(table, None):
+            system, path = _locate(table.sparkSession, folder)
+            system.delete(path, True)
+
+
+def _locate(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
