@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.near_duplicates import drop_near_duplicates
-from tallyworks.llm.quality import drop_low_quality, fit_log_ratios
-from tallyworks.llm.queries import encoded_and_decoded, trusted_ids
+from tallyworks.llm.quality import drop_low_quality
+from tallyworks.llm.queries import encoded_and_decoded, labelled_log_ratios
 from tallyworks.llm.secret_scan import redact_secrets
 from tallyworks.parallel import spread
 from tallyworks.sources.tables import read_table
@@ -19,7 +19,7 @@ from tallyworks.workspace import release, stage
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short, repetitive or unlike those labelled as good."""
-    return drop_low_quality(docs, fit_log_ratios(docs, trusted_ids(spark, sf_dir)))
+    return drop_low_quality(docs, labelled_log_ratios(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tallyworks.llm.words import Words, utf8_bytes, window_hashes
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+# Strata are hashed to this many, whatever their column holds.
+MAX_STRATA = 1 << 12
+
 # Knuth's multiplier for hashing 32-bit numbers.
 _MULTIPLIER = np.uint32(2654435761)
 _QUALITY = (
@@ -29,6 +32,7 @@ def fit_log_ratios(
     docs: DataFrame,
     trusted_ids: DataFrame,
     *,
+    stratum_col: str | None = None,
     max_trusted: int = 1_000_000,
     bucket_bits: int = 18,
     smoothing: float = 1.0,
@@ -41,23 +45,27 @@ def fit_log_ratios(
     ``trusted_ids``; of more than ``max_trusted`` ids, that many are chosen by hash, which bounds their
     broadcast. Null ids are never trusted. Each bucket gets ``smoothing`` more target counts and
     proportionally more raw ones, so an unseen n-gram is neutral. Without trusted text all ratios are 0.
+
+    With a ``stratum_col``, such as the language, trusted texts are weighted so that each stratum has the
+    share that it has in the corpus. Otherwise a language that is seldom labelled counts as poor quality.
     """
     ids = trusted_ids.select(F.col(id_col).alias("id")).dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("listed", F.lit(True))
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    texts = texts.join(F.broadcast(sample), "id", "left").select("text", F.col("listed").isNotNull().alias("trusted"))
+    sample = ids.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(True))
+    stratum = F.pmod(F.xxhash64(stratum_col), MAX_STRATA) if stratum_col else F.lit(0)
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), stratum.alias("stratum"))
+    texts = texts.join(F.broadcast(sample), "id", "left").fillna(False, "trusted").drop("id")
+    stratum_weights = _stratum_weights(texts) if stratum_col else np.ones(1)
+    n_buckets = 1 << bucket_bits
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        trusted = batch["trusted"].to_numpy(zero_copy_only=False)
-        counts = np.zeros((2, 1 << bucket_bits), np.int64)
-        for side, chosen in zip(counts, (trusted, ~trusted)):
-            part = batch["text"].filter(chosen)
-            for buckets, _ in _hashed_ngrams(part, Words.split(part), bucket_bits):
-                side += np.bincount(buckets, minlength=len(side))
+        weights = stratum_weights[batch["stratum"].to_numpy()] * batch["trusted"].to_numpy(zero_copy_only=False)
+        counts = np.zeros((2, n_buckets))
+        for buckets, bounds in _hashed_ngrams(batch["text"], Words.split(batch["text"]), bucket_bits):
+            counts[0] += np.bincount(buckets, np.repeat(weights, np.diff(bounds)), n_buckets)
+            counts[1] += np.bincount(buckets, minlength=n_buckets)
         return counts.ravel()
 
-    target, others = summed_counts(texts, count, 2 << bucket_bits).reshape(2, -1)
-    raw = target + others
+    target, raw = summed_counts(texts, count, 2 * n_buckets).reshape(2, -1)
     expected = raw * target.sum() / max(raw.sum(), 1)
     return np.log((target + smoothing) / (expected + smoothing))
 
@@ -100,6 +108,16 @@ def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, *, text_col: str =
     return judge_quality(wrapped, log_ratios, **options).where("quality.kept").select("row.*")
 
 
+def _stratum_weights(texts: DataFrame) -> np.ndarray:
+    """Factors that bring each stratum's share of the trusted text to its share of all text, keeping the total."""
+    size = F.octet_length("text")
+    sizes = texts.groupBy("stratum").agg(F.sum(size), F.sum(F.when(F.col("trusted"), size)).alias("trusted"))
+    strata, raw, trusted = (column.to_numpy() for column in sizes.where("trusted > 0").toArrow().columns)
+    weights = np.zeros(MAX_STRATA)
+    weights[strata] = raw / trusted * (trusted.sum() / max(raw.sum(), 1))
+    return weights
+
+
 def _hashed_ngrams(texts: pa.Array, words: Words, bucket_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For words, word pairs and byte 4-grams: the bucket of each occurrence, and the bounds of each text's."""
     hashes = words.hashes()

@@ -86,7 +86,7 @@ def packed_token_export(
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and repetition counts, its likeness to trusted documents, and the verdict."""
     docs = _documents(spark, data_dir)
-    return judge_quality(docs, fit_log_ratios(docs, trusted_ids(spark, data_dir))).select("doc_id", "quality.*")
+    return judge_quality(docs, labelled_log_ratios(docs, data_dir)).select("doc_id", "quality.*")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,10 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return count_tokens(_documents(spark, data_dir), model, zipf_scores(model))
 
 
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that are labelled as good."""
-    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+def labelled_log_ratios(docs: DataFrame, data_dir: str) -> np.ndarray:
+    """The quality model that trusts the documents labelled as good, with languages in the corpus's proportions."""
+    good = read_table(docs.sparkSession, data_dir, "labels").where(F.col("quality") == 1)
+    return fit_log_ratios(docs, good, stratum_col="lang" if "lang" in docs.columns else None)
 
 
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -131,7 +132,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def _span_report(spans: str, base_kinds: Sequence[str]) -> list[Column]:

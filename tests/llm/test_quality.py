@@ -49,7 +49,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(frame):
 def test_verdicts_agree_with_held_out_labels(spark, sample_tables, max_trusted):
     folder = sample_tables.folder.with_name("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    log_ratios = fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), max_trusted=max_trusted)
+    trusted = labels.where("quality = 1 AND doc_id % 2 = 0")
+    log_ratios = fit_log_ratios(docs, trusted, stratum_col="lang", max_trusted=max_trusted)
     judged = judge_quality(docs, log_ratios, output_col="verdict").join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = judged.where("NOT verdict.base_failed").groupBy("quality").agg(F.avg(F.col("verdict.kept").cast("int")))
     kept = dict(shares.collect())
