@@ -12,6 +12,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.parallel import shuffle_partitions
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -45,18 +47,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Cut lineage through a written Parquet table, which lasts until `release` or the end of the application.
 
     Unlike a checkpoint this also resets the optimizer's size estimate, which a loop of self-joins
-    would otherwise square in every pass, and later readers can skip columns.
+    would otherwise square in every pass, and later readers can skip columns. With ``bucket_by`` a
+    later join on that column leaves the table where it is and shuffles only the other side.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
-    rows.write.parquet(folder)
+    if bucket_by:
+        # Only the catalog can describe buckets. The table is external, so its files outlast the entry.
+        name = f"stage_{uuid.uuid4().hex}"
+        rows.write.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, "parquet", path=folder)
+        table = spark.table(name).select("*")
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        rows.write.parquet(folder)
+        table = spark.read.schema(rows.schema).parquet(folder)
     system, path = _locate(spark, folder)
     system.deleteOnExit(path)
-    table = spark.read.schema(rows.schema).parquet(folder)
     _STAGED_FOLDERS[table] = folder
     return table
 
