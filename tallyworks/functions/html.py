@@ -1,12 +1,15 @@
 """Reading untidy HTML into an element tree.
 
 This follows the rules of the HTML standard that fetched pages lean on: tag case, omitted and stray
-end tags, unquoted attributes, comments and scripts. It does not reopen misnested formatting tags.
+end tags, unquoted attributes, comments and scripts. Here the markup is cut into tokens, and
+`html_tree` nests them.
 """
 
 import html
 import re
-from xml.etree.ElementTree import Element, SubElement
+from xml.etree.ElementTree import Element
+
+from tallyworks.functions.html_tree import TreeBuilder
 
 SPACE = r"[ \t\n\f\r]"
 NAME_END = r"(?=[ \t\n\f\r/>])"
@@ -20,57 +23,32 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[0-9]+;?|#x[0-9a-f]+;?|([a-z0-9]++(?:;|(?!
 # Eight digits are already beyond Unicode; thousands of them would make int() give up.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-# Browsers stop nesting here too, which keeps a page of unclosed tags from taking quadratic time.
-_MAX_DEPTH = 512
-
-# Element categories of the HTML standard.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# The elements whose content is text, without and with character references.
 _RAW_TEXT = set("iframe noembed noframes script style xmp".split())
 _ESCAPABLE_TEXT = {"textarea", "title"}
-_SECTIONS = {"tbody", "tfoot", "thead"}
-_TABLE_PARTS = _SECTIONS | {"caption", "colgroup", "td", "th", "tr"}
-_SCOPES = set("applet button caption marquee object table td template th".split())
-_BLOCKS = set(
-    """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul""".split()
-)
-_ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
-
-# For a start tag: the open elements that it ends, and the elements that shield them from it.
-_IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS | _SCOPES),
-    "li": ({"li"}, _ITEM_SCOPES),
-    "option": ({"option"}, {"select"}),
-    "tr": ({"caption", "colgroup", "tr"}, {"table"}),
-    "table": ({"table"}, {"caption", "td", "th"}),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPES)),
-    **dict.fromkeys(("td", "th"), ({"caption", "colgroup", "td", "th"}, {"table"})),
-    **dict.fromkeys(_SECTIONS, (_SECTIONS | {"caption", "colgroup"}, {"table"})),
-}
 
 
 def parse_html(markup: str) -> Element:
     """The page's content under one root element; html, head and body tags are left out."""
     markup = markup.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
-    open_elements = [Element("page")]
-    position = 0
+    tree, position = TreeBuilder(), 0
     while token := _MARKUP.search(markup, position):
-        _add_text(open_elements[-1], markup[position : token.start()])
+        tree.text(decode_entities(markup[position : token.start()]))
         position = token.end()
         is_end, name, attributes, is_complete = token.groups()
         if not is_complete:
             # Comments are kept as empty elements because they separate text nodes.
-            SubElement(open_elements[-1], "#comment")
+            tree.insert(Element("#comment"))
         elif is_end:
-            _end_tag(open_elements, name.lower())
+            tree.end(name.lower())
         elif (name := name.lower()) in _RAW_TEXT or name in _ESCAPABLE_TEXT:
             content = re.compile(rf".*?(?=</{name}{NAME_END}|\Z)", re.I | re.S).match(markup, position)
-            SubElement(open_elements[-1], name).text = content[0] if name in _RAW_TEXT else decode_entities(content[0])
+            tree.insert(Element(name)).text = content[0] if name in _RAW_TEXT else decode_entities(content[0])
             position = content.end()
         else:
-            _start_tag(open_elements, name, attributes)
-    _add_text(open_elements[-1], markup[position:])
-    return open_elements[0]
+            tree.start(name, _attributes(attributes))
+    tree.text(decode_entities(markup[position:]))
+    return tree.root
 
 
 def decode_entities(text: str) -> str:
@@ -78,57 +56,13 @@ def decode_entities(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _add_text(parent: Element, text: str) -> None:
-    if text and len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + decode_entities(text)
-    elif text:
-        parent.text = (parent.text or "") + decode_entities(text)
-
-
-def _start_tag(open_elements: list[Element], name: str, attributes: str) -> None:
-    if name in ("html", "head", "body"):
-        return
-    if name in _TABLE_PARTS and not any(element.tag == "table" for element in open_elements):
-        return
-    if name in _IMPLIED_ENDS:
-        _close(open_elements, *_IMPLIED_ENDS[name])
-    if name in _BLOCKS:
-        _close(open_elements, {"p"}, _SCOPES)
-    if name in ("tr", "td", "th") and open_elements[-1].tag == "table":
-        open_elements.append(SubElement(open_elements[-1], "tbody"))
-    if name in ("td", "th") and open_elements[-1].tag in _SECTIONS:
-        open_elements.append(SubElement(open_elements[-1], "tr"))
-
-    # A template's content is no part of the page, so it gets a parent outside the tree.
-    element = Element(name) if name == "template" else SubElement(open_elements[-1], name)
-    for key, *spellings in _ATTRIBUTE.findall(attributes):
-        element.attrib.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(spellings)))
-    if name not in _VOID and len(open_elements) < _MAX_DEPTH:
-        open_elements.append(element)
+def _attributes(written: str) -> dict[str, str]:
+    attributes = {}
+    for key, *spellings in _ATTRIBUTE.findall(written):
+        attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(spellings)))
+    return attributes
 
 
 def _attribute_entity(entity: re.Match) -> str:
     """Only whole names count in an attribute, so that a query string like ``&copy=1`` survives."""
     return html.entities.html5.get(entity[1], entity[0]) if entity[1] else decode_entities(entity[0])
-
-
-def _end_tag(open_elements: list[Element], name: str) -> None:
-    if name == "table" or name in _TABLE_PARTS:
-        shields = {"table"}
-    elif name == "li":
-        shields = _SCOPES | {"ol", "ul"}
-    else:
-        shields = _SCOPES if name in _BLOCKS or name in _SCOPES else _SCOPES | _BLOCKS
-    if not _close(open_elements, {name}, shields) and name in ("p", "br"):
-        SubElement(open_elements[-1], name)
-
-
-def _close(open_elements: list[Element], names: set[str], shields: set[str]) -> bool:
-    """End the innermost open element of ``names``, and all inside it, unless a shield comes first."""
-    for depth in range(len(open_elements) - 1, 0, -1):
-        if open_elements[depth].tag in names:
-            del open_elements[depth:]
-            return True
-        if open_elements[depth].tag in shields:
-            break
-    return False

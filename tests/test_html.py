@@ -25,6 +25,17 @@ from tallyworks.operators.extraction import Selection, extract, extract_title
         ("<template><p>a</p></template><p>b", ".//p", ["b"]),
         ("<p>1 < 2 &amp;amp; &#x41;&copy\r\n</body>b<i title='cut", "p", ["1 < 2 &amp; A©\nb"]),
         ("<span/>a<br/>b", "span", ["ab"]),
+        ("<table><tr><form><td>a</td></form></tr><tr><font><td>b</td></font></table>", "table/tbody/tr/td", ["a", "b"]),
+        ("<table><span>a</span><tr>b<td>c</table>", "*", ["a", "c"]),
+        ("<div><table>a<tr><td>c</td>b</table></div>", "div", ["abc"]),
+        ("<ul><li><a href=u>a<li>b</ul>", "ul/li/a[@href='u']", ["a", "b"]),
+        ("<div><b><p>a</b>b</p></div>", "div/p", ["ab"]),
+        ("<b>1<i>2<p>3</b>4</i>5</p>", ".//i", ["2", "", "34"]),
+        ("<p>1<b>2<i>3</b>4</i>5</p>", "p/*", ["23", "4"]),
+        ("<table><tr><td><b>a<td>b</table>c", ".//b", ["a"]),
+        ("<p><b><b><b><b>a<p>b", "p[2]//b", ["b", "b", "b"]),
+        ("<h1>a<h2>b</h1>c", "*", ["a", "b"]),
+        pytest.param("<font>" * 520 + "<a href=u>a</a>", ".//a", ["a"], id="520 unclosed tags"),
     ],
 )
 def test_structure(markup, path, expected):
@@ -34,6 +45,7 @@ def test_structure(markup, path, expected):
 def test_absurd_pages_neither_fail_nor_stall():
     assert "".join(parse_html(f"&#{'9' * 5_000};&#{'0' * 5_000}65;").itertext()) == "\N{REPLACEMENT CHARACTER}A"
     assert "".join(parse_html("<div>x" * 20_000).itertext()) == "x" * 20_000
+    assert "".join(parse_html("<font>x</q>" * 20_000).itertext()) == "x" * 20_000
 
 
 def test_attributes():
