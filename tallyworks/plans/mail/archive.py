@@ -1,5 +1,6 @@
 """Archiving new mail and purging old mail."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,9 @@ from tallyworks.functions.text import joined, or_empty
 from tallyworks.registry import job
 from tallyworks.sources.stores import AppendTable, DatedTable
 from tallyworks.sources.tables import SCHEMAS, read_table
-from tallyworks.workspace import fresh_folder
+from tallyworks.workspace import fresh_folder, stage
+
+log = logging.getLogger(__name__)
 
 FIRST_SYNC_POINT = datetime(2024, 1, 1)
 PURGED_MONTHS_BACK = (2, 3)
@@ -76,12 +79,20 @@ def mailbox_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def purge_mail(mailbox: DatedTable, today: date) -> DataFrame:
-    """Drop the second and third calendar month before today's from the mailbox; lists the messages dropped."""
+    """Delete the second and third calendar month before today's from the mailbox; lists the messages deleted.
+
+    Their files are removed if this run wrote them. Files of earlier runs leave the table at once, and
+    are named in a warning for the retention policy that may remove them.
+    """
     months = [month_start(today, back) for back in PURGED_MONTHS_BACK]
     months_back = F.months_between(F.lit(month_start(today)), "month").cast("int")
-    purged = mailbox.read().where(F.col("month").isin(months))
+    doomed = mailbox.read().where(F.col("month").isin(months))
+    purged = stage(doomed.select("msg_id", "received_at", months_back.alias("months_back")).distinct())
     mailbox.drop_partitions(months)
-    return purged.select("msg_id", "received_at", months_back.alias("months_back")).distinct()
+    mailbox.reclaim()
+    if left := mailbox.superseded():
+        log.warning("folders of earlier runs are no longer part of the mailbox and can be removed: %s", ", ".join(left))
+    return purged
 
 
 @job

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop file system. Nothing here deletes or renames."""
+    """A path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -36,5 +36,9 @@ class Folder:
         """Create an empty file; it appears in one step, so it can stand for a finished write."""
         self._system.create(self._below(relative)).close()
 
+    def remove(self, relative: str) -> None:
+        """Remove a folder below this one, which the caller must have written itself in this run."""
+        self._system.delete(self._below(relative), True)
+
     def _below(self, relative: str):
         return self._to_path(f"{self.path}/{relative}")

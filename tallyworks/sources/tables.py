@@ -49,12 +49,20 @@ SCHEMAS = {
         body string, attachments array<string>""",
     "raw_files": """file_id long, folder string, file_path string, file_name string, modified_at timestamp_ntz,
         file_bytes binary""",
+    "procedure_lines": "row_no long, schema_name string, proc_name string, line_no int, line_text string",
+    "table_constraints": "constraint_id long, obj_id long, constraint_text string",
+    "source_tree": "file_id long, file_path string, is_sql_header boolean, file_bytes binary",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder that holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet`` in ``data_dir``; undeclared tables bring their own schema."""
+    """The table ``<name>.parquet`` in ``data_dir``; undeclared tables bring their own schema."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))

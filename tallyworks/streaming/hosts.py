@@ -1,33 +1,47 @@
 """Live views of host metrics. Late samples always count, and a sample polled twice counts once."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.clock import from_unix_seconds, to_unix_micros, to_unix_seconds
 from tallyworks.functions.numbers import is_finite
-from tallyworks.operators.keyed import last_per_key, thin_copies
+from tallyworks.operators.keyed import last_per_key
 from tallyworks.plans.hosts.load import GAUGES
 from tallyworks.registry import job
-from tallyworks.sources.stores import KeyedTable
-from tallyworks.sources.tables import read_table
-from tallyworks.streaming.replay import replay
-from tallyworks.streaming.sinks import upsert_into
+from tallyworks.sources.stores import AppendTable, KeyedTable
+from tallyworks.streaming.replay import Follower, replay
+from tallyworks.streaming.sinks import in_touched_periods, upsert_into
 from tallyworks.workspace import fresh_folder
 
 TICK_SECONDS = 5
-WINDOW, SLIDE = "300 seconds", "60 seconds"
+WINDOW_SECONDS, SLIDE_SECONDS = 300, 60
+# Samples and ticks are stored in partitions of an ``hour``, named by its first Unix second.
+_HOUR_SECONDS = 3_600
 
 SNAPSHOT_SCHEMA = """hostname string, ctime timestamp_ntz, cluster_name string, is_master boolean, mem_total long,
     mem_used long, mem_actual_used long, mem_actual_free long, cpu_sys double, cpu_user double, cpu_idle double"""
 WINDOW_SCHEMA = """hostname string, window_start timestamp_ntz, window_end timestamp_ntz, n_samples long,
     avg_cpu_user double, max_cpu_user double"""
-# A stored tick is in Unix seconds: Spark skips Parquet row groups by a number, but not by a timestamp_ntz.
+SAMPLE_SCHEMA = "hostname string, ctime timestamp_ntz, load double, hour long"
 TICK_SCHEMA = """cluster_name string, tick long, master_cpu double, segment_avg_cpu double,
-    hosts array<struct<hostname: string, ctime: timestamp_ntz, is_master: boolean, cpu_user: double>>"""
+    hosts array<struct<hostname: string, ctime: timestamp_ntz, is_master: boolean, cpu_user: double>>, hour long"""
+
+_SLIDE_TOTALS = (
+    "bool_or(touches) AS touched",
+    "count_if(NOT touches) AS n_samples",
+    "count(load) AS n_loads",
+    "sum(load) AS total",
+    "max(load) AS peak",
+)
+_WINDOW_TOTALS = (
+    "bool_or(touched) AS touched",
+    "sum(n_samples) AS n_samples",
+    "try_divide(sum(total), sum(n_loads)) AS avg_cpu_user",
+    "max(peak) AS max_cpu_user",
+)
 
 
 def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -35,6 +49,11 @@ def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SNAPSHOT_SCHEMA, ["hostname"])
 
 
+def sample_table(spark: SparkSession, path: str) -> AppendTable:
+    """Every sample's load, once."""
+    return AppendTable(spark, path, SAMPLE_SCHEMA, partition_by=["hour"])
+
+
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each host's load per sliding window."""
     return KeyedTable(spark, path, WINDOW_SCHEMA, ["hostname", "window_start"])
@@ -42,7 +61,7 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def tick_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each cluster's load per tick, with the sample of each of its ``hosts``."""
-    return KeyedTable(spark, path, TICK_SCHEMA, ["cluster_name", "tick"])
+    return KeyedTable(spark, path, TICK_SCHEMA, ["cluster_name", "tick", "hour"], partition_by=["hour"])
 
 
 def follow_latest(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -50,34 +69,29 @@ def follow_latest(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return upsert_into(last_per_key(samples.select(*table.schema.names), ["hostname"], "ctime"), table)
 
 
-def follow_windows(samples: DataFrame, table: KeyedTable, max_delay: str | None = None) -> DataStreamWriter:
+def follow_windows(samples: DataFrame, seen: AppendTable, table: KeyedTable) -> DataStreamWriter:
     """Keep each host's sample count, mean and peak load over sliding windows.
 
-    Without ``max_delay`` no sample is ever too late, and the state keeps growing. An endless stream
-    should name the delay, such as '1 hour', that its samples cannot exceed; older state is then let go.
+    A batch adds its new samples to ``seen``, and the windows that it touches are computed from there
+    anew. The stream has no state and no watermark: no sample is ever too late, and a batch reads
+    only the hours around its own samples.
     """
-    load = F.when(is_finite("cpu_user"), F.col("cpu_user"))
-    # Watermarks need an instant; reading the clock time as UTC keeps the session's zone out of it.
-    instant = F.timestamp_seconds(to_unix_seconds(F.col("ctime")))
-    timed = thin_copies(samples.select("hostname", "ctime", load.alias("load"))).withColumn("instant", instant)
-    if max_delay:
-        timed = timed.withWatermark("instant", max_delay)
-    windows = (
-        timed.dropDuplicates(["hostname", "ctime", "instant"])
-        .groupBy("hostname", F.window("instant", WINDOW, SLIDE))
-        .agg(F.count("*").alias("n_samples"), F.avg("load").alias("avg_cpu_user"), F.max("load").alias("max_cpu_user"))
-    )
-    borders = {f"window_{end}": from_unix_seconds(F.unix_seconds(F.col("window")[end])) for end in ("start", "end")}
-    return upsert_into(windows.withColumns(borders), table)
-
-
-def safe_delay(samples: DataFrame) -> str | None:
-    """A ``max_delay`` under which none of these samples is too late when they come in order of arrival."""
-    sampled = to_unix_seconds(F.col("ctime"))
-    delay = to_unix_seconds(F.col("stored_at")) - sampled
-    earliest, spread = samples.agg(F.min(sampled), F.max(delay) - F.min(delay)).first()
-    # A watermark starts at 1970 and would pass over anything older.
-    return f"{spread + 1} seconds" if earliest and earliest > 0 else None
+    slide = _rounded_down(to_unix_seconds(F.col("ctime")), SLIDE_SECONDS)
+    reach = WINDOW_SECONDS - SLIDE_SECONDS
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        nearby = in_touched_periods(batch, "hour", *(_rounded_down(slide + by, _HOUR_SECONDS) for by in (-reach, reach)))
+        seen.insert_absent(batch.distinct(), ["hostname", "ctime"], nearby)
+        stored = seen.read().where(nearby).select("hostname", "ctime", "load", F.lit(False).alias("touches"))
+        marks = batch.select("hostname", "ctime", F.lit(None), F.lit(True))
+        slides = stored.union(marks).groupBy("hostname", slide.alias("slide")).agg(*map(F.expr, _SLIDE_TOTALS))
+        start = F.explode(F.sequence(F.col("slide") - reach, "slide", F.lit(SLIDE_SECONDS)))
+        windows = slides.withColumn("start", start).groupBy("hostname", "start").agg(*map(F.expr, _WINDOW_TOTALS))
+        borders = {"window_start": F.col("start"), "window_end": F.col("start") + WINDOW_SECONDS}
+        table.upsert(windows.where("touched").withColumns({name: from_unix_seconds(at) for name, at in borders.items()}))
+
+    load, hour = F.when(is_finite("cpu_user"), F.col("cpu_user")), _rounded_down(slide, _HOUR_SECONDS)
+    return samples.select("hostname", "ctime", load.alias("load"), hour.alias("hour")).writeStream.foreachBatch(merge)
 
 
 def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -89,10 +103,7 @@ def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     members = ["hostname", "ctime", "is_master", "cpu_user"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        first, last = batch.agg(F.min("tick"), F.max("tick")).first()
-        if first is None:
-            return
-        nearby = table.read().where(F.col("tick").between(first, last))
+        nearby = table.read().where(in_touched_periods(batch, "hour"))
         touched = nearby.join(batch.select(*table.keys).distinct(), table.keys, "left_semi")
         known = batch.unionByName(touched.select(*table.keys, F.inline("hosts")))
         ticks = (
@@ -106,52 +117,47 @@ def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
         )
         table.upsert(ticks)
 
-    seconds = to_unix_seconds(F.col("ctime"))
-    tick = seconds - F.pmod(seconds, TICK_SECONDS)
+    tick = _rounded_down(to_unix_seconds(F.col("ctime")), TICK_SECONDS)
     ticked = samples.where(is_finite("cpu_user")).select("cluster_name", tick.alias("tick"), *members)
-    return ticked.writeStream.foreachBatch(merge)
+    return ticked.withColumn("hour", _rounded_down(F.col("tick"), _HOUR_SECONDS)).writeStream.foreachBatch(merge)
 
 
-def _replay_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str],
-    follow: Callable[[DataFrame, KeyedTable], DataStreamWriter],
-    open_table: Callable[[SparkSession, str], KeyedTable],
-    store: str | None,
-) -> DataFrame:
-    store = store or fresh_folder(spark, "host-stream")
-    table = open_table(spark, f"{store}/table")
-    metrics = read_table(spark, data_dir, "host_metrics").select("hostname", "ctime", "stored_at", *columns)
-    replay(metrics, to_unix_micros(F.col("stored_at")), lambda samples: follow(samples, table), store)
-    return table.read()
+def _rounded_down(seconds: Column, step: int) -> Column:
+    return seconds - F.pmod(seconds, step)
+
+
+def _replay_metrics(spark: SparkSession, data_dir: str, columns: Sequence[str], follow: Follower, store: str) -> None:
+    arrival = to_unix_micros(F.col("stored_at"))
+    replay(spark, data_dir, "host_metrics", ["hostname", "ctime", "stored_at", *columns], arrival, follow, store)
 
 
 @job
 def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the samples into a snapshot of every host's current state; silent hosts keep their last sample."""
+    store = store or fresh_folder(spark, "host-stream")
+    table = snapshot_table(spark, f"{store}/table")
     columns = ["cluster_name", "is_master", *GAUGES]
-    return _replay_metrics(spark, data_dir, columns, follow_latest, snapshot_table, store)
+    _replay_metrics(spark, data_dir, columns, lambda samples: follow_latest(samples, table), store)
+    return table.read()
 
 
 @job
-def stream_host_sliding_window(
-    spark: SparkSession, data_dir: str, store: str | None = None, max_delay: str | None = None
-) -> DataFrame:
-    """Stream the samples into each host's CPU load over five-minute windows that start every minute.
-
-    Without a ``store`` no further samples can follow, so a ``max_delay`` that loses none is measured.
-    """
-    if not store and not max_delay:
-        max_delay = safe_delay(read_table(spark, data_dir, "host_metrics"))
-    follow = partial(follow_windows, max_delay=max_delay)
-    return _replay_metrics(spark, data_dir, ["cpu_user"], follow, window_table, store)
+def stream_host_sliding_window(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the samples into each host's CPU load over five-minute windows that start every minute."""
+    store = store or fresh_folder(spark, "host-stream")
+    seen, table = sample_table(spark, f"{store}/samples"), window_table(spark, f"{store}/table")
+    _replay_metrics(spark, data_dir, ["cpu_user"], lambda samples: follow_windows(samples, seen, table), store)
+    return table.read()
 
 
 @job
 def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the samples into each cluster's CPU load every five seconds: master, other hosts and their mean."""
-    ticks = _replay_metrics(spark, data_dir, ["cluster_name", "is_master", "cpu_user"], follow_ticks, tick_table, store)
+    store = store or fresh_folder(spark, "host-stream")
+    table = tick_table(spark, f"{store}/table")
+    columns = ["cluster_name", "is_master", "cpu_user"]
+    _replay_metrics(spark, data_dir, columns, lambda samples: follow_ticks(samples, table), store)
+    ticks = table.read().drop("hour")
     segments = F.filter("hosts", lambda host: ~host["is_master"])
     lists = {"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}
     return ticks.withColumn("tick", from_unix_seconds(F.col("tick"))).withColumns(lists).drop("hosts")

@@ -8,7 +8,6 @@ from tallyworks.operators.bayes import beta_beliefs
 from tallyworks.plans.ratings.scale import is_like, on_scale
 from tallyworks.registry import job
 from tallyworks.sources.stores import KeyedTable
-from tallyworks.sources.tables import read_table
 from tallyworks.streaming.replay import replay
 from tallyworks.streaming.sinks import upsert_into
 from tallyworks.workspace import fresh_folder
@@ -29,6 +28,6 @@ def stream_rating_posterior(spark: SparkSession, data_dir: str, store: str | Non
     """Stream the ratings into each item's Beta belief about being liked."""
     store = store or fresh_folder(spark, "rating-stream")
     table = belief_table(spark, f"{store}/table")
-    ratings = read_table(spark, data_dir, "ratings").select("line_no", "item_id", "rating")
-    replay(ratings, F.col("line_no"), lambda stream: follow_beliefs(stream, table), store)
+    columns = ["line_no", "item_id", "rating"]
+    replay(spark, data_dir, "ratings", columns, F.col("line_no"), lambda stream: follow_beliefs(stream, table), store)
     return table.read()

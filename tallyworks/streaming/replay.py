@@ -1,22 +1,28 @@
-"""Feeding a table to a streaming job in order of arrival, as for a backfill."""
+"""Feeding a table's files to a streaming job in order of arrival, as for a backfill.
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+Every run takes in the files that no earlier run has seen, whatever values their rows hold. An
+intake is a numbered folder with those rows, cut into deliveries, and with the list of all files
+seen so far; it counts only once it is marked. The stream then catches up with one delivery after
+another, so batches come in order of arrival however the rows are spread over files.
+"""
+
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyworks.parallel import shuffle_partitions
+from tallyworks.operators.overall import small_table
 from tallyworks.sources.filesystem import Folder
+from tallyworks.sources.tables import read_table, table_path
 
 DELIVERIES = 3
-ROWS_PER_STATE_PARTITION = 50_000
 
-_DELIVERED_TO = "_DELIVERED_TO_"
-_STARTING = threading.Lock()
+_TAKEN_IN = "_TAKEN_IN"
+_CONSUMED = "_CONSUMED"
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+_FILE_LIST = "source_file long"
 
 Follower = Callable[[DataFrame], DataStreamWriter]
 
@@ -31,59 +37,71 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
 
 
-def replay(rows: DataFrame, arrival: Column, follow: Follower, folder: str, n_deliveries: int = DELIVERIES) -> None:
-    """Deliver ``rows`` in equally full ranges of the whole number ``arrival``; the stream catches up after each.
+def replay(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], arrival: Column, follow: Follower, store: str
+) -> None:
+    """Stream the ``columns`` of the table's new files, in equally full ranges of the whole number ``arrival``.
 
-    Batches therefore come in order of arrival, however many files a delivery has. Each finished
-    delivery is marked with the end of its range, so a later run on the same ``folder`` carries on
-    from there, whether the last one was stopped or the table has grown since.
+    A later run on the same ``store`` carries on, whether the last one was stopped, files were added,
+    or files were rewritten or compacted: rows that were delivered from a file that has gone are not
+    delivered again from its successors.
     """
+    landing = Folder(spark, f"{store}/landing")
+    listing = spark.read.load(table_path(data_dir, table), "binaryFile", recursiveFileLookup=True)
+    files = _file_ids(listing.selectExpr(_FILE_ID))
+    source = read_table(spark, data_dir, table)
+    _take_in(source.select(*columns, F.expr(_FILE_ID).alias("source_file")), files, arrival, landing)
+
+    schema = source.select(*columns).schema
+    consumed = {marker.removesuffix(f"/{_CONSUMED}") for marker in landing.find(f"*/rows/*/{_CONSUMED}")}
+    for delivery in _deliveries(landing):
+        if delivery not in consumed:
+            stream = arriving_files(spark, f"{landing.path}/{delivery}/*.parquet", schema)
+            catch_up(follow(stream), f"{store}/checkpoint").awaitTermination()
+            landing.mark(f"{delivery}/{_CONSUMED}")
+
+
+def _take_in(rows: DataFrame, files: set[int], arrival: Column, landing: Folder) -> None:
     spark = rows.sparkSession
-    landing = Folder(spark, f"{folder}/landing")
-    delivered = sorted(int(marker.partition(_DELIVERED_TO)[2]) for marker in landing.find(f"*/{_DELIVERED_TO}*"))
-
-    def undelivered() -> DataFrame:
-        return rows.where(arrival > delivered[-1]) if delivered else rows
-
-    shares = [part / n_deliveries for part in range(1, n_deliveries + 1)]
-    measures = F.percentile_approx(arrival, shares, accuracy=100), F.max(arrival), F.count("*")
-    cuts, last, n_rows = undelivered().agg(*measures).first()
-
-    def consume() -> None:
-        writer = follow(arriving_files(spark, landing.path, rows.schema))
-        with _sized_for(spark, n_rows):
-            query = catch_up(writer, f"{folder}/checkpoint")
-        query.awaitTermination()
-
-    # Files of an unmarked delivery must be overwritten before the stream looks again, or they count twice.
-    for end in sorted({last, *(cut for cut in cuts[:-1] if cut < last)}) if n_rows else []:
-        if not delivered or end > delivered[-1]:
-            undelivered().where(arrival <= end).write.parquet(f"{landing.path}/{len(delivered)}", "overwrite")
-            landing.mark(f"{len(delivered)}/{_DELIVERED_TO}{end}")
-            delivered.append(end)
-            consume()
-    if delivered and not n_rows:
-        consume()
-
-
-@contextmanager
-def _sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Settings for the queries started in here, which copy them from the session.
-
-    A stream's partitions are never merged, and each commits files for every batch, however little
-    it holds. So a replay gets no more partitions than its rows need, and no batches without rows.
-    """
-    with _STARTING:
-        enough = min(shuffle_partitions(spark), n_rows // ROWS_PER_STATE_PARTITION + 1)
-        settings = {"spark.sql.shuffle.partitions": enough, "spark.sql.streaming.noDataMicroBatches.enabled": False}
-        originals = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in originals.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    seen = set()
+    if intakes := _intakes(landing):
+        seen = _file_ids(spark.read.schema(_FILE_LIST).parquet(f"{landing.path}/{max(intakes)}/files"))
+    if files <= seen:
+        return
+
+    fresh = rows.where(_from_one_of(files - seen))
+    if not seen <= files and (earlier := _deliveries(landing)):
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        delivered = reader.parquet(*(f"{landing.path}/{delivery}" for delivery in earlier))
+        # Rows that have moved stay on record under their old file, and so are recognised after the next move too.
+        moved = delivered.where(~_from_one_of(files)).drop("source_file")
+        fresh = fresh.drop("source_file").exceptAll(moved).withColumn("source_file", F.lit(0).cast("long"))
+
+    shares = [part / DELIVERIES for part in range(1, DELIVERIES)]
+    cuts = fresh.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+    number = max(map(int, landing.find("[0-9]*")), default=0) + 1
+    cut = fresh.withColumn("delivery", sum(((arrival > end).cast("int") for end in cuts), F.lit(0)))
+    cut.write.parquet(f"{landing.path}/{number}/rows", partitionBy="delivery")
+    small_table(spark, zip(seen | files), _FILE_LIST).coalesce(1).write.parquet(f"{landing.path}/{number}/files")
+    landing.mark(f"{number}/{_TAKEN_IN}")
+
+
+def _intakes(landing: Folder) -> set[int]:
+    return {int(marker.split("/")[0]) for marker in landing.find(f"*/{_TAKEN_IN}")}
+
+
+def _deliveries(landing: Folder) -> list[str]:
+    """The deliveries of all marked intakes, oldest first."""
+    marked = _intakes(landing)
+    found = sorted((int(name.split("/")[0]), name) for name in landing.find("*/rows/delivery=*"))
+    return [name for number, name in found if number in marked]
+
+
+def _file_ids(files: DataFrame) -> set[int]:
+    """A number per file, which is less than Spark itself holds to plan a scan of them."""
+    return set(files.toArrow().column(0).to_pylist())
+
+
+def _from_one_of(files: Collection[int]) -> Column:
+    """On the source table this is decided per file, so the other files are not opened."""
+    return F.expr(f"source_file IN ({', '.join(f'{file}L' for file in files)})")

@@ -1,6 +1,7 @@
 """Ending a stream in a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.sources.stores import KeyedTable
@@ -13,3 +14,12 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     after a stop counts nothing twice.
     """
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: table.upsert(changed))
+
+
+def in_touched_periods(batch: DataFrame, period: str, *reached: Column) -> Column:
+    """A filter for the partitions of time that the batch's rows lie in, or else have ``reached``.
+
+    The calendar bounds their number. One late row adds its own period and not all those in between.
+    """
+    periods = batch.select(F.explode(F.array(*reached or [period]))).distinct().collect()
+    return F.col(period).isin([row[0] for row in periods])

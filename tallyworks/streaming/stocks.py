@@ -7,15 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.registry import job
 from tallyworks.sources.stores import AppendTable
-from tallyworks.sources.tables import read_table
 from tallyworks.streaming.replay import replay
+from tallyworks.streaming.sinks import in_touched_periods
 from tallyworks.workspace import fresh_folder
 
 BAR_SCHEMA = """code string, tran_date date, bar_no long, open_price double, close_price double,
-    high_price double, low_price double, volume double"""
+    high_price double, low_price double, volume double, quarter date"""
 _KEYS = ("code", "tran_date")
 
 
+def bar_table(spark: SparkSession, path: str) -> AppendTable:
+    """The first bar of each stock and day, in partitions named by the first day of their ``quarter``."""
+    return AppendTable(spark, path, BAR_SCHEMA, partition_by=["quarter"])
+
+
 def follow_bars(bars: DataFrame, table: AppendTable) -> DataStreamWriter:
     """Store the first bar to arrive for each stock and day: late bars fill gaps, corrections are ignored.
 
@@ -23,18 +28,17 @@ def follow_bars(bars: DataFrame, table: AppendTable) -> DataStreamWriter:
     """
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        first, last = batch.agg(F.min("tran_date"), F.max("tran_date")).first()
-        if first is not None:
-            table.insert_absent(first_per_key(batch, _KEYS, "bar_no"), _KEYS, F.col("tran_date").between(first, last))
+        table.insert_absent(first_per_key(batch, _KEYS, "bar_no"), _KEYS, in_touched_periods(batch, "quarter"))
 
-    return bars.where("tran_date IS NOT NULL").writeStream.foreachBatch(ingest)
+    dated = bars.where("tran_date IS NOT NULL").withColumn("quarter", F.trunc("tran_date", "quarter"))
+    return dated.writeStream.foreachBatch(ingest)
 
 
 @job
 def stream_stock_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the downloaded bars into a table that has each stock and day exactly once."""
     store = store or fresh_folder(spark, "bar-stream")
-    table = AppendTable(spark, f"{store}/table", BAR_SCHEMA)
-    bars = read_table(spark, data_dir, "stock_bars").select(*table.schema.names)
-    replay(bars, F.col("bar_no"), lambda stream: follow_bars(stream, table), store)
-    return table.read()
+    table = bar_table(spark, f"{store}/table")
+    columns = [name for name in table.schema.names if name != "quarter"]
+    replay(spark, data_dir, "stock_bars", columns, F.col("bar_no"), lambda stream: follow_bars(stream, table), store)
+    return table.read().drop("quarter")

@@ -8,6 +8,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tallyworks.sources.tables import REPORT_FIGURES, SCHEMAS
 from tests.support.tables import Tables
@@ -217,6 +218,41 @@ class _Maker(random.Random):
                 "data_dates": self.some_of(date(2024, 12, 28), date(2024, 12, 29), None),
             }
 
+    def procedure_lines(self):
+        headings = ["procedure {} is", ' PROCEDURE "{}"(a in int,', "procedure {} (a int := 1) as", None, "  "]
+        lines = [
+            *(" b out text) AS begin\r", "is", None, " \t", "x := 1;  END  {};", "pretend {}; end {}_2; end {}é"),
+            *("\tdbms_output.put_line ('行' || a);", "DBMS_OUTPUT.PUT_LINE('a, b');", " x; DBMS_STATS.go;", "  end"),
+            *("  insert into s.t-1  nologging x", "\r dbms_stats.go; -- $1 \\ %s", "{};"),
+        ]
+        numbers = iter(range(2**40, 2**41))
+        for schema, name in product(["S", "T$"], [f"P${number}" for number in range(20)] + ["Q$", "过程"]):
+            for line_no in [*range(1, self.randint(2, 12)), 1, 3]:
+                text = self.choice(headings if line_no == 1 else lines[:2] if line_no == 2 else lines)
+                row = {"schema_name": schema, "proc_name": name, "line_no": line_no}
+                yield row | {"row_no": next(numbers), "line_text": text and text.replace("{}", name.lower())}
+
+    def table_constraints(self):
+        texts = [
+            *(None, "", ' CONSTRAINT "PK" PRIMARY KEY ("A",\n "B")\n USING INDEX ENABLE', "primary key (a) ENABLE"),
+            *('\tUNIQUE ("A") ENABLE\n', "CHECK (a > 0)\n ENABLE", "UNIQUE (名)", "CONSTRAINT F FOREIGN KEY (A"),
+            'CONSTRAINT "F" FOREIGN KEY ("A")\n REFERENCES "S"."T" ("B") ON DELETE SET NULL ENABLE',
+        ]
+        for number in range(300):
+            yield {"constraint_id": number, "obj_id": self.randrange(200), "constraint_text": self.choice(texts)}
+
+    def source_tree(self):
+        files = {
+            "_app/main.c": b'#include "../inc/a.h"\r\n#include "missing.h"\nint main() { }',
+            "_app/load.pc": b'#include "./../inc/b.h"\n',
+            "inc/a.h": b'#include "b.h"\n',
+            "inc/b.h": b'#include "a.h"\n#include "rows.h"\n',
+            "inc/rows.h": b"typedef struct { int a; } row;",
+            **{"empty.c": b"", "unread.c": None, "damaged.h": b"\x81", "notes.txt": b"text"},
+        }
+        for number, (path, content) in enumerate(files.items()):
+            yield {"file_id": number, "file_path": path, "is_sql_header": "rows" in path, "file_bytes": content}
+
     def warehouse_log(self):
         for log_no in self.ids(200):
             statement = [

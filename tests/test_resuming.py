@@ -2,10 +2,12 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyworks.parallel import shuffle_partitions
 from tallyworks.plans.funds.net_values import fund_nav_sync
 from tallyworks.plans.mail.archive import mail_archive_sync, mail_retention_purge, mailbox_table
 from tallyworks.plans.scheduling.status import job_status_init, job_status_update, status_table
@@ -81,35 +83,47 @@ def test_a_stop_between_storing_and_noting_progress(spark, tables, tmp_path, mon
         assert_right(job, job(spark, tables.path, store=str(tmp_path)).toArrow(), tables)
 
 
-def test_a_delivery_that_was_written_but_not_marked_counts_once(spark, tables, tmp_path, monkeypatch):
-    def mark_until_second_delivery(folder, relative):
-        if relative.startswith("1/"):
+@pytest.mark.parametrize("marker", ["_TAKEN_IN", "delivery=1/_CONSUMED"])
+def test_rows_that_were_written_or_streamed_but_not_marked_count_once(spark, tables, tmp_path, monkeypatch, marker):
+    def mark_or_stop(folder, relative):
+        if relative.endswith(marker):
             raise InterruptedError
         mark(folder, relative)
 
     mark = Folder.mark
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "mark", mark_until_second_delivery)
+        patch.setattr(Folder, "mark", mark_or_stop)
         stream_rating_posterior(spark, write_awkward_tables(tables).path, str(tmp_path))
     assert_right(stream_rating_posterior, stream_rating_posterior(spark, tables.path, str(tmp_path)).toArrow(), tables)
 
 
-def test_a_replay_carries_on_when_the_table_has_grown(spark, tables, tmp_path):
+def test_a_table_that_is_rewritten_with_further_rows_counts_each_once(spark, tables, tmp_path):
     ratings = write_awkward_tables(tables).rows("ratings")
-    for part in ([row for row in ratings if row["line_no"] < 1_000], ratings):
+    for part in (ratings[:10], ratings[::2] + ratings[1:10:2], ratings):
         beliefs = stream_rating_posterior(spark, tables.write("ratings", part).path, str(tmp_path))
     assert_right(stream_rating_posterior, beliefs.toArrow(), tables)
-    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 6
+    # Although it began on ten rows, the stream has all the state partitions that the session asks for.
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == shuffle_partitions(spark) > 1
 
 
-def test_windows_with_a_bounded_delay_still_count_late_samples_once(spark, tmp_path):
-    table = hosts.window_table(spark, tmp_path / "table")
-    for number, minutes in enumerate([[10, 30], [10, 11]]):
-        samples = [{"hostname": "a", "ctime": datetime(2024, 3, 10, 2, minute), "cpu_user": 1.0} for minute in minutes]
+@pytest.mark.parametrize("job", [hosts.stream_host_latest, hosts.stream_host_sliding_window, hosts.stream_cluster_cpu])
+def test_a_late_file_counts_whenever_its_rows_were_stored(spark, tables, tmp_path, job):
+    metrics = pq.read_table(write_awkward_tables(tables).folder / "host_metrics.parquet")
+    (tmp_path / "host_metrics.parquet").mkdir()
+    for number, part in enumerate([metrics[::2], metrics[1::2]]):
+        pq.write_table(part, tmp_path / f"host_metrics.parquet/{number}.parquet")
+        result = job(spark, str(tmp_path), store=str(tmp_path / "store"))
+    assert_right(job, result.toArrow(), tables)
+
+
+def test_a_live_feed_counts_a_sample_that_is_days_late_once(spark, tmp_path):
+    seen, table = hosts.sample_table(spark, tmp_path / "seen"), hosts.window_table(spark, tmp_path / "table")
+    for number, times in enumerate([[(10, 2, 59), (20, 0, 0)], [(10, 2, 59), (10, 3, 0)]]):
+        samples = [{"hostname": "a", "ctime": datetime(2024, 3, *time), "cpu_user": 1.0} for time in times]
         spark.createDataFrame(samples, SCHEMAS["host_metrics"]).write.parquet(f"{tmp_path}/landing/{number}")
         stream = arriving_files(spark, tmp_path / "landing", SCHEMAS["host_metrics"])
-        catch_up(hosts.follow_windows(stream, table, max_delay="1 hour"), tmp_path / "checkpoint").awaitTermination()
-    assert table.read().agg(F.sum("n_samples")).first()[0] == 15
+        catch_up(hosts.follow_windows(stream, seen, table), tmp_path / "checkpoint").awaitTermination()
+    assert table.read().agg(F.count("*"), F.sum("n_samples")).first() == (11, 15)
 
 
 def test_the_archive_takes_only_mail_after_its_stored_sync_point(spark, tables, tmp_path):
@@ -126,9 +140,19 @@ def test_purged_and_remaining_mail_make_up_the_mailbox(spark, tables, tmp_path):
     gone = {row.msg_id for row in purged}
     remaining = mailbox_table(spark, tmp_path).read().select("msg_id", "body")
     assert_same_rows(remaining, [(row["msg_id"], row["body"]) for row in messages if row["msg_id"] not in gone])
+    on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_same_rows(on_disk.select("msg_id", "body"), remaining)
     assert mail_retention_purge(spark, tables.path, date(2025, 1, 15), str(tmp_path)).count() == 0
 
 
+def test_a_purge_names_the_files_of_earlier_runs_and_leaves_them(spark, tables, tmp_path, caplog):
+    tables.write("mail_messages", [{"msg_id": 1, "received_at": datetime(2024, 6, 1)}])
+    for today in (date(2024, 6, 2), date(2024, 8, 2)):
+        mail_retention_purge(spark, tables.path, today, str(tmp_path))
+    assert mailbox_table(spark, tmp_path).read().isEmpty()
+    assert "month=2024-06-01" in caplog.text and list(tmp_path.glob("*/month=2024-06-01/*.parquet"))
+
+
 def test_scheduler_passes_work_down_a_chain_one_day_at_a_time(spark, tables, tmp_path):
     waiting = {"dt": MONDAY, "job_type": 0, "status": 0, "set_tables": ["t"]}
     tables.write("job_status", [waiting | {"job_id": "a"}, waiting | {"job_id": "b", "parent_ids": ["a"]}])
