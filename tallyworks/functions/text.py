@@ -28,12 +28,15 @@ def parse_date(text: Column) -> Column:
     return parse_strictly(text, ISO_DATE, "date")
 
 
-def parse_json(text: Column) -> Column:
-    """The variant that JSON text stands for, or null unless the whole text is valid."""
+def parse_json(text: Column, schema: str) -> Column:
+    """The members of a JSON object that ``schema`` names, or null unless the whole text is valid.
+
+    Of a repeated key the last value counts.
+    """
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     # Spark's parsers ignore whatever follows the first value; reaching a sentinel proves that nothing does.
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
-    complete = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == "end")
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", strictly)
+    return F.when(F.slice(values, 2, 2) == F.array(F.lit("end")), F.from_json(text, schema, strictly))
 
 
 def words(text: Column) -> Column:

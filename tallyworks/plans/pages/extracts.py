@@ -27,12 +27,8 @@ MAX_INTRO_LENGTH = 256
 
 PLAYER_START, PLAYER_END = "__playinfo__=", "</script><script>"
 # Where the player's settings keep each list or value, and its type.
-PLAYER_FIELDS = {
-    "names": ("$.data.accept_description", "array<string>"),
-    "codes": ("$.data.accept_quality", "array<int>"),
-    "videos": ("$.data.dash.video", "array<struct<baseUrl: string>>"),
-    "audio_url": ("$.data.dash.audio[0].baseUrl", "string"),
-}
+PLAYER_SCHEMA = """data struct<accept_description: array<string>, accept_quality: array<string>,
+    dash: struct<video: array<struct<baseUrl: string>>, audio: array<struct<baseUrl: string>>>>"""
 
 
 def _pages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -111,14 +107,19 @@ def video_stream_info(spark: SparkSession, data_dir: str, n_qualities: int = 4)
     """The video and audio addresses of the best qualities, from the player settings embedded in each page."""
     pages = with_text(landed_files(spark, data_dir, "videos"))
     embedded = F.regexp_extract("text", rf"(?s)\A(?>.*?{PLAYER_START})(.*?){PLAYER_END}", 1)
-    fields = [F.try_variant_get("settings", *field).alias(name) for name, field in PLAYER_FIELDS.items()]
-    players = with_computed(pages, settings=parse_json(embedded)).select("file_id", *fields)
+    players = with_computed(pages, settings=parse_json(embedded, PLAYER_SCHEMA)).selectExpr(
+        "file_id",
+        "settings.data.accept_description AS names",
+        "settings.data.accept_quality AS codes",
+        "settings.data.dash.video AS videos",
+        "get(settings.data.dash.audio, 0).baseUrl AS audio_url",
+    )
     levels = players.select("*", F.posexplode(F.slice("names", 1, n_qualities)).alias("level_no", "quality_name"))
     return levels.where("level_no < size(codes) AND level_no < size(videos)").selectExpr(
         "file_id",
         "level_no",
         "quality_name",
-        "codes[level_no] AS quality_code",
+        "try_cast(codes[level_no] AS int) AS quality_code",
         "videos[level_no].baseUrl AS video_url",
         "audio_url",
     )

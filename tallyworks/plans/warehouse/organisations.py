@@ -1,53 +1,22 @@
 """Organisation units from a legacy export: loading them, and checking them against the master list."""
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookup import Lookup, lookup_join
+from tallyworks.operators.lookup import lookup_join
 from tallyworks.registry import job
 from tallyworks.sources.files import landed_files
 from tallyworks.sources.records import Layout, parse_delimited
+from tallyworks.sources.reject_limit import load_with_reject_limit
 from tallyworks.workspace import checkpoint, fresh_folder
 
-log = logging.getLogger(__name__)
-
 LEGACY_ENCODING = "gb18030"
 DELIMITER = "|"
 UNIT_SCHEMA = "inner_no long, org_id string, org_name string, ref_no string, parent_name string, parent_ref_no string"
+UNIT_IDS = ("inner_no",)
 MASTER_SCHEMA = "ref_no string, parent_ref_no string"
 
 
-@dataclass(frozen=True)
-class LimitedLoad:
-    """Every non-empty line with its ``line_state``, and the files that failed with their ``n_bad_lines``."""
-
-    lines: DataFrame
-    failed_files: DataFrame
-
-
-def load_with_reject_limit(files: DataFrame, layout: Layout, reject_limit: int, target: str) -> LimitedLoad:
-    """Write good lines to ``<target>/table``, except from files with more than ``reject_limit`` bad ones.
-
-    So many bad lines suggest that the whole file is wrong. Its good lines are 'withheld' and it is
-    listed in ``<target>/failed_files``; other files load regardless.
-    """
-    parsed = checkpoint(parse_delimited(files.select("file_id", "file_bytes"), layout).drop("line"))
-    bad_lines = parsed.where("NOT is_good").groupBy("file_id").agg(F.count("*").alias("n_bad_lines"))
-    failed = Lookup(bad_lines.where(F.col("n_bad_lines") > reject_limit), ["file_id"])
-    state = F.expr("CASE WHEN NOT is_good THEN 'rejected' WHEN n_bad_lines > 0 THEN 'withheld' ELSE 'loaded' END")
-    lines = failed.join(parsed, "left").select("file_id", "line_no", state.alias("line_state"), *layout.names)
-    failed_files = failed.table.join(files.select("file_id", "file_path"), "file_id")
-
-    lines.where("line_state = 'loaded'").drop("line_state").write.parquet(f"{target}/table", "overwrite")
-    failed_files.write.json(f"{target}/failed_files", "overwrite")
-    if failed.n_rows:
-        log.warning("%d files exceed the reject limit; see %s/failed_files", failed.n_rows, target)
-    return LimitedLoad(lines, failed_files)
-
-
 @job
 def external_table_load(
     spark: SparkSession,
@@ -55,11 +24,13 @@ def external_table_load(
     schema: str = UNIT_SCHEMA,
     delimiter: str = DELIMITER,
     encoding: str = LEGACY_ENCODING,
+    quote: str | None = None,
     reject_limit: int = 10,
     target: str | None = None,
 ) -> DataFrame:
     """Load the unit files, tolerating bad lines only up to a limit per file; tells what became of every line."""
-    files, layout = landed_files(spark, data_dir, "org_units"), Layout.from_schema(schema, delimiter, encoding)
+    files = landed_files(spark, data_dir, "org_units")
+    layout = Layout.from_schema(schema, delimiter, encoding, UNIT_IDS, quote=quote, strict=True)
     return load_with_reject_limit(files, layout, reject_limit, target or fresh_folder(spark, "units")).lines
 
 
@@ -72,7 +43,7 @@ def org_reconciliation(spark: SparkSession, data_dir: str, target: str | None =
 
     def good_lines(folder: str, schema: str) -> DataFrame:
         files = landed_files(spark, data_dir, folder).select("file_id", "file_bytes")
-        parsed = parse_delimited(files, Layout.from_schema(schema, DELIMITER, LEGACY_ENCODING))
+        parsed = parse_delimited(files, Layout.from_schema(schema, DELIMITER, LEGACY_ENCODING, UNIT_IDS))
         return parsed.where("is_good").drop("line", "is_good")
 
     master = good_lines("org_master", MASTER_SCHEMA).drop("file_id", "line_no").distinct()

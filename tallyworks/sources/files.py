@@ -10,18 +10,27 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.overall import small_table
 from tallyworks.operators.per_row import map_values
+from tallyworks.parallel import spread_by
 from tallyworks.sources.filesystem import Folder
 from tallyworks.sources.tables import read_table
+from tallyworks.workspace import stage
 
 log = logging.getLogger(__name__)
 
+BLOCK_LINES = 10_000
+
+# Unicode reserves this code point for a program's own marks.
+_NO_CHARACTER = "\uffff"
 # A path with an empty, '.', '..' or overlong segment or a NUL could leave the target folder or name no file.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|[^/]{256}|\x00"
 
@@ -33,19 +42,37 @@ def landed_files(spark: SparkSession, data_dir: str, *folders: str, with_failed:
 
 
 def folder_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files in and below ``root``, with paths relative to it and ids hashed from those paths.
+    """Every file in and below ``root``, with paths relative to it and ids hashed from those paths.
 
-    ``folder`` is the first segment of the path. Spark passes over empty files and names that start
-    with a dot or an underscore.
+    ``folder`` is the first segment of the path. Spark's own listing passes over empty files and names
+    that start with a dot or an underscore, so the executors list the tree, one level at a time.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    relative = F.substring("path", len(Folder(spark, root).path) + 2, F.length("path"))
-    return found.select(
-        F.xxhash64(relative).alias("file_id"),
-        F.substring_index(relative, "/", 1).alias("folder"),
-        relative.alias("file_path"),
-        F.substring_index(relative, "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
+    uri = _arrow_uri(spark, root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = pyarrow.fs.FileSystem.from_uri(uri)
+        for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            if entries := system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(top, folder))):
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                yield pa.record_batch({"file_path": paths, "kind": [entry.type.name for entry in entries]})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = pyarrow.fs.FileSystem.from_uri(uri)
+        for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            with system.open_input_file(posixpath.join(top, path)) as file:
+                yield pa.record_batch({"file_path": [path], "file_bytes": [file.read()]})
+
+    levels, folders = [], small_table(spark, [("",)], "file_path string")
+    while not folders.isEmpty():
+        levels.append(stage(spread_by(folders, "file_path").mapInArrow(list_folders, "file_path string, kind string")))
+        folders = levels[-1].where("kind = 'Directory'")
+    paths = spread_by(reduce(DataFrame.union, levels).where("kind = 'File'"), "file_path")
+    return paths.mapInArrow(read_files, "file_path string, file_bytes binary").select(
+        F.xxhash64("file_path").alias("file_id"),
+        F.substring_index("file_path", "/", 1).alias("folder"),
+        "file_path",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "file_bytes",
     )
 
 
@@ -62,11 +89,14 @@ def with_text(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
     return decoded.withColumn("text", F.replace("text", F.lit("\r\n"), F.lit("\n")))
 
 
-def with_lines(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
+def with_lines(files: DataFrame, encoding: str = "utf-8", strict: bool = False) -> DataFrame:
     """Replace file_bytes by the array ``lines``, cut at LF or CRLF.
 
-    Lines in a legacy encoding are decoded one by one, and only those that fail are null.
+    Lines are decoded one by one, and only those that fail are null. Unless ``strict``, bad bytes in
+    UTF-8 become U+FFFD instead.
     """
+    if _is_utf8(encoding) and strict:
+        return files.withColumn("lines", _as_utf8(F.split(_byte_by_byte(), "\r?\n"))).drop("file_bytes")
     if _is_utf8(encoding):
         return with_text(files).withColumn("lines", F.split("text", "\n")).drop("text")
 
@@ -76,10 +106,33 @@ def with_lines(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
     return map_values(files, "file_bytes", decode_lines, "lines", "array<string>")
 
 
+def with_records(files: DataFrame, record: str, encoding: str) -> DataFrame:
+    """Like `with_lines` for records that may span lines: group 1 of each match of the ASCII pattern ``record``.
+
+    A record with bytes that do not decode is null.
+    """
+    if _is_utf8(encoding):
+        records = F.regexp_extract_all(_byte_by_byte(), F.lit(record))
+        return files.withColumn("lines", _as_utf8(records)).drop("file_bytes")
+
+    def decode_marking_faults(content: bytes) -> str:
+        return re.sub("[\udc80-\udcff]", _NO_CHARACTER, content.decode(encoding, "surrogateescape"))
+
+    records = F.regexp_extract_all("text", F.lit(record))
+    decoded = F.transform(records, lambda text: F.when(~text.contains(_NO_CHARACTER), text))
+    texts = map_values(files, "file_bytes", decode_marking_faults, "text", "string")
+    return texts.withColumn("lines", decoded).drop("text")
+
+
 def explode_lines(files: DataFrame) -> DataFrame:
-    """Replace the array ``lines`` by a row per ``line``, with its ``line_no`` from 1."""
-    lines = files.select("*", F.posexplode("lines").alias("line_no", "line")).drop("lines")
-    return lines.withColumn("line_no", F.col("line_no") + 1)
+    """Replace the array ``lines`` by a row per ``line``, with its ``line_no`` from 1.
+
+    Lines are dealt out in blocks, so that many tasks share the parsing of one large file.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(BLOCK_LINES)))
+    blocks = files.withColumn("_first", starts).withColumn("lines", F.slice("lines", "_first", BLOCK_LINES))
+    lines = spread_by(blocks, "file_id", "_first").select("*", F.posexplode("lines").alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no") + F.col("_first")).drop("lines", "_first")
 
 
 def write_files(files: DataFrame, target: str, encoding: str = "utf-8") -> DataFrame:
@@ -88,7 +141,7 @@ def write_files(files: DataFrame, target: str, encoding: str = "utf-8") -> DataF
     Returns the paths that were refused because they would not stay inside ``target``. Files appear
     whole or not at all, and a retried task simply writes them again.
     """
-    uri = re.sub(r"\As3[an]:", "s3:", Folder(files.sparkSession, target).uri)
+    uri = _arrow_uri(files.sparkSession, target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -115,6 +168,19 @@ def report_skipped(files: DataFrame, target: str) -> None:
     log.info("skipped files are listed in %s/skipped", target)
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", Folder(spark, folder).uri)
+
+
+def _byte_by_byte() -> Column:
+    """A file with one character per byte, so that patterns can cut it without repairing it."""
+    return F.decode("file_bytes", "ISO-8859-1")
+
+
+def _as_utf8(parts: Column) -> Column:
+    return F.transform(parts, lambda part: F.try_validate_utf8(F.encode(part, "ISO-8859-1").cast("string")))
+
+
 def _is_utf8(encoding: str) -> bool:
     return codecs.lookup(encoding).name == "utf-8"
 

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.text import DECIMAL, IDENTIFIER_DIGITS, ISO_DATE, matches, parse_strictly
 from tallyworks.operators.per_row import with_computed
-from tallyworks.sources.files import explode_lines, with_lines
+from tallyworks.sources.files import explode_lines, with_lines, with_records
 
-_USUAL_SPELLINGS = {"bigint": IDENTIFIER_DIGITS, "int": "-?[0-9]+", "double": DECIMAL, "date": ISO_DATE}
+_USUAL_SPELLINGS = {"bigint": "-?[0-9]+", "int": "-?[0-9]+", "double": DECIMAL, "date": ISO_DATE}
 _NUMBER = r"[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _BLANK_SEPARATED = r"[^ \t]+"
 
@@ -36,21 +36,31 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """Delimited lines without quoting or trimming."""
+    """Delimited records, never trimmed.
+
+    With a ``quote`` character they are CSV: a quoted field may hold delimiters, line ends and doubled
+    quotes, and an unquoted empty field is null. A record that does not decode is bad, except that
+    without ``strict`` and without a quote, bad bytes in UTF-8 become U+FFFD.
+    """
 
     fields: Sequence[Field]
     delimiter: str
     encoding: str = "utf-8"
     header_lines: int = 0
+    quote: str | None = None
+    strict: bool = False
 
     @classmethod
-    def from_schema(cls, schema: str, delimiter: str, encoding: str = "utf-8") -> "Layout":
+    def from_schema(
+        cls, schema: str, delimiter: str, encoding: str = "utf-8", ids: Sequence[str] = (), **options
+    ) -> "Layout":
         """The layout for columns such as 'id long, name string', each in the usual spelling of its type.
 
-        A long is taken for an id, and so has digits only.
+        The columns named in ``ids`` have digits only.
         """
         types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
-        return cls([Field(name, kind, _USUAL_SPELLINGS.get(kind)) for name, kind in types.items()], delimiter, encoding)
+        spellings = {name: IDENTIFIER_DIGITS if name in ids else _USUAL_SPELLINGS.get(types[name]) for name in types}
+        return cls([Field(name, types[name], spellings[name]) for name in types], delimiter, encoding, **options)
 
     @property
     def names(self) -> list[str]:
@@ -59,17 +69,33 @@ class Layout:
 
 
 def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
-    """A row per non-empty line: the file's other columns, line_no, line, ``is_good`` and the fields.
+    """A row per non-empty record: the file's other columns, line_no, line, ``is_good`` and the fields.
 
-    The fields of a line that does not fit the layout are all null.
+    ``line_no`` counts records, the header included. The fields of one that does not fit the layout are all null.
     """
-    lines = explode_lines(with_lines(files, layout.encoding))
-    lines = lines.where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
-    cut = lines.withColumn("_parts", F.split("line", re.escape(layout.delimiter)))
-    values = {field.name: field.parse(F.get("_parts", at)) for at, field in enumerate(layout.fields)}
-    parsed = with_computed(cut, _n_fields=F.size("_parts"), **values)
-    valid = [f"_n_fields <=> {len(layout.fields)}", *(f"`{name}` IS NOT NULL" for name in layout.names)]
-    judged = parsed.withColumn("is_good", F.expr(" AND ".join(valid)))
+    delimiter, quote = re.escape(layout.delimiter), re.escape(layout.quote or "")
+    if quote:
+        # A quote counts only at the start of a field, so a stray one cannot swallow the records after it.
+        quoted = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
+        any_field = rf"(?:{quoted})?+(?:(?!{delimiter}|\r\n)[^\n])*+"
+        records = with_records(files, rf"({any_field}(?:{delimiter}{any_field})*+)(?:\r?\n|\z)", layout.encoding)
+        parts = F.regexp_extract_all(F.concat(F.lit(layout.delimiter), "line"), F.lit(f"{delimiter}({any_field})"))
+    else:
+        records, parts = with_lines(files, layout.encoding, layout.strict), F.split("line", delimiter)
+
+    def text_of(at: int) -> Column:
+        part = F.get("_parts", at)
+        if not quote:
+            return part
+        inner = F.replace(F.substring(part, 2, F.length(part) - 2), F.lit(2 * layout.quote), F.lit(layout.quote))
+        return F.when(matches(part, quoted), inner).when(~part.startswith(layout.quote) & (part != ""), part)
+
+    lines = explode_lines(records).where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
+    values = {field.name: field.parse(text_of(at)) for at, field in enumerate(layout.fields)}
+    n_left_empty = F.size("_parts") - F.size(F.array_remove("_parts", "")) if quote else F.lit(0)
+    parsed = with_computed(lines.withColumn("_parts", parts), _n_fields=F.size("_parts"), _n_empty=n_left_empty, **values)
+    n_null = " + ".join(f"int(`{name}` IS NULL)" for name in layout.names)
+    judged = parsed.withColumn("is_good", F.expr(f"_n_fields <=> {len(layout.fields)} AND {n_null} = _n_empty"))
     fields = [F.expr(f"if(is_good, `{name}`, NULL) AS `{name}`") for name in layout.names]
     return judged.select(*lines.columns, "is_good", *fields)
 

@@ -82,7 +82,7 @@ def test_dates_must_be_real_and_spelt_in_full(spark):
 
 def test_json_must_be_valid_to_its_end(spark):
     texts = ['{"a": 1} ', '{"a": 1};', '{"a": 1}]', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1', ""]
-    found = F.try_variant_get(text.parse_json(F.col("t")), "$.a", "int")
+    found = text.parse_json(F.col("t"), "a int").a
     assert evaluate(spark, "t string", texts, found) == [1] + [None] * 6
 
 

@@ -1,15 +1,18 @@
 """Stored tables, folders of files, databases and the shared workspace."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.plans.mail.spam import spam_word_model
 from tallyworks.sources.files import folder_files, write_files
 from tallyworks.sources.jdbc import read_in_parallel
 from tallyworks.sources.stores import AppendTable, DatedTable, KeyedTable
-from tallyworks.workspace import shared_folder
+from tallyworks.workspace import release, shared_folder, stage
 from tests.support.compare import assert_same_rows
 
 MONDAY, TUESDAY = date(2024, 12, 30), date(2024, 12, 31)
@@ -63,6 +66,44 @@ def test_keyed_table_reads_few_folders_however_long_it_lives(spark, tmp_path):
     assert len(used) <= 2 and used ^ unused == {path.name for path in tmp_path.iterdir()}
 
 
+def test_appends_are_merged_in_tiers_and_only_this_runs_folders_are_removed(spark, tmp_path):
+    def opened():
+        return AppendTable(spark, tmp_path, "value long, part long", partition_by=["part"], max_changes=2)
+
+    opened().append(spark.range(1).selectExpr("id AS value", "id AS part"))
+    table = opened()
+    for value in range(1, 7):
+        table.append(spark.range(value, value + 1).selectExpr("id AS value", "id % 2 AS part"))
+    table.reclaim()
+    assert_same_rows(opened().read(), [(value, value % 2) for value in range(7)])
+    assert [path.rpartition("=")[2] for path in table.superseded()] == ["1"]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_released_tables_leave_the_shared_folder_and_others_are_safe(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    staged = stage(given)
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    release(staged, given)
+    assert not folder.exists() and given.count() == 3
+
+
+def test_every_file_of_a_folder_is_read(spark, tmp_path):
+    files = {"a.pc": b"a", "_util.pc": b"b", "_gen/deep/b.pc": b"c", ".hidden": b"d", "empty.pc": b"", "x.gz": b"raw"}
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    assert_same_rows(folder_files(spark, str(tmp_path)).select("file_path", "file_bytes"), files.items())
+
+
+def test_an_empty_mail_counts_in_the_prior(spark, tmp_path):
+    for path, content in {"ham/1": "hello there", "spam/1": "buy now", "spam/2": "", "spam/_3": "cheap"}.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(content)
+    assert spam_word_model(spark, "unused", corpus=str(tmp_path)).first().spam_prior == 0.75
+
+
 def test_files_keep_their_paths_and_cannot_leave_the_target(spark, tmp_path):
     unsafe = ["../outside.c", "/root.c", "a/../../b.c", "a//b.c", ""]
     rows = [(path, "注") for path in ["a b/100%.c", "top.c", *unsafe]]
