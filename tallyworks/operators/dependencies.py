@@ -1,6 +1,7 @@
-"""Longest chains in dependency graphs."""
+"""Longest chains and reachability in dependency graphs."""
 
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import Lookup
 from tallyworks.parallel import spread_by
-from tallyworks.workspace import checkpoint, stage
+from tallyworks.workspace import checkpoint, release, stage
 
 MAX_TASK_EDGES = 500_000
 
@@ -32,6 +33,28 @@ def dependency_levels(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
     return levels.union(_jump_pointers(large.join(edges, "left_semi"))) if large.n_rows else levels
 
 
+def with_dependants(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct ``node`` values given, and every node whose chain of ``parent`` edges leads to one; cycles are fine.
+
+    A null parent stands for having arrived. Each pass settles the children of settled nodes and lets
+    the other edges skip a parent that has only one way on, so a chain halves in length.
+    """
+    ways = stage(edges.select("node", "parent").union(nodes.select("node", F.lit(None))).distinct())
+    n_arrived = 0
+    while True:
+        onward = ways.groupBy("node").agg(F.expr("bool_or(parent IS NULL) AS arrived"), F.max("parent"), F.count("*"))
+        skippable = onward.toDF("parent", "arrived", "next", "n_ways").where("arrived OR n_ways = 1")
+        skippable = Lookup(skippable, ["parent"], n_arrived=F.count_if("arrived"))
+        if skippable.totals["n_arrived"] == n_arrived:
+            release(ways)
+            return skippable.table.where("arrived").selectExpr("parent AS node")
+        n_arrived = skippable.totals["n_arrived"]
+        parent = "CASE arrived WHEN true THEN NULL WHEN false THEN next ELSE parent END AS parent"
+        shortened = stage(skippable.join(ways, "left").selectExpr("node", parent).distinct())
+        release(ways)
+        ways = shortened
+
+
 def _walk(edges: pa.Table) -> pa.Table:
     """Release the nodes of one graph level by level, as their last parent is placed."""
     waiting_for, children = defaultdict(int), defaultdict(list)
@@ -61,10 +84,11 @@ def _jump_pointers(edges: DataFrame) -> DataFrame:
 
     A row says that its node's level is at least its parent's plus ``steps``, or at least ``steps``
     if it has no parent. Each pass replaces every parent that waits for at most one node by what is
-    known about it. Rows never multiply, and a chain halves in length with each pass.
+    known about it. Rows never multiply, and a chain halves in length with each pass. A node that waits
+    for none leaves the loop as soon as none waits for it.
     """
     bounds = edges.withColumn("steps", F.lit(1).cast("long"))
-    n_settled = 0
+    finished, n_settled = [], 0
     while True:
         nodes = bounds.groupBy("graph", "node").agg(
             F.count("parent").alias("n_waiting"),
@@ -79,10 +103,15 @@ def _jump_pointers(edges: DataFrame) -> DataFrame:
         )
         # Any part without a cycle settles at least one more node in every pass.
         if skippable.totals["n_settled"] == n_settled:
-            return nodes.selectExpr("graph", "node", "if(n_waiting = 0, at_least, NULL) AS level")
-        n_settled = skippable.totals["n_settled"]
+            rest = nodes.selectExpr("graph", "node", "if(n_waiting = 0, at_least, NULL) AS level")
+            return reduce(DataFrame.union, finished, rest)
+        awaited = bounds.select("graph", "parent").distinct()
+        leaving = skippable.table.where("n_waiting = 0").join(awaited, ["graph", "parent"], "left_anti")
+        finished.append(stage(leaving.selectExpr("graph", "parent AS node", "at_least")))
+        n_settled = skippable.totals["n_settled"] - finished[-1].count()
 
-        replaced = skippable.join(bounds, "left").selectExpr(
+        open_bounds = bounds.join(finished[-1], ["graph", "node"], "left_anti")
+        replaced = skippable.join(open_bounds, "left").selectExpr(
             "graph",
             "node",
             """stack(2,
@@ -91,4 +120,6 @@ def _jump_pointers(edges: DataFrame) -> DataFrame:
             ) AS (parent, steps)""",
         )
         longest = F.least(F.max("steps"), F.lit(_ENDLESS)).alias("steps")
-        bounds = stage(replaced.where("steps IS NOT NULL").groupBy("graph", "node", "parent").agg(longest))
+        shortened = stage(replaced.where("steps IS NOT NULL").groupBy("graph", "node", "parent").agg(longest))
+        release(bounds)
+        bounds = shortened

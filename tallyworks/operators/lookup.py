@@ -66,21 +66,30 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(setting[:-1]) * 1024 ** ("kmgtp".index(setting[-1]) + 1)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # The salt comes from a row's place, so that even exact copies scatter. The checkpoint pins
-    # that place: a retried task deals its rows out exactly as the lost one did.
-    rows = checkpoint(rows)
-    counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys too large for one task, as the struct ``_key`` with the ``_pieces`` that each needs; None if none is.
+
+    Each holds more than a fixed share of the rows, so their number does not depend on the size of the
+    data. As a struct a null key finds its entry too.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
-    max_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    piece_rows = max((total or 0) // max_pieces, MIN_PIECE_ROWS)
+    piece_rows = max((total or 0) // (PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), MIN_PIECE_ROWS)
     if (largest or 0) <= piece_rows:
+        return None
+    pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")
+    return checkpoint(counts.where(F.col("_rows") > piece_rows).select(F.struct(*keys).alias("_key"), pieces))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot = crowded_keys(rows, keys)
+    if hot is None:
         return rows.join(table.hint("merge"), keys, how)
 
-    # At most max_pieces keys can exceed that share of the rows, whatever the size of the data. As a
-    # struct a null key finds its entry too: it matches nothing later, but still has to be spread.
+    # The salt comes from a row's place, so that even exact copies scatter. The checkpoint pins
+    # that place: a retried task deals its rows out exactly as the lost one did.
+    rows = checkpoint(rows)
     key = F.struct(*keys).alias("_key")
-    hot = counts.where(F.col("_rows") > piece_rows).select(key, F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.select("*", key).join(F.broadcast(hot), "_key", "left").fillna(1, "_pieces")

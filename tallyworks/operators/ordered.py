@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.operators.lookup import crowded_keys
 from tallyworks.workspace import checkpoint
 
 
@@ -94,6 +95,16 @@ def scan(
     return folded.withColumns(completed).drop(*carried.columns)
 
 
+def scan_skewed(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
+    """`scan` for a stored table whose groups are mostly small: those take one shuffle, and only the rest is sliced."""
+    crowded = crowded_keys(rows, keys)
+    if crowded is None:
+        return _fold(rows, keys, order, folds)
+    is_listed = F.struct(*keys) == F.col("_key")
+    small, large = (rows.join(F.broadcast(crowded), is_listed, how) for how in ("left_anti", "left_semi"))
+    return _fold(small, keys, order, folds).unionByName(scan(large, keys, order, **folds))
+
+
 def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], folds: dict[str, Fold]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far, every = group.rowsBetween(Window.unboundedPreceding, Window.currentRow), _whole(group)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import or_empty
-from tallyworks.operators.ordered import running_count, scan
+from tallyworks.operators.ordered import running_count, scan_skewed
 from tallyworks.operators.splits import among_first, contiguous_fold
 from tallyworks.parallel import run_together
 from tallyworks.registry import job
@@ -26,21 +26,24 @@ class HoldOut:
     max_rows: int | None = None
 
 
-def write_sets(ratings: DataFrame, in_test: Mapping[str, Column], target: str) -> None:
+def write_sets(ratings: DataFrame, in_test: Mapping[str, Column], target: str) -> DataFrame:
     """Write ``<target>/<split>/base`` and ``test`` as tab-separated text, replacing earlier sets.
 
     Read in name order, a set's files are sorted by user and item. The ratings are sorted and
-    rendered once; a checkpoint keeps that order, so every set is just a filter on it.
+    rendered once; a checkpoint keeps that order, so every set is just a filter on it. It is returned
+    with a column ``in_test_<split>`` for each split.
     """
     line = F.concat_ws("\t", *(or_empty(F.col(name).cast("string")) for name in _WRITTEN_FIELDS))
     ordered = ratings.orderBy("user_id", "item_id", "line_no")
-    lines = checkpoint(ordered.select(line.alias("_line"), *(tested.alias(name) for name, tested in in_test.items())))
-    sets = {f"{name}/test": F.col(name) for name in in_test} | {f"{name}/base": ~F.col(name) for name in in_test}
+    lines = checkpoint(ordered.withColumn("_line", line))
+    sets = {f"{name}/test": tested for name, tested in in_test.items()}
+    sets |= {f"{name}/base": ~tested for name, tested in in_test.items()}
 
     def write(folder: str) -> None:
         lines.where(sets[folder]).select("_line").write.mode("overwrite").text(f"{target}/{folder}")
 
     run_together(ratings.sparkSession, write, sets)
+    return lines.drop("_line").withColumns({f"in_test_{name}": tested for name, tested in in_test.items()})
 
 
 def split_in_folds(ratings: DataFrame, n_folds: int, target: str) -> DataFrame:
@@ -52,14 +55,15 @@ def split_in_folds(ratings: DataFrame, n_folds: int, target: str) -> DataFrame:
 
 def split_per_user(ratings: DataFrame, hold_outs: Mapping[str, HoldOut], target: str) -> DataFrame:
     """Add ``user_rank``, a row's number among its user's, and ``in_test_<name>``; write each split's sets."""
-    ranked = stage(scan(ratings, ["user_id"], ["line_no"], user_rank=running_count()))
+    ranked = scan_skewed(ratings, ["user_id"], ["line_no"], user_rank=running_count())
+    if any(hold_out.max_rows is not None for hold_out in hold_outs.values()):
+        ranked = stage(ranked)
     in_test = {}
     for name, hold_out in hold_outs.items():
         in_test[name] = F.col("user_rank").between(hold_out.first_rank, hold_out.last_rank)
         if hold_out.max_rows is not None:
             in_test[name] &= among_first(ranked.where(in_test[name]), "line_no", hold_out.max_rows)
-    write_sets(ranked, in_test, target)
-    return ranked.withColumns({f"in_test_{name}": tested for name, tested in in_test.items()})
+    return write_sets(ranked, in_test, target)
 
 
 @job

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.blocks import cogroup_in_blocks
-from tallyworks.operators.dependencies import dependency_levels
-from tallyworks.operators.keyed import thin_copies
+from tallyworks.operators.dependencies import dependency_levels, with_dependants
 from tallyworks.operators.lookup import Lookup, lookup_join
-from tallyworks.operators.ordered import group_max, group_sum, running_count, running_min, running_sum, scan
+from tallyworks.operators.ordered import (
+    group_max,
+    group_sum,
+    running_count,
+    running_min,
+    running_sum,
+    scan,
+    scan_skewed,
+)
 from tallyworks.operators.splits import ids_at
 from tests.support.compare import assert_same_rows
 
@@ -84,10 +91,16 @@ def test_lookup_broadcasts_by_measured_size(spark, configure, capsys):
     assert "Broadcast" not in physical_plan(wide.join(rows), capsys)
 
 
-def test_copies_are_thinned_before_any_shuffle(crowded):
-    thinned = thin_copies(crowded.select("key"))
-    assert thinned.count() <= 500
-    assert_same_rows(thinned.distinct(), crowded.select("key").distinct())
+def test_only_the_crowded_group_is_sliced(crowded, as_if_large):
+    numbered = scan_skewed(crowded, ["key"], ["id"], number=running_count())
+    assert_same_rows(numbered, scan(crowded, ["key"], ["id"], small_groups=True, number=running_count()))
+    assert largest_share(numbered.where("key = 0 AND number > 0")) < 0.8
+
+
+def test_dependants_are_found_through_long_chains_forks_and_cycles(spark):
+    edges = [*((n + 1, n) for n in range(40)), (50, 40), (50, 60), (60, 61), (61, 60), (51, 52), (52, 51), (52, 50)]
+    found = with_dependants(spark.range(1).toDF("node"), spark.createDataFrame(edges, "node long, parent long"))
+    assert_same_rows(found, zip([*range(41), 50, 51, 52]))
 
 
 def test_blocks_are_bounded_and_meet_every_pair_once(spark):
