@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import matches, or_empty
+from tallyworks.operators.dependencies import with_dependants
 from tallyworks.operators.lookup import lookup_join
-from tallyworks.operators.overall import small_table
 from tallyworks.operators.rewriting import Rule, Within, rewrite
+from tallyworks.parallel import spread
 from tallyworks.plans.source_code.declarations import PLAIN_C_MACRO, add_declare_sections, merge_adjoining_sections
 from tallyworks.plans.source_code.pieces import (
     BLOCK_COMMENT,
@@ -36,8 +37,10 @@ from tallyworks.plans.source_code.rewrite import (
     STATEMENT_RULES,
     UPPER_CASE_EXEC,
 )
-from tallyworks.plans.source_code.tree import read_sources, readable, write_sources
+from tallyworks.plans.source_code.tree import ENCODING, read_sources, readable, write_sources
 from tallyworks.registry import job
+from tallyworks.sources.files import with_text
+from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpoint, fresh_folder
 
 # Headers that the target platform lacks, and headers that it needs spelt out for these uses.
@@ -58,15 +61,14 @@ _TEXT_RULES = (EMPTY_CHARACTER, UPPER_CASE_EXEC, _DROP_OBSOLETE, _DROP_OWN_FOLDE
 _EMBEDDED_RULES = (*STATEMENT_RULES, *INCLUDE_RULES, _ATTACH_COLONS, _DEFINE_LONG_MACROS)
 
 _CALLED_NAME = r"(?<!\w)(\w++)\s*+\("
-_DEFINED_MACRO = r"#\s*define\s+([A-Za-z_]\w*)"
-_COUNTERS = ("n_conditionals", "n_includes", "n_declared", "n_prototypes")
+_COUNTERS = ("n_conditionals", "n_unresolved", "n_includes", "n_declared", "n_prototypes")
 
 
 def _rewrite_texts(sources: DataFrame) -> DataFrame:
     """The changes that need no structure; those to SQL statements are for .pc files only."""
     general = rewrite(sources, "text", _TEXT_RULES).withColumn("embedded", F.when(has_extension("pc"), F.col("text")))
     rewritten = rewrite(general, "embedded", _EMBEDDED_RULES)
-    return rewritten.select("file_id", "file_path", F.coalesce("embedded", "text").alias("text"))
+    return rewritten.select("file_id", "file_path", "is_sql_header", F.coalesce("embedded", "text").alias("text"))
 
 
 def _tidy_statements(pieces: DataFrame) -> DataFrame:
@@ -86,14 +88,18 @@ def _tidy_statements(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("modern", modern).withColumns(updates).drop("modern")
 
 
-def _convert_includes(pieces: DataFrame, sql_headers: DataFrame) -> DataFrame:
-    """Include each of the tree's SQL headers in the way that the including kind of file needs."""
+def _locate_includes(pieces: DataFrame) -> DataFrame:
+    """Add the name that a piece has ``included`` in quotes, and that ``header``'s path in the tree."""
     name = F.nullif(F.regexp_extract("text", r'\A#\s*include\s*"([^"]+)"', 1), F.lit(""))
     resolved = """array_join(aggregate(split(file_path || '/../' || included, '/'), CAST(array() AS array<string>),
         (path, step) -> CASE WHEN step = '.' THEN path
                              WHEN step = '..' AND size(path) > 0 THEN slice(path, 1, size(path) - 1)
                              ELSE array_append(path, step) END), '/')"""
-    located = pieces.withColumn("included", name).withColumn("header", F.expr(resolved))
+    return pieces.withColumn("included", name).withColumn("header", F.expr(resolved))
+
+
+def _convert_includes(located: DataFrame, sql_headers: DataFrame) -> DataFrame:
+    """Include each of the tree's SQL headers in the way that the including kind of file needs."""
     found = lookup_join(located, sql_headers.withColumn("n_includes", F.lit(1)), ["header"], "left")
 
     through_sql = F.format_string('EXEC SQL INCLUDE "%s";', "included")
@@ -122,25 +128,22 @@ def _add_prototypes(pieces: DataFrame, original: DataFrame) -> DataFrame:
     return placed.withColumn("text", F.concat(or_empty(F.col("prototypes")), "text"))
 
 
-def convert_sources(
-    sources: DataFrame, sql_headers: Sequence[str] = (), defined_macros: Sequence[str] = ()
-) -> DataFrame:
+def convert_sources(sources: DataFrame, is_listed: Column, undefined_macros: Sequence[str] = ()) -> DataFrame:
     """Each decoded source's converted ``text``, with counts of what was done to it.
 
-    ``sql_headers`` are paths of headers whose types SQL uses; headers that hold SQL themselves count
-    as such too. ``defined_macros`` are set outside the tree, so conditionals on them must stay.
+    ``is_listed`` marks the headers whose types SQL uses; headers that hold SQL themselves count as
+    such too. Any header that leads to one of them, through however many includes, is included like
+    them. Conditionals on ``undefined_macros`` are resolved.
     """
-    spark = sources.sparkSession
-    prepared = checkpoint(_rewrite_texts(sources))
-    macros = prepared.select(F.explode(F.regexp_extract_all("text", F.lit(_DEFINED_MACRO))).alias("macro"))
-    macros = macros.union(small_table(spark, zip(defined_macros), "macro string"))
-    holds_sql = F.col("file_path").isin(*sql_headers) | F.col("text").rlike(r"EXEC\s+SQL")
+    prepared = checkpoint(_rewrite_texts(sources.withColumn("is_sql_header", is_listed)))
+    holds_sql = F.col("is_sql_header") | F.col("text").rlike(r"EXEC\s+SQL")
     flagged = prepared.withColumn("is_sql_header", has_extension("h") & holds_sql)
 
-    pieces = with_structure(resolve_conditionals(cut_into_pieces(flagged), macros))
-    headers = flagged.where("is_sql_header").selectExpr("file_path AS header")
-    pieces = _convert_includes(_tidy_statements(pieces), headers)
-    pieces = checkpoint(with_headings(pieces))
+    pieces = with_structure(resolve_conditionals(cut_into_pieces(flagged), undefined_macros))
+    pieces = checkpoint(_locate_includes(_tidy_statements(pieces)))
+    includes = pieces.where(has_extension("h")).selectExpr("file_path AS node", "header AS parent").dropna()
+    headers = with_dependants(flagged.where("is_sql_header").selectExpr("file_path AS node"), includes)
+    pieces = checkpoint(with_headings(_convert_includes(pieces, headers.toDF("header"))))
 
     files = join_pieces(_add_prototypes(add_declare_sections(pieces), pieces), *_COUNTERS)
     return files.withColumn("text", merge_adjoining_sections(F.col("text")))
@@ -152,16 +155,33 @@ def source_full_conversion(
     data_dir: str,
     source_dir: str | None = None,
     sql_headers: Sequence[str] = (),
-    defined_macros: Sequence[str] = (),
+    undefined_macros: Sequence[str] = (),
     target: str | None = None,
 ) -> DataFrame:
     """Convert all .pc, .c and .h files for the target database and write the new tree to ``<target>/files``.
 
-    Per file it counts the conditionals resolved, SQL headers included, host variables declared and
-    prototypes added.
+    Per file it counts the conditionals resolved and those left because their macro is unknown, the SQL
+    headers included, host variables declared and prototypes added.
     """
-    sources = checkpoint(read_sources(spark, data_dir, source_dir, ["pc", "c", "h"]))
-    converted = checkpoint(convert_sources(readable(sources), sql_headers, defined_macros))
+    sources = read_sources(spark, data_dir, source_dir, ["pc", "c", "h"])
+    return _convert_tree(sources, F.col("file_path").isin(*sql_headers), undefined_macros, target)
+
+
+@job
+def source_tree_conversion(
+    spark: SparkSession, data_dir: str, undefined_macros: Sequence[str] = (), target: str | None = None
+) -> DataFrame:
+    """Convert the applications of the source_tree table, which marks the headers that SQL uses."""
+    files = read_table(spark, data_dir, "source_tree").where(F.col("file_path").rlike(r"\.(pc|c|h)\z"))
+    sources = with_text(spread(files.where("file_bytes IS NOT NULL")), ENCODING)
+    return _convert_tree(sources, F.col("is_sql_header"), undefined_macros, target)
+
+
+def _convert_tree(
+    sources: DataFrame, is_listed: Column, undefined_macros: Sequence[str], target: str | None
+) -> DataFrame:
+    sources = checkpoint(sources)
+    converted = checkpoint(convert_sources(readable(sources), is_listed, undefined_macros))
     everything = converted.unionByName(sources.where("text IS NULL"), allowMissingColumns=True)
-    write_sources(everything, target or fresh_folder(spark, "converted"))
+    write_sources(everything, target or fresh_folder(sources.sparkSession, "converted"))
     return converted.withColumnRenamed("text", "new_text")

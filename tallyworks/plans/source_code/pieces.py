@@ -6,11 +6,11 @@ comments and literals. All leads and texts in order of ``piece_no`` are the file
 here span one file, which was a single value to begin with.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookup import lookup_join
-
 LINE_COMMENT = r"//[^\n]*+"
 BLOCK_COMMENT = r"/\*(?s:.*?)(?:\*/|\z)"
 LITERAL = r""""(?:[^"\\\n]|\\(?s:.))*+"|'(?:[^'\\\n]|\\(?s:.))*+'"""
@@ -65,11 +65,12 @@ def join_pieces(pieces: DataFrame, *counters: str) -> DataFrame:
     )
 
 
-def resolve_conditionals(pieces: DataFrame, macros: DataFrame) -> DataFrame:
+def resolve_conditionals(pieces: DataFrame, undefined_macros: Sequence[str]) -> DataFrame:
     """Keep only the live branch of each conditional whose outcome is certain; they may be nested.
 
-    That is '#if 1', '#if 0', and '#if NAME' for a name that is not in the ``macro`` column of
-    ``macros``. Other conditionals, those with '#elif' and unclosed ones stay. Adds ``n_conditionals``.
+    That is '#if 1', '#if 0', and '#if NAME' for one of the ``undefined_macros``. Any other name may be
+    set by a system header or the compiler, so its conditional stays, as do those with '#elif' and
+    unclosed ones. ``n_conditionals`` counts the resolved ones and ``n_unresolved`` the '#if NAME' that stay.
     """
     tested = pieces.withColumns(
         {
@@ -77,7 +78,6 @@ def resolve_conditionals(pieces: DataFrame, macros: DataFrame) -> DataFrame:
             "macro": F.nullif(F.regexp_extract("code", r"\A#\s*if\s+([01]|[A-Za-z]\w*)\s*\z", 1), F.lit("")),
         }
     )
-    tested = lookup_join(tested, macros.select("macro", F.lit(True).alias("is_defined")).distinct(), ["macro"], "left")
 
     # An '#if' and its '#else' and '#endif' share a nesting level, and no other '#if' on it lies between.
     nesting = F.expr("CASE keyword WHEN 'if' THEN 1 WHEN 'endif' THEN -1 ELSE 0 END")
@@ -88,7 +88,7 @@ def resolve_conditionals(pieces: DataFrame, macros: DataFrame) -> DataFrame:
     def has(keyword: str) -> Column:
         return F.bool_or(F.col("keyword") == keyword).over(conditional)
 
-    holds = F.max(F.when(F.col("is_defined").isNull(), F.col("macro") == "1")).over(conditional)
+    holds = F.max(F.when(F.col("macro").isin("0", "1", *undefined_macros), F.col("macro") == "1")).over(conditional)
     certain = (F.col("keyword") != "") & has("endif") & ~has("elif")
     decided = grouped.withColumns({"holds": F.when(certain, holds), "has_else": has("else")})
 
@@ -104,7 +104,8 @@ def resolve_conditionals(pieces: DataFrame, macros: DataFrame) -> DataFrame:
     without_own_line = F.regexp_replace("lead", r"\n[ \t]*+\z", "")
     erased["lead"] = F.when(F.col("holds").isNull(), F.col("lead")).otherwise(without_own_line)
     resolved = F.expr("int(keyword = 'if' AND holds IS NOT NULL) AS n_conditionals")
-    return live.withColumns(erased).select(*pieces.columns, resolved)
+    unresolved = F.expr("int(macro IS NOT NULL AND holds IS NULL) AS n_unresolved")
+    return live.withColumns(erased).select(*pieces.columns, resolved, unresolved)
 
 
 def with_structure(pieces: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Converting C sources with embedded SQL. The sources are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.source_code.conversion import convert_sources
 from tallyworks.plans.source_code.declarations import BEGIN_DECLARE as BEGIN
@@ -19,7 +20,7 @@ CASES = {
         "a; d; f;",
     ),
     "undefined.c": ("#ifdef X\n#if NOWHERE\na;\n#else\nb;\n#endif\n#endif", "#ifdef X b; #endif"),
-    "defined.c": ("#if IN_TREE\na;\n#endif\n#if BY_CALLER\nb;\n#endif", UNCHANGED),
+    "defined.c": ("#include <limits.h>\n#if IN_TREE\na;\n#endif\n#if INT_MAX\nb;\n#endif", UNCHANGED),
     "uncertain.c": ("#if 0\na;\n#elif B\nb;\n#endif\n/*\n#if 0\n#endif */\n#if 0\nnever closed;", UNCHANGED),
     "locals.pc": (
         "int f(long id, char name[], int other) { int a, b = 1; char c[2] = {0}; int unused;\n"
@@ -69,6 +70,12 @@ CASES = {
         'EXEC SQL INCLUDE sqlca; EXEC SQL INCLUDE "../inc/rows.h"; #include "rows.h" EXEC SQL INCLUDE "sql.h";',
     ),
     "user.c": ('#include "inc/rows.h"', '#define __INCLUDE_IN_C__ TRUE #include "inc/rows.h"'),
+    "outer.h": (
+        '#include "inc/all.h"',
+        '#ifndef __INCLUDE_IN_C__ EXEC SQL INCLUDE "inc/all.h"; #else #include "inc/all.h" #endif',
+    ),
+    "indirect.c": ('#include "outer.h"', '#define __INCLUDE_IN_C__ TRUE #include "outer.h"'),
+    "indirect.pc": ('#include "outer.h"', 'EXEC SQL INCLUDE "outer.h";'),
     "empty.pc": ("", UNCHANGED),
 }
 
@@ -77,7 +84,8 @@ CASES = {
 def converted(spark):
     rows = [(number, path, source) for number, (path, (source, _)) in enumerate(CASES.items())]
     sources = spark.createDataFrame(rows, "file_id long, file_path string, text string")
-    return {row.file_path: row for row in convert_sources(sources, ["inc/rows.h"], ["BY_CALLER"]).collect()}
+    converted = convert_sources(sources, F.col("file_path") == "inc/rows.h", ["NOWHERE"])
+    return {row.file_path: row for row in converted.collect()}
 
 
 @pytest.mark.parametrize("path", CASES)
@@ -88,6 +96,7 @@ def test_conversion(converted, path):
 
 def test_what_was_done_is_counted(converted):
     assert converted["nested.c"].n_conditionals == 2
+    assert converted["defined.c"].n_unresolved == 2
     assert converted["locals.pc"].n_declared == 4
     assert converted["prototypes.c"].n_prototypes == 1
     assert converted["src/user.pc"].n_includes == 2
