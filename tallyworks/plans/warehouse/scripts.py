@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.operators.per_row import with_computed
-from tallyworks.operators.rewriting import Rule, rewrite
 from tallyworks.plans.warehouse.audit import current_definitions
 from tallyworks.plans.warehouse.catalog import column_definitions
+from tallyworks.plans.warehouse.dialect import procedure_as_function
 from tallyworks.plans.warehouse.migration import migrated_bound, migrated_rule, migrated_type
 from tallyworks.plans.warehouse.transfer import LOADER_PREFIX, plan_transfer
 from tallyworks.registry import job
@@ -18,17 +18,10 @@ from tallyworks.workspace import checkpoint, fresh_folder
 # The order in which kinds of object can be created, since the later ones refer to the earlier.
 CREATION_ORDER = ("sequence", "table", "view", "function")
 
-# A stored procedure becomes a function without a result, and calls that the target lacks are replaced.
-PROCEDURE_RULES = (
-    Rule(r"(?im)^([ \t]*)DBMS_OUTPUT\.PUT_LINE\s*\((.*)\)\s*;", "$1RAISE NOTICE '%', $2;"),
-    Rule(r"(?i)(INSERT\s+INTO\s+[\w.]+)\s+NOLOGGING\b", "$1"),
-    Rule(r"(?im)^([ \t]*)(DBMS_STATS\.[^;]*;)", "$1/* $2 */"),
-    Rule(
-        r'(?is)\A\s*(?:CREATE\s+(?:OR\s+REPLACE\s+)?)?PROCEDURE\s+"?([\w.]+)"?\s*(?:\((.*?)\))?\s*\b(?:IS|AS)\b\s*'
-        r"(.*)\bEND\b[\w\s]*;\s*\z",
-        "CREATE OR REPLACE FUNCTION $1($2) RETURNS void AS \\$\\$\nDECLARE\n$3END;\n\\$\\$ LANGUAGE plpgsql;",
-    ),
-)
+# What the catalog cannot describe is flagged above the statement.
+_PARTITIONED = "-- REVIEW: partitioned at the source; the catalog lacks the bounds, so this is a plain table\n"
+_PARTITION = "-- REVIEW: a partition of object %d at the source; the catalog lacks its bounds, so it is not attached\n"
+_EXTERNAL = "-- REVIEW: external at the source; the catalog lacks its location and format, so this is a plain table\n"
 
 _SEQUENCE_STATEMENT = "DROP SEQUENCE IF EXISTS %1$s;\nCREATE SEQUENCE %1$s %2$s;"
 _TABLE_STATEMENT = "DROP TABLE IF EXISTS %1$s CASCADE;\nCREATE TABLE %1$s (\n%2$s\n);"
@@ -43,6 +36,11 @@ def _recreate_table(columns: Column) -> Column:
     return F.format_string(_TABLE_STATEMENT, _qualified_name(), columns)
 
 
+def _replaceable(function: Column) -> Column:
+    """A function's definition in the form that can be applied a second time."""
+    return F.regexp_replace(function, r"(?i)\A\s*CREATE\s+FUNCTION\b", "CREATE OR REPLACE FUNCTION")
+
+
 def _write_script(statements: DataFrame, order: list[str], folder: str) -> None:
     """Read in name order, the files of ``folder`` are one script."""
     statements.orderBy(*order).select("statement").write.mode("overwrite").text(folder)
@@ -56,15 +54,21 @@ def migration_statements(catalog: DataFrame) -> DataFrame:
         return typed.withField("col_rule", migrated_rule(column["col_rule"]))
 
     kind, body, name = F.col("obj_kind"), F.col("body"), _qualified_name()
-    objects = rewrite(catalog, "body", PROCEDURE_RULES)
-    objects = objects.withColumn("columns", column_definitions(F.transform("column_list", migrated)))
+    procedure = F.regexp_replace(body, r"(?i)\A\s*CREATE\s+(OR\s+REPLACE\s+)?", "")
+    function = F.coalesce(procedure_as_function(F.col("schema_name"), F.col("obj_name"), procedure), _replaceable(body))
+    flags = [
+        F.when(F.col("partition_kind").isNotNull(), _PARTITIONED),
+        F.when(F.col("parent_id").isNotNull(), F.format_string(_PARTITION, "parent_id")),
+    ]
+    table = F.concat_ws("", *flags, _recreate_table(F.col("columns")))
+    objects = catalog.withColumn("columns", column_definitions(F.transform("column_list", migrated)))
     max_value = migrated_bound(F.col("max_value")).cast("string")
     bound = F.coalesce(F.concat(F.lit("MAXVALUE "), max_value), F.lit("NO MAXVALUE"))
     statement = (
         F.when(kind == "sequence", F.format_string(_SEQUENCE_STATEMENT, name, bound))
-        .when((kind == "table") & (F.col("columns") != ""), _recreate_table(F.col("columns")))
+        .when((kind == "table") & (F.col("columns") != ""), table)
         .when((kind == "view") & (body != ""), F.format_string(_VIEW_STATEMENT, name, body))
-        .when((kind == "function") & (body != ""), body)
+        .when((kind == "function") & (body != ""), function)
     )
     phase_no = F.array_position(F.lit(list(CREATION_ORDER)), kind).cast("int").alias("phase_no")
     defined = with_computed(objects, statement=statement).where("statement IS NOT NULL")
@@ -73,7 +77,10 @@ def migration_statements(catalog: DataFrame) -> DataFrame:
 
 @job
 def migration_ddl_script(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the script that recreates all sequences, tables, views and functions in the target database."""
+    """Write the script that recreates all sequences, tables, views and functions in the target database.
+
+    It can be applied repeatedly. Partitioned tables and their partitions are flagged for review.
+    """
     statements = checkpoint(migration_statements(read_table(spark, data_dir, "warehouse_objects")))
     _write_script(statements, ["phase_no", "obj_id"], f"{target or fresh_folder(spark, 'migration')}/ddl")
     return statements
@@ -92,7 +99,8 @@ def transfer_ddl_script(
     members = members.withColumn("obj_kind", F.expr("if(member_no = 1, 'function', 'table')"))
 
     text = F.col("definition_text")
-    statement = F.when(F.col("obj_kind") == "table", _recreate_table(text)).otherwise(text)
+    table = F.concat_ws("", F.when(F.col("obj_name").endswith("_ext"), _EXTERNAL), _recreate_table(text))
+    statement = F.when(F.col("obj_kind") == "table", table).otherwise(_replaceable(text))
     defined = lookup_join(members, current_definitions(catalog, [schema]), ["obj_kind", "obj_name"])
     statements = checkpoint(defined.select(*members.columns, statement.alias("statement")))
     folder = f"{target or fresh_folder(spark, 'transfer')}/ddl"

@@ -3,6 +3,7 @@
 Each is named after its job, takes a `Tables` and returns the expected rows as tuples.
 """
 
-from tests.support.brute_force import files, models, statistics, stores
+from tests.support.brute_force import dialect, files, models, statistics, stores
 
-BRUTE_FORCE = {name: getattr(module, name) for module in (files, models, statistics, stores) for name in dir(module)}
+_MODULES = (dialect, files, models, statistics, stores)
+BRUTE_FORCE = {name: getattr(module, name) for module in _MODULES for name in dir(module)}
