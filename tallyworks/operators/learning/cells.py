@@ -59,6 +59,11 @@ def divide_space(sample: np.ndarray, n_cells: int) -> Space:
     return divide(sample, n_cells)
 
 
+def all_cells(space: Space) -> list[Cell]:
+    """The undivided cells of a space."""
+    return [space] if isinstance(space, Cell) else [cell for part in space.parts for cell in all_cells(part)]
+
+
 def _gather(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Pivots moved to the middle of their points a few times, and the points of each; none is left without."""
     for refinement in range(_REFINEMENTS + 1):

@@ -2,7 +2,8 @@
 
 Cells are drawn from a sample of bounded size. Each point goes to the one cell that it lies in and
 each query to the cells that matter to it; tasks search cell by cell, and a ranking merges what they
-found. Neither side is broadcast, and a crowded cell is searched in blocks.
+found. Where one sample cannot give enough cells, tasks divide each cell further by a sample of its
+own. Neither side is broadcast, and a crowded cell is searched in blocks.
 
 Tables here have the columns ``id`` (a unique bigint) and ``vector``.
 """
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrow import to_matrix
 from tallyworks.operators.blocks import cogroup_in_blocks
 from tallyworks.operators.learning.cells import (
+    Cell,
     Space,
     Visits,
+    all_cells,
     divide_space,
     nearest_cells,
     rank_in_row,
@@ -27,15 +30,18 @@ from tallyworks.operators.learning.cells import (
     squared_distances,
 )
 from tallyworks.operators.splits import draw_sample
-from tallyworks.workspace import checkpoint
+from tallyworks.workspace import checkpoint, stage
 
 # Turns a matrix of stored vectors into the coordinates between which distances are measured.
 Decoder = Callable[[np.ndarray], np.ndarray]
+# Chooses the cells of a space that each of some points has to visit.
+Router = Callable[[Space, np.ndarray], Visits]
 
 CELL_POINTS = 1_024
 
 _SAMPLE_PER_CELL = 16
 _MAX_SAMPLE_VALUES = 16_000_000
+_MAX_SUBCELLS = 128
 _BLOCK_POINTS = 8_192
 _BLOCK_QUERIES = 16_384
 _MATRIX_ENTRIES = 1_000_000
@@ -51,36 +57,61 @@ def as_doubles(stored: np.ndarray) -> np.ndarray:
 
 
 def exact_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, decode: Decoder = as_doubles, cell_points: int = CELL_POINTS
+    queries: DataFrame, points: DataFrame, k: int, decode: Decoder = as_doubles, **options
 ) -> DataFrame:
-    """Each query's ``k`` nearest points, ties going to the lower id.
+    """Each query's ``k`` nearest points, ties going to the lower id; ``options`` are those of `meeting_places`.
 
     The result has ``id``, ``neighbour_no``, ``neighbour_id``, ``sq_distance`` and the further
-    columns of ``points``. The sample points in a query's own cell give a radius that surely holds
-    ``k`` points, and the query visits every cell which that radius reaches: a handful in few
-    dimensions, but ever more of them as distances even out in many.
+    columns of ``points``.
+    """
+    return _search(*meeting_places(queries, points, k, decode, **options), k, decode)
+
+
+def meeting_places(
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    decode: Decoder = as_doubles,
+    cell_points: int = CELL_POINTS,
+    binary: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Each query once for every ``cell`` that may hold one of its ``k`` nearest points, and each point with its own.
+
+    The sample points in a query's own cell give a radius that surely holds ``k`` points, and the query
+    visits every cell which that radius reaches: a handful in few dimensions, but ever more of them as
+    distances even out in many. For ``binary`` coordinates the squared distance is the Hamming distance
+    and itself obeys the triangle inequality, which rules out more cells.
     """
     points = _without_surplus_copies(points, k)
     n_points, max_sample = _measure(points, decode)
-    per_cell = max(_SAMPLE_PER_CELL, 4 * k)
-    n_cells = min(math.ceil(n_points / cell_points), max_sample // per_cell)
+    per_cell, wanted = max(_SAMPLE_PER_CELL, 4 * k), math.ceil(n_points / cell_points)
+    n_cells = min(wanted, max_sample // per_cell)
     sample = _sample(points, n_points, n_cells * per_cell, decode)
     space = divide_space(sample, n_cells)
+    housed = _route(points, space, _own_cell, decode)
+    balls = _hamming_balls(housed := checkpoint(housed), space, decode) if binary else None
 
-    def cells_in_reach(coordinates: np.ndarray) -> Visits:
+    def cells_in_reach(part: Space, coordinates: np.ndarray) -> Visits:
         radius = np.full(len(coordinates), np.sqrt(np.finfo(float).max))
-        for cell, rows in nearest_cells(space, coordinates, 1):
+        for cell, rows in _own_cell(part, coordinates):
             known = cell.members if len(cell.members) >= k else sample[:_BLOCK_POINTS]
             if len(known) >= k:
                 squares, rounding = squared_distances(coordinates[rows], known)
                 radius[rows] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1] + 2 * rounding)
-        return reachable_cells(space, coordinates, radius)
+        visits = reachable_cells(part, coordinates, radius)
+        if not balls or part is not space:
+            return visits
+        return [
+            (cell, rows[_bits_from(cell, coordinates[rows]) - balls.get(cell.number, 0) <= radius[rows] ** 2 + 0.5])
+            for cell, rows in visits
+        ]
 
-    return _search(_route(queries.select("id", "vector"), cells_in_reach, decode), points, space, k, decode)
+    visits = _route(queries.select("id", "vector"), space, cells_in_reach, decode)
+    return _subdivided(visits, housed, wanted / max(n_cells, 1), per_cell, cells_in_reach, decode)
 
 
 def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality: float = 0.97) -> DataFrame:
-    """``k`` near other points for every point, looking only into its nearest few of about sqrt(n) cells.
+    """``k`` near other points for every point, looking only into its nearest few cells of bounded size.
 
     How many cells that takes depends on the data, so it is measured: enough that on a fixed number
     of trial points the share ``quality`` of the neighbours found lies within ``tolerance`` times the
@@ -89,7 +120,8 @@ def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality
     points = checkpoint(points)
     candidates = _without_surplus_copies(points, k + 1)
     n_points, max_sample = _measure(candidates, as_doubles)
-    n_cells = min(math.isqrt(n_points), max_sample // _SAMPLE_PER_CELL)
+    wanted = max(math.isqrt(n_points), n_points // CELL_POINTS)
+    n_cells = min(wanted, max_sample // _SAMPLE_PER_CELL)
     sample = _sample(candidates, n_points, n_cells * _SAMPLE_PER_CELL + _TRIALS, as_doubles)
     space = divide_space(sample[: n_cells * _SAMPLE_PER_CELL], n_cells)
 
@@ -99,8 +131,13 @@ def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality
         share_found = _trial_search(candidates, space, sample[-_TRIALS:], k, tolerance)
         while n_probes < n_cells and share_found(n_probes) < quality:
             n_probes += math.ceil(n_probes / 2)
-    visits = _route(points, lambda coordinates: nearest_cells(space, coordinates, n_probes), as_doubles)
-    return _search(visits, candidates, space, k, as_doubles, skip_own=True)
+
+    def probed(part: Space, coordinates: np.ndarray) -> Visits:
+        return nearest_cells(part, coordinates, n_probes)
+
+    visits, housed = _route(points, space, probed, as_doubles), _route(candidates, space, _own_cell, as_doubles)
+    visits, housed = _subdivided(visits, housed, wanted / max(n_cells, 1), _SAMPLE_PER_CELL, probed, as_doubles)
+    return _search(visits, housed, k, as_doubles, skip_own=True)
 
 
 def majority_label(neighbours: DataFrame) -> DataFrame:
@@ -175,12 +212,16 @@ def _as_pairs(visits: Visits) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.repeat([cell.number for cell in cells], [len(part) for part in rows])
 
 
-def _route(rows: DataFrame, choose_cells: Callable[[np.ndarray], Visits], decode: Decoder) -> DataFrame:
+def _own_cell(space: Space, coordinates: np.ndarray) -> Visits:
+    return nearest_cells(space, coordinates, 1)
+
+
+def _route(rows: DataFrame, space: Space, router: Router, decode: Decoder) -> DataFrame:
     """A copy of each row for every ``cell`` that it visits."""
 
     def copy_to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visitors, cells = _as_pairs(choose_cells(decode(to_matrix(batch["vector"]))))
+            visitors, cells = _as_pairs(router(space, decode(to_matrix(batch["vector"]))))
             for start in range(0, len(cells), _BLOCK_QUERIES):
                 part = slice(start, start + _BLOCK_QUERIES)
                 yield batch.take(visitors[part]).append_column("cell", pa.array(cells[part]))
@@ -188,10 +229,51 @@ def _route(rows: DataFrame, choose_cells: Callable[[np.ndarray], Visits], decode
     return rows.mapInArrow(copy_to_cells, rows.withColumn("cell", F.lit(None).cast("long")).schema)
 
 
-def _search(
-    visits: DataFrame, points: DataFrame, space: Space, k: int, decode: Decoder, skip_own: bool = False
-) -> DataFrame:
-    carried = [name for name in points.columns if name not in ("id", "vector")]
+def _subdivided(
+    visits: DataFrame, housed: DataFrame, factor: float, per_cell: int, router: Router, decode: Decoder
+) -> tuple[DataFrame, DataFrame]:
+    """Queries and points in about ``factor`` times as many cells."""
+    if factor <= 1:
+        return visits, housed
+    n_parts, housed = min(math.ceil(factor), _MAX_SUBCELLS), checkpoint(housed)
+    lots = housed.select("cell", "vector", F.xxhash64("id", "cell").alias("lot"))
+    samples = stage(_first_per(lots, "cell", ["lot"], n_parts * per_cell, "place"))
+
+    def rerouted(rows: DataFrame, choose: Router) -> DataFrame:
+        def copy_to_parts(members: pa.Table, sample: pa.Table) -> pa.Table:
+            # Every task that gets a block of this cell divides it in the same way.
+            space = divide_space(decode(to_matrix(sample.sort_by("place")["vector"])), n_parts)
+            visitors, parts = _as_pairs(choose(space, decode(to_matrix(members["vector"]))))
+            return members.take(visitors).append_column("part", pa.array(parts))
+
+        schema = rows.withColumn("part", F.col("cell")).schema.toNullable()
+        placed = cogroup_in_blocks(rows, samples, "cell", copy_to_parts, schema, _BLOCK_POINTS)
+        return placed.withColumn("cell", F.xxhash64("cell", "part")).drop("part")
+
+    visits, housed = rerouted(visits, router), rerouted(housed, _own_cell)
+    return _subdivided(visits, housed, factor / n_parts, per_cell, router, decode)
+
+
+def _hamming_balls(housed: DataFrame, space: Space, decode: Decoder) -> dict[int, float]:
+    """For each cell of the bounded ``space``, the most bits by which one of its points differs from its middle."""
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates, homes = decode(to_matrix(batch["vector"])), batch["cell"].to_numpy()
+            present = set(homes.tolist())
+            cells = [cell for cell in all_cells(space) if cell.number in present]
+            bits = [float(_bits_from(cell, coordinates[homes == cell.number]).max()) for cell in cells]
+            yield pa.record_batch({"cell": [cell.number for cell in cells], "bits": bits})
+
+    return dict(housed.mapInArrow(farthest, "cell long, bits double").groupBy("cell").max("bits").collect())
+
+
+def _bits_from(cell: Cell, coordinates: np.ndarray) -> np.ndarray:
+    return (coordinates != cell.members.mean(axis=0).round()).sum(axis=1)
+
+
+def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder, skip_own: bool = False) -> DataFrame:
+    carried = [name for name in housed.columns if name not in ("id", "vector", "cell")]
 
     def search_cell(queries: pa.Table, residents: pa.Table) -> pa.Table:
         query_ids, ids = queries["id"].to_numpy(), residents["id"].to_numpy()
@@ -201,8 +283,7 @@ def _search(
         pairs = {"id": query_ids[rows], "neighbour_id": ids[found], "sq_distance": squares}
         return pa.table(pairs | {name: residents[name].take(found) for name in carried})
 
-    housed = _route(points, lambda coordinates: nearest_cells(space, coordinates, 1), decode)
-    schema = points.selectExpr("id", "id AS neighbour_id", "double(NULL) AS sq_distance", *carried).schema
+    schema = housed.selectExpr("id", "id AS neighbour_id", "double(NULL) AS sq_distance", *carried).schema
     found = cogroup_in_blocks(visits, housed, "cell", search_cell, schema, _BLOCK_QUERIES, _BLOCK_POINTS)
     others = found.where("id != neighbour_id") if skip_own else found
     return _first_per(others, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")

@@ -15,6 +15,7 @@ from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpoint, fresh_folder
 
 EMBEDDING_SIZE = 64
+CELL_IMAGES = 64
 
 
 def _read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def digit_knn_classify(spark: SparkSession, data_dir: str, k: int = 3, target: s
         return valid.selectExpr("file_id AS id", "pixels AS vector", "digit AS label")
 
     tested = images("digits_test")
-    votes = majority_label(exact_neighbours(tested, images("digits_train"), k, unpack_pixels))
+    nearest = exact_neighbours(tested, images("digits_train"), k, unpack_pixels, cell_points=CELL_IMAGES, binary=True)
+    votes = majority_label(nearest)
     judged = tested.join(votes, "id").selectExpr(
         "id AS file_id", "label AS digit", "predicted", "int(sq_distances[0]) AS nearest_distance"
     )
