@@ -21,6 +21,8 @@ from tallyworks.parallel import run_together
 # The distance between a point and a centre, each given as one column per feature.
 Distance = Callable[[Sequence[Column], Sequence[Column]], Column]
 
+MAX_HALVING_ROUNDS = 20
+
 _SEED_POINTS = 512
 _SEED_ATTEMPTS = 8
 _SEED_REFINEMENTS = 10
@@ -185,15 +187,31 @@ class Bisection:
     trial_sse: list[float | None]
 
 
-def bisecting_kmeans(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> list[Bisection]:
-    """The steps from two clusters to ``k``, always halving the cluster whose halves gain the most."""
-    current = kmeans(rows, features, min(k, 2), seed)
+def bisecting_kmeans(
+    rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, distance: Distance = euclidean
+) -> list[Bisection]:
+    """The steps from two clusters to ``k``, always halving the cluster whose halves gain the most.
+
+    Under another ``distance`` than the Euclidean one, Lloyd's algorithm need not settle. A halving
+    then starts from random centres and takes `MAX_HALVING_ROUNDS` at most.
+    """
+
+    def divide(part: DataFrame, n_parts: int = 2) -> Clustering:
+        if distance is euclidean or part.isEmpty():
+            return kmeans(part, features, n_parts, seed)
+        for start in (random_centres, _seed_centres):
+            halves = refine(part, features, start(part, features, n_parts, seed), distance, MAX_HALVING_ROUNDS)
+            if all(cluster.n_rows for cluster in halves.clusters):
+                return halves
+        return refine(part, features, [halves.clusters[0].centre], distance)
+
+    current = divide(rows, min(k, 2))
     members = [current.assignment == number for number in range(len(current.clusters))]
     halvings: dict[int, Clustering] = {}
     steps = []
     while len(current.clusters) < k:
         untried = [number for number in range(len(members)) if number not in halvings]
-        tried = run_together(rows.sparkSession, lambda at: kmeans(rows.where(members[at]), features, 2, seed), untried)
+        tried = run_together(rows.sparkSession, lambda at: divide(rows.where(members[at])), untried)
         halvings.update(zip(untried, tried))
         trials = {
             number: sum(cluster.sse for cluster in _with_halves(current.clusters, number, halves.clusters))
@@ -208,7 +226,7 @@ def bisecting_kmeans(rows: DataFrame, features: Sequence[str], k: int, seed: int
         halves = halvings.pop(chosen)
         members = _with_halves(members, chosen, [members[chosen] & (halves.assignment == side) for side in (0, 1)])
         assignment = F.coalesce(*(F.when(member, number) for number, member in enumerate(members)))
-        current = Clustering(features, _with_halves(current.clusters, chosen, halves.clusters), assignment)
+        current = Clustering(features, _with_halves(current.clusters, chosen, halves.clusters), assignment, distance)
     return [*steps, Bisection(current, [None] * len(members))]
 
 

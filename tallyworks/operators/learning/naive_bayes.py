@@ -21,6 +21,11 @@ class WordModel:
     counts: Lookup
     class_sizes: dict[str, int]
 
+    @classmethod
+    def of(cls, counts: DataFrame, class_sizes: dict[str, int]) -> "WordModel":
+        """The model with these word counts, which are totalled on the way."""
+        return cls(Lookup(counts, ["word"], **{label: F.sum(f"n_{label}") for label in class_sizes}), class_sizes)
+
     def prior(self, label: str) -> float:
         """The class's share of the training documents."""
         return self.class_sizes[label] / max(sum(self.class_sizes.values()), 1)
@@ -29,15 +34,20 @@ class WordModel:
         """The word counts with ``log_p_<class>``."""
         return self.counts.table.withColumns({f"log_p_{label}": self._log_p(label) for label in self.class_sizes})
 
-    def classify(self, documents: DataFrame) -> DataFrame:
+    def classify(self, documents: DataFrame, known_only: bool = False) -> DataFrame:
         """``documents`` without their ``words``, with ``<class>_score`` and the ``predicted`` class.
 
         The other columns must tell documents apart. The first class wins a tie. If a class had no
-        training document, nothing can be judged and there are no rows.
+        training document, nothing can be judged and there are no rows. With ``known_only``, words that no
+        training document has are ignored rather than smoothed, and the others are counted in ``n_known``.
         """
         ids = [name for name in documents.columns if name != "words"]
         words = self.counts.join(documents.select(*ids, F.explode_outer("words").alias("word")), "left")
         scores = [self._score(label).alias(f"{label}_score") for label in self.class_sizes]
+        if known_only:
+            is_known = F.coalesce(*(f"n_{label}" for label in self.class_sizes)).isNotNull()
+            words = words.withColumn("word", F.when(is_known, F.col("word")))
+            scores.append(F.count("word").alias("n_known"))
         ranking = [
             F.struct(F.col(f"{label}_score").alias("score"), F.lit(-place).alias("place"), F.lit(label).alias("label"))
             for place, label in enumerate(self.class_sizes)
@@ -58,7 +68,4 @@ def train_word_model(documents: DataFrame, label: str, classes: Sequence[str]) -
     """Count words per class; ``documents`` has the array ``words``, each word once."""
     per_class = [F.count_if(F.col(label) == name).alias(f"n_{name}") for name in classes]
     counts = documents.select(label, F.explode("words").alias("word")).groupBy("word").agg(*per_class)
-    return WordModel(
-        counts=Lookup(counts, ["word"], **{name: F.sum(f"n_{name}") for name in classes}),
-        class_sizes=dict(zip(classes, documents.agg(*per_class).first())),
-    )
+    return WordModel.of(counts, dict(zip(classes, documents.agg(*per_class).first())))

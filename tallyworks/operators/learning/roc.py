@@ -7,24 +7,25 @@ from tallyworks.operators.ordered import group_sum, running_count, running_sum,
 from tallyworks.operators.overall import with_overall
 
 
-def roc_curve(rows: DataFrame, id_column: str, score: Column, is_positive: Column) -> DataFrame:
+def roc_curve(rows: DataFrame, id_column: str, score: Column, is_positive: Column, *shown: Column) -> DataFrame:
     """A point per row, walking from (1, 1) to (0, 0) by ascending score, and the area ``auc`` under them.
 
     ``tpr`` and ``fpr`` are the shares of positives and negatives that come after the row. Tied
-    scores are ordered by id rather than merged. Without both classes there is no curve.
+    scores are ordered by id rather than merged. Without both classes there is no curve. The
+    ``shown`` columns follow the id.
     """
-    scored = rows.select(id_column, score.alias("score"), is_positive.cast("int").alias("hit"))
+    scored = rows.select(id_column, *shown, score.alias("_rank"), is_positive.cast("int").alias("hit"))
     steps = scan(
         scored,
         [],
-        ["score", id_column],
+        ["_rank", id_column],
         step_no=running_count(),
         hits=running_sum("hit"),
         positives=group_sum("hit"),
         negatives=group_sum(1 - F.col("hit")),
     )
     curve = steps.where("positives > 0 AND negatives > 0").selectExpr(
-        id_column,
+        *scored.columns[:-2],
         "hit",
         "step_no",
         "(negatives - (step_no - hits)) / negatives AS fpr",

@@ -23,7 +23,7 @@ from tallyworks.operators.learning.tree import NODE_SCHEMA, Tree
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import group_max, group_sum, running_sum, scan
 from tallyworks.parallel import spread_by
-from tallyworks.workspace import checkpoint, stage
+from tallyworks.workspace import checkpoint, release, stage
 
 MIN_BLOCK_POINTS = 1_024
 TASK_POINTS = 250_000
@@ -62,11 +62,11 @@ def grow_tree(
         return min(fair_share, task_points) if depth < _SHARED_DEPTHS else task_points
 
     points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_total)})
-    crown, small, largest = [], [], n_total
+    crown, small, staged, largest = [], [], [], n_total
     while largest > block_points(len(crown)):
         if crown:
             is_small = F.col("n_points") <= block_points(len(crown))
-            points = stage(points)
+            staged.append(points := stage(points))
             small.append(points.where(is_small))
             points = points.where(~is_small)
         splits = growth.split_shared(points, one_task_per_feature=largest <= task_points)
@@ -78,7 +78,9 @@ def grow_tree(
     schema = from_arrow_schema(NODE_SCHEMA)
     nodes = blocks.groupBy("node_path").applyInArrow(lambda block: growth.grow_block(block), schema)
     nodes = reduce(DataFrame.union, (level.table.drop("sides") for level in crown), nodes)
-    return Tree(checkpoint(nodes), list(features), leaf.regressors, crown)
+    tree = Tree(checkpoint(nodes), list(features), leaf.regressors, crown)
+    release(*staged)
+    return tree
 
 
 def _merge_rows(rows: DataFrame, features: Sequence[str], regressors: Sequence[str], target: str) -> DataFrame:

@@ -4,9 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrow import from_matrix
 from tallyworks.operators.distribution import Distribution
+from tallyworks.operators.lookup import lookup_join
+
+_MEMBERS_AT_ONCE = 1_000
 
 
 def sampled_sums(source: Distribution, n_draws: int, n_trials: int, seed: int) -> Distribution:
@@ -16,24 +21,12 @@ def sampled_sums(source: Distribution, n_draws: int, n_trials: int, seed: int) -
     therefore be compact. Every key seeds its own generator, so neither partitioning nor a retried
     task changes the result.
     """
-    if not source.compact:
-        raise ValueError("only compact distributions can be sampled; round the values first")
-    keys = list(source.keys)
-    packed = source.table.groupBy(*keys).agg(F.expr("sort_array(collect_list((x, w))) AS steps"))
-    packed = packed.select(
-        *keys,
-        F.xxhash64(F.lit(seed), *keys).alias("seed"),
-        F.col("steps.x").cast("array<double>").alias("x"),
-        F.col("steps.w").cast("array<double>").alias("w"),
-    )
+    keys, packed = list(source.keys), _packed(source).withColumn("seed", F.xxhash64(F.lit(seed), *source.keys))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums, counts = [], []
-            for key_seed, values, weights in zip(batch["seed"].to_pylist(), batch["x"], batch["w"]):
-                steps = np.cumsum(weights.values.to_numpy())
-                heights = np.random.default_rng(key_seed % 2**64).random((n_draws, n_trials)) * steps[-1]
-                drawn = values.values.to_numpy()[np.searchsorted(steps[:-1], heights, side="right")]
+            for drawn in _draws(batch, (n_draws, n_trials)):
                 distinct, times = np.unique(drawn.sum(axis=0), return_counts=True)
                 sums.append(distinct)
                 counts.append(times)
@@ -43,3 +36,43 @@ def sampled_sums(source: Distribution, n_draws: int, n_trials: int, seed: int) -
     schema = packed.select(*keys, "x", F.col("w").cast("array<long>")).schema
     table = packed.mapInArrow(draw, schema).select(*keys, F.inline(F.arrays_zip("x", "w")))
     return Distribution(table, keys, compact=True)
+
+
+def sampled_group_sums(source: Distribution, members: DataFrame, group: str, n_trials: int, seed: int) -> Distribution:
+    """Per ``group`` and its ``n_members``, the histogram of ``n_trials`` sums of one draw from each member.
+
+    ``members`` pairs groups with keys of the compact ``source``; keys without a distribution are left
+    out. Every pair seeds its own generator, and a large group is summed by many tasks.
+    """
+    seeded = members.select(group, *source.keys, F.xxhash64(F.lit(seed), group, *source.keys).alias("seed"))
+    packed = lookup_join(seeded, _packed(source), source.keys)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _MEMBERS_AT_ONCE):
+                part = batch.slice(start, _MEMBERS_AT_ONCE)
+                groups = part[group].dictionary_encode("encode")
+                numbers, sums = groups.indices.to_numpy(), np.zeros((len(groups.dictionary), n_trials))
+                for number, drawn in zip(numbers, _draws(part, (n_trials,))):
+                    sums[number] += drawn
+                yield pa.record_batch({group: groups.dictionary, "n": np.bincount(numbers), "x": from_matrix(sums)})
+
+    partial = packed.mapInArrow(draw, packed.select(group, F.col("seed").alias("n"), "x").schema.toNullable())
+    trials = partial.select(group, "n", F.posexplode("x").alias("trial", "x")).groupBy(group, "trial")
+    sums = trials.agg(F.sum("n").alias("n_members"), F.sum("x").alias("x"))
+    return Distribution.of(sums, [group, "n_members"], F.col("x"), compact=True)
+
+
+def _packed(source: Distribution) -> DataFrame:
+    """One row per key with its values ``x`` and weights ``w`` in order."""
+    if not source.compact:
+        raise ValueError("only compact distributions can be sampled; round the values first")
+    packed = source.table.groupBy(*source.keys).agg(F.expr("sort_array(collect_list((x, w))) AS steps"))
+    return packed.select(*source.keys, *(F.col("steps")[name].cast("array<double>").alias(name) for name in "xw"))
+
+
+def _draws(packed: pa.RecordBatch, shape: tuple[int, ...]) -> Iterator[np.ndarray]:
+    for seed, values, weights in zip(packed["seed"].to_pylist(), packed["x"], packed["w"]):
+        steps = np.cumsum(weights.values.to_numpy())
+        heights = np.random.default_rng(seed % 2**64).random(shape) * steps[-1]
+        yield values.values.to_numpy()[np.searchsorted(steps[:-1], heights, side="right")]

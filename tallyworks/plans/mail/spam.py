@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import error_rate
+from tallyworks.functions.probability import probability_from_odds
 from tallyworks.functions.text import words
+from tallyworks.operators.learning.model_store import load_word_model, store_word_model
 from tallyworks.operators.learning.naive_bayes import train_word_model
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import running_count, scan
@@ -13,12 +15,14 @@ from tallyworks.parallel import spread
 from tallyworks.registry import job
 from tallyworks.sources.files import folder_files, with_text
 from tallyworks.sources.tables import read_table
-from tallyworks.workspace import checkpoint
+from tallyworks.workspace import checkpoint, fresh_folder
 
 # Ham comes first so that it wins a tie: better to let spam through than to lose mail.
 CLASSES = ("ham", "spam")
 HOLD_OUT_EVERY = 5
 
+_TIE = 1e-9
+
 
 def _read_messages(spark: SparkSession, data_dir: str, corpus: str | None) -> DataFrame:
     """The mailbox, where a message may come more than once, or else a ``corpus`` of files ``<label>/<name>``."""
@@ -27,13 +31,36 @@ def _read_messages(spark: SparkSession, data_dir: str, corpus: str | None) -> Da
     return read_table(spark, data_dir, "mail_messages").select("msg_id", "folder", "body")
 
 
-def _labelled_words(messages: DataFrame) -> DataFrame:
-    """Each labelled message once, with its distinct ``words``; only those are shuffled, not the bodies."""
-    labelled = spread(messages.where(F.col("folder").isin(*CLASSES)))
-    documents = labelled.select("msg_id", "folder", F.array_distinct(words(F.col("body"))).alias("words"))
+def _distinct_words(messages: DataFrame) -> DataFrame:
+    """Each message once, with its distinct ``words`` in place of its body, which is never shuffled."""
+    documents = spread(messages).withColumn("words", F.array_distinct(words(F.col("body")))).drop("body")
     return checkpoint(documents.dropDuplicates(["msg_id"]))
 
 
+def _labelled_words(messages: DataFrame) -> DataFrame:
+    return _distinct_words(messages.where(F.col("folder").isin(*CLASSES)))
+
+
+def fit_spam_filter(messages: DataFrame, id_column: str, label: str, text: str, store: str) -> None:
+    """Train on the rows whose ``label`` is 'ham' or 'spam', each id once, and keep the model in ``store``."""
+    documents = _labelled_words(messages.select(id_column, label, text).toDF("msg_id", "folder", "body"))
+    store_word_model(train_word_model(documents, "folder", CLASSES), store)
+
+
+def score_mail(messages: DataFrame, id_column: str, text: str, store: str) -> DataFrame:
+    """Judge each id once by the model in ``store`` alone; words that it has never seen are ignored."""
+    model = load_word_model(messages.sparkSession, store)
+    judged = model.classify(_distinct_words(messages.select(id_column, text).toDF("msg_id", "body")), known_only=True)
+    log_odds = F.col("spam_score") - F.col("ham_score")
+    return judged.select(
+        F.col("msg_id").alias(id_column),
+        "n_known",
+        log_odds.alias("log_odds"),
+        probability_from_odds(F.exp(log_odds)).alias("p_spam"),
+        F.when(log_odds > _TIE, "spam").otherwise("ham").alias("predicted"),
+    )
+
+
 @job
 def spam_word_model(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
     """The naive Bayes weight of every word for ham and for spam, and the share of spam, from all labelled mail."""
@@ -50,6 +77,19 @@ def spam_filter_holdout(spark: SparkSession, data_dir: str, corpus: str | None =
     return with_overall(model.classify(documents.where(is_held_out)), error_rate=error_rate("predicted", "folder"))
 
 
+@job
+def stored_model_scoring(spark: SparkSession, data_dir: str, store: str | None = None, refit: bool = True) -> DataFrame:
+    """Label the unlabelled mail by a stored spam filter, which is first fitted on the labelled mail.
+
+    Without ``refit`` the model that an earlier run left in ``store`` is used as it is.
+    """
+    messages, store = _read_messages(spark, data_dir, None), store or fresh_folder(spark, "spam-filter")
+    if refit:
+        fit_spam_filter(messages, "msg_id", "folder", "body", store)
+    unlabelled = messages.where(F.col("folder").isNull() | ~F.col("folder").isin(*CLASSES))
+    return score_mail(unlabelled, "msg_id", "body", store)
+
+
 @job
 def mail_word_vectors(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
     """Each message as a sparse bag-of-words vector over the vocabulary of the whole mailbox."""

@@ -1,27 +1,26 @@
 """Classifying samples, and judging a classifier."""
 
-from dataclasses import astuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import error_rate
+from tallyworks.functions.numbers import error_rate, is_finite
 from tallyworks.operators.learning.boosting import all_stumps, boost_stumps, ensemble_score
 from tallyworks.operators.learning.features import fit_scales
 from tallyworks.operators.learning.logistic import gradient_ascent, predicted_probability
+from tallyworks.operators.learning.model_store import stump_table
 from tallyworks.operators.learning.neighbours import exact_neighbours, majority_label
 from tallyworks.operators.learning.roc import roc_curve
 from tallyworks.operators.overall import small_table, with_overall
 from tallyworks.operators.splits import among_first
 from tallyworks.plans.models.samples import FEATURES, is_held_out, read_samples
 from tallyworks.registry import job
+from tallyworks.sources.tables import read_table
 
 NEIGHBOUR_FEATURES = ("x1", "x2", "x4")
 BOUNDARY_FEATURES = ("x1", "x2")
 
-_STUMP_SCHEMA = """round_no int, feature string, threshold double, side string, alpha double,
-    weighted_error double, training_error double"""
-
 
 def _two_class_samples(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
     return read_samples(spark, data_dir, *features, "outcome").where("outcome IN (-1, 1)")
@@ -58,7 +57,7 @@ def decision_stump_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaboost_train(spark: SparkSession, data_dir: str, max_rounds: int = 40) -> DataFrame:
     """A boosted ensemble of decision stumps, one row per stump, with the training error as it grows."""
     stumps = boost_stumps(_two_class_samples(spark, data_dir, *FEATURES), FEATURES, "outcome", max_rounds)
-    return small_table(spark, [(number, *astuple(stump)) for number, stump in enumerate(stumps, 1)], _STUMP_SCHEMA)
+    return stump_table(spark, stumps)
 
 
 @job
@@ -78,6 +77,23 @@ def roc_curve_auc(spark: SparkSession, data_dir: str, score: str = "x1") -> Data
     return roc_curve(read_samples(spark, data_dir, score, "outcome"), "sample_id", F.col(score), F.col("outcome") == 1)
 
 
+@job
+def adaboost_roc_auc(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "samples",
+    id_column: str = "sample_id",
+    features: Sequence[str] = FEATURES,
+    label: str = "outcome",
+    max_rounds: int = 10,
+) -> DataFrame:
+    """Boost stumps on a table whose label is -1 or 1, and judge the ensemble by the ROC curve of its scores."""
+    rows = read_table(spark, data_dir, table).where(is_finite(*features) & F.col(label).isin(-1, 1))
+    score = ensemble_score(boost_stumps(rows, features, label, max_rounds))
+    # Rounding keeps sums that differ only by the order of their terms from deciding the order of rows.
+    return roc_curve(rows, id_column, F.round(score, 9), F.col(label) == 1, score.alias("score"))
+
+
 @job
 def logistic_regression(spark: SparkSession, data_dir: str, n_cycles: int = 500, rate: float = 0.001) -> DataFrame:
     """The weights of a straight decision boundary between the outcomes, by full-batch gradient ascent."""

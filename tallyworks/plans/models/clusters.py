@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.learning.kmeans import Distance, bisecting_kmeans, city_block, kmeans, refine
+from tallyworks.operators.learning.kmeans import Clustering, Distance, bisecting_kmeans, city_block, kmeans, refine
 from tallyworks.operators.overall import small_table
 from tallyworks.plans.models.samples import read_samples
 from tallyworks.registry import job
@@ -48,7 +48,19 @@ def kmeans_custom_distance(
     if start is None:
         first = points.orderBy("sample_id").select(*PLANE).take(k)
         start = first if len(first) == k else []
-    clusters = refine(points, PLANE, start, distance, max_rounds).clusters
-    rows = [(number, *cluster.centre, cluster.n_rows, cluster.sse) for number, cluster in enumerate(clusters)]
+    return _cluster_table(spark, refine(points, PLANE, start, distance, max_rounds))
+
+
+@job
+def bisecting_custom_distance(
+    spark: SparkSession, data_dir: str, distance: Distance = city_block, k: int = 3, seed: int = 0
+) -> DataFrame:
+    """Clusters by repeated halving under the caller's distance, each halving from random centres."""
+    steps = bisecting_kmeans(read_samples(spark, data_dir, *PLANE), PLANE, k, seed, distance)
+    return _cluster_table(spark, steps[-1].clustering)
+
+
+def _cluster_table(spark: SparkSession, clustering: Clustering) -> DataFrame:
+    rows = [(number, *each.centre, each.n_rows, each.sse) for number, each in enumerate(clustering.clusters)]
     schema = "cluster_no int, centre_x1 double, centre_x2 double, n_rows long, cluster_sse double"
     return small_table(spark, rows, schema)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import squared_error
 from tallyworks.operators.learning.linear import Moments, least_squares, measure_moments, ridge, stagewise_path
+from tallyworks.operators.learning.local_planes import predict_locally
 from tallyworks.operators.learning.local_regression import smooth
 from tallyworks.operators.overall import small_table, with_overall
 from tallyworks.parallel import run_together
-from tallyworks.plans.models.samples import FEATURES, read_samples
+from tallyworks.plans.models.samples import FEATURES, is_held_out, read_samples
 from tallyworks.registry import job
 
 LOWEST_LOG_PENALTY = -10
@@ -38,6 +39,16 @@ def locally_weighted_regression(spark: SparkSession, data_dir: str, bandwidth: f
     return with_overall(smoothed.drop("x0"), rss=F.sum(squared_error("prediction", "y_curve"))).drop("y_curve")
 
 
+@job
+def multivariate_local_regression(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES[:4], y: str = "y", bandwidth: float = 1.0
+) -> DataFrame:
+    """Predict a fifth of the samples by kernel-weighted planes through the others; reports the residual error."""
+    samples = read_samples(spark, data_dir, *features, y)
+    predicted = predict_locally(samples.where(~is_held_out()), samples.where(is_held_out()), features, y, bandwidth)
+    return with_overall(predicted.drop(*features), rss=F.sum(squared_error("prediction", y)))
+
+
 @job
 def smoothing_bandwidth_errors(
     spark: SparkSession, data_dir: str, bandwidths: Sequence[float] = (0.01, 1, 10)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.probability import log_choose, log_choose_entropy, odds, sequence_log_probability
+from tallyworks.functions.probability import exponential_cdf, log_choose, log_choose_entropy, odds, sequence_log_probability
 from tallyworks.operators.bayes import (
     Likelihood,
     beta_beliefs,
@@ -91,3 +91,15 @@ def binomial_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     like_rate = F.lit(counts.agg(F.sum(k) / F.sum(n)).first()[0]).cast("double")
     ways = counts.withColumns({"log_choose": log_choose(n, k), "log_choose_entropy": log_choose_entropy(n, k)})
     return ways.withColumn("log_probability", F.col("log_choose") + sequence_log_probability(n, k, like_rate))
+
+
+@job
+def return_within_probability(spark: SparkSession, data_dir: str, n_days: float = 7.0) -> DataFrame:
+    """The chance that each user rates again within ``n_days``, if waits are exponential at the user's pace so far.
+
+    Ratings without a time are ignored, and users need two different times.
+    """
+    timed = read_table(spark, data_dir, "ratings").where("rated_at > 0").groupBy("user_id")
+    spans = timed.agg(F.count("*").alias("n_ratings"), F.expr("(max(rated_at) - min(rated_at)) / 86400 AS days"))
+    paces = spans.where("days > 0").selectExpr("user_id", "n_ratings", "(n_ratings - 1) / days AS daily_rate")
+    return paces.withColumn("p_return", exponential_cdf(F.lit(n_days), F.col("daily_rate")))

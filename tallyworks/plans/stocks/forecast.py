@@ -19,7 +19,7 @@ PREDICTORS = (*PRICES, "volume")
 _KEYS = ("code", "tran_date")
 
 
-def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int) -> DataFrame:
+def forecast_closes(bars: DataFrame, learner: RandomForestRegressor, test_share: float, seed: int) -> DataFrame:
     """``bars`` with ``is_test`` and, for the test bars, a ``prediction`` from a forest grown on the others.
 
     One forest serves all stocks. Trees can only output levels that they have seen, so the forest
@@ -39,7 +39,7 @@ def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int)
     if training.isEmpty():
         predicted = tested.withColumn("prediction", F.col("level"))
     else:
-        forest = RandomForestRegressor(numTrees=n_trees, seed=seed).fit(training)
+        forest = learner.fit(training)
         predicted = forest.transform(tested).withColumn("prediction", F.col("level") + F.col("prediction"))
     kept = [*bars.columns, "is_test"]
     return predicted.select(*kept, "prediction").unionByName(training.select(*kept), allowMissingColumns=True)
@@ -47,8 +47,23 @@ def forecast_closes(bars: DataFrame, n_trees: int, test_share: float, seed: int)
 
 @job
 def stock_close_forest(
-    spark: SparkSession, data_dir: str, n_trees: int = 100, test_share: float = 0.2, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    n_trees: int = 100,
+    max_depth: int = 8,
+    max_bins: int = 64,
+    min_leaf_rows: int = 5,
+    test_share: float = 0.2,
+    seed: int = 42,
 ) -> DataFrame:
-    """Predict closes from open, high, low and volume with a random forest, and report the hold-out error."""
-    forecast = forecast_closes(daily_bars(spark, data_dir, *PREDICTORS, "close_price"), n_trees, test_share, seed)
+    """Predict closes from open, high, low and volume with a random forest, and report the hold-out error.
+
+    Trees stop at ``max_depth``, at most 30, or at leaves of ``min_leaf_rows``, and split between
+    ``max_bins`` quantiles of a feature. The forest is held in memory and can double with each level,
+    so fully grown trees suit small tables only.
+    """
+    learner = RandomForestRegressor(
+        numTrees=n_trees, maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_leaf_rows, seed=seed
+    )
+    forecast = forecast_closes(daily_bars(spark, data_dir, *PREDICTORS, "close_price"), learner, test_share, seed)
     return with_overall(forecast.drop(*PREDICTORS), mse=F.avg(squared_error("prediction", "close_price")))

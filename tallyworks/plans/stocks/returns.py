@@ -10,9 +10,11 @@ from tallyworks.functions.numbers import round_down
 from tallyworks.operators import distribution
 from tallyworks.operators.distribution import Distribution
 from tallyworks.operators.grids import discretize, grid_points
-from tallyworks.operators.sampling import sampled_sums
+from tallyworks.operators.sampling import sampled_group_sums, sampled_sums
 from tallyworks.plans.stocks.bars import daily_bars
 from tallyworks.registry import job
+from tallyworks.sources.files import landed_files
+from tallyworks.sources.watchlists import parse_watchlists
 
 RECENT_FROM = date(2024, 10, 1)
 
@@ -93,6 +95,15 @@ def sampled_sum_distribution(
     return sums.table.select("code", "x", F.col("w").alias("n_trials"), (F.col("w") / n_trials).alias("p"))
 
 
+@job
+def portfolio_return_simulation(spark: SparkSession, data_dir: str, n_trials: int = 2_000, seed: int = 0) -> DataFrame:
+    """Each watch list's summed daily return, estimated by drawing one whole-percent return from each of its stocks."""
+    daily = _per_stock(daily_bars(spark, data_dir, "change_rate"), round_down(F.col("change_rate") + 0.5))
+    listed = parse_watchlists(landed_files(spark, data_dir, "catalog")).where("kind = 'stock'")
+    sums = sampled_group_sums(daily, listed.select("file_id", "code").distinct(), "file_id", n_trials, seed)
+    return sums.table.selectExpr("file_id", "x", "int(n_members) AS n_stocks", "w AS n_trials", f"w / {n_trials} AS p")
+
+
 @job
 def gaussian_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily return under its stock's fitted normal distribution, with that model's 5 percent quantile."""

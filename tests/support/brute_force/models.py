@@ -233,3 +233,34 @@ def tree_forecast_comparison(tables):
             actual, predicted = tested[:, 1].tolist(), [forecast(nodes, point) for point in tested]
             r = float(np.corrcoef(predicted, actual)[0, 1]) if np.ptp(predicted) and np.ptp(actual) else None
             yield from ((at, name, y, p, r) for at, y, p in zip(ids[ids % 5 == 0].tolist(), actual, predicted))
+
+
+def _boosted_scores(tables, matrix):
+    stumps = _boost(sample_matrix(tables, *FEATURES, "outcome")[1], 10)
+    return sum((stump[4] * _votes(matrix, *stump[1:4]) for stump in stumps), np.zeros(len(matrix))).tolist()
+
+
+def adaboost_roc_auc(tables):
+    ids, matrix = sample_matrix(tables, *FEATURES, "outcome")
+    if len(set(matrix[:, -1])) < 2:
+        return []
+    rows = sorted(zip(ids.tolist(), _boosted_scores(tables, matrix), matrix[:, -1]), key=lambda row: round(row[1], 9))
+    outcomes = np.array([outcome for *_, outcome in rows])
+    fpr, tpr = (1 - np.cumsum(outcomes == side) / np.sum(outcomes == side) for side in (-1, 1))
+    auc = float(tpr[outcomes == -1].mean())
+    return [(*row[:2], at + 1, float(fpr[at]), float(tpr[at]), auc) for at, row in enumerate(rows)]
+
+
+def stored_stumps_scoring(tables):
+    ids, matrix = sample_matrix(tables, *FEATURES)
+    return [(n, score, int(np.sign(score))) for n, score in zip(ids.tolist(), _boosted_scores(tables, matrix))]
+
+
+def local_plane(training, point, bandwidth):
+    """The prediction at one point from all training rows, whose last column is y."""
+    offsets = training[:, :-1] - point
+    weights = np.exp(-np.square(offsets / bandwidth).sum(axis=1) / 2)
+    if weights.sum() < 1e-12 or np.linalg.eigvalsh(np.cov(offsets.T, aweights=weights, ddof=0))[0] < 1e-9:
+        return None
+    design, roots = np.column_stack([np.ones(len(offsets)), offsets]), np.sqrt(weights)
+    return float(np.linalg.lstsq(design * roots[:, None], training[:, -1] * roots)[0][0])

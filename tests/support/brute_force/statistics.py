@@ -186,3 +186,15 @@ def spam_filter_holdout(tables):
             rows.append((msg_id, folder, ham, spam, "spam" if spam > ham else "ham"))
     n_wrong = sum(row[1] != row[4] for row in rows)
     return [(*row, n_wrong / len(rows)) for row in rows]
+
+
+def stored_model_scoring(tables):
+    messages = list(message_words(tables))
+    sizes = Counter(folder for _, folder, _ in messages)
+    ham, spam = (Counter(w for _, folder, own in messages if folder == label for w in own) for label in ("ham", "spam"))
+    scale = (2 + ham.total()) / (2 + spam.total())
+    for msg_id, folder, words in messages:
+        if folder not in ("ham", "spam") and sizes["ham"] and sizes["spam"]:
+            ratios = [(1 + spam[word]) / (1 + ham[word]) * scale for word in words if word in ham or word in spam]
+            log_odds = math.fsum(map(math.log, [*ratios, sizes["spam"] / sizes["ham"]]))
+            yield msg_id, len(ratios), log_odds, (1 + math.tanh(log_odds / 2)) / 2, "spam" if log_odds > 1e-9 else "ham"

@@ -4,10 +4,12 @@ Each check is named after its job and takes the job's rows, as dicts, and the in
 """
 
 import math
+import posixpath
 import re
 from collections import Counter
+from contextlib import suppress
 from operator import itemgetter
-from statistics import fmean, pvariance
+from statistics import fmean, median, pvariance
 
 import numpy as np
 import pytest
@@ -15,8 +17,9 @@ import pytest
 from tallyworks.plain_sql import plain_sql
 from tallyworks.plans.warehouse.migration import column_type_migration
 from tests.support.brute_force.files import sources
-from tests.support.brute_force.models import embedding_matrix, sample_matrix
+from tests.support.brute_force.models import embedding_matrix, local_plane, sample_matrix
 from tests.support.brute_force.statistics import finite, first_bars, grouped, message_words
+from tests.support.brute_force.stores import watchlist_flatten
 
 
 def _assert_fixed_point(points, numbers):
@@ -89,18 +92,63 @@ def approximate_cpu_percentiles(rows, tables):
         assert (loads < row["cpu_user"]).sum() <= (row["pct"] + 1) / 100 * len(loads) + 1
 
 
+def _assert_sampled_sums(rows, histograms):
+    exact = {0: 1.0}
+    for daily in histograms:
+        before, exact, n_days = exact, Counter(), daily.total()
+        for total, p in before.items():
+            exact.update({total + value: p * n / n_days for value, n in daily.items()})
+    shares = {row["x"]: row["p"] for row in rows}
+    assert sum(row["n_trials"] for row in rows) == 2000 and set(shares) <= set(exact)
+    assert np.abs(np.cumsum([exact[x] - shares.get(x, 0) for x in sorted(exact)])).max() <= 0.08
+
+
 def sampled_sum_distribution(rows, tables):
     stocks, found = grouped(first_bars(tables, "change_rate"), "code"), grouped(rows, "code")
     assert set(found) == set(stocks)
     for code, bars in stocks.items():
-        daily, exact = Counter(math.floor(bar["change_rate"]) for bar in bars), {0: 1.0}
-        for _ in range(5):
-            before, exact = exact, Counter()
-            for total, p in before.items():
-                exact.update({total + value: p * n / len(bars) for value, n in daily.items()})
-        shares = {row["x"]: row["p"] for row in found[code]}
-        assert sum(row["n_trials"] for row in found[code]) == 2000 and set(shares) <= set(exact)
-        assert np.abs(np.cumsum([exact[x] - shares.get(x, 0) for x in sorted(exact)])).max() <= 0.08
+        _assert_sampled_sums(found[code], [Counter(math.floor(bar["change_rate"]) for bar in bars)] * 5)
+
+
+def portfolio_return_simulation(rows, tables):
+    stocks, found = grouped(first_bars(tables, "change_rate"), "code"), grouped(rows, "file_id")
+    members = {(entry[0], entry[5]) for entry in watchlist_flatten(tables) if entry[2] == "stock" and entry[5] in stocks}
+    assert set(found) == {file_id for file_id, _ in members}
+    for file_id, sums in found.items():
+        listed = [stocks[code] for owner, code in members if owner == file_id]
+        assert {row["n_stocks"] for row in sums} == {len(listed)}
+        _assert_sampled_sums(sums, [Counter(math.floor(bar["change_rate"] + 0.5) for bar in bars) for bars in listed])
+
+
+def multivariate_local_regression(rows, tables):
+    ids, matrix = sample_matrix(tables, "x0", "x1", "x2", "x3", "y")
+    training, rows = matrix[ids % 5 != 0], sorted(rows, key=itemgetter("sample_id"))
+    assert [(row["sample_id"], row["y"]) for row in rows] == list(zip(ids[ids % 5 == 0], matrix[ids % 5 == 0, -1]))
+    for row, point in zip(rows, matrix[ids % 5 == 0]):
+        expected = local_plane(training, point[:-1], 1.0)
+        assert row["prediction"] == (expected and pytest.approx(expected, abs=training[:, -1].std() / 100 + 1e-9))
+    errors = [(row["y"] - row["prediction"]) ** 2 for row in rows if row["prediction"] is not None]
+    assert all(row["rss"] == (pytest.approx(sum(errors)) if errors else None) for row in rows)
+
+
+def bisecting_custom_distance(rows, tables):
+    points = sample_matrix(tables, "x1", "x2")[1]
+    sizes, centres = [row["n_rows"] for row in rows], [(row["centre_x1"], row["centre_x2"]) for row in rows]
+    assert len(rows) == min(3, len(np.unique(points, axis=0))) and all(sizes) and sum(sizes) == len(points)
+    if rows:
+        assert np.average(centres, axis=0, weights=sizes) == pytest.approx(points.mean(axis=0))
+        assert sum(row["cluster_sse"] for row in rows) < (np.abs(points - points.mean(axis=0)).sum(axis=1) ** 2).sum()
+
+
+def stored_tree_scoring(rows, tables):
+    """Leaves are ranges of x0, and each predicts the mean of its labelled samples."""
+    samples = {row["sample_id"]: row for row in tables.rows("samples") if finite(row["x0"])}
+    assert sorted(row["sample_id"] for row in rows) == sorted(samples)
+    along_x0 = [row["leaf"] for row in sorted(rows, key=lambda row: -samples[row["sample_id"]]["x0"])]
+    assert along_x0 == sorted(along_x0)
+    for members in grouped(rows, "leaf").values():
+        labels = [label for row in members if finite(label := samples[row["sample_id"]]["y_curve"])]
+        assert [row["prediction"] for row in members] == pytest.approx([fmean(labels)] * len(members))
 
 
 def stock_close_forest(rows, tables):
@@ -114,6 +162,8 @@ def stock_close_forest(rows, tables):
     if len(rows) >= 500:
         assert 0.14 <= len(tested) / len(rows) <= 0.26
         assert mse < pvariance([row["close_price"] for row in tested]) / 4
+        levels = {shown(bar): median(bar[f"{name}_price"] for name in ("open", "high", "low")) for bar in bars}
+        assert mse < fmean((levels[shown(row)] - row["close_price"]) ** 2 for row in tested)
 
 
 def mail_word_vectors(rows, tables):
@@ -125,7 +175,26 @@ def mail_word_vectors(rows, tables):
 
 
 def source_full_conversion(rows, tables):
-    originals = {file["file_id"]: text for file, text in sources(tables, ".pc", ".c", ".h")}
+    _assert_converted(rows, {file["file_id"]: text for file, text in sources(tables, ".pc", ".c", ".h")})
+
+
+def source_tree_conversion(rows, tables):
+    originals = {}
+    for file in tables.rows("source_tree"):
+        if file["file_path"].endswith((".pc", ".c", ".h")) and file["file_bytes"] is not None:
+            with suppress(UnicodeDecodeError):
+                originals[file["file_id"]] = file["file_bytes"].decode("gbk")
+    _assert_converted(rows, originals)
+
+
+def _assert_converted(rows, originals):
+    # No header that now holds SQL, be it only an include, reaches either compiler unguarded.
+    with_sql = {row["file_path"] for row in rows if row["file_path"].endswith(".h") and "EXEC SQL" in row["new_text"]}
+    for row in rows:
+        code = re.sub(r"(?s)/\*.*?\*/", "", row["new_text"])
+        for guard, name in re.findall(r'(?m)^(#else\n|#define \w+ TRUE\n)?#include "([^"]+)"', code):
+            assert guard or posixpath.normpath(f"{row['file_path']}/../{name}") not in with_sql
+
     assert sorted(row["file_id"] for row in rows) == sorted(originals)
     for row in rows:
         before, after = originals[row["file_id"]], row["new_text"]
@@ -150,7 +219,8 @@ def migration_ddl_script(rows, tables):
             assert all(new_type in row["statement"].partition(f"CREATE TABLE {name} (")[2] for new_type in listed)
             assert not re.search(r"ENABLE|NUMBER\(\*", row["statement"])
         else:
-            assert (entry["body"] or "") in row["statement"] and bool(entry["body"]) == bool(row["statement"])
+            body = re.sub(r"(?i)\A\s*CREATE\s+FUNCTION", "CREATE OR REPLACE FUNCTION", entry["body"] or "")
+            assert body in row["statement"] and bool(body) == bool(row["statement"])
     assert not found
 
 
@@ -162,9 +232,14 @@ LAWS = {
         approximate_neighbours,
         approximate_cpu_percentiles,
         sampled_sum_distribution,
+        portfolio_return_simulation,
+        multivariate_local_regression,
+        bisecting_custom_distance,
+        stored_tree_scoring,
         stock_close_forest,
         mail_word_vectors,
         source_full_conversion,
+        source_tree_conversion,
         migration_ddl_script,
     )
 }

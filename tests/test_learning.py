@@ -5,21 +5,25 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tallyworks.operators.learning import cells
+from tallyworks.operators.learning import cells, neighbours
 from tallyworks.operators.learning.boosting import boost_stumps
 from tallyworks.operators.learning.id3 import feature_gains, grow_id3
 from tallyworks.operators.learning.itemsets import apriori, fp_growth, gather_baskets, rules_between
 from tallyworks.operators.learning.kmeans import bisecting_kmeans, kmeans, random_centres, refine
 from tallyworks.operators.learning.leaves import LeafModel, Limits
 from tallyworks.operators.learning.linear import least_squares, measure_moments
-from tallyworks.operators.learning.local_regression import predict_at, smooth
+from tallyworks.operators.learning.local_planes import predict_locally
+from tallyworks.operators.learning.local_regression import smooth
 from tallyworks.operators.learning.logistic import gradient_ascent
+from tallyworks.operators.learning.model_store import load_tree, store_tree
 from tallyworks.operators.learning.neighbours import exact_neighbours, probed_neighbours
 from tallyworks.operators.learning.tree_growth import grow_tree
 from tallyworks.plans.stocks.bars import daily_bars
 from tallyworks.plans.stocks.forecast import PREDICTORS, forecast_closes
+from tallyworks.workspace import fresh_folder
 from tests.support.brute_force import models
 from tests.support.compare import assert_same_rows
 
@@ -129,17 +133,19 @@ def test_smoothing_equals_weighting_every_pair(spark, random):
     assert_same_rows(smoothed.select("id", "prediction"), enumerate([*map(float, expected), None]))
 
 
-def test_local_planes_at_given_points(spark, random):
-    x, point = random.random((300, 2)), [0.3, 0.6]
-    y = np.sin(4 * x[:, 0]) * x[:, 1]
-    roots = np.exp(-(((x - point) / 0.2) ** 2).sum(axis=1) / 4)
-    plane = np.linalg.lstsq(np.column_stack([np.ones(300), x]) * roots[:, None], y * roots)[0]
-    found = predict_at(table(spark, a=x[:, 0], b=x[:, 1], y=y), ["a", "b"], "y", [point, [50, 50]], 0.2)
-    assert found == [pytest.approx(plane @ [1, *point]), None]
+def test_local_planes_are_close_among_dense_rows_and_exact_far_from_them(spark, random):
+    x = 23.5 + random.random((30_000, 2))
+    training = np.column_stack([x, np.sin(4 * x[:, 0]) + x[:, 1] + random.normal(0, 0.3, len(x))])
+    points = np.array([*x[:20], [25.3, 24], [22.5, 23], [90, 90]])
+    rows, wanted = table(spark, a=x[:, 0], b=x[:, 1], y=training[:, 2]), table(spark, a=points[:, 0], b=points[:, 1])
+    found = {(a, b): prediction for a, b, prediction in predict_locally(rows, wanted, ["a", "b"], "y", 0.2).collect()}
+    expected = {tuple(point): models.local_plane(training, point, 0.2) for point in points.tolist()}
+    assert found == pytest.approx(expected, abs=0.003) and found[90, 90] is None
 
 
-@pytest.mark.parametrize("size", [2, 12])
-def test_exact_neighbours_across_nested_cells_with_many_ties(spark, random, monkeypatch, size):
+@pytest.mark.parametrize(("size", "max_sample_values"), [(2, 10**6), (12, 10**6), (2, 100)])
+def test_exact_neighbours_across_nested_cells_with_many_ties(spark, random, monkeypatch, size, max_sample_values):
+    monkeypatch.setattr(neighbours, "_MAX_SAMPLE_VALUES", max_sample_values)
     monkeypatch.setattr(cells, "MAX_BRANCHES", 4)
     points = np.vstack([random.integers(0, 30 // size, (600, size)), np.zeros((300, size))]).astype(float)
     queries = random.integers(-2, 32 // size, (80, size)).astype(float)
@@ -153,6 +159,29 @@ def test_exact_neighbours_across_nested_cells_with_many_ties(spark, random, monk
     assert_same_rows(found.select("id", "neighbour_no", "neighbour_id", "sq_distance"), expected)
 
 
+def share_compared(queries, points, **options):
+    visits, housed = (side.groupBy("cell").count() for side in neighbours.meeting_places(queries, points, 3, **options))
+    return sum(a * b for _, a, b in visits.join(housed, "cell").collect()) / queries.count() / points.count()
+
+
+def test_cells_keep_shrinking_beyond_what_one_sample_can_give(spark, random, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_SAMPLE_VALUES", 100)
+    points = table(spark, id=range(5_000), vector=random.random((5_000, 2)))
+    assert share_compared(points.where("id < 200"), points, cell_points=25) < 0.05
+    nearest = probed_neighbours(points, 1).join(exact_neighbours(points, points, 2), ["id", "neighbour_id"])
+    assert nearest.count() >= 0.95 * 5_000
+
+
+def test_clustered_images_are_compared_with_few_others_and_stay_exact(spark, random):
+    shapes = np.repeat(random.random((20, 256)) < 0.5, 100, axis=0)
+    images = (shapes ^ (random.random(shapes.shape) < 0.08)).astype(float)
+    points = table(spark, id=range(2_000), vector=images)
+    queries, options = points.where("id % 20 = 0"), {"cell_points": 25, "binary": True}
+    assert share_compared(queries, points, **options) < 0.2
+    expected = [(n, float(bits)) for n in range(0, 2_000, 20) for bits in np.sort((images != images[n]).sum(axis=1))[:3]]
+    assert_same_rows(exact_neighbours(queries, points, 3, **options).select("id", "sq_distance"), expected)
+
+
 def test_probed_neighbours_do_not_depend_on_partitioning(spark, random):
     points = table(spark, id=range(900), vector=np.vstack([random.normal(size=(600, 32)), np.ones((300, 32))]))
     found = probed_neighbours(points, 3).collect()
@@ -178,7 +207,9 @@ def test_trees_split_across_tasks_equal_those_grown_in_one_piece(spark, random,
     assert len(tree.crown) > 1
     found = tree.nodes.selectExpr("node_path", "feature_no", "threshold", "n_rows", "coefficients[0]")
     assert_same_rows(found, [(path, *node[:4]) for path, node in expected.items()])
-    forecast = tree.forecast(rows).select("id", "prediction")
+    store_tree(tree, store := fresh_folder(spark, "tree"))
+    forecast = load_tree(spark, store).forecast(rows).select("id", "prediction")
+    assert_same_rows(forecast, tree.forecast(rows).select("id", "prediction"))
     assert_same_rows(forecast, enumerate(models.forecast(expected, point) for point in x))
 
 
@@ -204,7 +235,8 @@ def test_a_tree_takes_the_callers_error_measure_and_depth_limit(spark):
 
 
 def test_held_out_closes_do_not_influence_the_forest(spark, sample_tables):
-    first = forecast_closes(daily_bars(spark, sample_tables.path, *PREDICTORS, "close_price"), 10, 0.2, 42)
+    learner = RandomForestRegressor(numTrees=10, seed=42)
+    first = forecast_closes(daily_bars(spark, sample_tables.path, *PREDICTORS, "close_price"), learner, 0.2, 42)
     spoiled = first.withColumn("close_price", F.expr("if(is_test, -1, close_price)")).drop("is_test", "prediction")
     shown = ("code", "tran_date", "is_test", "prediction")
-    assert_same_rows(forecast_closes(spoiled, 10, 0.2, 42).select(*shown), first.select(*shown))
+    assert_same_rows(forecast_closes(spoiled, learner, 0.2, 42).select(*shown), first.select(*shown))
