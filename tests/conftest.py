@@ -8,10 +8,27 @@ from tests.support.tables import Tables
 
 pytest.register_assert_rewrite("tests.support.laws", "tests.support.expectations")
 
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{kind}" for kind in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_logs(tmp_path_factory):
+    """The folder in which Spark records every plan that it runs."""
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(event_logs, tmp_path_factory):
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_logs.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
@@ -47,6 +64,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The smallest of the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
