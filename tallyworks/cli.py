@@ -12,6 +12,8 @@ from types import NoneType, UnionType
 from tallyworks.registry import Job, all_jobs
 from tallyworks.session import open_session
 
+log = logging.getLogger(__name__)
+
 _PARSERS: dict[type, Callable[[str], object]] = {
     str: str,
     int: int,
@@ -21,14 +23,17 @@ _PARSERS: dict[type, Callable[[str], object]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and write or show its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the one of ``jobs``, by default of all registered ones, that ``arguments`` name; write or show its result."""
+    jobs = jobs or all_jobs()
     options = vars(_argument_parser(jobs).parse_args(arguments))
     job, data_dir, output = jobs[options.pop("job")], options.pop("data_dir"), options.pop("output")
     logging.basicConfig()
     logging.getLogger("tallyworks").setLevel(logging.INFO)
 
+    for place in ("store", "target"):
+        if options.get(place, "") is None:
+            log.warning("without --%s the files that this job writes are scratch data and will not be kept", place)
     result = job(open_session(), data_dir, **options)
     if output:
         result.write.parquet(output)
