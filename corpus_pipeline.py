@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, redact and encode.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns of the documents that they were given.
+the last return the columns of the documents that they were given, whatever further columns those
+have, and each gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,34 @@ from tallyworks.workspace import release, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are very short, repetitive or unlike those labelled as good."""
+    """Drop documents that are very short, repetitive or unlike those labelled as good.
+
+    Null and empty texts are too short. Each row is judged by itself, whatever its id.
+    """
     return drop_low_quality(docs, labelled_log_ratios(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. A repeated id stays once; rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Each row is judged by its text, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. All documents stay; ``n_chars`` follows where a text changes."""
+    """Replace credentials by a marker. All documents stay; ``n_chars`` follows where a text changes.
+
+    Null and empty texts, and repeated rows, pass through as they are.
+    """
     redacted = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -43,7 +56,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, with digests of them and of the text that they decode to."""
+    """Each document's SentencePiece ids, with digests of them and of the text that they decode to.
+
+    A null or empty text has no ids, and every input row gives one row.
+    """
     return encoded_and_decoded(docs)
 
 

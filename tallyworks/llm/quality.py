@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.batches import bounds_of, over_texts, ranges, run_sums, summed_counts, whole_text
 from tallyworks.llm.text_statistics import STATISTICS, text_statistics
 from tallyworks.llm.words import Words, utf8_bytes, window_hashes
+from tallyworks.operators.splits import draw_sample
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -33,7 +34,7 @@ def fit_log_ratios(
     trusted_ids: DataFrame,
     *,
     stratum_col: str | None = None,
-    max_trusted: int = 1_000_000,
+    max_trusted: int = 200_000,
     bucket_bits: int = 18,
     smoothing: float = 1.0,
     id_col: str = "doc_id",
@@ -50,7 +51,7 @@ def fit_log_ratios(
     share that it has in the corpus. Otherwise a language that is seldom labelled counts as poor quality.
     """
     ids = trusted_ids.select(F.col(id_col).alias("id")).dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(True))
+    sample = draw_sample(ids, ["id"], ids.count(), max_trusted).withColumn("trusted", F.lit(True))
     stratum = F.pmod(F.xxhash64(stratum_col), MAX_STRATA) if stratum_col else F.lit(0)
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), stratum.alias("stratum"))
     texts = texts.join(F.broadcast(sample), "id", "left").fillna(False, "trusted").drop("id")
