@@ -26,7 +26,7 @@ BOOK_LABEL_LENGTH = 3
 MAX_INTRO_LENGTH = 256
 
 PLAYER_START, PLAYER_END = "__playinfo__=", "</script><script>"
-# Where the player's settings keep each list or value, and its type.
+# The members of the player's settings that are read.
 PLAYER_SCHEMA = """data struct<accept_description: array<string>, accept_quality: array<string>,
     dash: struct<video: array<struct<baseUrl: string>>, audio: array<struct<baseUrl: string>>>>"""
 
@@ -86,6 +86,21 @@ def book_catalog_load(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.read.schema(books.schema).parquet(table)
 
 
+@job
+def book_refetch_addresses(spark: SparkSession, data_dir: str, site: str = "https://books.example/html") -> DataFrame:
+    """The addresses of the book pages to fetch again, because the fetch failed or brought no complete book.
+
+    The site keeps books in folders named by their number without its last three digits.
+    """
+    fetched = extract(_pages(spark, data_dir, "books"), "text", cards=BOOK_CARDS)
+    complete = fetched.where(F.size(F.get("cards", 0)["lines"]) >= BOOK_CARD_LINES).select("stem")
+    tried = landed_files(spark, data_dir, "books", with_failed=True)
+    missing = tried.select(F.substring_index("file_name", ".", 1).alias("book_no")).subtract(complete)
+    folder = F.left("book_no", F.length("book_no") - 3)
+    url = F.concat_ws("/", F.lit(site.rstrip("/")), F.url_encode(folder), F.url_encode("book_no"), F.lit(""))
+    return missing.withColumn("url", url).withColumn("path", F.try_parse_url("url", F.lit("PATH")))
+
+
 @job
 def fund_notice_links(spark: SparkSession, data_dir: str, stop_phrase: str = "Prospectus") -> DataFrame:
     """From each fund's search page, the links whose text names that fund and lacks the stop phrase."""

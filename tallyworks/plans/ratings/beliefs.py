@@ -1,9 +1,18 @@
 """What the ratings let one believe about users and items."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.probability import exponential_cdf, log_choose, log_choose_entropy, odds, sequence_log_probability
+from tallyworks.functions.probability import (
+    exponential_cdf,
+    log_choose,
+    log_choose_entropy,
+    odds,
+    probability_from_odds,
+    sequence_log_probability,
+)
 from tallyworks.operators.bayes import (
     Likelihood,
     beta_beliefs,
@@ -93,6 +102,22 @@ def binomial_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return ways.withColumn("log_probability", F.col("log_choose") + sequence_log_probability(n, k, like_rate))
 
 
+@job
+def like_rate_hypotheses(
+    spark: SparkSession, data_dir: str, rates: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9)
+) -> DataFrame:
+    """How probable each of a few like rates is for every item, among all of them and against the best alone.
+
+    The rates lie strictly between 0 and 1. Evidence is summed as logarithms, so popular items do not underflow.
+    """
+    tallies = beta_beliefs(read_ratings(spark, data_dir), ["item_id"], is_like(), prior=(0, 0))
+    supposed = tallies.withColumn("x", F.explode(F.lit(list(rates))))
+    evidence = supposed.selectExpr("item_id", "x", "alpha * ln(x) + beta * ln(1 - x) AS log_w")
+    shares = Distribution.from_log_weights(evidence, ["item_id"], compact=True).cumulative()
+    against_best = probability_from_odds(F.col("w")).alias("p_against_best")
+    return shares.select("item_id", F.col("x").alias("like_rate"), "p", against_best)
+
+
 @job
 def return_within_probability(spark: SparkSession, data_dir: str, n_days: float = 7.0) -> DataFrame:
     """The chance that each user rates again within ``n_days``, if waits are exponential at the user's pace so far.

@@ -92,8 +92,8 @@ def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
 
     lines = explode_lines(records).where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
     values = {field.name: field.parse(text_of(at)) for at, field in enumerate(layout.fields)}
-    n_left_empty = F.size("_parts") - F.size(F.array_remove("_parts", "")) if quote else F.lit(0)
-    parsed = with_computed(lines.withColumn("_parts", parts), _n_fields=F.size("_parts"), _n_empty=n_left_empty, **values)
+    n_empty = F.size("_parts") - F.size(F.array_remove("_parts", "")) if quote else F.lit(0)
+    parsed = with_computed(lines.withColumn("_parts", parts), _n_fields=F.size("_parts"), _n_empty=n_empty, **values)
     n_null = " + ".join(f"int(`{name}` IS NULL)" for name in layout.names)
     judged = parsed.withColumn("is_good", F.expr(f"_n_fields <=> {len(layout.fields)} AND {n_null} = _n_empty"))
     fields = [F.expr(f"if(is_good, `{name}`, NULL) AS `{name}`") for name in layout.names]

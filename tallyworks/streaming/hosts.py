@@ -78,17 +78,18 @@ def follow_windows(samples: DataFrame, seen: AppendTable, table: KeyedTable) ->
     """
     slide = _rounded_down(to_unix_seconds(F.col("ctime")), SLIDE_SECONDS)
     reach = WINDOW_SECONDS - SLIDE_SECONDS
+    hours_in_reach = [_rounded_down(slide + offset, _HOUR_SECONDS) for offset in (-reach, reach)]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        nearby = in_touched_periods(batch, "hour", *(_rounded_down(slide + by, _HOUR_SECONDS) for by in (-reach, reach)))
+        nearby = in_touched_periods(batch, "hour", *hours_in_reach)
         seen.insert_absent(batch.distinct(), ["hostname", "ctime"], nearby)
         stored = seen.read().where(nearby).select("hostname", "ctime", "load", F.lit(False).alias("touches"))
         marks = batch.select("hostname", "ctime", F.lit(None), F.lit(True))
         slides = stored.union(marks).groupBy("hostname", slide.alias("slide")).agg(*map(F.expr, _SLIDE_TOTALS))
         start = F.explode(F.sequence(F.col("slide") - reach, "slide", F.lit(SLIDE_SECONDS)))
         windows = slides.withColumn("start", start).groupBy("hostname", "start").agg(*map(F.expr, _WINDOW_TOTALS))
-        borders = {"window_start": F.col("start"), "window_end": F.col("start") + WINDOW_SECONDS}
-        table.upsert(windows.where("touched").withColumns({name: from_unix_seconds(at) for name, at in borders.items()}))
+        begins, ends = (from_unix_seconds(F.col("start") + offset) for offset in (0, WINDOW_SECONDS))
+        table.upsert(windows.where("touched").withColumns({"window_start": begins, "window_end": ends}))
 
     load, hour = F.when(is_finite("cpu_user"), F.col("cpu_user")), _rounded_down(slide, _HOUR_SECONDS)
     return samples.select("hostname", "ctime", load.alias("load"), hour.alias("hour")).writeStream.foreachBatch(merge)

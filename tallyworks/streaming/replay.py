@@ -38,7 +38,13 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], arrival: Column, follow: Follower, store: str
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    arrival: Column,
+    follow: Follower,
+    store: str,
 ) -> None:
     """Stream the ``columns`` of the table's new files, in equally full ranges of the whole number ``arrival``.
 

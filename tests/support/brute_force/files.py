@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from html.parser import HTMLParser
+from urllib.parse import quote_plus
 
 import numpy as np
 
@@ -257,6 +258,13 @@ def book_catalog_load(tables):
             yield file_id, book_no, lines[0].text(), lines[1].text()[3:], genre, lines[4].text()[3:], info
 
 
+def book_refetch_addresses(tables):
+    tried = {file["file_name"].split(".")[0] for file in tables.rows("raw_files") if file["folder"] == "books"}
+    for book_no in tried - {book[1] for book in book_catalog_load(tables)}:
+        path = f"/html/{quote_plus(book_no[:-3])}/{quote_plus(book_no)}/"
+        yield book_no, f"https://books.example{path}", path
+
+
 def page_titles(tables):
     for page in tables.rows("pages"):
         head = re.sub(r"(?is)<!--.*?-->|<script.*?</script>|<body.*", "", page["html"] or "")

@@ -112,7 +112,7 @@ def sampled_sum_distribution(rows, tables):
 
 def portfolio_return_simulation(rows, tables):
     stocks, found = grouped(first_bars(tables, "change_rate"), "code"), grouped(rows, "file_id")
-    members = {(entry[0], entry[5]) for entry in watchlist_flatten(tables) if entry[2] == "stock" and entry[5] in stocks}
+    members = {(row[0], row[5]) for row in watchlist_flatten(tables) if row[2] == "stock" and row[5] in stocks}
     assert set(found) == {file_id for file_id, _ in members}
     for file_id, sums in found.items():
         listed = [stocks[code] for owner, code in members if owner == file_id]

@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 
 from tallyworks.functions.html import parse_html
 from tallyworks.operators.extraction import Selection, extract, extract_title
+from tallyworks.plans.pages import extracts
+from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -78,3 +80,21 @@ def test_only_a_title_in_the_head_counts(spark):
     }
     pages = spark.createDataFrame([(markup, markup) for markup in titles], "page string, html string")
     assert dict(extract_title(pages, "html").collect()) == titles
+
+
+def test_jobs_read_misnested_pages_as_a_browser_shows_them(spark, tables):
+    rates = "<tr><form><td>USD</td></form></tr><tr><font><td>EUR</td></font></tr><tr><td>JPY"
+    tables.write_files(
+        {
+            "rates/a": f"<div class='rates_main publish'><table>{rates}</table>",
+            "news/a": "<table class=newsgrid><span class=headline>out</span><tr><td><span class=headline>in",
+            "notices/F1": "<font>" * 520 + "<ul class=notice><li><a href=u>F1 one<li>F1 two<li></a><a href=v>F1 three",
+            "books/7": "<div class=book_card><b><p>N</b></p><p>By:A<p><a>G</a><p>4<p>On:D</div>",
+        }
+    )
+    currencies = [(1, 1, ["USD"]), (1, 2, ["EUR"]), (1, 3, ["JPY"])]
+    assert_same_rows(extracts.exchange_rate_rows(spark, tables.path), currencies)
+    assert_same_rows(extracts.news_headlines(spark, tables.path), [(2, 1, "grid", "in")])
+    links = [(3, 1, "F1", "u", "F1 one"), (3, 2, "F1", "u", "F1 two"), (3, 3, "F1", "v", "F1 three")]
+    assert_same_rows(extracts.fund_notice_links(spark, tables.path), links)
+    assert_same_rows(extracts.book_catalog_load(spark, tables.path), [(4, "7", "N", "A", "G", "D", "")])

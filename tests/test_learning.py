@@ -178,7 +178,7 @@ def test_clustered_images_are_compared_with_few_others_and_stay_exact(spark, ran
     points = table(spark, id=range(2_000), vector=images)
     queries, options = points.where("id % 20 = 0"), {"cell_points": 25, "binary": True}
     assert share_compared(queries, points, **options) < 0.2
-    expected = [(n, float(bits)) for n in range(0, 2_000, 20) for bits in np.sort((images != images[n]).sum(axis=1))[:3]]
+    expected = [(n, float(bits)) for n in range(0, 2_000, 20) for bits in sorted((images != images[n]).sum(axis=1))[:3]]
     assert_same_rows(exact_neighbours(queries, points, 3, **options).select("id", "sq_distance"), expected)
 
 

@@ -34,7 +34,8 @@ def test_functions_are_written_by_schema_in_name_order(spark, tables, tmp_path):
     keys = ("schema_name", "proc_name", "line_text")
     tables.write("procedure_lines", [dict(zip(keys, row), row_no=n, line_no=1) for n, row in enumerate(sources)])
     stored_procedure_migration(spark, tables.path, str(tmp_path))
-    form = "CREATE OR REPLACE FUNCTION S.{}()\nRETURNS VOID \nAS $function$\nDECLARE\n{}\n$function$ LANGUAGE plpgsql;\n"
+    form = "CREATE OR REPLACE FUNCTION S.{}()\nRETURNS VOID \nAS $function$\nDECLARE\n{}\n"
+    form += "$function$ LANGUAGE plpgsql;\n"
     assert script(tmp_path / "functions/schema_name=S") == form.format("A", "y") + form.format("B", "x")
     assert script(tmp_path / "untranslated") == '{"schema_name":"T","proc_name":"C"}\n'
 
