@@ -28,7 +28,6 @@ SHARD_BYTES = 32 << 20
 MAX_TABLE_BYTES = 128 << 20
 
 _OUTPUT_ROWS = 256
-_LAYOUT = ["ids", "n_words", "frequencies", "ranks"]
 
 Evaluate = Callable[[pa.StringArray], pa.ListArray]
 
@@ -63,15 +62,17 @@ def map_distinct_words(
     split: Callable[[pa.Array], Words],
     evaluate: Evaluate,
     *,
+    finish: Callable[[pa.ListArray], dict[str, pa.Array | np.ndarray]] = lambda numbers: {"numbers": numbers},
+    columns: str = "numbers array<int>",
     bucket_key: Callable[[pa.StringArray], pa.StringArray] = lambda words: words,
     id_col: str,
     text_col: str,
 ) -> DataFrame:
-    """One row per input row: its ``id``, and as ``numbers`` those of all its words in order.
+    """One row per input row: its id, and the ``columns`` that ``finish`` makes of its words' numbers in order.
 
     ``split`` cuts texts into words and ``evaluate`` gives each word a list of non-negative 32-bit
     numbers. Words with the same ``bucket_key`` are evaluated by the same task. The shards are
-    written down before they are shuffled, so retried tasks see the very same dictionaries.
+    written down first, so retried tasks see the very same dictionaries, and their texts never move again.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -80,6 +81,7 @@ def map_distinct_words(
     def encode_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, batch in enumerate(sliced(batches, "text", SHARD_BYTES), TaskContext.get().partitionId() << 32):
             yield _shard_row(shard, batch, split, bucket_key, n_buckets)
+            pa.default_memory_pool().release_unused()
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(evaluate)
@@ -88,17 +90,22 @@ def map_distinct_words(
             answers = [(_pack(lists.value_lengths()), _pack(lists.values)) for lists in table.look_up(asked)]
             yield pa.record_batch([batch["shard"], batch["bucket"], *map(pa.array, zip(*answers))], batch.schema.names)
 
-    shards = stage(
-        texts.mapInArrow(
-            encode_shards,
-            f"""shard long, ids array<{id_type}>, n_words binary, frequencies binary, ranks binary,
-            requests array<struct<bucket: long, lengths: binary, content: binary>>""",
-        )
-    )
+    def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                for ids, numbers in _texts_of(shard):
+                    yield pa.record_batch({"id": ids} | finish(numbers))
+        pa.default_memory_pool().release_unused()
+
+    schema = f"""shard long, ids array<{id_type}>, n_words binary, frequencies binary, ranks binary,
+        requests array<struct<bucket: long, lengths: binary, content: binary>>"""
+    shards = stage(texts.mapInArrow(encode_shards, schema), bucket_by="shard")
     requests = shards.select("shard", F.inline("requests"))
     answers = spread_by(requests, "bucket").groupBy("bucket").applyInArrow(answer, requests.schema)
-    gathered = shards.select("shard", *_LAYOUT).unionByName(answers, allowMissingColumns=True)
-    return spread_by(gathered, "shard").groupBy("shard").applyInArrow(_read_off, f"id {id_type}, numbers array<int>")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "lengths", "content")))
+    gathered = spread_by(answers, "shard").groupBy("shard").agg(in_order.alias("answers"))
+    answered = shards.drop("requests").join(gathered.hint("merge"), "shard", "left")
+    return answered.mapInArrow(read_off, f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
 
 
 def _shard_row(
@@ -134,19 +141,18 @@ def _shard_row(
     )
 
 
-def _read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's texts as numbers, from its answers and the one row without a bucket that lays out its words."""
-    rows = pa.Table.from_batches(batches).sort_by("bucket")
-    answers = [lists_of(numbers.astype(np.int32), bounds) for numbers, bounds in _unpacked_runs(rows[:-1])]
-    ids, n_words, frequencies, ranks = (rows[name][-1] for name in _LAYOUT)
+def _texts_of(shard: pa.StructScalar) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """A shard's ids and its texts as numbers, a few rows at a time. A shard without words has no answers."""
+    packed = shard["answers"]
+    runs = _unpacked_runs(pa.RecordBatch.from_struct_array(packed.values)) if packed.is_valid else []
+    answers = [lists_of(numbers.astype(np.int32), bounds) for numbers, bounds in runs]
     by_rank = pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks()
-    by_rank = by_rank.take(_most_frequent_first(_unpack(frequencies)))
+    by_rank = by_rank.take(_most_frequent_first(_unpack(shard["frequencies"])))
 
-    ranks, bounds = _unpack(ranks), bounds_of(_unpack(n_words))
+    ids, ranks, bounds = shard["ids"].values, _unpack(shard["ranks"]), bounds_of(_unpack(shard["n_words"]))
     for start in range(0, len(ids), _OUTPUT_ROWS):
         own = bounds[start : start + _OUTPUT_ROWS + 1]
-        numbers = per_text(by_rank.take(ranks[own[0] : own[-1]]), own - own[0])
-        yield pa.record_batch({"id": ids.values[start : start + _OUTPUT_ROWS], "numbers": numbers})
+        yield ids[start : start + _OUTPUT_ROWS], per_text(by_rank.take(ranks[own[0] : own[-1]]), own - own[0])
 
 
 def _dictionary_encoded(texts: pa.Array, split: Callable) -> tuple[np.ndarray, pa.StringArray, np.ndarray]:
@@ -167,7 +173,7 @@ def _most_frequent_first(frequencies: np.ndarray) -> np.ndarray:
     return np.argsort(-frequencies.astype(np.int64), kind="stable")
 
 
-def _unpacked_runs(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unpacked_runs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for lengths, content in zip(rows["lengths"], rows["content"]):
         yield _unpack(content), bounds_of(_unpack(lengths))
 

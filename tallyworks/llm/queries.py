@@ -16,7 +16,7 @@ from tallyworks.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tallyworks.llm.piece_model import tokenizer_file
 from tallyworks.llm.quality import fit_log_ratios, judge_quality
 from tallyworks.llm.secret_scan import BASE_RULES, find_secrets
-from tallyworks.llm.sentence_pieces import decode_pieces, encode_pieces
+from tallyworks.llm.sentence_pieces import encode_pieces
 from tallyworks.llm.token_counts import count_tokens, zipf_scores
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.parallel import spread
@@ -122,7 +122,7 @@ def labelled_log_ratios(docs: DataFrame, data_dir: str) -> np.ndarray:
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ``ids``, with their number and digests of them and of their decoding."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, round_trip=True).select(
         "doc_id",
         _length("ids").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),

@@ -1,6 +1,5 @@
 """SentencePiece encoding through a table of the corpus's distinct marked words, and decoding."""
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,13 +12,14 @@ from tallyworks.llm.piece_model import PieceModel
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str | Path, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_path: str | Path, *, round_trip: bool = False, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per input row: the id and the text's ``ids``, equal to the library's without begin or end ids.
 
     No piece crosses a whitespace marker, so each distinct marked word of the corpus is segmented
     once and its ids are joined back by position. A null or empty text has no ids. Null and repeated
-    document ids are carried along as they are, and other columns are ignored.
+    document ids are carried along as they are, and other columns are ignored. With ``round_trip``
+    the ids are also ``decoded`` again, as by `decode_pieces` but without a second Python worker per task.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
@@ -28,10 +28,15 @@ def encode_pieces(
         parts = (encode(words[part].to_pylist(), num_threads=1) for part in slices(words))
         return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in parts])
 
-    encoded = map_distinct_words(
-        docs, lambda texts: model.value.marked_words(texts), segment, id_col=id_col, text_col=text_col
+    return map_distinct_words(
+        docs,
+        lambda texts: model.value.marked_words(texts),
+        segment,
+        finish=lambda ids: {"ids": ids, "decoded": _decoded(ids, model.value)} if round_trip else {"ids": ids},
+        columns="ids array<int>, decoded string" if round_trip else "ids array<int>",
+        id_col=id_col,
+        text_col=text_col,
     )
-    return encoded.toDF(id_col, "ids")
 
 
 def decode_pieces(
@@ -44,10 +49,12 @@ def decode_pieces(
     model = rows.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.value.processor
-        for lists in batches:
-            known = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in lists)
-            yield pa.array([processor.decode(ids) if ids else "" for ids in known], pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        return _decoded(lists, model.value)
 
-    return rows.withColumn(output_col, decode(ids_col))
+    return rows.withColumn(output_col, decode(F.coalesce(F.array_compact(ids_col), F.array())))
+
+
+def _decoded(lists: pa.ListArray, model: PieceModel) -> pa.StringArray:
+    texts = (model.processor.decode(ids.values.to_numpy().tolist()) if len(ids) else "" for ids in lists)
+    return pa.array(texts, pa.string())

@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import lists_of, slices
+from tallyworks.llm.batches import lists_of, run_sums, slices
 from tallyworks.llm.distinct_words import map_distinct_words
 from tallyworks.llm.piece_model import MARKER, PieceModel
 
@@ -116,19 +115,20 @@ def count_tokens(
             counts[order[part]] = list(map(ScoredTrie(vocabulary.value).insert, in_order[part].to_pylist()))
         return lists_of(counts, np.arange(len(words) + 1))
 
-    counted = map_distinct_words(
+    def totals(counts: pa.ListArray) -> dict[str, np.ndarray]:
+        bounds = counts.offsets.to_numpy().astype(np.int64)
+        return {"n_pretokens": np.diff(bounds), "n_tokens": run_sums(counts.values.to_numpy(), bounds)}
+
+    return map_distinct_words(
         docs,
         lambda texts: splitter.value.marked_words(texts),
         count,
+        finish=totals,
+        columns="n_pretokens long, n_tokens long",
         bucket_key=_stems,
         id_col=id_col,
         text_col=text_col,
     )
-    return counted.select(
-        F.col("id").alias(id_col),
-        F.size("numbers").cast("long").alias("n_pretokens"),
-        F.aggregate("numbers", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"),
-    )
 
 
 def _stems(words: pa.StringArray) -> pa.StringArray:
