@@ -56,7 +56,7 @@ class CommonWords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every training ``token``; there are ``n_tokens``, ``n_distinct`` different."""
+    """``vocabulary`` has each training ``token``'s ``count``: ``n_distinct`` rows that sum to ``n_tokens``."""
 
     vocabulary: DataFrame
     n_tokens: int

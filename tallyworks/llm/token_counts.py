@@ -22,6 +22,9 @@ from tallyworks.llm.piece_model import MARKER, PieceModel
 # How much worse than the worst piece SentencePiece scores a character that it does not know.
 UNKNOWN_PENALTY = 10.0
 
+# Longer prefixes are scored all the same, but not stored. SentencePiece allows no longer piece than this.
+MAX_TRIE_DEPTH = 512
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -56,11 +59,13 @@ class ScoredTrie:
     def insert(self, word: str) -> int:
         """Add a word and return its number of tokens; only prefixes that are new get scored."""
         path = [self._root]
-        for character in word:
+        for character in word[:MAX_TRIE_DEPTH]:
             children = path[-1].children
             if character not in children:
                 children[character] = self._extended(path, word)
             path.append(children[character])
+        for end in range(MAX_TRIE_DEPTH + 1, len(word) + 1):
+            path = [*path[1:], self._extended(path, word[end - len(path) : end])]
         return path[-1].n_tokens
 
     def _extended(self, path: list[_Prefix], word: str) -> _Prefix:

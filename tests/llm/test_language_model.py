@@ -35,7 +35,8 @@ def test_counts_and_baseline_are_exact(spark, corpus):
     counts = Counter(token for doc_id, text in texts if not is_held_out(doc_id) for token in tokens(text))
     expected = [(n, is_held_out(n), counts.total(), *unigram_scores(text, counts)) for n, text in texts]
     result = language_model_scores(spark, corpus.path).toArrow()
-    assert_same_rows(result.select(["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]), expected)
+    exact_columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]
+    assert_same_rows(result.select(exact_columns), expected)
     assert all(-math.inf < score < 0 for score in result["score"].to_pylist())
 
 

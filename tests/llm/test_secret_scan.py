@@ -22,6 +22,7 @@ PLAIN = {
     "hex": ("[0-9a-f]+", 0, 32),
 }
 
+TEXTS = st.lists(st.sampled_from(["abc", "bA", "CAB", *"abcé "]), max_size=6).map("".join)
 PATTERNS = st.recursive(
     st.sampled_from(["abc", "bA", "a", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", r"\w", "(?=a)", "(?i:cab)"]),
     lambda parts: st.one_of(
@@ -54,7 +55,7 @@ def test_the_report_holds_the_spans_of_a_full_scan(spark, corpus):
 
 
 @settings(max_examples=500, deadline=None)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["abc", "bA", "CAB", *"abcé "]), max_size=6).map("".join), min_size=1))
+@given(PATTERNS, st.lists(TEXTS, min_size=1))
 def test_every_text_with_a_match_is_a_candidate(pattern, texts):
     matching = {row for row, text in enumerate(texts) if re.search(pattern, text, re.ASCII)}
     assert matching <= set(candidates(pattern, texts))
