@@ -1,10 +1,8 @@
 """Each operator applied to the whole ``documents`` table, with digests in place of bulky results."""
 
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,13 +72,7 @@ def packed_token_export(
     target = target or fresh_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), target, tokenizer, END_ID)
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(ids.values, "<u4")) for ids in lists], pa.int64())
-
-    stored = read_token_files(spark, target)
-    return stored.select("doc_id", "start", _length("ids").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, target, with_ids=False)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

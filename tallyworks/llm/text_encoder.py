@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -18,6 +20,7 @@ from tallyworks.llm.words import WHITESPACE, Words, is_one_of, strings_between,
 # The library is fastest on strings of about this many words.
 _WORDS_PER_CALL = 200
 
+_PUNCTUATION = ".,;:!?#$%&*)"
 _SPACES = [chr(code_point).encode() for code_point in range(0x3001) if chr(code_point).isspace()] + ["\u180e".encode()]
 _NARROW_SPACES = b"".join(space for space in _SPACES if len(space) == 1)
 _WIDE_SPACE_ENDS = [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]
@@ -26,9 +29,10 @@ _WIDE_SPACE_ENDS = [int.from_bytes(space[-2:]) for space in _SPACES if len(space
 class TextEncoder:
     """The content of a tokenizer file, so that executors need no copy of it.
 
-    A plain byte-level tokenizer never joins white space to the character before it. Its texts are cut
-    there, and each distinct piece is encoded once per worker. Other tokenizers get whole texts. Either
-    way the ids are those of ``encode(text, add_special_tokens=False)``, never truncated or padded.
+    A plain byte-level tokenizer never joins white space to the character before it, nor punctuation
+    to a letter. Its texts are cut there, and each distinct piece is encoded once per worker. Other
+    tokenizers get whole texts. Either way the ids are those of ``encode(text, add_special_tokens=False)``,
+    never truncated or padded.
     """
 
     def __init__(self, path: str | Path):
@@ -90,16 +94,20 @@ def _keeps_words_apart(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_PUNCTUATION}]", token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:
-    """Flags ASCII white space that follows a character that is no white space, not even in Unicode."""
+    """Flags ASCII white space that follows a character that is no white space, not even in Unicode.
+
+    Also flags punctuation that follows an ASCII letter.
+    """
     flags = is_one_of(data, WHITESPACE).copy()
     flags[1:] &= ~is_one_of(data[:-1], _NARROW_SPACES)
     doubtful = np.flatnonzero(flags[2:] & (data[1:-1] >= 0x80))
     flags[doubtful + 2] = ~np.isin(data[doubtful].astype(np.int64) << 8 | data[doubtful + 1], _WIDE_SPACE_ENDS)
+    flags[1:] |= is_one_of(data[1:], _PUNCTUATION.encode()) & is_one_of(data[:-1], string.ascii_letters.encode())
     return flags

@@ -5,6 +5,7 @@ A folder holds ``blocks``, binary files in the layout of `token_blocks`, and the
 ``last_doc_id``, its ``n_tokens``, and its ``start`` among all tokens. The index is written last.
 """
 
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,6 +30,7 @@ BLOCKS_PER_FILE = 64
 # The files' starts are broadcast up to this many files, which hold over 200 TB of text, and shuffled beyond.
 MAX_BROADCAST_FILES = 2_000_000
 
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _INDEX = "file string, position long, sequence long, first_doc_id long, last_doc_id long, n_tokens long"
 
 
@@ -62,6 +64,7 @@ def write_token_files(
                 block = block_bytes(sequence, part["id"], bounds + np.arange(len(bounds)), ended, bits)
                 yield pa.record_batch({"block": [block]})
                 sequence += 1
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy("id", "tie")
@@ -71,8 +74,11 @@ def write_token_files(
     _index(docs.sparkSession, folder).write.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """One row per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
+
+    The checksum is over the unpacked ids as little-endian 32-bit numbers. With ``with_ids`` the ``ids`` follow.
+    """
     starts = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.min("start").alias("start"))
     if starts.count() <= MAX_BROADCAST_FILES:
         starts = F.broadcast(starts)
@@ -80,11 +86,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, blocks in _opened(batches, "start"):
             for block in blocks:
-                ids = lists_of(block.tokens(0, block.n_tokens).view(np.int32), block.offsets)
-                yield pa.record_batch({"doc_id": block.doc_ids, "start": start + block.offsets[:-1], "ids": ids})
+                ids, bounds = block.tokens(0, block.n_tokens).astype("<u4", copy=False), block.offsets
+                checksums = [zlib.crc32(own) for own in np.split(ids, bounds[1:-1])]
+                fields = [block.doc_ids, start + bounds[:-1], np.diff(bounds), checksums]
+                rows = pa.record_batch(fields, _DOCUMENTS.split()[::2])
+                yield rows.append_column("ids", lists_of(ids.view("<i4"), bounds)) if with_ids else rows
                 start += block.n_tokens
 
-    return _files(spark, folder).join(starts, "file").mapInArrow(unpack, "doc_id long, start long, ids array<int>")
+    schema = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
+    return _files(spark, folder).join(starts, "file").mapInArrow(unpack, schema)
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:

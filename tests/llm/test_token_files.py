@@ -20,7 +20,7 @@ from tallyworks.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import texts_of
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　aé1!'", "  ", "'s", "the", "à", "\U0001f600", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　aé1!'", "  ", ".", "'s", "the", "à", "\U0001f600", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,8 @@ def test_many_files_and_blocks_allow_random_access(spark, frame, words, library_
     write_token_files(frame(*texts).repartition(3), str(folder), byte_pair_tokenizer, end_id=70_000)
     expected = [[*library_ids(text), 70_000] for text in texts]
     stream, starts = np.concatenate(expected), np.cumsum([0, *map(len, expected)]).tolist()
-    assert_same_rows(read_token_files(spark, str(folder)), zip(range(100), starts, expected))
+    stored = read_token_files(spark, str(folder)).select("doc_id", "start", "ids")
+    assert_same_rows(stored, zip(range(100), starts, expected))
 
     index = pq.read_table(folder / "index").to_pylist()
     assert len({entry["file"] for entry in index}) > 8
