@@ -6,10 +6,14 @@
 3. A cell is verified in tiles of bounded size. A tile compares only texts that share a bucket and
    are not connected yet, and returns one link per text at most.
 4. A crowded cell first gets one tile per chunk, each with the pivot. That connects a large group of
-   near copies at linear cost. Only texts that remain outside the cell's largest class then meet the
-   other chunks, so no bucket is capped and no collision that could join two classes goes unverified.
+   near copies at linear cost.
+5. Texts with too many shingles that no other member has cannot reach the threshold and leave. That
+   empties, also at linear cost, a cell that a common passage has crowded.
+6. Only texts that remain outside the cell's largest class then meet the other chunks, so no bucket is
+   capped and no collision that could join two classes goes unverified.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +23,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrow import from_matrix
 from tallyworks.llm.banding import bands_needed
-from tallyworks.llm.batches import over_texts, whole_text
+from tallyworks.llm.batches import over_texts, run_sums, sliced, whole_text
 from tallyworks.llm.components import smallest_connected
 from tallyworks.llm.hash_filter import HashFilter, without_ids
 from tallyworks.llm.probminhash import ExactSimilarity, Shingles, band_keys
 from tallyworks.parallel import spread_by
 from tallyworks.workspace import release, stage
 
+_ROUNDING = 1e-9
 _TILE = ("pivot", "low_chunk", "high_chunk")
 
 
@@ -129,7 +134,10 @@ def _similar_originals(originals: DataFrame, texts: DataFrame, similarity: Simil
     crowded = stage(members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_chunks")).where("n_chunks > 1"))
     roots = smallest_connected(_verified_links(_own_chunks(members, crowded), texts, similarity))
     if not crowded.isEmpty():
-        further = stage(_verified_links(_across_chunks(members.join(crowded, "pivot"), roots), texts, similarity))
+        crowd = stage(members.join(crowded, "pivot", "left_semi"))
+        texts = _without_loners(_narrowed(texts, crowd).join(crowd, "id", "left_semi"), similarity)
+        further = stage(_verified_links(_across_chunks(crowd.join(texts, "id", "left_semi"), roots), texts, similarity))
+        release(crowd, texts)
         if not further.isEmpty():
             roots = smallest_connected(roots.union(further))
     release(members, crowded)
@@ -154,11 +162,34 @@ def _own_chunks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Places each member in one chunk of its cell, and the pivot in all."""
     sized = members.join(crowded, "pivot", "left").fillna(1, "n_chunks")
     own = F.array(F.pmod(F.xxhash64("id"), "n_chunks"))
-    chunks = F.when(F.col("id") == F.col("pivot"), _up_to("n_chunks")).otherwise(own)
+    chunks = F.when(F.col("id") == F.col("pivot"), _up_to(F.col("n_chunks"))).otherwise(own)
     placed = sized.withColumn("chunk", F.explode(chunks))
     return placed.withColumns({"other_chunk": F.col("chunk"), "label": F.col("id")})
 
 
+def _without_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that may be similar to another one.
+
+    A similarity never exceeds the share of a text's weight that lies on shingles which the other has too.
+    """
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            shingles = Shingles.of(batch["text"], similarity.shingle_words)
+            sizes, totals = np.diff(shingles.bounds), run_sums(shingles.weights, shingles.bounds)
+            rows, share = np.repeat(batch["row"].to_numpy(), sizes), shingles.weights / np.repeat(totals, sizes)
+            yield pa.record_batch({"shingle": shingles.hashes.view(np.int64), "row": rows, "share": share})
+
+    texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
+    uses = texts.mapInArrow(shares, "shingle long, row long, share double").groupBy("shingle")
+    private = uses.agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("share").alias("share")).where("n = 1")
+    unshared = private.groupBy("row").agg(F.sum("share").alias("share"))
+    loners = unshared.where(1 - F.col("share") < similarity.threshold - 2 * _ROUNDING)
+    kept = stage(texts.join(loners, "row", "left_anti").drop("row"))
+    release(texts)
+    return kept
+
+
 def _across_chunks(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs every chunk of outsiders with every chunk of its cell; the largest class never meets itself."""
     labelled = members.join(roots.toDF("id", "root"), "id", "left")
@@ -184,7 +215,7 @@ def _verified_links(placed: DataFrame, texts: DataFrame, similarity: Similarity)
     """Links between the ``label`` values of similar texts that meet in the tile of ``chunk`` and ``other_chunk``."""
     low, high = F.least("chunk", "other_chunk").alias("low_chunk"), F.greatest("chunk", "other_chunk")
     placed = stage(placed.select("pivot", low, high.alias("high_chunk"), "chunk", "id", "label", "bands"))
-    tiles = HashFilter(placed, F.xxhash64("id")).passed(texts, F.xxhash64("id")).join(placed, "id").drop("id")
+    tiles = _narrowed(texts, placed).join(placed, "id").drop("id")
     id_type = texts.schema["id"].dataType.simpleString()
 
     def link(tile: pa.Table) -> pa.Table:
@@ -208,12 +239,16 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         open_pairs = (groups[later] != groups[one]) & (bands[later] & bands[one] != 0)
         others = one + 1 + np.flatnonzero(open_pairs & (within_chunk | (chunks[later] != chunks[one])))
         if len(others):
-            similar = others[exact.between(one, others) >= similarity.threshold - 1e-9]
+            similar = others[exact.between(one, others) >= similarity.threshold - _ROUNDING]
             joined = groups[np.append(similar, one)]
             root_of[np.isin(root_of, joined)] = joined.min()
     linked = np.flatnonzero(root_of != np.arange(len(root_of)))
     return pa.table({"node": labels.dictionary.take(linked), "root": labels.dictionary.take(root_of[linked])})
 
 
-def _up_to(count: Column | str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), (F.col(count) if isinstance(count, str) else count) - 1)
+def _narrowed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return HashFilter(wanted, F.xxhash64("id")).passed(texts, F.xxhash64("id"))
+
+
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.llm import near_duplicates
 from tallyworks.llm.components import smallest_connected
 from tallyworks.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyworks.llm.probminhash import ExactSimilarity, Shingles
@@ -56,6 +57,21 @@ def test_crowded_cells_lose_no_link(frame, words, as_if_large, chunk_texts):
     assert_same_rows(near_duplicate_classes(frame(*texts), Similarity(chunk_texts=chunk_texts)), expected)
 
 
+def test_a_common_passage_does_not_make_texts_meet_across_chunks(spark, frame, words, monkeypatch):
+    passage, twin = words(120), words(50)
+    texts = [" ".join(passage + own) for own in [*(words(50) for _ in range(150)), twin, [*twin, "more"]]]
+    verify, placements = near_duplicates._verified_links, []
+
+    def counting(placed, *arguments):
+        placements.append(placed.select("id").distinct().count())
+        return verify(placed, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    classes = near_duplicate_classes(frame(*texts), Similarity(chunk_texts=4))
+    assert_same_rows(classes, [(n, min(n, 150)) for n in range(152)])
+    assert placements[0] > 100 and placements[1] <= 2
+
+
 def test_the_threshold_itself_links(frame, words):
     first, second = words(104), words(104)
     docs = frame(*map(" ".join, [first, first[:84], second, second[:83]]))
