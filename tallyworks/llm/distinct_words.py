@@ -24,8 +24,8 @@ from tallyworks.workspace import stage
 
 SHARD_BYTES = 32 << 20
 
-# A table that outgrows this starts afresh, which costs repeated work but changes no result.
-MAX_TABLE_BYTES = 128 << 20
+# The most that a task remembers of the words of its bucket.
+MAX_TABLE_BYTES = 64 << 20
 
 _OUTPUT_ROWS = 256
 
@@ -33,24 +33,25 @@ Evaluate = Callable[[pa.StringArray], pa.ListArray]
 
 
 class WordTable:
-    """The numbers that ``evaluate`` gives each word, computed when the word is first met."""
+    """The numbers that ``evaluate`` gives each word, computed when the word is first met.
 
-    def __init__(self, evaluate: Evaluate):
-        self._evaluate = evaluate
-        self._clear()
+    Beyond ``max_bytes`` it forgets the half that it met last, where the rare words are. That costs
+    repeated work but changes no result.
+    """
+
+    def __init__(self, evaluate: Evaluate, max_bytes: int):
+        self._evaluate, self._max_bytes = evaluate, max_bytes
+        self._words, self._values = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def look_up(self, parts: list[pa.StringArray]) -> Iterator[pa.ListArray]:
         """For each array of words, the list of numbers of every word."""
-        if self._words.nbytes + self._values.nbytes > MAX_TABLE_BYTES:
-            self._clear()
+        if self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._words, self._values = (column[: len(column) // 2] for column in (self._words, self._values))
         self._words, (known, *codes) = _encoded([self._words, *parts])
         if len(self._words) > len(known):
             self._values = pa.concat_arrays([self._values, self._evaluate(self._words[len(known) :])])
         return map(self._values.take, codes)
 
-    def _clear(self) -> None:
-        self._words, self._values = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
 
 def per_text(per_word: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """The lists of each text's words, joined in order."""
@@ -84,7 +85,7 @@ def map_distinct_words(
             pa.default_memory_pool().release_unused()
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(evaluate)
+        table = WordTable(evaluate, MAX_TABLE_BYTES)
         for batch in sliced(requests, "content", SHARD_BYTES // 8):
             asked = [strings_between(data, bounds) for data, bounds in _unpacked_runs(batch)]
             answers = [(_pack(lists.value_lengths()), _pack(lists.values)) for lists in table.look_up(asked)]

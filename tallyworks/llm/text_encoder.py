@@ -19,6 +19,7 @@ from tallyworks.llm.words import WHITESPACE, Words, is_one_of, strings_between,
 
 # The library is fastest on strings of about this many words.
 _WORDS_PER_CALL = 200
+_TABLE_BYTES = 16 << 20
 
 _PUNCTUATION = ".,;:!?#$%&*)"
 _SPACES = [chr(code_point).encode() for code_point in range(0x3001) if chr(code_point).isspace()] + ["\u180e".encode()]
@@ -30,7 +31,7 @@ class TextEncoder:
     """The content of a tokenizer file, so that executors need no copy of it.
 
     A plain byte-level tokenizer never joins white space to the character before it, nor punctuation
-    to a letter. Its texts are cut there, and each distinct piece is encoded once per worker. Other
+    to a letter. Its texts are cut there, and a worker remembers the pieces that it has encoded. Other
     tokenizers get whole texts. Either way the ids are those of ``encode(text, add_special_tokens=False)``,
     never truncated or padded.
     """
@@ -73,7 +74,7 @@ class TextEncoder:
 
     @cached_property
     def _table(self) -> WordTable:
-        return WordTable(self._encode_words)
+        return WordTable(self._encode_words, _TABLE_BYTES)
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:

@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import lists_of, sliced, whole_text
 from tallyworks.llm.bit_packing import bits_needed
-from tallyworks.llm.distinct_words import SHARD_BYTES
 from tallyworks.llm.text_encoder import TextEncoder
 from tallyworks.llm.token_blocks import Block, block_bytes, blocks_of
 from tallyworks.operators.ordered import running_sum, scan
 from tallyworks.workspace import stage
 
-BLOCK_TEXT_BYTES = 2 << 20
+BLOCK_TEXT_BYTES = 1 << 20
 BLOCKS_PER_FILE = 64
 
-# The files' starts are broadcast up to this many files, which hold over 200 TB of text, and shuffled beyond.
+# The files' starts are broadcast up to this many files, which hold over 100 TB of text, and shuffled beyond.
 MAX_BROADCAST_FILES = 2_000_000
 
+_ENCODED_AT_ONCE = 8 << 20
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _INDEX = "file string, position long, sequence long, first_doc_id long, last_doc_id long, n_tokens long"
 
@@ -56,7 +56,7 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        for shard in sliced(batches, "text", SHARD_BYTES):
+        for shard in sliced(batches, "text", _ENCODED_AT_ONCE):
             parts = list(sliced([shard], "text", BLOCK_TEXT_BYTES))
             for part, ids in zip(parts, shared.value.encode([part["text"] for part in parts])):
                 bounds = ids.offsets.to_numpy()
