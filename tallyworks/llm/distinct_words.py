@@ -22,7 +22,7 @@ from tallyworks.llm.words import Words, strings_between, utf8_bytes
 from tallyworks.parallel import shuffle_partitions, spread_by
 from tallyworks.workspace import stage
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 
 # The most that a task remembers of the words of its bucket.
 MAX_TABLE_BYTES = 64 << 20
@@ -118,7 +118,9 @@ def _shard_row(
     order = pc.sort_indices(
         pa.table({"bucket": buckets, "word": words}), [("bucket", "ascending"), ("word", "ascending")]
     ).to_numpy()
-    frequencies = pc.value_counts(codes).field("counts").to_numpy()[order]
+    frequencies = np.zeros(len(words), np.int64)
+    np.add.at(frequencies, codes, 1)
+    frequencies = frequencies[order]
     rank_of_code = np.empty(len(words), np.uint32)
     rank_of_code[order[_most_frequent_first(frequencies)]] = np.arange(len(words))
 
@@ -157,9 +159,19 @@ def _texts_of(shard: pa.StructScalar) -> Iterator[tuple[pa.Array, pa.ListArray]]
 
 
 def _dictionary_encoded(texts: pa.Array, split: Callable) -> tuple[np.ndarray, pa.StringArray, np.ndarray]:
-    parts = [split(texts[part]) for part in slices(texts)]
-    words, codes = _encoded([part.tokens for part in parts])
-    return np.concatenate([part.lengths for part in parts]), words, np.concatenate(codes)
+    """Each text's number of words, the distinct words, and every word's position among them.
+
+    Slices are encoded one by one first, so that the words of a whole shard are never held as strings.
+    """
+    n_words, parts = [], []
+    for part in slices(texts):
+        words = split(texts[part])
+        n_words.append(words.lengths)
+        parts.append(pc.dictionary_encode(words.tokens))
+    distinct, positions = _encoded([part.dictionary for part in parts])
+    codes = [own[parts.pop(0).indices.to_numpy()] for own in positions]
+    pa.default_memory_pool().release_unused()
+    return np.concatenate(n_words), distinct, np.concatenate(codes)
 
 
 def _encoded(parts: list[pa.StringArray]) -> tuple[pa.StringArray, list[np.ndarray]]:
