@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.operators.lookup import lookup_join
 from tallyworks.operators.per_row import with_computed
+from tallyworks.operators.rewriting import Rule, rewrite
 from tallyworks.plans.warehouse.audit import current_definitions
 from tallyworks.plans.warehouse.catalog import column_definitions
-from tallyworks.plans.warehouse.dialect import procedure_as_function
 from tallyworks.plans.warehouse.migration import migrated_bound, migrated_rule, migrated_type
 from tallyworks.plans.warehouse.transfer import LOADER_PREFIX, plan_transfer
 from tallyworks.registry import job
@@ -18,6 +18,18 @@ from tallyworks.workspace import checkpoint, fresh_folder
 # The order in which kinds of object can be created, since the later ones refer to the earlier.
 CREATION_ORDER = ("sequence", "table", "view", "function")
 
+# A stored procedure becomes a function without a result, and calls that the target lacks are replaced.
+PROCEDURE_RULES = (
+    Rule(r"(?im)^([ \t]*)DBMS_OUTPUT\.PUT_LINE\s*\((.*)\)\s*;", "$1RAISE NOTICE '%', $2;"),
+    Rule(r"(?i)(INSERT\s+INTO\s+[\w.]+)\s+NOLOGGING\b", "$1"),
+    Rule(r"(?im)^([ \t]*)(DBMS_STATS\.[^;]*;)", "$1/* $2 */"),
+    Rule(
+        r'(?is)\A\s*(?:CREATE\s+(?:OR\s+REPLACE\s+)?)?PROCEDURE\s+"?([\w.]+)"?\s*(?:\((.*?)\))?\s*\b(?:IS|AS)\b\s*'
+        r"(.*)\bEND\b[\w\s]*;\s*\z",
+        "CREATE OR REPLACE FUNCTION $1($2) RETURNS void AS \\$\\$\nDECLARE\n$3END;\n\\$\\$ LANGUAGE plpgsql;",
+    ),
+)
+
 # What the catalog cannot describe is flagged above the statement.
 _PARTITIONED = "-- REVIEW: partitioned at the source; the catalog lacks the bounds, so this is a plain table\n"
 _PARTITION = "-- REVIEW: a partition of object %d at the source; the catalog lacks its bounds, so it is not attached\n"
@@ -54,14 +66,15 @@ def migration_statements(catalog: DataFrame) -> DataFrame:
         return typed.withField("col_rule", migrated_rule(column["col_rule"]))
 
     kind, body, name = F.col("obj_kind"), F.col("body"), _qualified_name()
-    procedure = F.regexp_replace(body, r"(?i)\A\s*CREATE\s+(OR\s+REPLACE\s+)?", "")
-    function = F.coalesce(procedure_as_function(F.col("schema_name"), F.col("obj_name"), procedure), _replaceable(body))
+    in_schema = F.format_string("$0%s.", F.regexp_replace("schema_name", r"[\\$]", r"\\$0"))
+    function = F.regexp_replace(_replaceable(body), r"\ACREATE OR REPLACE FUNCTION (?=\w+\s*\()", in_schema)
     flags = [
         F.when(F.col("partition_kind").isNotNull(), _PARTITIONED),
         F.when(F.col("parent_id").isNotNull(), F.format_string(_PARTITION, "parent_id")),
     ]
     table = F.concat_ws("", *flags, _recreate_table(F.col("columns")))
-    objects = catalog.withColumn("columns", column_definitions(F.transform("column_list", migrated)))
+    objects = rewrite(catalog, "body", PROCEDURE_RULES)
+    objects = objects.withColumn("columns", column_definitions(F.transform("column_list", migrated)))
     max_value = migrated_bound(F.col("max_value")).cast("string")
     bound = F.coalesce(F.concat(F.lit("MAXVALUE "), max_value), F.lit("NO MAXVALUE"))
     statement = (

@@ -24,8 +24,7 @@ def test_the_migration_script_can_be_applied_twice_and_flags_partitions(spark, t
         "-- REVIEW: a partition of object 2 at the source; the catalog lacks its bounds, so it is not attached "
         "DROP TABLE IF EXISTS s.part CASCADE; CREATE TABLE s.part ( a TEXT ); "
         "CREATE OR REPLACE FUNCTION s.f() AS 'create function'; "
-        "CREATE OR REPLACE FUNCTION s.p() RETURNS VOID AS $function$ DECLARE BEGIN NULL; end; "
-        "$function$ LANGUAGE plpgsql;"
+        "CREATE OR REPLACE FUNCTION s.p() RETURNS void AS $$ DECLARE BEGIN NULL; END; $$ LANGUAGE plpgsql;"
     )
 
 

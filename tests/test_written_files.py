@@ -112,7 +112,7 @@ def test_the_migration_script_orders_kinds_and_turns_procedures_into_functions(s
     migration_ddl_script(spark, tables.write("warehouse_objects", objects).path, str(tmp_path))
     assert lines(tmp_path / "ddl") == [
         *["DROP TABLE IF EXISTS s.t CASCADE;", "CREATE TABLE s.t (", "a TEXT NOT NULL", ");"],
-        *["CREATE OR REPLACE FUNCTION tidy(n IN NUMBER(3)) RETURNS void AS $$", "DECLARE", "m INT;", "BEGIN"],
+        *["CREATE OR REPLACE FUNCTION s.tidy(n IN NUMBER(3)) RETURNS void AS $$", "DECLARE", "m INT;", "BEGIN"],
         *["  RAISE NOTICE '%', 'a' || f(n);", "  INSERT INTO s.t VALUES (1);", "  /* DBMS_STATS.GATHER('t'); */"],
         *["END;", "$$ LANGUAGE plpgsql;"],
     ]
