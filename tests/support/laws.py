@@ -187,6 +187,10 @@ def source_tree_conversion(rows, tables):
     _assert_converted(rows, originals)
 
 
+def _n_declarations(text):
+    return "".join(re.findall(r"(?is)BEGIN DECLARE SECTION;(.*?)END DECLARE", text)).count(";")
+
+
 def _assert_converted(rows, originals):
     # No header that now holds SQL, be it only an include, reaches either compiler unguarded.
     with_sql = {row["file_path"] for row in rows if row["file_path"].endswith(".h") and "EXEC SQL" in row["new_text"]}
@@ -199,7 +203,8 @@ def _assert_converted(rows, originals):
     for row in rows:
         before, after = originals[row["file_id"]], row["new_text"]
         added = {word: after.count(word) - before.count(word) for word in ("BEGIN DECLARE", "END DECLARE")}
-        assert added["BEGIN DECLARE"] == added["END DECLARE"] >= (row["n_declared"] > 0)
+        assert added["BEGIN DECLARE"] == added["END DECLARE"]
+        assert _n_declarations(after) - _n_declarations(before) >= (row["n_declared"] > 0)
         assert after.count("#if") <= before.count("#if") - row["n_conditionals"] or row["file_path"].endswith(".h")
         assert not re.search(r'exec sql|<oci\.h>|#include "\./', after)
 
