@@ -4,8 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words of 64 bits. The bitmap never has more, whatever the number of keys, so it is safe to broadcast.
-N_SLOTS = 1 << 20
+# The bitmap has this many words of 64 bits whatever the number of keys: 8 MB, and so safe to broadcast.
+N_WORDS = 1 << 20
+_PAGE_WORDS = 1 << 12
+
+# A page's words up to its last used one, from the sorted list of the used ones.
+_FILLED_PAGE = """flatten(transform(used, (word, at) ->
+    array_append(array_repeat(0L, word.place - coalesce(get(used, at - 1).place, -1) - 1), word.bits)))"""
 
 
 class HashFilter:
@@ -16,7 +21,9 @@ class HashFilter:
     """
 
     def __init__(self, keys: DataFrame, key_hash: Column):
-        self._slots = keys.groupBy(_slot(key_hash).alias("slot")).agg(F.bit_or(_bit(key_hash)).alias("bits"))
+        words = keys.groupBy(*_address(key_hash)).agg(F.bit_or(_bit(key_hash)).alias("bits"))
+        pages = words.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "bits"))).alias("used"))
+        self._pages = pages.select("page", F.expr(_FILLED_PAGE).alias("words"))
 
     def passed(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         """The rows whose hash may be one of the filter's."""
@@ -28,20 +35,20 @@ class HashFilter:
 
     def to_numpy(self) -> np.ndarray:
         """The bitmap for `may_contain`."""
-        slots, bits = self._slots.toArrow().columns
-        bitmap = np.zeros(N_SLOTS, np.int64)
-        bitmap[slots.to_numpy()] = bits.to_numpy()
-        return bitmap
+        pages, bitmap = self._pages.toArrow(), np.zeros((N_WORDS // _PAGE_WORDS, _PAGE_WORDS), np.int64)
+        for page, words in zip(pages["page"].to_pylist(), pages["words"]):
+            bitmap[page, : len(words)] = words.values
+        return bitmap.ravel()
 
     def _probed(self, rows: DataFrame, key_hash: Column) -> DataFrame:
-        probes = rows.select(F.struct("*").alias("row"), _slot(key_hash).alias("slot"), _bit(key_hash).alias("bit"))
-        found = probes.join(F.broadcast(self._slots), "slot", "left")
-        return found.select("row", F.expr("(coalesce(bits, 0) & bit) != 0").alias("passes"))
+        probes = rows.select(F.struct("*").alias("row"), *_address(key_hash), _bit(key_hash).alias("bit"))
+        found = probes.join(F.broadcast(self._pages), "page", "left")
+        return found.select("row", F.expr("(coalesce(get(words, place), 0) & bit) != 0").alias("passes"))
 
 
 def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """`HashFilter.passed` inside a task, for signed 64-bit hashes."""
-    return (bitmap[(hashes >> 6) & (N_SLOTS - 1)] >> (hashes & 63)) & 1 == 1
+    return (bitmap[(hashes >> 6) & (N_WORDS - 1)] >> (hashes & 63)) & 1 == 1
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
@@ -52,8 +59,9 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return listed.rejected(docs, id_hash).unionByName(cleared)
 
 
-def _slot(key_hash: Column) -> Column:
-    return F.shiftright(key_hash, 6).bitwiseAND(N_SLOTS - 1)
+def _address(key_hash: Column) -> tuple[Column, Column]:
+    word = F.shiftright(key_hash, 6).bitwiseAND(N_WORDS - 1).cast("int")
+    return F.floor(word / _PAGE_WORDS).alias("page"), (word % _PAGE_WORDS).alias("place")
 
 
 def _bit(key_hash: Column) -> Column:
