@@ -47,7 +47,7 @@ class Similarity:
     shingle_words: int = 5
     rows_per_band: int = 6
     miss_probability: float = 1e-4
-    chunk_texts: int = 400
+    chunk_texts: int = 128
     chunk_bytes: int = 4 << 20
 
     def __post_init__(self):
