@@ -13,7 +13,6 @@
    capped and no collision that could join two classes goes unverified.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrow import from_matrix
 from tallyworks.llm.banding import bands_needed
-from tallyworks.llm.batches import over_texts, run_sums, sliced, whole_text
+from tallyworks.llm.batches import over_texts, whole_text
 from tallyworks.llm.components import smallest_connected
 from tallyworks.llm.hash_filter import HashFilter, without_ids
+from tallyworks.llm.loners import without_loners
 from tallyworks.llm.probminhash import ExactSimilarity, Shingles, band_keys
 from tallyworks.parallel import spread_by
 from tallyworks.workspace import release, stage
@@ -135,7 +135,8 @@ def _similar_originals(originals: DataFrame, texts: DataFrame, similarity: Simil
     roots = smallest_connected(_verified_links(_own_chunks(members, crowded), texts, similarity))
     if not crowded.isEmpty():
         crowd = stage(members.join(crowded, "pivot", "left_semi"))
-        texts = _without_loners(_narrowed(texts, crowd).join(crowd, "id", "left_semi"), similarity)
+        texts = _narrowed(texts, crowd).join(crowd, "id", "left_semi")
+        texts = without_loners(texts, similarity.shingle_words, similarity.threshold - 2 * _ROUNDING)
         further = stage(_verified_links(_across_chunks(crowd.join(texts, "id", "left_semi"), roots), texts, similarity))
         release(crowd, texts)
         if not further.isEmpty():
@@ -167,29 +168,6 @@ def _own_chunks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return placed.withColumns({"other_chunk": F.col("chunk"), "label": F.col("id")})
 
 
-def _without_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that may be similar to another one.
-
-    A similarity never exceeds the share of a text's weight that lies on shingles which the other has too.
-    """
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            shingles = Shingles.of(batch["text"], similarity.shingle_words)
-            sizes, totals = np.diff(shingles.bounds), run_sums(shingles.weights, shingles.bounds)
-            rows, share = np.repeat(batch["row"].to_numpy(), sizes), shingles.weights / np.repeat(totals, sizes)
-            yield pa.record_batch({"shingle": shingles.hashes.view(np.int64), "row": rows, "share": share})
-
-    texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
-    uses = texts.mapInArrow(shares, "shingle long, row long, share double").groupBy("shingle")
-    private = uses.agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("share").alias("share")).where("n = 1")
-    unshared = private.groupBy("row").agg(F.sum("share").alias("share"))
-    loners = unshared.where(1 - F.col("share") < similarity.threshold - 2 * _ROUNDING)
-    kept = stage(texts.join(loners, "row", "left_anti").drop("row"))
-    release(texts)
-    return kept
-
-
 def _across_chunks(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs every chunk of outsiders with every chunk of its cell; the largest class never meets itself."""
     labelled = members.join(roots.toDF("id", "root"), "id", "left")
