@@ -52,7 +52,8 @@ def grow_tree(
     tree has no nodes.
     """
     growth = _Growth(list(features), leaf, limits)
-    points = checkpoint(_merge_rows(rows, features, leaf.regressors, target))
+    # As a constant, the root's path would be folded away and turn the first join into a nested loop.
+    points = checkpoint(_merge_rows(rows, features, leaf.regressors, target).withColumn("node_path", F.lit("")))
     width = len(leaf.regressors) + 1
     n_total, *origin = points.selectExpr("count(*)", *(f"coalesce(avg(z[{at}]), 0)" for at in range(width))).first()
 
@@ -61,7 +62,7 @@ def grow_tree(
         fair_share = max(n_total // 3, MIN_BLOCK_POINTS)
         return min(fair_share, task_points) if depth < _SHARED_DEPTHS else task_points
 
-    points = points.withColumns({"node_path": F.lit(""), "origin": double_array(origin), "n_points": F.lit(n_total)})
+    points = points.withColumns({"origin": double_array(origin), "n_points": F.lit(n_total)})
     crown, small, staged, largest = [], [], [], n_total
     while largest > block_points(len(crown)):
         if crown:
