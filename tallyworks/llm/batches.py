@@ -1,6 +1,7 @@
 """Handing texts to NumPy in slices of bounded size, and summing what the tasks count."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def whole_text(column: str) -> Column:
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of strings or blobs of at most ``max_bytes``; a longer value is a run of its own."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_BYTES)
+    ends = np.cumsum(_sizes(values))
     start, used = 0, 0
     while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, used + max_bytes, "right")))
@@ -38,6 +39,23 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             yield batch[part]
 
 
+def in_shards(
+    batches: Iterable[pa.RecordBatch], column: str, shard_bytes: int, slice_bytes: int = SLICE_BYTES
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The slices of the batches in consecutive runs of about ``shard_bytes``, however small the batches are.
+
+    Slices are fetched as they are asked for, so a shard must be read before the next one is taken.
+    """
+    used = 0
+
+    def shard_of(part: pa.RecordBatch) -> int:
+        nonlocal used
+        start, used = used, used + int(_sizes(part[column]).sum())
+        return start // shard_bytes
+
+    return (parts for _, parts in groupby(sliced(batches, column, min(slice_bytes, shard_bytes)), shard_of))
+
+
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, column: str) -> Column:
     """The column that ``compute`` makes from slices of a text column, one value per text."""
 
@@ -92,3 +110,7 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs ``values[bounds[i]:bounds[i + 1]]`` as an array column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_BYTES

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import bounds_of, lists_of, sliced, slices, whole_text
+from tallyworks.llm.batches import bounds_of, in_shards, lists_of, sliced, whole_text
 from tallyworks.llm.words import Words, strings_between, utf8_bytes
 from tallyworks.parallel import shuffle_partitions, spread_by
 from tallyworks.workspace import stage
@@ -80,8 +80,8 @@ def map_distinct_words(
     n_buckets = shuffle_partitions(docs.sparkSession)
 
     def encode_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, batch in enumerate(sliced(batches, "text", SHARD_BYTES), TaskContext.get().partitionId() << 32):
-            yield _shard_row(shard, batch, split, bucket_key, n_buckets)
+        for shard, parts in enumerate(in_shards(batches, "text", SHARD_BYTES), TaskContext.get().partitionId() << 32):
+            yield _shard_row(shard, parts, split, bucket_key, n_buckets)
             pa.default_memory_pool().release_unused()
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +110,10 @@ def map_distinct_words(
 
 
 def _shard_row(
-    shard: int, batch: pa.RecordBatch, split: Callable, bucket_key: Callable, n_buckets: int
+    shard: int, parts: Iterator[pa.RecordBatch], split: Callable, bucket_key: Callable, n_buckets: int
 ) -> pa.RecordBatch:
     """A shard's distinct words by bucket, and its texts as the words' ranks by frequency, which pack well."""
-    n_words, words, codes = _dictionary_encoded(batch["text"], split)
+    ids, n_words, words, codes = _dictionary_encoded(parts, split)
     buckets = (Words(bucket_key(words), bounds_of([len(words)])).hashes() % np.uint64(n_buckets)).astype(np.int64)
     order = pc.sort_indices(
         pa.table({"bucket": buckets, "word": words}), [("bucket", "ascending"), ("word", "ascending")]
@@ -135,7 +135,7 @@ def _shard_row(
     return pa.record_batch(
         {
             "shard": [shard],
-            "ids": lists_of(batch["id"], bounds_of([len(batch)])),
+            "ids": lists_of(ids, bounds_of([len(ids)])),
             "n_words": [_pack(n_words)],
             "frequencies": [_pack(frequencies)],
             "ranks": [_pack(pc.take(rank_of_code, codes))],
@@ -158,20 +158,24 @@ def _texts_of(shard: pa.StructScalar) -> Iterator[tuple[pa.Array, pa.ListArray]]
         yield ids[start : start + _OUTPUT_ROWS], per_text(by_rank.take(ranks[own[0] : own[-1]]), own - own[0])
 
 
-def _dictionary_encoded(texts: pa.Array, split: Callable) -> tuple[np.ndarray, pa.StringArray, np.ndarray]:
-    """Each text's number of words, the distinct words, and every word's position among them.
+def _dictionary_encoded(
+    parts: Iterator[pa.RecordBatch], split: Callable
+) -> tuple[pa.Array, np.ndarray, pa.StringArray, np.ndarray]:
+    """Each text's id and number of words, the distinct words, and every word's position among them.
 
-    Slices are encoded one by one first, so that the words of a whole shard are never held as strings.
+    Slices are encoded as they arrive, so that neither the texts nor the words of a whole shard are ever held.
     """
-    n_words, parts = [], []
-    for part in slices(texts):
-        words = split(texts[part])
+    ids, n_words, encoded = [], [], []
+    for part in parts:
+        words = split(part["text"])
+        # A copy, since a view would keep the whole batch in memory.
+        ids.append(pa.concat_arrays([part["id"]]))
         n_words.append(words.lengths)
-        parts.append(pc.dictionary_encode(words.tokens))
-    distinct, positions = _encoded([part.dictionary for part in parts])
-    codes = [own[parts.pop(0).indices.to_numpy()] for own in positions]
+        encoded.append(pc.dictionary_encode(words.tokens))
+    distinct, positions = _encoded([part.dictionary for part in encoded])
+    codes = [own[encoded.pop(0).indices.to_numpy()] for own in positions]
     pa.default_memory_pool().release_unused()
-    return np.concatenate(n_words), distinct, np.concatenate(codes)
+    return pa.concat_arrays(ids), np.concatenate(n_words), distinct, np.concatenate(codes)
 
 
 def _encoded(parts: list[pa.StringArray]) -> tuple[pa.StringArray, list[np.ndarray]]:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import bounds_of, lists_of, ranges, run_sums, sliced, slices, summed_counts, whole_text
+from tallyworks.llm.batches import bounds_of, in_shards, lists_of, ranges, run_sums, summed_counts, whole_text
 from tallyworks.llm.hidden_markov import HiddenMarkovModel
 from tallyworks.llm.words import Words
 from tallyworks.workspace import stage
@@ -25,7 +25,7 @@ END_TOKEN = "END"
 N_ENDINGS = 512
 
 _MAX_COMMON_WORD_BYTES = 64
-_LARGE_SLICE_BYTES = 16 << 20
+_SHARD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -111,8 +111,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast((model.common, model.states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _LARGE_SLICE_BYTES):
-            yield _partial_scores(batch, *shared.value)
+        for shard in in_shards(batches, "text", _SHARD_BYTES):
+            yield _partial_scores(shard, *shared.value)
 
     schema = f"""id {texts.schema["id"].dataType.simpleString()}, n_tokens long, n_common long,
         base_score double, score double, rare array<string>"""
@@ -138,8 +138,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _LARGE_SLICE_BYTES):
-        parts = [_tokens(batch["text"][part]).tokens for part in slices(batch["text"])]
+    for shard in in_shards(batches, "text", _SHARD_BYTES):
+        parts = [_tokens(part["text"]).tokens for part in shard]
         tokens, counts = pc.value_counts(pa.chunked_array(parts)).flatten()
         yield pa.record_batch({"token": tokens, "ending": _endings(tokens), "count": counts})
 
@@ -173,9 +173,9 @@ def _reestimated(
     return HiddenMarkovModel.from_counts(counts.reshape(states.counts_shape), common.symbol_frequencies())
 
 
-def _partial_scores(batch: pa.RecordBatch, common: CommonWords, states: HiddenMarkovModel) -> pa.RecordBatch:
+def _partial_scores(shard: Iterator[pa.RecordBatch], common: CommonWords, states: HiddenMarkovModel) -> pa.RecordBatch:
     """Both scores as if every word that is not common were unknown, and the list of those words."""
-    parts = [_tokens(batch["text"][part]) for part in slices(batch["text"])]
+    ids, parts = zip(*((part["id"], _tokens(part["text"])) for part in shard))
     tokens = pa.chunked_array([part.tokens for part in parts])
     lengths = np.concatenate([part.lengths for part in parts])
     symbols = np.concatenate([common.symbols(part.tokens) for part in parts])
@@ -188,7 +188,7 @@ def _partial_scores(batch: pa.RecordBatch, common: CommonWords, states: HiddenMa
     n_rare = run_sums(positions < 0, bounds)
     return pa.record_batch(
         {
-            "id": batch["id"],
+            "id": pa.concat_arrays(ids),
             "n_tokens": lengths,
             "n_common": lengths - n_rare,
             "base_score": run_sums(log_counts[positions], bounds),

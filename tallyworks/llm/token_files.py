@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import lists_of, sliced, whole_text
+from tallyworks.llm.batches import in_shards, lists_of, whole_text
 from tallyworks.llm.bit_packing import bits_needed
 from tallyworks.llm.text_encoder import TextEncoder
 from tallyworks.llm.token_blocks import Block, block_bytes, blocks_of
@@ -56,8 +56,7 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        for shard in sliced(batches, "text", _ENCODED_AT_ONCE):
-            parts = list(sliced([shard], "text", BLOCK_TEXT_BYTES))
+        for parts in map(list, in_shards(batches, "text", _ENCODED_AT_ONCE, BLOCK_TEXT_BYTES)):
             for part, ids in zip(parts, shared.value.encode([part["text"] for part in parts])):
                 bounds = ids.offsets.to_numpy()
                 ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
