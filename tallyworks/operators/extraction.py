@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.html import ATTRIBUTES, COMMENT, NAME_END, SPACE, decode_entities, parse_html
-from tallyworks.operators.per_row import map_values
+from tallyworks.operators.per_row import map_values, with_computed
 
 _OUTER_SPACE = " \t\n\f\r\N{NO-BREAK SPACE}"
 
@@ -73,9 +74,15 @@ def _read(element: Element, field: str) -> list[str]:
 def extract_title(pages: DataFrame, column: str) -> DataFrame:
     """Replace the HTML in ``column`` by the ``title`` in its head, null without one.
 
-    One pattern steps over the head inside the JVM and stops at the body. Only the title itself
-    goes to Python, to have its entities decoded.
+    One pattern steps over the head inside the JVM and stops at the body. Only titles with an
+    ampersand go to Python, to have their entities decoded.
     """
+
+    @F.arrow_udf("string")
+    def decoded(titles: pa.Array) -> pa.Array:
+        return pa.array([title and decode_entities(title) for title in titles.to_pylist()], pa.string())
+
     # The match starts with the tag's closing bracket, which tells an empty title from none.
-    found = pages.withColumn(column, F.regexp_extract(column, _TITLE, 2))
-    return map_values(found, column, lambda match: decode_entities(match[1:]) if match else None, "title", "string")
+    found = with_computed(pages, _match=F.regexp_extract(column, _TITLE, 2)).drop(column)
+    title = F.when(F.col("_match") != "", F.expr("substring(_match, 2)"))
+    return found.withColumn("title", F.coalesce(decoded(F.when(title.contains("&"), title)), title)).drop("_match")

@@ -75,6 +75,8 @@ def test_only_a_title_in_the_head_counts(spark):
         "<head></head> <title>after the head</title><body>": "after the head",
         "<link rel=a>" * 20_000 + "<title>long head</title>": "long head",
         "<title>cut off": "cut off",
+        "<title></title>": "",
+        "<title> R&amp;amp;D & &#x41;&eacute;</title>": " R&amp;D & Aé",
         "text<title>in the body</title>": None,
         "<script>never closed<title>no</title>": None,
     }
