@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import double_array, double_sql
+from tallyworks.operators.per_row import with_computed
 from tallyworks.workspace import checkpoint
 
 SIDES = ("lt", "gt")
@@ -154,11 +155,13 @@ def _weigh(cells: DataFrame, scores: np.ndarray) -> np.ndarray:
 
 def _error_rates(cells: DataFrame, scores: np.ndarray) -> list[float]:
     """The share of rows that each of several score tables gets wrong; a score of 0 is wrong."""
-    margin = " + ".join(f"scores[stage * {scores[0].size} + slots[{at}]]" for at in range(scores.shape[1]))
-    stages = cells.selectExpr("*", f"explode(sequence(0, {len(scores) - 1})) AS stage")
-    wrong = F.expr(f"sum(if(label * ({margin}) > 0, 0, count)) / sum(count)")
-    rates = stages.withColumn("scores", double_array(scores.ravel())).groupBy("stage").agg(wrong).collect()
-    return [rate for _, rate in sorted(rates)]
+
+    def error_rate(first_slot: int) -> str:
+        margin = " + ".join(f"scores[{first_slot} + slots[{at}]]" for at in range(scores.shape[1]))
+        return f"sum(if(label * ({margin}) > 0, 0, count)) / sum(count) AS from_{first_slot}"
+
+    scored = with_computed(cells, scores=double_array(scores.ravel()))
+    return list(scored.selectExpr(*map(error_rate, range(0, scores.size, scores[0].size))).first())
 
 
 def _stump_errors(weights: np.ndarray) -> np.ndarray:
