@@ -11,7 +11,7 @@ from tallyworks.operators.keyed import first_per_key
 from tallyworks.operators.ordered import running_count, scan
 from tallyworks.parallel import run_together
 from tallyworks.registry import job
-from tallyworks.sources.stores import AppendTable
+from tallyworks.sources.stores import AppendTable, in_touched_periods
 from tallyworks.sources.tables import REPORT_FIGURES, read_table
 from tallyworks.workspace import fresh_folder
 
@@ -35,10 +35,12 @@ def _of_kind(reports: DataFrame, kind: str) -> DataFrame:
 
 
 def _store_first_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], store: str) -> DataFrame:
-    firsts = first_per_key(rows.where("stat_date IS NOT NULL"), keys, *order).drop("row_no")
-    table = AppendTable(rows.sparkSession, store, firsts.schema)
-    table.insert_absent(firsts, keys)
-    return table.read()
+    """The store is partitioned by year, and a load looks for its keys only in the years that it brings."""
+    dated = rows.where("stat_date IS NOT NULL").withColumn("stat_year", F.year("stat_date"))
+    firsts = first_per_key(dated, keys, *order).drop("row_no")
+    table = AppendTable(rows.sparkSession, store, firsts.schema, partition_by=["stat_year"])
+    table.insert_absent(firsts, keys, in_touched_periods(dated, "stat_year") if table.exists() else None)
+    return table.read().drop("stat_year")
 
 
 def load_basics(reports: DataFrame, store: str) -> DataFrame:

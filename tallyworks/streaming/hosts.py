@@ -11,9 +11,9 @@ from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.keyed import last_per_key
 from tallyworks.plans.hosts.load import GAUGES
 from tallyworks.registry import job
-from tallyworks.sources.stores import AppendTable, KeyedTable
+from tallyworks.sources.stores import AppendTable, KeyedTable, in_touched_periods
 from tallyworks.streaming.replay import Follower, replay
-from tallyworks.streaming.sinks import in_touched_periods, upsert_into
+from tallyworks.streaming.sinks import upsert_into
 from tallyworks.workspace import fresh_folder
 
 TICK_SECONDS = 5

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.registry import job
-from tallyworks.sources.stores import AppendTable
+from tallyworks.sources.stores import AppendTable, in_touched_periods
 from tallyworks.streaming.replay import replay
-from tallyworks.streaming.sinks import in_touched_periods
 from tallyworks.workspace import fresh_folder
 
 BAR_SCHEMA = """code string, tran_date date, bar_no long, open_price double, close_price double,

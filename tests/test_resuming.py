@@ -63,6 +63,22 @@ def test_download_by_download_equals_all_at_once(spark, tables, tmp_path, job, s
     assert_right(job, stored.toArrow(), tables)
 
 
+def test_a_report_load_reads_only_the_stored_years_that_it_brings(spark, tables, tmp_path):
+    def load(*days):
+        reports = [{"row_no": 1, "report_kind": "basics", "code": "A", "fetched_on": day} for day in days]
+        return company_basics_load(spark, tables.write("company_reports", reports).path, store=str(tmp_path))
+
+    long_ago = date(2019, 5, 6)
+    load(long_ago, MONDAY)
+    (old_file,) = tmp_path.glob("*/stat_year=2019/*.parquet")
+    content = old_file.read_bytes()
+    # The damage is made up for the test: a load that opened this file would fail.
+    old_file.write_bytes(bytes(len(content)))
+    stored = load(MONDAY, TUESDAY)
+    old_file.write_bytes(content)
+    assert_same_rows(stored.select("stat_date"), [(long_ago,), (MONDAY,), (TUESDAY,)])
+
+
 @pytest.mark.parametrize(
     ("job", "n_writes"),
     [
