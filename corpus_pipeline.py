@@ -8,6 +8,7 @@ have, and each gives an empty result for an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import prefer_small_batches
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.near_duplicates import drop_near_duplicates
 from tallyworks.llm.quality import drop_low_quality
@@ -23,6 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts are too short. Each row is judged by itself, whatever its id.
     """
+    prefer_small_batches(spark)
     return drop_low_quality(docs, labelled_log_ratios(docs, sf_dir))
 
 
@@ -31,6 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are copies of each other. A repeated id stays once; rows without an id all stay.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay. Each row is judged by its text, whatever its id.
     """
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -47,6 +51,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts, and repeated rows, pass through as they are.
     """
+    prefer_small_batches(spark)
     redacted = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -60,6 +65,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids, and every input row gives one row.
     """
+    prefer_small_batches(spark)
     return encoded_and_decoded(docs)
 
 

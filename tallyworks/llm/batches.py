@@ -6,17 +6,30 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Every row counts this much besides its content, which also bounds the rows of a slice.
 _ROW_BYTES = 64
 _CELLS = [f"cell_{number}" for number in range(16)]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of `BATCH_BYTES`, unless the session names a size of its own.
+
+    Every task keeps several copies of its batch outside the JVM's heap, and by default a batch of
+    texts grows to 64 MB. The setting stays with the session; it changes no plan and no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text(column: str) -> Column:
     """A text column as valid UTF-8, with null read as empty."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import prefer_small_batches
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.language_model import score_texts, train_language_model
 from tallyworks.llm.licenses import scan_licenses
@@ -69,6 +70,7 @@ def packed_token_export(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as bit-packed token ids, and report each one's place and checksum from the files."""
+    prefer_small_batches(spark)
     target = target or fresh_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), target, tokenizer, END_ID)
@@ -124,6 +126,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"))
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from tallyworks.llm import queries
-from tallyworks.llm.batches import in_shards
+from tallyworks.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, in_shards, prefer_small_batches
 from tests.support.compare import assert_same_rows
 
 
@@ -27,6 +27,15 @@ def test_a_text_longer_than_a_shard_stays_whole_and_ends_its_shard():
     assert shards_of([], 3, 10_000) == []
 
 
+def test_small_batches_are_only_a_default(spark):
+    session = spark.newSession()
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
+    session.conf.set(BATCH_BYTES_SETTING, "32m")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 @pytest.mark.parametrize(
     "query", [queries.language_model_scores, queries.packed_token_export, queries.sentence_piece_round_trip]
 )
