@@ -33,6 +33,12 @@ def spread_by(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFra
     return rows.repartition(n_partitions, *keys)
 
 
+def deal_by(rows: DataFrame, number: str) -> DataFrame:
+    """`spread_by` for groups numbered from 0, which go to the partitions in turn; a hash would leave a third empty."""
+    numbered = rows.withColumn(number, rows[number].cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), numbered[number])
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few partitions out to all cores ahead of costly per-row work.
 

@@ -16,6 +16,15 @@ from tallyworks.parallel import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BULKY_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 _STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -47,23 +56,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, bucket_by: str | None = None, bulky: bool = False) -> DataFrame:
     """Cut lineage through a written Parquet table, which lasts until `release` or the end of the application.
 
     Unlike a checkpoint this also resets the optimizer's size estimate, which a loop of self-joins
     would otherwise square in every pass, and later readers can skip columns. With ``bucket_by`` a
     later join on that column leaves the table where it is and shuffles only the other side.
+    ``bulky`` is for rows of megabytes each, of which writers and readers then hold only a few.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
+    writer = rows.write.options(**(_BULKY_ROWS if bulky else {}))
     if bucket_by:
         # Only the catalog can describe buckets. The table is external, so its files outlast the entry.
         name = f"stage_{uuid.uuid4().hex}"
-        rows.write.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, "parquet", path=folder)
+        writer.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name, "parquet", path=folder)
         table = spark.table(name).select("*")
         spark.sql(f"DROP TABLE {name}")
     else:
-        rows.write.parquet(folder)
+        writer.parquet(folder)
         table = spark.read.schema(rows.schema).parquet(folder)
     system, path = _locate(spark, folder)
     system.deleteOnExit(path)
