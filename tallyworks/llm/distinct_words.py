@@ -12,12 +12,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import bounds_of, in_shards, lists_of, sliced, whole_text
+from tallyworks.llm.packing import pack, shared_codes, unpack
 from tallyworks.llm.words import Words, strings_between, utf8_bytes
 from tallyworks.parallel import shuffle_partitions, spread_by
 from tallyworks.workspace import stage
@@ -47,7 +47,7 @@ class WordTable:
         """For each array of words, the list of numbers of every word."""
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = (column[: len(column) // 2] for column in (self._words, self._values))
-        self._words, (known, *codes) = _encoded([self._words, *parts])
+        self._words, (known, *codes) = shared_codes([self._words, *parts])
         if len(self._words) > len(known):
             self._values = pa.concat_arrays([self._values, self._evaluate(self._words[len(known) :])])
         return map(self._values.take, codes)
@@ -88,7 +88,7 @@ def map_distinct_words(
         table = WordTable(evaluate, MAX_TABLE_BYTES)
         for batch in sliced(requests, "content", SHARD_BYTES // 8):
             asked = [strings_between(data, bounds) for data, bounds in _unpacked_runs(batch)]
-            answers = [(_pack(lists.value_lengths()), _pack(lists.values)) for lists in table.look_up(asked)]
+            answers = [(pack(lists.value_lengths()), pack(lists.values)) for lists in table.look_up(asked)]
             yield pa.record_batch([batch["shard"], batch["bucket"], *map(pa.array, zip(*answers))], batch.schema.names)
 
     def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def _shard_row(
     used, sizes = np.unique(buckets, return_counts=True)
     edges = bounds_of(sizes)
     requests = [
-        {"bucket": bucket, "lengths": _pack(np.diff(own)), "content": _pack(data[own[0] : own[-1]])}
+        {"bucket": bucket, "lengths": pack(np.diff(own)), "content": pack(data[own[0] : own[-1]])}
         for bucket, own in zip(used, (offsets[start : stop + 1] for start, stop in zip(edges, edges[1:])))
     ]
     request_type = pa.struct({"bucket": pa.int64(), "lengths": pa.binary(), "content": pa.binary()})
@@ -136,9 +136,9 @@ def _shard_row(
         {
             "shard": [shard],
             "ids": lists_of(ids, bounds_of([len(ids)])),
-            "n_words": [_pack(n_words)],
-            "frequencies": [_pack(frequencies)],
-            "ranks": [_pack(pc.take(rank_of_code, codes))],
+            "n_words": [pack(n_words)],
+            "frequencies": [pack(frequencies)],
+            "ranks": [pack(pc.take(rank_of_code, codes))],
             "requests": pa.array([requests], pa.list_(request_type)),
         }
     )
@@ -150,9 +150,9 @@ def _texts_of(shard: pa.StructScalar) -> Iterator[tuple[pa.Array, pa.ListArray]]
     runs = _unpacked_runs(pa.RecordBatch.from_struct_array(packed.values)) if packed.is_valid else []
     answers = [lists_of(numbers.astype(np.int32), bounds) for numbers, bounds in runs]
     by_rank = pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks()
-    by_rank = by_rank.take(_most_frequent_first(_unpack(shard["frequencies"])))
+    by_rank = by_rank.take(_most_frequent_first(unpack(shard["frequencies"])))
 
-    ids, ranks, bounds = shard["ids"].values, _unpack(shard["ranks"]), bounds_of(_unpack(shard["n_words"]))
+    ids, ranks, bounds = shard["ids"].values, unpack(shard["ranks"]), bounds_of(unpack(shard["n_words"]))
     for start in range(0, len(ids), _OUTPUT_ROWS):
         own = bounds[start : start + _OUTPUT_ROWS + 1]
         yield ids[start : start + _OUTPUT_ROWS], per_text(by_rank.take(ranks[own[0] : own[-1]]), own - own[0])
@@ -172,38 +172,16 @@ def _dictionary_encoded(
         ids.append(pa.concat_arrays([part["id"]]))
         n_words.append(words.lengths)
         encoded.append(pc.dictionary_encode(words.tokens))
-    distinct, positions = _encoded([part.dictionary for part in encoded])
+    distinct, positions = shared_codes([part.dictionary for part in encoded])
     codes = [own[encoded.pop(0).indices.to_numpy()] for own in positions]
     pa.default_memory_pool().release_unused()
     return pa.concat_arrays(ids), np.concatenate(n_words), distinct, np.concatenate(codes)
 
 
-def _encoded(parts: list[pa.StringArray]) -> tuple[pa.StringArray, list[np.ndarray]]:
-    """The distinct words of all parts in order of appearance, and each part as positions among them."""
-    encoded = pc.dictionary_encode(pa.chunked_array([part for part in parts if len(part)], pa.string()))
-    filled = (chunk.indices.to_numpy() for chunk in encoded.chunks)
-    codes = [next(filled) if len(part) else np.zeros(0, np.int32) for part in parts]
-    return (encoded.chunks[-1].dictionary if len(encoded) else pa.array([], pa.string())), codes
-
-
 def _most_frequent_first(frequencies: np.ndarray) -> np.ndarray:
     return np.argsort(-frequencies.astype(np.int64), kind="stable")
 
 
 def _unpacked_runs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for lengths, content in zip(rows["lengths"], rows["content"]):
-        yield _unpack(content), bounds_of(_unpack(lengths))
-
-
-def _pack(numbers: np.ndarray | pa.Array) -> bytes:
-    """Non-negative numbers in the fewest bytes, all low bytes first, compressed."""
-    numbers = np.asarray(numbers)
-    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
-    planes = numbers.astype(f"<u{width}", copy=False).view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unpack(blob: pa.BinaryScalar) -> np.ndarray:
-    packed = blob.as_buffer()
-    width, planes = packed[0], np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
-    return np.ascontiguousarray(planes.reshape(width, -1).T).ravel().view(f"<u{width}")
+        yield unpack(content), bounds_of(unpack(lengths))
