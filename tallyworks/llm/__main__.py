@@ -14,6 +14,9 @@ COMMANDS = (
     queries.contamination_report,
     queries.sentence_piece_round_trip,
     queries.unigram_token_counts,
+    queries.benchmark_search,
+    queries.embedding_classes,
+    queries.top_collocations,
 )
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table, with digests in place of bulky results."""
+"""Each operator applied to its whole input table, with digests in place of bulky results."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import prefer_small_batches
+from tallyworks.llm.collocations import frequent_phrases, rank_collocations
 from tallyworks.llm.decontamination import find_contamination
+from tallyworks.llm.embedding_duplicates import Linking, embedding_components
 from tallyworks.llm.language_model import score_texts, train_language_model
+from tallyworks.llm.lexical_index import build_index
+from tallyworks.llm.lexical_search import search
 from tallyworks.llm.licenses import scan_licenses
 from tallyworks.llm.near_duplicates import near_duplicate_classes
 from tallyworks.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
@@ -20,7 +24,7 @@ from tallyworks.llm.token_counts import count_tokens, zipf_scores
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.parallel import spread
 from tallyworks.sources.tables import read_table
-from tallyworks.workspace import fresh_folder
+from tallyworks.workspace import fresh_folder, release
 
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -107,6 +111,28 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return count_tokens(_documents(spark, data_dir), model, zipf_scores(model))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every benchmark item, the documents that match its terms best by BM25."""
+    prefer_small_batches(spark)
+    index = build_index(read_table(spark, data_dir, "documents"))
+    ranked = search(index, read_table(spark, data_dir, "benchmark"), k)
+    release(index.table)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def embedding_classes(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Every embedding with its number of near duplicates by cosine, and the smallest id that they lead to."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), Linking(threshold))
+
+
+def top_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, top: int = 2000) -> DataFrame:
+    """Per language, the recurring phrases of two to four words that hold together most firmly."""
+    phrases = frequent_phrases(_documents(spark, data_dir), min_count)
+    ranked = rank_collocations(phrases, top)
+    release(phrases)
+    return ranked
+
+
 def labelled_log_ratios(docs: DataFrame, data_dir: str) -> np.ndarray:
     """The quality model that trusts the documents labelled as good, with languages in the corpus's proportions."""
     good = read_table(docs.sparkSession, data_dir, "labels").where(F.col("quality") == 1)
