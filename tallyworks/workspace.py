@@ -8,7 +8,6 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +24,8 @@ _BULKY_ROWS = {
     "parquet.enable.dictionary": False,
 }
 
-_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The attribute in which a staged table carries its folder. A registry could not travel with closures.
+_STAGED_FOLDER = "_staged_folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,14 +78,14 @@ def stage(rows: DataFrame, bucket_by: str | None = None, bulky: bool = False) ->
         table = spark.read.schema(rows.schema).parquet(folder)
     system, path = _locate(spark, folder)
     system.deleteOnExit(path)
-    _STAGED_FOLDERS[table] = folder
+    vars(table)[_STAGED_FOLDER] = folder
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `stage` returned and that nothing will read again; others are left alone."""
     for table in tables:
-        if folder := _STAGED_FOLDERS.pop(table, None):
+        if folder := vars(table).pop(_STAGED_FOLDER, None):
             system, path = _locate(table.sparkSession, folder)
             system.delete(path, True)
 
