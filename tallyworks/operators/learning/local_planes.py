@@ -1,37 +1,44 @@
 """A kernel-weighted plane around each of many points, over any number of features.
 
-Weighting every training row for every point is quadratic. Instead the rows are merged into small
-cells that keep their exact sums of products and are weighted at their mean. A point meets only the
-cells within the kernel's reach, whose number does not grow with the data. Where rows are dense the
-errors in their weights average out. Points for which they do not, at the thin edges of the data,
-are fitted again from finer cells and finally from the rows themselves.
+Weighting every training row for every point is quadratic, so the weighted sums come from the series of
+`kernel_cells`. Every plane is fitted twice, with and without the series' last terms. Where the two agree
+the point is settled. The others, at the thin edges of the data, go down the tree: to cells a third as
+wide and a longer reach, and finally to the rows themselves.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyworks.functions.arrow import from_matrix, to_matrix
-from tallyworks.functions.numbers import round_down
-from tallyworks.operators.blocks import cogroup_in_blocks
+from tallyworks.functions.arrow import to_matrix
+from tallyworks.operators.learning.gauss_series import GaussSeries
+from tallyworks.operators.learning.kernel_cells import Level, kernel_sums
 from tallyworks.workspace import stage
 
-# In bandwidths; the last merges only equal rows.
-CELL_WIDTHS = (1 / 6, 1 / 48, None)
+# With more features than this, no cell that a series of affordable length can cover would hold several rows.
+MAX_SERIES_FEATURES = 8
 
-# A row this many bandwidths away weighs 1e-19 of the least total that still gives a prediction.
-_REACH = 12
 _MIN_WEIGHT = 1e-12
 _MIN_VARIANCE = 1e-9
-_BLOCK_POINTS = 20_000
-_BLOCK_CELLS = 100_000
-_MATRIX_ENTRIES = 500_000
+# The most that all rows out of reach may weigh together: at first, and where even that could matter.
+_SLIGHT_WEIGHT, _NO_WEIGHT = 1e-7, 1e-32
+# Series whose last terms change a point's weight or spread by more than this share have not converged.
+_CONVERGED = 0.05
+
+
+class _Planes(NamedTuple):
+    """Per point: the total weight, the least variance in any direction, the squared distance to the mean, the fit."""
+
+    weight: np.ndarray
+    variance: np.ndarray
+    away: np.ndarray
+    height: np.ndarray
 
 
 def predict_locally(
@@ -41,92 +48,71 @@ def predict_locally(
     y: str,
     bandwidth: float,
     tolerance: float = 0.002,
+    with_cost: bool = False,
 ) -> DataFrame:
     """``points`` with the ``prediction`` of ``y`` by least squares under a Gaussian kernel around each.
 
-    It is null where the rows nearby weigh next to nothing or do not determine a plane. Merged cells
-    are used only while their estimated error is within ``tolerance`` standard deviations of the residuals.
+    It is null where the rows nearby weigh next to nothing or do not determine a plane. Series are used
+    only while their estimated error is within ``tolerance`` standard deviations of ``y``. ``with_cost``
+    adds ``n_evaluations``: for how many rows and cells the point's kernel was evaluated.
     """
-    place = F.array(*(F.col(name) / bandwidth for name in features))
-    rows = training.select(place.alias("place"), F.col(y).cast("double").alias("y"))
-    waiting = points.select(F.struct("*").alias("row"), place.alias("place"))
+    n_rows, mean, deviation = (value or 0 for value in training.agg(F.count("*"), F.avg(y), F.stddev_pop(y)).first())
+    place = F.array(*(F.col(name) / bandwidth for name in features)).cast("array<double>").alias("place")
+    rows = training.select(place, ((F.col(y) - mean) / (deviation or 1)).cast("double").alias("y"))
+    waiting = points.select(F.struct("*").alias("row"), place, F.lit(0).cast("long").alias("cost"))
     waiting = stage(waiting.withColumn("point", F.monotonically_increasing_id()))
-    n_sums = (len(features) + 2) ** 2 + 1
-    schema = StructType.fromDDL("point long, sums array<double>")
 
-    @F.arrow_udf("prediction double, error double")
-    def fit(totals: pa.Array) -> pa.Array:
-        return _fit(totals, _MIN_VARIANCE / bandwidth**2)
+    levels = [(_NO_WEIGHT,)]
+    if len(features) <= MAX_SERIES_FEATURES:
+        series = GaussSeries(len(features))
+        levels = [(_SLIGHT_WEIGHT, series, series.cell_width), (_NO_WEIGHT, series, series.cell_width / 3), *levels]
 
     settled = []
-    for width in CELL_WIDTHS:
-        located = waiting.select("point", "place", _region(len(features)).alias("region"))
-        cells = _cells(rows, len(features), width)
-        parts = cogroup_in_blocks(located, cells, "region", _kernel_sums, schema, _BLOCK_POINTS, _BLOCK_CELLS)
-        totals = parts.groupBy("point").agg(F.array(*(F.sum(F.col("sums")[at]) for at in range(n_sums))).alias("sums"))
-        fitted = stage(waiting.join(totals.select("point", fit("sums").alias("fit")), "point", "left"))
-        is_rough = F.coalesce(F.col("fit.error") > tolerance, F.lit(False)) & F.lit(width is not None)
-        settled.append(fitted.where(~is_rough).select("row.*", "fit.prediction"))
-        waiting = fitted.where(is_rough).drop("fit")
+    for unseen_weight, *cells in levels:
+        level = Level(len(features), math.sqrt(2 * math.log(max(n_rows, 1) / unseen_weight)), *cells)
+        fit = _fit(level, unseen_weight, tolerance, _MIN_VARIANCE / bandwidth**2)
+        fits = kernel_sums(rows, waiting, level).select("point", "n_evaluations", fit.alias("fit"))
+        fitted = waiting.join(fits, "point", "left").withColumn("cost", F.expr("cost + coalesce(n_evaluations, 0)"))
+        fitted = stage(fitted.drop("n_evaluations"))
+        is_settled = F.coalesce("fit.is_sure", F.lit(unseen_weight == _NO_WEIGHT)) | F.lit(not cells)
+        settled.append(fitted.where(is_settled))
+        waiting = fitted.where(~is_settled).drop("fit")
         if waiting.isEmpty():
             break
-    return reduce(DataFrame.union, settled)
-
-
-def _region(n_features: int) -> Column:
-    """A square as wide as the kernel's reach, in the plane of the last two features."""
-    return F.array(*(round_down(F.col("place")[at] / _REACH) for at in range(n_features)[-2:]))
-
-
-def _cells(rows: DataFrame, n_features: int, width: float | None) -> DataFrame:
-    """Each cell's size, the means and covariances of its features and y, once for each region that it can reach."""
-    values = [*(F.col("place")[at] for at in range(n_features)), F.col("y")]
-    cell = F.array(*(round_down(value / width) for value in values[:-1])) if width else F.col("place")
-    merged = rows.groupBy(cell.alias("cell")).agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, values)).alias("place"),
-        F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(values, 2))).alias("covariances"),
-    )
-    steps = [[a, b] for a in (-1, 0, 1) for b in (-1, 0, 1)] if n_features > 1 else [[-1], [0], [1]]
-    around = F.zip_with(_region(n_features), "step", lambda own, step: own + step)
-    return merged.withColumn("step", F.explode(F.lit(steps))).withColumn("region", around).drop("cell", "step")
-
-
-def _kernel_sums(points: pa.Table, cells: pa.Table) -> pa.Table:
-    """Per point, the weighted products of (1, features, y) seen from that point, and the variance of the weights."""
-    places, sizes = to_matrix(points["place"]), cells["size"].to_numpy()
-    origin, n_features = places.mean(axis=0), places.shape[1]
-    places, means = places - origin, np.column_stack([np.ones(len(cells)), to_matrix(cells["place"]) - [*origin, 0]])
-    within = np.zeros((len(cells), n_features + 2, n_features + 2))
-    first, second = np.add(np.triu_indices(n_features + 1), 1)
-    within[:, first, second] = within[:, second, first] = to_matrix(cells["covariances"])
-    products = (sizes[:, None, None] * (within + means[:, :, None] * means[:, None])).reshape(len(cells), -1)
-    scatter, centres = sizes * np.einsum("cii->c", within[:, 1:-1, 1:-1]) / n_features, means[:, 1:-1]
-
-    results = []
-    for part in np.array_split(places, min(len(places) * len(cells) // _MATRIX_ENTRIES + 1, len(places))):
-        squares = np.square(part).sum(axis=1)[:, None] + np.square(centres).sum(axis=1) - 2 * part @ centres.T
-        weights = np.exp(-np.minimum(squares, 600) / 2)
-        shift = np.tile(np.eye(n_features + 2), (len(part), 1, 1))
-        shift[:, 1:-1, 0] = -part
-        sums = shift @ (weights @ products).reshape(shift.shape) @ shift.transpose(0, 2, 1)
-        results.append(np.column_stack([sums.reshape(len(part), -1), (weights**2 * (squares + 1)) @ scatter]))
-    return pa.table({"point": points["point"], "sums": from_matrix(np.vstack(results))})
-
-
-def _fit(totals: pa.Array, min_variance: float) -> pa.Array:
-    """Each plane's height at its point, and the error that merged cells may cause, which grows as it extrapolates."""
-    sums = to_matrix(totals)
-    size = round((sums.shape[1] - 1) ** 0.5)
-    weight = np.maximum(sums[:, 0], _MIN_WEIGHT / 2)
-    moments = sums[:, :-1].reshape(-1, size, size) / weight[:, None, None]
+    prediction = (F.col("fit.height") * deviation + mean).alias("prediction")
+    cost = [F.col("cost").alias("n_evaluations")] if with_cost else []
+    return reduce(DataFrame.union, settled).select("row.*", prediction, *cost)
+
+
+def _fit(level: Level, unseen_weight: float, tolerance: float, min_variance: float) -> Column:
+    """From ``sums``, the plane's ``height`` at its point, or null, and whether that answer ``is_sure``."""
+
+    @F.arrow_udf("height double, is_sure boolean")
+    def fit(flat: pa.Array) -> pa.Array:
+        sums = to_matrix(flat).reshape(len(flat), 2, level.n_features + 1, -1)
+        is_sure = np.isfinite(sums).all(axis=(1, 2, 3))
+        sums = np.where(is_sure[:, None, None, None], sums, 0)
+        best, rough = (_planes(sums[:, version], min_variance) for version in (0, 1))
+
+        for value, other, least in zip(best, rough, (_MIN_WEIGHT, min_variance)):
+            doubt = np.abs(value - other)
+            is_sure &= (doubt <= _CONVERGED * np.maximum(value, least)) & (2 * doubt <= np.abs(value - least))
+        firmness = np.maximum(best.weight, _MIN_WEIGHT) * np.maximum(best.variance, min_variance) / (1 + best.away)
+        is_sure &= 10 * unseen_weight * level.reach**2 <= tolerance * firmness
+        undefined = (best.weight < _MIN_WEIGHT) | (best.variance < min_variance)
+        is_sure &= undefined | (np.abs(best.height - rough.height) <= tolerance)
+        return pa.StructArray.from_arrays([pa.array(best.height, mask=undefined), is_sure], ["height", "is_sure"])
+
+    return fit("sums")
+
+
+def _planes(sums: np.ndarray, min_variance: float) -> _Planes:
+    """From each point's weighted sums of (1, x) times (1, x, y), with x seen from the point."""
+    weight = sums[:, 0, 0]
+    moments = sums / np.where(weight > 0, weight, 1)[:, None, None]
     means = moments[:, 0, 1:]
-    covariances = moments[:, 1:, 1:] - means[:, :, None] * means[:, None]
-    variances, axes = np.linalg.eigh(covariances[:, :-1, :-1])
-    undefined = (weight < _MIN_WEIGHT) | (variances[:, 0] < min_variance)
-    variances = np.maximum(variances, min_variance)
-
-    away, with_y = (np.einsum("pi,pij->pj", vector, axes) for vector in (-means[:, :-1], covariances[:, :-1, -1]))
-    prediction = means[:, -1] + (away * with_y / variances).sum(axis=1)
-    error = np.sqrt(np.abs(sums[:, -1]) * (1 + (away**2 / variances).sum(axis=1))) / weight
-    return pa.StructArray.from_arrays([pa.array(prediction, mask=undefined), error], ["prediction", "error"])
+    covariances = moments[:, 1:, 1:] - means[:, :-1, None] * means[:, None]
+    variances, axes = np.linalg.eigh(covariances[..., :-1])
+    away, with_y = (np.einsum("pi,pij->pj", vector, axes) for vector in (means[:, :-1], covariances[..., -1]))
+    height = means[:, -1] - (away * with_y / np.maximum(variances, min_variance)).sum(axis=1)
+    return _Planes(weight, variances[:, 0], np.square(away).sum(axis=1), height)
