@@ -27,16 +27,16 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequen
 
 
 def newer_than_stored(
-    arrivals: DataFrame, stored: DataFrame, key: str, day: str, run: str, history_after: Column
+    arrivals: DataFrame, last_rows: DataFrame, key: str, day: str, run: str, history_after: Column
 ) -> DataFrame:
-    """The arrivals that a sequence of append-only runs would add to ``stored``, found in one pass.
+    """The arrivals that a sequence of append-only runs would add to a table, found in one pass.
 
     Each run, named by the date in ``run``, appends the days after the key's last stored day. A key
     with nothing stored takes the days after ``history_after``, an expression of the run that never
     decreases. ``arrivals`` has at most one row per key, run and day, so the calendar bounds a key's
-    rows. The result carries the key's last row in ``stored`` as the struct ``last_stored``.
+    rows. ``last_rows`` has each key's last stored row, which the result carries as the struct ``last_stored``.
     """
-    last_stored = last_per_key(stored, [key], day).select(key, F.struct(*stored.columns).alias("last_stored"))
+    last_stored = last_rows.select(key, F.struct("*").alias("last_stored"))
     stored_day = F.col("last_stored")[day]
     unseen = arrivals.join(last_stored, key, "left").where(stored_day.isNull() | (F.col(day) > stored_day))
 

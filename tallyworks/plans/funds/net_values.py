@@ -17,7 +17,7 @@ from tallyworks.operators.series import compound, fill_gaps, rebased
 from tallyworks.plans.funds.watchlists import history_starts_after
 from tallyworks.registry import job
 from tallyworks.sources.files import landed_files
-from tallyworks.sources.stores import AppendTable
+from tallyworks.sources.marks import MarkedTable
 from tallyworks.sources.tables import read_table
 from tallyworks.sources.watchlists import watched_codes
 from tallyworks.workspace import fresh_folder
@@ -63,16 +63,16 @@ def trailing_series(quotes: DataFrame, today: date, horizons: Sequence[int]) ->
     return inside.withColumn("rebased", rebased(["code", "horizon_days"], "nav_date", "net_value"))
 
 
-def net_value_store(spark: SparkSession, path: str, storage: str = "table") -> AppendTable:
+def net_value_store(spark: SparkSession, path: str, storage: str = "table") -> MarkedTable:
     """The stored net values: one Parquet 'table', or 'csv' files per fund."""
     if storage == "table":
-        return AppendTable(spark, path, NET_VALUE_SCHEMA)
+        return MarkedTable(spark, path, NET_VALUE_SCHEMA, "code", "nav_date")
     if storage == "csv":
-        return AppendTable(spark, path, NET_VALUE_SCHEMA, "csv", partition_by=["code"])
+        return MarkedTable(spark, path, NET_VALUE_SCHEMA, "code", "nav_date", file_format="csv", partition_by=["code"])
     raise ValueError(f"net values are stored as 'table' or 'csv', not {storage!r}")
 
 
-def sync_net_values(quotes: DataFrame, watched: DataFrame, table: AppendTable) -> None:
+def sync_net_values(quotes: DataFrame, watched: DataFrame, table: MarkedTable) -> None:
     """Append the watched funds' values that are newer than the table, as if each download ran in turn.
 
     Income compounds from the last stored value. All new values are stored in one step, so a stopped
@@ -81,7 +81,7 @@ def sync_net_values(quotes: DataFrame, watched: DataFrame, table: AppendTable) -
     downloads = first_per_key(valid_quotes(quotes), ["code", "fetched_on", "nav_date"], "quote_no")
     downloads = downloads.join(watched, "code", "left_semi")
     start = history_starts_after("fund", F.col("fetched_on"))
-    new = newer_than_stored(downloads, table.read(), "code", "nav_date", "fetched_on", start)
+    new = newer_than_stored(downloads, table.last_rows(), "code", "nav_date", "fetched_on", start)
     table.append(_with_net_value(new, F.coalesce("last_stored.net_value", F.lit(1.0))))
 
 
