@@ -1,6 +1,7 @@
 """Archiving new mail and purging old mail."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,11 +79,19 @@ def mailbox_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, f"{SCHEMAS['mail_messages']}, month date", "month")
 
 
-def purge_mail(mailbox: DatedTable, today: date) -> DataFrame:
+@dataclass(frozen=True)
+class Purge:
+    """The ``messages`` that left the mailbox, and the folders of earlier runs in which such messages still lie."""
+
+    messages: DataFrame
+    leftover_folders: list[str]
+
+
+def purge_mail(mailbox: DatedTable, today: date) -> Purge:
     """Delete the second and third calendar month before today's from the mailbox; lists the messages deleted.
 
     Their files are removed if this run wrote them. Files of earlier runs leave the table at once, and
-    are named in a warning for the retention policy that may remove them.
+    their folders are returned, and named in a warning, for the retention policy that may remove them.
     """
     months = [month_start(today, back) for back in PURGED_MONTHS_BACK]
     months_back = F.months_between(F.lit(month_start(today)), "month").cast("int")
@@ -92,7 +101,7 @@ def purge_mail(mailbox: DatedTable, today: date) -> DataFrame:
     mailbox.reclaim()
     if left := mailbox.superseded():
         log.warning("folders of earlier runs are no longer part of the mailbox and can be removed: %s", ", ".join(left))
-    return purged
+    return Purge(purged, left)
 
 
 @job
@@ -104,4 +113,4 @@ def mail_retention_purge(
     if not mailbox.exists():
         messages = read_table(spark, data_dir, "mail_messages")
         mailbox.replace_partitions(messages.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month")))
-    return purge_mail(mailbox, today)
+    return purge_mail(mailbox, today).messages
