@@ -18,6 +18,11 @@ def from_unix_seconds(seconds: Column) -> Column:
     return wall_clock(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def from_unix_micros(micros: Column) -> Column:
+    """The UTC clock time of microseconds from 1970."""
+    return wall_clock(_EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def to_unix_seconds(moment: Column) -> Column:
     """The whole Unix seconds of a UTC clock time."""
     return F.floor(_exact_seconds(moment)).cast("long")

@@ -22,6 +22,19 @@ class Folder:
         """Whether the folder, or something below it, is there."""
         return self._system.exists(self._below(relative))
 
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, is a single file."""
+        return self._system.getFileStatus(self._root).isFile()
+
+    def n_bytes(self) -> int:
+        """The size of all files at or below the path."""
+        return self._system.getContentSummary(self._root).getLength()
+
+    def version(self) -> str:
+        """A name that changes when the file at the path is rewritten."""
+        status = self._system.getFileStatus(self._root)
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         found = self._system.globStatus(self._below(pattern)) or []
@@ -36,6 +49,14 @@ class Folder:
         """Create an empty file; it appears in one step, so it can stand for a finished write."""
         self._system.create(self._below(relative)).close()
 
+    def write_text(self, relative: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._system.create(self._below(relative))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def remove(self, relative: str) -> None:
         """Remove a folder below this one, which the caller must have written itself in this run."""
         self._system.delete(self._below(relative), True)

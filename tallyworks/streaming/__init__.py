@@ -1,6 +1,7 @@
 """Continuous jobs on Structured Streaming.
 
 Each ``follow_*`` function takes any streaming DataFrame and a stored table and returns a writer,
-to which the caller adds a checkpoint and a trigger. The jobs drive those writers by replaying a
-table. A ``<job>.sql`` file states each job's final result in plain DuckDB SQL, for the tests.
+to which the caller adds a checkpoint and a trigger. The jobs drive those writers from an input
+table, until they have caught up or, with ``live``, until they are stopped. A ``<job>.sql`` file
+states each job's final result in plain DuckDB SQL, for the tests.
 """

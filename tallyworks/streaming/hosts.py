@@ -1,7 +1,5 @@
 """Live views of host metrics. Late samples always count, and a sample polled twice counts once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,10 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.functions.clock import from_unix_seconds, to_unix_micros, to_unix_seconds
 from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.keyed import last_per_key
-from tallyworks.plans.hosts.load import GAUGES
 from tallyworks.registry import job
 from tallyworks.sources.stores import AppendTable, KeyedTable, in_touched_periods
-from tallyworks.streaming.replay import Follower, replay
+from tallyworks.streaming.feeds import Follower, follow_table
 from tallyworks.streaming.sinks import upsert_into
 from tallyworks.workspace import fresh_folder
 
@@ -127,37 +124,36 @@ def _rounded_down(seconds: Column, step: int) -> Column:
     return seconds - F.pmod(seconds, step)
 
 
-def _replay_metrics(spark: SparkSession, data_dir: str, columns: Sequence[str], follow: Follower, store: str) -> None:
-    arrival = to_unix_micros(F.col("stored_at"))
-    replay(spark, data_dir, "host_metrics", ["hostname", "ctime", "stored_at", *columns], arrival, follow, store)
+def _follow_metrics(spark: SparkSession, data_dir: str, follow: Follower, store: str, live: bool) -> None:
+    follow_table(spark, data_dir, "host_metrics", to_unix_micros(F.col("stored_at")), follow, store, live)
 
 
 @job
-def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_host_latest(spark: SparkSession, data_dir: str, store: str | None = None, live: bool = False) -> DataFrame:
     """Stream the samples into a snapshot of every host's current state; silent hosts keep their last sample."""
     store = store or fresh_folder(spark, "host-stream")
     table = snapshot_table(spark, f"{store}/table")
-    columns = ["cluster_name", "is_master", *GAUGES]
-    _replay_metrics(spark, data_dir, columns, lambda samples: follow_latest(samples, table), store)
+    _follow_metrics(spark, data_dir, lambda samples: follow_latest(samples, table), store, live)
     return table.read()
 
 
 @job
-def stream_host_sliding_window(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_host_sliding_window(
+    spark: SparkSession, data_dir: str, store: str | None = None, live: bool = False
+) -> DataFrame:
     """Stream the samples into each host's CPU load over five-minute windows that start every minute."""
     store = store or fresh_folder(spark, "host-stream")
     seen, table = sample_table(spark, f"{store}/samples"), window_table(spark, f"{store}/table")
-    _replay_metrics(spark, data_dir, ["cpu_user"], lambda samples: follow_windows(samples, seen, table), store)
+    _follow_metrics(spark, data_dir, lambda samples: follow_windows(samples, seen, table), store, live)
     return table.read()
 
 
 @job
-def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = None, live: bool = False) -> DataFrame:
     """Stream the samples into each cluster's CPU load every five seconds: master, other hosts and their mean."""
     store = store or fresh_folder(spark, "host-stream")
     table = tick_table(spark, f"{store}/table")
-    columns = ["cluster_name", "is_master", "cpu_user"]
-    _replay_metrics(spark, data_dir, columns, lambda samples: follow_ticks(samples, table), store)
+    _follow_metrics(spark, data_dir, lambda samples: follow_ticks(samples, table), store, live)
     ticks = table.read().drop("hour")
     segments = F.filter("hosts", lambda host: ~host["is_master"])
     lists = {"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}

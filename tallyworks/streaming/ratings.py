@@ -4,30 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks.operators.bayes import beta_beliefs
 from tallyworks.plans.ratings.scale import is_like, on_scale
 from tallyworks.registry import job
-from tallyworks.sources.stores import KeyedTable
-from tallyworks.streaming.replay import replay
-from tallyworks.streaming.sinks import upsert_into
-from tallyworks.workspace import fresh_folder
+from tallyworks.sources.stores import KeyedTable, in_touched_periods
+from tallyworks.streaming.feeds import follow_table
+from tallyworks.workspace import fresh_folder, release, stage
 
+# Counted lines are noted in words of 64 bits. Spans of 2^26 lines take turns in a fixed number of partitions.
+_WORD = "shiftright(line_no, 6)"
+_BIT = "shiftleft(1L, int(line_no & 63))"
+_SPAN = "int(shiftright(line_no, 26) & 255)"
 
-def belief_table(spark: SparkSession, path: str) -> KeyedTable:
+
+def tally_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A row per item with its ``alpha`` and ``beta``, and rows with a ``span`` that note which lines those count."""
+    schema = "item_id long, alpha long, beta long, word long, bits long, span int"
+    return KeyedTable(spark, path, schema, ["span", "word", "item_id"], partition_by=["span"])
+
+
+def stored_beliefs(table: KeyedTable) -> DataFrame:
     """Each item's current Beta belief."""
-    return KeyedTable(spark, path, "item_id long, alpha long, beta long, posterior_mean double", ["item_id"])
+    beliefs = table.read().where("span IS NULL")
+    return beliefs.selectExpr("item_id", "alpha", "beta", "alpha / (alpha + beta) AS posterior_mean")
 
 
 def follow_beliefs(ratings: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Update each item's belief with every like and dislike; the state is two counts per item."""
-    return upsert_into(beta_beliefs(on_scale(ratings), ["item_id"], is_like()), table)
+    """Update each item's belief, from a flat prior, with every like and dislike.
+
+    One bit per ``line_no`` notes that it has been counted, and is stored in the same step as the beliefs.
+    A rating that comes again, in a repeated batch or a compacted file, therefore changes nothing.
+    """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        counted = table.read().where(in_touched_periods(batch, "span")).select("word", "bits")
+        lines = batch.repartition("word").dropDuplicates(["word", "bit"]).join(counted, "word", "left")
+        new = stage(lines.fillna(0, "bits").where("(bits & bit) = 0"))
+        words = new.groupBy("span", "word").agg(F.expr("bit_or(bits | bit) AS bits"))
+        gains = new.groupBy("item_id").agg(F.count_if("liked").alias("likes"), F.count("*").alias("n_ratings"))
+        beliefs = gains.join(stored_beliefs(table), "item_id", "left").selectExpr(
+            "item_id", "coalesce(alpha, 1) + likes AS alpha", "coalesce(beta, 1) + n_ratings - likes AS beta"
+        )
+        table.upsert(beliefs.unionByName(words, allowMissingColumns=True))
+        release(new)
+
+    place = {"span": F.expr(_SPAN), "word": F.expr(_WORD), "bit": F.expr(_BIT)}
+    lines = on_scale(ratings).withColumns(place).select("item_id", is_like().alias("liked"), *place)
+    return lines.writeStream.foreachBatch(merge)
 
 
 @job
-def stream_rating_posterior(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_rating_posterior(
+    spark: SparkSession, data_dir: str, store: str | None = None, live: bool = False
+) -> DataFrame:
     """Stream the ratings into each item's Beta belief about being liked."""
     store = store or fresh_folder(spark, "rating-stream")
-    table = belief_table(spark, f"{store}/table")
-    columns = ["line_no", "item_id", "rating"]
-    replay(spark, data_dir, "ratings", columns, F.col("line_no"), lambda stream: follow_beliefs(stream, table), store)
-    return table.read()
+    table = tally_table(spark, f"{store}/tallies")
+    follow_table(spark, data_dir, "ratings", F.col("line_no"), lambda rows: follow_beliefs(rows, table), store, live)
+    return stored_beliefs(table)

@@ -6,38 +6,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.registry import job
-from tallyworks.sources.stores import AppendTable, in_touched_periods
-from tallyworks.streaming.replay import replay
+from tallyworks.sources.stores import KeyedTable, in_touched_periods
+from tallyworks.streaming.feeds import follow_table
 from tallyworks.workspace import fresh_folder
 
 BAR_SCHEMA = """code string, tran_date date, bar_no long, open_price double, close_price double,
     high_price double, low_price double, volume double, quarter date"""
-_KEYS = ("code", "tran_date")
 
 
-def bar_table(spark: SparkSession, path: str) -> AppendTable:
+def bar_table(spark: SparkSession, path: str) -> KeyedTable:
     """The first bar of each stock and day, in partitions named by the first day of their ``quarter``."""
-    return AppendTable(spark, path, BAR_SCHEMA, partition_by=["quarter"])
+    return KeyedTable(spark, path, BAR_SCHEMA, ["code", "tran_date", "quarter"], partition_by=["quarter"])
 
 
-def follow_bars(bars: DataFrame, table: AppendTable) -> DataStreamWriter:
-    """Store the first bar to arrive for each stock and day: late bars fill gaps, corrections are ignored.
+def follow_bars(bars: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Store the first bar that was downloaded for each stock and day: late bars fill gaps, corrections are ignored.
 
-    The table itself remembers what has been seen, so the stream has no state and a repeated batch adds nothing.
+    First means the lowest ``bar_no``, even if its file is overtaken by that of a correction. The table itself
+    remembers what has been seen, so the stream has no state and a repeated batch adds nothing.
     """
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        table.insert_absent(first_per_key(batch, _KEYS, "bar_no"), _KEYS, in_touched_periods(batch, "quarter"))
+        stored = table.read().where(in_touched_periods(batch, "quarter")).selectExpr(*table.keys, "bar_no AS stored_no")
+        firsts = first_per_key(batch, table.keys, "bar_no").join(stored, table.keys, "left")
+        table.upsert(firsts.where("stored_no IS NULL OR bar_no < stored_no"))
 
     dated = bars.where("tran_date IS NOT NULL").withColumn("quarter", F.trunc("tran_date", "quarter"))
-    return dated.writeStream.foreachBatch(ingest)
+    return dated.select(*table.schema.names).writeStream.foreachBatch(ingest)
 
 
 @job
-def stream_stock_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_stock_ingest(spark: SparkSession, data_dir: str, store: str | None = None, live: bool = False) -> DataFrame:
     """Stream the downloaded bars into a table that has each stock and day exactly once."""
     store = store or fresh_folder(spark, "bar-stream")
     table = bar_table(spark, f"{store}/table")
-    columns = [name for name in table.schema.names if name != "quarter"]
-    replay(spark, data_dir, "stock_bars", columns, F.col("bar_no"), lambda stream: follow_bars(stream, table), store)
+    follow_table(spark, data_dir, "stock_bars", F.col("bar_no"), lambda bars: follow_bars(bars, table), store, live)
     return table.read().drop("quarter")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.parallel import shuffle_partitions
 from tallyworks.plans.funds.net_values import fund_nav_sync
-from tallyworks.plans.mail.archive import mail_archive_sync, mail_retention_purge, mailbox_table
+from tallyworks.plans.mail.archive import mail_archive_sync, mail_retention_purge, mailbox_table, purge_mail
 from tallyworks.plans.scheduling.status import job_status_init, job_status_update, status_table
 from tallyworks.plans.stocks.companies import company_basics_load, financial_statements_load, top_holders_load
 from tallyworks.plans.stocks.loads import stock_daily_sync
 from tallyworks.sources.filesystem import Folder
+from tallyworks.sources.marks import MarkedTable
 from tallyworks.sources.stores import AppendTable, KeyedTable
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming import hosts
+from tallyworks.streaming.feeds import arriving_files, catch_up
+from tallyworks.streaming.monitor import stream_host_monitor
 from tallyworks.streaming.ratings import stream_rating_posterior
-from tallyworks.streaming.replay import arriving_files, catch_up
 from tallyworks.streaming.stocks import stream_stock_ingest
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows
@@ -99,18 +101,44 @@ def test_a_stop_between_storing_and_noting_progress(spark, tables, tmp_path, mon
         assert_right(job, job(spark, tables.path, store=str(tmp_path)).toArrow(), tables)
 
 
-@pytest.mark.parametrize("marker", ["_TAKEN_IN", "delivery=1/_CONSUMED"])
-def test_rows_that_were_written_or_streamed_but_not_marked_count_once(spark, tables, tmp_path, monkeypatch, marker):
+@pytest.mark.parametrize("job", [stream_rating_posterior, stream_host_monitor, stock_daily_sync, fund_nav_sync])
+def test_rows_that_were_written_but_not_committed_count_once(spark, tables, tmp_path, monkeypatch, job):
     def mark_or_stop(folder, relative):
-        if relative.endswith(marker):
+        if relative.startswith("table_version=2" if job.__name__.startswith("stream") else "table_version=1"):
             raise InterruptedError
         mark(folder, relative)
 
     mark = Folder.mark
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
         patch.setattr(Folder, "mark", mark_or_stop)
-        stream_rating_posterior(spark, write_awkward_tables(tables).path, str(tmp_path))
-    assert_right(stream_rating_posterior, stream_rating_posterior(spark, tables.path, str(tmp_path)).toArrow(), tables)
+        job(spark, write_awkward_tables(tables).path, str(tmp_path))
+    assert_right(job, job(spark, tables.path, str(tmp_path)).toArrow(), tables)
+
+
+@pytest.mark.parametrize(("job", "source"), [(stock_daily_sync, "stock_bars"), (fund_nav_sync, "fund_quotes")])
+def test_a_second_sync_reads_no_stored_row(spark, tables, tmp_path, job, source):
+    rows = write_awkward_tables(tables).rows(source)
+    first_day = min(row["fetched_on"] for row in rows)
+    earlier = [row for row in rows if row["fetched_on"] == first_day]
+    assert not job(spark, tables.write(source, earlier).path, str(tmp_path)).isEmpty()
+    contents = {path: path.read_bytes() for path in tmp_path.glob("*/*.parquet")}
+    # The damage is made up for the test: a sync that opened these files would fail.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    stored = job(spark, tables.write(source, rows).path, str(tmp_path))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_right(job, stored.toArrow(), tables)
+
+
+def test_marks_follow_merges_and_stores_that_began_without_them(spark, tmp_path):
+    schema = "code string, day int"
+    AppendTable(spark, tmp_path, schema).append(spark.createDataFrame([("a", 1), ("b", 5)], schema))
+    table = MarkedTable(spark, tmp_path, schema, "code", "day", max_changes=3)
+    for day in (2, 3):
+        table.append(spark.createDataFrame([("a", day), ("c", -day)], schema))
+        assert_same_rows(table.last_rows(), [("a", day), ("b", 5), ("c", -2)])
+    assert table.read().count() == 6 and all("_marks" in path for path in table.last_rows().inputFiles())
 
 
 def test_a_table_that_is_rewritten_with_further_rows_counts_each_once(spark, tables, tmp_path):
@@ -118,8 +146,6 @@ def test_a_table_that_is_rewritten_with_further_rows_counts_each_once(spark, tab
     for part in (ratings[:10], ratings[::2] + ratings[1:10:2], ratings):
         beliefs = stream_rating_posterior(spark, tables.write("ratings", part).path, str(tmp_path))
     assert_right(stream_rating_posterior, beliefs.toArrow(), tables)
-    # Although it began on ten rows, the stream has all the state partitions that the session asks for.
-    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == shuffle_partitions(spark) > 1
 
 
 @pytest.mark.parametrize("job", [hosts.stream_host_latest, hosts.stream_host_sliding_window, hosts.stream_cluster_cpu])
@@ -130,6 +156,9 @@ def test_a_late_file_counts_whenever_its_rows_were_stored(spark, tables, tmp_pat
         pq.write_table(part, tmp_path / f"host_metrics.parquet/{number}.parquet")
         result = job(spark, str(tmp_path), store=str(tmp_path / "store"))
     assert_right(job, result.toArrow(), tables)
+    if job is hosts.stream_host_latest:
+        # Although it began on a few rows, the stream has all the state partitions that the session asks for.
+        assert len(list(tmp_path.glob("store/progress/state/0/[0-9]*"))) == shuffle_partitions(spark) > 1
 
 
 def test_a_live_feed_counts_a_sample_that_is_days_late_once(spark, tmp_path):
@@ -167,6 +196,8 @@ def test_a_purge_names_the_files_of_earlier_runs_and_leaves_them(spark, tables,
         mail_retention_purge(spark, tables.path, today, str(tmp_path))
     assert mailbox_table(spark, tmp_path).read().isEmpty()
     assert "month=2024-06-01" in caplog.text and list(tmp_path.glob("*/month=2024-06-01/*.parquet"))
+    left = purge_mail(mailbox_table(spark, tmp_path), date(2025, 1, 1)).leftover_folders
+    assert left == [f"file:{tmp_path}/table_version=1/month=2024-06-01"]
 
 
 def test_scheduler_passes_work_down_a_chain_one_day_at_a_time(spark, tables, tmp_path):
