@@ -31,7 +31,7 @@ def external_table_load(
     """Load the unit files, tolerating bad lines only up to a limit per file; tells what became of every line."""
     files = landed_files(spark, data_dir, "org_units")
     layout = Layout.from_schema(schema, delimiter, encoding, UNIT_IDS, quote=quote, strict=True)
-    return load_with_reject_limit(files, layout, reject_limit, target or fresh_folder(spark, "units")).lines
+    return load_with_reject_limit(files, layout, reject_limit, target or fresh_folder(spark, "units")).rows
 
 
 @job

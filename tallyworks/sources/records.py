@@ -7,6 +7,8 @@ against a declared spelling for each field.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,15 @@ _BLANK_SEPARATED = r"[^ \t]+"
 
 @dataclass(frozen=True)
 class Field:
-    """A field's name and Spark type, and the pattern that its whole text must match, if any."""
+    """A field's name and Spark type, and the pattern that its whole text must match, if any.
+
+    In a format with named columns it is read from the column ``source``, by default that of its own name.
+    """
 
     name: str
     data_type: str = "string"
     pattern: str | None = None
+    source: str | None = None
 
     def parse(self, text: Column) -> Column:
         """The typed value, or null if the text is not valid."""
@@ -44,7 +50,7 @@ class Layout:
     """
 
     fields: Sequence[Field]
-    delimiter: str
+    delimiter: str = ","
     encoding: str = "utf-8"
     header_lines: int = 0
     quote: str | None = None
@@ -72,6 +78,7 @@ def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
     """A row per non-empty record: the file's other columns, line_no, line, ``is_good`` and the fields.
 
     ``line_no`` counts records, the header included. The fields of one that does not fit the layout are all null.
+    Rows of ``files`` may also be pieces of files, which say how many ``records_before`` them there are.
     """
     delimiter, quote = re.escape(layout.delimiter), re.escape(layout.quote or "")
     if quote:
@@ -90,7 +97,12 @@ def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
         inner = F.replace(F.substring(part, 2, F.length(part) - 2), F.lit(2 * layout.quote), F.lit(layout.quote))
         return F.when(matches(part, quoted), inner).when(~part.startswith(layout.quote) & (part != ""), part)
 
-    lines = explode_lines(records).where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
+    if "records_before" in files.columns:
+        lines = records.select("*", F.posexplode("lines").alias("line_no", "line"))
+        lines = lines.withColumn("line_no", F.expr("records_before + line_no + 1")).drop("lines", "records_before")
+    else:
+        lines = explode_lines(records)
+    lines = lines.where(f"line_no > {layout.header_lines} AND line IS DISTINCT FROM ''")
     values = {field.name: field.parse(text_of(at)) for at, field in enumerate(layout.fields)}
     n_empty = F.size("_parts") - F.size(F.array_remove("_parts", "")) if quote else F.lit(0)
     parsed = with_computed(lines.withColumn("_parts", parts), _n_fields=F.size("_parts"), _n_empty=n_empty, **values)
@@ -100,6 +112,24 @@ def parse_delimited(files: DataFrame, layout: Layout) -> DataFrame:
     return judged.select(*lines.columns, "is_good", *fields)
 
 
+def convert_columns(rows: DataFrame, fields: Sequence[Field], carried: Sequence[Column]) -> DataFrame:
+    """The ``carried`` columns, ``is_good`` and the fields, which are all null unless each one converts.
+
+    Nulls convert to null. Text must be spelt as its field says, and other types must cast to the field's.
+    """
+    sources = [field.source or field.name for field in fields]
+    kinds = [kind for _, kind in rows.select(*sources).dtypes]
+    values = {
+        field.name: field.parse(rows[source]) if kind == "string" else rows[source].try_cast(field.data_type)
+        for field, source, kind in zip(fields, sources, kinds)
+    }
+    converted = with_computed(rows, _values=F.struct(*(value.alias(name) for name, value in values.items())))
+    kept = (rows[source].isNull() | F.col("_values")[name].isNotNull() for source, name in zip(sources, values))
+    is_good = reduce(and_, kept, F.lit(True))
+    shown = (F.when(is_good, F.col("_values")[name]).alias(name) for name in values)
+    return converted.select(*carried, is_good.alias("is_good"), *shown)
+
+
 def parse_matrix(files: DataFrame) -> DataFrame:
     """A row per line of blank-separated numbers, with ``features``, ``target_value`` (the last) and ``is_good``.
 

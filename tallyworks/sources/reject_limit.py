@@ -1,41 +1,104 @@
-"""Loading delimited files while tolerating only so many bad records in each."""
+"""Loading external files into declared types while tolerating only so many bad rows in each load."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookup import Lookup
-from tallyworks.sources.records import Layout, parse_delimited
-from tallyworks.workspace import checkpoint
+from tallyworks.operators.lookup import Lookup, lookup_join
+from tallyworks.sources.byte_ranges import listed_files, read_chunks, record_pieces
+from tallyworks.sources.records import Layout, convert_columns, parse_delimited
+from tallyworks.workspace import checkpoint, release, stage
 
 log = logging.getLogger(__name__)
 
+FORMATS = ("text", "csv", "parquet")
+
+
+@dataclass(frozen=True)
+class RejectLimit:
+    """A load may have ``rows`` bad rows, or ``percent`` of all its rows rounded down if that is more."""
+
+    rows: int = 0
+    percent: float = 0
+
+    def is_exceeded(self, n_bad: Column, n_rows: Column) -> Column:
+        """Decided exactly, in decimals."""
+        return (n_bad > self.rows) & (n_bad * Decimal(100) > n_rows * Decimal(str(self.percent)))
+
 
 @dataclass(frozen=True)
 class LimitedLoad:
-    """Every non-empty line with its ``line_state``, and the files that failed with their ``n_bad_lines``."""
+    """Every row with its state, and the loads that ``failed`` with their number of bad rows.
+
+    A bad row is 'rejected'. So many of them that the limit is exceeded suggest that the whole load is
+    wrong, and its good rows are 'withheld'. Other loads are 'loaded' regardless.
+    """
 
-    lines: DataFrame
-    failed_files: DataFrame
+    rows: DataFrame
+    failed: DataFrame
+
+
+def load_external_table(
+    spark: SparkSession,
+    locations: Sequence[str],
+    file_format: str,
+    layout: Layout,
+    limit: RejectLimit,
+    target: str,
+    carried: Sequence[str] = (),
+    load_by: Sequence[str] = ("file_path",),
+) -> LimitedLoad:
+    """Write the good rows of the files at ``locations`` to ``<target>/table``, except those of failed loads.
+
+    Files may be larger than memory in all `FORMATS`; 'csv' is 'text' with a quote character, by default
+    the double quote. Rows have their ``file_path``, the layout's fields, null in a bad row, and a
+    ``row_state``. Those from text also have a ``line_no``, and those from Parquet the ``carried`` columns
+    as they are. Rows equal in ``load_by`` make one load; failed ones are listed in ``<target>/failed_loads``.
+    """
+    if file_format not in FORMATS:
+        raise ValueError(f"an external table is one of {', '.join(FORMATS)}, not {file_format!r}")
+    if file_format == "parquet":
+        source = spark.read.parquet(*locations, recursiveFileLookup=True)
+        parsed = convert_columns(source, layout.fields, [F.col("_metadata.file_path"), *map(F.col, carried)])
+    else:
+        layout = replace(layout, quote=(layout.quote or '"') if file_format == "csv" else None, strict=True)
+        chunks = read_chunks(spark, locations, layout)
+        pieces = lookup_join(record_pieces(chunks), listed_files(spark, locations), ["file_id"]).drop("file_id")
+        parsed = stage(parse_delimited(pieces, layout).drop("line"))
+        release(chunks)
+
+    load = _judged(parsed, load_by, limit, target)
+    load.failed.write.json(f"{target}/failed_loads", "overwrite")
+    return load
 
 
 def load_with_reject_limit(files: DataFrame, layout: Layout, reject_limit: int, target: str) -> LimitedLoad:
-    """Write good lines to ``<target>/table``, except from files with more than ``reject_limit`` bad ones.
+    """`load_external_table` for delimited files that are rows of a table, each file being one load.
 
-    So many bad lines suggest that the whole file is wrong. Its good lines are 'withheld' and it is
-    listed in ``<target>/failed_files``; other files load regardless.
+    Rows have their ``file_id``, ``line_no`` and ``line_state``; ``<target>/failed_files`` lists the failures.
     """
     parsed = checkpoint(parse_delimited(files.select("file_id", "file_bytes"), layout).drop("line"))
-    bad_lines = parsed.where("NOT is_good").groupBy("file_id").agg(F.count("*").alias("n_bad_lines"))
-    failed = Lookup(bad_lines.where(F.col("n_bad_lines") > reject_limit), ["file_id"])
-    state = F.expr("CASE WHEN NOT is_good THEN 'rejected' WHEN n_bad_lines > 0 THEN 'withheld' ELSE 'loaded' END")
-    lines = failed.join(parsed, "left").select("file_id", "line_no", state.alias("line_state"), *layout.names)
-    failed_files = failed.table.join(files.select("file_id", "file_path"), "file_id")
-
-    lines.where("line_state = 'loaded'").drop("line_state").write.parquet(f"{target}/table", "overwrite")
-    failed_files.write.json(f"{target}/failed_files", "overwrite")
+    load = _judged(parsed, ["file_id"], RejectLimit(reject_limit), target)
+    failed = load.failed.toDF("file_id", "n_bad_lines").join(files.select("file_id", "file_path"), "file_id")
+    failed.write.json(f"{target}/failed_files", "overwrite")
+    lines = load.rows.select("file_id", "line_no", F.col("row_state").alias("line_state"), *layout.names)
+    return LimitedLoad(lines, failed)
+
+
+def _judged(parsed: DataFrame, load_by: Sequence[str], limit: RejectLimit, target: str) -> LimitedLoad:
+    """Turn ``is_good`` into the ``row_state``, and write the loaded rows."""
+    # As a struct, a null names a load like any other value.
+    keyed = parsed.withColumn("_load", F.struct(*load_by))
+    counts = keyed.groupBy("_load").agg(F.expr("count_if(NOT is_good) AS _n_bad"), F.count("*").alias("_n_rows"))
+    failed = Lookup(counts.where(limit.is_exceeded(F.col("_n_bad"), F.col("_n_rows"))), ["_load"])
+    state = F.expr("CASE WHEN NOT is_good THEN 'rejected' WHEN _n_bad > 0 THEN 'withheld' ELSE 'loaded' END")
+    rows = failed.join(keyed, "left").withColumn("row_state", state).drop("is_good", *counts.columns)
+
+    rows.where("row_state = 'loaded'").drop("row_state").write.parquet(f"{target}/table", "overwrite")
     if failed.n_rows:
-        log.warning("%d files exceed the reject limit; see %s/failed_files", failed.n_rows, target)
-    return LimitedLoad(lines, failed_files)
+        log.warning("%d loads exceed the reject limit; they are listed in %s", failed.n_rows, target)
+    return LimitedLoad(rows, failed.table.selectExpr("_load.*", "_n_bad AS n_bad_rows"))
