@@ -10,6 +10,7 @@ Tables here have the columns ``id`` (a unique bigint) and ``vector``.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -117,27 +118,47 @@ def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality
     of trial points the share ``quality`` of the neighbours found lies within ``tolerance`` times the
     distance of the true ones. Reported distances are exact; columns are as in `exact_neighbours`.
     """
-    points = checkpoint(points)
-    candidates = _without_surplus_copies(points, k + 1)
-    n_points, max_sample = _measure(candidates, as_doubles)
-    wanted = max(math.isqrt(n_points), n_points // CELL_POINTS)
-    n_cells = min(wanted, max_sample // _SAMPLE_PER_CELL)
-    sample = _sample(candidates, n_points, n_cells * _SAMPLE_PER_CELL + _TRIALS, as_doubles)
-    space = divide_space(sample[: n_cells * _SAMPLE_PER_CELL], n_cells)
+    probing = Probing(points, k)
+    return probing.search(probing.probes_needed(tolerance, quality), k)
 
-    # No cell is empty, so k + 1 of them hold enough points even though one is the query itself.
-    n_probes = k + 1
-    if n_probes < n_cells:
-        share_found = _trial_search(candidates, space, sample[-_TRIALS:], k, tolerance)
-        while n_probes < n_cells and share_found(n_probes) < quality:
-            n_probes += math.ceil(n_probes / 2)
 
-    def probed(part: Space, coordinates: np.ndarray) -> Visits:
-        return nearest_cells(part, coordinates, n_probes)
+class Probing:
+    """Cells for finding ``k`` neighbours of all ``points`` among the ``candidates``, which lack surplus copies."""
 
-    visits, housed = _route(points, space, probed, as_doubles), _route(candidates, space, _own_cell, as_doubles)
-    visits, housed = _subdivided(visits, housed, wanted / max(n_cells, 1), _SAMPLE_PER_CELL, probed, as_doubles)
-    return _search(visits, housed, k, as_doubles, skip_own=True)
+    def __init__(self, points: DataFrame, k: int):
+        self._points, self._k = checkpoint(points), k
+        self.candidates = _without_surplus_copies(self._points, k + 1)
+        self.n_candidates, max_sample = _measure(self.candidates, as_doubles)
+        self._wanted = max(math.isqrt(self.n_candidates), self.n_candidates // CELL_POINTS)
+        self.cell_size = self.n_candidates / max(self._wanted, 1)
+        self._n_cells = min(self._wanted, max_sample // _SAMPLE_PER_CELL)
+        n_drawn = self._n_cells * _SAMPLE_PER_CELL
+        self._sample = _sample(self.candidates, self.n_candidates, n_drawn + _TRIALS, as_doubles)
+        self._space = divide_space(self._sample[:n_drawn], self._n_cells)
+
+    def probes_needed(self, tolerance: float, quality: float) -> int:
+        """How many cells a point must look into; see `probed_neighbours`."""
+        # No cell is empty, so k + 1 of them hold enough points even though one is the query itself.
+        n_probes = self._k + 1
+        while n_probes < self._n_cells and self._share_found(n_probes, tolerance) < quality:
+            n_probes = min(n_probes + math.ceil(n_probes / 2), self._n_cells)
+        return n_probes
+
+    def search(self, n_probes: int, n_listed: int) -> DataFrame:
+        """For every point, the ``n_listed`` nearest others in its ``n_probes`` nearest cells."""
+
+        def probed(part: Space, coordinates: np.ndarray) -> Visits:
+            return nearest_cells(part, coordinates, n_probes)
+
+        visits = _route(self._points, self._space, probed, as_doubles)
+        housed = _route(self.candidates, self._space, _own_cell, as_doubles)
+        factor = self._wanted / max(self._n_cells, 1)
+        visits, housed = _subdivided(visits, housed, factor, _SAMPLE_PER_CELL, probed, as_doubles)
+        return _search(visits, housed, n_listed, as_doubles, skip_own=True)
+
+    @cached_property
+    def _share_found(self) -> Callable[[int, float], float]:
+        return _trial_search(self.candidates, self._space, self._sample[-_TRIALS:], self._k)
 
 
 def majority_label(neighbours: DataFrame) -> DataFrame:
@@ -153,7 +174,7 @@ def majority_label(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _first_per(rows: DataFrame, key: str, order: list[str], n_rows: int, number: str) -> DataFrame:
+def first_per(rows: DataFrame, key: str, order: list[str], n_rows: int, number: str) -> DataFrame:
     """Spark applies such a limit before the shuffle too, so a key with very many rows does no harm."""
     ranked = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     return ranked.where(F.col(number) <= n_rows)
@@ -161,7 +182,7 @@ def _first_per(rows: DataFrame, key: str, order: list[str], n_rows: int, number:
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of many equal vectors only the first ``k`` can ever be among anyone's ``k`` nearest."""
-    return checkpoint(_first_per(points, "vector", ["id"], k, "_copy").drop("_copy"))
+    return checkpoint(first_per(points, "vector", ["id"], k, "_copy").drop("_copy"))
 
 
 def _measure(points: DataFrame, decode: Decoder) -> tuple[int, int]:
@@ -175,28 +196,26 @@ def _sample(points: DataFrame, n_points: int, size: int, decode: Decoder) -> np.
     return decode(to_matrix(drawn["vector"])) if drawn.num_rows else np.empty((0, 0))
 
 
-def _trial_search(
-    points: DataFrame, space: Space, trials: np.ndarray, k: int, tolerance: float
-) -> Callable[[int], float]:
-    """From one pass over ``points``: for any number of probes, the share of good neighbours found for ``trials``."""
+def _trial_search(points: DataFrame, space: Space, trials: np.ndarray, k: int) -> Callable[[int, float], float]:
+    """From one pass over ``points``: for any probes and tolerance, the share of good neighbours of ``trials``."""
     depth = max(_TRIAL_NEIGHBOURS, k + 1)
 
     def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.empty((0, trials.shape[1]))
         for batch in batches:
             pool = np.vstack([kept, to_matrix(batch["vector"])])
-            kept = pool[np.unique(_nearest_in_block(trials, pool, np.arange(len(pool)), depth)[1])]
+            kept = pool[np.unique(nearest_in_block(trials, pool, np.arange(len(pool)), depth)[1])]
         if len(kept):
-            trial, found, squares = _nearest_in_block(trials, kept, np.arange(len(kept)), depth)
+            trial, found, squares = nearest_in_block(trials, kept, np.arange(len(kept)), depth)
             rows, cells = _as_pairs(nearest_cells(space, kept, 1))
             yield pa.record_batch({"trial": trial, "square": squares, "cell": cells[np.argsort(rows)][found]})
 
     nearest = points.select("vector").mapInArrow(nearest_in_task, "trial long, square double, cell long")
-    truth = _first_per(nearest, "trial", ["square", "cell"], depth, "place").toArrow()
+    truth = first_per(nearest, "trial", ["square", "cell"], depth, "place").toArrow()
     truth = truth.sort_by([("trial", "ascending"), ("place", "ascending")])
     squares, cells = (truth[name].to_numpy().reshape(len(trials), -1) for name in ("square", "cell"))
 
-    def share_found(n_probes: int) -> float:
+    def share_found(n_probes: int, tolerance: float) -> float:
         probed = np.zeros(cells.shape, bool)
         for cell, rows in nearest_cells(space, trials, n_probes):
             probed[rows] |= cells[rows] == cell.number
@@ -237,7 +256,7 @@ def _subdivided(
         return visits, housed
     n_parts, housed = min(math.ceil(factor), _MAX_SUBCELLS), checkpoint(housed)
     lots = housed.select("cell", "vector", F.xxhash64("id", "cell").alias("lot"))
-    samples = stage(_first_per(lots, "cell", ["lot"], n_parts * per_cell, "place"))
+    samples = stage(first_per(lots, "cell", ["lot"], n_parts * per_cell, "place"))
 
     def rerouted(rows: DataFrame, choose: Router) -> DataFrame:
         def copy_to_parts(members: pa.Table, sample: pa.Table) -> pa.Table:
@@ -277,7 +296,7 @@ def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder, skip_
 
     def search_cell(queries: pa.Table, residents: pa.Table) -> pa.Table:
         query_ids, ids = queries["id"].to_numpy(), residents["id"].to_numpy()
-        rows, found, squares = _nearest_in_block(
+        rows, found, squares = nearest_in_block(
             decode(to_matrix(queries["vector"])), decode(to_matrix(residents["vector"])), ids, k + skip_own
         )
         pairs = {"id": query_ids[rows], "neighbour_id": ids[found], "sq_distance": squares}
@@ -286,10 +305,10 @@ def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder, skip_
     schema = housed.selectExpr("id", "id AS neighbour_id", "double(NULL) AS sq_distance", *carried).schema
     found = cogroup_in_blocks(visits, housed, "cell", search_cell, schema, _BLOCK_QUERIES, _BLOCK_POINTS)
     others = found.where("id != neighbour_id") if skip_own else found
-    return _first_per(others, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")
+    return first_per(others, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")
 
 
-def _nearest_in_block(
+def nearest_in_block(
     queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query index, point index and squared distance for each query's ``k`` nearest points.

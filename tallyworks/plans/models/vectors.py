@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite_vector
-from tallyworks.operators.learning.neighbours import exact_neighbours, majority_label, probed_neighbours
+from tallyworks.operators.learning.neighbour_descent import refined_neighbours
+from tallyworks.operators.learning.neighbours import exact_neighbours, majority_label
 from tallyworks.operators.learning.pca import fit_components
 from tallyworks.operators.overall import small_table, with_overall
 from tallyworks.parallel import spread
@@ -46,9 +47,10 @@ def digit_knn_classify(spark: SparkSession, data_dir: str, k: int = 3, target: s
 
 
 @job
-def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 3, recall: float = 0.93) -> DataFrame:
     """Near neighbours of every embedding, with their true distances, without comparing all pairs."""
-    found = probed_neighbours(_read_embeddings(spark, data_dir).selectExpr("vec_id AS id", "embedding AS vector"), k)
+    points = _read_embeddings(spark, data_dir).selectExpr("vec_id AS id", "embedding AS vector")
+    found = refined_neighbours(points, k, recall).neighbours
     return found.selectExpr("id AS vec_id", "neighbour_no", "neighbour_id", "sqrt(sq_distance) AS distance")
 
 
