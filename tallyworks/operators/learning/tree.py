@@ -44,6 +44,11 @@ class Tree:
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``leaf`` that they reach and its ``prediction``; none for an empty tree."""
+        slopes = "".join(f" + coefficients[{at}] * row.`{name}`" for at, name in enumerate(self.regressors, 1))
+        return self.reach_leaves(rows).selectExpr("row.*", "leaf", f"coefficients[0]{slopes} AS prediction")
+
+    def reach_leaves(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` as the struct ``row``, with the path of its ``leaf`` and the ``coefficients`` there."""
         x = F.array(*self.features).cast("array<double>")
         placed = rows.select(F.struct("*").alias("row"), x.alias("x"), F.lit("").alias("node_path"))
         step = "node_path || CASE WHEN x[feature_no] > threshold THEN 'L' WHEN feature_no >= 0 THEN 'R' ELSE '' END"
@@ -52,9 +57,7 @@ class Tree:
 
         schema = placed.selectExpr("row", "node_path AS leaf", "x AS coefficients").schema.toNullable()
         placed = placed.withColumnRenamed("node_path", "block")
-        arrived = cogroup_in_blocks(placed, self.nodes, "block", _descend_block, schema, _FORECAST_BLOCK_ROWS)
-        slopes = "".join(f" + coefficients[{at}] * row.`{name}`" for at, name in enumerate(self.regressors, 1))
-        return arrived.selectExpr("row.*", "leaf", f"coefficients[0]{slopes} AS prediction")
+        return cogroup_in_blocks(placed, self.nodes, "block", _descend_block, schema, _FORECAST_BLOCK_ROWS)
 
     def pruned(self, held_out: DataFrame, target: str) -> DataFrame:
         """The nodes left of a mean-leaf tree after pruning it bottom-up against held-out rows.

@@ -1,4 +1,4 @@
-"""Regression trees with means or lines in their leaves. A node's path spells the way to it in L and R."""
+"""Regression trees with means, medians or lines in their leaves. A node's path spells the way to it in L and R."""
 
 import math
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import correlation
 from tallyworks.operators.learning.leaves import LeafModel, Limits
+from tallyworks.operators.learning.row_leaves import MedianLeaf, RowLeaf
+from tallyworks.operators.learning.row_trees import forecast_by_leaves, grow_row_tree
 from tallyworks.operators.learning.tree_growth import grow_tree
 from tallyworks.operators.overall import with_overall
 from tallyworks.parallel import run_together
@@ -48,6 +50,28 @@ def model_tree(
     )
 
 
+@job
+def custom_leaf_tree(
+    spark: SparkSession, data_dir: str, leaf: RowLeaf = MedianLeaf(), min_gain: float = 1.0, min_rows: int = 4
+) -> DataFrame:
+    """A tree for y that resists outliers, by medians and absolute error; ``leaf`` takes any model of a node's rows."""
+    tree = grow_row_tree(read_samples(spark, data_dir, *FEATURES, "y"), FEATURES, "y", leaf, Limits(min_gain, min_rows))
+    return tree.describe().selectExpr(
+        "node_path", "feature", "threshold", "n_rows", "coefficients[0] AS median_y", "error AS abs_error"
+    )
+
+
+@job
+def custom_leaf_forecast(
+    spark: SparkSession, data_dir: str, leaf: RowLeaf = MedianLeaf(), min_gain: float = 1.0, min_rows: int = 4
+) -> DataFrame:
+    """Forecast held-out samples by a tree of medians, or of any ``leaf`` model; reports the mean absolute error."""
+    samples = read_samples(spark, data_dir, *FEATURES, "y")
+    tree = grow_row_tree(samples.where(~is_held_out()), FEATURES, "y", leaf, Limits(min_gain, min_rows))
+    forecast = forecast_by_leaves(tree, leaf, samples.where(is_held_out())).drop(*FEATURES)
+    return with_overall(forecast, mean_abs_error=F.expr("avg(abs(y - prediction))"))
+
+
 @job
 def tree_forecast_comparison(
     spark: SparkSession, data_dir: str, min_gain: float = 1.0, min_rows: int = 20

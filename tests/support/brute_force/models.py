@@ -155,6 +155,14 @@ def mean_leaf(_x, y):
     return float(((y - y.mean()) ** 2).sum()), float(y.mean()), 0.0
 
 
+def median_leaf(_x, y):
+    """Error, median, and the error once more to be kept with the node."""
+    ordered = np.sort(y)
+    median = float(ordered[(len(y) - 1) // 2] + ordered[len(y) // 2]) / 2
+    error = float(np.abs(y - median).sum())
+    return error, median, error
+
+
 def line_leaf(x, y):
     across, up = x[:, 0] - x[:, 0].mean(), y - y.mean()
     if not np.ptp(across):
@@ -212,6 +220,24 @@ def regression_tree(tables):
         yield path, None if feature is None else FEATURES[feature], threshold, n_rows, mean
 
 
+def custom_leaf_tree(tables):
+    _, matrix = sample_matrix(tables, *FEATURES, "y")
+    for path, (feature, *node) in grow(matrix[:, :-1], matrix[:, -1], median_leaf, 4, 1 - 1e-6).items():
+        yield path, None if feature is None else FEATURES[feature], *node
+
+
+def custom_leaf_forecast(tables):
+    ids, matrix = sample_matrix(tables, *FEATURES, "y")
+    training, rows = matrix[ids % 5 != 0], []
+    nodes = grow(training[:, :-1], training[:, -1], median_leaf, 4, 1 - 1e-6)
+    for sample_id, point in zip(ids[ids % 5 == 0].tolist() if nodes else [], matrix[ids % 5 == 0].tolist()):
+        path = ""
+        while nodes[path][0] is not None:
+            path += "L" if point[nodes[path][0]] > nodes[path][1] else "R"
+        rows.append((sample_id, point[-1], path, nodes[path][3]))
+    return [(*row, float(np.mean([abs(y - prediction) for _, y, _, prediction in rows]))) for row in rows]
+
+
 def model_tree(tables):
     _, matrix = sample_matrix(tables, "x0", "y_curve")
     return [(path, *node[1:]) for path, node in grow(matrix[:, :1], matrix[:, 1], line_leaf, 10, 1).items()]
@@ -252,8 +278,15 @@ def adaboost_roc_auc(tables):
 
 
 def stored_stumps_scoring(tables):
-    ids, matrix = sample_matrix(tables, *FEATURES)
-    return [(n, score, int(np.sign(score))) for n, score in zip(ids.tolist(), _boosted_scores(tables, matrix))]
+    ids, matrix = sample_matrix(tables, *FEATURES, "outcome")
+    stumps = list(_boost(matrix[ids % 5 != 0], 10))
+    for row in (row for row in tables.rows("samples") if row["sample_id"] % 5 == 0):
+        if stumps and finite(*(row[stump[1]] for stump in stumps)):
+            x = np.array([[row[name] for name in FEATURES]], float)
+            score = float(sum(stump[4] * _votes(x, *stump[1:4])[0] for stump in stumps))
+            yield row["sample_id"], score, int(np.sign(score))
+        else:
+            yield row["sample_id"], None, None
 
 
 def local_plane(training, point, bandwidth):
