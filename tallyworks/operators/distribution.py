@@ -125,10 +125,10 @@ class Distribution:
         """The joint distribution, as struct(first, second), of independent draws from both, key by key.
 
         Follow with `mapped` for a sum or difference. The result has a row for every combination
-        of distinct values, so both sides must be compact.
+        of distinct values, so both sides must be compact; `convolution` has no such bound.
         """
         if not (self.compact and other.compact):
-            raise ValueError("only compact distributions can be paired; round the values first")
+            raise ValueError("only compact distributions can be paired; convolution.sum_of adds wide ones")
         first = self.normalized().table.withColumnsRenamed({"x": "first", "w": "_first_w"})
         second = other.normalized().table.withColumnsRenamed({"x": "second", "w": "_second_w"})
         pairs = first.join(second, list(self.keys))
