@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, groupby, islice
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.overall import small_table, sum_of_batches
 from tallyworks.parallel import shuffle_partitions
-from tallyworks.workspace import checkpoint
+from tallyworks.workspace import checkpoint, stage
 
 MAX_LEVEL_WISE_SETS = 100_000
 
@@ -124,17 +125,24 @@ def rules_between(sets: DataFrame, min_confidence: float) -> DataFrame:
     """Every split of a frequent set into ``antecedent`` and ``consequent`` that is confident enough.
 
     MLlib's own rules only have single items as consequents; here either side can have any size.
+    Moving an item to the consequent never raises the confidence. So consequents grow level by level:
+    two confident ones of a set that differ only in their last item make a candidate of the next size.
     """
     counts = Lookup(sets.selectExpr("item_ids AS antecedent", "n_baskets AS n_antecedent"), ["antecedent"])
-    wholes = counts.table.toDF("item_ids", "n_baskets").where("size(item_ids) > 1")
-    splits = wholes.selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(item_ids)) - 2)) AS mask").selectExpr(
-        "filter(item_ids, (item, at) -> bit_get(mask, at) = 1) AS antecedent",
-        "filter(item_ids, (item, at) -> bit_get(mask, at) = 0) AS consequent",
-        "n_baskets",
-    )
     needed = Fraction(str(min_confidence))
-    confident = counts.join(splits).where(f"n_baskets * {needed.denominator} >= n_antecedent * {needed.numerator}")
-    return confident.selectExpr("antecedent", "consequent", "n_baskets", "n_baskets / n_antecedent AS confidence")
+    is_confident = f"n_baskets * {needed.denominator}BD >= n_antecedent * {needed.numerator}BD"
+    wholes = counts.table.toDF("item_ids", "n_baskets")
+    candidates, levels = wholes.selectExpr("*", "slice(item_ids, 1, 0) AS stem", "explode(item_ids) AS last"), []
+    while not levels or not levels[-1].where("size(antecedent) > 1").isEmpty():
+        splits = candidates.withColumn("antecedent", F.expr("array_except(item_ids, array_append(stem, last))"))
+        levels.append(stage(counts.join(splits).where(is_confident)))
+        siblings = levels[-1].groupBy(*wholes.columns, "stem").agg(F.sort_array(F.collect_list("last")).alias("lasts"))
+        candidates = siblings.selectExpr("*", "posexplode(lasts) AS (at, first)").selectExpr(
+            *wholes.columns, "array_append(stem, first) AS stem", "explode(slice(lasts, at + 2, size(lasts))) AS last"
+        )
+    return reduce(DataFrame.union, levels).selectExpr(
+        "antecedent", "array_append(stem, last) AS consequent", "n_baskets", "n_baskets / n_antecedent AS confidence"
+    )
 
 
 def pattern_bases(baskets: Baskets) -> DataFrame:
