@@ -21,8 +21,6 @@ from tallyworks.parallel import run_together
 # The distance between a point and a centre, each given as one column per feature.
 Distance = Callable[[Sequence[Column], Sequence[Column]], Column]
 
-MAX_HALVING_ROUNDS = 20
-
 _SEED_POINTS = 512
 _SEED_ATTEMPTS = 8
 _SEED_REFINEMENTS = 10
@@ -50,12 +48,16 @@ class Cluster:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Clusters, and the expression that gives a row's index among them."""
+    """Clusters, and the expression that gives a row's index among them.
+
+    They are ``settled`` if another round would move no row.
+    """
 
     features: Sequence[str]
     clusters: list[Cluster]
     assignment: Column
     distance: Distance = euclidean
+    settled: bool = True
 
     def label(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``cluster_no``, ``centre_<feature>``, ``sq_distance`` and ``cluster_sse``."""
@@ -82,6 +84,8 @@ def refine(
     """Lloyd's algorithm from the given centres, until no row changes its cluster or for ``max_rounds``.
 
     A row that is equally near to several centres takes the first. A centre without rows stays put.
+    Under another distance than the Euclidean one, rows may move in a cycle for ever. Without
+    ``max_rounds`` the search then ends, unsettled, as soon as it is back at earlier centres.
     """
     centres = previous = np.array(start, float)
     k = len(centres)
@@ -93,7 +97,7 @@ def refine(
     measured = {name: _distances(features, F.col(name), k, distance) for name in ("_now", "_before")}
     moves = [_nearest(F.col(name)) for name in ("_now", "_before")]
     totals = [F.count("*"), F.sum(F.pow(F.col("_now")[moves[1]], 2)), *map(F.sum, features)]
-    n_rounds = 0
+    n_rounds, visited = 0, {}
     while True:
         placed = rows.withColumns({"_now": double_array(centres.ravel()), "_before": double_array(previous.ravel())})
         flows = np.zeros((k, k, len(totals)))
@@ -101,11 +105,15 @@ def refine(
             flows[now, before] = sums
 
         settled = n_rounds > 0 and np.trace(flows[..., 0]) == flows[..., 0].sum()
-        if settled or n_rounds == max_rounds:
+        # The counts of a repeated round are equal, and its centres are but for the order of summation.
+        alike = visited.setdefault(flows[..., 0].tobytes(), [])
+        cycles = max_rounds is None and any(np.allclose(centres, other, rtol=1e-12, atol=0) for other in alike)
+        alike.append(centres)
+        if settled or cycles or n_rounds == max_rounds:
             sizes, errors = flows.sum(axis=0)[:, :2].T.tolist()
             clusters = [Cluster(tuple(centre), int(n), sse) for centre, n, sse in zip(centres.tolist(), sizes, errors)]
             assignment = _nearest(_distances(features, double_array(previous.ravel()), k, distance))
-            return Clustering(features, clusters, assignment, distance)
+            return Clustering(features, clusters, assignment, distance, bool(settled))
 
         arrived = flows.sum(axis=1)
         means = np.divide(arrived[:, 2:], arrived[:, :1], out=centres.copy(), where=arrived[:, :1] > 0)
@@ -193,14 +201,15 @@ def bisecting_kmeans(
     """The steps from two clusters to ``k``, always halving the cluster whose halves gain the most.
 
     Under another ``distance`` than the Euclidean one, Lloyd's algorithm need not settle. A halving
-    then starts from random centres and takes `MAX_HALVING_ROUNDS` at most.
+    then starts from random centres and runs until it settles or cycles; a clustering is ``settled``
+    if all its halvings are.
     """
 
     def divide(part: DataFrame, n_parts: int = 2) -> Clustering:
         if distance is euclidean or part.isEmpty():
             return kmeans(part, features, n_parts, seed)
         for start in (random_centres, _seed_centres):
-            halves = refine(part, features, start(part, features, n_parts, seed), distance, MAX_HALVING_ROUNDS)
+            halves = refine(part, features, start(part, features, n_parts, seed), distance)
             if all(cluster.n_rows for cluster in halves.clusters):
                 return halves
         return refine(part, features, [halves.clusters[0].centre], distance)
@@ -226,7 +235,8 @@ def bisecting_kmeans(
         halves = halvings.pop(chosen)
         members = _with_halves(members, chosen, [members[chosen] & (halves.assignment == side) for side in (0, 1)])
         assignment = F.coalesce(*(F.when(member, number) for number, member in enumerate(members)))
-        current = Clustering(features, _with_halves(current.clusters, chosen, halves.clusters), assignment, distance)
+        clusters = _with_halves(current.clusters, chosen, halves.clusters)
+        current = Clustering(features, clusters, assignment, distance, current.settled and halves.settled)
     return [*steps, Bisection(current, [None] * len(members))]
 
 

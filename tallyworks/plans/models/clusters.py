@@ -55,9 +55,12 @@ def kmeans_custom_distance(
 def bisecting_custom_distance(
     spark: SparkSession, data_dir: str, distance: Distance = city_block, k: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Clusters by repeated halving under the caller's distance, each halving from random centres."""
-    steps = bisecting_kmeans(read_samples(spark, data_dir, *PLANE), PLANE, k, seed, distance)
-    return _cluster_table(spark, steps[-1].clustering)
+    """Clusters by repeated halving under the caller's distance, each halving from random centres.
+
+    ``settled`` is false if a halving ended because its rows were moving in a cycle.
+    """
+    clustering = bisecting_kmeans(read_samples(spark, data_dir, *PLANE), PLANE, k, seed, distance)[-1].clustering
+    return _cluster_table(spark, clustering).withColumn("settled", F.lit(clustering.settled))
 
 
 def _cluster_table(spark: SparkSession, clustering: Clustering) -> DataFrame:

@@ -1,6 +1,7 @@
 """Textbook cases with known answers, and the distributed ways of fitting against the plain ones."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tallyworks.operators.learning import cells, neighbours
+from tallyworks.operators.learning import cells, itemsets, neighbours
 from tallyworks.operators.learning.boosting import boost_stumps
 from tallyworks.operators.learning.id3 import feature_gains, grow_id3
 from tallyworks.operators.learning.itemsets import apriori, fp_growth, gather_baskets, rules_between
@@ -19,6 +20,7 @@ from tallyworks.operators.learning.local_planes import predict_locally
 from tallyworks.operators.learning.local_regression import smooth
 from tallyworks.operators.learning.logistic import gradient_ascent
 from tallyworks.operators.learning.model_store import load_tree, store_tree
+from tallyworks.operators.learning.neighbour_descent import refined_neighbours
 from tallyworks.operators.learning.neighbours import exact_neighbours, probed_neighbours
 from tallyworks.operators.learning.tree_growth import grow_tree
 from tallyworks.plans.stocks.bars import daily_bars
@@ -240,3 +242,38 @@ def test_held_out_closes_do_not_influence_the_forest(spark, sample_tables):
     spoiled = first.withColumn("close_price", F.expr("if(is_test, -1, close_price)")).drop("is_test", "prediction")
     shown = ("code", "tran_date", "is_test", "prediction")
     assert_same_rows(forecast_closes(spoiled, learner, 0.2, 42).select(*shown), first.select(*shown))
+
+
+def test_refining_the_graph_reaches_the_recall_with_a_fraction_of_all_pairs(spark, random):
+    vectors = np.vstack([random.normal(size=(6_000, 14)) @ random.normal(size=(14, 32)), np.ones((3_000, 32))])
+    refined = refined_neighbours(table(spark, id=range(9_000), vector=vectors), 3, width=10)
+    found = refined.neighbours.orderBy("id", "neighbour_no").toArrow()["sq_distance"].to_numpy().reshape(9_000, 3)
+    third = [np.partition(np.square(vectors - vector).sum(axis=1), 3)[3] for vector in vectors[:600]]
+    assert np.mean(found[:600].T <= np.multiply(third, 1 + 1e-12)) >= 0.9 and not found[6_000:].any()
+    assert refined.n_rounds > 0 and refined.compared_per_point < 0.25 * 6_000
+
+
+def test_consequents_grow_only_while_they_are_confident(spark, monkeypatch):
+    # Items 0, 1 and 2 are in every basket, and each further item halves a set's count.
+    sets = [items for size in range(1, 10) for items in combinations(range(9), size)]
+    counts = [2 ** (9 - sum(item > 2 for item in items)) for items in sets]
+    tried, join = [], itemsets.Lookup.join
+    monkeypatch.setattr(itemsets.Lookup, "join", lambda self, rows: tried.append(rows.count()) or join(self, rows))
+    rules = rules_between(table(spark, item_ids=map(list, sets), n_baskets=counts), 0.7)
+    expected = [
+        (sorted(set(items) - set(consequent)), list(consequent), count, 1.0)
+        for items, count in zip(sets, counts)
+        for size in range(1, len(items))
+        for consequent in combinations([item for item in items if item <= 2], size)
+    ]
+    assert_same_rows(rules, expected)
+    assert sum(tried) < sum(2 ** len(items) - 2 for items in sets) / 5
+
+
+def test_a_callers_distance_runs_until_it_settles_or_cycles(spark):
+    def repelled(point, centre):
+        return -F.abs(point[0] - centre[0])
+
+    assert not refine(table(spark, a=[0.0, 1.0]), ["a"], [[0.0], [1.0]], repelled).settled
+    (step,) = bisecting_kmeans(table(spark, a=[0.0, 1.0, 5.0]), ["a"], 2, distance=lambda *pair: -repelled(*pair))
+    assert step.clustering.settled and sorted(cluster.n_rows for cluster in step.clustering.clusters) == [1, 2]
