@@ -7,6 +7,7 @@ end tags, unquoted attributes, comments and scripts. Here the markup is cut into
 
 import html
 import re
+from collections.abc import Container
 from xml.etree.ElementTree import Element
 
 from tallyworks.functions.html_tree import TreeBuilder
@@ -28,10 +29,13 @@ _RAW_TEXT = set("iframe noembed noframes script style xmp".split())
 _ESCAPABLE_TEXT = {"textarea", "title"}
 
 
-def parse_html(markup: str) -> Element:
-    """The page's content under one root element; html, head and body tags are left out."""
+def parse_html(markup: str, named: Container[str] | None = None) -> Element:
+    """The page's content under one root element; html, head and body tags are left out.
+
+    ``named`` holds the tags that the caller will look for, if it is not all of them; see `TreeBuilder`.
+    """
     markup = markup.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
-    tree, position = TreeBuilder(), 0
+    tree, position = TreeBuilder(named), 0
     while token := _MARKUP.search(markup, position):
         tree.text(decode_entities(markup[position : token.start()]))
         position = token.end()

@@ -4,6 +4,8 @@ End tags are implied where the HTML standard implies them, stray content of a ta
 of it, and formatting elements that were cut off by another element's end are opened again.
 """
 
+from collections import Counter
+from collections.abc import Container
 from xml.etree.ElementTree import Element
 
 # Element categories of the HTML standard.
@@ -33,11 +35,21 @@ _IMPLIED_ENDS = {
 # The elements that a row or a cell can belong to; all other parts belong to the table itself.
 _TABLE_PARENTS = {"tr": _SECTIONS | {"table"}, **dict.fromkeys(("td", "th"), _SECTIONS | {"table", "tr"})}
 
+_LONG_RUN = 16
+
 
 class TreeBuilder:
-    """Takes a page's tokens in order. Open elements are indexed by tag, so their depth costs no time."""
+    """Takes a page's tokens in order. Open elements are indexed by tag, so their depth costs no time.
+
+    Reopening every unended formatting element in every paragraph is quadratic. In a long run of them,
+    those whose tag is not among the ``named`` ones are reopened as one element per tag, which stays
+    open for as many end tags as it stands for. Texts and all other elements are the same either way.
+    """
 
-    def __init__(self):
+    def __init__(self, named: Container[str] | None = None):
+        self._named = _FORMATTING if named is None else named
+        self._stands_for: dict[Element, int] = {}
+        self._n_alike = Counter()
         self.root = Element("page")
         self._open = [self.root]
         self._depths: dict[str, dict[Element, int]] = {}
@@ -115,10 +127,12 @@ class TreeBuilder:
 
     def _note_formatting(self, element: Element) -> None:
         """The standard remembers three equal elements at most."""
-        unended = self._unended[-1]
-        equal = [other for other in unended if other.tag == element.tag and other.attrib == element.attrib]
-        if len(equal) >= 3:
-            unended.remove(equal[0])
+        unended, look = self._unended[-1], (element.tag, frozenset(element.items()))
+        self._n_alike[look] += 1
+        if self._n_alike[look] > 3:
+            equal = [other for other in unended if other.tag == element.tag and other.attrib == element.attrib]
+            if len(equal) >= 3:
+                unended.remove(equal[0])
         unended.append(element)
 
     def _reopen_formatting(self) -> None:
@@ -126,7 +140,13 @@ class TreeBuilder:
         first = len(unended)
         while first and not self._depth_of(unended[first - 1]):
             first -= 1
-        unended[first:] = [self._open_copy(element) for element in unended[first:]]
+        closed, unended[first:], merged = unended[first:], [], {}
+        for element in closed:
+            if (copy := merged.get(element.tag)) is None:
+                unended.append(copy := self._open_copy(element))
+                if len(closed) > _LONG_RUN and element.tag not in self._named:
+                    merged[element.tag] = copy
+            self._stands_for[copy] = self._stands_for.get(copy, 0) + self._stands_for.pop(element, 1)
 
     def _end_formatting(self, name: str) -> bool:
         """End the last formatting element of this name, if there is one; blocks that are open inside it move out."""
@@ -134,6 +154,11 @@ class TreeBuilder:
         element = next((element for element in reversed(unended) if element.tag == name), None)
         if element is None:
             return False
+        if self._stands_for.get(element, 1) > 1:
+            self._stands_for[element] -= 1
+            if self._innermost(_SPECIAL) < self._depth_of(element):
+                self._close_from(self._depth_of(element) + 1)
+            return True
         # The standard stops after eight blocks.
         for _ in range(8):
             depth = self._depth_of(element) or len(self._open)

@@ -1,11 +1,12 @@
 """Pulling elements out of a column of HTML pages."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.html import ATTRIBUTES, COMMENT, NAME_END, SPACE, decode_entities, parse_html
@@ -46,15 +47,7 @@ def extract(pages: DataFrame, column: str, **selections: Selection) -> DataFrame
     """
 
     def read_page(markup: str) -> dict[str, list[dict]]:
-        root = parse_html(markup)
-        positions = {element: position for position, element in enumerate(root.iter())}
-        return {
-            name: [
-                {"position": positions[element]} | {key: _read(element, field) for key, field in wanted.fields.items()}
-                for element in sorted(set(root.iterfind(wanted.path)), key=positions.get)
-            ]
-            for name, wanted in selections.items()
-        }
+        return dict(zip(selections, _select(markup, list(selections.values()))))
 
     types = ", ".join(
         f"{name}: array<struct<position: int, {', '.join(f'{key}: array<string>' for key in wanted.fields)}>>"
@@ -63,6 +56,38 @@ def extract(pages: DataFrame, column: str, **selections: Selection) -> DataFrame
     return map_values(pages, column, read_page, "_found", f"struct<{types}>").select("*", "_found.*").drop("_found")
 
 
+def register_selection(spark: SparkSession, name: str, selection: Selection) -> None:
+    """Make a selection a table function of the session: ``SELECT * FROM pages, LATERAL <name>(html)``.
+
+    It yields a row per selected element, with its ``row_no`` from 1 in document order and the selection's
+    fields. A null page yields none. Pages and rows travel in Arrow batches.
+    """
+    columns = "".join(f", `{key}` array<string>" for key in selection.fields)
+
+    @F.udtf(returnType=f"row_no int{columns}", useArrow=True)
+    class SelectedRows:
+        def eval(self, markup: str | None) -> Iterator[tuple]:
+            (elements,) = _select(markup, [selection]) if markup else [[]]
+            for row_no, element in enumerate(elements, 1):
+                yield row_no, *(element[key] for key in selection.fields)
+
+    spark.udtf.register(name, SelectedRows.asDeterministic())
+
+
+def _select(markup: str, selections: Sequence[Selection]) -> list[list[dict]]:
+    """For each selection, its elements of one page with their position and fields."""
+    paths = " ".join(path for wanted in selections for path in (wanted.path, *wanted.fields.values()))
+    root = parse_html(markup, None if "*" in paths or ".." in paths else set(re.findall(r"\w+", paths)))
+    positions = {element: position for position, element in enumerate(root.iter())}
+    return [
+        [
+            {"position": positions[element]} | {key: _read(element, field) for key, field in wanted.fields.items()}
+            for element in sorted(set(root.iterfind(wanted.path)), key=positions.get)
+        ]
+        for wanted in selections
+    ]
+
+
 def _read(element: Element, field: str) -> list[str]:
     if field.startswith("@"):
         return [element.attrib[field[1:]]] if field[1:] in element.attrib else []

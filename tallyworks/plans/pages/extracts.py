@@ -1,10 +1,13 @@
 """One job per kind of page. A page that is broken or is not of its kind gives no rows and stops nothing."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import or_empty, parse_json, shorten
-from tallyworks.operators.extraction import Selection, extract, extract_title
+from tallyworks.operators.extraction import Selection, extract, extract_title, register_selection
 from tallyworks.operators.per_row import with_computed
 from tallyworks.parallel import spread
 from tallyworks.registry import job
@@ -20,6 +23,7 @@ HEADLINE_LAYOUTS = {
 BOOK_CARDS = Selection(".//div[@class='book_card']", {"lines": "p", "genres": "p[3]//a"})
 BOOK_INTROS = Selection(".//div[@class='book_intro']", {"texts": "text()"})
 NOTICE_LINKS = Selection(".//ul[@class='notice']/li/a", {"text": ".", "href": "@href"})
+MENU_LINKS = Selection(".//nav//a", {"text": ".", "href": "@href"})
 
 BOOK_CARD_LINES = 5
 BOOK_LABEL_LENGTH = 3
@@ -51,6 +55,17 @@ def exchange_rate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _numbered(pages, "rows", "row_no").select("file_id", "row_no", "item.cells")
 
 
+@job
+def page_selection_rows(
+    spark: SparkSession, data_dir: str, path: str = MENU_LINKS.path, fields: Mapping[str, str] = MENU_LINKS.fields
+) -> DataFrame:
+    """A row for every element at the caller's path in each crawled page, by default the links of its menus."""
+    function = f"selection_{uuid.uuid4().hex}"
+    register_selection(spark, function, Selection(path, fields))
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
+    return spark.sql(f"SELECT page_id, found.* FROM {{pages}}, LATERAL {function}(html) AS found", pages=pages)
+
+
 @job
 def news_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of news pages in page order, with the layout that each was found in."""

@@ -272,6 +272,14 @@ def page_titles(tables):
         yield page["page_id"], html.unescape(title[1]) if title else None
 
 
+def page_selection_rows(tables):
+    for page in tables.rows("pages"):
+        menus = (node for node in _Page(page["html"] or "").root.walk() if node.is_a("nav"))
+        links = dict.fromkeys(node for menu in menus for node in menu.walk() if node.is_a("a"))
+        for row_no, link in enumerate(links, 1):
+            yield page["page_id"], row_no, [link.text()], [link.attributes["href"]] if "href" in link.attributes else []
+
+
 def video_stream_info(tables):
     for file in tables.files("videos"):
         after = file["file_bytes"].decode("utf-8", "replace").partition("__playinfo__=")[2]

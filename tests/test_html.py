@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.functions.html import parse_html
-from tallyworks.operators.extraction import Selection, extract, extract_title
+from tallyworks.operators.extraction import Selection, extract, extract_title, register_selection
 from tallyworks.plans.pages import extracts
 from tests.support.compare import assert_same_rows
 
@@ -100,3 +100,27 @@ def test_jobs_read_misnested_pages_as_a_browser_shows_them(spark, tables):
     links = [(3, 1, "F1", "u", "F1 one"), (3, 2, "F1", "u", "F1 two"), (3, 3, "F1", "v", "F1 three")]
     assert_same_rows(extracts.fund_notice_links(spark, tables.path), links)
     assert_same_rows(extracts.book_catalog_load(spark, tables.path), [(4, "7", "N", "A", "G", "D", "")])
+
+
+@pytest.mark.parametrize("opening", ["<font color={0}>", "<b id={0}><font color={0}>"])
+def test_formatting_that_is_never_ended_costs_linear_work(opening):
+    markup = "".join(f"<p>{opening.format(number)}x{number}" for number in range(2_000))
+    root = parse_html(markup, {"p"})
+    assert ["".join(found.itertext()) for found in root.iterfind("p")] == [f"x{number}" for number in range(2_000)]
+    assert sum(1 for _ in root.iter()) < 15 * 2_000
+
+
+@pytest.mark.parametrize("n_ends", [29, 30])
+def test_merged_formatting_stays_open_for_all_its_end_tags(n_ends):
+    markup = "".join(f"<li><font color={number}>x" for number in range(30)) + "</font>" * n_ends + "<a>link</a>"
+    assert {len(parse_html(markup, named).findall("li/a")) for named in ({"li", "a"}, None)} == {n_ends - 29}
+
+
+def test_sql_joins_a_selection_laterally(spark):
+    register_selection(spark, "table_rows", Selection(".//tr[td]", {"cells": "td", "kind": "@class"}))
+    pages = [(1, "<table><tr><th>h<tr class=odd><td>a<td>&amp;<tr><td>b"), (2, None), (3, "<p>none")]
+    found = spark.sql(
+        "SELECT id, row_no, cells, kind FROM {pages}, LATERAL table_rows(html)",
+        pages=spark.createDataFrame(pages, "id int, html string"),
+    )
+    assert_same_rows(found, [(1, 1, ["a", "&"], ["odd"]), (1, 2, ["b"], [])])
