@@ -1,4 +1,8 @@
-"""Fitting models on one table, storing them, and applying them to another."""
+"""Fitting models on one table, storing them, and applying them to another.
+
+Unless tables are named, a model is fitted on four fifths of the samples and scores the other fifth.
+Every scored row comes back, with nulls if a feature that the model uses is not finite.
+"""
 
 from collections.abc import Sequence
 
@@ -10,22 +14,24 @@ from tallyworks.operators.learning.boosting import boost_stumps, ensemble_score
 from tallyworks.operators.learning.leaves import Limits
 from tallyworks.operators.learning.model_store import load_stumps, load_tree, store_stumps, store_tree
 from tallyworks.operators.learning.tree_growth import grow_tree
-from tallyworks.plans.models.samples import FEATURES
+from tallyworks.plans.models.samples import FEATURES, is_held_out
 from tallyworks.registry import job
 from tallyworks.sources.tables import read_table
 from tallyworks.workspace import fresh_folder
 
 
-def _finite_rows(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, table).where(is_finite(*columns))
+def _rows(spark: SparkSession, data_dir: str, table: str | None, held_out: bool) -> DataFrame:
+    if table:
+        return read_table(spark, data_dir, table)
+    return read_table(spark, data_dir, "samples").where(is_held_out() == held_out)
 
 
 @job
 def stored_stumps_scoring(
     spark: SparkSession,
     data_dir: str,
-    training_table: str = "samples",
-    scored_table: str = "samples",
+    training_table: str | None = None,
+    scored_table: str | None = None,
     id_column: str = "sample_id",
     features: Sequence[str] = FEATURES,
     label: str = "outcome",
@@ -35,14 +41,17 @@ def stored_stumps_scoring(
 ) -> DataFrame:
     """Classify every row of a table, labelled or not, by boosted stumps that were fitted on another and stored.
 
-    The label is -1 or 1. Without ``refit`` the model that an earlier run left in ``store`` is used.
+    The label is -1 or 1. Without ``refit`` the model that an earlier run left in ``store`` is used, with
+    its own features.
     """
     store = store or fresh_folder(spark, "stumps")
     if refit:
-        training = _finite_rows(spark, data_dir, training_table, *features).where(F.col(label).isin(-1, 1))
-        store_stumps(spark, boost_stumps(training, features, label, max_rounds), store)
-    score = ensemble_score(load_stumps(spark, store))
-    scored = _finite_rows(spark, data_dir, scored_table, *features)
+        training = _rows(spark, data_dir, training_table, held_out=False).where(is_finite(*features))
+        store_stumps(spark, boost_stumps(training.where(F.col(label).isin(-1, 1)), features, label, max_rounds), store)
+    stumps = load_stumps(spark, store)
+    can_score = is_finite(*sorted({stump.feature for stump in stumps})) if stumps else F.lit(False)
+    score = F.when(can_score, ensemble_score(stumps))
+    scored = _rows(spark, data_dir, scored_table, held_out=True)
     return scored.select(id_column, score.alias("score"), F.signum(score).cast("int").alias("predicted"))
 
 
@@ -50,8 +59,8 @@ def stored_stumps_scoring(
 def stored_tree_scoring(
     spark: SparkSession,
     data_dir: str,
-    training_table: str = "samples",
-    scored_table: str = "samples",
+    training_table: str | None = None,
+    scored_table: str | None = None,
     id_column: str = "sample_id",
     features: Sequence[str] = ("x0",),
     label: str = "y_curve",
@@ -65,8 +74,10 @@ def stored_tree_scoring(
     """
     store = store or fresh_folder(spark, "tree")
     if refit:
-        training = _finite_rows(spark, data_dir, training_table, *features, label)
+        training = _rows(spark, data_dir, training_table, held_out=False).where(is_finite(*features, label))
         store_tree(grow_tree(training, features, label, limits=Limits(min_gain=1.0, min_rows=min_rows)), store)
     tree = load_tree(spark, store)
-    scored = _finite_rows(spark, data_dir, scored_table, *tree.features).select(id_column, *tree.features)
-    return tree.forecast(scored).select(id_column, "leaf", "prediction")
+    scored = _rows(spark, data_dir, scored_table, held_out=True).select(id_column, *tree.features)
+    can_score = F.coalesce(is_finite(*tree.features), F.lit(False)) & F.lit(not tree.nodes.isEmpty())
+    forecast = tree.forecast(scored.where(can_score)).unionByName(scored.where(~can_score), allowMissingColumns=True)
+    return forecast.select(id_column, "leaf", "prediction")
