@@ -1,10 +1,15 @@
 """Bayesian updating: over a table of hypotheses, and in closed form for Beta and Dirichlet priors."""
 
+import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrow import from_matrix, to_matrix
 from tallyworks.functions.beta import beta_cdf_curve
 from tallyworks.functions.probability import times_log
 from tallyworks.operators.distribution import Distribution
@@ -93,3 +98,35 @@ def dirichlet_beliefs(observed: Distribution, outcomes: Sequence, concentration:
     beliefs = counts.select(*observed.keys, "x", (F.col("w") + concentration).alias("alpha"))
     total = F.sum("alpha").over(Window.partitionBy(*observed.keys))
     return beliefs.withColumns({"beta": total - F.col("alpha"), "predictive": F.col("alpha") / total})
+
+
+def simulated_means(
+    observed: Distribution,
+    outcomes: Sequence[float],
+    percents: Sequence[float],
+    concentration: float = 1,
+    n_draws: int = 2_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Per key, its ``total`` count and the ``percentiles`` of its mean outcome under the Dirichlet posterior.
+
+    The mean has no handy closed form, so shares are drawn ``n_draws`` times, and a percentile is the least
+    mean that so many of the draws do not exceed. Draws depend only on ``seed``, the key and its counts.
+    They never leave the task that makes them.
+    """
+    values = np.array(outcomes, float)
+    ranks = [max(math.ceil(Fraction(str(percent)) * n_draws / 100), 1) - 1 for percent in percents]
+
+    @F.arrow_udf("array<double>")
+    def draw(streams: pa.Array, counts: pa.Array) -> pa.Array:
+        found = [
+            np.sort(np.random.default_rng(stream).dirichlet(own + concentration, n_draws) @ values)[ranks]
+            for stream, own in zip(streams.to_numpy().view(np.uint64), to_matrix(counts))
+        ]
+        return from_matrix(np.clip(found, values.min(), values.max()))
+
+    counts = F.array(*(F.sum(F.when(F.col("x") == outcome, F.col("w")).otherwise(0)) for outcome in outcomes))
+    keyed = spread_by(observed.table.where(F.col("x").isin(*outcomes)), *observed.keys).groupBy(*observed.keys)
+    counted = keyed.agg(F.sum("w").alias("total"), counts.alias("counts"))
+    stream = F.xxhash64(F.lit(seed), *observed.keys)
+    return counted.select(*observed.keys, "total", draw(stream, "counts").alias("percentiles"))

@@ -18,6 +18,7 @@ from tallyworks.operators.bayes import (
     beta_beliefs,
     beta_grid,
     dirichlet_beliefs,
+    simulated_means,
     uniform_prior,
     update_beliefs,
 )
@@ -91,6 +92,22 @@ def dirichlet_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     return beliefs.withColumnRenamed("x", "rating")
 
 
+@job
+def posterior_rating_simulation(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[int] = RATINGS,
+    concentration: float = 1.0,
+    n_draws: int = 2_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Each item's mean rating as a median and a 90 percent credible interval, drawn from its Dirichlet posterior."""
+    counts = rating_counts(read_table(spark, data_dir, "ratings"), "item_id")
+    drawn = simulated_means(counts, categories, (5, 50, 95), concentration, n_draws, seed)
+    scores = (f"percentiles[{at}] AS score_{name}" for at, name in enumerate(("low", "median", "high")))
+    return drawn.selectExpr("item_id", "total AS n_ratings", *scores)
+
+
 @job
 def binomial_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each user's number of likes is at the overall rate; very low values mark unusual users."""

@@ -17,7 +17,7 @@ import pytest
 from tallyworks.plain_sql import plain_sql
 from tallyworks.plans.warehouse.migration import column_type_migration
 from tests.support.brute_force.files import sources
-from tests.support.brute_force.models import embedding_matrix, local_plane, sample_matrix
+from tests.support.brute_force.models import embedding_matrix, forecast, grow, local_plane, mean_leaf, sample_matrix
 from tests.support.brute_force.statistics import finite, first_bars, grouped, message_words
 from tests.support.brute_force.stores import watchlist_flatten
 
@@ -141,14 +141,25 @@ def bisecting_custom_distance(rows, tables):
 
 
 def stored_tree_scoring(rows, tables):
-    """Leaves are ranges of x0, and each predicts the mean of its labelled samples."""
-    samples = {row["sample_id"]: row for row in tables.rows("samples") if finite(row["x0"])}
-    assert sorted(row["sample_id"] for row in rows) == sorted(samples)
-    along_x0 = [row["leaf"] for row in sorted(rows, key=lambda row: -samples[row["sample_id"]]["x0"])]
-    assert along_x0 == sorted(along_x0)
-    for members in grouped(rows, "leaf").values():
-        labels = [label for row in members if finite(label := samples[row["sample_id"]]["y_curve"])]
-        assert [row["prediction"] for row in members] == pytest.approx([fmean(labels)] * len(members))
+    """Every held-out sample comes back, predicted by the tree of the others if it has a finite x0."""
+    ids, matrix = sample_matrix(tables, "x0", "y_curve")
+    nodes = grow(matrix[ids % 5 != 0, :1], matrix[ids % 5 != 0, 1], mean_leaf, 20, 1)
+    held_out = {row["sample_id"]: row["x0"] for row in tables.rows("samples") if row["sample_id"] % 5 == 0}
+    expected = {key: forecast(nodes, [x0]) if nodes and finite(x0) else None for key, x0 in held_out.items()}
+    assert len(rows) == len(expected) and all((row["leaf"] in nodes) == (row["prediction"] is not None) for row in rows)
+    assert {row["sample_id"]: row["prediction"] for row in rows} == pytest.approx(expected)
+
+
+def posterior_rating_simulation(rows, tables):
+    """The three scores hold their share of a far larger sample, which is drawn in another way."""
+    used = grouped([row for row in tables.rows("ratings") if row["rating"] in range(1, 6)], "item_id")
+    assert sorted(map(itemgetter("item_id", "n_ratings"), rows)) == sorted((key, len(own)) for key, own in used.items())
+    for row in rows:
+        alphas = np.bincount([rating["rating"] for rating in used[row["item_id"]]], minlength=6)[1:] + 1
+        amounts = np.random.default_rng(1).gamma(alphas, size=(20_000, 5))
+        scores = amounts @ np.arange(1, 6) / amounts.sum(axis=1)
+        shares = [np.mean(scores <= row[f"score_{name}"]) for name in ("low", "median", "high")]
+        assert (np.abs(np.subtract(shares, [0.05, 0.5, 0.95])) <= [0.03, 0.06, 0.03]).all()
 
 
 def stock_close_forest(rows, tables):
@@ -241,6 +252,7 @@ LAWS = {
         multivariate_local_regression,
         bisecting_custom_distance,
         stored_tree_scoring,
+        posterior_rating_simulation,
         stock_close_forest,
         mail_word_vectors,
         source_full_conversion,
