@@ -39,17 +39,29 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A key reaches to its END line, whatever lies between. Without one it is its headers and lines of base64,
+# whose line ends and slashes may be escaped as in JSON. A BEGIN line that neither follows is only talked about.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_END = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+_LINE_END = r"(?:[\r\n]|\\+[rn])"
+_GAP = rf"(?:[ \t]|{_LINE_END})*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\+/)"
+_CUT_OFF_BODY = (
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+)*+(?:{_GAP}{_BASE64}{{24,}}+)++"
+    rf"""(?:{_LINE_END}++{_BASE64}++(?={_LINE_END}|["']|\Z))?"""
+)
+
 # The published formats of widely used credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{11,31}-----)?"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_END}|{_CUT_OFF_BODY})"),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_api_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bauthorization: *bearer +[\w.~+/-]{16,}=*"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{4,128}@"),
+    Rule("url_password", r"://[^\s:/@]*+:[^\s/@]{4,}+@"),
 )
 
 
@@ -77,8 +89,8 @@ def find_secrets(
     """``docs`` with a list of spans (kind, start, end), by start and then in the order of the rules.
 
     A rule runs only on the texts that satisfy its trigram query; one that needs no trigram runs on
-    all. Positions count code points and ends are exclusive. A null or empty text has no spans, and
-    repeated rows stay repeated. A column named ``output_col`` is replaced.
+    all. Positions count code points and ends are exclusive. A null or empty text has no spans, one of any
+    length is scanned whole, and repeated rows stay repeated. A column named ``output_col`` is replaced.
     """
     scanner = SecretScanner(rules)
     return docs.withColumn(

@@ -90,3 +90,20 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(frame):
     redacted = redact_secrets(docs)
     assert_same_rows(redacted, [(0, None), (1, ""), (2, "clean token"), (3, 'é [REDACTED]" and [REDACTED]!')])
     assert find_secrets(redacted).where("size(secrets) > 0").isEmpty()
+
+
+def test_no_part_of_a_private_key_or_a_long_password_is_left(frame):
+    begin, end = (f"-----{border} RSA PRIVATE KEY-----" for border in ("BEGIN", "END"))
+    body = ["Tm90/GEga2V5+XYZ" * 4] * 3 + ["Tm90=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", ""]
+    keys = [
+        line_end.join([begin, *opening, *body, *closing]).replace("/", slash)
+        for line_end, slash in (("\n", "/"), ("\r\n", "/"), ("\\n", "\\/"))
+        for opening in ([], headers)
+        for closing in ([], [end])
+    ]
+    cases = {f'key "{key}"\nand prose': 'key "[REDACTED]"\nand prose' for key in keys}
+    cases[f"ftp://{'u' * 100}:{'p' * 5000}@host"] = "ftp[REDACTED]host"
+    talk = f"Such a file starts with {begin} and must be kept\nwell hidden. "
+    cases |= {talk: talk, talk * 20_000: talk * 20_000, talk + keys[1]: f"{talk}[REDACTED]"}
+    assert_same_rows(redact_secrets(frame(*cases)), enumerate(cases.values()))
