@@ -1,12 +1,13 @@
 """The scaled forward-backward recursions of a hidden Markov model (Rabiner 1989), on many sequences at once.
 
-Sequences are ranges of one flat array of symbols. They advance together, longest first, so that
-each step is one matrix product over the sequences that have not ended yet.
+Sequences are ranges of one flat array of symbols. They are cut into blocks that advance together,
+longest first, so that each step is one matrix product over the blocks that have not ended yet. Nothing
+is lost at a cut: each block's transfer matrix carries the beliefs across it, forwards and backwards.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -15,6 +16,28 @@ _INITIAL_PERSISTENCE = 0.8
 # The weight, in observations, with which every state leans towards the overall frequencies.
 _PRIOR_COUNT = 50.0
 
+_TRAINING_BLOCK = 128
+# Scoring keeps no steps and takes many sequences at once, so only very long ones are worth cutting.
+_SCORING_BLOCK = 2_048
+# Transfer matrices are rescaled after so many symbols, long before they could underflow.
+_RESCALE_EVERY = 8
+
+
+class _Blocks(NamedTuple):
+    """Pieces of sequences, longest first, each the ``numbers``-th of its ``owners`` sequence.
+
+    ``entering`` is the distribution of a block's first state given all symbols before it. ``ahead`` is
+    proportional to the probability of all symbols after it, given the state that follows its last.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    owners: np.ndarray
+    numbers: np.ndarray
+    goes_on: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -47,40 +70,81 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        order = np.argsort(-lengths, kind="stable")
-        totals = np.zeros(len(order))
-        for _, _, _, scale in self._forward(symbols, starts[order], lengths[order]):
+        blocks = self._blocks(symbols, starts, lengths, _SCORING_BLOCK)
+        totals = np.zeros(len(blocks.starts))
+        for _, _, _, scale in self._forward(symbols, blocks):
             totals[: len(scale)] += np.log10(scale[:, 0])
-        return totals[np.argsort(order)]
+        return np.bincount(blocks.owners, totals, len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step for non-empty sequences, in the layout of `counts_shape`."""
-        order = np.argsort(-lengths, kind="stable")
-        steps = list(self._forward(symbols, starts[order], lengths[order]))
+        """The expectation step for whole, non-empty sequences, in the layout of `counts_shape`."""
+        blocks = self._blocks(symbols, starts, lengths, _TRAINING_BLOCK)
+        steps = list(self._forward(symbols, blocks))
         n_states = len(self.start)
         moves, later = np.zeros((n_states, n_states)), np.zeros((0, n_states))
         for _, emitted, belief, scale in reversed(steps):
-            going_on = len(later)
-            moves += belief[:going_on].T @ later
-            backward = later @ self.transition.T
-            belief[:going_on] *= backward
-            emitted[:going_on] *= backward
+            ending = slice(len(later), len(belief))
+            last, ahead = belief[ending], blocks.ahead[ending]
+            beyond = ahead / (last @ self.transition * ahead).sum(axis=1, keepdims=True)
+            moves += belief[: len(later)].T @ later + (last.T * blocks.goes_on[ending]) @ beyond
+            backward = np.concatenate([later, beyond]) @ self.transition.T
+            belief *= backward
+            emitted *= backward
             later = np.divide(emitted, scale, out=emitted)
 
         seen = np.concatenate([step[0] for step in steps])
         posteriors = np.concatenate([step[2].T for step in steps], axis=1, out=np.empty((n_states, len(seen))))
         emissions = [np.bincount(seen, weights, len(self.emission)) for weights in posteriors]
-        return np.vstack([steps[0][2].sum(axis=0), moves * self.transition, np.transpose(emissions)])
+        first_states = steps[0][2][blocks.numbers == 0].sum(axis=0)
+        return np.vstack([first_states, moves * self.transition, np.transpose(emissions)])
+
+    def _blocks(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> _Blocks:
+        n_blocks = -(-lengths // size)
+        owners = np.repeat(np.arange(len(lengths)), n_blocks)
+        numbers = np.arange(len(owners)) - (np.cumsum(n_blocks) - n_blocks)[owners]
+        starts, lengths = starts[owners] + size * numbers, np.minimum(lengths[owners] - size * numbers, size)
+        order, goes_on = np.argsort(-lengths, kind="stable"), numbers + 1 < n_blocks[owners]
+
+        cut = order[n_blocks[owners[order]] > 1]
+        transfers = np.empty((len(owners), *self.transition.shape))
+        transfers[cut] = self._transfers(symbols, starts[cut], lengths[cut])
+        entering, ahead = np.tile(self.start, (len(owners), 1)), np.ones((len(owners), len(self.start)))
+        forth, back = np.flatnonzero(goes_on & (numbers == 0)), np.flatnonzero(~goes_on & (numbers > 0))
+        while len(forth):
+            entering[forth + 1] = _normalized(np.einsum("bi,bij->bj", entering[forth], transfers[forth]))
+            ahead[back - 1] = _normalized(np.einsum("bij,bj->bi", transfers[back], ahead[back]))
+            forth, back = forth[goes_on[forth + 1]] + 1, back[numbers[back] > 1] - 1
+        return _Blocks(*(column[order] for column in (starts, lengths, owners, numbers, goes_on, entering, ahead)))
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per block and up to a factor, the probability of its symbols and the state after it, by its first state."""
+        n_states = len(self.start)
+        # Blocks lie along the last axis, where NumPy's loops are fastest.
+        running, finished = np.repeat(np.eye(n_states)[:, :, None], len(starts), axis=2), []
+        for step, seen in enumerate(_in_step(symbols, starts, lengths), 1):
+            finished.append(running[:, :, len(seen) :].copy())
+            running = self.transition.T @ (running[:, :, : len(seen)] * self.emission.take(seen, axis=0).T.copy())
+            if step % _RESCALE_EVERY == 0:
+                running /= running.sum(axis=(0, 1))
+        return np.concatenate([running, *reversed(finished)], axis=2).transpose(2, 0, 1)
+
+    def _forward(self, symbols: np.ndarray, blocks: _Blocks) -> Iterator[tuple]:
         """Per step: the symbols, their emission rows, the beliefs scaled to sum 1, and the scale."""
-        n_alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        predicted, ones = np.tile(self.start, (len(starts), 1)), np.ones((len(self.start), 1))
-        for step, alive in enumerate(n_alive.tolist()):
-            seen = symbols[step:].take(starts[:alive])
+        predicted, ones = blocks.entering, np.ones((len(self.start), 1))
+        for seen in _in_step(symbols, blocks.starts, blocks.lengths):
             emitted = self.emission.take(seen, axis=0)
-            belief = predicted[:alive] * emitted
+            belief = predicted[: len(seen)] * emitted
             scale = belief @ ones
             belief /= scale
             predicted = belief @ self.transition
             yield seen, emitted, belief, scale
+
+
+def _in_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The first symbol of all blocks, then the second of those that have one, and so on."""
+    n_alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+    return (symbols[step:].take(starts[:alive]) for step, alive in enumerate(n_alive.tolist()))
+
+
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)

@@ -6,19 +6,23 @@ it by their counts. The states' tables thus have a fixed size, while the counts
 a table that grows with the corpus and is joined, never fetched.
 """
 
+import functools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import bounds_of, in_shards, lists_of, ranges, run_sums, summed_counts, whole_text
+from tallyworks.llm.batches import bounds_of, in_shards, lists_of, over_texts, run_sums, summed_counts, whole_text
 from tallyworks.llm.hidden_markov import HiddenMarkovModel
+from tallyworks.llm.packing import blob_values, blobs_between
 from tallyworks.llm.words import Words
-from tallyworks.workspace import stage
+from tallyworks.workspace import release, stage
 
 # No word can be mistaken for this, as words have no capitals.
 END_TOKEN = "END"
@@ -26,6 +30,7 @@ N_ENDINGS = 512
 
 _MAX_COMMON_WORD_BYTES = 64
 _SHARD_BYTES = 16 << 20
+_SYMBOL = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -72,14 +77,12 @@ def train_language_model(
     n_iterations: int = 4,
     max_word_symbols: int = 16_384,
     max_common_words: int = 2_000_000,
-    segment_tokens: int = 128,
     seed: int = 0,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and fit the states in ``n_iterations`` further passes over all of them.
 
-    For training, a text is a series of independent segments of ``segment_tokens``, which bounds the
-    memory of the backward pass. A word is common, and sent to the tasks, if it makes up one in
+    A text of any length is one sequence. A word is common, and sent to the tasks, if it makes up one in
     ``max_common_words`` tokens, so there are at most that many. A null or empty text is its end token
     alone, repeated rows count each time, and an empty table gives a model that knows nothing.
     """
@@ -93,16 +96,15 @@ def train_language_model(
         n_tokens, n_distinct = n_tokens + occurrences, n_distinct + words
     common = _common_words(vocabulary, n_tokens / max_common_words, max_word_symbols, ending_mass)
 
-    states = HiddenMarkovModel.initial(common.symbol_frequencies(), n_states, seed)
-    for _ in range(n_iterations):
-        states = _reestimated(states, texts, common, segment_tokens)
+    initial = HiddenMarkovModel.initial(common.symbol_frequencies(), n_states, seed)
+    states = _fitted_states(texts, common, initial, n_iterations)
     return LanguageModel(vocabulary.select("token", "count"), n_tokens, n_distinct, common, states)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the log10 probability of the whole text by the forward recursion, ``base_score`` that
+    ``score`` is the log10 probability of the whole text, however long, by the forward recursion, ``base_score`` that
     under add-one unigrams, and ``n_known`` the number of tokens that occurred in training. A null or
     empty text is its end token alone. Null and repeated ids are carried along as they are, and other
     columns are ignored. Common words are looked up inside the tasks, so none of them crowds the join.
@@ -154,23 +156,30 @@ def _common_words(vocabulary: DataFrame, min_count: float, max_own: int, ending_
     return CommonWords(words.combine_chunks().cast(pa.string()), counts, n_own, ending_mass - own_mass)
 
 
-def _reestimated(
-    states: HiddenMarkovModel, texts: DataFrame, common: CommonWords, segment_tokens: int
+def _fitted_states(
+    texts: DataFrame, common: CommonWords, states: HiddenMarkovModel, n_passes: int
 ) -> HiddenMarkovModel:
-    """One Baum-Welch iteration."""
-    shared = texts.sparkSession.sparkContext.broadcast((common, states))
-
-    def expected_counts(batch: pa.RecordBatch) -> np.ndarray:
-        known, current = shared.value
-        words = _tokens(batch["text"])
-        n_segments = -(-words.lengths // segment_tokens)
-        starts = np.repeat(words.bounds[:-1], n_segments) + segment_tokens * ranges(0, n_segments)
-        lengths = np.diff(starts, append=words.bounds[-1])
-        return current.expected_counts(known.symbols(words.tokens), starts, lengths).ravel()
-
-    counts = summed_counts(texts, expected_counts, int(np.prod(states.counts_shape)))
-    shared.unpersist()
-    return HiddenMarkovModel.from_counts(counts.reshape(states.counts_shape), common.symbol_frequencies())
+    """Baum-Welch iterations over the texts' symbols, which are worked out once and written down."""
+    context = texts.sparkSession.sparkContext
+    own = np.arange(common.n_own)
+    alphabet = context.broadcast(replace(common, words=common.words.take(own), counts=common.counts[own]))
+
+    def to_symbols(part: pa.Array) -> pa.Array:
+        words = _tokens(part)
+        return blobs_between(alphabet.value.symbols(words.tokens).astype(_SYMBOL), words.bounds)
+
+    def expected_counts(current: Broadcast, batch: pa.RecordBatch) -> np.ndarray:
+        symbols, bounds = blob_values(batch["text"], _SYMBOL)
+        return current.value.expected_counts(symbols, bounds[:-1], np.diff(bounds)).ravel()
+
+    sequences = stage(texts.select(over_texts(to_symbols, "binary", "text").alias("text")))
+    for _ in range(n_passes):
+        shared = context.broadcast(states)
+        counts = summed_counts(sequences, functools.partial(expected_counts, shared), math.prod(states.counts_shape))
+        shared.unpersist()
+        states = HiddenMarkovModel.from_counts(counts.reshape(states.counts_shape), common.symbol_frequencies())
+    release(sequences)
+    return states
 
 
 def _partial_scores(shard: Iterator[pa.RecordBatch], common: CommonWords, states: HiddenMarkovModel) -> pa.RecordBatch:

@@ -93,3 +93,30 @@ def test_the_recursions_equal_sums_over_all_paths():
     arguments = np.concatenate(sequences), np.array([0, 2, 7, 8]), np.array([2, 5, 1, 3])
     assert model.log10_likelihoods(*arguments) == pytest.approx(likelihoods)
     assert model.expected_counts(*arguments) == pytest.approx(counts)
+
+
+def test_long_sequences_equal_a_plain_forward_backward_over_each_as_a_whole():
+    draw = np.random.default_rng(1)
+    # States that last long and emit much alike make every block depend on those far away.
+    model = HiddenMarkovModel(draw.dirichlet([1] * 3), 0.997 * np.eye(3) + 0.001, draw.dirichlet([300] * 4, 3).T)
+    sequences = [draw.integers(4, size=length) for length in (129, 1, 5_000, 128, 256, 700)]
+    likelihoods, counts = [], np.zeros(model.counts_shape)
+    for symbols in sequences:
+        beliefs, scales, backward = [], [], np.ones(3)
+        for symbol in symbols:
+            joint = (beliefs[-1] @ model.transition if beliefs else model.start) * model.emission[symbol]
+            beliefs.append(joint / joint.sum())
+            scales.append(joint.sum())
+        for at in reversed(range(len(symbols))):
+            counts[4 + symbols[at]] += beliefs[at] * backward
+            later = model.emission[symbols[at]] * backward / scales[at]
+            if at:
+                counts[1:4] += np.outer(beliefs[at - 1], later) * model.transition
+                backward = model.transition @ later
+        counts[0] += beliefs[0] * backward
+        likelihoods.append(np.log10(scales).sum())
+
+    lengths = np.array(list(map(len, sequences)))
+    arguments = np.concatenate(sequences), np.cumsum(lengths) - lengths, lengths
+    assert model.log10_likelihoods(*arguments) == pytest.approx(likelihoods, rel=1e-11)
+    assert model.expected_counts(*arguments) == pytest.approx(counts, rel=1e-9)
