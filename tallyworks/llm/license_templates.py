@@ -1,28 +1,42 @@
-"""Wordings by which texts commonly state their license, as (license, text); a license may have several."""
+"""Wordings by which texts commonly state their license, as (license, text); a license may have several.
+
+Double square brackets mark the phrases that tell a license from its relatives, and that a match must hold.
+"""
+
+# The GNU licenses by their SPDX names, with the title and version that their notices give.
+_GNU_LICENSES = (
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+_GNU_NOTICE = "This work is licensed under the [[GNU {} Public License]], [[version {}]]."
 
 # One-line statements, under the licenses' SPDX names.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the [[Apache License]], [[Version 2.0]]."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    *((name, _GNU_NOTICE.format(title, version)) for name, title, version in _GNU_LICENSES),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [[Mozilla Public License]], [[v. 2.0]]."),
+    ("CC-BY-4.0", "Licensed under [[CC BY 4.0]]."),
+    ("CC-BY-4.0", "licensed under a Creative Commons [[Attribution 4.0]] International License"),
+    ("CC-BY-SA-4.0", "Licensed under [[CC BY-SA 4.0]]."),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons [[Attribution-ShareAlike 4.0]] International License"),
+    ("CC-BY-NC-4.0", "Licensed under [[CC BY-NC 4.0]]."),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons [[Attribution-NonCommercial 4.0]] International License"),
+    ("CC0-1.0", "[[CC0 1.0]] Universal Public Domain Dedication"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "All rights reserved."),
 )
 
 # The granting passages of the licenses' standard texts and file headers.
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-    General Public License as published by the Free Software Foundation, either version {} of the License, or (at
-    your option) any later version."""
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the [[GNU {} Public
+    License]] as published by the Free Software Foundation, either [[version {}]] of the License, or (at your
+    option) any later version."""
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
     this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -40,12 +54,16 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
 GRANTS = (
-    ("GPL-2.0", _GPL_HEADER.format(2)),
-    ("GPL-3.0", _GPL_HEADER.format(3)),
+    *((name, _GNU_HEADER.format(title, version)) for name, title, version in _GNU_LICENSES),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
 )
 
-TEMPLATES = NOTICES + GRANTS
+# Machine-readable tags, for the licenses above and these further SPDX names. Of an expression the first name counts.
+_TAGGED_ONLY = "0BSD Apache-1.1 Artistic-2.0 BSD-4-Clause BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MIT-0 MPL-1.1 Zlib"
+_TAGGED = {name for name, _ in NOTICES + GRANTS}.union(_TAGGED_ONLY.split()) - {"all-rights-reserved"}
+TAGS = tuple((name, f"SPDX-License-[[Identifier: {name}]]") for name in sorted(_TAGGED))
+
+TEMPLATES = NOTICES + GRANTS + TAGS

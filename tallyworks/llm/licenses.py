@@ -7,7 +7,6 @@ and the exact share of a template's shingles that the text contains decides.
 
 import math
 import random
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +27,12 @@ MAX_BROADCAST_ENTRIES = 2_000_000
 
 _FACTORS = [f"factor_{row}" for row in range(MAX_BAND_ROWS)]
 _SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\xBF\\u2000-\\u206F]+"
+_MARKED = r"(?s)\[\[(.*?)\]\]"
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: DataFrame | Sequence[tuple[str, str]] = TEMPLATES,
     *,
     min_containment: float = 0.8,
     miss_probability: float = 1e-4,
@@ -41,28 +41,34 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document and license: the id, ``license``, ``containment`` and ``first_word`` (from 0).
 
-    A template matches if the text holds at least ``min_containment`` of its three-word shingles, case
-    and punctuation aside. Each template gets so many bands that a verbatim or edited copy in any
+    ``templates`` are pairs, or a table with the columns ``license`` and ``text``. One matches if the text
+    holds at least ``min_containment`` of its three-word shingles, and every phrase that it marks as
+    ``[[required]]``, case and punctuation aside. An unknown version or relative of a license thus matches
+    nothing. Each template gets so many bands that a verbatim or edited copy in any
     surroundings is missed with at most ``miss_probability``. A match gives way to a better one that
     explains all of its shingles, so that version 3 of a license is not also reported as version 2.
 
-    Null and empty texts, and an empty table, give no rows. Rows with the same id and text are reported
-    once, a null id like any other. Equally good matches are all kept. Other columns are ignored.
+    Null and empty texts, and an empty table, give no rows; a text of any length is scanned whole. Rows with
+    the same id and text are reported once, a null id like any other. Equally good matches are all kept.
+    Other columns are ignored.
     """
-    sizes = [len(re.sub(_SEPARATORS, " ", text.lower()).split()) - SHINGLE_WORDS + 1 for _, text in templates]
+    table = _template_table(docs.sparkSession, templates)
+    sizes = dict(table.groupBy("size").count().collect())
     if min(sizes, default=0) < 1:
         raise ValueError(f"there must be a template, and each needs {SHINGLE_WORDS} words or more")
-    settings = [band_setting(size, min_containment, miss_probability) for size in sizes]
-    table, bands = _template_table(docs.sparkSession, templates, settings), _bands(settings)
+    settings = {size: band_setting(size, min_containment, miss_probability) for size in sizes}
+    by_size = F.map_from_arrays(F.lit(list(settings)), F.lit([list(setting) for setting in settings.values()]))
+    table, bands = table.withColumn("setting", by_size[F.col("size")]), _bands(list(settings.values()))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
 
-    index = _window_bands(table, 1, bands).where("band_rows = n_rows AND band < n_bands")
+    index = _window_bands(table, 1, bands).where("band_rows = setting[0] AND band < setting[1]")
     index = index.select("band_key", "template").distinct()
     probes = _window_bands(texts, WINDOW_STRIDE, bands).select("band_key", "key")
-    wordings = table.select("template", "license", _words("text").alias("words"))
-    wordings = wordings.select("template", "license", F.array_distinct(_shingles("words")).alias("wanted"))
-    if sum(size * n_bands for size, (_, n_bands) in zip(sizes, settings)) <= MAX_BROADCAST_ENTRIES:
+    required = F.transform(F.regexp_extract_all("text", F.lit(_MARKED)), _spaced).alias("required")
+    wordings = table.select("template", "license", required, _words("text").alias("words"))
+    wordings = wordings.withColumn("wanted", F.array_distinct(_shingles("words"))).drop("words")
+    if sum(count * size * settings[size][1] for size, count in sizes.items()) <= MAX_BROADCAST_ENTRIES:
         index, wordings = F.broadcast(index), F.broadcast(wordings)
     else:
         probes = HashFilter(index, F.xxhash64("band_key")).passed(probes, F.xxhash64("band_key"))
@@ -95,14 +101,13 @@ def band_setting(n_shingles: int, min_containment: float, miss_probability: floa
     return n_rows, bands_needed(similarity, n_rows, miss_probability)
 
 
-def _template_table(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], settings: list[tuple[int, int]]
-) -> DataFrame:
-    rows = [
-        _constant(template=number, license=name, text=text, n_rows=n_rows, n_bands=n_bands)
-        for number, ((name, text), (n_rows, n_bands)) in enumerate(zip(templates, settings))
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+def _template_table(spark: SparkSession, templates: DataFrame | Sequence[tuple[str, str]]) -> DataFrame:
+    """The templates, each with a number ``template`` and its ``size`` in shingles."""
+    if not isinstance(templates, DataFrame):
+        rows = F.array(*(_constant(license=name, text=text) for name, text in templates))
+        templates = spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<license: string, text: string>>")))
+    size = F.coalesce(F.size(_words("text")) - SHINGLE_WORDS + 1, F.lit(0))
+    return templates.select("license", "text", F.xxhash64("license", "text").alias("template"), size.alias("size"))
 
 
 def _bands(settings: list[tuple[int, int]]) -> Column:
@@ -144,7 +149,8 @@ def _verified(suspects: DataFrame, wordings: DataFrame, min_containment: float)
     """Per document, the list of its retrieved templates whose exact containment is high enough."""
     shingled = suspects.withColumn("words", _words("text")).withColumn("shingles", _shingles("words"))
     compared = (
-        shingled.withColumn("template", F.explode("templates"))
+        shingled.withColumn("spaced", _spaced(F.col("text")))
+        .withColumn("template", F.explode("templates"))
         .join(wordings, "template")
         .withColumn("shared", F.array_intersect("shingles", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
@@ -155,7 +161,8 @@ def _verified(suspects: DataFrame, wordings: DataFrame, min_containment: float)
         "license",
         "shared",
     )
-    good_matches = F.collect_set(F.when(F.col("containment") >= min_containment, match))
+    has_required = F.forall("required", lambda phrase: F.col("spaced").contains(phrase))
+    good_matches = F.collect_set(F.when((F.col("containment") >= min_containment) & has_required, match))
     return compared.groupBy("key", "id").agg(good_matches.alias("matches"))
 
 
@@ -172,6 +179,12 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
 
 
+def _spaced(text: Column) -> Column:
+    """The words with a space on both sides of each. Here 2.1 is one word, and 2.0 is 2."""
+    versions = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", ""), r"(?<=\d)\.(?=\d)", "x")
+    return F.regexp_replace(F.concat(F.lit(" "), versions, F.lit(" ")), _SEPARATORS, " ")
+
+
 def _shingles(words: str) -> Column:
     starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
     return F.transform(starts, lambda _, at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(SHINGLE_WORDS))))

@@ -17,11 +17,17 @@ def shingles(text):
     return list(zip(words, words[1:], words[2:]))
 
 
+def spaced(text):
+    words = re.findall("(?:[0-9a-zÀ-῿⁰-\U0010ffff]|(?<=[0-9])[.](?=[0-9]))+", text.lower())
+    return f" {' '.join(word.removesuffix('.0') for word in words)} "
+
+
 def brute_force(texts):
-    wordings = [(name, set(shingles(text))) for name, text in TEMPLATES]
+    wordings = [(name, set(shingles(text)), re.findall(r"(?s)\[\[(.*?)]]", text)) for name, text in TEMPLATES]
     for doc_id, text in set(texts):
-        own = shingles(text)
-        found = [(name, wanted, wanted.intersection(own)) for name, wanted in wordings]
+        own, plain = shingles(text), spaced(text)
+        allowed = [wording for *wording, phrases in wordings if all(spaced(phrase) in plain for phrase in phrases)]
+        found = [(name, wanted, wanted.intersection(own)) for name, wanted in allowed]
         matches = [
             ((len(shared) / len(wanted), len(shared)), min(map(own.index, shared)), name, shared)
             for name, wanted, shared in found
@@ -64,3 +70,33 @@ def test_band_settings_keep_the_promised_recall(n_shingles):
 def test_a_template_needs_a_whole_shingle(frame):
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(frame("text"), [("short", "two words")])
+
+
+def test_relatives_versions_and_tags_get_their_own_names(frame):
+    header = """# This {} is free software; you can redistribute it and/or modify it under the terms of the GNU
+        # {} Public License as published by the Free Software Foundation; either version {}, or
+        # (at your option) any later version."""
+    names = {
+        header.format("program", "Affero General", "3 of the License"): "AGPL-3.0",
+        header.format("program", "Lesser General", "3 of the License"): "LGPL-3.0",
+        header.format("library", "Lesser General", "2.1 of the License"): "LGPL-2.1",
+        header.format("program", "General", "1"): "GPL-1.0",
+        header.format("program", "General", "2.0 of the License"): "GPL-2.0",
+        header.format("file", "General", "3"): "GPL-3.0",
+        header.format("program", "General", "4 of the License"): None,
+        header.format("program", "General", "2.5 of the License"): None,
+        header.format("program", "Greater General", "3 of the License"): None,
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "SPDX-License-Identifier: Apache-2.7": None,
+        "Licensed under the Apache License, Version 2.7.": None,
+    }
+    found = scan_licenses(frame(*names)).select("doc_id", "license")
+    assert_same_rows(found, [(doc_id, name) for doc_id, name in enumerate(names.values()) if name])
+
+
+def test_templates_can_come_from_a_table(spark, frame):
+    wording = "Anyone may copy these pages for teaching and for study under the house rules, edition {}"
+    templates = spark.createDataFrame([("house-2", wording.format("[[2]]"))] * 2, "license string, text string")
+    assert_same_rows(scan_licenses(frame(wording.format(2), wording.format(3)), templates), [(0, "house-2", 1.0, 0)])
