@@ -4,8 +4,8 @@ A window of a benchmark item is the set of its word shingles, each with its offs
 document if a stretch of the same size contains enough of that set. The shingles of a window are
 ordered by their rarity in the corpus; if ``k`` of them may be missing, any occurrence must hold one
 of the ``k + 1`` rarest (Chaudhuri et al. 2006; Xiao et al. 2008). Only that prefix is joined, so
-phrases that are common in the corpus bring no candidates. The benchmark may have any size: what the
-tasks hold of it is a bitmap of fixed size.
+phrases that are common in the corpus bring no candidates. Of the benchmark the tasks hold only a Bloom
+filter. Beyond some 50 million prefix shingles that fills up, which costs work but changes no result.
 """
 
 from collections.abc import Iterator
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import bounds_of, lists_of, over_texts, ranges, sliced, whole_text
-from tallyworks.llm.hash_filter import HashFilter, may_contain, without_ids
+from tallyworks.llm.hash_filter import may_contain, sized_bitmap, without_ids
 from tallyworks.llm.words import Words, window_hashes
-from tallyworks.workspace import stage
+from tallyworks.workspace import release, stage
 
 SHINGLE_WORDS = 4
 
@@ -59,8 +59,8 @@ def find_contamination(
     ``benchmark`` has the columns ``item_id`` and ``text``. Words are runs of ASCII letters and digits and
     of all other than ASCII characters, with A-Z in lower case. ``hit_words`` are the positions, from 0,
     of the words inside any occurrence of a window. Null and wordless texts have no words and no windows.
-    An item without an id hits words but is not listed. Null and repeated document ids are carried along
-    as they are, and other columns are ignored.
+    Texts of any length are read whole. An item without an id hits words but is not listed. Null and
+    repeated document ids are carried along as they are, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     item_windows = stage(_item_windows(benchmark, overlap.window_words))
@@ -70,10 +70,11 @@ def find_contamination(
     prefixes = stage(_prefixes(windows, texts, widths, overlap.min_containment))
     probed = stage(_probed(texts, prefixes, widths, overlap.window_words))
     occurrences = stage(_occurrences(probed, prefixes))
+    release(windows, prefixes)
 
     positions = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")
     hits = occurrences.select("row", positions).groupBy("row").agg(F.collect_set("position").alias("hit_words"))
-    items = occurrences.join(item_windows.select("window", "item_id"), "window")
+    items = occurrences.select("row", "window").distinct().join(item_windows.select("window", "item_id"), "window")
     items = items.groupBy("row").agg(F.collect_set("item_id").alias("item_ids"))
     return (
         probed.join(hits, "row", "left")
@@ -130,7 +131,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int], min_conta
         needed.alias("needed"),
         F.posexplode("shingles").alias("offset", "shingle"),
     )
-    bitmap = texts.sparkSession.sparkContext.broadcast(HashFilter(elements, F.col("shingle")).to_numpy())
+    bitmap = texts.sparkSession.sparkContext.broadcast(sized_bitmap(elements, F.col("shingle")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -147,7 +148,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int], min_conta
 
 def _probed(texts: DataFrame, prefixes: DataFrame, widths: list[int], window_words: int) -> DataFrame:
     """Each text's ``n_words``, and its shingles that may be in a prefix, with the words around them."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(HashFilter(prefixes, F.col("shingle")).to_numpy())
+    bitmap = texts.sparkSession.sparkContext.broadcast(sized_bitmap(prefixes, F.col("shingle")))
 
     def probe(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -190,7 +191,7 @@ def _shingles_among(words: Words, widths: list[int], bitmap: np.ndarray) -> np.n
     for width in widths:
         places = words.window_starts(width)
         shingles = window_hashes(word_hashes, width).view(np.int64)[places]
-        passed = np.flatnonzero(may_contain(bitmap, shingles))
+        passed = may_contain(bitmap, shingles)
         found.append([places[passed], shingles[passed], np.full(len(passed), width)])
     found = np.concatenate(found, axis=1)
     return found.take(np.argsort(found[0]), axis=1)

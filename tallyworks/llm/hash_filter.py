@@ -1,4 +1,6 @@
-"""A bitmap of fixed size that spares a join most of the rows that would find no partner."""
+"""Bitmaps of bounded size that spare a join most of the rows that would find no partner."""
+
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,10 @@ from pyspark.sql import functions as F
 N_WORDS = 1 << 20
 _PAGE_WORDS = 1 << 12
 
+# A bitmap that is sized by its keys takes 64 MB at most. The low bits of a hash choose its word, these its bits.
+MAX_SIZED_WORDS = 1 << 23
+_PROBE_SHIFTS = range(28, 64, 6)
+
 # A page's words up to its last used one, from the sorted list of the used ones.
 _FILLED_PAGE = """flatten(transform(used, (word, at) ->
     array_append(array_repeat(0L, word.place - coalesce(get(used, at - 1).place, -1) - 1), word.bits)))"""
@@ -33,22 +39,33 @@ class HashFilter:
         """The rows whose hash is certainly none of the filter's."""
         return self._probed(rows, key_hash).where("NOT passes").select("row.*")
 
-    def to_numpy(self) -> np.ndarray:
-        """The bitmap for `may_contain`."""
-        pages, bitmap = self._pages.toArrow(), np.zeros((N_WORDS // _PAGE_WORDS, _PAGE_WORDS), np.int64)
-        for page, words in zip(pages["page"].to_pylist(), pages["words"]):
-            bitmap[page, : len(words)] = words.values
-        return bitmap.ravel()
-
     def _probed(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         probes = rows.select(F.struct("*").alias("row"), *_address(key_hash), _bit(key_hash).alias("bit"))
         found = probes.join(F.broadcast(self._pages), "page", "left")
         return found.select("row", F.expr("(coalesce(get(words, place), 0) & bit) != 0").alias("passes"))
 
 
+def sized_bitmap(keys: DataFrame, key_hash: Column) -> np.ndarray:
+    """A Bloom filter for `may_contain`, with a word for every two keys or fewer, up to `MAX_SIZED_WORDS`.
+
+    A hash sets several bits of one word. At most 3 in 10,000 other hashes pass with up to 16 million
+    keys, and 2 in 100 with 50 million.
+    """
+    n_words = min(1 << (keys.count() // 2).bit_length(), MAX_SIZED_WORDS)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (_bit(F.shiftright(key_hash, shift)) for shift in _PROBE_SHIFTS))
+    words, masks = keys.groupBy(key_hash.bitwiseAND(n_words - 1).cast("int")).agg(F.bit_or(bits)).toArrow().columns
+    bitmap = np.zeros(n_words, np.int64)
+    bitmap[words.to_numpy()] = masks.to_numpy()
+    return bitmap
+
+
 def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """`HashFilter.passed` inside a task, for signed 64-bit hashes."""
-    return (bitmap[(hashes >> 6) & (N_WORDS - 1)] >> (hashes & 63)) & 1 == 1
+    """The places of the signed 64-bit hashes that may be among the keys of a `sized_bitmap`."""
+    places, words = np.arange(len(hashes)), bitmap[hashes & (len(bitmap) - 1)]
+    for shift in _PROBE_SHIFTS:
+        passed = np.flatnonzero(words >> (hashes >> shift & 63) & 1)
+        places, words, hashes = places[passed], words[passed], hashes[passed]
+    return places
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hash_filter import HashFilter, may_contain
+from tallyworks.llm.hash_filter import HashFilter, may_contain, sized_bitmap
 
 
 def test_no_key_is_turned_away_and_few_others_pass(spark):
@@ -12,5 +12,9 @@ def test_no_key_is_turned_away_and_few_others_pass(spark):
     assert passed >= set(range(100_000)) and len(passed) < 101_000
     assert keys.rejected(rows, F.col("words")).count() == 400_000 - len(passed)
 
-    table = rows.toArrow()
-    assert set(table.filter(may_contain(keys.to_numpy(), table["words"].to_numpy()))["id"].to_pylist()) == passed
+
+def test_a_sized_bitmap_stays_selective_with_ten_million_keys(spark):
+    bitmap = sized_bitmap(spark.range(10_000_000, numPartitions=8), F.xxhash64("id"))
+    hashes = spark.range(9_900_000, 11_000_000).select(F.xxhash64("id")).toArrow().column(0).to_numpy()
+    passed = may_contain(bitmap, hashes)
+    assert passed[:100_000].tolist() == list(range(100_000)) and len(passed) < 100_300
