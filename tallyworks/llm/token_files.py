@@ -46,9 +46,9 @@ def write_token_files(
     """Encode every text, append ``end_id`` and write the ids to a new ``folder`` in the fewest bits that fit.
 
     Ids of documents are integers. Null ones come first, and rows with the same id follow each other in
-    the order of their texts' hashes. A null or empty text is the end id alone, an empty table gives an
-    empty index, and other columns are ignored. Spark's committer publishes the files, so a lost
-    task leaves none behind.
+    the order of their texts' hashes. A null or empty text is the end id alone, and a very long one is a
+    block by itself. An empty table gives an empty index, and other columns are ignored. Spark's
+    committer publishes the files, so a lost task leaves none behind.
     """
     encoder = TextEncoder(tokenizer_path)
     bits = bits_needed(max(encoder.vocabulary_size, end_id + 1))
@@ -77,23 +77,31 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """One row per document: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
 
     The checksum is over the unpacked ids as little-endian 32-bit numbers. With ``with_ids`` the ``ids`` follow.
+    A file of the index that is missing, cut short or damaged is an error.
     """
-    starts = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.min("start").alias("start"))
-    if starts.count() <= MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
+    span = F.struct(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_tokens")).alias("stop"))
+    spans = spark.read.parquet(f"{folder}/index").groupBy("file").agg(span.alias("span"))
+    if missing := spans.join(_files(spark, folder).select("file"), "file", "left_anti").take(1):
+        raise FileNotFoundError(f"the token file {missing[0].file} is missing from {folder}")
+    if spans.count() <= MAX_BROADCAST_FILES:
+        spans = F.broadcast(spans)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, blocks in _opened(batches, "start"):
+        for expected, blocks in _opened(batches, "span"):
+            start = expected["start"]
             for block in blocks:
+                block.verify()
                 ids, bounds = block.tokens(0, block.n_tokens).astype("<u4", copy=False), block.offsets
                 checksums = [zlib.crc32(own) for own in np.split(ids, bounds[1:-1])]
                 fields = [block.doc_ids, start + bounds[:-1], np.diff(bounds), checksums]
                 rows = pa.record_batch(fields, _DOCUMENTS.split()[::2])
                 yield rows.append_column("ids", lists_of(ids.view("<i4"), bounds)) if with_ids else rows
                 start += block.n_tokens
+            if start != expected["stop"]:
+                raise ValueError(f"the file with the tokens from {expected['start']} on differs from the index")
 
     schema = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
-    return _files(spark, folder).join(starts, "file").mapInArrow(unpack, schema)
+    return _files(spark, folder).join(spans, "file").mapInArrow(unpack, schema)
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:

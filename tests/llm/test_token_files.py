@@ -1,5 +1,6 @@
 """Token files hold exactly the library's ids, in order, in the fewest bits."""
 
+import shutil
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tallyworks.llm import token_files
@@ -98,3 +100,20 @@ def test_a_damaged_block_is_noticed():
     content[-1] ^= 1
     with pytest.raises(ValueError, match="damaged"):
         Block(np.frombuffer(content, np.uint8), 0).verify()
+
+
+def test_a_damaged_shortened_or_missing_file_is_an_error(spark, frame, byte_pair_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_TEXT_BYTES", 1)
+    write_token_files(frame("one text", "another"), str(tmp_path / "whole"), byte_pair_tokenizer, 2)
+    (file,) = tmp_path.glob("whole/blocks/part*")
+    content = file.read_bytes()
+    # The damage is made up for the test.
+    flipped = content[:-3] + bytes([content[-3] ^ 1]) + content[-2:]
+    cases = {"damaged": flipped, "differs": content[: content.rindex(content[:8])], "missing": None}
+    for number, (problem, changed) in enumerate(cases.items()):
+        copy = shutil.copytree(tmp_path / "whole/index", tmp_path / f"{number}/index").parent
+        (copy / "blocks").mkdir()
+        if changed:
+            (copy / "blocks" / file.name).write_bytes(changed)
+        with pytest.raises((PythonException, FileNotFoundError), match=problem):
+            read_token_files(spark, str(copy)).collect()
