@@ -6,6 +6,8 @@ n-grams and held against a threshold, so the verdict on a text involves no chanc
 word pairs, byte 4-grams are counted: their counts are reliable even in a small corpus.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from tallyworks.llm.text_statistics import STATISTICS, text_statistics
 from tallyworks.llm.words import Words, utf8_bytes, window_hashes
 from tallyworks.operators.splits import draw_sample
 
+log = logging.getLogger(__name__)
+
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
@@ -49,11 +53,13 @@ def fit_log_ratios(
 
     With a ``stratum_col``, such as the language, trusted texts are weighted so that each stratum has the
     share that it has in the corpus. Otherwise a language that is seldom labelled counts as poor quality.
+    One that is never labelled still does, and is named in a warning.
     """
     ids = trusted_ids.select(F.col(id_col).alias("id")).dropna().distinct()
     sample = draw_sample(ids, ["id"], ids.count(), max_trusted).withColumn("trusted", F.lit(True))
     stratum = F.pmod(F.xxhash64(stratum_col), MAX_STRATA) if stratum_col else F.lit(0)
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), stratum.alias("stratum"))
+    name = F.substring(F.col(stratum_col).cast("string"), 1, 40) if stratum_col else F.lit("")
+    texts = docs.select(F.col(id_col), whole_text(text_col), stratum, name).toDF("id", "text", "stratum", "name")
     texts = texts.join(F.broadcast(sample), "id", "left").fillna(False, "trusted").drop("id")
     stratum_weights = _stratum_weights(texts) if stratum_col else np.ones(1)
     n_buckets = 1 << bucket_bits
@@ -66,7 +72,7 @@ def fit_log_ratios(
             counts[1] += np.bincount(buckets, minlength=n_buckets)
         return counts.ravel()
 
-    target, raw = summed_counts(texts, count, 2 * n_buckets).reshape(2, -1)
+    target, raw = summed_counts(texts.drop("name"), count, 2 * n_buckets).reshape(2, -1)
     expected = raw * target.sum() / max(raw.sum(), 1)
     return np.log((target + smoothing) / (expected + smoothing))
 
@@ -112,8 +118,13 @@ def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, *, text_col: str =
 def _stratum_weights(texts: DataFrame) -> np.ndarray:
     """Factors that bring each stratum's share of the trusted text to its share of all text, keeping the total."""
     size = F.octet_length("text")
-    sizes = texts.groupBy("stratum").agg(F.sum(size), F.sum(F.when(F.col("trusted"), size)).alias("trusted"))
-    strata, raw, trusted = (column.to_numpy() for column in sizes.where("trusted > 0").toArrow().columns)
+    sizes = texts.groupBy("stratum").agg(F.sum(size), F.sum(F.when(F.col("trusted"), size).otherwise(0)))
+    sizes = np.array([column.to_numpy() for column in sizes.toArrow().columns])
+    strata, raw, trusted = sizes[:, sizes[2] > 0]
+    if 0 < len(strata) < sizes.shape[1]:
+        unlabelled = texts.where(~F.col("stratum").isin(strata.tolist())).groupBy("stratum").agg(F.min("name"))
+        names = sorted(str(name) for _, name in unlabelled.collect())
+        log.warning("these strata have no trusted text, so most of theirs will be rejected: %s", ", ".join(names))
     weights = np.zeros(MAX_STRATA)
     weights[strata] = raw / trusted * (trusted.sum() / max(raw.sum(), 1))
     return weights

@@ -62,3 +62,10 @@ def test_without_trusted_documents_only_the_base_rules_reject(spark, awkward_cor
     kept = drop_low_quality(docs, fit_log_ratios(docs, docs.limit(0)))
     rows = awkward_corpus.rows("documents")
     assert_same_rows(kept, [row.values() for row in rows if not plain_statistics(row["text"] or "")[-1]])
+
+
+def test_a_language_without_trusted_text_is_reported(spark, caplog):
+    rows = [(1, "some words", "en"), (2, "andere Worte", "de"), (3, "unknown", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fit_log_ratios(docs, docs.where("lang = 'en'"), stratum_col="lang", bucket_bits=8)
+    assert "no trusted text" in caplog.text and caplog.text.rstrip().endswith(": None, de")
