@@ -10,7 +10,8 @@
 5. Texts with too many shingles that no other member has cannot reach the threshold and leave. That
    empties, also at linear cost, a cell that a common passage has crowded.
 6. Only texts that remain outside the cell's largest class then meet the other chunks, so no bucket is
-   capped and no collision that could join two classes goes unverified.
+   capped and no collision that could join two classes goes unverified. These chunks are larger
+   and travel compressed, so what their texts share, such as a page template, is sent only once.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from tallyworks.parallel import spread_by
 from tallyworks.workspace import release, stage
 
 _ROUNDING = 1e-9
+# With more candidates than this, a text first rules most of them out by a bound.
+_FEW_CANDIDATES = 16
 _TILE = ("pivot", "low_chunk", "high_chunk")
 
 
@@ -40,7 +43,8 @@ class Similarity:
 
     Texts are linked if the probability Jaccard similarity of their ``shingle_words``-word shingles,
     weighted by count, reaches ``threshold``. A pair right at it shares no band with at most
-    ``miss_probability``. A chunk of a cell holds about ``chunk_texts`` texts or ``chunk_bytes`` at most.
+    ``miss_probability``. A chunk of a cell holds about ``chunk_texts`` texts or ``chunk_bytes`` at most,
+    and ``packed_texts`` where chunks meet each other.
     """
 
     threshold: float = 0.8
@@ -49,6 +53,7 @@ class Similarity:
     miss_probability: float = 1e-4
     chunk_texts: int = 128
     chunk_bytes: int = 4 << 20
+    packed_texts: int = 2_048
 
     def __post_init__(self):
         if self.n_bands > 64:
@@ -66,9 +71,9 @@ def near_duplicate_classes(
     """One row per input row: the id and ``class_id``, the smallest id that a chain of links leads to.
 
     Case and the kind of white space are ignored. A text shorter than a shingle is linked only to
-    texts of the same words; null, empty and blank texts form one class. Rows that share an id are one
-    document and get one class. Rows without an id take no part and get a null class. Other columns
-    are ignored.
+    texts of the same words; null, empty and blank texts form one class. A text of any length is compared
+    whole. Rows that share an id are one document and get one class. Rows without an id take no part
+    and get a null class. Other columns are ignored.
     """
     return _classes(docs, similarity, id_col, text_col)[0]
 
@@ -119,15 +124,18 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         signatures = shingles.signatures(similarity.n_bands * similarity.rows_per_band)
         return from_matrix(band_keys(signatures, similarity.n_bands))
 
-    load = F.greatest(F.octet_length("text") / similarity.chunk_bytes, F.lit(1 / similarity.chunk_texts))
     return texts.select(
         "id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.least(load, F.lit(1.0)).alias("load"),
+        _load(similarity.chunk_texts, similarity.chunk_bytes).alias("load"),
         over_texts(sign, "array<long>", "text").alias("keys"),
     )
 
 
+def _load(chunk_texts: int, chunk_bytes: int) -> Column:
+    return F.least(F.greatest(F.octet_length("text") / chunk_bytes, F.lit(1 / chunk_texts)), F.lit(1.0))
+
+
 def _similar_originals(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every original, as ``node``, that is linked to a smaller one."""
     members = _cell_members(originals)
@@ -137,7 +145,9 @@ def _similar_originals(originals: DataFrame, texts: DataFrame, similarity: Simil
         crowd = stage(members.join(crowded, "pivot", "left_semi"))
         texts = _narrowed(texts, crowd).join(crowd, "id", "left_semi")
         texts = without_loners(texts, similarity.shingle_words, similarity.threshold - 2 * _ROUNDING)
-        further = stage(_verified_links(_across_chunks(crowd.join(texts, "id", "left_semi"), roots), texts, similarity))
+        loads = texts.groupBy("id").agg(F.sum(_load(similarity.packed_texts, similarity.chunk_bytes)).alias("load"))
+        placed = _across_chunks(crowd.drop("load").join(loads, "id"), roots)
+        further = stage(_links_across_chunks(placed, texts, similarity))
         release(crowd, texts)
         if not further.isEmpty():
             roots = smallest_connected(roots.union(further))
@@ -169,7 +179,7 @@ def _own_chunks(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _across_chunks(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs every chunk of outsiders with every chunk of its cell; the largest class never meets itself."""
+    """Gives each member a ``chunk``, which meets the first ``n_partners``; the largest class never meets itself."""
     labelled = members.join(roots.toDF("id", "root"), "id", "left")
     labelled = stage(labelled.select("pivot", "id", "bands", "load", F.coalesce("root", "id").alias("label")))
     classes = labelled.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
@@ -185,29 +195,53 @@ def _across_chunks(members: DataFrame, roots: DataFrame) -> DataFrame:
     inside, spot = F.col("label") == F.col("largest"), F.xxhash64("id")
     chunk = F.when(inside, F.col("n_outer") + F.pmod(spot, "n_inner")).otherwise(F.pmod(spot, "n_outer"))
     n_partners = F.when(inside, F.col("n_outer")).otherwise(F.col("n_outer") + F.col("n_inner"))
-    placed = labelled.join(unsettled, "pivot").withColumn("chunk", chunk)
-    return placed.withColumn("other_chunk", F.explode(_up_to(n_partners)))
+    placed = labelled.join(unsettled, "pivot")
+    return placed.select("pivot", chunk.alias("chunk"), n_partners.alias("n_partners"), "id", "label", "bands")
+
+
+def _links_across_chunks(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`_verified_links` for chunks that meet many others: each is packed once, and only that is copied."""
+    keys, id_type = ["pivot", "chunk", "n_partners"], texts.schema["id"].dataType.simpleString()
+
+    def pack(chunk: pa.Table) -> pa.Table:
+        packed, members = pa.BufferOutputStream(), chunk.select(["chunk", "label", "bands", "text"]).combine_chunks()
+        with pa.ipc.new_stream(packed, members.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(members)
+        return chunk.select(keys)[:1].append_column("members", pa.array([packed.getvalue().to_pybytes()]))
+
+    def link(chunks: pa.Table) -> pa.Table:
+        tile = pa.concat_tables(pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in chunks["members"])
+        return _link_tile(tile, similarity, within_chunk=len(chunks) == 1)
+
+    chunks = spread_by(texts.join(placed, "id"), *keys).groupBy(*keys)
+    packed = chunks.applyInArrow(pack, f"pivot {id_type}, chunk long, n_partners long, members binary")
+    paired = packed.withColumn("other_chunk", F.explode(_up_to(F.col("n_partners"))))
+    tiles = spread_by(paired.select(*_tile(), "members"), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(link, f"node {id_type}, root {id_type}")
+
+
+def _tile() -> list[Column]:
+    columns = F.col("pivot"), F.least("chunk", "other_chunk"), F.greatest("chunk", "other_chunk")
+    return [column.alias(name) for column, name in zip(columns, _TILE)]
 
 
 def _verified_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the ``label`` values of similar texts that meet in the tile of ``chunk`` and ``other_chunk``."""
-    low, high = F.least("chunk", "other_chunk").alias("low_chunk"), F.greatest("chunk", "other_chunk")
-    placed = stage(placed.select("pivot", low, high.alias("high_chunk"), "chunk", "id", "label", "bands"))
+    placed = stage(placed.select(*_tile(), "chunk", "id", "label", "bands"))
     tiles = _narrowed(texts, placed).join(placed, "id").drop("id")
     id_type = texts.schema["id"].dataType.simpleString()
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity)
+        return _link_tile(tile, similarity, within_chunk=tile["low_chunk"][0] == tile["high_chunk"][0])
 
     return spread_by(tiles, *_TILE).groupBy(*_TILE).applyInArrow(link, f"node {id_type}, root {id_type}")
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _link_tile(tile: pa.Table, similarity: Similarity, within_chunk: bool) -> pa.Table:
     """Joins the labels of a tile's similar texts and links each label to the smallest that it reaches."""
     tile = tile.sort_by("label")
     exact = ExactSimilarity(Shingles.of(tile["text"].combine_chunks(), similarity.shingle_words))
     bands, chunks = tile["bands"].to_numpy(), tile["chunk"].to_numpy()
-    within_chunk = tile["low_chunk"][0] == tile["high_chunk"][0]
     labels = tile["label"].combine_chunks().dictionary_encode()
     given = labels.indices.to_numpy()
     root_of = np.arange(len(labels.dictionary))
@@ -216,6 +250,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         later, groups = slice(one + 1, None), root_of[given]
         open_pairs = (groups[later] != groups[one]) & (bands[later] & bands[one] != 0)
         others = one + 1 + np.flatnonzero(open_pairs & (within_chunk | (chunks[later] != chunks[one])))
+        if len(others) > _FEW_CANDIDATES:
+            others = others[exact.at_most(one, others) >= similarity.threshold - 2 * _ROUNDING]
         if len(others):
             similar = others[exact.between(one, others) >= similarity.threshold - _ROUNDING]
             joined = groups[np.append(similar, one)]

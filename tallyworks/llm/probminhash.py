@@ -6,6 +6,7 @@ ordinary Jaccard index.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -110,6 +111,33 @@ class ExactSimilarity:
         y_up_to = (self._totals[others] - y_so_far[bounds[1:]])[partner] + y_so_far[1:]
         return run_sums(1 / (x_after / x + y_up_to / y), bounds)
 
+    def at_most(self, one: int, others: np.ndarray) -> np.ndarray:
+        """An upper bound of `between`, at a cost that does not depend on what most texts have in common.
+
+        Merging all shared shingles into one can only raise the similarity, to 1 / (1 / a + 1 / b - 1) if
+        they are the shares a and b of the two texts. Shingles that most texts hold are taken as shared.
+        """
+        is_common, common_weights, holders, weights, by_shingle = self._rare_postings
+        own = np.arange(self._bounds[one], self._bounds[one + 1])
+        own = own[~is_common[own]]
+        starts = by_shingle[self._codes[own]]
+        sizes = by_shingle[self._codes[own] + 1] - starts
+        met, n_texts = ranges(starts, sizes), len(self._totals)
+        mine = np.bincount(holders[met], np.repeat(self._weights[own], sizes), n_texts)[others] + common_weights[one]
+        theirs = (np.bincount(holders[met], weights[met], n_texts) + common_weights)[others]
+        with np.errstate(divide="ignore"):
+            return 1 / (self._totals[one] / mine + self._totals[others] / theirs - 1)
+
+    @cached_property
+    def _rare_postings(self) -> tuple[np.ndarray, ...]:
+        """Which entries are common and their weight per text; the others' texts and weights, with bounds by shingle."""
+        is_common = 2 * np.bincount(self._codes)[self._codes] > len(self._totals)
+        rare = np.flatnonzero(~is_common)
+        rare = rare[np.argsort(self._codes[rare])]
+        by_shingle = bounds_of(np.bincount(self._codes[rare], minlength=len(self._scratch)))
+        holders = np.searchsorted(self._bounds, rare, "right") - 1
+        return is_common, run_sums(self._weights * is_common, self._bounds), holders, self._weights[rare], by_shingle
+
 
 def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     """One signed 64-bit key per text and band; keys of different bands are unrelated."""

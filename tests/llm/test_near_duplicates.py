@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -54,24 +55,38 @@ def test_crowded_cells_lose_no_link(frame, words, as_if_large, chunk_texts):
     texts = [" ".join(text) for text in family]
     expected = brute_force(list(enumerate(texts)))
     assert 5 < len({label for _, label in expected}) < 60
-    assert_same_rows(near_duplicate_classes(frame(*texts), Similarity(chunk_texts=chunk_texts)), expected)
+    similarity = Similarity(chunk_texts=chunk_texts, packed_texts=chunk_texts)
+    assert_same_rows(near_duplicate_classes(frame(*texts), similarity), expected)
 
 
 def test_a_common_passage_does_not_make_texts_meet_across_chunks(spark, frame, words, monkeypatch):
     passage, twin = words(120), words(50)
     texts = [" ".join(passage + own) for own in [*(words(50) for _ in range(150)), twin, [*twin, "more"]]]
-    verify, placements = near_duplicates._verified_links, []
+    placements = []
 
-    def counting(placed, *arguments):
+    def counting(verify, placed, *arguments):
         placements.append(placed.select("id").distinct().count())
         return verify(placed, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    for name in ("_verified_links", "_links_across_chunks"):
+        monkeypatch.setattr(near_duplicates, name, partial(counting, getattr(near_duplicates, name)))
     classes = near_duplicate_classes(frame(*texts), Similarity(chunk_texts=4))
     assert_same_rows(classes, [(n, min(n, 150)) for n in range(152)])
     assert placements[0] > 100 and placements[1] <= 2
 
 
+def test_pages_of_one_template_link_where_half_their_slots_agree(frame, words):
+    pages = np.tile(np.array(words(200), object), (1_500, 1))
+    values = np.random.default_rng(4).integers(20, size=(1_500, 8))
+    pages[:, 10::25] = values.astype(str)
+    # Each slot that differs costs five of 196 shingles, so four may.
+    linked, classes = (values[:, None] == values).sum(axis=2) >= 4, np.arange(1_500)
+    for _ in range(30):
+        classes = np.where(linked, classes, 1_500).min(axis=1)
+    found = near_duplicate_classes(frame(*map(" ".join, pages)), Similarity(packed_texts=600))
+    assert_same_rows(found, enumerate(classes.tolist()))
+
+
 def test_the_threshold_itself_links(frame, words):
     first, second = words(104), words(104)
     docs = frame(*map(" ".join, [first, first[:84], second, second[:83]]))
@@ -84,6 +99,7 @@ def test_signatures_estimate_the_exact_weighted_similarity():
     shingles = Shingles.of(pa.array(texts), 1)
     expected = [probability_jaccard(weighted(texts[0], 1), weighted(text, 1)) for text in texts]
     assert ExactSimilarity(shingles).between(0, np.arange(8)) == pytest.approx(expected)
+    assert (ExactSimilarity(shingles).at_most(0, np.arange(8)) >= np.subtract(expected, 1e-12)).all()
     signatures = shingles.signatures(8_192)
     assert (signatures == signatures[0]).mean(axis=1) == pytest.approx(expected, abs=0.025)
 
