@@ -84,6 +84,7 @@ def _full_batch(spark: SparkSession) -> int:
 
 
 def _in_slices(rows: DataFrame, arrival: Column) -> DataFrame:
-    first, last = (F.lit(end).cast("double") for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+    # Null bounds would fold the slice into a constant, and so turn the join on it into a nested loop.
+    first, last = (F.lit(end or 0).cast("double") for end in rows.agg(F.min(arrival), F.max(arrival)).first())
     number = F.width_bucket(arrival, first, last, F.lit(BACKFILL_BATCHES))
     return rows.withColumn("slice", F.least(number, F.lit(BACKFILL_BATCHES)))
