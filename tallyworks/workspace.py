@@ -7,7 +7,9 @@ Only a single-machine session without that setting gets a temporary folder of it
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,8 @@ _BULKY_ROWS = {
 
 # The attribute in which a staged table carries its folder. A registry could not travel with closures.
 _STAGED_FOLDER = "_staged_folder"
+# The attribute in which a thread lists the tables that it has staged within `stage_alone`.
+_STAGED_ON_THE_WAY = "_staged_on_the_way"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,9 +83,26 @@ def stage(rows: DataFrame, bucket_by: str | None = None, bulky: bool = False) ->
     system, path = _locate(spark, folder)
     system.deleteOnExit(path)
     vars(table)[_STAGED_FOLDER] = folder
+    vars(threading.current_thread()).get(_STAGED_ON_THE_WAY, []).append(table)
     return table
 
 
+def stage_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what ``build`` returns, and then release every other table that it staged, also if it fails."""
+    thread = vars(threading.current_thread())
+    outer, own, result = thread.get(_STAGED_ON_THE_WAY), [], None
+    thread[_STAGED_ON_THE_WAY] = own
+    try:
+        result = stage(build())
+    finally:
+        del thread[_STAGED_ON_THE_WAY]
+        if outer is not None:
+            thread[_STAGED_ON_THE_WAY] = outer
+            outer.extend(table for table in own if table is result)
+        release(*(table for table in own if table is not result))
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `stage` returned and that nothing will read again; others are left alone."""
     for table in tables:
