@@ -2,9 +2,11 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
 the last return the columns of the documents that they were given, whatever further columns those
-have, and each gives an empty result for an empty table.
+have. Each reads a text of any length whole, and gives an empty result for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,13 @@ from tallyworks.llm.queries import encoded_and_decoded, labelled_log_ratios
 from tallyworks.llm.secret_scan import redact_secrets
 from tallyworks.parallel import spread
 from tallyworks.sources.tables import read_table
-from tallyworks.workspace import release, stage
+from tallyworks.workspace import release, stage_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short, repetitive or unlike those labelled as good.
 
-    Null and empty texts are too short. Each row is judged by itself, whatever its id.
+    Null and empty texts are too short. Each row is judged by its whole text, whatever its id or length.
     """
     prefer_small_batches(spark)
     return drop_low_quality(docs, labelled_log_ratios(docs, sf_dir))
@@ -31,7 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
-    Null and empty texts are copies of each other. A repeated id stays once; rows without an id all stay.
+    Null and empty texts are copies of each other, and very long ones are compared whole. A repeated id
+    stays once; rows without an id all stay.
     """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs)
@@ -40,7 +43,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay. Each row is judged by its text, whatever its id.
+    Null and empty texts stay. Each row is judged by its whole text, whatever its id or length.
     """
     prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -49,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker. All documents stay; ``n_chars`` follows where a text changes.
 
-    Null and empty texts, and repeated rows, pass through as they are.
+    Null and empty texts, and repeated rows, pass through as they are. Very long texts are scanned whole.
     """
     prefer_small_batches(spark)
     redacted = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
@@ -63,7 +66,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with digests of them and of the text that they decode to.
 
-    A null or empty text has no ids, and every input row gives one row.
+    A null or empty text has no ids, a very long one is encoded whole, and every input row gives one row.
     """
     prefer_small_batches(spark)
     return encoded_and_decoded(docs)
@@ -82,12 +85,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the ``documents`` table.
 
     Each result is written as Parquet to the shared folder and read again by the next stage, and
-    removed once that stage's own result is written. Null and empty texts leave at the first stage and
-    repeated rows at the second; an empty table gives an empty result.
+    removed with that stage's working tables once its own result is written. Null and empty texts leave
+    at the first stage and repeated rows at the second; an empty table gives an empty result.
     """
     docs = spread(read_table(spark, sf_dir, "documents"))
     for _, apply in STAGES:
-        result = stage(apply(spark, docs, sf_dir))
+        result = stage_alone(partial(apply, spark, docs, sf_dir))
         release(docs)
         docs = result
     return docs
