@@ -90,8 +90,8 @@ def judge_quality(
     ``score`` is the mean log ratio of the text's n-grams, 0 if it has none. ``base_failed`` marks texts of
     under ten words or with over a fifth of their words in repeated windows, so also null and empty ones.
     The others are ``kept`` if their score reaches ``threshold``; the default asks that the typical n-gram
-    be two thirds as likely in trusted text as in the corpus. Each row is judged by itself, so
-    repeated rows stay repeated. A column named ``output_col`` is replaced.
+    be two thirds as likely in trusted text as in the corpus. Each row is judged by its whole text,
+    however long, and repeated rows stay repeated. A column named ``output_col`` is replaced.
     """
     weights = docs.sparkSession.sparkContext.broadcast(log_ratios)
     bucket_bits = len(log_ratios).bit_length() - 1

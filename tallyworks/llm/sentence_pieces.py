@@ -17,9 +17,11 @@ def encode_pieces(
     """One row per input row: the id and the text's ``ids``, equal to the library's without begin or end ids.
 
     No piece crosses a whitespace marker, so each distinct marked word of the corpus is segmented
-    once and its ids are joined back by position. A null or empty text has no ids. Null and repeated
-    document ids are carried along as they are, and other columns are ignored. With ``round_trip``
-    the ids are also ``decoded`` again, as by `decode_pieces` but without a second Python worker per task.
+    once and its ids are joined back by position. A null or empty text has no ids, and one of any length is
+    encoded whole. Null and repeated document ids are carried along as they are, and other columns are ignored.
+
+    With ``round_trip`` the ids are also ``decoded`` again, as by `decode_pieces` but without a second Python
+    worker per task.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 

@@ -103,8 +103,9 @@ def count_tokens(
     """One row per input row: the id, ``n_pretokens`` and the ``n_tokens`` of the text's likeliest segmentation.
 
     The SentencePiece model gives the normalization and the pieces. Their log probabilities are
-    ``scores``, by default the file's own, which suits a unigram model. A null or empty text counts 0.
-    Null and repeated document ids are carried along as they are, and other columns are ignored.
+    ``scores``, by default the file's own, which suits a unigram model. A null or empty text counts 0, and
+    one of any length is counted whole. Null and repeated document ids are carried along as they are, and other
+    columns are ignored.
     """
     model = PieceModel(model_path)
     spaced = {piece.replace(MARKER, " "): score for piece, score in (scores or model.scores()).items()}

@@ -1,7 +1,9 @@
 """Results can be computed again after all shuffle output is lost, as when executors die."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+import corpus_pipeline
 from tallyworks.llm import queries
 from tests.support.compare import assert_same_rows
 
@@ -14,14 +16,32 @@ from tests.support.compare import assert_same_rows
         queries.language_model_scores,
         queries.contamination_report,
         queries.sentence_piece_round_trip,
+        queries.quality_report,
+        queries.unigram_token_counts,
     ],
 )
 def test_lost_shuffle_output_is_rebuilt_with_the_same_rows(spark, sample_tables, as_if_large, query):
     result = query(spark, sample_tables.path)
     before = result.collect()
-    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnHost(_own_host(spark))
+    lose_shuffle_output(spark)
     assert_same_rows(result.collect(), before)
 
 
-def _own_host(spark):
-    return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+@pytest.mark.parametrize(
+    "query", [queries.packed_token_export, queries.benchmark_search, queries.embedding_classes, corpus_pipeline.run]
+)
+def test_shuffle_output_lost_before_every_write_changes_no_row(spark, sample_tables, as_if_large, monkeypatch, query):
+    """These queries return written tables, so the loss has to come while they run."""
+
+    def after_a_loss(write):
+        return lambda *arguments, **options: lose_shuffle_output(spark) or write(*arguments, **options)
+
+    undisturbed = query(spark, sample_tables.path).collect()
+    for name in ("parquet", "text", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, after_a_loss(getattr(DataFrameWriter, name)))
+    assert_same_rows(query(spark, sample_tables.path).collect(), undisturbed)
+
+
+def lose_shuffle_output(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
