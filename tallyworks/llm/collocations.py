@@ -8,15 +8,12 @@ This is SETM (Houtsma and Swami, "Set-Oriented Mining for Association Rules in R
 3. A semi-join keeps the occurrences of the frequent groups.
 4. A merge join of what is left with itself, on piece and next position, gives the next length.
 
-A row per occurrence would shuffle many times the corpus, and common words would crowd single tasks.
-The relations are therefore stored in dictionary-encoded shards that never move. Only a shard's distinct
-phrases travel, with their counts, to buckets of bounded size, and only the frequent ones come back.
+Frequent words get ids, and longer phrases are made of those, so only single words travel as text.
+Phrases are spelt out once they have proved frequent. `occurrences` holds the relations.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import bounds_of, in_shards, lists_of, whole_text
-from tallyworks.llm.packing import blob_values, blobs_between, pack, run_bounds, unpack
+from tallyworks.llm.occurrences import SHARDS, FrequentGroups, Occurrences, distinct_pairs, stage_relation
 from tallyworks.llm.words import Words, is_one_of, utf8_bytes
-from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.lookup import Lookup, lookup_join
 from tallyworks.operators.ordered import running_count, scan
-from tallyworks.parallel import deal_by, shuffle_partitions, spread_by
 from tallyworks.workspace import release, stage
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -38,67 +34,10 @@ WORD_ENDS = b" \t"
 UNKNOWN_LANGUAGE = "und"
 
 SHARD_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
 
-_SHARDS = "shard long, gaps binary, numbers binary, phrases string, counts binary, n_bytes long"
-_TALLIES = "bucket long, shard long, phrases string, counts binary"
-_FREQUENT = "shard long, phrase string, count long"
-_COUNT = np.dtype("<u4")
-_HASHED_AT_ONCE = 1 << 16
-
-
-@dataclass(frozen=True)
-class Occurrences:
-    """A shard of a relation: phrase ``phrases[numbers[i]]`` starts at ``slots[i]``, and the slots ascend.
-
-    A slot stands for both piece and position: words take consecutive slots, and one stays empty
-    between pieces. A phrase is its language in hexadecimal and its words, joined by spaces.
-    """
-
-    slots: np.ndarray
-    numbers: np.ndarray
-    phrases: pa.Array
-
-    @classmethod
-    def joining(cls, slots: np.ndarray, heads: pa.DictionaryArray, words: pa.DictionaryArray) -> Self:
-        """At each slot, the phrase that is made of a head and one more word."""
-        pairs = pa.array(heads.indices.to_numpy().astype(np.int64) << 32 | words.indices.to_numpy()).dictionary_encode()
-        head, word = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
-        phrases = pc.binary_join_element_wise(heads.dictionary.take(head), words.dictionary.take(word), " ")
-        return cls(slots, pairs.indices.to_numpy(), phrases)
-
-    @classmethod
-    def from_row(cls, shard: pa.Table) -> Self:
-        """The inverse of `to_row`."""
-        gaps, numbers = (unpack(shard[name][0]) for name in ("gaps", "numbers"))
-        return cls(np.cumsum(gaps, dtype=np.int64), numbers, _lines(shard["phrases"]))
-
-    def to_row(self, shard: int) -> pa.RecordBatch:
-        """The shard as one row, in which its phrases are counted already."""
-        phrases = pc.binary_join(lists_of(self.phrases, bounds_of([len(self.phrases)])), "\n")
-        return pa.record_batch(
-            {
-                "shard": [shard],
-                "gaps": [pack(np.diff(self.slots, prepend=0))],
-                "numbers": [pack(self.numbers)],
-                "phrases": phrases,
-                "counts": [pack(np.bincount(self.numbers))],
-                "n_bytes": [self.phrases.nbytes],
-            }
-        )
-
-    def among(self, frequent: pa.Array) -> Self:
-        """The semi-join with a set of phrases."""
-        numbers = pc.index_in(self.phrases, frequent).fill_null(-1).to_numpy()[self.numbers]
-        return type(self)(self.slots[numbers >= 0], numbers[numbers >= 0], frequent)
-
-    def extended(self) -> Self:
-        """The merge join with itself on the next slot; being sorted, a row can only match the row after it."""
-        matched = np.flatnonzero(np.diff(self.slots) == 1)
-        last_words = pc.list_element(pc.split_pattern(self.phrases, " ", max_splits=1, reverse=True), 1)
-        heads = pa.DictionaryArray.from_arrays(self.numbers[matched], self.phrases)
-        words = pa.DictionaryArray.from_arrays(self.numbers[matched + 1], last_words)
-        return self.joining(self.slots[matched], heads, words)
+_WEAKEST_CUT = """inline(array(array_min(transform(sequence(1, n_words - 1), cut -> named_struct(
+    'score', (2000000BD * a) div (CAST(counts[cut] AS decimal(20)) + counts[cut - n_words]),
+    'cut', cut, 'l', counts[cut], 'r', counts[cut - n_words])))))"""
 
 
 def frequent_phrases(
@@ -117,18 +56,16 @@ def frequent_phrases(
     language = F.make_valid_utf8(F.col(lang_col).cast("string")) if lang_col else F.lit(None)
     language = F.hex(F.coalesce(language, F.lit(UNKNOWN_LANGUAGE)))
     relation = _word_relation(docs.select(language.alias("lang"), whole_text(text_col).alias("text")))
-    sizes = Lookup(relation.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n")), ["lang"])
-    levels = [_frequent_groups(relation, min_count)]
+    sizes = Lookup(relation.select(F.inline("languages")).groupBy("lang").agg(F.sum("n").alias("n")), ["lang"])
+    levels = [FrequentGroups(relation, min_count)]
     while len(levels) < max_words:
-        shorter, relation = relation, _next_relation(relation, levels[-1])
+        shorter, relation = relation, levels[-1].next_relation()
         release(shorter)
-        levels.append(_frequent_groups(relation, min_count))
+        levels.append(FrequentGroups(relation, min_count, levels[0].id_bytes))
 
-    counted = reduce(DataFrame.union, levels).where("count IS NOT NULL")
-    parts = F.split("phrase", " ", 2)
-    named = sizes.join(counted.select(parts[0].alias("lang"), parts[1].alias("phrase"), "count"))
-    result = stage(named.withColumns({"lang": F.unhex("lang").cast("string"), "n_words": F.size(_words())}))
-    release(relation, *levels)
+    described = {"lang": F.unhex("lang").cast("string"), "n_words": F.size(_words())}
+    result = stage(sizes.join(_spelt_out(*levels)).withColumns(described))
+    release(relation, *(level.table for level in levels))
     return result
 
 
@@ -145,19 +82,19 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, covered_percent: int
     around = candidates.select("lang", F.explode(_inner_phrases()).alias("phrase"), "a")
     around = around.groupBy(*keys).agg(F.max("a").alias("longer"))
     is_covered = F.expr(f"100BD * longer >= {int(covered_percent)}BD * a")
-    standing = candidates.join(around, keys, "left").where(~F.coalesce(is_covered, F.lit(False)))
-
-    cuts = standing.withColumn("cut", F.expr("explode(sequence(1, n_words - 1))"))
-    counts = Lookup(phrases.selectExpr("lang", "phrase AS part", "count"), ["lang", "part"])
-    for side, n_words in (("l", "cut"), ("r", "cut - n_words")):
-        with_part = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {n_words})"))
-        cuts = counts.join(with_part).withColumnRenamed("count", side)
-    score = F.expr("(2000000BD * a) div (CAST(l AS decimal(20)) + r)")
-    weakest = cuts.groupBy(*keys, "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
-
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    ranked = scan(weakest.select(*keys, "a", "n", "weakest.*"), ["lang"], order, rank=running_count())
-    return stage(ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    standing = stage(candidates.join(around, keys, "left").where(~F.coalesce(is_covered, F.lit(False))).drop("longer"))
+
+    # A part is so many words from the front of its phrase, or if negative from the back.
+    sides = standing.withColumn("side", F.expr("explode(array_remove(sequence(1 - n_words, n_words - 1), 0))"))
+    parts = sides.withColumn("part", F.expr("substring_index(phrase, ' ', side)"))
+    parts = lookup_join(parts, phrases.selectExpr("lang", "phrase AS part", "count"), ["lang", "part"])
+    by_side = F.map_from_entries(F.collect_list(F.struct("side", "count"))).alias("counts")
+    weakest = parts.groupBy(*keys, "a", "n", "n_words").agg(by_side).selectExpr(*keys, "a", "n", _WEAKEST_CUT)
+
+    ranked = scan(weakest, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], rank=running_count())
+    result = stage(ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    release(standing)
+    return result
 
 
 def _words() -> Column:
@@ -176,7 +113,7 @@ def _inner_phrases() -> Column:
 
 
 def _word_relation(texts: DataFrame) -> DataFrame:
-    """The occurrences of single words. Each shard also has the ``sizes`` of its languages, in words."""
+    """The occurrences of single words. Each shard also has the sizes of its ``languages``, in words."""
     shard_bytes = SHARD_BYTES
 
     def cut_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,14 +122,20 @@ def _word_relation(texts: DataFrame) -> DataFrame:
             languages, words = (pa.chunked_array(column).combine_chunks() for column in (languages, words))
             if len(words):
                 slots = np.cumsum(np.concatenate(gaps), dtype=np.int64)
-                row = Occurrences.joining(slots, languages, words.dictionary_encode()).to_row(shard)
+                row = _word_occurrences(slots, languages, words.dictionary_encode()).to_row(shard)
                 n_words = np.bincount(languages.indices.to_numpy(), minlength=len(languages.dictionary))
                 sizes = pa.StructArray.from_arrays([languages.dictionary, n_words], ["lang", "n"])
-                yield row.append_column("sizes", lists_of(sizes, bounds_of([len(sizes)])))
+                yield row.append_column("languages", lists_of(sizes, bounds_of([len(sizes)])))
             pa.default_memory_pool().release_unused()
 
-    schema = f"{_SHARDS}, sizes array<struct<lang: string, n: long>>"
-    return stage(texts.mapInArrow(cut_shards, schema), bucket_by="shard", bulky=True)
+    return stage_relation(texts.mapInArrow(cut_shards, f"{SHARDS}, languages array<struct<lang: string, n: long>>"))
+
+
+def _word_occurrences(slots: np.ndarray, languages: pa.DictionaryArray, words: pa.DictionaryArray) -> Occurrences:
+    """A word's key is its language in hexadecimal, a space and its text."""
+    numbers, pairs = distinct_pairs(languages.indices.to_numpy(), words.indices.to_numpy())
+    keys = pc.binary_join_element_wise(languages.dictionary.take(pairs[:, 0]), words.dictionary.take(pairs[:, 1]), " ")
+    return Occurrences(slots, numbers, keys.cast(pa.binary()))
 
 
 def _placed_words(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, pa.Array]:
@@ -205,65 +148,15 @@ def _placed_words(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray
     return gaps, texts["lang"].dictionary_encode().take(pieces.owners()[piece]), words.tokens
 
 
-def _frequent_groups(relation: DataFrame, min_count: int) -> DataFrame:
-    """A row for every shard of every frequent phrase; one row of each phrase has its total ``count``."""
-    n_bytes = relation.agg(F.sum("n_bytes")).first()[0] or 0
-    n_buckets = max(shuffle_partitions(relation.sparkSession), n_bytes // BUCKET_BYTES)
-
-    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                yield _tallies(batch[at : at + 1], n_buckets)
-
-    def count_groups(tallies: pa.Table) -> pa.Table:
-        counts, by_shard = blob_values(tallies["counts"], _COUNT)
-        groups = _lines(tallies["phrases"]).dictionary_encode()
-        numbers, totals = groups.indices.to_numpy(), np.zeros(len(groups.dictionary), np.int64)
-        np.add.at(totals, numbers, counts.astype(np.int64))
-        kept = np.flatnonzero(totals[numbers] >= min_count)
-        is_repeat = np.ones(len(kept), bool)
-        is_repeat[np.unique(numbers[kept], return_index=True)[1]] = False
-        return pa.table(
-            {
-                "shard": tallies["shard"].take(np.searchsorted(by_shard, kept, "right") - 1),
-                "phrase": groups.dictionary.take(numbers[kept]),
-                "count": pa.array(totals[numbers[kept]], mask=is_repeat),
-            }
-        )
-
-    tallies = relation.select("shard", "phrases", "counts").mapInArrow(deal_out, _TALLIES)
-    return stage(deal_by(tallies, "bucket").groupBy("bucket").applyInArrow(count_groups, _FREQUENT))
-
-
-def _tallies(shard: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
-    """A shard's distinct phrases and their counts, in one row for each bucket that gets any."""
-    phrases, counts = _lines(shard["phrases"]), unpack(shard["counts"][0]).astype(_COUNT)
-    parts = (phrases[start : start + _HASHED_AT_ONCE] for start in range(0, len(phrases), _HASHED_AT_ONCE))
-    hashes = np.concatenate([Words(part, bounds_of([len(part)])).hashes() for part in parts])
-    buckets = (hashes % np.uint64(n_buckets)).astype(np.int64)
-    order = np.argsort(buckets)
-    bounds = run_bounds(buckets[order])
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[bounds[:-1]]],
-            "shard": np.full(len(bounds) - 1, shard["shard"][0].as_py()),
-            "phrases": pc.binary_join(lists_of(phrases.take(order), bounds), "\n"),
-            "counts": blobs_between(counts[order], bounds),
-        }
-    )
-
-
-def _next_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrences one word longer whose two shorter parts are both frequent."""
-
-    def extend(shard: pa.Table, groups: pa.Table) -> pa.Table:
-        longer = Occurrences.from_row(shard).among(groups["phrase"].combine_chunks()).extended()
-        return pa.table(longer.to_row(shard["shard"][0].as_py()) if len(longer.slots) else {})
-
-    shards = relation.select("shard", "gaps", "numbers", "phrases").groupBy("shard")
-    groups = spread_by(frequent.select("shard", "phrase"), "shard").groupBy("shard")
-    return stage(shards.cogroup(groups).applyInArrow(extend, _SHARDS), bucket_by="shard", bulky=True)
-
-
-def _lines(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return pc.split_pattern(pa.chunked_array(texts).combine_chunks(), "\n").flatten()
+def _spelt_out(words: FrequentGroups, *longer: FrequentGroups) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of the groups of all lengths."""
+    key, size = F.split(F.col("key").cast("string"), " ", 2), words.id_bytes
+    single = words.counts().select("id", key[0].alias("lang"), key[1].alias("phrase"), "count")
+    if not longer:
+        return single.drop("id")
+    groups = reduce(DataFrame.union, (level.counts().drop("id") for level in longer))
+    places = groups.withColumn("start", F.expr(f"explode(sequence(1, length(key), {size}))"))
+    places = places.withColumn("id", F.expr(f"bigint(conv(hex(substring(key, start, {size})), 16, 10))"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "phrase")))["phrase"]
+    spelt = lookup_join(places, single.drop("count"), ["id"]).groupBy("key", "lang", "count")
+    return single.drop("id").unionByName(spelt.agg(F.array_join(in_order, " ").alias("phrase")).drop("key"))

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tallyworks.llm import collocations
+from tallyworks.llm import collocations, occurrences
 from tallyworks.llm.collocations import frequent_phrases, rank_collocations
 from tallyworks.llm.queries import top_collocations
 from tallyworks.plain_sql import plain_sql
@@ -40,7 +40,7 @@ def test_the_ranking_equals_plain_sql(spark, corpus):
 
 def test_many_shards_and_buckets_without_broadcasts(spark, tables, monkeypatch, as_if_large):
     monkeypatch.setattr(collocations, "SHARD_BYTES", 30_000)
-    monkeypatch.setattr(collocations, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(occurrences, "BUCKET_BYTES", 20_000)
     draw = random.Random(5)
     texts = [chatter(draw, draw.randint(0, 120)) for _ in range(1000)] + [chatter(draw, 40)] * 500
     write_corpus(tables, [{"text": text, "lang": draw.choice(["en", "en", "und", None])} for text in texts], [], [])
