@@ -6,7 +6,8 @@ documents with equal m, and a term's postings within a stratum are grouped into
 highest first. A run needs its impact only once, and the first run bounds the whole stratum.
 
 Strata are cut into blocks of few documents, which keeps their bounds tight and lets any number of
-documents have the same length. A segment holds the blocks of some megabytes of text.
+documents have the same length. A segment holds the blocks of some megabytes of text, and every task
+gets a range of lengths with an equal share of the bytes.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import bounds_of, in_shards, over_texts, ranges, run_sums, whole_text
@@ -33,8 +34,13 @@ LENGTH_WEIGHT = 75
 SATURATION = 8
 
 SEGMENT_BYTES = 8 << 20
+TASK_BYTES = 16 * SEGMENT_BYTES
 BLOCK_DOCUMENTS = 128
 
+# The lengths of a band differ by under 2 percent, and any corpus has fewer than 1,400 bands.
+_BAND = "int(64 * ln(length + 1))"
+_ROW_BYTES = 64
+
 # ``size`` documents of a block in which a term occurs ``tf`` times each.
 RUN = np.dtype([("block", "<u2"), ("size", "u1"), ("tf", "<u4")])
 
@@ -70,10 +76,10 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     A text longer than a segment is indexed whole. Repeated rows and rows without an id are documents
     like any other, further columns are ignored, and an empty table gives an empty index.
     """
-    n_partitions = shuffle_partitions(docs.sparkSession)
     length = over_texts(_count_terms, "long", text_col).alias("length")
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"), length)
-    n_documents, n_terms = texts.agg(F.expr("count_if(length > 0)"), F.sum("length")).first()
+    n_documents, n_terms, band_bytes = _measure(texts)
+    n_partitions = max(shuffle_partitions(docs.sparkSession), int(band_bytes.sum() // TASK_BYTES))
     segment_bytes = SEGMENT_BYTES
 
     def normaliser(length: int) -> int:
@@ -94,8 +100,24 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
     schema = f"""segment long, term string, df long, runs binary, places binary, directory struct<
         ids: array<{texts.schema["id"].dataType.simpleString()}>, sizes: array<long>, normalisers: array<long>>"""
-    by_length = texts.repartitionByRange(n_partitions, "length", "id").sortWithinPartitions("length", "id")
-    return LexicalIndex(stage(by_length.mapInArrow(invert, schema)), n_documents)
+    dealt = texts.repartitionById(n_partitions, _partition_by_length(band_bytes, n_partitions))
+    return LexicalIndex(stage(dealt.sortWithinPartitions("length", "id").mapInArrow(invert, schema)), n_documents)
+
+
+def _measure(texts: DataFrame) -> tuple[int, int, np.ndarray]:
+    """The number of documents that have terms, the number of all terms, and the bytes of each band of lengths."""
+    totals = F.expr("count_if(length > 0)"), F.sum("length"), F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)
+    by_band = texts.groupBy(F.expr(_BAND)).agg(*totals).toArrow()
+    bands, n_documents, n_terms, n_bytes = (column.to_numpy() for column in by_band.columns)
+    return int(n_documents.sum()), int(n_terms.sum()), np.bincount(bands, n_bytes)
+
+
+def _partition_by_length(band_bytes: np.ndarray, n_partitions: int) -> Column:
+    """Bands take consecutive partitions in proportion to their bytes, and a hash scatters the texts of a band."""
+    starts = bounds_of(band_bytes) / max(band_bytes.sum(), 1) * n_partitions
+    edges, band = F.expr(f"array({', '.join(f'{start}D' for start in starts.tolist())})"), F.expr(_BAND)
+    share = F.pmod(F.xxhash64("id", "text"), 1 << 30) / (1 << 30)
+    return (edges[band] + share * (edges[band + 1] - edges[band])).cast("int")
 
 
 def _count_terms(texts: pa.Array) -> pa.Array:

@@ -60,6 +60,13 @@ def test_postings_are_stratified_and_bounds_spare_most_blocks(frame, configure):
     assert segment.n_visits < len(directory["sizes"]) / 10
 
 
+def test_long_texts_and_a_crowd_of_one_length_are_shared_evenly_between_tasks(frame):
+    texts = ["short text"] * 1_500 + ["copy " * 200] * 800 + ["long " * (2_000 + number) for number in range(200)]
+    directories = build_index(frame(*texts)).table.where("term IS NULL").select("directory.ids").collect()
+    loads = [sum(len(texts[number]) for number in row.ids) for row in directories]
+    assert len(loads) == 4 and max(loads) < 1.2 * sum(loads) / 4
+
+
 def test_at_least_one_document_must_be_asked_for(frame):
     with pytest.raises(ValueError):
         search(None, frame("a"), k=0)
