@@ -1,8 +1,9 @@
 """The scaled forward-backward recursions of a hidden Markov model (Rabiner 1989), on many sequences at once.
 
-Sequences are ranges of one flat array of symbols. They are cut into blocks that advance together,
-longest first, so that each step is one matrix product over the blocks that have not ended yet. Nothing
-is lost at a cut: each block's transfer matrix carries the beliefs across it, forwards and backwards.
+Sequences are ranges of one flat array of symbols. They advance together, longest first, so that each
+step is one matrix product over those that have not ended yet. Those that would go on almost alone are cut
+into blocks. Nothing is lost at a cut: each block's transfer matrix carries the beliefs across it, forwards
+and backwards. That costs several times the recursions themselves, so sequences of like length go best together.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,10 @@ _INITIAL_PERSISTENCE = 0.8
 # The weight, in observations, with which every state leans towards the overall frequencies.
 _PRIOR_COUNT = 50.0
 
-_TRAINING_BLOCK = 128
-# Scoring keeps no steps and takes many sequences at once, so only very long ones are worth cutting.
-_SCORING_BLOCK = 2_048
+_BLOCK = 128
+# The fixed cost of a step, as the number of symbols whose transfer matrices take as long.
+_TRAINING_STEP_COST = 48
+_SCORING_STEP_COST = 16
 # Transfer matrices are rescaled after so many symbols, long before they could underflow.
 _RESCALE_EVERY = 8
 
@@ -70,7 +72,7 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        blocks = self._blocks(symbols, starts, lengths, _SCORING_BLOCK)
+        blocks = self._blocks(symbols, starts, lengths, _SCORING_STEP_COST)
         totals = np.zeros(len(blocks.starts))
         for _, _, _, scale in self._forward(symbols, blocks):
             totals[: len(scale)] += np.log10(scale[:, 0])
@@ -78,31 +80,37 @@ class HiddenMarkovModel:
 
     def expected_counts(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step for whole, non-empty sequences, in the layout of `counts_shape`."""
-        blocks = self._blocks(symbols, starts, lengths, _TRAINING_BLOCK)
+        blocks = self._blocks(symbols, starts, lengths, _TRAINING_STEP_COST)
         steps = list(self._forward(symbols, blocks))
-        n_states = len(self.start)
+        n_states, reverse = len(self.start), self.transition.T.copy()
         moves, later = np.zeros((n_states, n_states)), np.zeros((0, n_states))
         for _, emitted, belief, scale in reversed(steps):
-            ending = slice(len(later), len(belief))
-            last, ahead = belief[ending], blocks.ahead[ending]
-            beyond = ahead / (last @ self.transition * ahead).sum(axis=1, keepdims=True)
-            moves += belief[: len(later)].T @ later + (last.T * blocks.goes_on[ending]) @ beyond
-            backward = np.concatenate([later, beyond]) @ self.transition.T
+            moves += belief[: len(later)].T @ later
+            if len(later) < len(belief):
+                ending = slice(len(later), len(belief))
+                last, ahead = belief[ending], blocks.ahead[ending]
+                beyond = ahead / (last @ self.transition * ahead).sum(axis=1, keepdims=True)
+                moves += (last.T * blocks.goes_on[ending]) @ beyond
+                later = np.concatenate([later, beyond])
+            backward = later @ reverse
             belief *= backward
             emitted *= backward
             later = np.divide(emitted, scale, out=emitted)
 
-        seen = np.concatenate([step[0] for step in steps])
+        seen = np.concatenate([step[0] for step in steps], dtype=np.intp)
         posteriors = np.concatenate([step[2].T for step in steps], axis=1, out=np.empty((n_states, len(seen))))
         emissions = [np.bincount(seen, weights, len(self.emission)) for weights in posteriors]
         first_states = steps[0][2][blocks.numbers == 0].sum(axis=0)
         return np.vstack([first_states, moves * self.transition, np.transpose(emissions)])
 
-    def _blocks(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> _Blocks:
-        n_blocks = -(-lengths // size)
+    def _blocks(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step_cost: int) -> _Blocks:
+        longest = _longest_uncut(lengths, step_cost)
+        sizes = np.where(lengths > longest, _BLOCK, longest)
+        n_blocks = -(-lengths // sizes)
         owners = np.repeat(np.arange(len(lengths)), n_blocks)
         numbers = np.arange(len(owners)) - (np.cumsum(n_blocks) - n_blocks)[owners]
-        starts, lengths = starts[owners] + size * numbers, np.minimum(lengths[owners] - size * numbers, size)
+        skipped = sizes[owners] * numbers
+        starts, lengths = starts[owners] + skipped, np.minimum(lengths[owners] - skipped, sizes[owners])
         order, goes_on = np.argsort(-lengths, kind="stable"), numbers + 1 < n_blocks[owners]
 
         cut = order[n_blocks[owners[order]] > 1]
@@ -140,6 +148,13 @@ class HiddenMarkovModel:
             yield seen, emitted, belief, scale
 
 
+def _longest_uncut(lengths: np.ndarray, step_cost: int) -> int:
+    """The number of steps at which they, and the transfer matrices of all longer sequences, cost least."""
+    descending = -np.sort(-lengths[lengths > _BLOCK].astype(np.int64))
+    n_steps, n_cut_symbols = np.append(descending, _BLOCK), np.append(0, np.cumsum(descending))
+    return int(n_steps[np.argmin(step_cost * n_steps + n_cut_symbols)])
+
+
 def _in_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The first symbol of all blocks, then the second of those that have one, and so on."""
     n_alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))

@@ -159,7 +159,7 @@ def _common_words(vocabulary: DataFrame, min_count: float, max_own: int, ending_
 def _fitted_states(
     texts: DataFrame, common: CommonWords, states: HiddenMarkovModel, n_passes: int
 ) -> HiddenMarkovModel:
-    """Baum-Welch iterations over the texts' symbols, which are worked out once and written down."""
+    """Baum-Welch iterations over the texts' symbols, which are worked out once and written down by length."""
     context = texts.sparkSession.sparkContext
     own = np.arange(common.n_own)
     alphabet = context.broadcast(replace(common, words=common.words.take(own), counts=common.counts[own]))
@@ -172,7 +172,8 @@ def _fitted_states(
         symbols, bounds = blob_values(batch["text"], _SYMBOL)
         return current.value.expected_counts(symbols, bounds[:-1], np.diff(bounds)).ravel()
 
-    sequences = stage(texts.select(over_texts(to_symbols, "binary", "text").alias("text")))
+    encoded = texts.select(over_texts(to_symbols, "binary", "text").alias("text"))
+    sequences = stage(encoded.sortWithinPartitions(F.octet_length("text")))
     for _ in range(n_passes):
         shared = context.broadcast(states)
         counts = summed_counts(sequences, functools.partial(expected_counts, shared), math.prod(states.counts_shape))

@@ -95,11 +95,12 @@ def test_the_recursions_equal_sums_over_all_paths():
     assert model.expected_counts(*arguments) == pytest.approx(counts)
 
 
-def test_long_sequences_equal_a_plain_forward_backward_over_each_as_a_whole():
+@pytest.mark.parametrize("like_lengths", [(), range(280, 340)])
+def test_long_sequences_equal_a_plain_forward_backward_over_each_as_a_whole(like_lengths):
     draw = np.random.default_rng(1)
     # States that last long and emit much alike make every block depend on those far away.
     model = HiddenMarkovModel(draw.dirichlet([1] * 3), 0.997 * np.eye(3) + 0.001, draw.dirichlet([300] * 4, 3).T)
-    sequences = [draw.integers(4, size=length) for length in (129, 1, 5_000, 128, 256, 700)]
+    sequences = [draw.integers(4, size=length) for length in (129, 1, 5_000, 128, 256, 700, *like_lengths)]
     likelihoods, counts = [], np.zeros(model.counts_shape)
     for symbols in sequences:
         beliefs, scales, backward = [], [], np.ones(3)
@@ -120,3 +121,16 @@ def test_long_sequences_equal_a_plain_forward_backward_over_each_as_a_whole():
     arguments = np.concatenate(sequences), np.cumsum(lengths) - lengths, lengths
     assert model.log10_likelihoods(*arguments) == pytest.approx(likelihoods, rel=1e-11)
     assert model.expected_counts(*arguments) == pytest.approx(counts, rel=1e-9)
+
+
+def test_only_sequences_that_would_go_on_alone_need_transfer_matrices(monkeypatch):
+    cut, transfers = [], HiddenMarkovModel._transfers
+
+    def counting(model, symbols, starts, lengths):
+        cut.append(lengths.sum())
+        return transfers(model, symbols, starts, lengths)
+
+    monkeypatch.setattr(HiddenMarkovModel, "_transfers", counting)
+    model, lengths = HiddenMarkovModel.initial(np.full(4, 0.25), 3, 0), np.array([*[500] * 200, 20_000])
+    model.expected_counts(np.zeros(lengths.sum(), int), np.cumsum(lengths) - lengths, lengths)
+    assert cut == [20_000]
