@@ -2,7 +2,8 @@
 
 This is overlap-add. Each distribution is cut into blocks of consecutive numbers, and only occupied blocks
 exist, so a far outlier costs one block. Two blocks are convolved by FFT, and a shuffle adds up the results
-where they overlap. Counts stay exact: they are transformed in digits so small that rounding cannot reach a half.
+where they overlap. Where both sides have long, well-filled spans of blocks, not even the blocks are paired:
+`spectra` convolves such spans as a whole. Counts stay exact either way.
 """
 
 from dataclasses import replace
@@ -10,41 +11,50 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyworks.operators.blocks import cogroup_in_blocks
 from tallyworks.operators.distribution import Distribution
+from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.spectra import Layers, convolve_spans, describe_spans
+from tallyworks.parallel import run_together
+from tallyworks.workspace import checkpoint
 
 BLOCK_BITS = 18
+# A span has up to 1,024 blocks, and so 268 million consecutive numbers.
+SPAN_BITS = 10
 
-# Two blocks of such digits have products of at most 2^42, which leaves the FFT ten bits for its rounding.
-_DIGIT_BITS = 12
+# A span is transformed as a whole once it would otherwise make this many pairs for each block of its extent.
+_MIN_PAIRS_PER_BLOCK = 8
 
 
 def sum_of(first: Distribution, second: Distribution, block_bits: int = BLOCK_BITS) -> Distribution:
     """Key by key, the distribution of the sum of one draw from each; keys that either lacks have none.
 
     It has a row for every possible sum and no other, weighing the summed products of the weights. That is
-    exact if both have counts. Other weights are right to about 1e-15 of the largest that two blocks give.
+    exact if both have counts. Other weights are right to about 1e-15 of the largest that two spans give.
     Values on a finer lattice, such as cents, must be given as whole numbers of its steps.
     """
     sides = first.table, second.table
     if not all(isinstance(side.schema["x"].dataType, IntegralType) for side in sides):
         raise ValueError("only whole numbers can be convolved")
     if block_bits > BLOCK_BITS:
-        raise ValueError(f"counts are exact only in blocks of up to {BLOCK_BITS} bits")
+        raise ValueError(f"a block is one row, and so has at most {BLOCK_BITS} bits")
     weight = "long" if all(isinstance(side.schema["w"].dataType, IntegralType) for side in sides) else "double"
-    left, right = (_blocks(side, first.keys, weight, block_bits) for side in sides)
 
-    def convolve(left_blocks: pa.Table, right_blocks: pa.Table) -> pa.Table:
-        pairs = product(map(_entries, left_blocks["entries"]), map(_entries, right_blocks["entries"]))
-        x, w = map(np.concatenate, zip(*(convolve_blocks(*one, *other) for one, other in pairs)))
-        return pa.table({"key": left_blocks["key"].take(np.zeros(len(x), np.int8)), "x": x, "w": w})
+    def cut(side: DataFrame) -> tuple[DataFrame, Lookup]:
+        blocks = checkpoint(_blocks(side, first.keys, weight, block_bits))
+        return blocks, Lookup(describe_spans(blocks).where(_is_well_filled(block_bits)), ["key", "span"])
 
-    schema = left.select("key", F.inline("entries")).schema.toNullable()
-    parts = cogroup_in_blocks(left, right, "key", convolve, schema, max_left=1, max_right=1)
+    (left, left_spans), (right, right_spans) = run_together(first.table.sparkSession, cut, sides)
+    if left_spans.n_rows and right_spans.n_rows:
+        parts = convolve_spans([left, right], [left_spans.table, right_spans.table], block_bits)
+        parts = parts.union(_block_by_block(left_spans.join(left, "left_anti"), right))
+        parts = parts.union(_block_by_block(left_spans.join(left, "left_semi"), right_spans.join(right, "left_anti")))
+    else:
+        parts = _block_by_block(left, right)
     keyed = parts.select(*(F.col("key")[name].alias(name) for name in first.keys), "x", "w")
     return Distribution.of(keyed, first.keys, F.col("x"), F.col("w"))
 
@@ -58,46 +68,52 @@ def convolve_blocks(
     x: np.ndarray, w: np.ndarray, other_x: np.ndarray, other_w: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The possible sums of two ascending lists of values, and their weights; a sum may be listed more than once."""
-    has_counts = w.dtype.kind == "i"
+    layers = Layers(len(x) * len(other_x), w.min().item() * other_w.min().item())
     extremes = [int(x[end]) + int(other_x[end]) for end in (0, -1)]
-    heaviest = np.linalg.norm(w.astype(float)) * np.linalg.norm(other_w.astype(float)) if has_counts else 0
+    heaviest = np.linalg.norm(w.astype(float)) * np.linalg.norm(other_w.astype(float)) if layers.has_counts else 0
     if max(*map(abs, extremes), heaviest) >= 2**63:
         raise OverflowError("a sum or its count may not fit 64 bits")
 
     size = extremes[1] - extremes[0] + 1
     # So few values that their pairs are fewer than the points of the transform.
-    if len(x) * len(other_x) <= size:
+    if layers.n_pairs <= size:
         return np.add.outer(x, other_x).ravel(), np.outer(w, other_w).ravel()
 
-    n_points = 1 << size.bit_length()
+    def spectrum(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return layers.spectrum(values - values[0], weights, weights.max().item(), 1 << size.bit_length())
 
-    def spectrum(values: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
-        return np.fft.rfft(np.bincount(values - values[0], weights), n_points)
-
-    def combined(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.fft.irfft(one * other, n_points)[:size]
-
-    def by_digit(values: np.ndarray, counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        shifts = range(0, int(counts.max()).bit_length(), _DIGIT_BITS)
-        return [(shift, spectrum(values, counts >> shift & (1 << _DIGIT_BITS) - 1)) for shift in shifts]
-
-    if has_counts:
-        digits = product(by_digit(x, w), by_digit(other_x, other_w))
-        weights = sum(np.rint(combined(a, b)).astype(np.int64) << (up + further) for (up, a), (further, b) in digits)
-        possible = np.flatnonzero(weights)
-    else:
-        weights = np.maximum(combined(spectrum(x, w), spectrum(other_x, other_w)), w.min() * other_w.min())
-        possible = np.flatnonzero(combined(spectrum(x, None), spectrum(other_x, None)) > 0.5)
-    return possible + extremes[0], weights[possible]
+    places, weights = layers.weights(layers.multiplied(spectrum(x, w), spectrum(other_x, other_w)))
+    return places + extremes[0], weights
 
 
 def _blocks(table: DataFrame, keys: list[str], weight: str, block_bits: int) -> DataFrame:
-    """The ``entries`` of each occupied block. One struct stands for the keys, so that null keys meet too."""
+    """The ``entries`` of each occupied ``block``. One struct stands for the keys, so that null keys meet too."""
     key = F.struct(*keys) if keys else F.lit(0)
     entry = F.struct(F.col("x").cast("long").alias("x"), F.col("w").cast(weight).alias("w"))
     placed = table.where("w > 0").select(key.alias("key"), entry.alias("entry"))
-    blocks = placed.groupBy("key", F.shiftright("entry.x", block_bits))
-    return blocks.agg(F.collect_list("entry").alias("entries")).select("key", "entries")
+    blocks = placed.groupBy("key", F.shiftright("entry.x", block_bits).alias("block"))
+    # Zero lies in the middle of a span, so that small values of either sign share one.
+    span = F.shiftright(F.col("block") + (1 << SPAN_BITS - 1), SPAN_BITS)
+    return blocks.agg(F.collect_list("entry").alias("entries")).withColumn("span", span)
+
+
+def _is_well_filled(block_bits: int) -> Column:
+    """Whether pairing a span's blocks with those of its like, or their values, would cost more than its transform."""
+    n_pairs = F.least(F.pow("n_blocks", 2), F.pow("n_values", 2) / (1 << block_bits))
+    return n_pairs >= _MIN_PAIRS_PER_BLOCK * F.col("extent")
+
+
+def _block_by_block(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``key``, ``x`` and ``w`` of the sums of each left block with each right block of its key."""
+
+    def convolve(left_blocks: pa.Table, right_blocks: pa.Table) -> pa.Table:
+        pairs = product(map(_entries, left_blocks["entries"]), map(_entries, right_blocks["entries"]))
+        x, w = map(np.concatenate, zip(*(convolve_blocks(*one, *other) for one, other in pairs)))
+        return pa.table({"key": left_blocks["key"].take(np.zeros(len(x), np.int8)), "x": x, "w": w})
+
+    left, right = (side.select("key", "entries") for side in (left, right))
+    schema = left.select("key", F.inline("entries")).schema
+    return cogroup_in_blocks(left, right, "key", convolve, schema, max_left=1, max_right=1)
 
 
 def _entries(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import convolution
 from tallyworks.operators.convolution import BLOCK_BITS, convolve_blocks, difference_of, sum_of
 from tallyworks.operators.distribution import Distribution
+from tallyworks.operators.spectra import Layers
 from tests.support.compare import assert_same_rows
 
 
@@ -28,6 +30,61 @@ def test_dense_blocks_gaps_and_outliers_under_several_keys(spark, combine, sign,
     assert_same_rows(combine(*sides, block_bits=8).table, [(*place, w) for place, w in expected.items() if w])
 
 
+@pytest.mark.parametrize(("combine", "sign", "kind"), [(sum_of, 1, "double"), (difference_of, -1, "long")])
+def test_filled_spans_thin_tails_and_outliers_add_up(spark, monkeypatch, combine, sign, kind):
+    monkeypatch.setattr(convolution, "SPAN_BITS", 4)
+    draw = np.random.default_rng(8)
+
+    def side(**widths):
+        rows = []
+        for key, width in widths.items():
+            values = [*(x for x in range(-width, width, 3) if not 40 < x < 110), 1_000, 1_500, -(10**17)]
+            weights = draw.integers(1, 10**8, len(values)) if kind == "long" else draw.uniform(0.1, 1, len(values))
+            rows += [(None if key == "unnamed" else key, *entry) for entry in zip(values, weights.tolist())]
+        return rows
+
+    first, second = side(a=700, unnamed=260, lopsided=300, only=300), side(a=300, unnamed=260, lopsided=9)
+    expected = Counter()
+    for key, x, w in first:
+        expected.update({(key, x + sign * y): w * v for other, y, v in second if other == key})
+    schema = f"key string, x long, w {kind}"
+    sides = (Distribution(spark.createDataFrame(rows, schema), ["key"]) for rows in (first, second))
+    assert_same_rows(combine(*sides, block_bits=5).table, [(*place, w) for place, w in expected.items()])
+
+
+def test_the_blocks_of_filled_spans_are_never_paired(spark, monkeypatch, as_if_large):
+    n, block_by_block, n_pairs = 20_000, convolution._block_by_block, []
+
+    def counting(left, right):
+        n_pairs.append(left.count() * right.count())
+        return block_by_block(left, right)
+
+    monkeypatch.setattr(convolution, "_block_by_block", counting)
+    uniform = Distribution.of(spark.range(n).withColumn("name", F.lit("never null")), ["name"], F.col("id"))
+    is_right = F.col("w") == F.least(F.col("x") + 1, 2 * n - 1 - F.col("x"))
+    sums = sum_of(uniform, uniform, block_bits=8).table
+    assert sums.agg(F.count("*"), F.count_if(is_right)).first() == (2 * n - 1, 2 * n - 1)
+    assert sum(n_pairs) == 0
+
+
+def test_keys_that_cannot_be_null(spark):
+    coin = Distribution.of(spark.range(2).withColumn("name", F.lit("coin")), ["name"], F.col("id"))
+    assert_same_rows(sum_of(coin, coin).table, [("coin", 0, 1), ("coin", 1, 2), ("coin", 2, 1)])
+
+
+def test_the_digits_of_the_longest_spans_carry_counts_up_to_64_bits():
+    layers = Layers(n_pairs=1 << 56, least=1)
+
+    def product(*counts):
+        spectra = (layers.spectrum(np.array([1]), np.array([count]), count, 8) for count in counts)
+        return [part.tolist() for part in layers.weights(layers.multiplied(*spectra))]
+
+    assert layers.digit_bits == 7
+    assert product(2**32 - 1, 2**31 - 1) == [[2], [(2**32 - 1) * (2**31 - 1)]]
+    with pytest.raises(OverflowError):
+        product(2**32, 2**31)
+
+
 def test_hundreds_of_thousands_of_values_on_each_side(spark):
     n = 300_000
     uniform = Distribution.of(spark.range(n), [], F.col("id"))
