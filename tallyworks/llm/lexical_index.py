@@ -13,18 +13,21 @@ gets a range of lengths with an equal share of the bytes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import bounds_of, in_shards, over_texts, ranges, run_sums, whole_text
 from tallyworks.llm.packing import blobs_between, run_bounds, shared_codes
 from tallyworks.llm.words import Words, is_one_of, utf8_bytes
+from tallyworks.operators.overall import small_table
 from tallyworks.parallel import shuffle_partitions
+from tallyworks.sources.filesystem import Folder
 from tallyworks.workspace import stage
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -41,6 +44,8 @@ BLOCK_DOCUMENTS = 128
 _BAND = "int(64 * ln(length + 1))"
 _ROW_BYTES = 64
 
+_COMPLETE = "_COMPLETE"
+
 # ``size`` documents of a block in which a term occurs ``tf`` times each.
 RUN = np.dtype([("block", "<u2"), ("size", "u1"), ("tf", "<u4")])
 
@@ -57,6 +62,21 @@ class LexicalIndex:
     table: DataFrame
     n_documents: int
 
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a folder that holds none yet; a marker completes it."""
+        spark = self.table.sparkSession
+        self.table.write.parquet(f"{folder}/postings", compression="zstd")
+        small_table(spark, [(self.n_documents,)], "n_documents long").write.parquet(f"{folder}/summary")
+        Folder(spark, folder).mark(_COMPLETE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `save` wrote; searching it needs none of the texts. One whose writing stopped is refused."""
+        if not Folder(spark, folder).exists(_COMPLETE):
+            raise FileNotFoundError(f"{folder} holds no complete index")
+        summary = spark.read.parquet(f"{folder}/summary").first()
+        return cls(spark.read.parquet(f"{folder}/postings"), summary.n_documents)
+
 
 def split_terms(texts: pa.Array) -> Words:
     """The maximal runs of ASCII letters, digits and other scripts' characters, with A to Z in lower case."""

@@ -5,12 +5,15 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyworks.llm import lexical_index, lexical_search
-from tallyworks.llm.lexical_index import BLOCK_DOCUMENTS, RUN, build_index
+from tallyworks.llm.lexical_index import BLOCK_DOCUMENTS, RUN, LexicalIndex, build_index
 from tallyworks.llm.lexical_search import Segment, search
 from tallyworks.llm.queries import benchmark_search
 from tallyworks.plain_sql import plain_sql
+from tallyworks.sources.tables import read_table
+from tallyworks.workspace import release
 from tests.llm.corpus import write_corpus
 from tests.support.compare import assert_same_rows
 
@@ -67,6 +70,23 @@ def test_long_texts_and_a_crowd_of_one_length_are_shared_evenly_between_tasks(fr
     assert len(loads) == 4 and max(loads) < 1.2 * sum(loads) / 4
 
 
+def test_a_saved_index_answers_without_the_one_that_was_built(spark, corpus, tmp_path):
+    built = build_index(read_table(spark, corpus.path, "documents"))
+    built.save(f"{tmp_path}/index")
+    release(built.table)
+    found = search(LexicalIndex.load(spark, f"{tmp_path}/index"), read_table(spark, corpus.path, "benchmark"))
+    assert_same_rows(found, corpus.query(plain_sql(benchmark_search)))
+
+
+def test_a_half_written_index_is_neither_loaded_nor_replaced(spark, frame, tmp_path):
+    index = build_index(frame("some text"))
+    index.table.write.parquet(f"{tmp_path}/postings")
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        LexicalIndex.load(spark, str(tmp_path))
+
+
 def test_at_least_one_document_must_be_asked_for(frame):
     with pytest.raises(ValueError):
         search(None, frame("a"), k=0)
