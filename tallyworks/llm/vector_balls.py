@@ -43,7 +43,7 @@ def gather_balls(rows: DataFrame, max_radius: float, seed: int) -> DataFrame:
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = np.zeros(batch.num_rows, np.int64)
-            for at, units in _directions(batch["vector"]):
+            for at, units in directions(batch["vector"]):
                 planes = np.random.default_rng(seed).normal(size=(units.shape[1], n_signs))
                 cells[at] = (units @ planes > 0) @ (1 << np.arange(n_signs)) | units.shape[1] << _MAX_SIGNS
             yield batch.append_column("cell", pa.array(cells, mask=cells == 0))
@@ -51,14 +51,14 @@ def gather_balls(rows: DataFrame, max_radius: float, seed: int) -> DataFrame:
     def one_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, undirected = batch.to_struct_array(), np.ones(batch.num_rows, bool)
-            for at, units in _directions(batch["vector"]):
+            for at, units in directions(batch["vector"]):
                 undirected[at] = False
                 yield _ball_rows(members.take(at), units, _rounded(units), np.arange(len(at)))
             yield _without_centres(members.filter(undirected))
 
     def gather(chunk: pa.Table) -> pa.Table:
         members = chunk.sort_by("order").select(["id", "vector", "copies"]).to_struct_array().combine_chunks()
-        ((_, units),) = _directions(members.field("vector"))
+        ((_, units),) = directions(members.field("vector"))
         centres, leaders = _crowds(units, members.field("copies").to_numpy(), max_radius)
         return pa.table(_ball_rows(members, units, centres, leaders))
 
@@ -87,7 +87,7 @@ def scaled_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _directions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def directions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the places of the vectors that are finite and not zero, and their unit vectors."""
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
     for length in np.unique(lengths[lengths > 0]):

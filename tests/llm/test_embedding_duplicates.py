@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.embedding_duplicates import BALL_SHARE, Linking, embedding_components
+from tallyworks.llm.embedding_recall import Recall, measure_recall
 from tallyworks.llm.projection_forest import fit_forest
 from tallyworks.llm.queries import embedding_classes
 from tallyworks.llm.vector_balls import gather_balls
@@ -80,6 +81,30 @@ def test_crowds_and_loose_clouds_are_counted_once_across_trees_and_tiles(spark,
     assert result["component_id"].to_pylist() == smallest.tolist()
 
 
+def test_the_measured_recall_of_a_thin_forest_is_that_of_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    origins = units(draw.normal(size=(600, 32)))
+    points = np.vstack([origins, turned(draw, origins, draw.uniform(0.948, 0.954, 600)), cloud(draw, 80, 0.999, 1)])
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    components = embedding_components(rows, Linking(leaf_size=20, recall=0.3))
+    found = components.orderBy("vec_id").toArrow()["n_links"].to_numpy()
+    true = (points @ points.T >= 0.95).sum(axis=1) - 1
+    share = np.mean(found[true > 0] / true[true > 0])
+    assert share < 1
+    expected = Recall(len(points), np.count_nonzero(true), true.sum(), found.sum(), pytest.approx(share))
+    assert measure_recall(rows, components) == expected
+    sampled = measure_recall(rows, components, Linking(sample_size=300))
+    assert 200 < sampled.n_probes < 400 and sampled.mean_share == pytest.approx(share, abs=0.1)
+
+
+def test_odd_rows_are_partners_of_the_probes_or_link_with_nothing(spark):
+    vectors = [(1, [1.0, 0.0]), (None, [2.0, 0.0]), *[(2, [3.0, 0.1])] * 2, (3, None), (4, [0.0, 0.0]), (None, [1.0])]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    components = spark.createDataFrame([(1, 2), (2, 3), (2, 3), (3, 0), (4, 0)], "vec_id long, n_links long")
+    assert measure_recall(rows, components) == Recall(n_probes=3, n_linked=1, n_true=3, n_found=2, mean_share=2 / 3)
+    assert measure_recall(rows.limit(0), components.limit(0)) == Recall()
+
+
 def test_a_crowd_shrinks_to_few_balls(spark):
     points = cloud(np.random.default_rng(3), 5000, 0.998, 1)
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id long, vector array<double>")
