@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.batches import bounds_of, in_shards, lists_of, sliced, whole_text
 from tallyworks.llm.packing import pack, shared_codes, unpack
 from tallyworks.llm.words import Words, strings_between, utf8_bytes
-from tallyworks.parallel import shuffle_partitions, spread_by
+from tallyworks.parallel import deal_by, shuffle_partitions, spread_by
 from tallyworks.workspace import stage
 
 SHARD_BYTES = 24 << 20
@@ -101,8 +101,8 @@ def map_distinct_words(
     schema = f"""shard long, ids array<{id_type}>, n_words binary, frequencies binary, ranks binary,
         requests array<struct<bucket: long, lengths: binary, content: binary>>"""
     shards = stage(texts.mapInArrow(encode_shards, schema), bucket_by="shard")
-    requests = shards.select("shard", F.inline("requests"))
-    answers = spread_by(requests, "bucket").groupBy("bucket").applyInArrow(answer, requests.schema)
+    requests = deal_by(shards.select("shard", F.inline("requests")), "bucket")
+    answers = requests.groupBy("bucket").applyInArrow(answer, requests.schema)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "lengths", "content")))
     gathered = spread_by(answers, "shard").groupBy("shard").agg(in_order.alias("answers"))
     answered = shards.drop("requests").join(gathered.hint("merge"), "shard", "left")

@@ -1,0 +1,23 @@
+"""The distinct words of a corpus are shared out evenly."""
+
+import numpy as np
+from pyspark import TaskContext
+
+from tallyworks.llm.batches import lists_of
+from tallyworks.llm.distinct_words import map_distinct_words
+from tallyworks.llm.words import Words
+
+
+def test_every_task_evaluates_an_equal_share_of_the_words(frame, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+
+    def name_the_task(words):
+        return lists_of(np.full(len(words), TaskContext.get().partitionId(), np.int32), np.arange(len(words) + 1))
+
+    def split(texts):
+        return Words.split(texts, b" ")
+
+    docs = frame(" ".join(f"word{number}" for number in range(12_000)))
+    tasks = map_distinct_words(docs, split, name_the_task, id_col="doc_id", text_col="text").first().numbers
+    shares = np.bincount(tasks, minlength=12)
+    assert shares.sum() == 12_000 and 850 < shares.min() <= shares.max() < 1_150
