@@ -20,12 +20,16 @@ def cogroup_in_blocks(
     schema: StructType,
     max_left: int,
     max_right: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call ``compute`` so that every left row meets every right row of its key exactly once.
 
     Keys are counted first, and a side with more rows than its limit is dealt into blocks. Without
     ``max_right`` each call gets all right rows of its key, whose number the caller must have
     bounded. As in a join null keys meet nothing, and ``compute`` never gets an empty side.
+
+    The left rows are cut into at least ``n_tasks`` blocks, by default one per shuffle partition. Each
+    block gets its own copy of the right rows, so name fewer where those are bulky.
     """
     spark = left.sparkSession
     left, right = run_together(spark, checkpoint, [left.dropna(subset=key), right.dropna(subset=key)])
@@ -35,7 +39,7 @@ def cogroup_in_blocks(
     all_left, most_left, most_right = (total or 0 for total in sizes.totals.values())
 
     # A key within the limit may still be too large a share of the work.
-    max_left = min(max_left, max(all_left // shuffle_partitions(spark), MIN_PIECE_ROWS))
+    max_left = min(max_left, max(all_left // (n_tasks or shuffle_partitions(spark)), MIN_PIECE_ROWS))
     max_right = max_right or max(most_right, 1)
     keys = [key]
     if most_left > max_left or most_right > max_right:

@@ -30,6 +30,7 @@ from tallyworks.operators.learning.cells import (
     reachable_cells,
     squared_distances,
 )
+from tallyworks.operators.learning.screening import BATCH_QUERIES, BitScreen, Pairs
 from tallyworks.operators.splits import draw_sample
 from tallyworks.workspace import checkpoint, stage
 
@@ -46,6 +47,9 @@ _MAX_SUBCELLS = 128
 _BLOCK_POINTS = 8_192
 _BLOCK_QUERIES = 16_384
 _MATRIX_ENTRIES = 1_000_000
+# A task that screens its pairs takes this many vectors of either side, and there are only a few such tasks to a core.
+_SCREENED_ROWS = 131_072
+_SCREENS_PER_CORE = 3
 
 # The approximate search is tuned on this many points, for each of which this many true neighbours are found.
 _TRIALS = 256
@@ -65,7 +69,8 @@ def exact_neighbours(
     The result has ``id``, ``neighbour_no``, ``neighbour_id``, ``sq_distance`` and the further
     columns of ``points``.
     """
-    return _search(*meeting_places(queries, points, k, decode, **options), k, decode)
+    search = _search_bits if options.get("binary") else _search
+    return search(*meeting_places(queries, points, k, decode, **options), k, decode)
 
 
 def meeting_places(
@@ -81,14 +86,18 @@ def meeting_places(
     The sample points in a query's own cell give a radius that surely holds ``k`` points, and the query
     visits every cell which that radius reaches: a handful in few dimensions, but ever more of them as
     distances even out in many. For ``binary`` coordinates the squared distance is the Hamming distance
-    and itself obeys the triangle inequality, which rules out more cells.
+    and itself obeys the triangle inequality, which rules out more cells. Such queries also carry the
+    ``reach`` within which a sample has ``k`` points, which spares them most of a distant cell.
     """
     points = _without_surplus_copies(points, k)
     n_points, max_sample = _measure(points, decode)
     per_cell, wanted = max(_SAMPLE_PER_CELL, 4 * k), math.ceil(n_points / cell_points)
     n_cells = min(wanted, max_sample // per_cell)
-    sample = _sample(points, n_points, n_cells * per_cell, decode)
-    space = divide_space(sample, n_cells)
+    sample = _sample(points, n_points, max(n_cells * per_cell, BATCH_QUERIES if binary else 0), decode)
+    space = divide_space(sample[: n_cells * per_cell], n_cells)
+    queries = queries.select("id", "vector")
+    if binary:
+        queries, sample = _with_reach(queries, sample, k, decode), sample[: n_cells * per_cell]
     housed = _route(points, space, _own_cell, decode)
     balls = _hamming_balls(housed := checkpoint(housed), space, decode) if binary else None
 
@@ -107,7 +116,7 @@ def meeting_places(
             for cell, rows in visits
         ]
 
-    visits = _route(queries.select("id", "vector"), space, cells_in_reach, decode)
+    visits = _route(queries, space, cells_in_reach, decode)
     return _subdivided(visits, housed, wanted / max(n_cells, 1), per_cell, cells_in_reach, decode)
 
 
@@ -273,6 +282,22 @@ def _subdivided(
     return _subdivided(visits, housed, factor / n_parts, per_cell, router, decode)
 
 
+def _with_reach(queries: DataFrame, sample: np.ndarray, k: int, decode: Decoder) -> DataFrame:
+    """Binary ``queries`` with the squared distance ``reach`` to the ``k``-th nearest point of the sample."""
+    if len(sample) < k:
+        return queries.withColumn("reach", F.lit(math.inf))
+    screen = BitScreen(sample, np.arange(len(sample)), as_doubles)
+
+    @F.arrow_udf("double")
+    def reach(vectors: pa.Array) -> pa.Array:
+        stored, farthest = to_matrix(vectors), np.zeros(len(vectors))
+        rows, _, squares = _in_batches(len(stored), lambda part: screen.nearest(decode(stored[part]), k))
+        np.maximum.at(farthest, rows, squares)
+        return pa.array(farthest)
+
+    return queries.withColumn("reach", reach("vector"))
+
+
 def _hamming_balls(housed: DataFrame, space: Space, decode: Decoder) -> dict[int, float]:
     """For each cell of the bounded ``space``, the most bits by which one of its points differs from its middle."""
 
@@ -292,20 +317,52 @@ def _bits_from(cell: Cell, coordinates: np.ndarray) -> np.ndarray:
 
 
 def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder, skip_own: bool = False) -> DataFrame:
+    def nearest(queries: pa.Table, residents: pa.Table) -> Pairs:
+        vectors = (decode(to_matrix(side["vector"])) for side in (queries, residents))
+        return nearest_in_block(*vectors, residents["id"].to_numpy(), k + skip_own)
+
+    found = _pairs_by_cell(visits, housed, nearest, _BLOCK_QUERIES, _BLOCK_POINTS)
+    return _numbered(found.where("id != neighbour_id") if skip_own else found, k)
+
+
+def _search_bits(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder) -> DataFrame:
+    def nearest(queries: pa.Table, residents: pa.Table) -> Pairs:
+        screen = BitScreen(to_matrix(residents["vector"]), residents["id"].to_numpy(), decode)
+        stored, reach = to_matrix(queries["vector"]), queries["reach"].to_numpy()
+        return _in_batches(len(stored), lambda part: screen.nearest(decode(stored[part]), k, reach[part]))
+
+    return _numbered(_pairs_by_cell(visits, housed, nearest, _SCREENED_ROWS, _SCREENED_ROWS, _n_screens(visits)), k)
+
+
+def _n_screens(rows: DataFrame) -> int:
+    return _SCREENS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _in_batches(n_queries: int, nearest: Callable[[slice], Pairs]) -> Pairs:
+    results = []
+    for start in range(0, n_queries, BATCH_QUERIES):
+        rows, found, squares = nearest(slice(start, start + BATCH_QUERIES))
+        results.append((start + rows, found, squares))
+    return tuple(map(np.concatenate, zip(*results)))
+
+
+def _pairs_by_cell(
+    visits: DataFrame, housed: DataFrame, nearest: Callable[[pa.Table, pa.Table], Pairs], *limits: int
+) -> DataFrame:
+    """The pairs that ``nearest`` finds in each cell; ``limits`` are those of `cogroup_in_blocks`."""
     carried = [name for name in housed.columns if name not in ("id", "vector", "cell")]
 
     def search_cell(queries: pa.Table, residents: pa.Table) -> pa.Table:
-        query_ids, ids = queries["id"].to_numpy(), residents["id"].to_numpy()
-        rows, found, squares = nearest_in_block(
-            decode(to_matrix(queries["vector"])), decode(to_matrix(residents["vector"])), ids, k + skip_own
-        )
-        pairs = {"id": query_ids[rows], "neighbour_id": ids[found], "sq_distance": squares}
+        rows, found, squares = nearest(queries, residents)
+        pairs = {"id": queries["id"].take(rows), "neighbour_id": residents["id"].take(found), "sq_distance": squares}
         return pa.table(pairs | {name: residents[name].take(found) for name in carried})
 
     schema = housed.selectExpr("id", "id AS neighbour_id", "double(NULL) AS sq_distance", *carried).schema
-    found = cogroup_in_blocks(visits, housed, "cell", search_cell, schema, _BLOCK_QUERIES, _BLOCK_POINTS)
-    others = found.where("id != neighbour_id") if skip_own else found
-    return first_per(others, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")
+    return cogroup_in_blocks(visits, housed, "cell", search_cell, schema, *limits)
+
+
+def _numbered(pairs: DataFrame, k: int) -> DataFrame:
+    return first_per(pairs, "id", ["sq_distance", "neighbour_id"], k, "neighbour_no")
 
 
 def nearest_in_block(

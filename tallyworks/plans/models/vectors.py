@@ -16,7 +16,8 @@ from tallyworks.sources.tables import read_table
 from tallyworks.workspace import checkpoint, fresh_folder
 
 EMBEDDING_SIZE = 64
-CELL_IMAGES = 64
+# An image is within reach of most cells and is copied to each, so cells are as large as a task can search.
+CELL_IMAGES = 65_536
 
 
 def _read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
