@@ -5,12 +5,13 @@ Graph Construction for Generic Similarity Measures", 2011). Probing a few cells
 round the points that a pivot lists, and the nearest of those that list it, are joined and compared with
 each other. A round costs the same per point at any size. The recall is measured after each against the
 true neighbours of some trial points; where the rounds stall short of it, the search starts from more cells.
+Rounds move each vector dozens of times, so the trial points first show whether they would find enough.
 
 Tables have the columns of `neighbours`.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,14 @@ from tallyworks.operators.learning.neighbours import Probing, first_per, nearest
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.splits import draw_sample
 from tallyworks.parallel import deal_by
-from tallyworks.workspace import release, stage
+from tallyworks.workspace import checkpoint, release, stage
 
 _TRIALS = 512
 # The recall that probing alone has to give: at first, and after the rounds have stalled.
 _START_RECALLS = (0.6, 0.8)
 _MIN_GAIN = 0.02
+# Later rounds find ever less; all together are taken to be worth this many like the first.
+_ALL_ROUNDS = 1.5
 _BLOCK_PIVOTS = 256
 _EDGES = "id long, neighbour_id long, sq_distance double"
 
@@ -51,50 +54,88 @@ def refined_neighbours(points: DataFrame, k: int, recall: float = 0.93, width: i
     how the points are partitioned.
     """
     width, probing = max(width, k), Probing(points.select("id", "vector"), k)
-    measure = _recall_meter(probing.candidates, probing.n_candidates, k)
-    n_rounds, n_probed, graphs = 0, 0.0, []
-    for start_recall in (*(start for start in _START_RECALLS if start < recall), (1 + recall) / 2):
+    trials = _Trials(probing.candidates, probing.n_candidates, k)
+    n_rounds, n_probed, graphs, mended, widest = 0, 0.0, [], 1.0, (1 + recall) / 2
+
+    def may_get_there(start: float) -> bool:
+        return (1 - start) * (1 - mended) ** _ALL_ROUNDS <= 1 - recall
+
+    # The widest probing should need no rounds, so it lists more than k only if it has fallen short.
+    starts = [*((start, width) for start in _START_RECALLS if start < recall), (widest, k), (widest, width)]
+    for attempt, (start_recall, n_listed) in enumerate(starts, 1):
+        if not may_get_there(start_recall) and start_recall != widest:
+            continue
         n_probes = probing.probes_needed(tolerance=1, quality=start_recall)
         n_probed += n_probes * probing.cell_size
-        graphs.append(stage(probing.search(n_probes, width).withColumn("is_new", F.lit(True))))
-        earlier, reached = -math.inf, measure(graphs[-1])
+        graphs.append(stage(probing.search(n_probes, n_listed).withColumn("is_new", F.lit(True))))
+        release(*graphs[:-1])
+        earlier, reached = -math.inf, trials.recall(graphs[-1])
+        if reached < recall and attempt < len(starts):
+            if n_listed < width:
+                continue
+            mended = trials.share_mended(graphs[-1], _circles(_edges(graphs[-1], probing), width))
+            if not may_get_there(reached):
+                continue
         while earlier + _MIN_GAIN <= reached < recall:
             graphs.append(stage(_next_graph(graphs[-1], probing, width)))
             release(*graphs[:-1])
-            earlier, reached, n_rounds = reached, measure(graphs[-1]), n_rounds + 1
+            earlier, reached, n_rounds = reached, trials.recall(graphs[-1]), n_rounds + 1
+            if reached - earlier < recall - reached and attempt < len(starts):
+                break
         if reached >= recall:
             break
     nearest = graphs[-1].where(F.col("neighbour_no") <= k).drop("is_new")
     return Refinement(nearest, reached, n_rounds, n_probed + n_rounds * 2 * width * (2 * width - 1))
 
 
-def _recall_meter(points: DataFrame, n_points: int, k: int) -> Callable[[DataFrame], float]:
-    """From one pass over ``points``: for any graph, the share of the trial points' first neighbours that are true."""
-    trials = draw_sample(points, ["id"], n_points, _TRIALS, seed=1).select("id", "vector").toArrow()
+class _Trials:
+    """The true neighbours of a fixed number of trial points, from one pass over ``points``."""
+
+    def __init__(self, points: DataFrame, n_points: int, k: int):
+        trials = draw_sample(points, ["id"], n_points, _TRIALS, seed=1).select("id", "vector").toArrow()
 
-    def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = (to_matrix(side["vector"]).astype(np.float64) for side in (trials, batch))
-            rows, _, squares = nearest_in_block(*vectors, batch["id"].to_numpy(), k + 1)
-            yield pa.record_batch({"id": trials["id"].to_numpy()[rows], "square": squares})
+        def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = (to_matrix(side["vector"]).astype(np.float64) for side in (trials, batch))
+                rows, found, squares = nearest_in_block(*vectors, ids := batch["id"].to_numpy(), k + 1)
+                pairs = {"id": trials["id"].to_numpy()[rows], "neighbour_id": ids[found], "sq_distance": squares}
+                yield pa.record_batch(pairs)
 
-    # The nearest of all is the trial point itself.
-    nearest = first_per(points.mapInArrow(nearest_in_task, "id long, square double"), "id", ["square"], k + 1, "place")
-    limits = Lookup(nearest.groupBy("id").agg(F.max("square").alias("limit")), ["id"])
+        others = points.mapInArrow(nearest_in_task, _EDGES).where("id != neighbour_id")
+        self._k, self._truth = k, checkpoint(first_per(others, "id", ["sq_distance", "neighbour_id"], k, "place"))
+        self._limits = Lookup(self._truth.groupBy("id").agg(F.max("sq_distance").alias("limit")), ["id"])
 
-    def measure(graph: DataFrame) -> float:
-        found = limits.join(graph.where(F.col("neighbour_no") <= k))
+    def recall(self, graph: DataFrame) -> float:
+        """The share of the trial points' first neighbours that are true."""
+        found = self._limits.join(graph.where(F.col("neighbour_no") <= self._k))
         return found.agg(F.expr("coalesce(avg(double(sq_distance <= limit)), 1)")).first()[0]
 
-    return measure
+    def share_mended(self, graph: DataFrame, circles: DataFrame) -> float:
+        """Of the true pairs that ``graph`` lacks, the share that a round would find because they have a pivot."""
+        listed = F.broadcast(self._limits.join(graph, "left_semi"))
+        missed = checkpoint(self._truth.join(listed, ["id", "neighbour_id"], "left_anti"))
+        ends = missed.selectExpr("(id, neighbour_id) AS pair", "explode(array(id, neighbour_id)) AS member")
+        met = circles.withColumnRenamed("id", "member").join(F.broadcast(ends), "member").groupBy("pair", "pivot")
+        met = met.agg(F.expr("min(member) < max(member) AS has_both")).where("has_both")
+        return met.select("pair").distinct().count() / max(missed.count(), 1)
 
 
-def _next_graph(graph: DataFrame, probing: Probing, width: int) -> DataFrame:
-    """One round. Surplus copies take no part in it; their own cell has given them their true neighbours."""
-    edges = graph.join(probing.candidates.select("id"), "id", "left_semi")
+def _edges(graph: DataFrame, probing: Probing) -> DataFrame:
+    """Surplus copies take no part in a round; their own cell has given them their true neighbours."""
+    return graph.join(probing.candidates.select("id"), "id", "left_semi")
+
+
+def _circles(edges: DataFrame, width: int) -> DataFrame:
+    """For each ``pivot``, the points that it lists and the nearest of those that list it."""
     listed = edges.selectExpr("id AS pivot", "neighbour_id AS id", "is_new")
     listing = first_per(edges, "neighbour_id", ["sq_distance", "id"], width, "place")
-    members = listed.union(listing.select("neighbour_id", "id", "is_new"))
+    return listed.union(listing.select("neighbour_id", "id", "is_new"))
+
+
+def _next_graph(graph: DataFrame, probing: Probing, width: int) -> DataFrame:
+    """One round."""
+    edges = _edges(graph, probing)
+    members = _circles(edges, width)
 
     # A vector travels once per block of pivots, and so a hub's rows are spread over all blocks.
     block = F.pmod(F.xxhash64("pivot"), math.ceil(probing.n_candidates / _BLOCK_PIVOTS)).alias("block")

@@ -2,8 +2,8 @@
 
 Cells are drawn from a sample of bounded size. Each point goes to the one cell that it lies in and
 each query to the cells that matter to it; tasks search cell by cell, and a ranking merges what they
-found. Where one sample cannot give enough cells, tasks divide each cell further by a sample of its
-own. Neither side is broadcast, and a crowded cell is searched in blocks.
+found. Where one sample cannot give enough cells, an exact search divides each cell further by a
+sample of its own. Neither side is broadcast, and a crowded cell is searched in blocks.
 
 Tables here have the columns ``id`` (a unique bigint) and ``vector``.
 """
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrow import to_matrix
+from tallyworks.functions.arrow import from_matrix, to_matrix
 from tallyworks.operators.blocks import cogroup_in_blocks
 from tallyworks.operators.learning.cells import (
     Cell,
@@ -30,7 +30,7 @@ from tallyworks.operators.learning.cells import (
     reachable_cells,
     squared_distances,
 )
-from tallyworks.operators.learning.screening import BATCH_QUERIES, BitScreen, Pairs
+from tallyworks.operators.learning.screening import BATCH_QUERIES, BitScreen, Pairs, Screen
 from tallyworks.operators.splits import draw_sample
 from tallyworks.workspace import checkpoint, stage
 
@@ -49,6 +49,7 @@ _BLOCK_QUERIES = 16_384
 _MATRIX_ENTRIES = 1_000_000
 # A task that screens its pairs takes this many vectors of either side, and there are only a few such tasks to a core.
 _SCREENED_ROWS = 131_072
+_SCREENED_VALUES = 64 * _SCREENED_ROWS
 _SCREENS_PER_CORE = 3
 
 # The approximate search is tuned on this many points, for each of which this many true neighbours are found.
@@ -121,7 +122,7 @@ def meeting_places(
 
 
 def probed_neighbours(points: DataFrame, k: int, tolerance: float = 1.1, quality: float = 0.97) -> DataFrame:
-    """``k`` near other points for every point, looking only into its nearest few cells of bounded size.
+    """``k`` near other points for every point, looking only into its nearest few cells.
 
     How many cells that takes depends on the data, so it is measured: enough that on a fixed number
     of trial points the share ``quality`` of the neighbours found lies within ``tolerance`` times the
@@ -138,9 +139,9 @@ class Probing:
         self._points, self._k = checkpoint(points), k
         self.candidates = _without_surplus_copies(self._points, k + 1)
         self.n_candidates, max_sample = _measure(self.candidates, as_doubles)
-        self._wanted = max(math.isqrt(self.n_candidates), self.n_candidates // CELL_POINTS)
-        self.cell_size = self.n_candidates / max(self._wanted, 1)
-        self._n_cells = min(self._wanted, max_sample // _SAMPLE_PER_CELL)
+        wanted = max(math.isqrt(self.n_candidates), self.n_candidates // CELL_POINTS)
+        self._n_cells = min(wanted, max_sample // _SAMPLE_PER_CELL)
+        self.cell_size = self.n_candidates / max(self._n_cells, 1)
         n_drawn = self._n_cells * _SAMPLE_PER_CELL
         self._sample = _sample(self.candidates, self.n_candidates, n_drawn + _TRIALS, as_doubles)
         self._space = divide_space(self._sample[:n_drawn], self._n_cells)
@@ -154,16 +155,37 @@ class Probing:
         return n_probes
 
     def search(self, n_probes: int, n_listed: int) -> DataFrame:
-        """For every point, the ``n_listed`` nearest others in its ``n_probes`` nearest cells."""
-
-        def probed(part: Space, coordinates: np.ndarray) -> Visits:
-            return nearest_cells(part, coordinates, n_probes)
-
-        visits = _route(self._points, self._space, probed, as_doubles)
-        housed = _route(self.candidates, self._space, _own_cell, as_doubles)
-        factor = self._wanted / max(self._n_cells, 1)
-        visits, housed = _subdivided(visits, housed, factor, _SAMPLE_PER_CELL, probed, as_doubles)
-        return _search(visits, housed, n_listed, as_doubles, skip_own=True)
+        """For every point, the ``n_listed`` nearest others in its ``n_probes`` nearest cells.
+
+        Cells are searched in shards. A point travels once to a shard, with a bit for each cell that it
+        probes there, and one list comes back, so further probes add nothing to the shuffle.
+        """
+        space, n_tasks, n_cells = self._space, _n_screens(self._points), len(all_cells(self._space))
+        max_rows = min(_SCREENED_ROWS, _SCREENED_VALUES // max(self._sample.shape[1], 1))
+        n_shards = max(math.isqrt(n_tasks // 2), math.ceil(self.n_candidates / max_rows))
+        shard_cells = math.ceil(n_cells / n_shards)
+
+        def copy_to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), BATCH_QUERIES):
+                    part = batch.slice(start, BATCH_QUERIES)
+                    probed = np.zeros((len(part), n_shards * shard_cells), bool)
+                    for cell, rows in nearest_cells(space, as_doubles(to_matrix(part["vector"])), n_probes):
+                        probed[rows, cell.number] = True
+                    bits = np.packbits(probed.reshape(len(part), n_shards, -1), axis=2).view(np.int8)
+                    rows, shards = np.nonzero(bits.any(axis=2))
+                    copies = part.take(rows).append_column("cell", pa.array(shards))
+                    yield copies.append_column("probed", from_matrix(bits[rows, shards]))
+
+        def nearest(queries: pa.Table, residents: pa.Table) -> Pairs:
+            return _nearest_in_shard(queries, residents, n_listed + 1)
+
+        points = self._points.select("id", "vector")
+        schema = points.selectExpr("*", "bigint(NULL) AS cell", "CAST(NULL AS array<tinyint>) AS probed").schema
+        housed = _route(self.candidates, space, _own_cell, as_doubles)
+        housed = housed.withColumns({"_part": F.col("cell") % shard_cells, "cell": F.expr(f"cell div {shard_cells}")})
+        found = _pairs_by_cell(points.mapInArrow(copy_to_shards, schema), housed, nearest, max_rows, max_rows, n_tasks)
+        return _numbered(found.where("id != neighbour_id").drop("_part"), n_listed)
 
     @cached_property
     def _share_found(self) -> Callable[[int, float], float]:
@@ -316,13 +338,12 @@ def _bits_from(cell: Cell, coordinates: np.ndarray) -> np.ndarray:
     return (coordinates != cell.members.mean(axis=0).round()).sum(axis=1)
 
 
-def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder, skip_own: bool = False) -> DataFrame:
+def _search(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder) -> DataFrame:
     def nearest(queries: pa.Table, residents: pa.Table) -> Pairs:
         vectors = (decode(to_matrix(side["vector"])) for side in (queries, residents))
-        return nearest_in_block(*vectors, residents["id"].to_numpy(), k + skip_own)
+        return nearest_in_block(*vectors, residents["id"].to_numpy(), k)
 
-    found = _pairs_by_cell(visits, housed, nearest, _BLOCK_QUERIES, _BLOCK_POINTS)
-    return _numbered(found.where("id != neighbour_id") if skip_own else found, k)
+    return _numbered(_pairs_by_cell(visits, housed, nearest, _BLOCK_QUERIES, _BLOCK_POINTS), k)
 
 
 def _search_bits(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder) -> DataFrame:
@@ -334,6 +355,23 @@ def _search_bits(visits: DataFrame, housed: DataFrame, k: int, decode: Decoder)
     return _numbered(_pairs_by_cell(visits, housed, nearest, _SCREENED_ROWS, _SCREENED_ROWS, _n_screens(visits)), k)
 
 
+def _nearest_in_shard(queries: pa.Table, residents: pa.Table, k: int) -> Pairs:
+    """Each query's ``k`` nearest among the residents whose ``_part`` it has ``probed``."""
+    order = np.argsort(residents["_part"].to_numpy())
+    parts, starts, sizes = np.unique(residents["_part"].to_numpy()[order], return_index=True, return_counts=True)
+    stored, bits = to_matrix(queries["vector"]), to_matrix(queries["probed"])
+    points = to_matrix(residents["vector"])[order]
+    screen = Screen(points, residents["id"].to_numpy()[order])
+
+    def nearest(batch: slice) -> Pairs:
+        vectors, probed = as_doubles(stored[batch]), np.unpackbits(bits[batch].view(np.uint8), axis=1).T
+        meetings = zip(map(np.flatnonzero, probed[parts]), starts, starts + sizes)
+        return screen.nearest(vectors, meetings, k, lambda rows, at: np.square(vectors[rows] - points[at]).sum(axis=1))
+
+    rows, found, squares = _in_batches(len(stored), nearest)
+    return rows, order[found], squares
+
+
 def _n_screens(rows: DataFrame) -> int:
     return _SCREENS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 

@@ -1,9 +1,11 @@
 """Screened searches find what comparing all pairs finds, and copy each vector only a few times."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.operators.learning import neighbours
+from tallyworks.operators.learning.neighbour_descent import refined_neighbours
 from tallyworks.operators.learning.screening import BitScreen, Screen
 from tallyworks.plans.models.vectors import digit_knn_classify
 from tests.support.compare import assert_same_rows
@@ -53,3 +55,21 @@ def test_an_image_is_not_copied_for_every_few_training_images(spark, tables, vis
     expected = [(n + 1, int((images[20:] != images[n]).sum(axis=(1, 2)).min())) for n in range(20)]
     assert_same_rows(digit_knn_classify(spark, tables.path).select("file_id", "nearest_distance"), expected)
     assert visits == [20]
+
+
+def test_vectors_without_structure_reach_the_recall_with_few_copies_and_no_rounds(spark, visits):
+    vectors = np.random.default_rng(4).normal(size=(3_000, 64))
+    points = spark.createDataFrame(pa.table({"id": range(3_000), "vector": list(vectors)}))
+    refined = refined_neighbours(points, 3, width=5)
+    found = refined.neighbours.orderBy("id", "neighbour_no").toArrow()["sq_distance"].to_numpy().reshape(3_000, 3)
+    third = [np.partition(np.square(vectors - vector).sum(axis=1), 3)[3] for vector in vectors[:500]]
+    assert np.mean(found[:500].T <= np.multiply(third, 1 + 1e-12)) >= 0.9
+    assert refined.n_rounds == 0 and sum(visits) <= 2 * 3_000
+
+
+def test_shards_do_not_change_what_probing_finds(spark, monkeypatch):
+    vectors = np.random.default_rng(5).integers(3, size=(900, 12)).astype(float)
+    probing = neighbours.Probing(spark.createDataFrame(pa.table({"id": range(900), "vector": list(vectors)})), 3)
+    in_one_shard = probing.search(6, 3).collect()
+    monkeypatch.setattr(neighbours, "_SCREENED_ROWS", 200)
+    assert_same_rows(probing.search(6, 3), in_one_shard)
