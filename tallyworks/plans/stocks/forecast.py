@@ -1,13 +1,17 @@
 """Predicting closing prices."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import squared_error
 from tallyworks.operators.overall import with_overall
-from tallyworks.operators.splits import random_share
+from tallyworks.operators.splits import draw_sample, random_share
 from tallyworks.parallel import spread_by
 from tallyworks.plans.stocks.bars import daily_bars
 from tallyworks.registry import job
@@ -17,6 +21,10 @@ PRICES = ("open_price", "high_price", "low_price")
 PREDICTORS = (*PRICES, "volume")
 
 _KEYS = ("code", "tran_date")
+_MIN_ARRANGED_ROWS = 100_000
+_PARTITION_ROWS = 500_000
+_CURVE_SAMPLE = 8_192
+_CURVE_BITS = 6
 
 
 def forecast_closes(bars: DataFrame, learner: RandomForestRegressor, test_share: float, seed: int) -> DataFrame:
@@ -31,9 +39,9 @@ def forecast_closes(bars: DataFrame, learner: RandomForestRegressor, test_share:
     offsets = {f"{price}_offset": F.col(price) - F.col("level") for price in PRICES}
     target = {"label": F.col("close_price") - F.col("level"), "is_test": random_share(_KEYS, test_share, seed)}
     prepared = checkpoint(levelled.withColumns(offsets | target).withColumn("place", F.xxhash64(*_KEYS)))
-    # Bagging depends on where each row lies, so that is fixed to make reruns agree.
-    prepared = checkpoint(spread_by(prepared, "place", n_rows=prepared.count()).sortWithinPartitions("place", *_KEYS))
-    assembled = VectorAssembler(inputCols=[*PREDICTORS, *offsets], outputCol="features").transform(prepared)
+    features = [*PREDICTORS, *offsets]
+    prepared = checkpoint(_arranged(prepared, features))
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(prepared)
     training, tested = assembled.where("NOT is_test"), assembled.where("is_test")
 
     if training.isEmpty():
@@ -45,6 +53,38 @@ def forecast_closes(bars: DataFrame, learner: RandomForestRegressor, test_share:
     return predicted.select(*kept, "prediction").unionByName(training.select(*kept), allowMissingColumns=True)
 
 
+def _arranged(bars: DataFrame, features: list[str]) -> DataFrame:
+    """Bagging depends on where each row lies, so that is fixed to make reruns agree; closes have no part in it.
+
+    In a large table similar bars are put next to each other. They take the same ways through the trees, so the
+    nodes and their statistics stay in the processor's cache. Each partition sends the statistics of all nodes
+    at every depth, so there are no more partitions than the cores and a bound on their size call for.
+    """
+    n_rows = bars.count()
+    if n_rows < _MIN_ARRANGED_ROWS:
+        return spread_by(bars, "place", n_rows=n_rows).sortWithinPartitions("place", *_KEYS)
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    placed = bars.withColumn("curve", _z_order(draw_sample(bars, _KEYS, n_rows, _CURVE_SAMPLE).select(*features)))
+    dealt = placed.repartition(cores * math.ceil(n_rows / _PARTITION_ROWS / cores), "place")
+    return dealt.sortWithinPartitions("curve", "place", *_KEYS).drop("curve")
+
+
+def _z_order(sample: DataFrame) -> Column:
+    """A row's place on a curve through the quantiles of the sample's columns, which keeps near rows near."""
+    shares = np.arange(1, 2**_CURVE_BITS) / 2**_CURVE_BITS
+    cuts = [np.quantile(column.to_numpy(), shares, method="lower") for column in sample.toArrow().columns]
+
+    @F.arrow_udf("long")
+    def place(*columns: pa.Array) -> pa.Array:
+        steps, code = [np.searchsorted(at, column.to_numpy()) for at, column in zip(cuts, columns)], 0
+        for bit in reversed(range(_CURVE_BITS)):
+            for step in steps:
+                code = 2 * code + (step >> bit & 1)
+        return pa.array(code)
+
+    return place(*sample.columns)
+
+
 @job
 def stock_close_forest(
     spark: SparkSession,
