@@ -4,6 +4,9 @@ Along each feature a node is cut into slices of equally many rows, and along its
 While a split moves through one slice, the median of either side moves by at most half a slice in rank.
 So of the rows before and after a slice, its task needs only the few bands around their middle. All other
 rows stay on one side of the median throughout, and count through their number and their sum.
+
+Only the features that `median_bounds` cannot rule out are sliced. A node below the root that is no larger than
+what a slice's task would get is not sliced at all: each of its features goes to one task.
 """
 
 import numpy as np
@@ -12,34 +15,49 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.learning.median_bounds import TIE, contending_cuts, contending_features
+from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import group_sum, running_count, scan
 from tallyworks.parallel import spread_by
 from tallyworks.workspace import checkpoint, release, stage
 
-# Splits whose errors differ by no more than this are tied: the earlier feature wins, then the lower threshold.
-TIE = 1e-6
+_SLICES_PER_TASK = 7
+_MIN_BOUNDED_ROWS = 256
+_BATCH_VALUES = 65_536
 
 _SEQUENCE = ["node_path", "feature_no"]
 _SLICE = [*_SEQUENCE, "slice"]
 _CANDIDATES = "node_path string, feature_no int, threshold double, split_error double"
+_SEARCHED = """node_path string, feature_no int, n_rows long, coefficients array<double>, error double,
+    threshold array<double>, split_error array<double>"""
 
 
 def running_order_statistics(values: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Among the first ``sizes[i]`` values, the one of rank ``ranks[i]`` from 0, and the sum of those ranked below it.
+    """Among the first ``sizes[i]`` values, the one of rank ``ranks[i]`` from 0, and the sum of those below it."""
+    order = np.argsort(values, kind="stable")
+    return _range_order_statistics(values[order], np.argsort(order), np.array([np.zeros_like(sizes), sizes]), ranks)
+
+
+def _range_order_statistics(
+    rising: np.ndarray, codes: np.ndarray, ranges: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the values ``rising[codes]`` from ``ranges[0, i]`` up to ``ranges[1, i]``.
 
-    All questions descend a wavelet matrix together, one bit of the values' overall ranks at a time.
+    All questions descend a wavelet matrix together, one bit of the codes at a time.
     """
-    order = np.argsort(values, kind="stable")
-    codes, in_order = np.argsort(order), values[order]
-    start, end, below = np.zeros_like(sizes), sizes, np.zeros(len(sizes))
-    for bit in reversed(range((len(values) - 1).bit_length())):
-        is_low = codes >> bit & 1 == 0
-        n_low, low_sums = (np.concatenate([[0], np.cumsum(part)]) for part in (is_low, in_order[codes] * is_low))
-        goes_up = ranks >= (n_lower := n_low[end] - n_low[start])
-        ranks, below = ranks - n_lower * goes_up, below + (low_sums[end] - low_sums[start]) * goes_up
-        start, end = (np.where(goes_up, n_low[-1] + edge - n_low[edge], n_low[edge]) for edge in (start, end))
-        codes = np.concatenate([codes[is_low], codes[~is_low]])
-    return in_order[codes[start]], below
+    below, n_low, low_sums = np.zeros(len(ranks)), np.zeros(len(codes) + 1, int), np.zeros(len(codes) + 1)
+    for bit in reversed(range((len(rising) - 1).bit_length())):
+        is_low = codes & 1 << bit == 0
+        lows = codes.compress(is_low)
+        is_low.cumsum(out=n_low[1:])
+        rising.take(lows).cumsum(out=low_sums[1 : len(lows) + 1])
+        among_lows = n_low.take(ranges)
+        sums = low_sums.take(among_lows)
+        goes_up = ranks >= (n_lower := among_lows[1] - among_lows[0])
+        ranks, below = ranks - n_lower * goes_up, below + (sums[1] - sums[0]) * goes_up
+        ranges = np.where(goes_up, len(lows) + ranges - among_lows, among_lows)
+        codes = np.concatenate([lows, codes.compress(~is_low)])
+    return rising[codes[ranges[0]]], below
 
 
 def absolute_errors(values: np.ndarray, sizes: np.ndarray, far_rows: int = 0, far_sum: float = 0) -> np.ndarray:
@@ -59,8 +77,59 @@ def may_win(errors: np.ndarray) -> np.ndarray:
     return np.flatnonzero(improves & (errors <= errors.min(initial=np.inf) + TIE))
 
 
+def median_candidates(x: np.ndarray, y: np.ndarray, min_rows: int) -> list[tuple[float, int, float]]:
+    """`RowLeaf.candidate_splits` for medians. The targets are ranked once for all features and both sides."""
+    n_rows, order = len(y), y.argsort()
+    rising, columns = y[order] - y[order[n_rows // 2]], x.take(order, axis=0).T.copy()
+    ranks = columns.argsort(axis=1)
+    columns.sort(axis=1)
+    is_cut = columns[:, :-1] < columns[:, 1:]
+    is_cut[:, : min_rows - 1] = is_cut[:, max(n_rows - min_rows, 0) :] = False
+    if n_rows >= _MIN_BOUNDED_ROWS:
+        is_cut = contending_cuts(rising, ranks, is_cut, min_rows)
+
+    splits, features, step = [], np.flatnonzero(is_cut.any(axis=1)), max(_BATCH_VALUES // n_rows, 1)
+    for batch in (features[at : at + step] for at in range(0, len(features), step)):
+        which, last = is_cut[batch].nonzero()
+        codes, start, cut = ranks[batch].ravel(), which * n_rows, which * n_rows + last + 1
+        sides = np.array([[start, cut], [cut, start + n_rows]]).reshape(2, -1)
+        sizes, sums = sides[1] - sides[0], np.append(0, rising[codes].cumsum())[sides]
+        medians, below = _range_order_statistics(rising, codes, sides, (sizes - 1) // 2)
+        errors = (sums[1] - sums[0] - 2 * below - (2 - sizes % 2) * medians).reshape(2, -1).sum(axis=0)
+        errors = np.fmin(errors, np.inf)
+        splits += [(errors[at], int(batch[which[at]]), columns[batch[which[at]], last[at]]) for at in may_win(errors)]
+    return splits
+
+
 def shared_median_splits(rows: DataFrame, min_rows: int, slice_rows: int) -> tuple[DataFrame, DataFrame]:
     """`SharedLeaf.shared_splits` for medians. No task gets more than about seven times ``slice_rows``."""
+    is_sliced = F.expr(f"node_path = '' OR count(*) > {_SLICES_PER_TASK * slice_rows} AS is_sliced")
+    sizes = Lookup(rows.groupBy("node_path").agg(is_sliced), ["node_path"], n_sliced=F.count_if("is_sliced"))
+    if sizes.totals["n_sliced"] == sizes.n_rows:
+        return _sliced_splits(rows, min_rows, slice_rows)
+    if not sizes.totals["n_sliced"]:
+        return _splits_by_feature(rows, min_rows)
+    marked = sizes.join(rows)
+    large = _sliced_splits(marked.where("is_sliced").drop("is_sliced"), min_rows, slice_rows)
+    return tuple(map(DataFrame.unionByName, large, _splits_by_feature(marked.where("NOT is_sliced"), min_rows)))
+
+
+def _splits_by_feature(rows: DataFrame, min_rows: int) -> tuple[DataFrame, DataFrame]:
+    def search(key: tuple[pa.Scalar, ...], sequence: pa.Table) -> pa.Table:
+        x, y = sequence["x"].to_numpy(), sequence["y"].to_numpy()
+        median, splits = np.median(y), median_candidates(x[:, None], y, min_rows)
+        errors, _, thresholds = np.array(splits, float).reshape(-1, 3).T
+        node = {"n_rows": [len(y)], "coefficients": [[median]], "error": [np.abs(np.sort(y) - median).sum()]}
+        found = {"threshold": [thresholds], "split_error": [errors]}
+        return pa.table({name: pa.repeat(value, 1) for name, value in zip(_SEQUENCE, key)} | node | found)
+
+    spread = rows.selectExpr("node_path", "y", "posexplode(x) AS (feature_no, x)")
+    searched = checkpoint(spread_by(spread, *_SEQUENCE).groupBy(*_SEQUENCE).applyInArrow(search, _SEARCHED))
+    nodes = searched.where("feature_no = 0").select("node_path", "n_rows", "coefficients", "error")
+    return nodes, searched.selectExpr(*_SEQUENCE, "inline(arrays_zip(threshold, split_error))")
+
+
+def _sliced_splits(rows: DataFrame, min_rows: int, slice_rows: int) -> tuple[DataFrame, DataFrame]:
     folds = {"rank": running_count(), "n_rows": group_sum(F.lit(1)), "total": group_sum("y")}
     by_target = scan(rows, ["node_path"], ["y", "row_no"], **folds)
     by_target = stage(by_target.selectExpr("*", "y - total / n_rows AS value", f"(rank - 1) div {slice_rows} AS band"))
@@ -69,7 +138,9 @@ def shared_median_splits(rows: DataFrame, min_rows: int, slice_rows: int) -> tup
         F.expr("if(min(y) < max(y), sum(sign(2 * rank - n_rows - 1) * value), 0) AS error"),
     )
 
-    spread = by_target.selectExpr("node_path", "n_rows", "rank", "band", "value", "posexplode(x) AS (feature_no, x)")
+    contenders = F.broadcast(checkpoint(contending_features(by_target, min_rows)))
+    spread = by_target.join(contenders, "node_path").withColumn("feature_no", F.explode("contenders"))
+    spread = spread.selectExpr(*_SEQUENCE, "n_rows", "rank", "band", "value", "x[feature_no] AS x")
     placed = scan(spread, _SEQUENCE, ["x", "rank"], place=running_count()).drop("rank")
     placed = stage(placed.withColumn("slice", F.expr(f"(place - 1) div {slice_rows}")))
     bands = stage(_bands_beside_slices(placed, slice_rows))

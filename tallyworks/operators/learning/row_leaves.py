@@ -5,7 +5,12 @@ from abc import ABC, abstractmethod
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyworks.operators.learning.median_splits import absolute_errors, shared_median_splits
+from tallyworks.operators.learning.median_splits import (
+    absolute_errors,
+    may_win,
+    median_candidates,
+    shared_median_splits,
+)
 
 
 class RowLeaf(ABC):
@@ -27,6 +32,23 @@ class RowLeaf(ABC):
         """The `error` of the first so many rows, for each of ``sizes``. Override this to share work between them."""
         return np.array([self.error(x[:size], y[:size]) for size in sizes], float)
 
+    def candidate_splits(self, x: np.ndarray, y: np.ndarray, min_rows: int) -> list[tuple[float, int, float]]:
+        """The error, feature number and threshold of the allowed splits, in the order of the last two.
+
+        Those that cannot be chosen may be left out. Override this to share work between the features.
+        """
+        splits = []
+        for feature_no in range(x.shape[1]):
+            order = np.argsort(x[:, feature_no], kind="stable")
+            rising_x, rising_y = x[order], y[order]
+            values = rising_x[:, feature_no]
+            sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
+            if len(sizes := sizes[np.minimum(sizes, len(y) - sizes) >= min_rows]):
+                above = self.running_errors(rising_x[::-1], rising_y[::-1], len(y) - sizes)
+                errors = np.fmin(self.running_errors(rising_x, rising_y, sizes) + above, np.inf)
+                splits += [(errors[at], feature_no, values[sizes[at] - 1]) for at in may_win(errors)]
+        return splits
+
 
 class SharedLeaf(RowLeaf):
     """A leaf model that can also split nodes too large for one task."""
@@ -55,5 +77,11 @@ class MedianLeaf(SharedLeaf):
     def running_errors(self, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return absolute_errors(y - np.median(y), sizes)
 
+    def candidate_splits(self, x: np.ndarray, y: np.ndarray, min_rows: int) -> list[tuple[float, int, float]]:
+        # The bounds hold for the absolute error only, not for one that a subclass puts in its place.
+        if type(self).running_errors is not MedianLeaf.running_errors:
+            return super().candidate_splits(x, y, min_rows)
+        return median_candidates(x, y, min_rows)
+
     def shared_splits(self, rows: DataFrame, min_rows: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
         return shared_median_splits(rows, min_rows, task_rows)

@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyworks.functions.arrow import to_matrix
 from tallyworks.operators.keyed import first_per_key
 from tallyworks.operators.learning.leaves import Limits
-from tallyworks.operators.learning.median_splits import TIE, may_win
+from tallyworks.operators.learning.median_bounds import TIE
+from tallyworks.operators.learning.median_splits import may_win
 from tallyworks.operators.learning.row_leaves import RowLeaf, SharedLeaf
 from tallyworks.operators.learning.tree import NODE_SCHEMA, Tree
 from tallyworks.operators.lookup import Lookup
@@ -115,14 +116,5 @@ def _grow_block(points: pa.Table, leaf: RowLeaf, limits: Limits) -> pa.Table:
 
 def _best_split(x: np.ndarray, y: np.ndarray, leaf: RowLeaf, min_rows: int) -> tuple[float, int, float] | None:
     """The error, feature number and threshold of the best split that is allowed, if any is."""
-    splits = []
-    for feature_no in range(x.shape[1]):
-        order = np.argsort(x[:, feature_no], kind="stable")
-        rising_x, rising_y = x[order], y[order]
-        values = rising_x[:, feature_no]
-        sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
-        if len(sizes := sizes[np.minimum(sizes, len(y) - sizes) >= min_rows]):
-            above = leaf.running_errors(rising_x[::-1], rising_y[::-1], len(y) - sizes)
-            errors = np.fmin(leaf.running_errors(rising_x, rising_y, sizes) + above, np.inf)
-            splits += [(errors[at], feature_no, values[sizes[at] - 1]) for at in may_win(errors)]
+    splits = leaf.candidate_splits(x, y, min_rows)
     return splits[may_win(np.array(splits)[:, 0])[0]] if splits else None

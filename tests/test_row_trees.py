@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyworks.operators.learning import median_splits
 from tallyworks.operators.learning.leaves import Limits
 from tallyworks.operators.learning.row_leaves import MedianLeaf, RowLeaf
 from tallyworks.operators.learning.row_trees import forecast_by_leaves, grow_row_tree
@@ -70,3 +71,32 @@ def test_a_callers_model_grows_the_tree_and_evaluates_its_leaves(samples):
 
     with pytest.raises(ValueError, match="SharedLeaf"):
         grow_row_tree(rows, FEATURES, "y", RangeLeaf(), task_rows=100)
+
+
+@pytest.mark.parametrize("n_rows", [3, 9, 300, 3_000])
+@pytest.mark.parametrize("signal", [0, 0.2, 5])
+def test_bounds_never_rule_out_the_best_split(n_rows, signal):
+    def chosen(splits):
+        return [splits[at] for at in median_splits.may_win(np.array([split[0] for split in splits]))[:1]]
+
+    draw, leaf = np.random.default_rng(n_rows), MedianLeaf()
+    for noise in (draw.normal(size=n_rows), draw.standard_cauchy(n_rows), draw.integers(3, size=n_rows), 0):
+        x = np.column_stack([draw.random(n_rows), draw.random(n_rows).round(2), draw.integers(4, size=n_rows)])
+        x, y = x[:, [0, 1, 2, 1]], 1e3 + signal * x[:, 1] + noise
+        expected = chosen(RowLeaf.candidate_splits(leaf, x, y, 4))
+        assert chosen(leaf.candidate_splits(x, y, 4)) == [pytest.approx(split) for split in expected]
+
+
+def test_only_the_contending_features_of_the_root_are_sliced(samples, monkeypatch):
+    (x, y, rows), sliced, scan = samples, [], median_splits.scan
+
+    def counted_scan(table, keys, *order, **folds):
+        if "feature_no" in keys:
+            sliced.extend(table.select(*keys).distinct().collect())
+        return scan(table, keys, *order, **folds)
+
+    monkeypatch.setattr(median_splits, "scan", counted_scan)
+    tree = grow_row_tree(rows.withColumn("b", rows.id % 97), FEATURES, "y", MedianLeaf(), task_rows=100)
+    x = np.column_stack([x[:, 0], np.arange(240) % 97])
+    assert_same_tree(tree, models.grow(x, y, models.median_leaf, 4, 1 - 1e-6))
+    assert len(tree.crown) > 1 and sorted(sliced) == [("", 0), ("", 2)]
