@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -9,10 +10,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookup import lookup_join
+from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Fold, group_max, group_sum, running_count, running_max, running_sum, scan
 from tallyworks.workspace import checkpoint
 
+# A task adds up at most about this many terms of mixtures, and so holds no more sums than that.
+MIXED_TERMS = 2_500_000
+
+_MAX_VALUE_COLUMNS = 16
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -136,9 +142,34 @@ class Distribution:
         return replace(self, table=table)
 
     def mixed_by(self, shares: DataFrame, keys: Sequence[str], share: Column) -> Distribution:
-        """One mixture per value of ``keys``; each row of ``shares`` adds the component that it names."""
-        parts = lookup_join(shares, self.normalized().table, self.keys)
-        return Distribution.of(parts, keys, F.col("x"), F.col("w") * share, compact=self.compact).normalized()
+        """One mixture per value of ``keys``; each row of ``shares`` adds the component that it names.
+
+        A task keeps a sum for every mixture and value that it meets, so the tasks are counted from the
+        terms to add. Where there are few values in all, they travel side by side in one row.
+        """
+        parts = self.normalized().checkpointed().table
+        values = parts.select("x").distinct().limit(_MAX_VALUE_COLUMNS + 1)
+        values = checkpoint(values.agg(F.sort_array(F.collect_list(F.struct("x"))).alias("_values")))
+        values = F.broadcast(values.selectExpr("posexplode(_values) AS (_slot, _value)"))
+        n_values = values.count()
+        is_narrow = 0 < n_values <= _MAX_VALUE_COLUMNS
+        if is_narrow:
+            weights = [f"_w{slot}" for slot in range(n_values)]
+            slotted = parts.withColumn("_value", F.struct("x")).join(values, "_value").groupBy(*self.keys)
+            parts = slotted.agg(*(F.expr(f"max(if(_slot = {at}, w, NULL)) AS {w}") for at, w in enumerate(weights)))
+        else:
+            n_values = parts.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
+
+        shares = shares.select(*dict.fromkeys([*keys, *self.keys]), share.alias("_share"))
+        n_tasks, cores = shares.count() * n_values / MIXED_TERMS, shares.sparkSession.sparkContext.defaultParallelism
+        n_partitions = cores * math.ceil(n_tasks / cores) if n_tasks > 1 else None
+        terms = Lookup(parts, self.keys).join(shares, n_partitions=n_partitions)
+        if not is_narrow:
+            return Distribution.of(terms, keys, F.col("x"), F.expr("w * _share"), compact=self.compact).normalized()
+        sums = terms.groupBy(*keys).agg(F.array(*(F.expr(f"sum({w} * _share)") for w in weights)).alias("_sums"))
+        entries = sums.select(*keys, F.posexplode("_sums").alias("_slot", "w")).where("w IS NOT NULL")
+        table = entries.join(values, "_slot").select(*keys, "_value.x", "w")
+        return replace(Distribution(table, keys, compact=True).normalized(), compact=self.compact)
 
     def _scan(self, rows: DataFrame, order: Sequence[Column | str], **folds: Fold) -> DataFrame:
         return scan(rows, self.keys, order, small_groups=self.compact, **folds)

@@ -34,13 +34,17 @@ class Lookup:
         self.n_bytes: int = measured[1] or 0
         self.totals = dict(zip(totals, measured[2:]))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to the table; ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", n_partitions: int | None = None) -> DataFrame:
+        """``rows`` joined to the table; ``how`` is inner, left, left_semi or left_anti.
+
+        With ``n_partitions`` that many tasks share the rows, whatever their size in bytes.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         if self.n_bytes <= _broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+            dealt = rows.repartition(n_partitions, *rows.columns) if n_partitions else rows
+            return dealt.join(F.broadcast(self.table), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how, n_partitions)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,7 +70,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(setting[:-1]) * 1024 ** ("kmgtp".index(setting[-1]) + 1)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> DataFrame | None:
     """The keys too large for one task, as the struct ``_key`` with the ``_pieces`` that each needs; None if none is.
 
     Each holds more than a fixed share of the rows, so their number does not depend on the size of the
@@ -74,17 +78,23 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
-    piece_rows = max((total or 0) // (PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)), MIN_PIECE_ROWS)
+    n_pieces = PIECES_PER_PARTITION * (n_partitions or shuffle_partitions(rows.sparkSession))
+    piece_rows = max((total or 0) // n_pieces, MIN_PIECE_ROWS)
     if (largest or 0) <= piece_rows:
         return None
     pieces = F.ceil(F.col("_rows") / piece_rows).alias("_pieces")
     return checkpoint(counts.where(F.col("_rows") > piece_rows).select(F.struct(*keys).alias("_key"), pieces))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = crowded_keys(rows, keys)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, n_partitions: int | None) -> DataFrame:
+    def merged(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if n_partitions:
+            left, right = (side.repartition(n_partitions, *on) for side in (left, right))
+        return left.join(right.hint("merge"), on, how)
+
+    hot = crowded_keys(rows, keys, n_partitions)
     if hot is None:
-        return rows.join(table.hint("merge"), keys, how)
+        return merged(rows, table, keys)
 
     # The salt comes from a row's place, so that even exact copies scatter. The checkpoint pins
     # that place: a retried task deals its rows out exactly as the lost one did.
@@ -97,4 +107,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     dealt = salted(rows.withColumn("_salt", F.monotonically_increasing_id()), "pmod(xxhash64(_salt), _pieces)")
     copied = salted(table, "explode(sequence(0, _pieces - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merged(dealt, copied, [*keys, "_salt"]).drop("_salt")

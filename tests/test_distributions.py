@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyworks.operators import distribution
+from tallyworks.operators import distribution, lookup
 from tallyworks.operators.bayes import beta_grid, update_beliefs
 from tallyworks.operators.distribution import Distribution
 from tallyworks.operators.dominance import compare_members
@@ -127,3 +127,22 @@ def test_interpolation_clamps_at_both_ends(spark, as_if_large, small_groups):
     expected = [(1, -1.0, 10.0), (1, 1.0, 8.0), (1, 4.0, 2.0), (1, 5.0, 3.0), (1, 9.0, 3.0), (2, 0.0, None)]
     probes = spark.createDataFrame([row[:2] for row in expected], "key int, x double")
     assert_same_rows(interpolate(knots, probes, ["key"], small_groups=small_groups), expected)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "n_values"), [("-1", 3), ("10m", 3), ("-1", 20)])
+def test_a_task_adds_up_a_bounded_part_of_the_mixtures(spark, configure, monkeypatch, broadcast_limit, n_values):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    joined, join = [], lookup.Lookup.join
+    monkeypatch.setattr(lookup.Lookup, "join", lambda *args, **more: joined.append(join(*args, **more)) or joined[-1])
+    monkeypatch.setattr(distribution, "MIXED_TERMS", 600, raising=False)
+    parts = spark.range(400).selectExpr("id div 2 AS part", f"id % {n_values} AS x", "1 + 2 * (id % 2) AS w")
+    shares = spark.range(2_000).selectExpr("id div 2 AS key", "id % 200 AS part", "1 + id % 2 AS share")
+    mixed = Distribution(parts, ["part"], compact=True).mixed_by(shares, ["key"], F.col("share"))
+
+    expected = {}
+    for row in range(2_000):
+        for half, weight in enumerate((0.25, 0.75)):
+            entry = (row // 2, (2 * (row % 200) + half) % n_values)
+            expected[entry] = expected.get(entry, 0) + weight * (1 + row % 2) / 3
+    assert_same_rows(mixed.table, [(*entry, weight) for entry, weight in expected.items()])
+    assert max(row["count"] for row in joined[0].groupBy(F.spark_partition_id()).count().collect()) <= 900
