stream_host_monitor: merge curves in one aggregate instead of pandas

Symptom: The monitor used 3,772 CPU seconds per input GB on 1.04 million samples of 3,000 hosts.
Evidence: 3,061 of those seconds were Python, nearly all in the stateful step that built pandas frames for every host in every batch.
Fix: One Spark aggregate merges a batch's samples of the last ten minutes with the stored curves, which are now the only state; Spark refuses the old checkpoints, so an existing monitor needs a new store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 955 -> 254 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.11 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 1674 -> 542 s, shuffle 1.41 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.58 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 38 -> 69 MB; with hot keys, at 1 GB of input CPU 755 -> 313 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -1,18 +1,12 @@
 """A live monitor: each host's CPU curve over its own last five minutes, and which hosts have fallen silent.
 
-The curves are keyed state. A newer sample pushes old ones out, and a timeout empties the curve of a silent
-host once no late sample could make it count again; of such a host only its last time and cluster remain.
+The stored curves are the only state. A newer sample pushes old ones out, and a silent host loses its samples
+once no late one could make them count again; of such a host only its last time and cluster remain.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyworks.functions.clock import from_unix_micros, to_unix_micros
 from tallyworks.registry import job
@@ -26,14 +20,12 @@ WINDOW_MICROS = 300_000_000
 CURVE_SCHEMA = """hostname string, cluster_name string, last_time timestamp_ntz, ctimes array<timestamp_ntz>,
     cpu_users array<double>"""
 
-# Spark drops rows that are behind the watermark. Event times are set this far ahead and the watermark lags
-# by as much: it then equals the newest ctime, which is what timeouts need, and no sample is ever too late.
-_LEAD_DAYS = 36_500
-
-# Pandas has one value for both null and NaN. A flag keeps them apart on the way in, and text on the way out.
-_SAMPLE = np.dtype([("time", "<i8"), ("load", "<f8"), ("is_null", "?")])
-_STATE = "cluster_name string, last_time long, samples binary"
-_UPDATE = "hostname string, cluster_name string, last_time long, times array<long>, loads array<string>"
+_HOST_TOTALS = (
+    "max(sighting) AS latest",
+    "bool_or(NOT sighting.is_stored) AS touched",
+    "collect_set(struct(ctime, cpu_user)) FILTER (WHERE ctime IS NOT NULL) AS arrived",
+    "flatten(collect_list(kept)) AS kept",
+)
 
 
 def curve_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -43,29 +35,14 @@ def curve_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def follow_curves(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each host's curve. Repeated samples count once, and late ones count if a window can still hold them."""
-    plain = samples.select(
-        "hostname",
-        "cluster_name",
-        to_unix_micros(F.col("ctime")).alias("time"),
-        F.col("cpu_user").alias("load"),
-        F.isnull("cpu_user").alias("is_null"),
-    )
-    recent = plain.mapInArrow(_without_outdated, plain.schema)
-    ahead = F.timestamp_micros(F.col("time") + _LEAD_DAYS * 86_400_000_000)
-    hosts = recent.withColumn("ahead", ahead).withWatermark("ahead", f"{_LEAD_DAYS} days").groupBy("hostname")
-    updates = hosts.applyInPandasWithState(_advance, _UPDATE, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    curves = {
-        "last_time": from_unix_micros(F.col("last_time")),
-        "ctimes": F.transform("times", from_unix_micros),
-        "cpu_users": F.col("loads").try_cast("array<double>"),
-    }
-    return upsert_into(updates.withColumns(curves), table)
+    timed = samples.select("hostname", "cluster_name", "ctime", "cpu_user").where("ctime IS NOT NULL")
+    return upsert_into(timed, table, lambda batch: _advance(batch, table))
 
 
 def monitor_view(table: KeyedTable) -> DataFrame:
     """The stored curves with their peak, as of the newest sample of any host.
 
-    Timeouts follow a batch later and in whole milliseconds, so ``is_silent`` is decided here, exactly.
+    A host that has just fallen silent still has samples stored, in case it comes back; they are not shown.
     """
     curves, last_time = table.read(), to_unix_micros(F.col("last_time"))
     now = curves.agg(F.max(last_time)).first()[0] or 0
@@ -84,36 +61,38 @@ def stream_host_monitor(spark: SparkSession, data_dir: str, store: str | None =
     return monitor_view(table)
 
 
-def _without_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, cut each host down to one window of distinct samples per Arrow batch, however busy it is."""
-    for batch in batches:
-        seen = batch.select(["hostname", "time"]).to_pandas()
-        newest = seen.groupby("hostname", dropna=False)["time"].transform("max")
-        yield batch.filter(((seen["time"] > newest - WINDOW_MICROS) & ~seen.duplicated()).to_numpy())
-
-
-def _advance(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a host's new samples, if any, into its curve, and forget what no window can hold any more."""
-    cluster, last_time, packed = state.getOption or (None, None, b"")
-    curve = np.frombuffer(packed, _SAMPLE)
-    for rows in filter(len, arrivals):
-        if state.hasTimedOut:
-            continue
-        newest = rows["time"].argmax()
-        if last_time is None or rows["time"].iat[newest] > last_time:
-            cluster, last_time = rows["cluster_name"].iat[newest], int(rows["time"].iat[newest])
-        curve = np.concatenate([curve, np.rec.fromarrays([rows[name] for name in _SAMPLE.names], _SAMPLE)])
-        curve = curve[curve["time"] > last_time - WINDOW_MICROS]
-        curve = curve[np.unique(curve["time"], return_index=True)[1]]
-
-    # A late sample can still bring back a host that has just fallen silent, with a window that reaches back
-    # into this curve. Two windows on, any sample that is recent enough for that lies a whole window ahead.
-    expiry_ms, now_ms = (last_time + 2 * WINDOW_MICROS) // 1000 + 1, state.getCurrentWatermarkMs()
-    if expiry_ms > now_ms or not now_ms:
-        state.update((cluster, last_time, curve.tobytes()))
-        state.setTimeoutTimestamp(max(expiry_ms, 1))
-    else:
-        curve = curve[:0]
-        state.update((cluster, last_time, b""))
-    lists = {"times": curve["time"].tolist(), "loads": ["" if gap else repr(load) for _, load, gap in curve.tolist()]}
-    yield pd.DataFrame([{"hostname": key[0], "cluster_name": cluster, "last_time": last_time} | lists])
+def _advance(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """The new curves of the hosts that are in the batch or have samples stored.
+
+    Because none of the latter is left out, the table's last change always holds all stored samples.
+    """
+    curves = table.last_change()
+    arrivals = batch.groupBy("hostname", "cluster_name").agg(F.max("ctime").alias("last_time"))
+    last_times = arrivals.select("last_time").union(curves.select("last_time"))
+    # A late sample can still bring back a host that has just fallen silent, and its window then reaches
+    # up to two windows back from the newest sample of all. Nothing older can be shown again.
+    horizon = last_times.agg(_windows_before(F.max("last_time"), 2)).scalar()
+
+    stored = table.read().select(*arrivals.columns, F.lit(True).alias("is_stored"))
+    start = F.greatest(_windows_before(F.col("last_time"), 1), horizon).alias("start")
+    sighting = F.struct("last_time", "is_stored", "cluster_name", start).alias("sighting")
+    sightings = stored.union(arrivals.withColumn("is_stored", F.lit(False))).select("hostname", sighting)
+    recent = batch.where(F.col("ctime") > horizon).drop("cluster_name")
+    kept = curves.selectExpr("hostname", "zip_with(ctimes, cpu_users, (ctime, cpu_user) -> (ctime, cpu_user)) AS kept")
+
+    known = sightings.unionByName(recent, allowMissingColumns=True).unionByName(kept, allowMissingColumns=True)
+    hosts = known.groupBy("hostname").agg(*map(F.expr, _HOST_TOTALS)).where("touched OR size(kept) > 0")
+    merged = _without_outdated(hosts.selectExpr("hostname", "latest.*", "concat(kept, arrived) AS points"))
+    return merged.withColumns({"ctimes": F.col("points.ctime"), "cpu_users": F.col("points.cpu_user")})
+
+
+def _without_outdated(hosts: DataFrame) -> DataFrame:
+    """Cut each host's ``points`` down to those after its ``start``, in order, and to the first one of each time."""
+    in_window = "filter(points, point -> point.ctime > start)"
+    ordered = F.expr(f"array_sort({in_window}, (a, b) -> int(a.ctime > b.ctime) - int(a.ctime < b.ctime))")
+    firsts = F.expr("filter(points, (point, place) -> place = 0 OR point.ctime > points[place - 1].ctime)")
+    return hosts.withColumn("points", ordered).withColumn("points", firsts)
+
+
+def _windows_before(moment: Column, n_windows: int) -> Column:
+    return from_unix_micros(to_unix_micros(moment) - n_windows * WINDOW_MICROS)

@@ -1,15 +1,19 @@
 """Ending a stream in a stored table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.sources.stores import KeyedTable
 
 
-def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Store the groups of a streaming aggregate that each batch has changed.
+def upsert_into(
+    stream: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataStreamWriter:
+    """Store the groups that each batch has changed: those of a streaming aggregate, or what ``changes`` makes of it.
 
     What is stored is a group's whole new value and not an increment, so a batch that is repeated
     after a stop counts nothing twice.
     """
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: table.upsert(changed))
+    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: table.upsert(changes(batch)))
