@@ -84,7 +84,9 @@ def follow_windows(samples: DataFrame, seen: AppendTable, table: KeyedTable) ->
         marks = batch.select("hostname", "ctime", F.lit(None), F.lit(True))
         slides = stored.union(marks).groupBy("hostname", slide.alias("slide")).agg(*map(F.expr, _SLIDE_TOTALS))
         start = F.explode(F.sequence(F.col("slide") - reach, "slide", F.lit(SLIDE_SECONDS)))
-        windows = slides.withColumn("start", start).groupBy("hostname", "start").agg(*map(F.expr, _WINDOW_TOTALS))
+        # A host has one row per slide, however busy it is. It travels before it is copied into its five windows.
+        placed = slides.repartition("hostname").withColumn("start", start)
+        windows = placed.groupBy("hostname", "start").agg(*map(F.expr, _WINDOW_TOTALS))
         begins, ends = (from_unix_seconds(F.col("start") + offset) for offset in (0, WINDOW_SECONDS))
         table.upsert(windows.where("touched").withColumns({"window_start": begins, "window_end": ends}))
 

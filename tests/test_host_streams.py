@@ -8,6 +8,7 @@ import pytest
 from tallyworks.sources.stores import AppendTable, KeyedTable
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming.feeds import arriving_files, catch_up
+from tallyworks.streaming.hosts import follow_windows, sample_table, window_table
 from tallyworks.streaming.monitor import curve_table, follow_curves, monitor_view
 from tests.support.compare import assert_same_rows
 from tests.test_feeds import deliver, moment
@@ -87,3 +88,25 @@ def test_a_curve_outlasts_batches_without_its_host_until_it_cannot_come_back(spa
     feed([sample("a", 900)], follow_curves, table)
     kept = table.read().selectExpr("hostname", "last_time", "size(ctimes)")
     assert_same_rows(kept, [("a", moment(900), 1), ("back", moment(299.5), 0), ("gone", moment(0), 0)])
+
+
+def test_slides_are_copied_into_their_windows_after_the_last_shuffle(spark, tmp_path, feed, written_plans):
+    seen, table = sample_table(spark, tmp_path / "seen"), window_table(spark, tmp_path / "table")
+    feed([sample("a", 0)], follow_windows, seen, table)
+    afterwards, copying, _ = written_plans[-1].partition("Generate explode")
+    assert copying and "Exchange" not in afterwards
+
+
+def test_windows_take_missing_values_repeats_and_empty_batches(spark, tmp_path, feed, as_if_large):
+    first = [sample(None, 0), sample(None, 0, 4.0), sample("a", 0, -0.0), sample("a", 5, None), sample("a", None)] * 2
+    first += [sample("b", 0, 1.0), sample("b", 0, 2.0), sample("c", 0, math.nan), sample("untimed", None)]
+    second = [sample(None, 0), sample("a", 5, None), sample("a", 59.999999, math.inf), sample("b", 0, 9.0)]
+    seen, table = sample_table(spark, tmp_path / "seen"), window_table(spark, tmp_path / "table")
+    for rows in ([], first, [], second):
+        feed(rows, follow_windows, seen, table)
+    # Only exact copies collapse within a batch, and a sample without a host is never taken for a stored one.
+    totals = [(None, 3, 2.0, 4.0), ("a", 3, 0.0, 0.0), ("b", 2, 1.5, 2.0), ("c", 1, None, None)]
+    starts = range(-240, 1, 60)
+    expected = [(host, moment(start), moment(start + 300), *figures) for host, *figures in totals for start in starts]
+    assert_same_rows(table.read(), expected)
+    assert str(table.read().where("hostname = 'a'").first().max_cpu_user) == "0.0"
