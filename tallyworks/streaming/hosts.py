@@ -103,9 +103,11 @@ def follow_ticks(samples: DataFrame, table: KeyedTable) -> DataStreamWriter:
     members = ["hostname", "ctime", "is_master", "cpu_user"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        nearby = table.read().where(in_touched_periods(batch, "hour"))
+        # A list per field takes less room in a shuffle than a list of structs.
+        stored = table.read(*table.keys, *(f"hosts.{name}" for name in members))
+        nearby = stored.where(in_touched_periods(batch, "hour"))
         touched = nearby.join(batch.select(*table.keys).distinct(), table.keys, "left_semi")
-        known = batch.unionByName(touched.select(*table.keys, F.inline("hosts")))
+        known = batch.unionByName(touched.select(*table.keys, F.inline(F.arrays_zip(*members))))
         ticks = (
             last_per_key(known, [*table.keys, "hostname"], "ctime")
             .groupBy(*table.keys)
@@ -156,7 +158,7 @@ def stream_cluster_cpu(spark: SparkSession, data_dir: str, store: str | None = N
     store = store or fresh_folder(spark, "host-stream")
     table = tick_table(spark, f"{store}/table")
     _follow_metrics(spark, data_dir, lambda samples: follow_ticks(samples, table), store, live)
-    ticks = table.read().drop("hour")
     segments = F.filter("hosts", lambda host: ~host["is_master"])
-    lists = {"segment_hosts": segments["hostname"], "segment_cpus": segments["cpu_user"]}
-    return ticks.withColumn("tick", from_unix_seconds(F.col("tick"))).withColumns(lists).drop("hosts")
+    lists = segments["hostname"].alias("segment_hosts"), segments["cpu_user"].alias("segment_cpus")
+    ticks = table.read(*table.keys, "master_cpu", "segment_avg_cpu", *lists)
+    return ticks.withColumn("tick", from_unix_seconds(F.col("tick"))).drop("hour")

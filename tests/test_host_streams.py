@@ -8,7 +8,14 @@ import pytest
 from tallyworks.sources.stores import AppendTable, KeyedTable
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.streaming.feeds import arriving_files, catch_up
-from tallyworks.streaming.hosts import follow_windows, sample_table, window_table
+from tallyworks.streaming.hosts import (
+    follow_ticks,
+    follow_windows,
+    sample_table,
+    stream_cluster_cpu,
+    tick_table,
+    window_table,
+)
 from tallyworks.streaming.monitor import curve_table, follow_curves, monitor_view
 from tests.support.compare import assert_same_rows
 from tests.test_feeds import deliver, moment
@@ -110,3 +117,30 @@ def test_windows_take_missing_values_repeats_and_empty_batches(spark, tmp_path,
     expected = [(host, moment(start), moment(start + 300), *figures) for host, *figures in totals for start in starts]
     assert_same_rows(table.read(), expected)
     assert str(table.read().where("hostname = 'a'").first().max_cpu_user) == "0.0"
+
+
+def test_stored_ticks_are_cut_down_to_plain_lists_before_they_are_shuffled(spark, tmp_path, written_plans):
+    for host in ("a", "b", "c"):
+        deliver(tmp_path, "host_metrics", host, [sample(host, 0, is_master=host == "a")])
+    report = stream_cluster_cpu(spark, str(tmp_path), str(tmp_path / "store"))
+    for plan in (written_plans[-1], report._jdf.queryExecution().executedPlan().toString()):
+        assert "table_version" in plan and "max_by(hosts" not in plan
+    assert_same_rows(report, [("north", moment(0), 1.0, 1.0, ["b", "c"], [1.0, 1.0])])
+
+
+def test_ticks_take_missing_values_repeats_and_empty_batches(spark, tmp_path, feed, as_if_large):
+    first = [sample("head", 0, 8.0, is_master=True), sample("a", 1, 1.0), sample("a", 4, math.nan)] * 2
+    first += [sample("b", 3, 2.0), sample(None, 0, 6.0), sample("unsure", 0, 9.0, is_master=None)]
+    first += [sample("a", None), sample("a", 5, None), sample("c", 0, cluster=None)]
+    second = [sample("a", 2, 4.0), sample("b", 1, 7.0), sample("b", 3, 2.0), sample("d", 0, 3.0, cluster=None)]
+    table = tick_table(spark, tmp_path / "table")
+    for rows in ([], first, [], second):
+        feed(rows, follow_ticks, table)
+    # A tick without a cluster is never taken for a stored one, and a sample without a time is nobody's latest.
+    expected = [
+        ("north", False, 8.0, 4.0, [None, "a", "b", "head", "unsure"], [6.0, 4.0, 2.0, 8.0, 9.0]),
+        (None, False, None, 3.0, ["d"], [3.0]),
+        ("north", True, None, None, ["a"], [None]),
+    ]
+    shown = ("cluster_name", "tick IS NULL", "master_cpu", "segment_avg_cpu", "hosts.hostname", "hosts.cpu_user")
+    assert_same_rows(table.read().selectExpr(*shown), expected)

@@ -66,6 +66,15 @@ def test_keyed_table_reads_few_folders_however_long_it_lives(spark, tmp_path):
     assert len(used) <= 2 and used ^ unused == {path.name for path in tmp_path.iterdir()}
 
 
+def test_columns_computed_in_a_keyed_read_are_those_of_the_newest_row(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "key int, loads array<int>", ["key"])
+    columns = (F.array_max("loads").alias("peak"), "key")
+    assert_same_rows(table.read(*columns), [])
+    for rows in ([(1, [8, 9]), (2, [5]), (None, [7])], [(1, [3]), (2, None), (None, [4])]):
+        table.upsert(spark.createDataFrame(rows, table.schema))
+    assert_same_rows(table.read(*columns), [(3, 1), (None, 2), (4, None)])
+
+
 def test_appends_are_merged_in_tiers_and_only_this_runs_folders_are_removed(spark, tmp_path):
     def opened():
         return AppendTable(spark, tmp_path, "value long, part long", partition_by=["part"], max_changes=2)
